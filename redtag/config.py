@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from typing import Literal
 
+from redtag.errors import SettingsError
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -73,3 +76,16 @@ class PlannerConfig:
             raise ValueError(f"prefer_variant must be 'fewest' or 'most': {self.prefer_variant!r}")
         if self.lines_per_file < 1:
             raise ValueError(f"lines_per_file must be positive: {self.lines_per_file}")
+
+
+def read_config(path: str) -> PlannerConfig:
+    """A configuration from a TOML file, with ``split`` and ``setting_defaults`` as sections."""
+    try:
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        for section, kind in (("split", SplitLimits), ("setting_defaults", RunSettings)):
+            if section in values:
+                values[section] = kind(**values[section])
+        return PlannerConfig(**values)
+    except (OSError, TypeError, ValueError) as error:
+        raise SettingsError(f"can't use the configuration {path}: {error}") from error

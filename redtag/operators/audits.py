@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redtag.keys import HIERARCHY, OVERRIDE_KEYS, PLAN_GROUP, SLICE
+from redtag.keys import OVERRIDE_KEYS
 from redtag.operators.rules import match_rules
 
 MISSING_OVERRIDE_ALERT = 24
 
-_MERCHANDISE = (*SLICE, *HIERARCHY, *PLAN_GROUP)
-
 
-def rule_gaps(candidate_log: DataFrame, rules: DataFrame) -> DataFrame:
-    """The kinds of merchandise that no rule matches, whatever its rank or cluster group."""
+def rule_gaps(
+    candidate_log: DataFrame, rules: DataFrame, keys: Sequence[str] = OVERRIDE_KEYS
+) -> DataFrame:
+    """The kinds of merchandise that no rule, of whatever rank, matches in the given keys."""
     matches = match_rules(
-        candidate_log.select(*_MERCHANDISE),
-        rules.selectExpr(*OVERRIDE_KEYS, "true AS matched"),
-        OVERRIDE_KEYS,
+        candidate_log.select("merch_type", *keys),
+        rules.selectExpr(*keys, "true AS matched"),
+        keys,
         how="left",
     )
-    counted = matches.groupBy(*_MERCHANDISE).agg(F.count("matched").alias("rule_cnt"))
+    counted = matches.groupBy("merch_type", *keys).agg(F.count("matched").alias("rule_cnt"))
     return counted.where("rule_cnt = 0").drop("rule_cnt")
 
 
@@ -39,16 +41,16 @@ def missing_override_alerts(gaps: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def override_usage(candidates: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Per override rule, how many candidates it matches, wins and shares, and a verdict.
+def rule_usage(candidates: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per rule, how many candidates it matches, wins and shares, and a verdict.
 
     Candidates with the same keys fare alike, so they are counted first and matched once.
     """
-    kinds = candidates.groupBy(*OVERRIDE_KEYS).agg(F.count("*").alias("candidate_cnt"))
-    rules = overrides.select("setup_id", "rank", *OVERRIDE_KEYS)
-    kind = Window.partitionBy(*OVERRIDE_KEYS)
+    kinds = candidates.groupBy(*keys).agg(F.count("*").alias("candidate_cnt"))
+    rules = rules.select("setup_id", "rank", *keys)
+    kind = Window.partitionBy(*keys)
     contests = (
-        match_rules(kinds, rules, OVERRIDE_KEYS)
+        match_rules(kinds, rules, keys)
         .withColumn("won", F.col("rank") == F.min("rank").over(kind))
         .withColumn("tied", F.col("won") & (F.count_if("won").over(kind) > 1))
         .select("setup_id", "rank", "candidate_cnt", "won", "tied")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.functions.fiscal import fiscal_month, week_label
-from redtag.operators.joins import broadcast_if_small
+from redtag.operators.joins import broadcast_if_small, join_small
 
 
 def with_fiscal_week(rows: DataFrame, day: str, weeks: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def new_stores(stores: DataFrame, calendar: DataFrame, today: date, within_days:
     month = Window.partitionBy("year_no", "half_no", "month_no")
     weeks = (
         calendar.withColumn("month_weeks", F.max("week_no").over(month))
-        .join(next_month_ends, "eom_date")
+        .transform(join_small, next_month_ends, ["eom_date"])
         .selectExpr(
             "bow_date",
             "eow_date",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.keys import PLAN_GROUP, PRODUCT, SLICE
-from redtag.operators.joins import broadcast_if_small, lookup
+from redtag.operators.joins import broadcast_if_small, join_small, lookup
 from redtag.operators.rules import SEASONLESS
 
 # The attribute ids of season and plan group.
@@ -97,8 +97,8 @@ def flag_hierarchy_exceptions(
 ) -> DataFrame:
     """Add is_exception: an exception of the SKU's merchandise group covers its subclass."""
     covered = (
-        classes.select("dept", "group_no")
-        .join(exceptions.withColumnRenamed("dept", "only_dept"), "group_no")
+        exceptions.withColumnRenamed("dept", "only_dept")
+        .transform(join_small, classes.select("dept", "group_no"), ["group_no"])
         .where("dept = coalesce(only_dept, dept)")
         .groupBy("dept")
         .agg(F.expr("collect_set(struct(class, subclass)) AS _covered"))
@@ -138,51 +138,70 @@ def assign_merch_types(flagged_skus: DataFrame, special_chain_id: int) -> DataFr
     )
 
 
-def product_variants(typed_skus: DataFrame) -> DataFrame:
-    """One row per product, type and season, with its number of SKUs."""
+def describe_group(typed_skus: DataFrame, uda_lookups: DataFrame) -> DataFrame:
+    """Add the plan group's description to the SKUs that have a colour.
+
+    SKUs of an unknown plan group can't be planned, but still count when their product's type and
+    season are chosen. They lose the group, and are marked as unknown_group.
+    """
+    descriptions = uda_lookups.groupBy(
+        F.col("uda_id").alias("mdo_uda"), F.col("uda_value").alias("mdo_value")
+    ).agg(F.max("uda_value_desc").alias("mdo_value_desc"), F.lit(True).alias("known"))
     return (
         typed_skus.where("colour IS NOT NULL")
-        .groupBy(*PRODUCT, *SLICE)
-        .agg(F.count("*").alias("sku_cnt"))
+        .join(broadcast_if_small(descriptions), list(PLAN_GROUP), "left")
+        .selectExpr(
+            "item",
+            *PRODUCT,
+            *SLICE,
+            *(f"if(known, {name}, NULL) AS {name}" for name in PLAN_GROUP),
+            "mdo_value_desc",
+            "exclude_uda",
+            "mdo_uda IS NOT NULL AND known IS NULL AS unknown_group",
+        )
     )
 
 
-def is_preferred_variant(prefer: str) -> Column:
-    """True for the one variant of a product that has the ``"fewest"`` or ``"most"`` SKUs."""
-    by_count = {"fewest": F.asc, "most": F.desc}[prefer]("sku_cnt")
-    order = Window.partitionBy(*PRODUCT).orderBy(by_count, "season_code", F.desc("merch_type"))
-    return F.row_number().over(order) == 1
-
+def product_classes(skus: DataFrame) -> DataFrame:
+    """The SKUs reduced to one row per product and classification, with their number as sku_cnt.
 
-def representative_class(typed_skus: DataFrame, prefer: str) -> DataFrame:
-    """Give every product one type and season, and keep only the SKUs that have them."""
-    chosen = (
-        product_variants(typed_skus)
-        .withColumn("chosen", is_preferred_variant(prefer))
-        .where("chosen")
-        .select(*PRODUCT, *SLICE)
+    A row is allowed into plans as long as one of its SKUs bears no exclusion mark.
+    """
+    shared = (name for name in skus.columns if name not in ("item", "exclude_uda"))
+    return skus.groupBy(*shared).agg(
+        F.expr("count(*) AS sku_cnt"), F.expr("bool_or(exclude_uda IS NULL) AS allowed")
     )
-    return lookup(typed_skus, chosen, (*PRODUCT, *SLICE), "left_semi")
 
 
-def describe_group(skus: DataFrame, uda_lookups: DataFrame) -> DataFrame:
-    """Add the plan group's description. SKUs of an unknown plan group drop out."""
-    descriptions = uda_lookups.groupBy(
-        F.col("uda_id").alias("mdo_uda"), F.col("uda_value").alias("mdo_value")
-    ).agg(F.max("uda_value_desc").alias("mdo_value_desc"), F.lit(True).alias("known"))
-    return (
-        skus.join(broadcast_if_small(descriptions), list(PLAN_GROUP), "left")
-        .where("mdo_uda IS NULL OR known")
-        .select("item", *PRODUCT, *SLICE, *PLAN_GROUP, "mdo_value_desc", "exclude_uda")
-    )
+def is_preferred_variant(prefer: str, sku_cnt: str) -> Column:
+    """True for the rows of the type and season with a product's ``"fewest"`` or ``"most"`` SKUs."""
+    by_count = {"fewest": F.asc, "most": F.desc}[prefer](sku_cnt)
+    order = Window.partitionBy(*PRODUCT).orderBy(by_count, "season_code", F.desc("merch_type"))
+    return F.rank().over(order) == 1
 
 
-def classified_products(classified_skus: DataFrame, styles: DataFrame) -> DataFrame:
-    """One row per product and plan group, with its style's chain, department and class.
+def representative_class(described_skus: DataFrame, prefer: str) -> DataFrame:
+    """Give every product one type and season: one row per product and known plan group.
 
-    A product is allowed into plans as long as one of its SKUs bears no exclusion mark.
+    SKUs are counted first, so the windows see a product's few classifications and not its SKUs.
     """
-    products = classified_skus.groupBy(*PRODUCT, *SLICE, *PLAN_GROUP, "mdo_value_desc").agg(
-        F.expr("bool_or(exclude_uda IS NULL) AS allowed")
+    variant = Window.partitionBy(*PRODUCT, *SLICE)
+    return (
+        product_classes(described_skus)
+        .repartition(*PRODUCT)
+        .withColumn("variant_cnt", F.sum("sku_cnt").over(variant))
+        .withColumn("chosen", is_preferred_variant(prefer, "variant_cnt"))
+        .where("chosen AND NOT unknown_group")
+        .drop("variant_cnt", "chosen", "unknown_group")
     )
+
+
+def representative_skus(described_skus: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The plannable SKUs that have their product's chosen type and season."""
+    plannable = described_skus.where("NOT unknown_group").drop("unknown_group")
+    return lookup(plannable, chosen.select(*PRODUCT, *SLICE), (*PRODUCT, *SLICE), "left_semi")
+
+
+def with_style_hierarchy(products: DataFrame, styles: DataFrame) -> DataFrame:
+    """Add the chain, department and class of each product's style. Unknown styles drop out."""
     return lookup(products, styles.select("style", "chain_id", "dept", "class"), ["style"], "inner")

@@ -9,10 +9,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.config import SplitLimits
-from redtag.keys import PAIR, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE, SLICE
+from redtag.functions.text import cut_to_fit
+from redtag.keys import PAIR, PLAN, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE, SLICE
 from redtag.operators.assembly import split_name
-from redtag.operators.classification import is_preferred_variant
-from redtag.operators.joins import flag_found, lookup
+from redtag.operators.classification import SEASON_UDA, is_preferred_variant
+from redtag.operators.joins import count_found, flag_found, lookup
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def classification_funnel(
+    skus: DataFrame, attributes: DataFrame, described_skus: DataFrame, classified_skus: DataFrame
+) -> DataFrame:
+    """Per department, how many SKUs stop at each step on the way to a type and season."""
+    facts = (
+        attributes.selectExpr("item", f"season_uda > {SEASON_UDA} AS several_seasons"),
+        described_skus.select("item", "unknown_group"),
+        classified_skus.selectExpr("item", "exclude_uda IS NOT NULL AS excluded"),
+    )
+    rows = _stacked(skus.selectExpr("item", "dept", "colour IS NULL AS no_colour"), *facts)
+    outcome = F.expr(
+        """CASE WHEN excluded THEN 'excluded'
+                WHEN NOT excluded THEN 'classified'
+                WHEN several_seasons IS NULL THEN 'no_season'
+                WHEN several_seasons AND unknown_group IS NULL THEN 'several_seasons'
+                WHEN no_colour THEN 'no_colour'
+                WHEN unknown_group THEN 'unknown_group'
+                ELSE 'other_variant'
+           END"""
+    )
+    return (
+        rows.groupBy("item")
+        .agg(*(F.max(name).alias(name) for name in rows.columns if name != "item"))
+        .where("no_colour IS NOT NULL")
+        .groupBy("dept", outcome.alias("outcome"))
+        .agg(F.count("*").alias("sku_cnt"))
+    )
 
 
 def eligibility_funnel(
@@ -60,10 +94,8 @@ def candidate_outcomes(candidates: DataFrame, survivors: Mapping[str, DataFrame]
         rows.selectExpr(*PRODUCT_IN_GROUP, f"{index} AS steps_passed")
         for index, rows in enumerate(survivors.values(), start=1)
     )
-    progress = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        reached,
-        candidates.selectExpr(*PRODUCT_IN_GROUP, *SLICE, "0 AS steps_passed"),
+    progress = _stacked(
+        candidates.selectExpr(*PRODUCT_IN_GROUP, *SLICE, "0 AS steps_passed"), *reached
     )
     return progress.groupBy(*PRODUCT_IN_GROUP).agg(
         *(F.max(name).alias(name) for name in SLICE),
@@ -94,8 +126,8 @@ def upcoming_markdowns(
     )
 
 
-def season_disagreements(variants: DataFrame) -> DataFrame:
-    """The products with several variants, with the one that has the fewest and the most SKUs."""
+def season_disagreements(typed_skus: DataFrame) -> DataFrame:
+    """The products with several types or seasons, and those of their fewest and most SKUs."""
     preferences = ("fewest", "most")
     choices = (
         F.max(F.when(F.col(prefer), F.col(column))).alias(f"{prefer}_{label}")
@@ -103,9 +135,12 @@ def season_disagreements(variants: DataFrame) -> DataFrame:
         for column, label in (("merch_type", "type"), ("season_code", "season"))
     )
     return (
-        variants.withColumns({prefer: is_preferred_variant(prefer) for prefer in preferences})
+        typed_skus.where("colour IS NOT NULL")
+        .groupBy(*PRODUCT, *SLICE)
+        .count()
+        .withColumns({prefer: is_preferred_variant(prefer, "count") for prefer in preferences})
         .groupBy(*PRODUCT)
-        .agg(F.count("*").alias("variant_cnt"), F.sum("sku_cnt").alias("sku_cnt"), *choices)
+        .agg(F.count("*").alias("variant_cnt"), F.sum("count").alias("sku_cnt"), *choices)
         .where("variant_cnt > 1")
     )
 
@@ -133,6 +168,18 @@ def stock_threshold_sweep(
     )
 
 
+def plan_name_collisions(policies: DataFrame, stored_headers: DataFrame) -> DataFrame:
+    """The new plan names that, once cut to length, stand for several plans or for a stored one.
+
+    The price optimizer knows plans only by name, and would treat them as one.
+    """
+    names = policies.groupBy(cut_to_fit("mdo_plan_nm").alias("mdo_plan_nm")).agg(
+        F.count_distinct("mdo_plan_nm").alias("new_plan_cnt")
+    )
+    counted = count_found(names, stored_headers, PLAN, "stored_header_cnt")
+    return counted.where("new_plan_cnt > 1 OR stored_header_cnt > 0")
+
+
 def split_limit_sweep(numbered: DataFrame, limit_sets: Sequence[SplitLimits]) -> DataFrame:
     """The plans that each set of limits would give, their sizes, and whether they still exceed it.
 

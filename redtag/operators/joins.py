@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
-from redtag.sources.files import Files
+from redtag.sources.files import SMALL_TABLE_BYTES, Files
 
-BROADCAST_MAX_BYTES = 4 << 20
-BROADCAST_MAX_FILES = 64
+_SMALL_TABLE_FILES = 64
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -27,10 +26,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     for huge, and would shuffle the facts before finding out.
     """
     paths = [unquote(path) for path in table.inputFiles()]
-    if not 0 < len(paths) <= BROADCAST_MAX_FILES:
+    if not 0 < len(paths) <= _SMALL_TABLE_FILES:
         return table
     size = sum(Files(table.sparkSession, path).size(path) for path in paths)
-    return F.broadcast(table) if size <= BROADCAST_MAX_BYTES else table
+    return F.broadcast(table) if size <= SMALL_TABLE_BYTES else table
+
+
+def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join two lookup tables. Unlike a broadcast, merging single partitions takes no extra job."""
+    return left.join(right.hint("merge"), on, how)
 
 
 def lookup(

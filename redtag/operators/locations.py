@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redtag.operators.joins import broadcast_if_small
+from redtag.operators.joins import broadcast_if_small, join_small
 
 
 def _group_clusters(cluster_groups: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def _group_clusters(cluster_groups: DataFrame) -> DataFrame:
 
 def store_groups(stores: DataFrame, cluster_groups: DataFrame) -> DataFrame:
     """One row per store and cluster group that lists the store's cluster."""
-    listed = stores.join(_group_clusters(cluster_groups), "cluster_value")
+    listed = join_small(stores, _group_clusters(cluster_groups), ["cluster_value"])
     return broadcast_if_small(listed.select("store", "cluster_group_id"))
 
 

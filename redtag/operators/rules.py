@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from redtag.config import RunSettings
 from redtag.errors import SettingsError
 from redtag.keys import PARAMETER_KEYS, PLAN_GROUP
-from redtag.operators.joins import broadcast_if_small
+from redtag.operators.joins import broadcast_if_small, join_small
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def chain_id_by_name(classes: DataFrame, chain_name: str) -> int:
 
 def parameter_outdates(rules: DataFrame, outdates: DataFrame) -> DataFrame:
     """Add to each timing rule the outdate that its fiscal month and week stand for, if any."""
-    return rules.join(outdates, ["fiscal_month_outdate", "fiscal_week_outdate"], "left")
+    return join_small(rules, outdates, ["fiscal_month_outdate", "fiscal_week_outdate"], "left")
 
 
 def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
@@ -92,7 +92,6 @@ def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
     counts, combined with the durations of every rule that has those keys, expired ones included.
     """
     durations = ("min_selling_week", "plan_duration_week")
-    columns = (*PARAMETER_KEYS, "rank", "outdate", *durations)
     same_keys = Window.partitionBy(
         "season_code", *(F.expr(f"coalesce({key}, 0)") for key in PARAMETER_KEYS[1:])
     )
@@ -102,7 +101,6 @@ def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
     own = F.struct(*durations)
     return (
         dated_rules.where("season_code IS NOT NULL")
-        .repartition("season_code")
         .withColumns(
             {
                 "outdate": F.when(seasonless, F.col("outdate")).otherwise(next_outdate),
@@ -113,7 +111,6 @@ def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
         )
         .where(seasonless | F.col("outdate").isNotNull())
         .selectExpr(*PARAMETER_KEYS, "rank", "outdate", "inline(durations)")
-        .select(*columns)
         .distinct()
     )
 

@@ -14,7 +14,7 @@ from redtag.operators import export, withdrawal
 from redtag.plans.run import Run
 from redtag.session import in_parallel
 from redtag.sources import schemas
-from redtag.sources.feeds import read_feed, write_feed
+from redtag.sources.feeds import feed_paths, read_feed, write_feed
 from redtag.sources.scratch import materialize
 from redtag.sources.store import Draft, Version
 
@@ -97,7 +97,7 @@ def _exported_table(run: Run, draft: Draft, feed: str) -> DataFrame:
     raise FeedError(f"the feed {feed!r} names no table")
 
 
-def reconcile_member_feed(run: Run, paths: Sequence[str]) -> DataFrame:
+def reconcile_member_feed(run: Run) -> DataFrame:
     """Read this date's member feed as its receiver would, and return the parsed lines.
 
     Raises `FeedError` if a file's heading isn't the layout's. Spoilt lines go to the table
@@ -105,6 +105,9 @@ def reconcile_member_feed(run: Run, paths: Sequence[str]) -> DataFrame:
     control total of the state that was exported.
     """
     layout = export.read_layout(run.inputs.setup("layout"), MEMBER_FEED)
+    paths = feed_paths(run.spark, run.outputs.root, partial(layout.file_name, run.date))
+    if not paths:
+        raise FeedError(f"{run.outputs.root} has no {layout.file_name(run.date, 0)}")
     lines = materialize(read_feed(run.spark, paths), "feed_lines")
     headed = lines.where((F.col("line_no") == 0) & (F.col("line") == layout.heading)).count()
     if headed != len(paths):

@@ -23,6 +23,7 @@ def load_snapshots(run: Run, dates: Collection[date] | None = None) -> None:
 
     Both have one folder per date. Loading a date again replaces that date in both, and no other.
     """
+    run.inputs.check(["geo_prod"])
     raw = run.inputs.table("geo_prod")
     if dates is not None:
         raw = raw.where(F.col("snapshot_dt").isin(list(dates)))

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from redtag.errors import StateError
-from redtag.operators import timing
+from redtag.operators import classification, timing
 from redtag.plans.run import Run, is_within
 from redtag.plans.week import PlanningWeek
 from redtag.session import in_parallel
@@ -19,12 +19,6 @@ log = logging.getLogger(__name__)
 
 CLASSIFY, FIND, CREATE = "classify_items", "find_eligible", "create_plans"
 
-# The work tables that each job hands to the later ones.
-_HANDED_OVER = {
-    CLASSIFY: ("active_parameters", "classified_skus"),
-    FIND: ("eligible_pairs", "unplanned_receipts"),
-}
-
 # The tables in which plan creation keeps one part per call, for this week only.
 _CREATION_LOGS = ("candidate_log", "passing_matches", "kept_products")
 
@@ -43,15 +37,22 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
             if not any(is_within(part, run.step(job)) for job in (FIND, CREATE))
         ]
         setattr(week, table, version.read(table, earlier))
-    for job in after:
-        for table in _HANDED_OVER[job]:
-            setattr(week, table, run.work_table(table, job, version))
+    if CLASSIFY in after:
+        classes = classification.product_classes(
+            run.work_table("classified_skus", CLASSIFY, version)
+        )
+        week.products = classification.with_style_hierarchy(classes, run.inputs.styles)
+        week.active_parameters = run.work_table("active_parameters", CLASSIFY, version)
+    if FIND in after:
+        week.eligible_pairs = run.work_table("eligible_pairs", FIND, version)
+        week.unplanned_receipts = run.work_table("unplanned_receipts", FIND, version)
     return week
 
 
 def latest_week(run: Run, version: Version) -> PlanningWeek:
     """The week's dataflow, continuing from whichever preparing jobs have run for this date."""
-    return stored_week(run, version, [job for job in _HANDED_OVER if run.step(job) in version.steps])
+    finished = [job for job in (CLASSIFY, FIND) if run.step(job) in version.steps]
+    return stored_week(run, version, after=finished)
 
 
 def classify_items(run: Run) -> None:
@@ -97,7 +98,7 @@ def create_plans(run: Run, only: timing.Slice | None = None) -> None:
         week = stored_week(run, draft, after=[CLASSIFY, FIND])
         week.settings = settings
         if slices:
-            week.classified_skus = week.classified_skus.where(timing.in_slices(slices))
+            week.products = week.products.where(timing.in_slices(slices))
         week.passing_matches = draft.put("passing_matches", week.passing_matches.distinct(), step)
         week.kept_products = draft.put("kept_products", week.kept_products, step)
         queue = timing.refresh_move_queue(

@@ -127,17 +127,27 @@ class PlanningWeek:
         skus = classification.flag_timed_groups(skus, self.active_parameters)
         return classification.assign_merch_types(skus, self.config.special_chain_id)
 
+    @cached_property
+    def described_skus(self) -> DataFrame:
+        """The typed SKUs, with the description of their plan group."""
+        return classification.describe_group(self.typed_skus, self.inputs.setup("uda_lookup"))
+
+    @cached_property
+    def chosen_classes(self) -> DataFrame:
+        """The one type and season of each product, once per plan group."""
+        return classification.representative_class(self.described_skus, self.config.prefer_variant)
+
     @cached_property
     def classified_skus(self) -> DataFrame:
-        """The SKUs that stand for their product, with the product's type and season."""
-        typed = materialize(self.typed_skus, "typed_skus")
-        chosen = classification.representative_class(typed, self.config.prefer_variant)
-        return classification.describe_group(chosen, self.inputs.setup("uda_lookup"))
+        """The SKUs that have their product's type and season."""
+        self.keep("described_skus")
+        return classification.representative_skus(self.described_skus, self.chosen_classes)
 
     @cached_property
     def products(self) -> DataFrame:
-        """The classified products, once per plan group."""
-        return classification.classified_products(self.classified_skus, self.inputs.styles)
+        """The classified products in their style's hierarchy, for kill prices and candidates."""
+        products = classification.with_style_hierarchy(self.chosen_classes, self.inputs.styles)
+        return materialize(products, "products")
 
     # Eligibility
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redtag.operators import classification, explanations
+from redtag.operators import explanations
 from redtag.plans import planning
 from redtag.queries.context import DEFAULT_RUN_DATE, dry_run, planning_week
 
@@ -45,5 +45,15 @@ def season_disagreements(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The products whose SKUs disagree on type or season, with minority and majority choice."""
-    typed_skus = planning_week(spark, input_dir, run_date).typed_skus
-    return explanations.season_disagreements(classification.product_variants(typed_skus))
+    return explanations.season_disagreements(planning_week(spark, input_dir, run_date).typed_skus)
+
+
+def classification_funnel(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Per department, why SKUs do or don't get a type and season to be planned under."""
+    week = planning_week(spark, input_dir, run_date).keep("item_attributes")
+    classified = week.classified_skus
+    return explanations.classification_funnel(
+        week.inputs.skus, week.item_attributes, week.described_skus, classified
+    )

@@ -120,3 +120,11 @@ def split_limit_sweep(
     """The plans that other size limits would give, those still too big, and the members lost."""
     numbered = planning_week(spark, input_dir, run_date).numbered_products
     return explanations.split_limit_sweep(numbered, limit_sets)
+
+
+def plan_name_collisions(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The new plans that the price optimizer couldn't tell apart by name."""
+    week = planning_week(spark, input_dir, run_date)
+    return explanations.plan_name_collisions(week.policies, week.headers)

@@ -65,3 +65,10 @@ def eligibility_funnel(
         week.kill_price_items,
         week.late_members,
     )
+
+
+def late_join_members(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The member rows by which newly eligible stores join plans that already run."""
+    return planning_week(spark, input_dir, run_date).keep("pairs", "priced_stock").late_members

@@ -56,6 +56,7 @@ def export_reconciliation(
 ) -> DataFrame:
     """The member feed's lines as its receiver would count them, by plan and action."""
     run = dry_run(spark, input_dir, run_date)
-    records = export.reconcile_member_feed(run, export.export_feed(run, export.MEMBER_FEED))
+    export.export_feed(run, export.MEMBER_FEED)
+    records = export.reconcile_member_feed(run)
     per_plan = records.groupBy("well_formed", "mdo_plan_nm", "action_cd")
     return per_plan.agg(F.count("*").alias("line_cnt"))

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redtag.keys import OVERRIDE_KEYS, PARAMETER_KEYS
 from redtag.operators import audits, rules
 from redtag.plans import audit
 from redtag.queries.context import DEFAULT_RUN_DATE, dry_run, planning_week
@@ -17,6 +18,15 @@ def run_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     return rules.run_settings(Inputs(spark, input_dir).setup("setting"))
 
 
+def parameter_outdates(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Every timing rule with the date that its fiscal month and week stand for; null if none."""
+    dated = planning_week(spark, input_dir, run_date).dated_parameters
+    week = ("fiscal_month_outdate", "fiscal_week_outdate")
+    return dated.select("setup_id", "season_code", "rank", *week, "outdate")
+
+
 def active_parameters(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -24,6 +34,13 @@ def active_parameters(
     return planning_week(spark, input_dir, run_date).active_parameters
 
 
+def candidate_log(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The kinds of merchandise that are ready for planning, and so need rules."""
+    return planning_week(spark, input_dir, run_date).candidate_log
+
+
 def audit_missing_parameters(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -31,6 +48,23 @@ def audit_missing_parameters(
     return audit.audit_missing_parameters(dry_run(spark, input_dir, run_date))
 
 
+def missing_parameter_report(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The timing rules that planners should add, at the level at which they write them."""
+    run = dry_run(spark, input_dir, run_date)
+    audit.audit_missing_parameters(run)
+    return run.outputs.read("missing_parameter_report")
+
+
+def cluster_group_parameter_gaps(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The merchandise without a timing rule in some cluster group, even if others have one."""
+    week = planning_week(spark, input_dir, run_date)
+    return audits.rule_gaps(week.candidate_log, week.active_parameters, PARAMETER_KEYS)
+
+
 def audit_missing_overrides(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -38,9 +72,18 @@ def audit_missing_overrides(
     return audit.audit_missing_overrides(dry_run(spark, input_dir, run_date))
 
 
+def missing_override_alerts(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The alerts for the departments that have merchandise without a pricing policy."""
+    run = dry_run(spark, input_dir, run_date)
+    audit.audit_missing_overrides(run)
+    return run.outputs.read("alerts")
+
+
 def override_usage(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Which pricing rules are unused, always outranked, or tied with another."""
     week = planning_week(spark, input_dir, run_date)
-    return audits.override_usage(week.unaligned_candidates, week.overrides)
+    return audits.rule_usage(week.unaligned_candidates, week.overrides, OVERRIDE_KEYS)

@@ -11,9 +11,15 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# One plan, style or store can own a third of a table. Splitting its join partition is worth an
-# extra shuffle, which Spark will not add unless told so.
-_RUNTIME_OPTIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_RUNTIME_OPTIONS = {
+    # One plan, style or store can own a third of a table. Splitting its join partition is worth
+    # an extra shuffle, which Spark will not add unless told so.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The queries have many stages. Spark describes the whole plan anew after each of them, and
+    # recompiles a stage that it has seen before if only its number differs.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 # A weekly run compiles several hundred stages and broadcasts many tiny tables, each of which
 # takes at least one memory page.

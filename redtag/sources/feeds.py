@@ -56,12 +56,18 @@ def write_feed(
             return target
 
         needed = max(written, 1)
-        present = set(files.names(folder))
-        surplus = takewhile(lambda file_no: file_name(file_no) in present, count(needed))
-        deliveries = (partial(deliver, file_no) for file_no in (*range(needed), *surplus))
+        present = len(feed_paths(spark, folder, file_name))
+        deliveries = (partial(deliver, file_no) for file_no in range(max(needed, present)))
         return in_parallel(spark, *deliveries)[:needed]
 
 
+def feed_paths(spark: SparkSession, folder: str, file_name: Callable[[int], str]) -> list[str]:
+    """The paths of a feed's files, in order, up to the first number that is missing."""
+    present = set(Files(spark, folder).names(folder))
+    names = takewhile(present.__contains__, map(file_name, count()))
+    return [f"{folder}/{name}" for name in names]
+
+
 def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(paths), lineSep=_NEWLINE).select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Up to this size on disk, a lookup table is handled by one task and broadcast to the others.
+SMALL_TABLE_BYTES = 4 << 20
+
 
 class Files:
     """The Hadoop file system that holds ``location``, under the session's configuration."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from redtag.errors import SchemaError
 from redtag.keys import PRODUCT, SLICE
 from redtag.session import in_parallel, prepare
 from redtag.sources import schemas
+from redtag.sources.files import SMALL_TABLE_BYTES, Files
+
+# The tables that don't grow with the assortment.
+_LOOKUP_TABLES = ("store_master", "merch_classes", "fiscal_weeks", "plan_setup")
 
 
 class Inputs:
@@ -26,21 +32,35 @@ class Inputs:
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """One whole table. Raises `SchemaError` if a column is missing or mistyped."""
+        """One whole table."""
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def check(self) -> None:
-        """Open every table, so that a bad one is found before any work is done."""
-        in_parallel(self.spark, *(partial(self.table, name) for name in schemas.TABLES))
+    def check(self, names: Iterable[str] = schemas.TABLES) -> None:
+        """Raise `SchemaError` if a table lacks a declared column or stores it under another type.
+
+        Reading alone wouldn't tell: Spark fills a missing column with nulls.
+        """
+
+        def mismatches(name: str) -> list[str]:
+            found = self.spark.read.parquet(self._path(name)).schema
+            return list(schemas.mismatches(schemas.TABLES[name], found, name))
+
+        per_table = in_parallel(self.spark, *(partial(mismatches, name) for name in names))
+        if any(per_table):
+            raise SchemaError("; ".join(chain.from_iterable(per_table)))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def _open(self, name: str) -> DataFrame:
-        path, declared = f"{self.folder}/{name}.parquet", schemas.TABLES[name]
-        problems = list(schemas.mismatches(declared, self.spark.read.parquet(path).schema, name))
-        if problems:
-            raise SchemaError("; ".join(problems))
-        return self.spark.read.schema(declared).parquet(path)
+        path = self._path(name)
+        rows = self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+        if name in _LOOKUP_TABLES and Files(self.spark, path).size(path) <= SMALL_TABLE_BYTES:
+            # Known to be one partition, a table can be grouped and joined without any shuffle.
+            return rows.coalesce(1)
+        return rows
 
     def setup(self, record: str) -> DataFrame:
         """The setup records of one kind, such as ``"parameter_rule"``, with their setup_id."""

@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redtag.errors import StateError
@@ -68,6 +69,9 @@ class Version:
         schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
         stored = self.parts(table)
         wanted = stored.keys() if parts is None else stored.keys() & set(parts)
+        if not wanted:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
         return self.spark.read.schema(schema).parquet(*(stored[part] for part in sorted(wanted)))
 
 
