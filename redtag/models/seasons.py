@@ -80,6 +80,6 @@ def predict_seasons(features: DataFrame) -> DataFrame:
             "style",
             "known_season",
             "array_max(odds).season AS predicted_season",
-            f"if({total} = 0, 0, array_max(odds).weight / {total}) AS confidence",
+            f"array_max(odds).weight / if({total} = 0, 1, {total}) AS confidence",
         )
     )

@@ -80,11 +80,15 @@ class PlanningWeek:
         """The outdate that each fiscal_month_outdate and fiscal_week_outdate stands for."""
         return calendar.next_outdates(self.inputs.calendar, self.run_date)
 
+    @cached_property
+    def dated_parameters(self) -> DataFrame:
+        """All timing rules, with their outdates."""
+        return rules.parameter_outdates(self.inputs.setup("parameter_rule"), self.outdates)
+
     @cached_property
     def active_parameters(self) -> DataFrame:
         """The timing rules in force."""
-        dated = rules.parameter_outdates(self.inputs.setup("parameter_rule"), self.outdates)
-        return rules.active_parameters(dated, self.run_date)
+        return rules.active_parameters(self.dated_parameters, self.run_date)
 
     @cached_property
     def cluster_groups(self) -> DataFrame:

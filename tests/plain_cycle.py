@@ -85,8 +85,8 @@ class PlainCycle:
     def feed(self, name: str, source: str, lines_per_file: int = 500_000) -> list[tuple]:
         """The (file name, line number, line) of a feed over the given rows."""
         layout = self.rows(
-            f"""SELECT DISTINCT layout.* FROM plan_setup WHERE layout.tab_name = '{name}'
-                ORDER BY seq_num"""
+            f"""SELECT DISTINCT * FROM (SELECT layout.* FROM plan_setup)
+                WHERE tab_name = '{name}' ORDER BY seq_num"""
         ).to_pylist()
         last = layout[-1]
         line = " || '|' || ".join(f"coalesce(({f['col_name']})::VARCHAR, '')" for f in layout)
