@@ -10,9 +10,8 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import ON_SALE, all_present
@@ -24,14 +23,15 @@ _WEEK = timedelta(days=7)
 
 # Beyond this many weeks, age says nothing more, and wrong dates would distort the fit.
 _MAX_AGE_WEEKS = 26
-_AGE = f"least(greatest(datediff(snapshot_dt, last_received) / 7, 0), {_MAX_AGE_WEEKS})"
+_AGE = f"least(greatest(datediff(snapshot_dt, last_received) div 7, 0), {_MAX_AGE_WEEKS})"
 
+# Every feature moves in coarse steps, so any number of examples falls into a few thousand cells.
 _FEATURES = {
     "age": _AGE,
-    "age_squared": f"pow({_AGE}, 2)",
-    "age_unknown": "double(last_received IS NULL)",
-    "product_share": "sqrt(product_share)",
-    "store_share": "sqrt(store_share)",
+    "age_squared": f"pow({_AGE} - {_MAX_AGE_WEEKS // 4}, 2)",
+    "age_unknown": "last_received IS NULL",
+    "product_share": "rint(10 * sqrt(product_share))",
+    "store_share": "rint(20 * sqrt(store_share))",
 }
 
 
@@ -60,15 +60,33 @@ def pair_weeks(snapshots: DataFrame, days: list[date]) -> DataFrame:
 
 
 def full_price_examples(pairs: DataFrame) -> DataFrame:
-    """The pairs not yet in clearance, with features taken from their own week alone."""
+    """One week's pairs that aren't in clearance yet, with features from that week alone."""
     examples = pairs.where("NOT clearance")
     for key, share in (("prod_id", "product_share"), ("geo_id", "store_share")):
-        shares = pairs.groupBy("snapshot_dt", key).agg(
-            F.expr(f"count_if(clearance) / count(*) AS {share}")
-        )
-        examples = lookup(examples, shares, ("snapshot_dt", key))
-    features = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
-    return examples.selectExpr("snapshot_dt", *GEO_PROD, "entered", *features)
+        shares = pairs.groupBy(key).agg(F.expr(f"count_if(clearance) / count(*) AS {share}"))
+        examples = lookup(examples, shares, [key])
+    features = (f"double({sql}) AS {name}" for name, sql in _FEATURES.items())
+    return examples.selectExpr(*GEO_PROD, "entered", *features)
+
+
+def fit_probability(examples: DataFrame) -> Column:
+    """Learn from the examples, and return the chance of entering as an expression of the features.
+
+    Equal examples are counted into one weighted row, so the fit passes over the data only once.
+    """
+    cells = examples.groupBy("entered", *_FEATURES).agg(F.count("*").alias("weight"))
+    cells = materialize(cells, "cells")
+    all_entered, any_entered = cells.agg(F.bool_and("entered"), F.bool_or("entered")).first()
+    if all_entered or not any_entered:
+        return F.lit(1.0 if all_entered else 0.0)
+    training = cells.select(
+        array_to_vector(F.array(*_FEATURES)).alias("features"),
+        F.col("entered").cast("double").alias("label"),
+        "weight",
+    )
+    model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(training)
+    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _FEATURES))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def predict_clearance_entry(snapshots: DataFrame, day: date) -> DataFrame:
@@ -78,14 +96,7 @@ def predict_clearance_entry(snapshots: DataFrame, day: date) -> DataFrame:
     following week's snapshot is missing. With nothing to learn from, every probability is 0.
     """
     pairs = materialize(pair_weeks(snapshots, [day - _WEEK, day]), "pair_weeks")
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-
-    def examples_of(week: date) -> DataFrame:
-        return assembler.transform(full_price_examples(pairs.where(F.col("snapshot_dt") == week)))
-
-    scored, probability = examples_of(day), F.lit(0.0)
-    if not pairs.where((F.col("snapshot_dt") < day) & ~F.col("clearance")).isEmpty():
-        training = examples_of(day - _WEEK).withColumn("label", F.col("entered").cast("double"))
-        model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
-        scored, probability = model.transform(scored), vector_to_array("probability")[1]
-    return scored.select(*GEO_PROD, "entered", probability.alias("probability"))
+    earlier, current = (
+        full_price_examples(pairs.where(F.col("snapshot_dt") == week)) for week in (day - _WEEK, day)
+    )
+    return current.select(*GEO_PROD, "entered", fit_probability(earlier).alias("probability"))

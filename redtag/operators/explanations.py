@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from redtag.config import SplitLimits
 from redtag.functions.text import cut_to_fit
-from redtag.keys import PAIR, PLAN, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE, SLICE
+from redtag.keys import PLAN, PRODUCT, PRODUCT_IN_GROUP, SLICE
 from redtag.operators.assembly import split_name
 from redtag.operators.classification import SEASON_UDA, is_preferred_variant
-from redtag.operators.joins import count_found, flag_found, lookup
+from redtag.operators.joins import count_found
 
 
 def _stacked(*tables: DataFrame) -> DataFrame:
@@ -54,33 +54,41 @@ def eligibility_funnel(
     styles: DataFrame,
     plannable_styles: DataFrame,
     regular_stores: DataFrame,
-    killed: DataFrame,
+    priced_stock: DataFrame,
     late_members: DataFrame,
 ) -> DataFrame:
-    """Per department, how many pairs of the whole snapshot stop at each eligibility test."""
-    style_facts = styles.select("style", "dept").join(
-        plannable_styles.withColumn("style_ok", F.lit(True)), "style", "left"
-    )
-    late = late_members.selectExpr(*PAIR, "true AS late")
-    outcome = F.expr(
-        """CASE WHEN NOT on_sale THEN 'status'
-                WHEN NOT introduced OR colour IS NULL THEN 'not_introduced'
-                WHEN style_ok IS NULL THEN 'style'
-                WHEN store_ok IS NULL THEN 'store'
-                WHEN is_member THEN 'member'
-                WHEN is_held THEN 'held'
-                WHEN killed THEN 'kill_price'
-                WHEN late THEN 'late_join'
-                ELSE 'open'
-           END"""
-    )
+    """Per department, how many pairs of the whole snapshot stop at each eligibility test.
+
+    Pairs are counted per style before anything large is joined. Those at their kill price and
+    those joining late are first counted as open, and then booked over to their own outcome.
+    """
+    outcome = """CASE WHEN NOT on_sale THEN 'status'
+                      WHEN NOT introduced OR colour IS NULL THEN 'not_introduced'
+                      WHEN store_ok IS NULL THEN 'store'
+                      WHEN is_member THEN 'member'
+                      WHEN is_held THEN 'held'
+                      ELSE 'open'
+                 END AS outcome"""
+    tested = all_pairs.join(regular_stores.withColumn("store_ok", F.lit(True)), "store", "left")
+
+    def booked_over(rows: DataFrame, target: str, pairs: str) -> DataFrame:
+        entries = f"stack(2, 'open', -{pairs}, '{target}', {pairs}) AS (outcome, pairs)"
+        return rows.selectExpr("style", entries)
+
+    counts = _stacked(
+        tested.selectExpr("style", outcome, "1L AS pairs"),
+        booked_over(priced_stock.where("at_kill_price"), "kill_price", "pair_cnt"),
+        booked_over(late_members, "late_join", "1L"),
+    )
+    fails_style = "style_ok IS NULL AND outcome NOT IN ('status', 'not_introduced')"
     return (
-        all_pairs.join(regular_stores.withColumn("store_ok", F.lit(True)), "store", "left")
-        .transform(flag_found, killed, PRODUCT_IN_STORE, "killed")
-        .transform(lookup, late, PAIR, nulls_alike=True)
-        .transform(lookup, style_facts, ["style"])
-        .groupBy("dept", outcome.alias("outcome"))
-        .agg(F.count("*").alias("geo_prod_cnt"))
+        counts.groupBy("style", "outcome")
+        .agg(F.sum("pairs").alias("pairs"))
+        .join(styles.select("style", "dept"), "style", "left")
+        .join(plannable_styles.withColumn("style_ok", F.lit(True)), "style", "left")
+        .groupBy("dept", F.expr(f"if({fails_style}, 'style', outcome) AS outcome"))
+        .agg(F.sum("pairs").alias("geo_prod_cnt"))
+        .where("geo_prod_cnt > 0")
     )
 
 

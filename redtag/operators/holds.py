@@ -19,22 +19,21 @@ def status_score() -> Column:
     return F.expr("CASE status WHEN 'ACTIVE' THEN 1L WHEN 'CLEARANCE' THEN 2L ELSE 0L END")
 
 
-def score_drops(scores: DataFrame, days: list[date]) -> DataFrame:
-    """For each of the days, the pairs whose total score is below that of a week earlier.
+def score_drops(scores: DataFrame, day: date) -> DataFrame:
+    """The pairs whose total score on a day is below that of a week earlier.
 
-    ``scores`` has any number of rows per snapshot_dt and pair. Each counts as new on its own day
-    and as old a week later, so that one aggregation replaces an outer join of two snapshots.
+    ``scores`` has any number of rows per snapshot_dt and pair. One aggregation over both weeks
+    replaces an outer join of two snapshots, and lets null ids equal each other.
     """
-    sides = scores.selectExpr(
-        *PAIR,
-        """stack(2, snapshot_dt, 0L, score, date_add(snapshot_dt, 7), score, 0L)
-           AS (snapshot_dt, old_status, new_status)""",
-    )
+
+    def total(snapshot_dt: date) -> Column:
+        return F.sum(F.when(F.col("snapshot_dt") == snapshot_dt, F.col("score")).otherwise(0))
+
     return (
-        sides.where(F.col("snapshot_dt").isin(days))
-        .groupBy("snapshot_dt", *PAIR)
-        .agg(F.sum("old_status").alias("old_status"), F.sum("new_status").alias("new_status"))
+        scores.groupBy(*PAIR)
+        .agg(total(day - WEEK).alias("old_status"), total(day).alias("new_status"))
         .where("new_status < old_status")
+        .select(F.lit(day).alias("snapshot_dt"), "*")
     )
 
 
@@ -45,7 +44,7 @@ def status_regressions(snapshots: DataFrame, run_date: date) -> DataFrame:
         .where(ON_SALE)
         .withColumn("score", status_score())
     )
-    return score_drops(scores, [run_date]).drop("snapshot_dt")
+    return score_drops(scores, run_date).drop("snapshot_dt")
 
 
 def release_holds(holds: DataFrame, member_archive: DataFrame) -> DataFrame:

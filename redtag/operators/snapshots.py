@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
 from redtag.keys import GEO_PROD, PRODUCT
-from redtag.operators.joins import lookup
+from redtag.operators.joins import flag_found, lookup
 
 ACCEPTED = "accepted"
 
@@ -29,22 +29,32 @@ def unusable_rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("verdict", _defect()).where("verdict IS NOT NULL")
 
 
-def row_versions(snapshots: DataFrame) -> DataFrame:
-    """The distinct usable rows, each with its number of copies."""
-    usable = snapshots.where(_defect().isNull())
-    return usable.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
+def usable_rows(snapshots: DataFrame) -> DataFrame:
+    """All other rows."""
+    return snapshots.where(_defect().isNull())
 
 
-def conflicting_keys(versions: DataFrame) -> DataFrame:
-    """The keys that have different rows in one snapshot."""
-    return versions.groupBy(*_SNAPSHOT_KEY).count().where("count > 1")
+def shared_keys(usable: DataFrame) -> DataFrame:
+    """The keys that have several rows in one snapshot. Only their rows need a closer look."""
+    return usable.groupBy(*_SNAPSHOT_KEY).count().where("count > 1").drop("count")
 
 
-def judge_versions(versions: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """One copy of each distinct row: accepted, unless its key is in conflict."""
-    verdict = F.expr(f"if(count IS NULL, '{ACCEPTED}', 'conflict')")
-    judged = lookup(versions, conflicts, _SNAPSHOT_KEY).withColumn("verdict", verdict)
-    return judged.drop("copies", "count")
+def lone_rows(usable: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows that have their key to themselves."""
+    return lookup(usable, shared, _SNAPSHOT_KEY, "left_anti")
+
+
+def row_versions(usable: DataFrame, shared: DataFrame) -> DataFrame:
+    """The distinct rows of the shared keys, each with its number of copies."""
+    suspects = lookup(usable, shared, _SNAPSHOT_KEY, "left_semi")
+    return suspects.groupBy(*usable.columns).agg(F.count("*").alias("copies"))
+
+
+def judge_versions(versions: DataFrame) -> DataFrame:
+    """One copy of each distinct row: accepted, unless its key has a different row too."""
+    flagged = flag_found(versions, shared_keys(versions), _SNAPSHOT_KEY, "conflict")
+    verdict = F.expr(f"if(conflict, 'conflict', '{ACCEPTED}')")
+    return flagged.withColumn("verdict", verdict).drop("copies", "conflict")
 
 
 def repeated_rows(versions: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
@@ -64,7 +74,7 @@ def repeated_rows(versions: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> D
 def status_history(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of weeks in which a pair kept one status.
 
-    The windows see one row per pair and snapshot date, however many rows the snapshots hold.
+    The window sees one row per pair and snapshot date, however many rows the snapshots hold.
     """
     weekly = (
         snapshots.where(all_present(GEO_PROD))
@@ -78,14 +88,17 @@ def status_history(snapshots: DataFrame) -> DataFrame:
             )
         )
     )
-    in_order = Window.partitionBy(*GEO_PROD).orderBy("snapshot_dt")
-    continues = (F.lag("status").over(in_order) == F.col("status")) & (
-        F.lag("snapshot_dt").over(in_order) == F.date_sub("snapshot_dt", 7)
-    )
+    # Within an unbroken run, the date and the row number advance in step.
+    same_status = Window.partitionBy(*GEO_PROD, "status", "weekday")
+    span = F.date_sub("snapshot_dt", 7 * F.row_number().over(same_status.orderBy("snapshot_dt")))
     return (
-        weekly.withColumn("opens", F.when(continues, None).otherwise(F.col("snapshot_dt")))
-        .withColumn("from_dt", F.max("opens").over(in_order))
-        .groupBy(*GEO_PROD, "from_dt", "status")
-        .agg(F.max("snapshot_dt").alias("to_dt"), F.count("*").alias("week_cnt"))
+        weekly.withColumn("weekday", F.dayofweek("snapshot_dt"))
+        .withColumn("span", span)
+        .groupBy(*GEO_PROD, "status", "weekday", "span")
+        .agg(
+            F.min("snapshot_dt").alias("from_dt"),
+            F.max("snapshot_dt").alias("to_dt"),
+            F.count("*").alias("week_cnt"),
+        )
         .select(*GEO_PROD, "from_dt", "to_dt", "status", "week_cnt")
     )

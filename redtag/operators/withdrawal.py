@@ -9,6 +9,9 @@ from redtag.functions.conditions import IS_OPEN, NOT_COMPLETE, NOT_WITHDRAWN
 from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
 from redtag.operators.joins import flag_found, found_in, lookup
 from redtag.operators.updates import withdraw_where
+from redtag.sources.scratch import materialize
+
+_HAS_OTHER_STYLE = "coalesce(style <> _least_carried OR style <> _greatest_carried, false)"
 
 
 def _standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
@@ -16,14 +19,19 @@ def _standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
     return found_in(members.where(NOT_WITHDRAWN), headers.where(NOT_COMPLETE), PLAN)
 
 
-def _carried_styles(members: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per plan, the least and greatest style among its members that stores still carry.
+def _carried_styles(members: DataFrame, plans: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """For some plans, the least and greatest style among their members that stores still carry.
 
     The two tell whether a plan has a style other than a given one, without pairing its members.
+    Few plans are in question, so their members are written out and used to filter the snapshot.
     """
-    carried = found_in(members, snapshot.where("status <> 'INACTIVE'"), GEO_PROD)
-    return carried.groupBy(*PLAN).agg(
-        F.min("style").alias("_least_carried"), F.max("style").alias("_greatest_carried")
+    asked = found_in(members, plans, PLAN).select(*PLAN, *GEO_PROD, "style")
+    asked = materialize(asked, "members_in_question")
+    stocked = found_in(snapshot.where("status <> 'INACTIVE'"), asked, GEO_PROD)
+    return (
+        found_in(asked, stocked, GEO_PROD)
+        .groupBy(*PLAN)
+        .agg(F.min("style").alias("_least_carried"), F.max("style").alias("_greatest_carried"))
     )
 
 
@@ -49,11 +57,12 @@ def withdraw_excluded_members(
 
     A plan without one is left for `dead_plans`, which withdraws it as a whole.
     """
-    triggers = _standing_members(lookup(members, excluded, ["style"], "left_semi"), headers)
-    flagged = flag_found(members, triggers, ["style"], "_barred")
-    leaves = F.expr("_barred AND (style <> _least_carried OR style <> _greatest_carried)")
-    withdrawn = withdraw_where(lookup(flagged, _carried_styles(members, snapshot), PLAN), leaves)
-    return withdrawn.drop("_barred", "_least_carried", "_greatest_carried")
+    listed = lookup(members, excluded, ["style"], "left_semi")
+    listed = listed.select(*PLAN, "style", "action_cd").distinct()
+    barred = found_in(listed, _standing_members(listed, headers), ["style"])
+    leaving = lookup(barred, _carried_styles(members, listed, snapshot), PLAN).where(_HAS_OTHER_STYLE)
+    flagged = flag_found(members, leaving, (*PLAN, "style"), "_leaving")
+    return withdraw_where(flagged, F.col("_leaving")).drop("_leaving")
 
 
 def withdraw_clearance_members(members: DataFrame, clearance_stores: DataFrame) -> DataFrame:
@@ -70,25 +79,21 @@ def dead_plans(
     all_withdrawn: a member is held, and none is left standing. only_excluded: the plan has an
     excluded style, and stores carry no other style of it.
     """
-    flagged = flag_found(members, holds, PRODUCT_IN_STORE, "held")
-    plans = (
-        lookup(flagged, excluded.selectExpr("style", "style AS excluded_style"), ["style"])
-        .transform(flag_found, snapshot.where("status <> 'INACTIVE'"), GEO_PROD, "carried")
+    listed = lookup(members, excluded, ["style"], "left_semi").select(*PLAN, "style").distinct()
+    alone = lookup(listed, _carried_styles(members, listed, snapshot), PLAN).selectExpr(
+        *PLAN, f"NOT {_HAS_OTHER_STYLE} AS alone"
+    )
+    return (
+        flag_found(members, holds, PRODUCT_IN_STORE, "held")
+        .select(*PLAN, "held", "action_cd")
+        .unionByName(alone, allowMissingColumns=True)
         .groupBy(*PLAN)
         .agg(
             F.expr(f"bool_or(held) AND count_if({NOT_WITHDRAWN}) = 0 AS all_withdrawn"),
-            F.expr("count(excluded_style) > 0 AS has_excluded"),
-            F.expr("bool_or(carried AND excluded_style IS NOT NULL) AS carries_excluded"),
-            F.expr("min(if(carried, style, NULL)) AS least_carried"),
-            F.expr("max(if(carried, style, NULL)) AS greatest_carried"),
+            F.expr("count_if(alone) > 0 AS only_excluded"),
         )
+        .where("all_withdrawn OR only_excluded")
     )
-    return plans.selectExpr(
-        *PLAN,
-        "all_withdrawn",
-        """if(least_carried IS NULL, has_excluded,
-              carries_excluded AND least_carried = greatest_carried) AS only_excluded""",
-    ).where("all_withdrawn OR only_excluded")
 
 
 def withdraw_plans(headers: DataFrame, names: DataFrame) -> DataFrame:

@@ -27,17 +27,18 @@ def load_snapshots(run: Run, dates: Collection[date] | None = None) -> None:
     raw = run.inputs.table("geo_prod")
     if dates is not None:
         raw = raw.where(F.col("snapshot_dt").isin(list(dates)))
-    versions = materialize(snapshots.row_versions(raw), "row_versions")
-    # Conflicts are rare. Knowing their real size, Spark needn't shuffle the rows to mark them.
-    conflicts = materialize(snapshots.conflicting_keys(versions), "conflicts")
-    judged = snapshots.judge_versions(versions, conflicts)
+    usable = snapshots.usable_rows(raw)
+    shared = materialize(snapshots.shared_keys(usable), "shared_keys")
+    versions = materialize(snapshots.row_versions(usable, shared), "row_versions")
+    judged = snapshots.judge_versions(versions)
     accepted = F.col("verdict") == snapshots.ACCEPTED
-    tables = {
-        CLEAN_SNAPSHOTS: judged.where(accepted).drop("verdict"),
-        SNAPSHOT_QUARANTINE: judged.where(~accepted)
+    clean = snapshots.lone_rows(usable, shared).unionByName(judged.where(accepted).drop("verdict"))
+    set_aside = (
+        snapshots.unusable_rows(raw)
         .unionByName(snapshots.repeated_rows(versions))
-        .unionByName(snapshots.unusable_rows(raw)),
-    }
+        .unionByName(judged.where(~accepted))
+    )
+    tables = {CLEAN_SNAPSHOTS: clean, SNAPSHOT_QUARANTINE: set_aside}
     with run.outputs.publish(run.step("load_snapshots")) as draft:
         writes = (
             partial(draft.put_parts, table, rows.withColumn(PART, F.col("snapshot_dt")))

@@ -69,7 +69,7 @@ def find_eligible(run: Run) -> None:
     """Store the eligible pairs and their receipt dates, and add late stores to running plans."""
     step = run.step(FIND)
     with run.state.publish(step) as draft:
-        week = stored_week(run, draft, after=[CLASSIFY]).keep("pairs", "priced_stock")
+        week = stored_week(run, draft, after=[CLASSIFY]).keep_stock()
         killed, eligible = week.kill_price_items, week.eligible_pairs
         week.eligible_pairs, *_ = in_parallel(
             run.spark,

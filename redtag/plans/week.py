@@ -20,6 +20,7 @@ from redtag.operators import (
     supply,
     timing,
 )
+from redtag.session import in_parallel
 from redtag.sources.inputs import Inputs
 from redtag.sources.scratch import materialize
 
@@ -53,6 +54,11 @@ class PlanningWeek:
             setattr(self, table, materialize(getattr(self, table), table))
         return self
 
+    def keep_stock(self) -> PlanningWeek:
+        """Keep the summaries of the snapshot, for a caller that wants members besides plans."""
+        in_parallel(self.inputs.spark, lambda: self.keep("pairs"), lambda: self.products)
+        return self.keep("priced_stock")
+
     # Stored state and rules
 
     @cached_property

@@ -73,5 +73,13 @@ class Files:
         finally:
             self._fs.delete(self._path(staging), True)
 
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a folder that must not exist yet, and have it removed when the application ends."""
+        path = self._path(folder)
+        if self._fs.exists(path):
+            raise FileExistsError(folder)
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+
     def _java_class(self, name: str):
         return getattr(self._gateway.jvm, name)

@@ -86,6 +86,10 @@ CANDIDATE_LOG = _struct(
     ("chain_id group_no dept class mdo_uda mdo_value cluster_group_id", _CODE),
 )
 
+STATUS_REGRESSIONS = _struct(
+    ("snapshot_dt", _DAY), ("geo_id prod_id style colour store old_status new_status", _ID)
+)
+
 # The fields of the member feed, as its receiver expects them.
 MEMBER_FEED = _struct(("mdo_plan_nm", _TEXT), ("geo_id prod_id", _ID), ("action_cd", _CODE))
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import SettingsError
+from redtag.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -25,11 +26,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows that several steps will read, and return the written table.
 
     Unlike a cache, the table survives the loss of executors and cuts the query plan short. Its
-    readers prune columns, and Spark chooses their joins by its real size.
+    readers prune columns, and Spark chooses their joins by its real size. It lasts until the
+    application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    Files(spark, folder).make_temporary_folder(folder)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

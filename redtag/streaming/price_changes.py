@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +17,17 @@ from redtag.sources.store import Draft, TableStore
 from redtag.streaming.runner import start_merging
 from redtag.streaming.tables import UpsertTable, WeeklyTable
 
+_LATEST = "latest_markdowns"
 _LINE = ("bow_date", "store", "price_susp_detail_id", "active_date")
 _LINES = WeeklyTable("markdown_lines", "bow_date")
 _COUNTS = WeeklyTable("weekly_markdown_counts", "bow_date")
 
 
-def _latest_markdowns(today: date) -> UpsertTable:
-    """Per product and cluster group, the latest markdown so far and each one still to come."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        upcoming = F.when(F.col("active_date") > today, F.col("active_date")).alias("upcoming")
-        latest = F.max("active_date").alias("active_date")
-        return rows.groupBy(*PRODUCT_IN_GROUP, upcoming).agg(latest).drop("upcoming")
-
-    return UpsertTable("latest_markdowns", merge)
+def _latest_days(rows: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
+    """Per key, the latest active_date so far and each one still to come."""
+    upcoming = F.when(F.col("active_date") > today, F.col("active_date")).alias("upcoming")
+    latest = F.max("active_date").alias("active_date")
+    return rows.groupBy(*keys, upcoming).agg(latest).drop("upcoming")
 
 
 def track_latest_markdowns(
@@ -44,14 +43,15 @@ def track_latest_markdowns(
     Markdowns dated after ``today`` are stored too, and count once their day has come.
     """
     coloured_skus = skus.where("colour IS NOT NULL")
+    table = UpsertTable(_LATEST, partial(_latest_days, keys=PRODUCT_IN_GROUP, today=today))
 
     def merge(draft: Draft, lines: DataFrame) -> None:
-        days = lines.join(store_groups, "store").drop("store").distinct()
-        _latest_markdowns(today).upsert(draft, with_products(days, coloured_skus))
+        days = _latest_days(lines.join(store_groups, "store"), ("sku", "cluster_group_id"), today)
+        table.upsert(draft, with_products(days, coloured_skus))
 
     lines = price_changes.where(f"{IS_MARKDOWN} AND active_date IS NOT NULL")
     lines = lines.select("sku", "store", "active_date")
-    return start_merging(lines, store, "latest_markdowns", merge, interval)
+    return start_merging(lines, store, _LATEST, merge, interval)
 
 
 def latest_markdowns(store: TableStore, today: date) -> DataFrame:
@@ -61,7 +61,7 @@ def latest_markdowns(store: TableStore, today: date) -> DataFrame:
     """
     is_recent = F.col("last_active_date") >= today - RECENT
     return (
-        store.read(_latest_markdowns(today).name)
+        store.read(_LATEST)
         .where(F.col("active_date") <= today)
         .groupBy(*PRODUCT_IN_GROUP)
         .agg(F.max("active_date").alias("last_active_date"))

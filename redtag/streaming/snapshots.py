@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from redtag.functions.conditions import all_present
 from redtag.keys import GEO_PROD, PAIR
 from redtag.operators.holds import WEEK, score_drops, status_score
+from redtag.operators.joins import lookup
+from redtag.sources import schemas
 from redtag.sources.store import Draft, TableStore
 from redtag.streaming.runner import start_merging
 from redtag.streaming.tables import UpsertTable, WeeklyTable
@@ -47,26 +52,41 @@ def last_known_pairs(store: TableStore) -> DataFrame:
     )
 
 
+def _merge_scores(draft: Draft, batch: DataFrame) -> None:
+    known_before = _SCORES.weeks(draft)
+    touched = _SCORES.append(draft, batch)
+    known = known_before | touched
+    days = sorted(day for day in known if day - WEEK in known and touched & {day, day - WEEK})
+
+    def findings_of(day: date) -> DataFrame:
+        compared = {day - WEEK, day}
+        scores = _SCORES.read(draft, compared).where("score > 0")
+        if not compared <= known_before:
+            return score_drops(scores, day)
+        changed = batch.where(F.col("snapshot_dt").isin(compared)).select(*PAIR).distinct()
+        unchanged = lookup(_FINDINGS.read(draft, [day]), changed, PAIR, "anti", nulls_alike=True)
+        return unchanged.unionByName(
+            score_drops(lookup(scores, changed, PAIR, "semi", nulls_alike=True), day)
+        )
+
+    if _FINDINGS.name not in draft.tables:
+        draft.clear(_FINDINGS.name, schemas.STATUS_REGRESSIONS)
+    if days:
+        _FINDINGS.replace_weeks(draft, days, reduce(DataFrame.unionByName, map(findings_of, days)))
+
+
 def track_status_regressions(
     snapshots: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the status regressions of every week current.
 
-    Rows of one week bear on its own findings and on the next week's. A batch judges just those
-    weeks anew, which also retracts the findings that its late rows refute.
+    Two weeks are compared in full once, when both first have rows. After that a batch judges only
+    its own pairs anew, which also retracts the findings that its late rows refute.
     """
-
-    def merge(draft: Draft, scores: DataFrame) -> None:
-        touched = _SCORES.append(draft, scores)
-        known = _SCORES.weeks(draft)
-        judged = [day for day in known if day - WEEK in known and touched & {day, day - WEEK}]
-        compared = _SCORES.read(draft, {*judged, *(day - WEEK for day in judged)})
-        _FINDINGS.replace_weeks(draft, judged, score_drops(compared.where("score > 0"), judged))
-
     scores = snapshots.withColumnRenamed("loc", "store").select(
         "snapshot_dt", *PAIR, status_score().alias("score")
     )
-    return start_merging(scores, store, _FINDINGS.name, merge, interval)
+    return start_merging(scores, store, _FINDINGS.name, _merge_scores, interval)
 
 
 def status_regression_findings(store: TableStore) -> DataFrame:

@@ -60,8 +60,7 @@ class WeeklyTable:
     def append(self, draft: Draft, rows: DataFrame) -> set[date]:
         """Add rows, and return the weeks that got some."""
         part = F.concat_ws("_", self.column, F.lit(uuid4().hex))
-        by_week = rows.withColumn(PART, part).hint("rebalance", PART)
-        return {_week_of(part) for part in draft.put_parts(self.name, by_week)}
+        return set(map(_week_of, draft.put_parts(self.name, rows.withColumn(PART, part))))
 
     def replace_weeks(self, draft: Draft, weeks: Collection[date], rows: DataFrame) -> None:
         """Replace these weeks by the rows. A week without rows ends up empty."""

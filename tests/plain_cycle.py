@@ -18,7 +18,7 @@ class PlainCycle:
         self.run_date = run_date
 
     def rows(self, sql: str) -> pa.Table:
-        return self.db.execute(sql).to_arrow_table()
+        return self.db.sql(sql).to_arrow_table()
 
     def _compute(self, **results: str) -> None:
         for table, name in results.items():
