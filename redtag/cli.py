@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ from redtag.operators.locations import store_groups
 from redtag.operators.rules import chain_id_by_name
 from redtag.plans import audit, export, ingest, planning, upkeep, weekly
 from redtag.plans.run import Run
+from redtag.queries.catalog import all_queries
 from redtag.session import build_session
 from redtag.sources.inputs import Inputs
 from redtag.sources.store import TableStore
@@ -68,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     counted_at = ("--counted-at", {"type": datetime.fromisoformat, "metavar": "TIME"})
+    one_slice = {"nargs": 2, "metavar": ("TYPE", "SEASON")}
     sendable = upkeep.SENDABLE_TABLES
 
     _with_run_options(command("weekly", _weekly, _weekly)).add_argument(
@@ -77,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     job("maintain", upkeep.maintain_plans)
     job("classify", planning.classify_items)
     job("find-eligible", planning.find_eligible)
-    job("create", planning.create_plans, only=("--only", {"nargs": 2, "metavar": ("TYPE", "SEASON")}))
+    job("create", planning.create_plans, only=("--only", one_slice))
     job("move", upkeep.move_plans)
     job("refresh-periods", upkeep.refresh_periods, business_date=("--business-date", day))
     job("audit-parameters", audit.audit_missing_parameters)
@@ -101,12 +104,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--interval", help="such as '10 minutes'; by default, stop when caught up")
 
+    query = command("query", _query, _query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--input", required=True, help="folder of the input tables")
+    query.add_argument("--run-date", required=True, **day)
+    query.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+
     tables = command("tables", _tables, _tables)
     tables.add_argument("folder", help="a state or output folder")
     view = tables.add_mutually_exclusive_group()
     view.add_argument("--show", metavar="TABLE", help="print the first rows of a table")
     view.add_argument(
-        "--unused", type=int, metavar="N", help="list the folders that the last N versions don't use"
+        "--unused", type=int, metavar="N", help="list folders that the last N versions don't use"
     )
     return parser
 
@@ -163,6 +172,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a ready-made question about the input folder, changing no state."""
+    query = all_queries()[args.name]
+    dated = {"run_date": args.run_date} if "run_date" in signature(query).parameters else {}
+    Inputs(spark, args.input).check()
+    result = query(spark, args.input, **dated)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the Parquet folders that make up each current table of a state or output folder."""
     store = TableStore(spark, args.folder)

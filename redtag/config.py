@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -56,6 +57,7 @@ class PlannerConfig:
         archive_after_days: Days after its end beyond which a complete plan is archived.
         erase_after_days: Days after its end at which an archived plan is erased.
         lines_per_file: The most data lines in one feed file.
+        extra_feeds: Feeds that the weekly cycle exports besides those of plans and members.
         split: The plan size limits.
         setting_defaults: Stand-ins for settings that have no row in the setup table. Without
             them such a setting stops the run. A repeated or empty setting always does.
@@ -68,6 +70,7 @@ class PlannerConfig:
     archive_after_days: int = 30
     erase_after_days: int = 45
     lines_per_file: int = 500_000
+    extra_feeds: Sequence[str] = ()
     split: SplitLimits = SplitLimits()
     setting_defaults: RunSettings | None = None
 

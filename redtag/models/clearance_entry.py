@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +84,8 @@ def fit_probability(examples: DataFrame) -> Column:
         F.col("entered").cast("double").alias("label"),
         "weight",
     )
-    model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(training)
+    logistic = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-4)
+    model = logistic.fit(training)
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _FEATURES))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
@@ -95,8 +96,9 @@ def predict_clearance_entry(snapshots: DataFrame, day: date) -> DataFrame:
     entered is the true outcome, for checking the model; it is false throughout as long as the
     following week's snapshot is missing. With nothing to learn from, every probability is 0.
     """
-    pairs = materialize(pair_weeks(snapshots, [day - _WEEK, day]), "pair_weeks")
+    weeks = [day - _WEEK, day]
+    pairs = materialize(pair_weeks(snapshots, weeks), "pair_weeks")
     earlier, current = (
-        full_price_examples(pairs.where(F.col("snapshot_dt") == week)) for week in (day - _WEEK, day)
+        full_price_examples(pairs.where(F.col("snapshot_dt") == week)) for week in weeks
     )
     return current.select(*GEO_PROD, "entered", fit_probability(earlier).alias("probability"))

@@ -39,10 +39,11 @@ def style_features(styles: DataFrame, seasons: DataFrame, snapshots: DataFrame)
         F.expr("avg(unix_date(date(first_received))) AS mean_arrival"),
         F.expr("avg(original_retail) AS mean_price"),
     )
+    features = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
     return (
         styles.join(seasons, "style", "left")
         .join(sales, "style", "left")
-        .selectExpr("style", "known_season", *(f"{sql} AS {x}" for x, sql in _FEATURES.items()))
+        .selectExpr("style", "known_season", *features)
     )
 
 
@@ -69,7 +70,8 @@ def predict_seasons(features: DataFrame) -> DataFrame:
     other_styles = """aggregate(map_values(all_votes), 0L, (sum, votes) -> sum + votes)
                       - int(known_season IS NOT NULL)"""
     prior = f"try_divide({others('all_votes')}, other_styles)"
-    evidence = (f"(try_divide({others(f'{x}_votes')}, {prior}) + {_PRIOR_VOTES})" for x in _FEATURES)
+    feature_votes = (others(f"{feature}_votes") for feature in _FEATURES)
+    evidence = (f"(try_divide({votes}, {prior}) + {_PRIOR_VOTES})" for votes in feature_votes)
     odds = f"""transform(map_keys(all_votes), season -> named_struct(
                    'weight', coalesce({prior} * {" * ".join(evidence)}, 0), 'season', season))"""
     total = "aggregate(odds.weight, 0D, (sum, weight) -> sum + weight)"

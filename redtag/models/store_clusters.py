@@ -18,10 +18,10 @@ def store_profiles(
 ) -> DataFrame:
     """One row per store with stock: its clearance share in each merchandise group, as profile."""
     grouped_classes = classes.where("group_no IS NOT NULL").select("dept", "class", "group_no")
-    style_groups = styles.join(broadcast_if_small(grouped_classes), ["dept", "class"])
+    placed = styles.join(broadcast_if_small(grouped_classes), ["dept", "class"])
     all_groups = grouped_classes.agg(F.sort_array(F.collect_set("group_no"))).scalar()
     return (
-        lookup(snapshot.where(ON_SALE), style_groups.select("style", "group_no"), ["style"], "inner")
+        lookup(snapshot.where(ON_SALE), placed.select("style", "group_no"), ["style"], "inner")
         .groupBy("store", "group_no")
         .agg(F.count("*").alias("rows"), F.expr("count_if(status = 'CLEARANCE') AS cut"))
         .groupBy("store")

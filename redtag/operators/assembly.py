@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from redtag.config import SplitLimits
 from redtag.functions.conditions import ADD, WAITING
-from redtag.functions.periods import delayed_periods, forced_periods
 from redtag.functions.text import cut_to_fit, joined
 from redtag.keys import (
     CANDIDATE,
@@ -24,7 +23,7 @@ from redtag.keys import (
     PRODUCT_IN_GROUP,
     SLICE,
 )
-from redtag.operators.calendar import with_approved_periods
+from redtag.operators.calendar import with_periods
 from redtag.operators.joins import found_in, lookup
 from redtag.operators.numbering import number_rows
 from redtag.operators.rules import best_ranked, match_rules
@@ -127,22 +126,19 @@ def best_override(plans: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def plan_periods(
-    plans: DataFrame, policies: DataFrame, calendar: DataFrame, delay_weeks: int
+    plans: DataFrame,
+    policies: DataFrame,
+    calendar: DataFrame,
+    delay_weeks: int,
+    fixed: DataFrame | None = None,
 ) -> DataFrame:
-    """The period string of each plan that has a forced week or was just marked down.
-
-    A forced week takes precedence over the delay that follows a recent markdown.
-    """
-    forced_week, approved = F.col("force_markdn_week"), F.col("approved_periods")
-    special = plans.join(policies.select(*PLAN, forced_week), list(PLAN)).where(
+    """The period string of each plan that has a forced week or was just marked down."""
+    special = plans.join(policies.select(*PLAN, "force_markdn_week"), list(PLAN)).where(
         "force_markdn_week IS NOT NULL OR pcms_mkdn = 'Y'"
     )
-    periods = F.when(forced_week.isNull(), delayed_periods(approved, delay_weeks)).otherwise(
-        forced_periods(approved, forced_week)
-    )
     return (
-        with_approved_periods(special, calendar)
-        .select(*PLAN, "pcms_mkdn", forced_week, periods.alias("allowed_markdn_periods"))
+        with_periods(special, calendar, delay_weeks, fixed)
+        .selectExpr(*PLAN, "pcms_mkdn", "force_markdn_week", "new_periods allowed_markdn_periods")
         .distinct()
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.functions.fiscal import fiscal_month, week_label
-from redtag.operators.joins import broadcast_if_small, join_small
+from redtag.functions.periods import delayed_periods, forced_periods
+from redtag.operators.joins import broadcast_if_small, join_small, lookup
 
 
 def with_fiscal_week(rows: DataFrame, day: str, weeks: DataFrame) -> DataFrame:
@@ -120,23 +121,38 @@ def snap_to_approval_week(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(spans), in_span).drop("_group_no", "_bow", "_next_bow")
 
 
-def with_approved_periods(plans: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add approved_periods: a '1' or '0' for each of the group's weeks from start_dt to end_dt.
+def with_periods(
+    plans: DataFrame, calendar: DataFrame, delay_weeks: int = 0, fixed: DataFrame | None = None
+) -> DataFrame:
+    """Add new_periods: a '1' or '0' for each of the group's weeks from start_dt to end_dt.
 
-    It is null if the calendar has no decision for any of these weeks.
+    A plan's force_markdn_week becomes '2'; without one, its first ``delay_weeks`` become '0'. The
+    string is null if the calendar has no decision for any of the weeks.
+
+    ``fixed`` overrules the calendar. It has one row of ``periods`` per group_no, start_dt, end_dt
+    and force_markdn_week.
     """
     group_weeks = (
         approval_weeks(calendar)
         .groupBy("group_no")
         .agg(F.expr("sort_array(collect_list(struct(bow_date, eow_date, approved))) AS _weeks"))
     )
-    periods = F.expr(
+    approved = F.expr(
         """nullif(array_join(transform(
                filter(_weeks, week -> week.bow_date <= end_dt AND week.eow_date >= start_dt),
                week -> if(week.approved, '1', '0')), ''), '')"""
     )
+    base, forced_week = F.col("_approved"), F.col("force_markdn_week")
+    periods = F.when(forced_week.isNull(), delayed_periods(base, delay_weeks)).otherwise(
+        forced_periods(base, forced_week)
+    )
+    if fixed is not None:
+        keys = ("group_no", "start_dt", "end_dt", "force_markdn_week")
+        plans = lookup(plans, fixed.selectExpr(*keys, "periods AS _fixed"), keys, nulls_alike=True)
+        periods = F.coalesce("_fixed", periods)
     return (
         plans.join(broadcast_if_small(group_weeks), "group_no", "left")
-        .withColumn("approved_periods", periods)
-        .drop("_weeks")
+        .withColumn("_approved", approved)
+        .withColumn("new_periods", periods)
+        .drop("_weeks", "_approved", "_fixed")
     )

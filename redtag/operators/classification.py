@@ -105,7 +105,7 @@ def flag_hierarchy_exceptions(
     )
     is_exception = F.expr(
         """exists(_covered, entry -> class = coalesce(entry.class, class)
-                              AND subclass = coalesce(entry.subclass, subclass)) <=> true"""
+                              AND subclass = coalesce(entry.subclass, subclass)) IS TRUE"""
     )
     return (
         skus.join(broadcast_if_small(covered), "dept", "left")

@@ -8,11 +8,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import ADD, IS_OPEN, ON_SALE, WAITING
-from redtag.keys import GEO_PROD, PAIR, PLAN, PLAN_GROUP, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE
+from redtag.keys import (
+    GEO_PROD,
+    PAIR,
+    PLAN,
+    PLAN_GROUP,
+    PRODUCT,
+    PRODUCT_IN_GROUP,
+    PRODUCT_IN_STORE,
+)
 from redtag.operators.joins import broadcast_if_small, found_in, lookup
 from redtag.operators.rules import best_ranked, match_rules
 
@@ -52,8 +60,8 @@ def summarize_pairs(
     """
     stock = snapshot.selectExpr(
         *PAIR,
-        f"({ON_SALE}) <=> true AS on_sale",
-        f"({ON_SALE} AND insert_dt < DATE '{run_date}') <=> true AS introduced",
+        f"({ON_SALE}) IS TRUE AS on_sale",
+        f"({ON_SALE} AND insert_dt < DATE '{run_date}') IS TRUE AS introduced",
         "unit_retail",
         "coalesce(original_retail, 0BD) AS original_retail",
         f"if({ON_SALE}, date(first_received), NULL) AS first_received",
@@ -76,7 +84,7 @@ def summarize_pairs(
     )
 
 
-def _price_and_receipt_extremes() -> list:
+def _price_and_receipt_extremes() -> list[Column]:
     return [
         F.expr("max(unit_retail) AS unit_retail"),
         F.expr("max(original_retail) AS original_retail"),
@@ -141,7 +149,7 @@ def with_kill_price(stock: DataFrame, discounts: DataFrame) -> DataFrame:
     return (
         stock.join(discounts, list(PRODUCT), "left")
         .withColumn("kill_price", kill_price)
-        .withColumn("at_kill_price", F.expr("(unit_retail <= kill_price) <=> true"))
+        .withColumn("at_kill_price", F.expr("(unit_retail <= kill_price) IS TRUE"))
         .drop("least_percent_off", "most_percent_off", "fixed_price")
     )
 

@@ -54,8 +54,8 @@ def find_families(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFram
         .agg(F.min("high").alias("low"), F.max("high").alias("greatest"))
         .where("low < greatest")
     )
-    edges = lookup(links, hubs, shared, "inner").where("low < high").select("high", "low").distinct()
-    edges = materialize(edges, "edges")
+    edges = lookup(links, hubs, shared, "inner").where("low < high").select("high", "low")
+    edges = materialize(edges.distinct(), "edges")
     while True:
         edges = materialize(_small_star(_large_star(edges)), "edges")
         if edges.where("moved").isEmpty():

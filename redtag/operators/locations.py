@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.operators.joins import broadcast_if_small, join_small
@@ -26,11 +26,15 @@ def group_names(cluster_groups: DataFrame) -> DataFrame:
     return broadcast_if_small(cluster_groups.groupBy("cluster_group_id").agg(name))
 
 
-def group_clusters(cluster_groups: DataFrame) -> DataFrame:
-    """One row per cluster group, with the clusters that any of its records lists."""
-    clusters = F.collect_set("cluster_value").alias("clusters")
+def overlapping_groups(cluster_groups: DataFrame) -> DataFrame:
+    """One row per cluster group, with the other groups that share a cluster with it as overlaps."""
+    sharing = F.collect_set("cluster_group_id").over(Window.partitionBy("cluster_value"))
+    others = "array_remove(array_distinct(flatten(collect_list(sharing))), cluster_group_id)"
     return broadcast_if_small(
-        _group_clusters(cluster_groups).groupBy("cluster_group_id").agg(clusters)
+        _group_clusters(cluster_groups)
+        .withColumn("sharing", sharing)
+        .groupBy("cluster_group_id")
+        .agg(F.expr(f"{others} AS overlaps"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_MARKDOWN, NOT_WITHDRAWN
 from redtag.keys import PLAN, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE
-from redtag.operators.joins import flag_found, lookup
+from redtag.operators.joins import lookup
 
 RECENT = timedelta(days=7)
 
@@ -39,13 +39,15 @@ def recent_markdowns(recent_lines: DataFrame, skus: DataFrame) -> DataFrame:
     return products.select(*PRODUCT_IN_GROUP, "price_change").distinct()
 
 
-def flag_recent_markdown(
-    candidates: DataFrame, recent_lines: DataFrame, skus: DataFrame
-) -> DataFrame:
+def marked_down_products(recent_lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """One row per product and cluster group among the recent lines."""
+    return with_products(recent_lines.drop("price_change").distinct(), skus).distinct()
+
+
+def flag_recent_markdown(candidates: DataFrame, marked_down: DataFrame) -> DataFrame:
     """Add pcms_mkdn: 'Y' if the product was just marked down in the cluster group, else 'N'."""
-    marked = with_products(recent_lines.drop("price_change").distinct(), skus)
-    flagged = flag_found(candidates, marked, PRODUCT_IN_GROUP, "pcms_mkdn")
-    return flagged.withColumn("pcms_mkdn", F.expr("if(pcms_mkdn, 'Y', 'N')"))
+    marks = marked_down.withColumn("pcms_mkdn", F.lit("Y"))
+    return candidates.join(marks, list(PRODUCT_IN_GROUP), "left").fillna("N", ["pcms_mkdn"])
 
 
 def markdowns_during_plans(

@@ -72,7 +72,7 @@ def place_members(members: DataFrame, member_archive: DataFrame, fates: DataFram
     Live members of a complete plan are completed on the way, and marked as just_completed.
     """
     placed = _place_rows(members, member_archive, fates).withColumn(
-        "just_completed", F.expr(f"(was_live AND complete AND {NOT_COMPLETE}) <=> true")
+        "just_completed", F.expr(f"(was_live AND complete AND {NOT_COMPLETE}) IS TRUE")
     )
     completed = update_where(placed, F.col("just_completed"), status=COMPLETE)
     return completed.drop("was_live", "complete")

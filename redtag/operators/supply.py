@@ -60,14 +60,18 @@ def style_orders(supply: DataFrame, warehouses: DataFrame, cluster_groups: DataF
     )
 
 
-def with_supply(candidates: DataFrame, orders: DataFrame, blocked_styles: DataFrame) -> DataFrame:
+def style_supply(orders: DataFrame, blocked_styles: DataFrame) -> DataFrame:
+    """One row per style that has orders or too much stock, so that candidates need one join."""
+    return orders.join(blocked_styles.selectExpr("style", "true AS stock_blocked"), "style", "full")
+
+
+def with_supply(candidates: DataFrame, supply: DataFrame) -> DataFrame:
     """Add the due_weeks of the orders that concern each candidate, and stock_blocked."""
-    blocked = blocked_styles.selectExpr("style", "true AS stock_blocked")
     due_weeks = F.expr(
         "filter(dues, due -> coalesce(due.cluster_group_id = cluster_group_id, true)).week"
     )
     return (
-        lookup(candidates, orders.join(blocked, "style", "full"), ["style"])
+        lookup(candidates, supply, ["style"])
         .withColumns({"due_weeks": due_weeks, "stock_blocked": F.col("stock_blocked").isNotNull()})
         .drop("dues")
     )
@@ -81,10 +85,10 @@ def _order_blocked(settings: RunSettings, special_chain_id: int) -> Column:
     )
     return F.expr(
         f"""CASE merch_type
-                WHEN 'FAB' THEN exists(
-                    due_weeks, week -> week >= {ready} AND week <= date_add({ready}, 7 * {weeks}))
+                WHEN 'FAB' THEN {weeks} >= 0
+                    AND arrays_overlap(due_weeks, sequence({ready}, date_add({ready}, 7 * {weeks})))
                 WHEN 'SEA' THEN array_max(due_weeks) > {ready}
-            END <=> true"""
+            END IS TRUE"""
     )
 
 

@@ -27,7 +27,10 @@ _RECEIVED_BY_PIVOT = f"({_PIVOT} > first_received AND {_PIVOT} >= last_received)
 
 
 def match_parameters(candidates: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per candidate and matching timing rule, with rank, sell_days, dur_days, outdate."""
+    """One row per candidate and matching timing rule, with rank, sell_days, dur_days, outdate.
+
+    The shuffle by product that the next steps need is done here, before the rows multiply.
+    """
     rules = parameters.selectExpr(
         *PARAMETER_KEYS,
         "rank",
@@ -35,12 +38,12 @@ def match_parameters(candidates: DataFrame, parameters: DataFrame) -> DataFrame:
         "7 * plan_duration_week AS dur_days",
         "outdate",
     )
-    return match_rules(candidates, rules, PARAMETER_KEYS)
+    return match_rules(candidates.repartition(*PRODUCT), rules, PARAMETER_KEYS)
 
 
 def best_parameter(passing: DataFrame) -> DataFrame:
     """The best-ranked of the matches that passed the supply gate, per product and cluster group."""
-    return best_ranked(passing.repartition(*PRODUCT), PRODUCT_IN_GROUP).distinct()
+    return best_ranked(passing.repartition(*PRODUCT), PRODUCT_IN_GROUP)
 
 
 def plan_start_dates(timed: DataFrame, run_date: date) -> DataFrame:
@@ -55,7 +58,7 @@ def plan_start_dates(timed: DataFrame, run_date: date) -> DataFrame:
                  WHEN merch_type = 'SEA' AND {_RECEIVED_BY_PIVOT} THEN {_READY}
             END"""
     )
-    due = F.expr(f"(pcms_mkdn = 'Y' OR start_date <= DATE '{run_date}') <=> true")
+    due = F.expr(f"(pcms_mkdn = 'Y' OR start_date <= DATE '{run_date}') IS TRUE")
     return timed.withColumn("start_date", start_date).withColumn("due", due)
 
 
@@ -78,24 +81,20 @@ def plan_end_dates(started: DataFrame, run_date: date, max_plan_days: int) -> Da
     )
 
 
-def cluster_conflicts(due: DataFrame, group_clusters: DataFrame) -> DataFrame:
+def cluster_conflicts(due: DataFrame, overlapping_groups: DataFrame) -> DataFrame:
     """Add in_conflict and kept to the due rows.
 
     A row is in conflict if its product is also due in another group that shares a cluster with
     its own. It is then kept only if no due row of the product has a better rank.
     """
     product = Window.partitionBy(*PRODUCT)
-    due_groups = F.collect_set(F.struct("cluster_group_id", "clusters")).over(product)
-    in_conflict = F.expr(
-        """exists(_due_groups, other -> other.cluster_group_id <> cluster_group_id
-                                 AND arrays_overlap(other.clusters, clusters)) <=> true"""
-    )
+    due_groups = F.collect_set("cluster_group_id").over(product)
     return (
-        due.join(group_clusters, "cluster_group_id", "left")
-        .withColumns({"_due_groups": due_groups, "_best_rank": F.min("rank").over(product)})
-        .withColumn("in_conflict", in_conflict)
-        .withColumn("kept", F.expr("NOT (in_conflict AND rank > _best_rank) <=> true"))
-        .drop("clusters", "_due_groups", "_best_rank")
+        due.withColumns({"_due_groups": due_groups, "_best_rank": F.min("rank").over(product)})
+        .join(overlapping_groups, "cluster_group_id", "left")
+        .withColumn("in_conflict", F.expr("arrays_overlap(overlaps, _due_groups) IS TRUE"))
+        .withColumn("kept", F.expr("(in_conflict AND rank > _best_rank) IS NOT TRUE"))
+        .drop("overlaps", "_due_groups", "_best_rank")
     )
 
 

@@ -16,9 +16,8 @@ from redtag.functions.conditions import (
     UPDATE,
     WAITING,
 )
-from redtag.functions.periods import forced_periods
 from redtag.keys import PLAN
-from redtag.operators.calendar import with_approved_periods
+from redtag.operators.calendar import with_periods
 from redtag.operators.joins import flag_found, lookup
 
 IS_UPDATABLE = f"({NOT_WITHDRAWN} AND ({IS_WAITING} OR {IS_SENT}))"
@@ -41,16 +40,16 @@ def mark_sent(rows: DataFrame) -> DataFrame:
     return update_where(rows, F.expr(IS_WAITING), status=SENT)
 
 
-def changed_periods(headers: DataFrame, calendar: DataFrame, business_date: date) -> DataFrame:
+def changed_periods(
+    headers: DataFrame, calendar: DataFrame, business_date: date, fixed: DataFrame | None = None
+) -> DataFrame:
     """The new_periods of each running forced plan whose string the calendar has outdated."""
     running = headers.where(f"force_markdn_week IS NOT NULL AND {IS_UPDATABLE}").where(
         F.col("end_dt") > business_date
     )
-    new_periods = forced_periods(F.col("approved_periods"), F.col("force_markdn_week"))
     changed = F.expr("max(if(new_periods <> allowed_markdn_periods, new_periods, NULL))")
     return (
-        with_approved_periods(running, calendar)
-        .withColumn("new_periods", new_periods)
+        with_periods(running, calendar, fixed=fixed)
         .groupBy(*PLAN)
         .agg(changed.alias("new_periods"))
         .where("new_periods IS NOT NULL")

@@ -60,7 +60,8 @@ def withdraw_excluded_members(
     listed = lookup(members, excluded, ["style"], "left_semi")
     listed = listed.select(*PLAN, "style", "action_cd").distinct()
     barred = found_in(listed, _standing_members(listed, headers), ["style"])
-    leaving = lookup(barred, _carried_styles(members, listed, snapshot), PLAN).where(_HAS_OTHER_STYLE)
+    carried = _carried_styles(members, listed, snapshot)
+    leaving = lookup(barred, carried, PLAN).where(_HAS_OTHER_STYLE)
     flagged = flag_found(members, leaving, (*PLAN, "style"), "_leaving")
     return withdraw_where(flagged, F.col("_leaving")).drop("_leaving")
 

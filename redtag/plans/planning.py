@@ -30,7 +30,7 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
     first attempt saw.
     """
     week = PlanningWeek(run.inputs, run.date, run.config)
-    for table in {"headers", "members", "holds"}.intersection(version.tables):
+    for table in filter(version.has, ("headers", "members", "holds")):
         earlier = [
             part
             for part in version.parts(table)
@@ -69,7 +69,7 @@ def find_eligible(run: Run) -> None:
     """Store the eligible pairs and their receipt dates, and add late stores to running plans."""
     step = run.step(FIND)
     with run.state.publish(step) as draft:
-        week = stored_week(run, draft, after=[CLASSIFY]).keep_stock()
+        week = stored_week(run, draft, after=[CLASSIFY]).keep("priced_stock")
         killed, eligible = week.kill_price_items, week.eligible_pairs
         week.eligible_pairs, *_ = in_parallel(
             run.spark,
@@ -99,8 +99,9 @@ def create_plans(run: Run, only: timing.Slice | None = None) -> None:
         week.settings = settings
         if slices:
             week.products = week.products.where(timing.in_slices(slices))
-        week.passing_matches = draft.put("passing_matches", week.passing_matches.distinct(), step)
-        week.kept_products = draft.put("kept_products", week.kept_products, step)
+        week.passing_matches = week.passing_matches.distinct()
+        for table in ("passing_matches", "kept_products"):
+            week.continue_from(table, draft.put(table, getattr(week, table), step))
         queue = timing.refresh_move_queue(
             run.plan_table("move_queue", draft), week.kept_products, slices
         )
@@ -116,7 +117,7 @@ def create_plans(run: Run, only: timing.Slice | None = None) -> None:
 
 def _discard_earlier_attempts(run: Run, draft: Draft, step: str) -> None:
     """Drop what earlier calls added for the same slices; refuse if that would leave doubles."""
-    published = run.state.current()
+    published = draft.base
     repeated = [done for done in published.steps if is_within(done, step)]
     covering = [done for done in published.steps if done != step and is_within(step, done)]
     merged = [done for done in repeated if done not in published.parts("members")]

@@ -60,7 +60,7 @@ class Run:
         if table not in PLAN_TABLES:
             raise ValueError(f"{table!r} is not one of {PLAN_TABLES}")
         version = version or self.state.current()
-        return version.read(table) if table in version.tables else getattr(self.inputs, table)
+        return version.read(table) if version.has(table) else getattr(self.inputs, table)
 
     def work_table(self, table: str, job: str, version: Version) -> DataFrame:
         """What an earlier job stored for this date. Raises `StateError` if it hasn't run."""
@@ -70,6 +70,6 @@ class Run:
 
     def append(self, draft: Draft, table: str, rows: DataFrame, step: str) -> DataFrame:
         """Add a step's rows to a plan table, in place of those from its earlier attempts."""
-        if table not in draft.tables:
+        if not draft.has(table):
             draft.put(table, self.plan_table(table, draft), "opening")
         return draft.put(table, rows, step)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -47,17 +47,26 @@ class PlanningWeek:
         self.run_date = run_date
         self.config = config
         self.settings = settings
+        self._kept: set[str] = set()
 
     def keep(self, *tables: str) -> PlanningWeek:
-        """Compute these tables now, in order, because more than one step is going to read them."""
+        """Compute these tables now, in order, and let later steps read them as written.
+
+        That pays for a table with several readers, and for the smaller side of a large join:
+        knowing its real size, Spark can often spare the other side a shuffle.
+        """
         for table in tables:
-            setattr(self, table, materialize(getattr(self, table), table))
+            if table not in self._kept:
+                self.continue_from(table, materialize(getattr(self, table), table))
         return self
 
-    def keep_stock(self) -> PlanningWeek:
-        """Keep the summaries of the snapshot, for a caller that wants members besides plans."""
-        in_parallel(self.inputs.spark, lambda: self.keep("pairs"), lambda: self.products)
-        return self.keep("priced_stock")
+    def continue_from(self, table: str, written: DataFrame) -> None:
+        """Let later steps read a table from where the caller has written it."""
+        setattr(self, table, written)
+        self._kept.add(table)
+
+    def _keep_side_by_side(self, *independent_tables: str) -> None:
+        in_parallel(self.inputs.spark, *(partial(self.keep, name) for name in independent_tables))
 
     # Stored state and rules
 
@@ -184,11 +193,17 @@ class PlanningWeek:
         """The pairs on sale that are neither in a plan nor on hold."""
         return eligibility.new_geo_prods(self.pairs)
 
+    @cached_property
+    def final_discounts(self) -> DataFrame:
+        """The discounts that give each product's kill price."""
+        return eligibility.final_discounts(self.products, self.inputs.classes, self.overrides)
+
     @cached_property
     def priced_stock(self) -> DataFrame:
         """The new pairs' products in their stores, with prices, kill price and receipt days."""
-        discounts = eligibility.final_discounts(self.products, self.inputs.classes, self.overrides)
-        return eligibility.with_kill_price(eligibility.store_price_rollup(self.pairs), discounts)
+        self._keep_side_by_side("pairs", "final_discounts")
+        stock = eligibility.store_price_rollup(self.pairs)
+        return eligibility.with_kill_price(stock, self.final_discounts)
 
     @cached_property
     def kill_price_items(self) -> DataFrame:
@@ -198,7 +213,8 @@ class PlanningWeek:
     @cached_property
     def eligible_pairs(self) -> DataFrame:
         """The pairs that may become members this week."""
-        return eligibility.drop_kill_price(self.new_pairs, self.kill_price_items)
+        killed = self.kill_price_items
+        return eligibility.drop_kill_price(self.new_pairs, killed)
 
     @cached_property
     def new_stores(self) -> DataFrame:
@@ -253,12 +269,15 @@ class PlanningWeek:
         changes = self.inputs.table("price_changes")
         return markdowns.recent_markdown_lines(changes, self.store_groups, self.run_date)
 
+    @cached_property
+    def marked_down(self) -> DataFrame:
+        """The products and cluster groups that those lines concern."""
+        return markdowns.marked_down_products(self.recent_markdown_lines, self.inputs.skus)
+
     @cached_property
     def flagged_candidates(self) -> DataFrame:
         """The candidates, flagged if they were just marked down."""
-        return markdowns.flag_recent_markdown(
-            self.candidates, self.recent_markdown_lines, self.inputs.skus
-        )
+        return markdowns.flag_recent_markdown(self.candidates, self.marked_down)
 
     @cached_property
     def style_stock(self) -> DataFrame:
@@ -271,17 +290,23 @@ class PlanningWeek:
         return supply.stock_blocked_styles(self.style_stock, self.settings.stock_threshold)
 
     @cached_property
-    def gated_matches(self) -> DataFrame:
-        """One row per candidate and matching timing rule, with the supply gate's verdict.
-
-        Supply is joined before the rules multiply the candidates.
-        """
+    def style_supply(self) -> DataFrame:
+        """The styles that have open orders or too much stock."""
         orders = supply.style_orders(
             self.inputs.table("supply_lines"),
             locations.warehouses(self.inputs.stores),
             self.cluster_groups,
         )
-        supplied = supply.with_supply(self.flagged_candidates, orders, self.blocked_styles)
+        return supply.style_supply(orders, self.blocked_styles)
+
+    @cached_property
+    def gated_matches(self) -> DataFrame:
+        """One row per candidate and matching timing rule, with the supply gate's verdict.
+
+        Supply is joined before the rules multiply the candidates.
+        """
+        self._keep_side_by_side("unaligned_candidates", "marked_down", "style_supply")
+        supplied = supply.with_supply(self.flagged_candidates, self.style_supply)
         matches = timing.match_parameters(supplied, self.active_parameters)
         return supply.supply_gate(matches, self.settings, self.config.special_chain_id)
 
@@ -303,8 +328,8 @@ class PlanningWeek:
     @cached_property
     def due_products(self) -> DataFrame:
         """The due ones, with the verdict on conflicts between overlapping cluster groups."""
-        clusters = locations.group_clusters(self.cluster_groups)
-        return timing.cluster_conflicts(self.dated_products.where("due"), clusters)
+        overlaps = locations.overlapping_groups(self.cluster_groups)
+        return timing.cluster_conflicts(self.dated_products.where("due"), overlaps)
 
     @cached_property
     def kept_products(self) -> DataFrame:
@@ -326,6 +351,7 @@ class PlanningWeek:
     @cached_property
     def numbered_products(self) -> DataFrame:
         """The named products, numbered within their plan, with the plan's size."""
+        self.keep("kept_products")
         return assembly.number_plan_products(self.named_products)
 
     @cached_property

@@ -16,26 +16,47 @@ from redtag.keys import PLAN
 from redtag.operators.joins import lookup
 from redtag.plans import audit, export, planning, upkeep
 from redtag.plans.run import Run
+from redtag.session import in_parallel
 from redtag.sources.store import Version, WriteListener
 
 log = logging.getLogger(__name__)
 
 _FIRST_JOB, _LAST_JOB = "maintain_plans", "mark_sent"
 
-# The jobs in the order in which they run, under the names by which they record their work.
-_CYCLE: dict[str, Callable[[Run], object]] = {
-    _FIRST_JOB: upkeep.maintain_plans,
-    planning.CLASSIFY: planning.classify_items,
-    planning.FIND: planning.find_eligible,
-    planning.CREATE: planning.create_plans,
-    "move_plans": upkeep.move_plans,
-    "refresh_periods": upkeep.refresh_periods,
-    "audit_missing_parameters": audit.audit_missing_parameters,
-    "audit_missing_overrides": audit.audit_missing_overrides,
-    f"export/{export.PLAN_FEED}": partial(export.export_feed, feed=export.PLAN_FEED),
-    f"export/{export.MEMBER_FEED}": partial(export.export_feed, feed=export.MEMBER_FEED),
-    _LAST_JOB: upkeep.mark_sent,
-}
+Job = Callable[[Run], object]
+
+
+def _stages(config: PlannerConfig) -> list[dict[str, Job]]:
+    """The jobs in order, under the names by which they record their work.
+
+    Within a stage no job reads what another writes, so they run side by side.
+    """
+
+    def exports(*feeds: str) -> dict[str, Job]:
+        return {f"export/{feed}": partial(export.export_feed, feed=feed) for feed in feeds}
+
+    return [
+        {_FIRST_JOB: upkeep.maintain_plans, planning.CLASSIFY: planning.classify_items},
+        {planning.FIND: planning.find_eligible},
+        {planning.CREATE: planning.create_plans},
+        {
+            "move_plans": upkeep.move_plans,
+            "audit_missing_parameters": audit.audit_missing_parameters,
+            "audit_missing_overrides": audit.audit_missing_overrides,
+        },
+        {"refresh_periods": upkeep.refresh_periods},
+        exports(export.PLAN_FEED, export.MEMBER_FEED),
+        *map(exports, config.extra_feeds),
+        {_LAST_JOB: upkeep.mark_sent},
+    ]
+
+
+def _run_job(run: Run, name: str, job: Job) -> None:
+    try:
+        job(run)
+    except Exception as error:
+        raise StepFailed(run.step(name), error) from error
+    log.info("%s finished", run.step(name))
 
 
 def weekly_run(
@@ -63,13 +84,9 @@ def weekly_run(
     log.info("planning %s with %s", run_date, run.settings)
 
     finished = state.steps.keys() | run.outputs.current().steps.keys()
-    for name, job in _CYCLE.items():
-        if run.step(name) in finished:
-            continue
-        try:
-            job(run)
-        except Exception as error:
-            raise StepFailed(run.step(name), error) from error
+    for stage in _stages(config):
+        pending = [name for name in stage if run.step(name) not in finished]
+        in_parallel(spark, *(partial(_run_job, run, name, stage[name]) for name in pending))
     return run
 
 

@@ -46,7 +46,7 @@ def split_plan_members(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Each planned product in each of its eligible stores, with its plan's name once split."""
-    week = planning_week(spark, input_dir, run_date).keep_stock()
+    week = planning_week(spark, input_dir, run_date).keep("priced_stock")
     rows = assembly.expand_to_stores(week.plan_products, week.eligible_pairs, week.store_groups)
     return rows.select("base_name", "row_no", *PAIR, "cluster_group_id", "store_cnt", *PLAN)
 
@@ -71,7 +71,7 @@ def publish_members(
     """The members of the new plans that found a policy, as appended to the member table."""
     run = dry_run(spark, input_dir, run_date)
     with run.state.publish(run.step("publish_members")) as draft:
-        week = planning.stored_week(run, draft).keep_stock()
+        week = planning.stored_week(run, draft).keep("priced_stock")
         return run.append(draft, "members", week.new_members, run.step("publish_members"))
 
 

@@ -41,4 +41,5 @@ def expand(statement: str, run_date: date = DEFAULT_RUN_DATE) -> str:
     add_used(statement)
     tables["result"] = statement
     common = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in tables.items())
-    return Template(f"WITH {common}\nSELECT * FROM result").substitute(run_date=f"DATE '{run_date}'")
+    template = Template(f"WITH {common}\nSELECT * FROM result")
+    return template.substitute(run_date=f"DATE '{run_date}'")

@@ -12,8 +12,9 @@ WITH checked AS (
     FROM geo_prod
 ), judged AS (
     SELECT snapshot_dt, loc,
-           coalesce(defect, if(count(*) OVER (PARTITION BY snapshot_dt, geo_id, prod_id, defect) > 1,
-                               'conflict', 'accepted')) AS verdict
+           coalesce(defect,
+                    if(count(*) OVER (PARTITION BY snapshot_dt, geo_id, prod_id, defect) > 1,
+                       'conflict', 'accepted')) AS verdict
     FROM checked
 )
 SELECT *, count(*) AS row_cnt FROM judged GROUP BY ALL

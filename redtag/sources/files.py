@@ -22,12 +22,14 @@ class Files:
         self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(self._conf)
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._fs.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
@@ -74,12 +76,11 @@ class Files:
             self._fs.delete(self._path(staging), True)
 
     def make_temporary_folder(self, folder: str) -> None:
-        """Create a folder that must not exist yet, and have it removed when the application ends."""
-        path = self._path(folder)
-        if self._fs.exists(path):
+        """Create a folder that must be new, and have it removed when the application ends."""
+        if self.exists(folder):
             raise FileExistsError(folder)
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
 
     def _java_class(self, name: str):
         return getattr(self._gateway.jvm, name)

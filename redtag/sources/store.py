@@ -16,6 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -33,6 +34,8 @@ WriteListener = Callable[[str, str], None]
 
 PART = "part"
 
+_publishing = threading.Lock()
+
 
 class Version:
     """The tables as one step left them."""
@@ -57,6 +60,10 @@ class Version:
         """The id of the last micro-batch that each stream has merged."""
         return self.manifest["batches"]
 
+    def has(self, table: str) -> bool:
+        """Whether a table exists, even if it is empty."""
+        return table in self.manifest["tables"]
+
     def parts(self, table: str) -> dict[str, str]:
         """The folder of each part of a table; empty if the table doesn't exist."""
         parts = self.manifest["tables"].get(table, {}).get("parts", {})
@@ -64,7 +71,7 @@ class Version:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or those of the given parts that it has."""
-        if table not in self.manifest["tables"]:
+        if not self.has(table):
             raise StateError(f"{self.root} has no table {table}")
         schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
         stored = self.parts(table)
@@ -80,11 +87,36 @@ class Draft(Version):
 
     def __init__(self, base: Version, step: str, files: Files, on_write: WriteListener | None):
         super().__init__(base.spark, base.root, copy.deepcopy(base.manifest))
-        self.manifest["number"] += 1
-        self.steps[step] = self.manifest["number"]
+        self.base = base
         self._step = step
         self._files = files
         self._on_write = on_write
+        self._consulted: set[str] = set()
+
+    def parts(self, table: str) -> dict[str, str]:
+        self._consulted.add(table)
+        return super().parts(table)
+
+    def has(self, table: str) -> bool:
+        self._consulted.add(table)
+        return super().has(table)
+
+    def applied_to(self, latest: Version) -> dict:
+        """The manifest that follows ``latest``, with this draft's changes.
+
+        Raises `StateError` if a table that the draft read or wrote has changed since it began.
+        """
+        before, merged = self.base.manifest, copy.deepcopy(latest.manifest)
+        for table in sorted(self._consulted):
+            if merged["tables"].get(table) != before["tables"].get(table):
+                raise StateError(f"another job changed {table} during {self._step}; run it again")
+        for section in ("tables", "steps", "batches"):
+            old, new = before[section], self.manifest[section]
+            merged[section].update({key: new[key] for key in new if new[key] != old.get(key)})
+            for key in old.keys() - new.keys():
+                merged[section].pop(key, None)
+        merged["steps"][self._step] = merged["number"] = latest.manifest["number"] + 1
+        return merged
 
     def replace(self, table: str, rows: DataFrame, part: str = "all") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -124,6 +156,7 @@ class Draft(Version):
             del self.manifest["tables"][table]["parts"][part]
 
     def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
+        self._consulted.add(table)
         entry = self.manifest["tables"].setdefault(table, {"parts": {}})
         entry["schema"] = schema.toNullable().jsonValue()
         entry["parts"].update(parts)
@@ -133,7 +166,7 @@ class Draft(Version):
 
 
 class TableStore:
-    """A folder of versioned tables, for one writer at a time and any number of readers.
+    """A folder of versioned tables. Jobs that touch different tables can run side by side.
 
     ``on_write(step, table)`` is called after each write, before the step is published.
     """
@@ -144,12 +177,13 @@ class TableStore:
         self._on_write = on_write
         self._files = Files(spark, self.root)
         self._versions = f"{self.root}/_versions"
+        self._seen_number: int | None = None
 
     def current(self) -> Version:
         """The latest published version."""
-        numbers = self._numbers()
-        if numbers:
-            return self._load(numbers[-1])
+        number = self._latest_number()
+        if number:
+            return self._load(number)
         empty = {"number": 0, "steps": {}, "batches": {}, "tables": {}}
         return Version(self.spark, self.root, empty)
 
@@ -169,19 +203,19 @@ class TableStore:
         """Make the block's writes current when it ends. If it fails, none of them count."""
         draft = Draft(self.current(), step, self._files, self._on_write)
         yield draft
-        number = draft.manifest["number"]
-        if number in self._numbers():
-            raise StateError(f"another job changed {self.root} during {step}; run it again")
-        pending = f"{self._versions}/{uuid4().hex}.pending"
-        self._files.create_text(pending, json.dumps(draft.manifest))
-        self._files.rename(pending, self._manifest_path(number))
+        with _publishing:
+            manifest = draft.applied_to(self.current())
+            pending = f"{self._versions}/{uuid4().hex}.pending"
+            self._files.create_text(pending, json.dumps(manifest))
+            self._files.rename(pending, self._manifest_path(manifest["number"]))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the latest versions needs, for a housekeeping job.
 
         Only meaningful while no job is writing, since its drafts look unused too.
         """
-        versions = [self._load(number) for number in self._numbers()[-keep_versions:]]
+        numbers = range(1, self._latest_number() + 1)[-max(keep_versions, 1) :]
+        versions = [self._load(number) for number in numbers]
         unused = []
         for table in self.current().tables:
             prefix = f"{self.root}/{table}/"
@@ -193,9 +227,17 @@ class TableStore:
             unused += [prefix + name for name in self._files.names(prefix) if name not in used]
         return unused
 
-    def _numbers(self) -> list[int]:
-        names = self._files.names(self._versions)
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def _latest_number(self) -> int:
+        """Lists the folder once; later calls only look for versions beyond the last one seen."""
+        number = self._seen_number
+        if number is None:
+            names = self._files.names(self._versions)
+            stems = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+            number = max(map(int, stems), default=0)
+        while self._files.exists(self._manifest_path(number + 1)):
+            number += 1
+        self._seen_number = number
+        return number
 
     def _manifest_path(self, number: int) -> str:
         return f"{self._versions}/{number:08d}.json"

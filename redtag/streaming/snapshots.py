@@ -69,7 +69,7 @@ def _merge_scores(draft: Draft, batch: DataFrame) -> None:
             score_drops(lookup(scores, changed, PAIR, "semi", nulls_alike=True), day)
         )
 
-    if _FINDINGS.name not in draft.tables:
+    if not draft.has(_FINDINGS.name):
         draft.clear(_FINDINGS.name, schemas.STATUS_REGRESSIONS)
     if days:
         _FINDINGS.replace_weeks(draft, days, reduce(DataFrame.unionByName, map(findings_of, days)))

@@ -31,7 +31,7 @@ class UpsertTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Merge rows into the table."""
-        if self.name not in draft.tables:
+        if not draft.has(self.name):
             draft.replace(self.name, self.merge(rows), _BASE)
         elif self._is_due_for_merging(draft):
             draft.replace(self.name, self.merge(draft.read(self.name).unionByName(rows)), _BASE)

@@ -32,17 +32,17 @@ _UNIQUE = {"item_master", "store_master", "merch_classes", "fiscal_weeks"}
 _RULES = ("parameter_rule", "override_rule", "hier_exception", "uda_exclude", "uda_lookup")
 
 _EXTRA_SETUP = [
-    ("cluster_group", {"cluster_group_id": 1, "cluster_group_name": "A", "cluster_values": [9]}),
-    ("cluster_group", {"cluster_group_id": 10, "cluster_group_name": "SOUTH", "cluster_values": [6]}),
-    ("cluster_group", {"cluster_group_id": 11, "cluster_values": [None, 20, 20, 99]}),
-    ("cluster_group", {"cluster_group_id": 12, "cluster_group_name": "L" * 90, "cluster_values": [14]}),
-    ("cluster_group", {"cluster_group_id": 7, "cluster_values": [None, 99]}),
-    ("cluster_group", {"cluster_group_name": "NO ID", "cluster_values": [1, 2]}),
-    ("code_detail", {"code_type": "10", "code": "2", "code_desc": "SP"}),
-    ("code_detail", {"code_type": "10", "code": "6", "code_desc": "XM"}),
-    ("code_detail", {"code_type": "20", "code": "12", "code_desc": "SU"}),
-    ("code_detail", {"code_type": "20", "code": "12", "code_desc": "FA"}),
-    ("uda_exclude", {"uda_id": 31, "uda_ff_value": "", "process_id": "MDPL", "exclude_ind": "Y"}),
+    ("cluster_group", (1, "A", [9])),
+    ("cluster_group", (10, "SOUTH", [6])),
+    ("cluster_group", (11, None, [None, 20, 20, 99])),
+    ("cluster_group", (12, "L" * 90, [14])),
+    ("cluster_group", (7, None, [None, 99])),
+    ("cluster_group", (None, "NO ID", [1, 2])),
+    ("code_detail", ("10", "2", "SP")),
+    ("code_detail", ("10", "6", "XM")),
+    ("code_detail", ("20", "12", "SU")),
+    ("code_detail", ("20", "12", "FA")),
+    ("uda_exclude", (31, None, "", None, "MDPL", "Y")),
 ]
 
 
@@ -57,7 +57,10 @@ def _damage(rows: list[dict], protected: set[str], share: float, dice: random.Ra
 
 
 def _dirty_setup(rows: list[dict], dice: random.Random) -> list[dict]:
-    extra = list(_EXTRA_SETUP)
+    extra = [
+        (kind, dict(zip(TABLES["plan_setup"][kind].dataType.names, values)))
+        for kind, values in _EXTRA_SETUP
+    ]
     for kind in _RULES:
         variants = [copy.copy(row[kind]) for row in rows if row[kind] and dice.random() < 0.5]
         _damage(variants, set(), 0.04, dice)

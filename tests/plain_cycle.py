@@ -112,7 +112,8 @@ class PlainCycle:
         for table in ("headers", "members"):
             self.db.execute(
                 f"""CREATE OR REPLACE TABLE final_{table} AS
-                    SELECT * EXCLUDE (archived) REPLACE (if(t.status = 'N', 'S', t.status) AS status),
+                    SELECT * EXCLUDE (archived)
+                             REPLACE (if(t.status = 'N', 'S', t.status) AS status),
                            t.status IS NOT DISTINCT FROM 'N' AS exported
                     FROM plan_{table} t WHERE NOT archived;
                     UPDATE plan_{table} SET status = 'S' WHERE status = 'N' AND NOT archived"""

@@ -17,8 +17,8 @@ FAB_PLAN = "SL-1-1-CL-NORTH-FAB-01062-01064"
 SEA_PLAN = "SP-1-1-CL-NORTH-SEA-01062-01064"
 
 
-def _layout(feed: str, file_name: str, *fields: str) -> list[dict]:
-    shared = {"tab_name": feed, "file_name": file_name, "file_ext": "txt", "v_where": "status = 'N'"}
+def _layout(feed: str, stem: str, *fields: str) -> list[dict]:
+    shared = {"tab_name": feed, "file_name": stem, "file_ext": "txt", "v_where": "status = 'N'"}
     return [
         shared | {"seq_num": no, "col_name": field, "header": field.upper(), "order_by": fields[0]}
         for no, field in enumerate(fields)

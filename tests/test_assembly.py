@@ -82,7 +82,8 @@ def test_headers_take_the_best_policy_and_its_periods(spark):
         {"rank": None},
     )
     policies = assembly.best_override(plans, overrides)
-    periods = assembly.plan_periods(plans, policies, table(spark, "fiscal_weeks", *fiscal_weeks()), 2)
+    weeks = table(spark, "fiscal_weeks", *fiscal_weeks())
+    periods = assembly.plan_periods(plans, policies, weeks, delay_weeks=2)
     headers = assembly.new_headers(plans, policies, periods, R)
     assert bag(headers, "mdo_plan_nm", "sell_through_type", "allowed_markdn_periods") == bag(
         [("plain", 0, "111"), ("delayed", 1, "00101"), ("tied", 1, "12101"), ("tied", 1, "10101")]

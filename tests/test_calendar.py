@@ -74,17 +74,21 @@ def test_an_end_moves_to_the_latest_approved_week_begun_by_then(spark, weeks):
     }
 
 
-def test_periods_have_a_character_per_week_that_the_plan_touches(spark, weeks):
+def test_periods_have_a_character_per_week_unless_the_caller_fixes_them(spark, weeks):
+    keys = "group_no int, start_dt date, end_dt date, force_markdn_week int"
     plans = frame(
         spark,
-        "id int, group_no int, start_dt date, end_dt date",
+        f"id int, {keys}",
         (1, 1, R, day(20)),
         (2, 2, R, day(19)),
-        (3, 9, R, day(20)),
-        (4, 1, None, day(20)),
+        (3, 2, R, day(19), 3),
+        (4, 9, R, day(20)),
+        (5, 1, None, day(20)),
+        (6, 1, R, day(99)),
     )
-    periods = by_key(calendar.with_approved_periods(plans, weeks), "id", "approved_periods")
-    assert periods == {1: "0101", 2: "101", 3: None, 4: None}
+    fixed = frame(spark, f"periods string, {keys}", ("own", 1, R, day(99)))
+    periods = by_key(calendar.with_periods(plans, weeks, 1, fixed), "id", "new_periods")
+    assert periods == {1: "0101", 2: "001", 3: "102", 4: None, 5: None, 6: "own"}
 
 
 def test_forcing_and_delaying_never_change_the_length(spark):

@@ -15,7 +15,7 @@ def test_a_configuration_file_sets_only_what_it_names(tmp_path):
     )
 
 
-@pytest.mark.parametrize("text", ["max_days = 1", "lines_per_file = 0", "prefer_variant = 'x'", "="])
+@pytest.mark.parametrize("text", ["max_days = 1", "lines_per_file = 0", "prefer_variant = 1", "="])
 def test_a_bad_configuration_is_refused(tmp_path, text):
     path = tmp_path / "planner.toml"
     path.write_text(text)
@@ -40,3 +40,6 @@ def test_jobs_run_from_the_command_line(spark, tmp_path, capsys):
 
     assert main(["create", "--only", "SEA", "SP", *options]) == 1
     assert "run classify_items first" in capsys.readouterr().err
+
+    assert main(["query", "run_settings", options[0], options[3]]) == 0
+    assert "MDO_PLAN_ON_ORDER_WEEKS" in capsys.readouterr().out

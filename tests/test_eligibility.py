@@ -10,7 +10,8 @@ STORE_GROUPS = "store long, cluster_group_id int"
 
 def snapshot(spark, *rows):
     usual = {"style": 1, "colour": 1, "loc": 1, "status": "ACTIVE", "insert_dt": day(-1)}
-    return table(spark, "geo_prod", *(usual | row for row in rows)).withColumnRenamed("loc", "store")
+    stored = table(spark, "geo_prod", *(usual | row for row in rows))
+    return stored.withColumnRenamed("loc", "store")
 
 
 def test_a_style_needs_a_sku_and_neither_replenishment_nor_exclusion(spark):
@@ -42,7 +43,8 @@ def test_members_and_current_holds_block_a_pair_even_by_null_ids(spark):
         {"geo_id": 7, "status": "CLEARANCE"},
     )
     members = frame(spark, PAIRS, (2, None, 1, 1, 1), (None, None, 1, 1, 1), (9, 9, 9, 9, 9))
-    holds = frame(spark, f"{PAIRS}, end_dt date", (3, None, 1, 1, 1, R), (4, None, 1, 1, 1, day(-1)))
+    current, expired = (3, None, 1, 1, 1, R), (4, None, 1, 1, 1, day(-1))
+    holds = frame(spark, f"{PAIRS}, end_dt date", current, expired)
     pairs = eligibility.summarize_pairs(rows, members, holds, R)
     assert values(eligibility.new_geo_prods(pairs), "geo_id") == [1, 4, 7]
 

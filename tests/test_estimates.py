@@ -70,7 +70,8 @@ def test_a_styles_own_season_has_no_say_in_its_suggestion(spark):
 
     def suggestion(own_season):
         styles = frame(spark, STYLES, (1, own_season, "1/1", 5, 3), *others)
-        return bag(seasons.predict_seasons(styles).where("style = 1"), "predicted_season", "confidence")
+        suggested = seasons.predict_seasons(styles).where("style = 1")
+        return bag(suggested, "predicted_season", "confidence")
 
     assert suggestion(None) == suggestion("FA") == suggestion("unheard of")
 

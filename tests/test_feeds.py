@@ -32,7 +32,8 @@ def test_the_last_layout_record_gives_filter_order_and_name(spark):
         *[("F", 5, "a", None, "early", "csv", "a", "true")] * 2,
         ("G", 1, "c", "C", "../outside", "txt"),
     )
-    assert read_layout(layouts, "F") == Layout(("a", "b"), ("", "B"), "late", "txt", "a > 0", ("b", "a"))
+    expected = Layout(("a", "b"), ("", "B"), "late", "txt", "a > 0", ("b", "a"))
+    assert read_layout(layouts, "F") == expected
     for feed in ("G", "unknown"):
         with pytest.raises(FeedError):
             read_layout(layouts, feed)
@@ -83,11 +84,13 @@ def test_reconciliation_finds_spoilt_lines_lost_lines_and_wrong_headings(spark,
 
     def verdict():
         export.reconcile_member_feed(run)
-        return bag(run.outputs.read("feed_reconciliation"), "total_count", "line_total", "reconciled")
+        recorded = run.outputs.read("feed_reconciliation")
+        return bag(recorded, "total_count", "line_total", "reconciled")
 
     export.export_feed(run, export.MEMBER_FEED)
     assert verdict() == bag([(3, 3, True)])
-    assert bag(run.outputs.read("feed_quarantine")) == bag([("members_20010604.txt", 2, "A|B|1|1|1")])
+    spoilt = run.outputs.read("feed_quarantine")
+    assert bag(spoilt) == bag([("members_20010604.txt", 2, "A|B|1|1|1")])
 
     # A made-up third file, as a faulty transfer might leave it.
     stray = tmp_path / "output" / "members_20010604_2.txt"

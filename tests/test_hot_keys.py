@@ -109,7 +109,8 @@ def test_families_span_long_chains_and_widely_shared_keys(spark):
     links = [(node, key) for key, ends in enumerate(zip(chain, chain[1:])) for node in ends]
     star = [(node, -1) for node in range(1_000, 6_000)]
     loners = [(1, None), (2, None), (3, -2), (3, -2)]
-    families = find_families(frame(spark, "node int, key int", *links, *star, *loners), "node", ["key"])
+    rows = frame(spark, "node int, key int", *links, *star, *loners)
+    families = find_families(rows, "node", ["key"])
     assert by_key(families, "node", "family") == {
         **dict.fromkeys(chain, 100),
         **dict.fromkeys(range(1_000, 6_000), 1_000),

@@ -36,8 +36,8 @@ def test_a_plan_from_creation_to_erasure(spark, shop):
     assert any("/headers/" in folder for folder in stopped.unused_folders(99))
 
     first, second = weekly.catch_up(spark, *folders, R, day(7))
-    summary = bag(weekly.summarize_week(first), "mdo_plan_nm", "end_dt", "status", "members_exported")
-    assert summary == bag([(FAB_PLAN, day(19), "S", 2)])
+    columns = ("mdo_plan_nm", "end_dt", "status", "members_exported")
+    assert bag(weekly.summarize_week(first), *columns) == bag([(FAB_PLAN, day(19), "S", 2)])
     assert shop.feed("plans_20010604.txt") == [f"{FAB_PLAN}|1"]
     assert shop.feed("members_20010604.txt") == [f"{FAB_PLAN}|1|1|1", f"{FAB_PLAN}|2|1|1"]
 

@@ -77,7 +77,12 @@ def test_a_regression_is_any_drop_in_the_total_score(spark):
 
 def test_a_sent_member_gets_one_hold_per_plan_end_unless_it_has_one(spark):
     members = members_of(
-        spark, ("A", 1, "S", 4), ("B", 1, "S", 1), ("A", 2, "S", 1), ("A", 3, "N", 1), ("?", 4, "S", 1)
+        spark,
+        ("A", 1, "S", 4),
+        ("B", 1, "S", 1),
+        ("A", 2, "S", 1),
+        ("A", 3, "N", 1),
+        ("?", 4, "S", 1),
     )
     headers = frame(spark, HEADERS, *[("A", "S", 1, day(9))] * 2, ("B", "S", 1, None))
     regressions = holds_on(spark, 1, 1, 2, 3, 4)
@@ -122,7 +127,12 @@ def test_an_excluded_style_leaves_only_plans_that_carry_another(spark):
 
 def test_a_plan_emptied_by_holds_is_withdrawn_unless_it_is_closed(spark):
     members = members_of(
-        spark, ("A", 1, "S", 4), ("A", 2, "S", None), ("B", 1, "S", 4), ("B", 2, "S", 1), ("C", 2, "S", 4)
+        spark,
+        ("A", 1, "S", 4),
+        ("A", 2, "S", None),
+        ("B", 1, "S", 4),
+        ("B", 2, "S", 1),
+        ("C", 2, "S", 4),
     )
     dead = withdrawal.dead_plans(
         members, holds_on(spark, 1), frame(spark, "style long"), carried(spark, {})
@@ -133,7 +143,13 @@ def test_a_plan_emptied_by_holds_is_withdrawn_unless_it_is_closed(spark):
 
 
 def test_a_clearance_store_withdraws_only_open_members(spark):
-    members = members_of(spark, ("A", 1, "S", 1), ("A", 2, "C", 1), ("A", 3, "S", 4), ("A", 4, None, 1))
+    members = members_of(
+        spark,
+        ("A", 1, "S", 1),
+        ("A", 2, "C", 1),
+        ("A", 3, "S", 4),
+        ("A", 4, None, 1),
+    )
     after = withdrawal.withdraw_clearance_members(members, frame(spark, "store long", (1,)))
     assert withdrawn(after, "style") == bag([(1,)])
 
@@ -170,7 +186,12 @@ def test_outdated_periods_are_sent_again_with_the_running_members(spark):
         header("ended", "9", end_dt=R),
         header("unforced", "9", force_markdn_week=None),
     )
-    members = members_of(spark, ("outdated", 1, "S", 1), ("outdated", 2, "S", 4), ("current", 3, "S", 1))
+    members = members_of(
+        spark,
+        ("outdated", 1, "S", 1),
+        ("outdated", 2, "S", 4),
+        ("current", 3, "S", 1),
+    )
     changed = updates.changed_periods(headers, table(spark, "fiscal_weeks", *fiscal_weeks()), R)
     resent = "status = 'N' AND action_cd = 6"
     resent_headers = updates.resend_headers(headers, changed).where(resent)

@@ -65,20 +65,21 @@ def test_a_price_change_hits_a_plan_once_however_many_days_and_headers(spark):
         ("A", None, day(99)),
     )
     members = table(spark, "plan_members", *[("A", 1, 1, 1, 1, 1, 1)] * 2)
-    hits = markdowns.markdowns_during_plans(changes, frame(spark, SKUS, (11, 1, 1)), members, headers)
+    skus = frame(spark, SKUS, (11, 1, 1))
+    hits = markdowns.markdowns_during_plans(changes, skus, members, headers)
     assert bag(hits) == bag([("A", 1, 1, 1, 3, day(1), day(30))])
 
 
 def test_stock_blocks_above_the_threshold_and_packs_are_not_added_up(spark):
     loose = [(1, "100"), (2, "50"), (2, "50.0001"), (5, "200"), (5, "-150")]
     packs = [(1, "60"), (2, "60"), (3, "60"), (3, "60")]
+    contents = [(1, 31), (1, 32), (2, 31), (3, 41)]
     lines = table(
         spark,
         "supply_lines",
         *({"kind": "WH_STOCK", "style": no, "stock_on_hand": Decimal(n)} for no, n in loose),
         *({"kind": "PACK_STOCK", "pack_no": no, "stock_on_hand": Decimal(n)} for no, n in packs),
-        *({"kind": "PACK_SKU", "pack_no": no, "sku": sku} for no, sku in [(1, 31), (1, 32), (2, 31)]),
-        {"kind": "PACK_SKU", "pack_no": 3, "sku": 41},
+        *({"kind": "PACK_SKU", "pack_no": no, "sku": sku} for no, sku in contents),
     )
     stock = supply.style_stock(lines, frame(spark, SKUS, (31, 3), (32, 3), (41, 4)))
     assert bag(supply.stock_blocked_styles(stock, 100)) == bag(
@@ -116,7 +117,7 @@ def test_only_an_orders_first_and_last_due_week_can_block(spark):
         frame(spark, "loc long", (900,)),
         setup(spark, "cluster_group", (1,), (2,)),
     )
-    supplied = supply.with_supply(matches, orders, frame(spark, "style long"))
+    supplied = supply.with_supply(matches, supply.style_supply(orders, frame(spark, "style long")))
     passes = by_key(supply.supply_gate(supplied, RunSettings(), 6), "style", "passes")
     assert passes == {style: case[-1] for style, case in enumerate(cases)}
 
@@ -148,7 +149,8 @@ def test_start_and_end_dates_of_every_type(spark):
     started = timing.move_to_fab_flag(timing.plan_start_dates(timed, R), R)
     dated = timing.plan_end_dates(started, R, 175)
     assert by_key(dated, "id", "start_date", "due", "move_to_fab", "end_date") == {
-        no: (on(start), due, moves, on(end)) for no, (*_, start, due, moves, end) in enumerate(cases)
+        no: (on(start), due, moves, on(end))
+        for no, (*_, start, due, moves, end) in enumerate(cases)
     }
 
 
@@ -161,8 +163,9 @@ def test_the_products_best_rank_settles_conflicts_between_overlapping_groups(spa
         "style long, cluster_group_id int, rank int, colour long",
         *((style, group, rank, 1) for style in ranks for group, rank in ranks[style].items()),
     )
-    judged = timing.cluster_conflicts(due, locations.group_clusters(groups))
-    assert bag(judged.where("NOT kept"), "style", "cluster_group_id") == bag([(1, 3), (3, 2), (3, 3)])
+    judged = timing.cluster_conflicts(due, locations.overlapping_groups(groups))
+    removed = judged.where("NOT kept")
+    assert bag(removed, "style", "cluster_group_id") == bag([(1, 3), (3, 2), (3, 3)])
     assert values(judged.where("NOT in_conflict"), "style") == [3, 4, 4]
 
 

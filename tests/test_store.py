@@ -42,6 +42,20 @@ def test_a_writer_that_was_overtaken_is_refused(spark, store):
     assert values(store.read("numbers"), "id") == []
 
 
+def test_writers_of_different_tables_both_publish_unless_one_read_the_others(spark, store):
+    with store.publish("slow") as slow:
+        slow.replace("others", spark.range(1))
+        with store.publish("fast") as fast:
+            fast.replace("numbers", spark.range(3))
+    assert (store.read("numbers").count(), store.read("others").count()) == (3, 1)
+    assert store.current().steps == {"first": 1, "fast": 2, "slow": 3}
+
+    with pytest.raises(StateError, match="changed numbers"), store.publish("slow") as slow:
+        slow.replace("others", slow.read("numbers"))
+        with TableStore(spark, store.root).publish("fast") as fast:
+            fast.replace("numbers", spark.range(4))
+
+
 def test_unknown_tables_and_steps_are_errors(store):
     with pytest.raises(StateError):
         store.read("others")

@@ -44,7 +44,8 @@ def test_the_latest_markdown_wins_whenever_it_arrives_and_a_future_one_waits(spa
         rows = price_changes.latest_markdowns(store, today)
         return by_key(rows, "colour", "last_active_date", "pcms_mkdn")
 
-    deliver(start, "price_changes", (1, "D", day(-7), 1, 11, 1, "K"), (2, "D", day(3), 2, 12, 1, "K"))
+    recent, future = (1, "D", day(-7), 1, 11, 1, "K"), (2, "D", day(3), 2, 12, 1, "K")
+    deliver(start, "price_changes", recent, future)
     deliver(start, "price_changes", (3, "D", day(-8), 3, 1, 1, "K"), (4, "X", R, 4, 1, 1, "K"))
     assert latest(R) == {1: (day(-7), "Y"), 2: (day(-8), "N")}
     assert latest(day(7)) == {1: (day(-7), "N"), 2: (day(3), "Y")}
@@ -59,7 +60,8 @@ def test_resends_count_once_and_an_earlier_entry_corrects_the_late_count(store,
     deliver(start, "price_changes", (9, "X", R, 9, 11, 1, "K"))
     assert price_changes.weekly_markdown_counts(store).isEmpty()
     late = datetime(2001, 6, 5)
-    deliver(start, "price_changes", line(1, R, late), line(2, day(-1), None), line(3, day(-2), late))
+    lines = line(1, R, late), line(2, day(-1), None), line(3, day(-2), late)
+    deliver(start, "price_changes", *lines)
     assert bag(price_changes.weekly_markdown_counts(store)) == bag(
         [(day(-1), 1, 2, 1), (day(-8), 1, 1, 1)]
     )
