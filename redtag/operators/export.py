@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -18,12 +19,16 @@ from redtag.operators.numbering import number_rows
 
 SEPARATOR = "|"
 
+_SORT_ENTRY = re.compile(r"(?P<column>.+?)(\s+asc|(?P<descending>\s+desc))?", re.I | re.S)
 _FEED_DECIMAL = DecimalType(38, 4)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """What a feed holds. ``fields`` and ``where`` are Spark SQL over the exported table."""
+    """What a feed holds. ``fields`` and ``where`` are Spark SQL over the exported table.
+
+    ``order_by`` names columns, each of which may be followed by ASC or DESC.
+    """
 
     fields: tuple[str, ...]
     headers: tuple[str, ...]
@@ -71,7 +76,11 @@ def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
     Nothing is quoted, escaped or trimmed. Nulls are empty, and decimals have four places.
     """
     fields = {f"field_{index}": sql for index, sql in enumerate(layout.fields)}
-    sort_keys = {f"key_{index}": sql for index, sql in enumerate(layout.order_by)}
+    sort_keys, order = {}, []
+    for index, entry in enumerate(layout.order_by):
+        name, parsed = f"key_{index}", _SORT_ENTRY.fullmatch(entry)
+        sort_keys[name] = parsed["column"]
+        order.append(F.desc_nulls_first(name) if parsed["descending"] else name)
     values = rows.where(layout.where or "true").selectExpr(
         *(f"({sql}) AS {name}" for name, sql in {**fields, **sort_keys}.items())
     )
@@ -84,7 +93,7 @@ def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
     lines = values.select(
         F.lit(layout.stem).alias("feed"), *sort_keys, joined(SEPARATOR, *texts).alias("line")
     )
-    return number_rows(lines, ["feed"], (*sort_keys, "line")).select("row_no", "line")
+    return number_rows(lines, ["feed"], (*order, "line")).select("row_no", "line")
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -94,8 +103,9 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     fields = F.split("line", f"[{SEPARATOR}]", -1)
     values = {
-        field.name: F.when(F.col("well_formed"), F.nullif(F.get("_fields", index), F.lit("")))
-        .try_cast(field.dataType)
+        field.name: F.expr(f"if(well_formed, nullif(get(_fields, {index}), ''), NULL)").try_cast(
+            field.dataType
+        )
         for index, field in enumerate(schema)
     }
     return (

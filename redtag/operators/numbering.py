@@ -14,10 +14,10 @@ from redtag.sources.scratch import materialize
 def number_rows(
     rows: DataFrame,
     within: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``row_no``, counting from 1 within each group, ascending by ``order``, nulls last.
+    """Add ``row_no``, counting from 1 within each group, by ``order``; names ascend, nulls last.
 
     A window would sort each group in a single task. Here the rows are sorted into evenly sized
     blocks, and only one summary row per group and block passes through a window, to find the
@@ -26,7 +26,9 @@ def number_rows(
     ``totals`` names further columns, each the sum of an expression over the row's whole group.
     """
     totals = totals or {}
-    sort_keys = [F.col(name).asc_nulls_last() for name in (*within, *order)]
+    sort_keys = [
+        F.asc_nulls_last(key) if isinstance(key, str) else key for key in (*within, *order)
+    ]
     # The partition that a row came from breaks ties, so that a mass of equal rows spreads out too.
     blocks = (
         rows.withColumn("_origin", F.spark_partition_id())

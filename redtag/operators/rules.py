@@ -85,6 +85,12 @@ def parameter_outdates(rules: DataFrame, outdates: DataFrame) -> DataFrame:
     return join_small(rules, outdates, ["fiscal_month_outdate", "fiscal_week_outdate"], "left")
 
 
+def is_unexpired(run_date: date) -> Column:
+    """True for the dated timing rules that are seasonless or whose outdate lies ahead."""
+    season = F.col("season_code")
+    return season.isNotNull() & ((season == SEASONLESS) | (F.col("outdate") > run_date))
+
+
 def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
     """The timing rules in force on the run date.
 
@@ -100,8 +106,7 @@ def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
     seasonless = F.col("season_code") == SEASONLESS
     own = F.struct(*durations)
     return (
-        dated_rules.where("season_code IS NOT NULL")
-        .withColumns(
+        dated_rules.withColumns(
             {
                 "outdate": F.when(seasonless, F.col("outdate")).otherwise(next_outdate),
                 "durations": F.when(seasonless, F.array(own)).otherwise(
@@ -109,7 +114,7 @@ def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
                 ),
             }
         )
-        .where(seasonless | F.col("outdate").isNotNull())
+        .where(is_unexpired(run_date))
         .selectExpr(*PARAMETER_KEYS, "rank", "outdate", "inline(durations)")
         .distinct()
     )

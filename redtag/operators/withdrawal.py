@@ -11,27 +11,31 @@ from redtag.operators.joins import flag_found, found_in, lookup
 from redtag.operators.updates import withdraw_where
 from redtag.sources.scratch import materialize
 
-_HAS_OTHER_STYLE = "coalesce(style <> _least_carried OR style <> _greatest_carried, false)"
-
 
 def _standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
     """Members not yet withdrawn, in plans not yet complete. Only they trigger a withdrawal."""
     return found_in(members.where(NOT_WITHDRAWN), headers.where(NOT_COMPLETE), PLAN)
 
 
-def _carried_styles(members: DataFrame, plans: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """For some plans, the least and greatest style among their members that stores still carry.
+def _planned_exclusions(members: DataFrame, excluded: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The plan, style and action of members with an excluded style, each with has_other_style.
 
-    The two tell whether a plan has a style other than a given one, without pairing its members.
-    Few plans are in question, so their members are written out and used to filter the snapshot.
+    That flag tells whether stores still carry another style of the plan. The least and greatest
+    carried style answer this without pairing up members. Few plans are in question, so their
+    members are written out and used to filter the snapshot.
     """
-    asked = found_in(members, plans, PLAN).select(*PLAN, *GEO_PROD, "style")
+    planned = members.select(*PLAN, "style", "action_cd").distinct()
+    listed = materialize(lookup(planned, excluded, ["style"], "left_semi"), "planned_exclusions")
+    asked = found_in(members, listed, PLAN).select(*PLAN, *GEO_PROD, "style")
     asked = materialize(asked, "members_in_question")
     stocked = found_in(snapshot.where("status <> 'INACTIVE'"), asked, GEO_PROD)
-    return (
+    carried = (
         found_in(asked, stocked, GEO_PROD)
         .groupBy(*PLAN)
-        .agg(F.min("style").alias("_least_carried"), F.max("style").alias("_greatest_carried"))
+        .agg(F.min("style").alias("least"), F.max("style").alias("greatest"))
+    )
+    return lookup(listed, carried, PLAN).selectExpr(
+        *listed.columns, "(style <> least OR style <> greatest) IS TRUE AS has_other_style"
     )
 
 
@@ -57,11 +61,9 @@ def withdraw_excluded_members(
 
     A plan without one is left for `dead_plans`, which withdraws it as a whole.
     """
-    listed = lookup(members, excluded, ["style"], "left_semi")
-    listed = listed.select(*PLAN, "style", "action_cd").distinct()
-    barred = found_in(listed, _standing_members(listed, headers), ["style"])
-    carried = _carried_styles(members, listed, snapshot)
-    leaving = lookup(barred, carried, PLAN).where(_HAS_OTHER_STYLE)
+    listed = _planned_exclusions(members, excluded, snapshot)
+    triggers = _standing_members(listed, headers)
+    leaving = found_in(listed.where("has_other_style"), triggers, ["style"])
     flagged = flag_found(members, leaving, (*PLAN, "style"), "_leaving")
     return withdraw_where(flagged, F.col("_leaving")).drop("_leaving")
 
@@ -80,9 +82,8 @@ def dead_plans(
     all_withdrawn: a member is held, and none is left standing. only_excluded: the plan has an
     excluded style, and stores carry no other style of it.
     """
-    listed = lookup(members, excluded, ["style"], "left_semi").select(*PLAN, "style").distinct()
-    alone = lookup(listed, _carried_styles(members, listed, snapshot), PLAN).selectExpr(
-        *PLAN, f"NOT {_HAS_OTHER_STYLE} AS alone"
+    alone = _planned_exclusions(members, excluded, snapshot).selectExpr(
+        *PLAN, "NOT has_other_style AS alone"
     )
     return (
         flag_found(members, holds, PRODUCT_IN_STORE, "held")

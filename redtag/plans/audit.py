@@ -21,7 +21,10 @@ def _audited_week(run: Run) -> PlanningWeek:
 
 
 def audit_missing_parameters(run: Run) -> DataFrame:
-    """Replace the tables missing_parameters and missing_parameter_report; return the first."""
+    """Report the merchandise that is ready for planning but has no timing rule.
+
+    Replaces the tables missing_parameters and missing_parameter_report, and returns the first.
+    """
     week = _audited_week(run)
     with run.outputs.publish(run.step("audit_missing_parameters")) as draft:
         gaps = audits.rule_gaps(week.candidate_log, week.active_parameters)
@@ -31,7 +34,10 @@ def audit_missing_parameters(run: Run) -> DataFrame:
 
 
 def audit_missing_overrides(run: Run) -> DataFrame:
-    """Replace the tables missing_overrides and alerts; return the first."""
+    """Report the merchandise that has no pricing policy, and alert its departments.
+
+    Replaces the tables missing_overrides and alerts, and returns the first.
+    """
     week = _audited_week(run)
     with run.outputs.publish(run.step("audit_missing_overrides")) as draft:
         gaps = audits.rule_gaps(week.candidate_log, week.overrides)

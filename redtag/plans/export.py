@@ -62,10 +62,11 @@ def find_dead_plans(run: Run, version: Version | None = None) -> DataFrame:
 
 
 def export_feed(run: Run, feed: str, counted_at: datetime | None = None) -> list[str]:
-    """Write a feed into the output folder by its layout, and return the paths of its files.
+    """Write a feed into the output folder by its layout.
 
     A plan feed first logs its control totals, and then withdraws dead plans so that their removal
     goes out with it. Nothing is marked as sent. A repeat replaces the files and the totals.
+    Returns the paths of the files.
     """
     layout = export.read_layout(run.inputs.setup("layout"), feed)
     step = run.step("export", feed)
@@ -98,11 +99,11 @@ def _exported_table(run: Run, draft: Draft, feed: str) -> DataFrame:
 
 
 def reconcile_member_feed(run: Run) -> DataFrame:
-    """Read this date's member feed as its receiver would, and return the parsed lines.
+    """Read this date's member feed as its receiver would, and check it.
 
     Raises `FeedError` if a file's heading isn't the layout's. Spoilt lines go to the table
     feed_quarantine, and feed_reconciliation records whether the number of lines equals the
-    control total of the state that was exported.
+    control total of the state that was exported. Returns the parsed lines.
     """
     layout = export.read_layout(run.inputs.setup("layout"), MEMBER_FEED)
     paths = feed_paths(run.spark, run.outputs.root, partial(layout.file_name, run.date))

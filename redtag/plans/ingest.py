@@ -51,12 +51,12 @@ def load_snapshots(run: Run, dates: Collection[date] | None = None) -> None:
 
 
 def validate_references(run: Run) -> DataFrame:
-    """Replace and return the table unknown_ids: item and store ids that the masters lack."""
+    """List the item and store ids that the masters lack, as the table unknown_ids."""
     with run.outputs.publish(run.step("validate_references")) as draft:
         return draft.replace("unknown_ids", integrity.unknown_ids(run.inputs.table))
 
 
 def write_status_history(run: Run) -> DataFrame:
-    """Replace and return the table status_history: the spans in which a pair kept one status."""
+    """Compact the snapshots into spans of one status, as the table status_history."""
     with run.outputs.publish(run.step("status_history")) as draft:
         return draft.replace("status_history", snapshots.status_history(run.inputs.snapshots))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,6 @@ from redtag.session import in_parallel
 from redtag.sources.schemas import CANDIDATE_LOG
 from redtag.sources.store import Draft, Version
 
-log = logging.getLogger(__name__)
-
 CLASSIFY, FIND, CREATE = "classify_items", "find_eligible", "create_plans"
 
 # The tables in which plan creation keeps one part per call, for this week only.
@@ -66,7 +63,10 @@ def classify_items(run: Run) -> None:
 
 
 def find_eligible(run: Run) -> None:
-    """Store the eligible pairs and their receipt dates, and add late stores to running plans."""
+    """Store the eligible pairs and their receipt dates, and add late stores to running plans.
+
+    A repeat replaces these tables and the late members, so none is appended twice.
+    """
     step = run.step(FIND)
     with run.state.publish(step) as draft:
         week = stored_week(run, draft, after=[CLASSIFY]).keep("priced_stock")
@@ -90,7 +90,7 @@ def create_plans(run: Run, only: timing.Slice | None = None) -> None:
     Headers, members, move queue and logs become current together. Repeating a call replaces what
     it added, and a stopped call leaves nothing visible.
     """
-    settings = run.settings
+    settings = run.checked_settings()
     step = run.step(CREATE, *(only or ()))
     slices = [only] if only else None
     with run.state.publish(step) as draft:
@@ -116,14 +116,16 @@ def create_plans(run: Run, only: timing.Slice | None = None) -> None:
 
 
 def _discard_earlier_attempts(run: Run, draft: Draft, step: str) -> None:
-    """Drop what earlier calls added for the same slices; refuse if that would leave doubles."""
-    published = draft.base
-    repeated = [done for done in published.steps if is_within(done, step)]
-    covering = [done for done in published.steps if done != step and is_within(step, done)]
-    merged = [done for done in repeated if done not in published.parts("members")]
-    merged += [done for done in repeated if done not in published.parts("headers")]
-    if covering or merged:
-        raise StateError(f"{step} would repeat the plans of {(covering + merged)[0]}")
+    """Drop what earlier calls added for the same slices.
+
+    That is refused if their rows can't be told apart any more, because they were created together
+    with all other slices or a later job has rewritten the tables.
+    """
+    repeated = [done for done in draft.steps if is_within(done, step)]
+    separable = draft.parts("headers").keys() & draft.parts("members").keys() & set(repeated)
+    for done in draft.steps:
+        if (done in repeated or is_within(step, done)) and done not in separable:
+            raise StateError(f"{step} would repeat the plans of {done}")
     for table in ("headers", "members"):
         draft.forget(table, repeated)
     for table in _CREATION_LOGS:
@@ -135,7 +137,7 @@ def _discard_earlier_attempts(run: Run, draft: Draft, step: str) -> None:
 
 def plan_week(run: Run, only: timing.Slice | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the three jobs in turn, and return the headers and members of the plans they created."""
-    log.info("planning %s with %s", run.date, run.settings)
+    run.checked_settings()
     classify_items(run)
     find_eligible(run)
     create_plans(run, only)
@@ -145,7 +147,7 @@ def plan_week(run: Run, only: timing.Slice | None = None) -> tuple[DataFrame, Da
 
 def refresh_move_queue(run: Run, slices: Collection[timing.Slice]) -> None:
     """Replace some slices of the move queue by this week's moving products, creating no plans."""
-    settings = run.settings
+    settings = run.checked_settings()
     with run.state.publish(run.step("refresh_move_queue")) as draft:
         week = latest_week(run, draft)
         week.settings = settings

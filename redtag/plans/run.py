@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,11 +44,14 @@ class Run:
         self.outputs = TableStore(spark, output_dir, on_write)
         self.date = run_date
         self.config = config
-
-    @cached_property
-    def settings(self) -> RunSettings:
-        """The settings of the setup table. Raises `SettingsError` if one is invalid."""
-        return read_settings(self.inputs.setup("setting"), self.config.setting_defaults)
+        self._settings: RunSettings | None = None
+
+    def checked_settings(self) -> RunSettings:
+        """The settings of the setup table, read once. Raises `SettingsError` if one is invalid."""
+        if self._settings is None:
+            records = self.inputs.setup("setting")
+            self._settings = read_settings(records, self.config.setting_defaults)
+        return self._settings
 
     def step(self, job: str, *details: str) -> str:
         """The name under which a job's work for this date is recorded."""

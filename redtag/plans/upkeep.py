@@ -74,7 +74,10 @@ def _without_excluded(run: Run, members: DataFrame, headers: DataFrame) -> DataF
 
 
 def archive_plans(run: Run) -> DataFrame:
-    """Complete, archive and erase old plans. Returns how many rows of each plan went where."""
+    """Complete, archive and erase old plans.
+
+    Returns how many rows of each plan went where.
+    """
     with run.state.publish(run.step("archive_plans")) as draft:
         headers, members = _retire(run, draft)
         draft.replace("members", rows_in(members, LIVE, MEMBER_COLUMNS))

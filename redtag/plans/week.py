@@ -213,8 +213,8 @@ class PlanningWeek:
     @cached_property
     def eligible_pairs(self) -> DataFrame:
         """The pairs that may become members this week."""
-        killed = self.kill_price_items
-        return eligibility.drop_kill_price(self.new_pairs, killed)
+        self.keep("priced_stock")
+        return eligibility.drop_kill_price(self.new_pairs, self.kill_price_items)
 
     @cached_property
     def new_stores(self) -> DataFrame:

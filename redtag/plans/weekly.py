@@ -81,7 +81,8 @@ def weekly_run(
         return run
     _check_order_of_weeks(state, run_date)
     run.inputs.check()
-    log.info("planning %s with %s", run_date, run.settings)
+    settings = run.checked_settings()
+    log.info("planning %s with %s", run_date, settings)
 
     finished = state.steps.keys() | run.outputs.current().steps.keys()
     for stage in _stages(config):

@@ -52,8 +52,7 @@ def classification_funnel(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Per department, why SKUs do or don't get a type and season to be planned under."""
-    week = planning_week(spark, input_dir, run_date).keep("item_attributes")
-    classified = week.classified_skus
+    week = planning_week(spark, input_dir, run_date).keep("item_attributes", "described_skus")
     return explanations.classification_funnel(
-        week.inputs.skus, week.item_attributes, week.described_skus, classified
+        week.inputs.skus, week.item_attributes, week.described_skus, week.classified_skus
     )

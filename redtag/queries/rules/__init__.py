@@ -87,3 +87,12 @@ def override_usage(
     """Which pricing rules are unused, always outranked, or tied with another."""
     week = planning_week(spark, input_dir, run_date)
     return audits.rule_usage(week.unaligned_candidates, week.overrides, OVERRIDE_KEYS)
+
+
+def parameter_usage(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Which unexpired timing rules are unused, always outranked, or tied, leaving supply aside."""
+    week = planning_week(spark, input_dir, run_date)
+    unexpired = week.dated_parameters.where(rules.is_unexpired(run_date))
+    return audits.rule_usage(week.unaligned_candidates, unexpired, PARAMETER_KEYS)

@@ -57,13 +57,13 @@ class Files:
 
     def rename(self, source: str, target: str, *, replace: bool = False) -> None:
         """Give a finished file its final name. Fails if the name is taken, unless ``replace``."""
-        modes = self._java_class("org.apache.hadoop.fs.Options$Rename")
-        options = self._gateway.new_array(modes, 1)
-        options[0] = modes.OVERWRITE if replace else modes.NONE
-        context = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(
-            self._fs.getUri(), self._conf
-        )
-        context.rename(self._path(source), self._path(target), options)
+        if not self.exists(target):
+            if not self._fs.rename(self._path(source), self._path(target)):
+                raise OSError(f"could not rename {source} to {target}")
+        elif replace:
+            self._rename_over(source, target)
+        else:
+            raise FileExistsError(target)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
@@ -82,5 +82,15 @@ class Files:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
 
+    def _rename_over(self, source: str, target: str) -> None:
+        """Replace a file in one step, which only Hadoop's FileContext can do."""
+        modes = self._java_class("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(modes, 1)
+        options[0] = modes.OVERWRITE
+        context = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(
+            self._fs.getUri(), self._conf
+        )
+        context.rename(self._path(source), self._path(target), options)
+
     def _java_class(self, name: str):
         return getattr(self._gateway.jvm, name)

@@ -1,6 +1,7 @@
 """The queries without one exact answer: against true counts, or on data they didn't learn from."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -100,6 +101,12 @@ def test_clearance_scores_rank_and_add_up_on_the_held_out_week(spark, sample_dir
     assert chance.mean() == pytest.approx(entered.mean(), abs=0.015)
 
 
+def test_the_fit_stays_calibrated_when_cells_hold_thousands_of_examples(spark, sample_dir):
+    scored = predictions.predict_clearance_entry(spark, str(Path(sample_dir).with_name("sf0.1")))
+    predicted, true = scored.selectExpr("avg(probability)", "avg(int(entered))").first()
+    assert predicted == pytest.approx(true, abs=0.015)
+
+
 def test_the_outcome_week_has_no_influence_on_the_scores(spark):
     def scores(*weeks):
         rows = [

@@ -69,6 +69,12 @@ def test_files_fill_in_order_and_a_shorter_repeat_leaves_no_outdated_line(spark,
     assert bag(read_feed(spark, paths), "line") == bag([("ID",), ("0",), ("1",)])
 
 
+def test_a_descending_order_reverses_the_nulls_too(spark):
+    rows = frame(spark, "a int, b int", (1, 2), (1, 1), (2, 3), (None, 4))
+    layout = Layout(("b",), ("B",), "f", "txt", order_by=("a DESC", "b asc"))
+    assert bag(extract_records(rows, layout)) == bag(enumerate("4312", start=1))
+
+
 def test_no_rows_give_one_file_with_the_heading(spark, tmp_path):
     export_rows(spark.range(0), NUMBERS, tmp_path, 3)
     assert contents(tmp_path) == {"my feed+_20010604.dat": "ID\n"}

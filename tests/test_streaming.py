@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from redtag.sources.store import TableStore
 from redtag.streaming import price_changes, snapshots
 from redtag.streaming.runner import merge_once, read_arrivals, start_merging
-from redtag.streaming.tables import UpsertTable
+from redtag.streaming.tables import UpsertTable, WeeklyTable
 from tests.support import R, bag, by_key, day, frame, write_table
 
 
@@ -107,6 +107,15 @@ def test_a_replayed_batch_changes_nothing_and_small_batches_leave_the_table_in_p
     assert by_key(totals.read(store.current()).where("id < 3"), "id", "n") == {0: 4, 1: 2, 2: 1}
 
 
+def test_only_a_crowded_week_is_rewritten(spark, store):
+    weekly = WeeklyTable("numbers", "week", max_parts_per_week=2)
+    with store.publish("batches") as draft:
+        for n, week in enumerate([day(-7), day(-7), R, R, R]):
+            assert weekly.append(draft, frame(spark, "week date, n int", (week, n))) == {week}
+    assert len(store.current().parts("numbers")) == 3
+    assert bag(weekly.read(store.current(), [R]), "n") == bag([(2,), (3,), (4,)])
+
+
 def test_batches_are_merged_with_adaptive_execution_so_hot_keys_get_split(deliver):
     plans = []
 
