@@ -73,9 +73,10 @@ def fit_probability(examples: DataFrame) -> Column:
     """Learn from the examples, and return the chance of entering as an expression of the features.
 
     Equal examples are counted into one weighted row, so the fit passes over the data only once.
+    Sorting these rows makes the fit repeatable to the last digit.
     """
     cells = examples.groupBy("entered", *_FEATURES).agg(F.count("*").alias("weight"))
-    cells = materialize(cells, "cells")
+    cells = materialize(cells.orderBy("entered", *_FEATURES), "cells")
     all_entered, any_entered = cells.agg(F.bool_and("entered"), F.bool_or("entered")).first()
     if all_entered or not any_entered:
         return F.lit(1.0 if all_entered else 0.0)

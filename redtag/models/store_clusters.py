@@ -47,7 +47,9 @@ def stored_cluster_count(stores: DataFrame) -> int:
 
 def propose_clusters(profiles: DataFrame, k: int, seed: int = 1) -> DataFrame:
     """Each store's proposed_cluster, from 1 to k by k-means, and its distance to the mean there."""
-    points = materialize(profiles, "profiles").withColumn("features", array_to_vector("profile"))
+    # The seed gives the same start only if the stores come in the same order.
+    profiles = materialize(profiles.orderBy("store"), "profiles")
+    points = profiles.withColumn("features", array_to_vector("profile"))
     if k > 1 and not points.isEmpty():
         assigned = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(points).transform(points)
     else:

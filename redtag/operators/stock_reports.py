@@ -15,8 +15,8 @@ from redtag.operators.joins import broadcast_if_small, lookup
 
 AGE_PERCENTILES = (10, 50, 90, 99)
 
-# 2**13 registers give a standard error of about 1.2%, and are near exact for small counts.
-_SKETCH_BITS = 13
+# A sketch of 2**12 hashes is exact up to that count, and has a standard error of 1.6% beyond it.
+_SKETCH_BITS = 12
 
 
 def fiscal_week_receipts(snapshot: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -73,12 +73,13 @@ def approx_plan_sizes(
 ) -> DataFrame:
     """Per week, class and cluster group, estimated numbers of products and pairs on sale.
 
-    HyperLogLog sketches merge on the map side, so no distinct count shuffles the rows.
+    Theta sketches merge on the map side, so no distinct count shuffles the rows. They keep the
+    smallest hashes, which don't depend on the order, repeats or partitioning of the rows.
     """
     on_sale = snapshots.where(f"{ON_SALE} AND colour IS NOT NULL")
 
     def estimate(columns: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"
+        return f"theta_sketch_estimate(theta_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"
 
     may_split = f"product_est >= {limits.product_limit} OR geo_prod_est >= {limits.member_limit}"
     return (

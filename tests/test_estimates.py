@@ -6,7 +6,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from redtag.config import SplitLimits
 from redtag.models import clearance_entry, seasons, store_clusters
+from redtag.operators import stock_reports
 from redtag.queries import predictions, stock
 from redtag.queries.plain_sql import expand
 from tests.support import R, assert_same_rows, bag, by_key, database, day, frame, table
@@ -37,6 +39,22 @@ def test_plan_size_estimates_are_close_to_the_true_counts(spark, sample_dir, sam
         assert estimate[1:3] == pytest.approx((products, pairs), rel=0.05, abs=2)
 
 
+def test_large_estimates_do_not_depend_on_repeats_order_or_partitioning(spark):
+    styles = frame(spark, "style long, dept int, class int", (1, 1, 1))
+    groups = frame(spark, "store long, cluster_group_id int", (1, 1)).hint("broadcast")
+
+    def estimate(ids):
+        rows = ids.selectExpr(
+            "current_date() snapshot_dt", "'ACTIVE' status", "1L style", "id colour", "1L store"
+        )
+        sizes = stock_reports.approx_plan_sizes(rows, styles, groups, SplitLimits())
+        return tuple(sizes.select("product_est", "geo_prod_est", "may_split").first())
+
+    once = estimate(spark.range(0, 50_000, 1, 1))
+    assert once == estimate(spark.range(49_999, -1, -1, 7).union(spark.range(0, 9_000, 1, 1)))
+    assert once == pytest.approx((50_000, 50_000, True), rel=0.05)
+
+
 def test_age_percentiles_equal_the_exact_ones(spark, sample_dir, sample):
     quantiles = ", ".join(f"quantile_disc(age, {q})" for q in (0.1, 0.5, 0.9, 0.99))
     truth = sample(
