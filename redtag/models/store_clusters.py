@@ -20,10 +20,15 @@ def store_profiles(
     grouped_classes = classes.where("group_no IS NOT NULL").select("dept", "class", "group_no")
     placed = styles.join(broadcast_if_small(grouped_classes), ["dept", "class"])
     all_groups = grouped_classes.agg(F.sort_array(F.collect_set("group_no"))).scalar()
+    counts = (
+        snapshot.where(ON_SALE)
+        .groupBy("style", "store")
+        .agg(F.count("*").alias("rows"), F.expr("count_if(status = 'CLEARANCE') AS cut"))
+    )
     return (
-        lookup(snapshot.where(ON_SALE), placed.select("style", "group_no"), ["style"], "inner")
+        lookup(counts, placed.select("style", "group_no"), ["style"], "inner")
         .groupBy("store", "group_no")
-        .agg(F.count("*").alias("rows"), F.expr("count_if(status = 'CLEARANCE') AS cut"))
+        .agg(F.sum("rows").alias("rows"), F.sum("cut").alias("cut"))
         .groupBy("store")
         .agg(
             F.sum("rows").alias("row_cnt"),

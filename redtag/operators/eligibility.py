@@ -43,10 +43,14 @@ def plannable_styles(items: DataFrame) -> DataFrame:
     )
 
 
-def plannable_rows(snapshot: DataFrame, styles: DataFrame, stores: DataFrame) -> DataFrame:
-    """The snapshot rows of any status that have a colour and one of the styles and stores."""
-    in_stores = snapshot.where("colour IS NOT NULL").join(stores, "store", "left_semi")
-    return lookup(in_stores, styles, ["style"], "left_semi")
+def plannable_rows(snapshot: DataFrame, stores: DataFrame) -> DataFrame:
+    """The snapshot rows of any status that have a colour and one of the stores."""
+    return snapshot.where("colour IS NOT NULL").join(stores, "store", "left_semi")
+
+
+def plannable_pairs(pairs: DataFrame, styles: DataFrame) -> DataFrame:
+    """The summarized pairs of the given styles. Copies of a row never reach this join."""
+    return lookup(pairs, styles, ["style"], "left_semi")
 
 
 def summarize_pairs(

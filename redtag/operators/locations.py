@@ -46,9 +46,9 @@ def regular_stores(stores: DataFrame) -> DataFrame:
 
 def clearance_stores(stores: DataFrame) -> DataFrame:
     """The stores that sell only clearance goods, and are priced outside the plans."""
-    return stores.where("attributes.clearance_store = 'Y'").select("store")
+    return broadcast_if_small(stores.where("attributes.clearance_store = 'Y'").select("store"))
 
 
 def warehouses(stores: DataFrame) -> DataFrame:
     """The locations that are warehouses."""
-    return stores.where("loc_type = 'W'").selectExpr("store AS loc")
+    return broadcast_if_small(stores.where("loc_type = 'W'").selectExpr("store AS loc"))

@@ -58,14 +58,23 @@ def judge_versions(versions: DataFrame) -> DataFrame:
 
 
 def repeated_rows(versions: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """All further copies of each row, restored in chunks so that no task gets a flood of them."""
+    """All further copies of each row.
+
+    A flood of copies is restored in chunks. These are spread over a fixed number of tasks, because
+    Spark would judge them by their size before they unfold, and give them all to one.
+    """
+    repeated = versions.where("copies > 1")
+    tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    further_chunks = (
+        repeated.where(f"copies >= {2 + chunk_size}")
+        .withColumn("first", F.expr(f"explode(sequence({2 + chunk_size}L, copies, {chunk_size}L))"))
+        .repartition(tasks, *_SNAPSHOT_KEY, "first")
+    )
+    chunk = F.expr(f"sequence(first, least(copies, first + {chunk_size - 1}))")
     return (
-        versions.where("copies > 1")
-        .withColumn("first", F.expr(f"explode(sequence(2L, copies, {chunk_size}L))"))
-        .repartition(*_SNAPSHOT_KEY, "first")
-        .withColumn(
-            "copy", F.expr(f"explode(sequence(first, least(copies, first + {chunk_size - 1})))")
-        )
+        repeated.withColumn("first", F.lit(2))
+        .unionByName(further_chunks)
+        .withColumn("copy", F.explode(chunk))
         .drop("copies", "first", "copy")
         .withColumn("verdict", F.lit("repeat"))
     )

@@ -12,7 +12,7 @@ from redtag.operators.joins import broadcast_if_small, flag_found, lookup
 def pack_styles(supply: DataFrame, skus: DataFrame) -> DataFrame:
     """One row per pack and style that has a SKU in it."""
     contents = supply.where("kind = 'PACK_SKU' AND pack_no IS NOT NULL").select("pack_no", "sku")
-    known = lookup(contents, skus.selectExpr("item AS sku", "style"), ["sku"], "inner")
+    known = lookup(contents.distinct(), skus.selectExpr("item AS sku", "style"), ["sku"], "inner")
     return known.select("pack_no", "style").distinct()
 
 

@@ -28,9 +28,14 @@ def _planned_exclusions(members: DataFrame, excluded: DataFrame, snapshot: DataF
     listed = materialize(lookup(planned, excluded, ["style"], "left_semi"), "planned_exclusions")
     asked = found_in(members, listed, PLAN).select(*PLAN, *GEO_PROD, "style")
     asked = materialize(asked, "members_in_question")
-    stocked = found_in(snapshot.where("status <> 'INACTIVE'"), asked, GEO_PROD)
+    stocked = (
+        snapshot.where("status <> 'INACTIVE'")
+        .select(*GEO_PROD)
+        .distinct()
+        .join(asked.select(*GEO_PROD).distinct(), list(GEO_PROD), "left_semi")
+    )
     carried = (
-        found_in(asked, stocked, GEO_PROD)
+        lookup(asked, stocked, GEO_PROD, "left_semi")
         .groupBy(*PLAN)
         .agg(F.min("style").alias("least"), F.max("style").alias("greatest"))
     )

@@ -183,10 +183,9 @@ class PlanningWeek:
     @cached_property
     def pairs(self) -> DataFrame:
         """This week's snapshot of those styles and stores, reduced to one row per pair."""
-        rows = eligibility.plannable_rows(
-            self.inputs.snapshot(self.run_date), self.plannable_styles, self.regular_stores
-        )
-        return eligibility.summarize_pairs(rows, self.members, self.holds, self.run_date)
+        rows = eligibility.plannable_rows(self.inputs.snapshot(self.run_date), self.regular_stores)
+        pairs = eligibility.summarize_pairs(rows, self.members, self.holds, self.run_date)
+        return eligibility.plannable_pairs(pairs, self.plannable_styles)
 
     @cached_property
     def new_pairs(self) -> DataFrame:
