@@ -7,7 +7,9 @@ is an honest second opinion, and the share of agreement measures the model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.operators.joins import lookup
@@ -53,6 +55,24 @@ def _votes(styles: DataFrame, name: str, *per: str) -> DataFrame:
     return counts.groupBy(*per).agg(votes.alias(name))
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def _weight(season: Column) -> Column:
+    """How likely a season is for the row's style, up to a factor, without the style's own vote."""
+    own_season = F.col("known_season")
+
+    def others(votes: str) -> Column:
+        own_vote = season.eqNullSafe(own_season).cast("int")
+        return F.zeroifnull(F.try_element_at(votes, season) - own_vote)
+
+    voters = _total(F.map_values("all_votes")) - own_season.isNotNull().cast("int")
+    prior = F.try_divide(others("all_votes"), voters)
+    lifts = (F.try_divide(others(f"{name}_votes"), prior) + _PRIOR_VOTES for name in _FEATURES)
+    return F.zeroifnull(math.prod(lifts, start=prior))
+
+
 def predict_seasons(features: DataFrame) -> DataFrame:
     """Each style's predicted_season and confidence, judged by the other styles alone.
 
@@ -63,25 +83,14 @@ def predict_seasons(features: DataFrame) -> DataFrame:
     voted = styles.withColumn("all_votes", _votes(styles, "votes").scalar())
     for feature in _FEATURES:
         voted = lookup(voted, _votes(styles, f"{feature}_votes", feature), [feature])
-
-    def others(votes: str) -> str:
-        return f"coalesce(try_element_at({votes}, season) - int(season <=> known_season), 0)"
-
-    other_styles = """aggregate(map_values(all_votes), 0L, (sum, votes) -> sum + votes)
-                      - int(known_season IS NOT NULL)"""
-    prior = f"try_divide({others('all_votes')}, other_styles)"
-    feature_votes = (others(f"{feature}_votes") for feature in _FEATURES)
-    evidence = (f"(try_divide({votes}, {prior}) + {_PRIOR_VOTES})" for votes in feature_votes)
-    odds = f"""transform(map_keys(all_votes), season -> named_struct(
-                   'weight', coalesce({prior} * {" * ".join(evidence)}, 0), 'season', season))"""
-    total = "aggregate(odds.weight, 0D, (sum, weight) -> sum + weight)"
-    return (
-        voted.withColumn("other_styles", F.expr(other_styles))
-        .withColumn("odds", F.expr(odds))
-        .selectExpr(
-            "style",
-            "known_season",
-            "array_max(odds).season AS predicted_season",
-            f"array_max(odds).weight / if({total} = 0, 1, {total}) AS confidence",
-        )
+    odds = F.transform(
+        F.map_keys("all_votes"),
+        lambda season: F.struct(_weight(season).alias("weight"), season.alias("season")),
+    )
+    best, total = F.array_max("odds"), _total(F.col("odds.weight"))
+    return voted.withColumn("odds", odds).select(
+        "style",
+        "known_season",
+        best["season"].alias("predicted_season"),
+        (best["weight"] / F.when(total == 0, 1.0).otherwise(total)).alias("confidence"),
     )

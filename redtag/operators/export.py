@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from redtag.errors import FeedError
 from redtag.functions.conditions import IS_WAITING
@@ -20,7 +20,7 @@ from redtag.operators.numbering import number_rows
 SEPARATOR = "|"
 
 _SORT_ENTRY = re.compile(r"(?P<column>.+?)(\s+asc|(?P<descending>\s+desc))?", re.I | re.S)
-_FEED_DECIMAL = DecimalType(38, 4)
+_DECIMAL_PLACES = 4
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,12 @@ def read_layout(layouts: DataFrame, feed: str) -> Layout:
     )
 
 
+def _printable(field: StructField) -> Column:
+    rescale = isinstance(field.dataType, DecimalType) and field.dataType.scale != _DECIMAL_PLACES
+    column = F.col(field.name)
+    return column.cast(DecimalType(38, _DECIMAL_PLACES)) if rescale else column
+
+
 def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
     """The feed's lines, each with its row_no in the layout's order.
 
@@ -84,12 +90,7 @@ def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
     values = rows.where(layout.where or "true").selectExpr(
         *(f"({sql}) AS {name}" for name, sql in {**fields, **sort_keys}.items())
     )
-    texts = (
-        F.col(field.name).cast(_FEED_DECIMAL)
-        if isinstance(field.dataType, DecimalType) and field.dataType.scale != _FEED_DECIMAL.scale
-        else field.name
-        for field in values.schema[: len(fields)]
-    )
+    texts = map(_printable, values.schema[: len(fields)])
     lines = values.select(
         F.lit(layout.stem).alias("feed"), *sort_keys, joined(SEPARATOR, *texts).alias("line")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 _FIRST_JOB, _LAST_JOB = "maintain_plans", "mark_sent"
 
+# The jobs that the cycle never repeats, since that could create the week's plans twice.
+_ONCE_A_WEEK = (_FIRST_JOB, planning.CLASSIFY, planning.FIND, planning.CREATE)
+
 Job = Callable[[Run], object]
 
 
@@ -76,7 +79,7 @@ def weekly_run(
     """
     run = Run(spark, input_dir, state_dir, output_dir, run_date, config, on_write)
     state = run.state.current()
-    if run.step(_LAST_JOB) in state.steps:
+    if _version_of(run, state, _LAST_JOB) > _version_of(run, state, planning.CREATE) > 0:
         log.info("the week of %s is already finished", run_date)
         return run
     _check_order_of_weeks(state, run_date)
@@ -84,13 +87,31 @@ def weekly_run(
     settings = run.checked_settings()
     log.info("planning %s with %s", run_date, settings)
 
-    finished = state.steps.keys() | run.outputs.current().steps.keys()
+    earlier: list[str] = []
     for stage in _stages(config):
-        pending = [name for name in stage if run.step(name) not in finished]
+        state = run.state.current()
+        pending = [name for name in stage if not _is_done(run, state, name, earlier)]
         in_parallel(spark, *(partial(_run_job, run, name, stage[name]) for name in pending))
+        earlier += stage
     return run
 
 
+def _version_of(run: Run, state: Version, job: str) -> int:
+    """The number of the state version that a job last published for the run date, or 0."""
+    return state.steps.get(run.step(job), 0)
+
+
+def _is_done(run: Run, state: Version, job: str, earlier_jobs: Sequence[str]) -> bool:
+    """Whether a job has run, and has seen the work of the jobs before it.
+
+    A feed that was exported by hand before the plans were created lacks them, so it doesn't count.
+    The audits change no state, and simply run again.
+    """
+    must_follow = () if job in _ONCE_A_WEEK else earlier_jobs
+    newest = max((_version_of(run, state, name) for name in must_follow), default=0)
+    return _version_of(run, state, job) > newest
+
+
 def _check_order_of_weeks(state: Version, run_date: date) -> None:
     """State only moves forward: a week can't be planned on top of a later one."""
     begun = [step.partition("/")[0] for step in state.steps if step.endswith(f"/{_FIRST_JOB}")]

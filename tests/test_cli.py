@@ -3,8 +3,10 @@ import pytest
 from redtag.cli import main
 from redtag.config import PlannerConfig, RunSettings, SplitLimits, read_config
 from redtag.errors import SettingsError
+from redtag.sources.store import TableStore
+from redtag.streaming.price_changes import latest_markdowns
 from tests.shop import Shop
-from tests.support import R
+from tests.support import R, bag, write_table
 
 
 def test_a_configuration_file_sets_only_what_it_names(tmp_path):
@@ -43,3 +45,13 @@ def test_jobs_run_from_the_command_line(spark, tmp_path, capsys):
 
     assert main(["query", "run_settings", options[0], options[3]]) == 0
     assert "MDO_PLAN_ON_ORDER_WEEKS" in capsys.readouterr().out
+
+
+def test_a_stream_runs_from_the_command_line_until_it_has_caught_up(spark, tmp_path):
+    folders = Shop(tmp_path).add_style(1, "SL").folders()
+    write_table(tmp_path / "inbox" / "0.parquet", "price_changes", [(1, "D", R, 1, 1, 1, "K")])
+    flags = ("--input", "--state", "--output", "--run-date", "--arrivals")
+    options = [f"{flag}={value}" for flag, value in zip(flags, (*folders, R, tmp_path / "inbox"))]
+    assert main(["stream", "latest-markdowns", *options]) == 0
+    stored = latest_markdowns(TableStore(spark, f"{folders[2]}/latest-markdowns"), R)
+    assert bag(stored) == bag([(1, 1, 1, R, "Y")])

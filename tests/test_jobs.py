@@ -6,7 +6,7 @@ import pytest
 
 from redtag.config import PlannerConfig, SplitLimits
 from redtag.errors import SchemaError, SettingsError, StateError, StepFailed
-from redtag.plans import audit, ingest, planning, upkeep, weekly
+from redtag.plans import audit, export, ingest, planning, upkeep, weekly
 from redtag.plans.run import PLAN_TABLES, Run
 from tests.shop import FAB_PLAN, SEA_PLAN, Shop
 from tests.support import R, bag, day, values
@@ -62,6 +62,18 @@ def test_a_plan_from_creation_to_erasure(spark, shop):
     assert sizes_after_upkeep(day(70)) == {}
 
 
+def test_jobs_run_by_hand_too_early_do_not_make_the_cycle_skip_its_exports(spark, shop):
+    plan_layout = [field for field in shop.setup["layout"] if field["file_name"] == "plans"]
+    wide = {"tab_name": export.WIDE_PLAN_FEED, "file_name": "wide"}
+    shop.setup["layout"] += [field | wide for field in plan_layout]
+    export.export_feed(shop.run(spark), export.MEMBER_FEED)
+    upkeep.mark_sent(shop.run(spark))
+
+    weekly.weekly_run(spark, *shop.folders(), R, PlannerConfig(extra_feeds=[export.WIDE_PLAN_FEED]))
+    assert len(shop.feed("members_20010604.txt")) == 2
+    assert shop.feed("wide_20010604.txt") == shop.feed("plans_20010604.txt") == [f"{FAB_PLAN}|1"]
+
+
 def test_slices_can_be_stopped_and_repeated_and_add_up_to_the_whole(spark, shop):
     shop.add_style(2, "SP").add_stock(2, (1,), [R]).add_style(3, "SL").add_stock(3, (1, 2), [R])
     shop.add_style(4, "SL").add_stock(4, (1,), [R])
