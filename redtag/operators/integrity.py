@@ -16,8 +16,8 @@ from redtag.functions.conditions import (
     NOT_WITHDRAWN,
     all_present,
 )
-from redtag.keys import GEO_PROD, PLAN
-from redtag.operators.joins import found_in
+from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
+from redtag.operators.joins import count_found, found_in
 
 # For each table, the columns that hold ids and the kind of master row that each must name.
 ID_COLUMNS = {
@@ -89,6 +89,20 @@ def double_planned_geo_prods(running: DataFrame) -> DataFrame:
     )
 
 
+def stale_holds(holds: DataFrame, standing_members: DataFrame, today: date) -> DataFrame:
+    """Each product in a store that has holds but no current one, with its standing members.
+
+    Such holds no longer keep stock out of new plans, but upkeep still withdraws it from them.
+    """
+    stale = (
+        holds.where(all_present(PRODUCT_IN_STORE))
+        .groupBy(*PRODUCT_IN_STORE)
+        .agg(F.count("*").alias("hold_cnt"), F.max("end_dt").alias("last_end_dt"))
+        .where(F.col("last_end_dt").isNull() | (F.col("last_end_dt") < today))
+    )
+    return count_found(stale, standing_members, PRODUCT_IN_STORE, "members_at_risk")
+
+
 def plan_state_findings(
     headers: DataFrame, members: DataFrame, store_groups: DataFrame
 ) -> DataFrame:

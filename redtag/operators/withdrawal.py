@@ -12,7 +12,7 @@ from redtag.operators.updates import withdraw_where
 from redtag.sources.scratch import materialize
 
 
-def _standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
+def standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
     """Members not yet withdrawn, in plans not yet complete. Only they trigger a withdrawal."""
     return found_in(members.where(NOT_WITHDRAWN), headers.where(NOT_COMPLETE), PLAN)
 
@@ -54,7 +54,7 @@ def withdraw_held_members(members: DataFrame, headers: DataFrame, holds: DataFra
 
     Once all are withdrawn nothing triggers, so the same removal isn't sent every week.
     """
-    triggers = _standing_members(found_in(members, holds, PRODUCT_IN_STORE), headers)
+    triggers = standing_members(found_in(members, holds, PRODUCT_IN_STORE), headers)
     flagged = flag_found(members, triggers, PRODUCT_IN_STORE, "_held")
     return withdraw_where(flagged, F.col("_held")).drop("_held")
 
@@ -67,7 +67,7 @@ def withdraw_excluded_members(
     A plan without one is left for `dead_plans`, which withdraws it as a whole.
     """
     listed = _planned_exclusions(members, excluded, snapshot)
-    triggers = _standing_members(listed, headers)
+    triggers = standing_members(listed, headers)
     leaving = found_in(listed.where("has_other_style"), triggers, ["style"])
     flagged = flag_found(members, leaving, (*PLAN, "style"), "_leaving")
     return withdraw_where(flagged, F.col("_leaving")).drop("_leaving")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redtag.operators import families, integrity, locations, markdowns
+from redtag.operators import families, integrity, locations, markdowns, withdrawal
 from redtag.operators.snapshots import ACCEPTED
 from redtag.plans import ingest
 from redtag.queries.context import DEFAULT_RUN_DATE, dry_run
@@ -47,6 +47,15 @@ def double_planned_geo_prods(
     return integrity.double_planned_geo_prods(running)
 
 
+def stale_holds(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The holds that have run out but were never lifted, and the members they would withdraw."""
+    inputs = Inputs(spark, input_dir)
+    standing = withdrawal.standing_members(inputs.members, inputs.headers)
+    return integrity.stale_holds(inputs.holds, standing, run_date)
+
+
 def overlapping_plan_families(spark: SparkSession, input_dir: str) -> DataFrame:
     """The families of plans that shared pairs link, and that must be reviewed together."""
     return families.overlapping_plan_families(Inputs(spark, input_dir).members)

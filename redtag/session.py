@@ -11,20 +11,13 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_RUNTIME_OPTIONS = {
-    # One plan, style or store can own a third of a table. Splitting its join partition is worth
-    # an extra shuffle, which Spark will not add unless told so.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The queries have many stages. Spark describes the whole plan anew after each of them, and
-    # recompiles a stage that it has seen before if only its number differs.
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.codegen.useIdInClassName": "false",
-}
+_FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-# A weekly run compiles several hundred stages and broadcasts many tiny tables, each of which
-# takes at least one memory page.
 _STARTUP_OPTIONS = {
+    # A weekly run has several hundred stages, many of them alike. Compile each only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Each of the many tiny broadcast tables takes at least one memory page.
     "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -42,10 +35,13 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Switch on what the operators count on, unless the session has chosen otherwise."""
-    for key, value in _RUNTIME_OPTIONS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Let Spark split every skewed join, unless the session has chosen otherwise.
+
+    One plan, style or store can own a third of a table. Splitting its join partition is worth an
+    extra shuffle, which Spark will not add unless told so.
+    """
+    if spark.conf.get(_FORCE_SKEW_SPLITS, None) is None:
+        spark.conf.set(_FORCE_SKEW_SPLITS, "true")
     return spark
 
 
