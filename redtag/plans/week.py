@@ -165,8 +165,7 @@ class PlanningWeek:
     @cached_property
     def products(self) -> DataFrame:
         """The classified products in their style's hierarchy, for kill prices and candidates."""
-        products = classification.with_style_hierarchy(self.chosen_classes, self.inputs.styles)
-        return materialize(products, "products")
+        return classification.with_style_hierarchy(self.chosen_classes, self.inputs.styles)
 
     # Eligibility
 
@@ -200,7 +199,7 @@ class PlanningWeek:
     @cached_property
     def priced_stock(self) -> DataFrame:
         """The new pairs' products in their stores, with prices, kill price and receipt days."""
-        self._keep_side_by_side("pairs", "final_discounts")
+        self._keep_side_by_side("pairs", "products")
         stock = eligibility.store_price_rollup(self.pairs)
         return eligibility.with_kill_price(stock, self.final_discounts)
 
