@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_MARKDOWN, NOT_WITHDRAWN
 from redtag.keys import PLAN, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE
-from redtag.operators.joins import lookup
+from redtag.operators.joins import found_in, lookup
 
 RECENT = timedelta(days=7)
 
@@ -50,6 +50,35 @@ def flag_recent_markdown(candidates: DataFrame, marked_down: DataFrame) -> DataF
     return candidates.join(marks, list(PRODUCT_IN_GROUP), "left").fillna("N", ["pcms_mkdn"])
 
 
+def _change_counts(price_changes: DataFrame, skus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The number of markdowns per set of days: of whole styles, and of products, in each store.
+
+    Keeping the two apart saves repeating a style's changes for each of its colours. A change that
+    names both a style and its SKU must count once, so the product takes back the style's count.
+    """
+    lines = price_changes.where(IS_MARKDOWN).select("sku", "store", "price_change", "active_date")
+    lines = lines.distinct()
+    days = F.sort_array(F.collect_set("active_date"))
+    change = ("style", "store", "price_change")
+    of_styles = lines.withColumnRenamed("sku", "style").groupBy(*change).agg(days.alias("days"))
+    of_products = (
+        lookup(lines, skus.selectExpr("item AS sku", *PRODUCT), ["sku"], "inner")
+        .groupBy(*change, "colour")
+        .agg(days.alias("sku_days"))
+        .transform(lookup, of_styles, change)
+        .selectExpr(
+            *PRODUCT_IN_STORE,
+            """stack(2, coalesce(sort_array(array_union(sku_days, days)), sku_days), 1, days, -1)
+               AS (days, changes)""",
+        )
+        .where("days IS NOT NULL")
+    )
+    return (
+        of_styles.groupBy("style", "store", "days").agg(F.count("*").alias("change_cnt")),
+        of_products.groupBy(*PRODUCT_IN_STORE, "days").agg(F.sum("changes").alias("change_cnt")),
+    )
+
+
 def markdowns_during_plans(
     price_changes: DataFrame, skus: DataFrame, members: DataFrame, headers: DataFrame
 ) -> DataFrame:
@@ -59,14 +88,7 @@ def markdowns_during_plans(
     members, so a product with many changes and many plans doesn't pair them all. The lists hold
     distinct days, so the calendar bounds them.
     """
-    lines = price_changes.where(IS_MARKDOWN).select("sku", "store", "price_change", "active_date")
-    changes = (
-        with_products(lines.distinct(), skus)
-        .groupBy(*PRODUCT_IN_STORE, "price_change")
-        .agg(F.expr("sort_array(collect_set(active_date)) AS days"))
-        .groupBy(*PRODUCT_IN_STORE, "days")
-        .agg(F.count("*").alias("change_cnt"))
-    )
+    of_styles, of_products = _change_counts(price_changes, skus)
     spans = (
         headers.groupBy(*PLAN, "start_dt")
         .agg(F.max("end_dt").alias("end_dt"))
@@ -74,7 +96,10 @@ def markdowns_during_plans(
         .agg(F.expr("collect_list(struct(start_dt, end_dt)) AS spans"))
     )
     planned = members.where(NOT_WITHDRAWN).select(*PLAN, *PRODUCT_IN_STORE).distinct()
-    changed = lookup(planned, changes, PRODUCT_IN_STORE, "inner")
+    planned = found_in(planned, skus, PRODUCT)
+    changed = lookup(planned, of_styles, ("style", "store"), "inner").unionByName(
+        lookup(planned, of_products, PRODUCT_IN_STORE, "inner")
+    )
     hit_days = "filter(days, day -> exists(spans, s -> day >= s.start_dt AND day <= s.end_dt))"
     return (
         lookup(changed, spans, PLAN, "inner")

@@ -70,6 +70,19 @@ def test_a_price_change_hits_a_plan_once_however_many_days_and_headers(spark):
     assert bag(hits) == bag([("A", 1, 1, 1, 3, day(1), day(30))])
 
 
+def test_a_price_change_that_names_a_style_and_its_sku_counts_once(spark):
+    # Each change names style 1 and SKU 11; the plan covers the day of both, one or the other.
+    days = [(day(1), day(2)), (day(3), day(50)), (day(50), day(4))]
+    lines = [(no, sku, d) for no, pair in enumerate(days) for sku, d in zip((1, 11), pair)]
+    changes = table(spark, "price_changes", *((no, "D", d, 1, sku, 1, "K") for no, sku, d in lines))
+    headers = frame(spark, "mdo_plan_nm string, start_dt date, end_dt date", ("A", R, day(10)))
+    members = table(spark, "plan_members", *(("A", 1, 1, 1, colour, 1, 1) for colour in (1, 2, 3)))
+    skus = frame(spark, SKUS, (11, 1, 1), (12, 1, 2))
+    hits = markdowns.markdowns_during_plans(changes, skus, members, headers)
+    found = by_key(hits, "colour", "change_cnt", "last_active_date")
+    assert found == {1: (3, day(4)), 2: (2, day(3))}
+
+
 def test_stock_blocks_above_the_threshold_and_packs_are_not_added_up(spark):
     loose = [(1, "100"), (2, "50"), (2, "50.0001"), (5, "200"), (5, "-150")]
     packs = [(1, "60"), (2, "60"), (3, "60"), (3, "60")]
