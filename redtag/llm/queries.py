@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from redtag.llm.columns import in_fold
 from redtag.llm.decontamination import find_contamination
 from redtag.llm.language import identify_languages, train_language_classifier
+from redtag.llm.main_text import extract_main_text
 from redtag.llm.packing import pack_documents
+from redtag.llm.personal_data import find_personal_data
+from redtag.llm.personal_kinds import KINDS
 from redtag.llm.scoring import score_documents, train_language_model
 from redtag.llm.simhash import near_duplicate_groups
 from redtag.llm.substrings import remove_repeated_passages
@@ -30,6 +33,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the definite ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = (
+        f"bigint(size(filter(spans, s -> s.kind = '{kind.name}'))) AS n_{kind.name}"
+        for kind in KINDS
+        if kind.definite
+    )
+    return find_personal_data(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(spans, s -> s.definite)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash in hex, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -80,6 +102,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, and its length."""
+    articles = extract_main_text(read_table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document repeats from earlier ones, and a digest of the others."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
