@@ -193,7 +193,8 @@ def _entry_states(summaries: DataFrame) -> DataFrame:
 def _segments(turn: Column, state: Column, template: ChatTemplate) -> Column:
     """A turn's head, text and end. The role is percent-encoded, so that it can't forge markers."""
     trained = turn["role"].isin(list(template.trained_roles))
-    head = F.concat(F.lit(template.turn_start), F.url_encode(turn["role"]), F.lit(template.role_end))
+    role = F.url_encode(turn["role"])
+    head = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end))
     flagged = (
         (head, F.lit(False)),
         (template.escape(turn["text"]), trained),

@@ -51,7 +51,8 @@ def find_contamination(
     """
     spark = prepare(docs.sparkSession)
     item_seeds = per_value(partial(_item_seeds, window), _SEEDS, utf8())
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), item_seeds.alias("s"))
+    item_id = F.col("item_id").cast("string").alias("item_id")
+    items = benchmark.select(item_id, item_seeds.alias("s"))
     items = items.selectExpr(
         "item_id", f"least(s.n_words, {window}) AS needed", "inline_outer(s.seeds)"
     )

@@ -97,7 +97,8 @@ def _is_hidden(attributes: str) -> bool:
     lowered = attributes.lower()
     if "hidden" not in lowered and "none" not in lowered:
         return False
-    return "hidden" in _ATTRIBUTE_VALUE.sub(" ", lowered).split() or bool(_STYLED_AWAY.search(lowered))
+    names = _ATTRIBUTE_VALUE.sub(" ", lowered).split()
+    return "hidden" in names or bool(_STYLED_AWAY.search(lowered))
 
 
 @dataclass(slots=True)

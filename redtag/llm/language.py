@@ -139,7 +139,9 @@ def _gram_counts(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.
     return np.unique(np.concatenate(grams) >> 32 - settings.feature_bits, return_counts=True)
 
 
-def _tf_idf(text: str, idf: np.ndarray, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
+def _tf_idf(
+    text: str, idf: np.ndarray, settings: LanguageSettings
+) -> tuple[np.ndarray, np.ndarray]:
     features, counts = _gram_counts(text, settings)
     values = (1 + np.log(counts)) * idf.take(features)
     return features, values / np.sqrt(values @ values)
@@ -253,5 +255,6 @@ def _calibrate(examples: DataFrame, model: LanguageClassifier) -> float:
         return (1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1)
 
     each = per_value(losses, "array<double>", F.col("text"), F.col("label"))
-    totals = examples.select(F.posexplode_outer(each)).groupBy("pos").agg(F.sum("col").alias("loss"))
+    by_temperature = examples.select(F.posexplode_outer(each)).groupBy("pos")
+    totals = by_temperature.agg(F.sum("col").alias("loss"))
     return float(_TEMPERATURES[totals.orderBy("loss", "pos").first()["pos"]])

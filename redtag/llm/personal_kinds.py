@@ -26,16 +26,18 @@ def any_of(words: str) -> str:
 GIVEN_NAMES = any_of(
     "Ahmed Alice Amelia Ana Andreas Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine "
     "Charles Chloé Claire Daniel David Diego Elena Elizabeth Emily Emma Fatima Francisco François "
-    "George Hans Helen Isabel Jacques James Jane Javier Jean Jennifer Jessica John José Joseph Juan "
-    "Julia Jürgen Karen Katrin Klaus Laura Linda Lucía Luis Lukas Manuel Margaret Maria María Marie "
-    "Mary Matthew Michael Miguel Mohammed Monika Nathalie Nicolas Olivia Pablo Patricia Paul Pedro "
-    "Peter Petra Philippe Pierre Priya Richard Robert Sabine Sarah Sofia Sophie Stefan Steven Susan "
-    "Thomas Ursula Wei William Wolfgang Yuki"
+    "George Hans Helen Isabel Jacques James Jane Javier Jean Jennifer Jessica John José Joseph "
+    "Juan Julia Jürgen Karen Katrin Klaus Laura Linda Lucía Luis Lukas Manuel Margaret Maria "
+    "María Marie Mary Matthew Michael Miguel Mohammed Monika Nathalie Nicolas Olivia Pablo "
+    "Patricia Paul Pedro Peter Petra Philippe Pierre Priya Richard Robert Sabine Sarah Sofia "
+    "Sophie Stefan Steven Susan Thomas Ursula Wei William Wolfgang Yuki"
 )
 # Forms of address that precede a name.
 TITLES = any_of("Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora")
 # The last word of a street name.
-STREETS = any_of("Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Terrace Way")
+STREETS = any_of(
+    "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Terrace Way"
+)
 # Words that make a capitalized phrase the name of a thing.
 THINGS = any_of(
     "Airport Award Bank Center City Commons Company County Foundation Hospital Inc Institute "
@@ -47,7 +49,9 @@ IMPERSONAL_CUES = any_of(
     "release revision serial sha sha1 sha256 sku timestamp version"
 )
 # Units after a number that make it a quantity.
-UNITS = any_of("bytes dollars eur euros gb kg km mb miles people percent times tons units usd years")
+UNITS = any_of(
+    "bytes dollars eur euros gb kg km mb miles people percent times tons units usd years"
+)
 
 
 @dataclass(frozen=True)
@@ -113,6 +117,7 @@ def _shortly_after(words: str) -> str:
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_DATE = "[0-9]{4}(?:[./-][0-9]{2}){2}|(?:[0-9]{1,2}[./-]){2}[0-9]{4}"
 _NAME = r"\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?:\.| ?[\[(]dot[\])] ?)"
 _DOMAINS = r"\b" + any_of("com de edu es fr gov io net org uk") + r"\z"
@@ -171,7 +176,7 @@ KINDS = (
         "number",
         rf"(?=[0-9+(])(?<![\w.])(?:{_PERSONAL_NUMBER}|[0-9](?:[./-]?[0-9]){{6,}}+)(?!\w)",
         typical=rf"^{_PERSONAL_NUMBER}\z",
-        harmless=r"^(?:[0-9]+\.[0-9]+|[0-9]{4}(?:[./-][0-9]{2}){2}|(?:[0-9]{1,2}[./-]){2}[0-9]{4})\z",
+        harmless=rf"^(?:[0-9]+\.[0-9]+|{_DATE})\z",
         listed=_CARD_ISSUERS,
         cue=_shortly_after(f"{_CARD_WORDS} {_PHONE_WORDS} passport social_security ssn"),
         verify=lambda value: F.when(_is_card(value), True),

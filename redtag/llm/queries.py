@@ -61,7 +61,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     return with_checksums(pack_documents(read_table(spark, folder, "documents"))).drop("ids")
 
 

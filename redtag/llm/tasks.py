@@ -51,7 +51,7 @@ def per_value(function: Callable[..., Any], returns: str, *columns: Column) -> C
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds ``size`` bytes of text, plus one text at most."""
+    """Cut batches between rows, so that each holds at most ``size`` bytes and one more text."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         _, firsts = np.unique((lengths.cumsum() - lengths) // size, return_index=True)

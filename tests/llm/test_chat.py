@@ -47,7 +47,8 @@ def test_the_machine_judges_the_order_across_parts(spark, turns_per_part):
     parts = format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
     assert max(len(part.segments) for part in parts.collect()) == 3 * turns_per_part
     whole = whole_conversations(parts).withColumn("last", F.element_at("segments.state", -1))
-    assert by_key(whole, "conv_id", "valid", "complete", "last") == dict(enumerate(verdicts.values()))
+    found = by_key(whole, "conv_id", "valid", "complete", "last")
+    assert found == dict(enumerate(verdicts.values()))
 
 
 @pytest.mark.parametrize(

@@ -32,7 +32,9 @@ def page(layout, n):
         lines="<br>".join(lines),
         sections="".join(f"<section><p>{line}</p></section>" for line in lines),
         other=prose(-n - 7000, 12),
-        chatter="".join(f"<div><div>u{n}{i}</div><p>{prose(n * 9 + i + 5000, 40)}</div>" for i in (1, 2)),
+        chatter="".join(
+            f"<div><div>u{n}{i}</div><p>{prose(n * 9 + i + 5000, 40)}</div>" for i in (1, 2)
+        ),
         advert=f"Buy brand {n % 3}",
         optional="<div class=k9>We use biscuits</div>" * (n % 2),
     )
@@ -42,7 +44,8 @@ LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{other}</nav><main><article><header>"
     "<h1>{title}</h1></header>{body}<footer>{other}</footer></article>"
     "<section id=comments>{chatter}</section></main><aside>{other}</aside><form>{other}</form>",
-    "nameless boxes": "<div>Welcome to our site</div>{optional}<div><div><h1>{title}</h1>{body}</div>"
+    "nameless boxes": "<div>Welcome to our site</div>{optional}"
+    "<div><div><h1>{title}</h1>{body}</div>"
     "<div><h3>Readers</h3>{chatter}</div></div><div>All rights {other}</div>",
     "template inside the article": "<article><h1>{title}</h1><div class=x1>{advert}</div>{body}"
     "<p>Tell your friends about us</p></article>",
@@ -68,7 +71,10 @@ def test_a_host_may_have_several_layouts():
 
 
 def test_nodes_stay_aligned_when_a_sibling_is_missing():
-    sources = ["<div><h2>x</h2></div><div><p>a</div><div><ul><li>b</div>", "<div><p>c</div><div><ul><li>d"]
+    sources = [
+        "<div><h2>x</h2></div><div><p>a</div><div><ul><li>b</div>",
+        "<div><p>c</div><div><ul><li>d",
+    ]
     pages = [parse_page(source) for source in sources]
     slots = Alignment(pages).slot
     slot = {node.text: slots[node] for each in pages for node in each.walk()}

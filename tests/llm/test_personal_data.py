@@ -55,7 +55,7 @@ HARMLESS = [
 
 def test_definite_spans_equal_the_plain_rules(spark, tmp_path):
     chance = random.Random(6)
-    parts = [*"@@..  --+_(\n😀é", "a", "b.c", "0", "17", "255", "256", "007", "1.2.", "+49 30 ", "4242"]
+    parts = [*"@@..  --+_(\n😀éa0", "b.c", "17", "255", "256", "007", "1.2.", "+49 30 ", "4242"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 60))) for _ in range(3000)]
     texts += [*ODD_TEXTS, *MASKED, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "4242-" * 4]
     rows = [*enumerate(texts), (None, "a@b.c"), (None, "a@b.c")]
