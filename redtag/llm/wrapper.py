@@ -23,6 +23,13 @@ _FURNITURE_NAMES = _COMMENT_NAMES | set(
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
+# Headings that announce the same for the box that they open.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader\S* |user )?(?:comments?|replies|responses)\W*\d*\W*"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement|share this.*",
+    re.IGNORECASE,
+)
+
 _NEARLY_ALL = 0.9
 _SURE_PAGES = 4
 _CONSTANT_WEIGHT = 0.05
@@ -46,6 +53,12 @@ def _has(node: Node, tags: frozenset[str] | set[str]) -> bool:
     return any(each.tag in tags for each in node.walk())
 
 
+def _opens_as_furniture(node: Node) -> bool:
+    first = node.children[0]
+    is_heading = first.tag in ("h2", "h3", "h4", "h5", "h6")
+    return is_heading and bool(_FURNITURE_HEADING.fullmatch(first.children[0].text))
+
+
 def _is_furniture(node: Node, in_main: bool, page_chars: int) -> bool:
     """Whether a node's own markup rules it out, which matters where it varies between pages."""
     if node.tag in _FURNITURE_TAGS:
@@ -54,7 +67,7 @@ def _is_furniture(node: Node, in_main: bool, page_chars: int) -> bool:
         suspect = not (in_main or node.names & _ARTICLE_NAMES)
     else:
         telling = _COMMENT_NAMES if node.tag in _MAIN_TAGS else _FURNITURE_NAMES
-        suspect = node.tag == "form" or bool(node.names & telling)
+        suspect = node.tag == "form" or node.names & telling or _opens_as_furniture(node)
     if suspect:
         wraps_page = node.tag != "header" and 2 * _chars(_runs(node)) > page_chars
         return not (wraps_page and _has(node, {"h1", "main"}) and _has(node, {"p"}))

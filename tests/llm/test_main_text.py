@@ -48,7 +48,7 @@ LAYOUTS = {
     "<div><div><h1>{title}</h1>{body}</div>"
     "<div><h3>Readers</h3>{chatter}</div></div><div>All rights {other}</div>",
     "template inside the article": "<article><h1>{title}</h1><div class=x1>{advert}</div>{body}"
-    "<p>Tell your friends about us</p></article>",
+    "<p>Tell your friends about us</p><div><h3>2 Comments</h3>{chatter}</div></article>",
     "flat": "<p class=a>Our site, since long ago</p><h1>{title}</h1>{body}<ul><li><a href=/>{other}"
     "</a></ul><p class=b>Imprint</p>",
     "table": "<table><tr><td>Banner of the site<tr><td><a href=/>{other}</a><td><b>{title}</b><br>"
