@@ -45,11 +45,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from uuid import uuid4
-
 from pyspark.sql import SparkSession
 
 # Up to this size on disk, a lookup table is handled by one task and broadcast to the others.
@@ -26,6 +22,10 @@ class Files:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, for use outside Hadoop."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
@@ -55,25 +55,16 @@ class Files:
         finally:
             stream.close()
 
-    def rename(self, source: str, target: str, *, replace: bool = False) -> None:
-        """Give a finished file its final name. Fails if the name is taken, unless ``replace``."""
-        if not self.exists(target):
-            if not self._fs.rename(self._path(source), self._path(target)):
-                raise OSError(f"could not rename {source} to {target}")
-        elif replace:
-            self._rename_over(source, target)
-        else:
-            raise FileExistsError(target)
+    def rename(self, source: str, target: str) -> None:
+        """Give a finished file or folder its final name. Fails if that is known to be taken.
 
-    @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """Make a new, uniquely named folder for unfinished files, and remove it afterwards."""
-        staging = f"{parent}/_staging-{uuid4().hex}"
-        self.make_folder(staging)
-        try:
-            yield staging
-        finally:
-            self._fs.delete(self._path(staging), True)
+        Should another process take the name at the last moment, a folder ends up inside the other's
+        rather than replacing it.
+        """
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     def make_temporary_folder(self, folder: str) -> None:
         """Create a folder that must be new, and have it removed when the application ends."""
@@ -82,15 +73,5 @@ class Files:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
 
-    def _rename_over(self, source: str, target: str) -> None:
-        """Replace a file in one step, which only Hadoop's FileContext can do."""
-        modes = self._java_class("org.apache.hadoop.fs.Options$Rename")
-        options = self._gateway.new_array(modes, 1)
-        options[0] = modes.OVERWRITE
-        context = self._java_class("org.apache.hadoop.fs.FileContext").getFileContext(
-            self._fs.getUri(), self._conf
-        )
-        context.rename(self._path(source), self._path(target), options)
-
     def _java_class(self, name: str):
         return getattr(self._gateway.jvm, name)

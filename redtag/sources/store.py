@@ -4,8 +4,9 @@ Parquet can't be updated in place, and a plan's header must never be visible wit
 So every write goes to a new folder, and a small numbered JSON file then names the folders that
 are current::
 
-    <root>/_versions/00000007.json
+    <root>/_versions/00000007/version.json
     <root>/members/<unique id>/*.parquet
+    <root>/feeds/<unique id>/*.txt
 
 A table consists of named parts, such as one snapshot date or one week's new plans, so that a job
 can add or redo its own share without rewriting the rest. Nothing here deletes data.
@@ -17,8 +18,9 @@ import copy
 import json
 import logging
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ WriteListener = Callable[[str, str], None]
 
 PART = "part"
 
+_MANIFEST = "version.json"
+_NO_TABLE = {"parts": {}}
+
 _publishing = threading.Lock()
 
 
@@ -60,6 +65,11 @@ class Version:
         """The id of the last micro-batch that each stream has merged."""
         return self.manifest["batches"]
 
+    @property
+    def feeds(self) -> dict[str, str]:
+        """The folder of the files that each export step last wrote."""
+        return {step: f"{self.root}/{folder}" for step, folder in self.manifest["feeds"].items()}
+
     def has(self, table: str) -> bool:
         """Whether a table exists, even if it is empty."""
         return table in self.manifest["tables"]
@@ -91,42 +101,61 @@ class Draft(Version):
         self._step = step
         self._files = files
         self._on_write = on_write
-        self._consulted: set[str] = set()
-
-    def parts(self, table: str) -> dict[str, str]:
-        self._consulted.add(table)
-        return super().parts(table)
+        self._used_parts: defaultdict[str, set[str]] = defaultdict(set)
+        self._used_whole: set[str] = set()
 
     def has(self, table: str) -> bool:
-        self._consulted.add(table)
+        if not super().has(table):
+            self._used_whole.add(table)
         return super().has(table)
 
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        if parts is None:
+            self._used_whole.add(table)
+        else:
+            self._used_parts[table].update(parts := list(parts))
+        return super().read(table, parts)
+
     def applied_to(self, latest: Version) -> dict:
         """The manifest that follows ``latest``, with this draft's changes.
 
-        Raises `StateError` if a table that the draft read or wrote has changed since it began.
+        Raises `StateError` if a table or part that the draft used has changed since it began.
         """
         before, merged = self.base.manifest, copy.deepcopy(latest.manifest)
-        for table in sorted(self._consulted):
-            if merged["tables"].get(table) != before["tables"].get(table):
+        for table in sorted(self._used_whole | self._used_parts.keys()):
+            old, theirs, ours = (
+                manifest["tables"].get(table, _NO_TABLE)
+                for manifest in (before, merged, self.manifest)
+            )
+            clashes = old.get("edition") != theirs.get("edition") or any(
+                theirs["parts"].get(part) not in (old["parts"].get(part), ours["parts"].get(part))
+                for part in self._used_parts[table]
+            )
+            if clashes or (table in self._used_whole and theirs != old):
                 raise StateError(f"another job changed {table} during {self._step}; run it again")
-        for section in ("tables", "steps", "batches"):
-            old, new = before[section], self.manifest[section]
-            merged[section].update({key: new[key] for key in new if new[key] != old.get(key)})
-            for key in old.keys() - new.keys():
-                merged[section].pop(key, None)
+            if ours != old:
+                parts = _with_changes(theirs["parts"], old["parts"], ours["parts"])
+                merged["tables"][table] = ours | {"parts": parts}
+        for section in ("steps", "batches", "feeds"):
+            old, ours = before[section], self.manifest[section]
+            merged[section] = _with_changes(merged[section], old, ours)
         merged["steps"][self._step] = merged["number"] = latest.manifest["number"] + 1
         return merged
 
     def replace(self, table: str, rows: DataFrame, part: str = "all") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.forget(table, self.parts(table))
+        self._begin_edition(table)
         return self.put(table, rows, part)
 
+    def replace_parts(self, table: str, rows: DataFrame, keep: Iterable[str] = ()) -> None:
+        """Make the table consist of the parts to ``keep`` and of ``rows``, as in `put_parts`."""
+        self._begin_edition(table, keep)
+        self.put_parts(table, rows)
+
     def put(self, table: str, rows: DataFrame, part: str) -> DataFrame:
         """Add one part, or replace it if it exists, and return its rows as written."""
-        folder = f"{table}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        folder = self.new_folder(table)
+        rows.write.parquet(folder)
         self._record(table, rows.schema, {part: folder})
         return self.read(table, [part])
 
@@ -135,38 +164,65 @@ class Draft(Version):
 
         The column isn't stored, and its values must be fit for folder names.
         """
-        folder, prefix = f"{table}/{uuid4().hex}", f"{PART}="
-        rows.write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        folder = self.new_folder(table)
+        rows.write.partitionBy(PART).parquet(folder)
+        return self.adopt_parts(table, rows.drop(PART).schema, folder)
+
+    def new_folder(self, purpose: str) -> str:
+        """An unused path in the store."""
+        return f"{self.root}/{purpose}/{uuid4().hex}"
+
+    def adopt_parts(self, table: str, schema: StructType, folder: str) -> list[str]:
+        """Like `put_parts`, for rows that were written by `PART` at or below a `new_folder`."""
+        prefix = f"{PART}="
         written = {
             name.removeprefix(prefix): f"{folder}/{name}"
-            for name in self._files.names(f"{self.root}/{folder}")
+            for name in self._files.names(folder)
             if name.startswith(prefix)
         }
-        self._record(table, rows.drop(PART).schema, written)
+        self._record(table, schema, written)
         return list(written)
 
+    def new_feed_folder(self) -> str:
+        """An unused path for this step's feed files, which supersede those of earlier attempts."""
+        self.manifest["feeds"][self._step] = f"feeds/{uuid4().hex}"
+        return self.feeds[self._step]
+
     def clear(self, table: str, schema: StructType) -> None:
         """Make a table empty, creating it if need be."""
-        self.forget(table, self.parts(table))
+        self._begin_edition(table)
         self._record(table, schema, {})
 
     def forget(self, table: str, parts: Iterable[str]) -> None:
         """Leave parts out of this version. Their files stay for the versions before it."""
         for part in self.parts(table).keys() & set(parts):
+            self._used_parts[table].add(part)
             del self.manifest["tables"][table]["parts"][part]
 
+    def _begin_edition(self, table: str, keep: Iterable[str] = ()) -> None:
+        """Start the table afresh, which no job that is using any part of it may overlook."""
+        self._used_whole.add(table)
+        self.forget(table, self.parts(table).keys() - set(keep))
+        self.manifest["tables"].setdefault(table, {"parts": {}})["edition"] = uuid4().hex
+
     def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
-        self._consulted.add(table)
+        self._used_parts[table].update(parts)
         entry = self.manifest["tables"].setdefault(table, {"parts": {}})
         entry["schema"] = schema.toNullable().jsonValue()
-        entry["parts"].update(parts)
+        entry["parts"] |= {part: path.removeprefix(f"{self.root}/") for part, path in parts.items()}
         log.info("%s wrote %s", self._step, table)
         if self._on_write:
             self._on_write(self._step, table)
 
 
+def _with_changes(target: dict, old: dict, new: dict) -> dict:
+    """``target`` with whatever was added, changed or removed on the way from ``old`` to ``new``."""
+    kept = {key: value for key, value in target.items() if key in new or key not in old}
+    return kept | {key: value for key, value in new.items() if value != old.get(key)}
+
+
 class TableStore:
-    """A folder of versioned tables. Jobs that touch different tables can run side by side.
+    """A folder of versioned tables. Jobs that touch different parts can run side by side.
 
     ``on_write(step, table)`` is called after each write, before the step is published.
     """
@@ -184,7 +240,7 @@ class TableStore:
         number = self._latest_number()
         if number:
             return self._load(number)
-        empty = {"number": 0, "steps": {}, "batches": {}, "tables": {}}
+        empty = {"number": 0, "steps": {}, "batches": {}, "feeds": {}, "tables": {}}
         return Version(self.spark, self.root, empty)
 
     def read(self, table: str) -> DataFrame:
@@ -204,10 +260,8 @@ class TableStore:
         draft = Draft(self.current(), step, self._files, self._on_write)
         yield draft
         with _publishing:
-            manifest = draft.applied_to(self.current())
-            pending = f"{self._versions}/{uuid4().hex}.pending"
-            self._files.create_text(pending, json.dumps(manifest))
-            self._files.rename(pending, self._manifest_path(manifest["number"]))
+            while not self._claim(draft.applied_to(self.current())):
+                log.info("another application published before %s; trying again", step)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the latest versions needs, for a housekeeping job.
@@ -215,32 +269,44 @@ class TableStore:
         Only meaningful while no job is writing, since its drafts look unused too.
         """
         numbers = range(1, self._latest_number() + 1)[-max(keep_versions, 1) :]
-        versions = [self._load(number) for number in numbers]
-        unused = []
-        for table in self.current().tables:
-            prefix = f"{self.root}/{table}/"
-            used = {
-                folder.removeprefix(prefix).partition("/")[0]
-                for version in versions
-                for folder in version.parts(table).values()
-            }
-            unused += [prefix + name for name in self._files.names(prefix) if name not in used]
-        return unused
+        used = set()
+        for version in map(self._load, numbers):
+            for named in (version.feeds, *map(version.parts, version.tables)):
+                paths = (path.removeprefix(f"{self.root}/") for path in named.values())
+                used.update(tuple(path.split("/")[:2]) for path in paths)
+        return [
+            f"{self.root}/{purpose}/{name}"
+            for purpose in sorted({*self.current().tables, *(purpose for purpose, _ in used)})
+            for name in self._files.names(f"{self.root}/{purpose}")
+            if (purpose, name) not in used
+        ]
 
     def _latest_number(self) -> int:
         """Lists the folder once; later calls only look for versions beyond the last one seen."""
         number = self._seen_number
         if number is None:
             names = self._files.names(self._versions)
-            stems = (name.removesuffix(".json") for name in names if name.endswith(".json"))
-            number = max(map(int, stems), default=0)
+            number = max(map(int, filter(str.isdigit, names)), default=0)
         while self._files.exists(self._manifest_path(number + 1)):
             number += 1
         self._seen_number = number
         return number
 
+    def _claim(self, manifest: dict) -> bool:
+        """Try to make a manifest the next version; false if another application was faster.
+
+        Renaming a file would silently replace the other's on some file systems. Renaming a folder
+        never replaces one that has content.
+        """
+        number, claim = manifest["number"], uuid4().hex
+        pending = f"{self._versions}/{claim}.pending"
+        self._files.create_text(f"{pending}/{_MANIFEST}", json.dumps(manifest | {"claim": claim}))
+        with suppress(FileExistsError):
+            self._files.rename(pending, f"{self._versions}/{number:08d}")
+        return self._load(number).manifest["claim"] == claim
+
     def _manifest_path(self, number: int) -> str:
-        return f"{self._versions}/{number:08d}.json"
+        return f"{self._versions}/{number:08d}/{_MANIFEST}"
 
     def _load(self, number: int) -> Version:
         manifest = json.loads(self._files.read_text(self._manifest_path(number)))

@@ -4,7 +4,7 @@ import pytest
 
 from redtag.errors import SettingsError, StateError
 from redtag.sources.scratch import materialize, scratch_folder
-from redtag.sources.store import TableStore
+from redtag.sources.store import Draft, TableStore
 from tests.support import values
 
 
@@ -56,6 +56,37 @@ def test_writers_of_different_tables_both_publish_unless_one_read_the_others(spa
             fast.replace("numbers", spark.range(4))
 
 
+def test_writers_of_different_parts_both_publish_unless_the_table_was_replaced(spark, store):
+    with store.publish("slow") as slow:
+        slow.put("numbers", slow.read("numbers", ["low"]), "copy")
+        with store.publish("fast") as fast:
+            fast.put("numbers", spark.range(7, 8), "high")
+    assert values(store.read("numbers"), "id") == [0, 0, 1, 1, 7]
+
+    for overtake in (Draft.put, Draft.replace):
+        with pytest.raises(StateError, match="changed numbers"), store.publish("slow") as slow:
+            slow.put("numbers", spark.range(1), "high" if overtake is Draft.put else "new")
+            with store.publish("fast") as fast:
+                overtake(fast, "numbers", spark.range(2), "high")
+
+
+def test_a_version_number_taken_at_the_last_moment_loses_no_commit(spark, store, monkeypatch):
+    rival = TableStore(spark, store.root)
+    rivals_manifest = rival.current().manifest | {"number": 2, "steps": {"first": 1, "rival": 2}}
+    exists = store._files.exists
+
+    def overtaken_after_looking(path):
+        found = exists(path)
+        if path.endswith("00000002"):
+            assert rival._claim(rivals_manifest)
+        return found
+
+    monkeypatch.setattr(store._files, "exists", overtaken_after_looking)
+    with store.publish("second") as draft:
+        draft.forget("numbers", ["low"])
+    assert store.current().steps == {"first": 1, "rival": 2, "second": 3}
+
+
 def test_unknown_tables_and_steps_are_errors(store):
     with pytest.raises(StateError):
         store.read("others")
