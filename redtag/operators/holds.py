@@ -19,21 +19,23 @@ def status_score() -> Column:
     return F.expr("CASE status WHEN 'ACTIVE' THEN 1L WHEN 'CLEARANCE' THEN 2L ELSE 0L END")
 
 
-def score_drops(scores: DataFrame, day: date) -> DataFrame:
+def score_drops(scores: DataFrame, day: date | Column) -> DataFrame:
     """The pairs whose total score on a day is below that of a week earlier.
 
     ``scores`` has any number of rows per snapshot_dt and pair. One aggregation over both weeks
     replaces an outer join of two snapshots, and lets null ids equal each other.
     """
 
-    def total(snapshot_dt: date) -> Column:
+    def total(snapshot_dt: Column) -> Column:
         return F.sum(F.when(F.col("snapshot_dt") == snapshot_dt, F.col("score")).otherwise(0))
 
+    today = F.lit(day)
+    week_ago = F.date_sub(today, WEEK.days)
     return (
         scores.groupBy(*PAIR)
-        .agg(total(day - WEEK).alias("old_status"), total(day).alias("new_status"))
+        .agg(total(week_ago).alias("old_status"), total(today).alias("new_status"))
         .where("new_status < old_status")
-        .select(F.lit(day).alias("snapshot_dt"), "*")
+        .select(today.alias("snapshot_dt"), "*")
     )
 
 

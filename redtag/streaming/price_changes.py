@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from redtag.functions.conditions import IS_MARKDOWN, all_present
 from redtag.keys import PRODUCT_IN_GROUP
 from redtag.operators.markdowns import RECENT, with_products
+from redtag.session import in_parallel
 from redtag.sources.store import Draft, TableStore
 from redtag.streaming.runner import start_merging
-from redtag.streaming.tables import UpsertTable, WeeklyTable
+from redtag.streaming.tables import DEFAULT_BUCKETS, UpsertTable, WeeklyTable
 
-_LATEST = "latest_markdowns"
+_LATEST, _UPCOMING, _LAST_BATCH = "latest_markdowns", "upcoming_markdowns", "last_batch_markdowns"
 _LINE = ("bow_date", "store", "price_susp_detail_id", "active_date")
 _LINES = WeeklyTable("markdown_lines", "bow_date")
 _COUNTS = WeeklyTable("weekly_markdown_counts", "bow_date")
 
 
-def _latest_days(rows: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
-    """Per key, the latest active_date so far and each one still to come."""
-    upcoming = F.when(F.col("active_date") > today, F.col("active_date")).alias("upcoming")
-    latest = F.max("active_date").alias("active_date")
-    return rows.groupBy(*keys, upcoming).agg(latest).drop("upcoming")
+def _latest_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PRODUCT_IN_GROUP).agg(F.max("active_date").alias("active_date"))
 
 
 def track_latest_markdowns(
@@ -37,17 +33,31 @@ def track_latest_markdowns(
     store: TableStore,
     today: date,
     interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep each product's latest markdown per cluster group current.
 
-    Markdowns dated after ``today`` are stored too, and count once their day has come.
+    Markdowns dated after ``today`` wait in a table of their own, and count once their day has come.
     """
     coloured_skus = skus.where("colour IS NOT NULL")
-    table = UpsertTable(_LATEST, partial(_latest_days, keys=PRODUCT_IN_GROUP, today=today))
+    latest = UpsertTable(_LATEST, PRODUCT_IN_GROUP, _latest_day, buckets)
+    is_upcoming = F.col("active_date") > today
 
     def merge(draft: Draft, lines: DataFrame) -> None:
-        days = _latest_days(lines.join(store_groups, "store"), ("sku", "cluster_group_id"), today)
-        table.upsert(draft, with_products(days, coloured_skus))
+        days = (
+            lines.join(store_groups, "store")
+            .groupBy("sku", "cluster_group_id", F.when(is_upcoming, F.col("active_date")))
+            .agg(F.max("active_date").alias("active_date"))
+        )
+        days = with_products(days, coloured_skus).select(*PRODUCT_IN_GROUP, "active_date")
+        if draft.has(_UPCOMING):
+            days = days.unionByName(draft.read(_UPCOMING))
+        days = draft.replace(_LAST_BATCH, days)
+        in_parallel(
+            draft.spark,
+            lambda: latest.upsert(draft, days.where(~is_upcoming)),
+            lambda: draft.replace(_UPCOMING, days.where(is_upcoming).distinct()),
+        )
 
     lines = price_changes.where(f"{IS_MARKDOWN} AND active_date IS NOT NULL")
     lines = lines.select("sku", "store", "active_date")
@@ -57,16 +67,17 @@ def track_latest_markdowns(
 def latest_markdowns(store: TableStore, today: date) -> DataFrame:
     """Each product's last_active_date per cluster group, with pcms_mkdn 'Y' if it is recent.
 
-    ``today`` must not lie before the day that the stream was last given.
+    ``today`` must not lie before the day that the stream was last given. If it is later, the
+    markdowns that have taken effect since are included.
     """
-    is_recent = F.col("last_active_date") >= today - RECENT
-    return (
-        store.read(_LATEST)
-        .where(F.col("active_date") <= today)
-        .groupBy(*PRODUCT_IN_GROUP)
-        .agg(F.max("active_date").alias("last_active_date"))
-        .withColumn("pcms_mkdn", F.when(is_recent, "Y").otherwise("N"))
-    )
+    version = store.current()
+    latest = version.read(_LATEST)
+    due = version.read(_UPCOMING).where(F.col("active_date") <= today)
+    if not due.isEmpty():
+        latest = _latest_day(latest.unionByName(due))
+    is_recent = F.col("active_date") >= today - RECENT
+    flagged = latest.withColumn("pcms_mkdn", F.when(is_recent, "Y").otherwise("N"))
+    return flagged.withColumnRenamed("active_date", "last_active_date")
 
 
 def _first_arrivals(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from redtag.operators.joins import lookup
 from redtag.sources import schemas
 from redtag.sources.store import Draft, TableStore
 from redtag.streaming.runner import start_merging
-from redtag.streaming.tables import UpsertTable, WeeklyTable
+from redtag.streaming.tables import DEFAULT_BUCKETS, UpsertTable, WeeklyTable
 
 # The columns of a pair's last known state, in the order in which they decide between two rows.
 _STATE = ("snapshot_dt", "last_received", "unit_retail", "status")
@@ -30,24 +29,28 @@ def _latest_states(rows: DataFrame) -> DataFrame:
     )
 
 
-_LAST_KNOWN = UpsertTable("last_known_pairs", _latest_states)
+_LAST_KNOWN = "last_known_pairs"
 _SCORES = WeeklyTable("status_scores", "snapshot_dt")
 _FINDINGS = WeeklyTable("status_regressions", "snapshot_dt")
 
 
 def track_last_known_pairs(
-    snapshots: DataFrame, store: TableStore, interval: str | None = None
+    snapshots: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep the last known state of every pair current. A late row never replaces a newer one."""
     rows = snapshots.where(all_present(GEO_PROD)).selectExpr(
         *GEO_PROD, *_STATE, "snapshot_dt AS first_seen_dt"
     )
-    return start_merging(rows, store, _LAST_KNOWN.name, _LAST_KNOWN.upsert, interval)
+    table = UpsertTable(_LAST_KNOWN, GEO_PROD, _latest_states, buckets)
+    return start_merging(rows, store, _LAST_KNOWN, table.upsert, interval)
 
 
 def last_known_pairs(store: TableStore) -> DataFrame:
     """One row per pair ever seen: its latest state, and the date on which it first appeared."""
-    return _LAST_KNOWN.read(store.current()).select(
+    return store.read(_LAST_KNOWN).select(
         *GEO_PROD, "snapshot_dt", "status", "unit_retail", "last_received", "first_seen_dt"
     )
 
@@ -56,17 +59,18 @@ def _merge_scores(draft: Draft, batch: DataFrame) -> None:
     known_before = _SCORES.weeks(draft)
     touched = _SCORES.append(draft, batch)
     known = known_before | touched
-    days = sorted(day for day in known if day - WEEK in known and touched & {day, day - WEEK})
+    week = WEEK.days
+    days = sorted(day for day in known if day - week in known and touched & {day, day - week})
 
-    def findings_of(day: date) -> DataFrame:
-        compared = {day - WEEK, day}
+    def findings_of(day: int) -> DataFrame:
+        compared, dated = {day - week, day}, F.date_from_unix_date(F.lit(day))
         scores = _SCORES.read(draft, compared).where("score > 0")
         if not compared <= known_before:
-            return score_drops(scores, day)
-        changed = batch.where(F.col("snapshot_dt").isin(compared)).select(*PAIR).distinct()
+            return score_drops(scores, dated)
+        changed = batch.where(F.unix_date("snapshot_dt").isin(compared)).select(*PAIR).distinct()
         unchanged = lookup(_FINDINGS.read(draft, [day]), changed, PAIR, "anti", nulls_alike=True)
         return unchanged.unionByName(
-            score_drops(lookup(scores, changed, PAIR, "semi", nulls_alike=True), day)
+            score_drops(lookup(scores, changed, PAIR, "semi", nulls_alike=True), dated)
         )
 
     if not draft.has(_FINDINGS.name):

@@ -1,64 +1,57 @@
-"""Two ways to fold a micro-batch into a large table without rewriting all of it."""
+"""Two ways to fold a micro-batch into a large table while rewriting only what it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redtag.sources.files import Files
+from redtag.errors import StateError
 from redtag.sources.store import PART, Draft, Version
 
-_BASE = "base"
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, where ``merge`` reduces any rows of a key to that row.
 
-    A batch is stored as a part of its own, which readers merge in. Once those parts outweigh half
-    the table, or get too many, the next batch merges everything into one part again. So the cost
-    of an upsert follows the size of the batch rather than that of the table.
+    It is stored in a fixed number of hash buckets of the key. Every upsert merges and rewrites the
+    buckets that it has rows for, so the stored table never holds an outdated row.
     """
 
     name: str
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    max_pending_parts: int = 32
+    buckets: int = DEFAULT_BUCKETS
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Merge rows into the table."""
-        if not draft.has(self.name):
-            draft.replace(self.name, self.merge(rows), _BASE)
-        elif self._is_due_for_merging(draft):
-            draft.replace(self.name, self.merge(draft.read(self.name).unionByName(rows)), _BASE)
-        else:
-            draft.put(self.name, self.merge(rows), uuid4().hex)
-
-    def read(self, version: Version) -> DataFrame:
-        """The table with all upserts applied."""
-        rows = version.read(self.name)
-        return self.merge(rows) if len(version.parts(self.name)) > 1 else rows
-
-    def _is_due_for_merging(self, version: Version) -> bool:
-        files, pending = Files(version.spark, version.root), version.parts(self.name)
-        base_size = files.size(pending.pop(_BASE))
-        pending_size = sum(map(files.size, pending.values()))
-        return len(pending) >= self.max_pending_parts or 2 * pending_size > base_size
+        """Merge rows, which are read twice, into the table."""
+        suffix = f"_of_{self.buckets}"
+        if not all(part.endswith(suffix) for part in draft.parts(self.name)):
+            raise StateError(f"{self.name} isn't stored in {self.buckets} buckets")
+        bucket = F.concat(F.pmod(F.hash(*self.keys), F.lit(self.buckets)), F.lit(suffix))
+        if draft.has(self.name):
+            touched = [part for (part,) in rows.select(bucket).distinct().collect()]
+            rows = draft.read(self.name, touched).unionByName(rows)
+        draft.put_parts(self.name, self.merge(rows).withColumn(PART, bucket))
 
 
 @dataclass(frozen=True)
 class WeeklyTable:
-    """A table kept in parts by the date in ``column``, so that a batch touches only its weeks."""
+    """A table kept in parts by the date in ``column``, so that a batch touches only its weeks.
+
+    Weeks are known by their day number since 1970, as Spark has dates that Python lacks.
+    """
 
     name: str
     column: str
     max_parts_per_week: int = 64
 
-    def append(self, draft: Draft, rows: DataFrame) -> set[date]:
+    def append(self, draft: Draft, rows: DataFrame) -> set[int]:
         """Add rows, and return the weeks that got some. A week with too many parts is rewritten."""
         touched = self._write(draft, rows)
         crowded = [w for w in touched if len(self._parts_of(draft, [w])) > self.max_parts_per_week]
@@ -66,26 +59,26 @@ class WeeklyTable:
             self.replace_weeks(draft, crowded, self.read(draft, crowded))
         return touched
 
-    def replace_weeks(self, draft: Draft, weeks: Collection[date], rows: DataFrame) -> None:
+    def replace_weeks(self, draft: Draft, weeks: Collection[int], rows: DataFrame) -> None:
         """Replace these weeks by the rows. A week without rows ends up empty."""
         draft.forget(self.name, self._parts_of(draft, weeks))
         self._write(draft, rows)
 
-    def weeks(self, version: Version) -> set[date]:
+    def weeks(self, version: Version) -> set[int]:
         """The weeks that have rows."""
         return {_week_of(part) for part in version.parts(self.name)}
 
-    def read(self, version: Version, weeks: Collection[date] | None = None) -> DataFrame:
+    def read(self, version: Version, weeks: Collection[int] | None = None) -> DataFrame:
         """The rows of some weeks, or of all."""
         return version.read(self.name, None if weeks is None else self._parts_of(version, weeks))
 
-    def _write(self, draft: Draft, rows: DataFrame) -> set[date]:
-        part = F.concat_ws("_", self.column, F.lit(uuid4().hex))
+    def _write(self, draft: Draft, rows: DataFrame) -> set[int]:
+        part = F.concat_ws("_", F.unix_date(self.column), F.lit(uuid4().hex))
         return set(map(_week_of, draft.put_parts(self.name, rows.withColumn(PART, part))))
 
-    def _parts_of(self, version: Version, weeks: Collection[date]) -> list[str]:
+    def _parts_of(self, version: Version, weeks: Collection[int]) -> list[str]:
         return [part for part in version.parts(self.name) if _week_of(part) in weeks]
 
 
-def _week_of(part: str) -> date:
-    return date.fromisoformat(part.partition("_")[0])
+def _week_of(part: str) -> int:
+    return int(part.partition("_")[0])

@@ -1,11 +1,12 @@
 """Each test delivers files one by one, and starts the stream anew for every delivery."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from redtag.errors import StateError
 from redtag.sources.store import TableStore
 from redtag.streaming import price_changes, snapshots
 from redtag.streaming.runner import merge_once, read_arrivals, start_merging
@@ -47,6 +48,8 @@ def test_the_latest_markdown_wins_whenever_it_arrives_and_a_future_one_waits(spa
     recent, future = (1, "D", day(-7), 1, 11, 1, "K"), (2, "D", day(3), 2, 12, 1, "K")
     deliver(start, "price_changes", recent, future)
     deliver(start, "price_changes", (3, "D", day(-8), 3, 1, 1, "K"), (4, "X", R, 4, 1, 1, "K"))
+    stored = by_key(store.read("latest_markdowns"), "colour", "active_date")
+    assert stored == {1: day(-7), 2: day(-8)}
     assert latest(R) == {1: (day(-7), "Y"), 2: (day(-8), "N")}
     assert latest(day(7)) == {1: (day(-7), "N"), 2: (day(3), "Y")}
 
@@ -92,28 +95,38 @@ def test_an_older_row_only_lowers_the_first_seen_date(store, deliver):
     )
 
 
-def test_a_replayed_batch_changes_nothing_and_small_batches_leave_the_table_in_place(spark, store):
-    totals = UpsertTable("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+def test_the_stored_table_has_one_row_per_key_after_every_batch(spark, store):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    def merge(batch_id, size):
+    def merge(batch_id, size, buckets=4):
         rows = spark.range(size).selectExpr("id", "1L AS n")
-        merge_once(store, "totals", totals.upsert, rows, batch_id)
-        return store.current().parts("totals")
+        table = UpsertTable("totals", ["id"], summed, buckets)
+        merge_once(store, "totals", table.upsert, rows, batch_id)
+        totals = by_key(store.read("totals"), "id", "n")
+        return [totals[key] for key in range(3)], set(store.current().parts("totals").values())
 
-    base = merge(0, 10_000)
-    assert base.items() < merge(1, 1).items() == merge(1, 1).items() < merge(2, 2).items()
-    assert by_key(totals.read(store.current()).where("id < 3"), "id", "n") == {0: 3, 1: 2, 2: 1}
-    assert len(merge(3, 1)) == 1
-    assert by_key(totals.read(store.current()).where("id < 3"), "id", "n") == {0: 4, 1: 2, 2: 1}
+    first, second, replayed, third = merge(0, 10_000), merge(1, 1), merge(1, 1), merge(2, 2)
+    assert (first[0], second[0], third[0]) == ([1, 1, 1], [2, 1, 1], [3, 2, 1])
+    assert replayed == second and len(first[1] & second[1]) == 3
+    with pytest.raises(StateError, match="8 buckets"):
+        merge(3, 1, buckets=8)
+
+
+def test_placeholder_dates_of_the_year_one_are_counted(store, deliver):
+    deliver(price_changes.count_weekly_markdowns, "price_changes", (1, "D", date.min, 1, 1, 1, "K"))
+    counts = price_changes.weekly_markdown_counts(store)
+    assert bag(counts.selectExpr("string(bow_date)", "line_cnt")) == bag([("0000-12-31", 1)])
 
 
 def test_only_a_crowded_week_is_rewritten(spark, store):
-    weekly = WeeklyTable("numbers", "week", max_parts_per_week=2)
+    weekly, epoch = WeeklyTable("numbers", "week", max_parts_per_week=2), date(1970, 1, 1)
     with store.publish("batches") as draft:
         for n, week in enumerate([day(-7), day(-7), R, R, R]):
-            assert weekly.append(draft, frame(spark, "week date, n int", (week, n))) == {week}
+            rows = frame(spark, "week date, n int", (week, n))
+            assert weekly.append(draft, rows) == {(week - epoch).days}
     assert len(store.current().parts("numbers")) == 3
-    assert bag(weekly.read(store.current(), [R]), "n") == bag([(2,), (3,), (4,)])
+    assert bag(weekly.read(store.current(), [(R - epoch).days]), "n") == bag([(2,), (3,), (4,)])
 
 
 def test_batches_are_merged_with_adaptive_execution_so_hot_keys_get_split(deliver):
