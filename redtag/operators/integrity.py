@@ -17,7 +17,7 @@ from redtag.functions.conditions import (
     all_present,
 )
 from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
-from redtag.operators.joins import count_found, found_in
+from redtag.operators.joins import count_found, found_in, lookup
 
 # For each table, the columns that hold ids and the kind of master row that each must name.
 ID_COLUMNS = {
@@ -79,13 +79,21 @@ def running_members(members: DataFrame, headers: DataFrame, today: date) -> Data
 
 
 def double_planned_geo_prods(running: DataFrame) -> DataFrame:
-    """The pairs that are in two or more running plans, with the plans' sorted names."""
+    """The pairs that are in two or more running plans, with the plans' sorted names.
+
+    The least and greatest name tell which pairs those are, so only their names are gathered.
+    """
+    planned = running.where(all_present(GEO_PROD)).select(*GEO_PROD, *PLAN)
+    doubles = (
+        planned.groupBy(*GEO_PROD)
+        .agg(F.expr("min(mdo_plan_nm) < max(mdo_plan_nm) AS is_double"))
+        .where("is_double")
+    )
     return (
-        running.where(all_present(GEO_PROD))
+        lookup(planned, doubles, GEO_PROD, "left_semi")
         .groupBy(*GEO_PROD)
         .agg(F.expr("sort_array(collect_set(mdo_plan_nm)) AS plan_names"))
         .selectExpr(*GEO_PROD, "bigint(size(plan_names)) AS plan_cnt", "plan_names")
-        .where("plan_cnt > 1")
     )
 
 

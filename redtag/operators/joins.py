@@ -8,6 +8,7 @@ reduced to one row per key and joined with `lookup`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
 from redtag.sources.files import SMALL_TABLE_BYTES, Files
+from redtag.sources.scratch import materialize
 
 _SMALL_TABLE_FILES = 64
+_SIEVE_CELLS = 1 << 20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -82,3 +85,58 @@ def count_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], count: s
     """All rows, with a ``count`` of the rows of ``other`` that have their key, 0 if none."""
     counts = other.groupBy(*keys).agg(F.count("*").alias(count))
     return lookup(rows, counts, keys).withColumn(count, F.expr(f"coalesce({count}, 0)"))
+
+
+def sieve(rows: DataFrame, *key_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may occur in a key table and the rest.
+
+    Each table's columns are a key of the rows. Keys set bits in at most a million cells, so the
+    broadcast has a fixed bound. With very many keys, more rows pass as possible; none is missed.
+    """
+    keys = [table.columns for table in key_tables]
+    hashes = (
+        table.select(F.xxhash64(*(F.col(k).cast(rows.schema[k].dataType) for k in key)).alias("h"))
+        for table, key in zip(key_tables, keys)
+    )
+    cells = (
+        reduce(DataFrame.union, hashes)
+        .groupBy(F.expr(f"pmod(shiftright(h, 6), {_SIEVE_CELLS}) AS _cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(h & 63))) AS _bits"))
+    )
+    rows = rows.withColumn("_possible", F.lit(False))
+    for key in keys:
+        hashed = f"xxhash64({', '.join(key)})"
+        own_cell = F.expr(f"pmod(shiftright({hashed}, 6), {_SIEVE_CELLS}) = _cell")
+        possible = F.expr(f"_possible OR getbit(_bits, int({hashed} & 63)) <=> 1")
+        rows = rows.join(F.broadcast(cells), own_cell, "left").withColumn("_possible", possible)
+        rows = rows.drop("_cell", "_bits")
+    return rows.where("_possible").drop("_possible"), rows.where("NOT _possible").drop("_possible")
+
+
+def fan_out(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], pairs_per_task: int = 1_000_000
+) -> DataFrame:
+    """An inner join in which a key may have many distinct rows on both sides.
+
+    Spark splits hot keys by the bytes that go in, and would miss one that only multiplies. So keys
+    are counted first. The rows of one with too many pairs are dealt into shares, and each share
+    meets its own copy of the table's rows. Both sides are read twice.
+    """
+    sides = rows.selectExpr(*keys, "true AS ours").union(table.selectExpr(*keys, "false"))
+    shares = f"ceil(count_if(ours) / {pairs_per_task} * greatest(count_if(NOT ours), 1))"
+    crowded = (
+        sides.groupBy(*keys)
+        .agg(F.expr(f"least({shares}, count_if(ours)) AS _shares"))
+        .where("_shares > 1")
+    )
+    crowded = broadcast_if_small(materialize(crowded, "crowded_keys"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, share: str) -> DataFrame:
+        counted = side.where(all_present(keys)).join(crowded, list(keys), "left")
+        marked = counted.withColumn("_share", F.expr(share)).drop("_shares")
+        return marked.repartition(tasks, *keys, "_share")
+
+    one_share = f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_shares, 1))"
+    all_shares = "explode(sequence(0L, coalesce(_shares, 1) - 1))"
+    return dealt(rows, one_share).join(dealt(table, all_shares), [*keys, "_share"]).drop("_share")

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_MARKDOWN, NOT_WITHDRAWN
 from redtag.keys import PLAN, PRODUCT, PRODUCT_IN_GROUP, PRODUCT_IN_STORE
-from redtag.operators.joins import found_in, lookup
+from redtag.operators.joins import fan_out, found_in, lookup
+from redtag.session import in_parallel
+from redtag.sources.scratch import materialize
 
 RECENT = timedelta(days=7)
 
 
-def with_products(lines: DataFrame, skus: DataFrame) -> DataFrame:
-    """Replace each line's sku by the products it concerns. A style's id stands for all colours."""
-    by_sku = skus.selectExpr("item AS sku", *PRODUCT)
+def _products_by_id(skus: DataFrame) -> DataFrame:
+    """The products that a line's sku concerns. A style's id stands for all its colours."""
     by_style = skus.selectExpr("style AS sku", *PRODUCT).distinct()
-    return lookup(lines, by_sku.unionByName(by_style), ["sku"], "inner").drop("sku")
+    return skus.selectExpr("item AS sku", *PRODUCT).unionByName(by_style)
+
+
+def with_products(lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """Replace each line's sku by its products, where groups and days bound the lines of an id."""
+    return lookup(lines, _products_by_id(skus), ["sku"], "inner").drop("sku")
 
 
 def recent_markdown_lines(
@@ -35,7 +42,7 @@ def recent_markdown_lines(
 
 def recent_markdowns(recent_lines: DataFrame, skus: DataFrame) -> DataFrame:
     """One row per product, cluster group and price change among the recent lines."""
-    products = with_products(recent_lines.distinct(), skus)
+    products = fan_out(recent_lines.distinct(), _products_by_id(skus), ["sku"])
     return products.select(*PRODUCT_IN_GROUP, "price_change").distinct()
 
 
@@ -88,7 +95,6 @@ def markdowns_during_plans(
     members, so a product with many changes and many plans doesn't pair them all. The lists hold
     distinct days, so the calendar bounds them.
     """
-    of_styles, of_products = _change_counts(price_changes, skus)
     spans = (
         headers.groupBy(*PLAN, "start_dt")
         .agg(F.max("end_dt").alias("end_dt"))
@@ -96,9 +102,12 @@ def markdowns_during_plans(
         .agg(F.expr("collect_list(struct(start_dt, end_dt)) AS spans"))
     )
     planned = members.where(NOT_WITHDRAWN).select(*PLAN, *PRODUCT_IN_STORE).distinct()
-    planned = found_in(planned, skus, PRODUCT)
-    changed = lookup(planned, of_styles, ("style", "store"), "inner").unionByName(
-        lookup(planned, of_products, PRODUCT_IN_STORE, "inner")
+    sides = (found_in(planned, skus, PRODUCT), *_change_counts(price_changes, skus))
+    planned, of_styles, of_products = in_parallel(
+        members.sparkSession, *(partial(materialize, side, "markdown_sides") for side in sides)
+    )
+    changed = fan_out(planned, of_styles, ("style", "store")).unionByName(
+        fan_out(planned, of_products, PRODUCT_IN_STORE)
     )
     hit_days = "filter(days, day -> exists(spans, s -> day >= s.start_dt AND day <= s.end_dt))"
     return (

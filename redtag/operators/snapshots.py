@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
 from redtag.keys import GEO_PROD, PRODUCT
+from redtag.operators.copies import COPIES_PER_CHUNK, restore_copies
 from redtag.operators.joins import flag_found, lookup
 
 ACCEPTED = "accepted"
 
 _SNAPSHOT_KEY = ("snapshot_dt", *GEO_PROD)
-_COPIES_PER_CHUNK = 100_000
 
 
 def _defect() -> Column:
@@ -24,13 +24,8 @@ def _defect() -> Column:
     )
 
 
-def unusable_rows(snapshots: DataFrame) -> DataFrame:
-    """The rows that lack a key or have an unknown status, with that verdict."""
-    return snapshots.withColumn("verdict", _defect()).where("verdict IS NOT NULL")
-
-
 def usable_rows(snapshots: DataFrame) -> DataFrame:
-    """All other rows."""
+    """The rows that have all keys and a known status."""
     return snapshots.where(_defect().isNull())
 
 
@@ -39,15 +34,16 @@ def shared_keys(usable: DataFrame) -> DataFrame:
     return usable.groupBy(*_SNAPSHOT_KEY).count().where("count > 1").drop("count")
 
 
-def lone_rows(usable: DataFrame, shared: DataFrame) -> DataFrame:
-    """The rows that have their key to themselves."""
-    return lookup(usable, shared, _SNAPSHOT_KEY, "left_anti")
+def first_verdicts(snapshots: DataFrame, shared: DataFrame) -> DataFrame:
+    """Every row with its defect as verdict, or accepted; null if it only shares its key."""
+    flagged = lookup(snapshots, shared.withColumn("_shared", F.lit(True)), _SNAPSHOT_KEY)
+    verdict = F.coalesce(_defect(), F.when(F.isnull("_shared"), ACCEPTED))
+    return flagged.withColumn("verdict", verdict).drop("_shared")
 
 
-def row_versions(usable: DataFrame, shared: DataFrame) -> DataFrame:
-    """The distinct rows of the shared keys, each with its number of copies."""
-    suspects = lookup(usable, shared, _SNAPSHOT_KEY, "left_semi")
-    return suspects.groupBy(*usable.columns).agg(F.count("*").alias("copies"))
+def row_versions(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of copies."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def judge_versions(versions: DataFrame) -> DataFrame:
@@ -57,57 +53,41 @@ def judge_versions(versions: DataFrame) -> DataFrame:
     return flagged.withColumn("verdict", verdict).drop("copies", "conflict")
 
 
-def repeated_rows(versions: DataFrame, chunk_size: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """All further copies of each row.
-
-    A flood of copies is restored in chunks. These are spread over a fixed number of tasks, because
-    Spark would judge them by their size before they unfold, and give them all to one.
-    """
-    repeated = versions.where("copies > 1")
-    tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    further_chunks = (
-        repeated.where(f"copies >= {2 + chunk_size}")
-        .withColumn("first", F.expr(f"explode(sequence({2 + chunk_size}L, copies, {chunk_size}L))"))
-        .repartition(tasks, *_SNAPSHOT_KEY, "first")
-    )
-    chunk = F.expr(f"sequence(first, least(copies, first + {chunk_size - 1}))")
-    return (
-        repeated.withColumn("first", F.lit(2))
-        .unionByName(further_chunks)
-        .withColumn("copy", F.explode(chunk))
-        .drop("copies", "first", "copy")
-        .withColumn("verdict", F.lit("repeat"))
-    )
+def repeated_rows(versions: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
+    """All further copies of each row."""
+    further = restore_copies(versions.withColumn("copies", F.col("copies") - 1), chunk_size)
+    return further.withColumn("verdict", F.lit("repeat"))
 
 
 def status_history(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of weeks in which a pair kept one status.
 
-    The window sees one row per pair and snapshot date, however many rows the snapshots hold.
+    A day and a status make one number, a mark, such that the same status a week later is 28 more.
+    One aggregation gathers each pair's marks, which the calendar bounds. A span starts at a mark
+    without a predecessor, and ends at one without a successor.
     """
-    weekly = (
+    level = "CASE status WHEN 'CLEARANCE' THEN 2 WHEN 'ACTIVE' THEN 1 ELSE 0 END"
+    last_of_its_day = "NOT shiftright(m, 2) <=> shiftright(get(marks, i + 1), 2)"
+    best_of_day = f"filter(marks, (m, i) -> {last_of_its_day})"
+
+    def without_neighbour(step: int) -> str:
+        lonely = f"array_except(marks, transform(marks, m -> m + {step}))"
+        return f"sort_array(transform({lonely}, m -> struct(pmod(m, 28), m AS mark))).mark"
+
+    return (
         snapshots.where(all_present(GEO_PROD))
-        .groupBy(*_SNAPSHOT_KEY)
-        .agg(
-            F.expr(
-                """CASE WHEN bool_or(status = 'CLEARANCE') THEN 'CLEARANCE'
-                        WHEN bool_or(status = 'ACTIVE') THEN 'ACTIVE'
-                        ELSE 'OTHER'
-                   END AS status"""
-            )
+        .groupBy(*GEO_PROD)
+        .agg(F.expr(f"sort_array(collect_set(4L * unix_date(snapshot_dt) + {level})) AS marks"))
+        .withColumn("marks", F.expr(best_of_day))
+        .selectExpr(
+            *GEO_PROD,
+            f"inline(arrays_zip({without_neighbour(28)}, {without_neighbour(-28)})) (first, last)",
         )
-    )
-    # Within an unbroken run, the date and the row number advance in step.
-    same_status = Window.partitionBy(*GEO_PROD, "status", "weekday")
-    span = F.date_sub("snapshot_dt", 7 * F.row_number().over(same_status.orderBy("snapshot_dt")))
-    return (
-        weekly.withColumn("weekday", F.dayofweek("snapshot_dt"))
-        .withColumn("span", span)
-        .groupBy(*GEO_PROD, "status", "weekday", "span")
-        .agg(
-            F.min("snapshot_dt").alias("from_dt"),
-            F.max("snapshot_dt").alias("to_dt"),
-            F.count("*").alias("week_cnt"),
+        .selectExpr(
+            *GEO_PROD,
+            "date_from_unix_date(int(shiftright(first, 2))) AS from_dt",
+            "date_from_unix_date(int(shiftright(last, 2))) AS to_dt",
+            "array('OTHER', 'ACTIVE', 'CLEARANCE')[int(first & 3)] AS status",
+            "(last - first) div 28 + 1 AS week_cnt",
         )
-        .select(*GEO_PROD, "from_dt", "to_dt", "status", "week_cnt")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from redtag.config import SplitLimits
 from redtag.functions.conditions import ON_SALE, all_present
-from redtag.keys import HIERARCHY, PRODUCT_IN_STORE
+from redtag.keys import HIERARCHY, PRODUCT, PRODUCT_IN_STORE
 from redtag.operators.calendar import fiscal_week_label
 from redtag.operators.joins import broadcast_if_small, lookup
 
@@ -73,24 +73,29 @@ def approx_plan_sizes(
 ) -> DataFrame:
     """Per week, class and cluster group, estimated numbers of products and pairs on sale.
 
-    Theta sketches merge on the map side, so no distinct count shuffles the rows. They keep the
-    smallest hashes, which don't depend on the order, repeats or partitioning of the rows.
+    Theta sketches merge on the map side, so no row is shuffled. They keep the smallest hashes,
+    which don't depend on the order, repeats or partitioning of the rows. No two styles share a
+    product, so each style is estimated first, and only those estimates meet the item master.
     """
-    on_sale = snapshots.where(f"{ON_SALE} AND colour IS NOT NULL")
 
     def estimate(columns: str) -> str:
         return f"theta_sketch_estimate(theta_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"
 
-    may_split = f"product_est >= {limits.product_limit} OR geo_prod_est >= {limits.member_limit}"
-    return (
-        lookup(on_sale, styles.select("style", "dept", "class"), ["style"], "inner")
+    per_style = (
+        snapshots.where(f"{ON_SALE} AND {all_present(PRODUCT)}")
         .join(store_groups, "store")
-        .groupBy("snapshot_dt", "dept", "class", "cluster_group_id")
+        .groupBy("style", "snapshot_dt", "cluster_group_id")
         .agg(
             F.expr("count(*) AS row_cnt"),
             F.expr(f"{estimate('style, colour')} AS product_est"),
             F.expr(f"{estimate('style, colour, store')} AS geo_prod_est"),
         )
+    )
+    may_split = f"product_est >= {limits.product_limit} OR geo_prod_est >= {limits.member_limit}"
+    return (
+        per_style.join(styles.select("style", "dept", "class"), "style")
+        .groupBy("snapshot_dt", "dept", "class", "cluster_group_id")
+        .agg(*(F.sum(name).alias(name) for name in ("row_cnt", "product_est", "geo_prod_est")))
         .withColumn("may_split", F.expr(may_split))
     )
 

@@ -4,52 +4,61 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.operators import integrity, snapshots
 from redtag.plans.run import Run
-from redtag.session import in_parallel
+from redtag.sources.files import Files
 from redtag.sources.scratch import materialize
 from redtag.sources.store import PART
 
 CLEAN_SNAPSHOTS, SNAPSHOT_QUARANTINE = "clean_snapshots", "snapshot_quarantine"
 
+_UNDECIDED = "shared_keys"
+
 
 def load_snapshots(run: Run, dates: Collection[date] | None = None) -> None:
     """Load the snapshots of some dates, or all, into a clean table and a quarantine table.
 
     Both have one folder per date. Loading a date again replaces that date in both, and no other.
+    One pass writes nearly all rows to their place; only those that share a key get a second look.
     """
     run.inputs.check(["geo_prod"])
     raw = run.inputs.table("geo_prod")
     if dates is not None:
         raw = raw.where(F.col("snapshot_dt").isin(list(dates)))
-    usable = snapshots.usable_rows(raw)
-    shared = materialize(snapshots.shared_keys(usable), "shared_keys")
-    versions = materialize(snapshots.row_versions(usable, shared), "row_versions")
-    judged = snapshots.judge_versions(versions)
-    accepted = F.col("verdict") == snapshots.ACCEPTED
-    clean = snapshots.lone_rows(usable, shared).unionByName(judged.where(accepted).drop("verdict"))
-    set_aside = (
-        snapshots.unusable_rows(raw)
-        .unionByName(snapshots.repeated_rows(versions))
-        .unionByName(judged.where(~accepted))
-    )
-    tables = {CLEAN_SNAPSHOTS: clean, SNAPSHOT_QUARANTINE: set_aside}
+    shared = materialize(snapshots.shared_keys(snapshots.usable_rows(raw)), "shared_keys")
+    sorted_out = snapshots.first_verdicts(raw, shared)
     with run.outputs.publish(run.step("load_snapshots")) as draft:
-        writes = (
-            partial(draft.put_parts, table, rows.withColumn(PART, F.col("snapshot_dt")))
-            for table, rows in tables.items()
-        )
-        written = dict(zip(tables, in_parallel(run.spark, *writes), strict=True))
+        folder = draft.new_folder("snapshot_loads")
+        _write_by_verdict(sorted_out, folder)
+        if Files(run.spark, folder).exists(undecided := f"{folder}/table={_UNDECIDED}"):
+            rows = run.spark.read.schema(raw.schema).parquet(undecided, recursiveFileLookup=True)
+            versions = materialize(snapshots.row_versions(rows), "row_versions")
+            judged = snapshots.judge_versions(versions)
+            _write_by_verdict(judged.unionByName(snapshots.repeated_rows(versions)), folder)
+        schemas = {CLEAN_SNAPSHOTS: raw.schema, SNAPSHOT_QUARANTINE: sorted_out.schema}
+        written = {
+            table: draft.adopt_parts(table, schema, f"{folder}/table={table}")
+            for table, schema in schemas.items()
+        }
         loaded = {str(day) for day in dates or ()}.union(*written.values())
         for table, parts in written.items():
             draft.forget(table, loaded.difference(parts))
 
 
+def _write_by_verdict(rows: DataFrame, folder: str) -> None:
+    table = (
+        F.when(F.isnull("verdict"), _UNDECIDED)
+        .when(F.col("verdict") == snapshots.ACCEPTED, CLEAN_SNAPSHOTS)
+        .otherwise(SNAPSHOT_QUARANTINE)
+    )
+    routed = rows.withColumns({"table": table, PART: F.col("snapshot_dt")})
+    routed.write.mode("append").partitionBy("table", PART).parquet(folder)
+
+
 def validate_references(run: Run) -> DataFrame:
     """List the item and store ids that the masters lack, as the table unknown_ids."""
     with run.outputs.publish(run.step("validate_references")) as draft:
