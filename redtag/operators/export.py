@@ -15,7 +15,8 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from redtag.errors import FeedError
 from redtag.functions.conditions import IS_WAITING
 from redtag.functions.text import joined
-from redtag.operators.numbering import number_rows
+from redtag.operators.numbering import number_all_rows
+from redtag.sources.feeds import FeedFormat
 
 SEPARATOR = "|"
 
@@ -47,10 +48,10 @@ class Layout:
         """The first line of every file."""
         return SEPARATOR.join(self.headers)
 
-    def file_name(self, run_date: date, file_no: int) -> str:
-        """The name of one file of the feed. The first, number 0, has no suffix."""
-        suffix = f"_{file_no}" if file_no else ""
-        return f"{self.stem}_{run_date:%Y%m%d}{suffix}.{self.extension}"
+    def feed_format(self, run_date: date, lines_per_file: int) -> FeedFormat:
+        """The names, heading and length of the feed's files on a run date."""
+        stem = f"{self.stem}_{run_date:%Y%m%d}"
+        return FeedFormat(stem, self.extension, self.heading, lines_per_file)
 
 
 def read_layout(layouts: DataFrame, feed: str) -> Layout:
@@ -91,10 +92,8 @@ def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
         *(f"({sql}) AS {name}" for name, sql in {**fields, **sort_keys}.items())
     )
     texts = map(_printable, values.schema[: len(fields)])
-    lines = values.select(
-        F.lit(layout.stem).alias("feed"), *sort_keys, joined(SEPARATOR, *texts).alias("line")
-    )
-    return number_rows(lines, ["feed"], (*order, "line")).select("row_no", "line")
+    lines = values.select(*sort_keys, joined(SEPARATOR, *texts).alias("line"))
+    return number_all_rows(lines, (*order, "line")).select("row_no", "line")
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -26,19 +26,7 @@ def number_rows(
     ``totals`` names further columns, each the sum of an expression over the row's whole group.
     """
     totals = totals or {}
-    sort_keys = [
-        F.asc_nulls_last(key) if isinstance(key, str) else key for key in (*within, *order)
-    ]
-    # The partition that a row came from breaks ties, so that a mass of equal rows spreads out too.
-    blocks = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_keys, "_origin")
-        .sortWithinPartitions(*sort_keys)
-        .withColumns({"_block": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
-        .drop("_origin")
-    )
-    blocks = materialize(blocks, "sorted")
-
+    blocks = _sorted_blocks(rows, (*within, *order))
     group = Window.partitionBy(*within)
     summaries = blocks.groupBy(*within, "_block").agg(
         F.count("*").alias("_rows"),
@@ -53,3 +41,32 @@ def number_rows(
     )
     numbered = lookup(blocks, offsets, (*within, "_block"), "inner", nulls_alike=True)
     return numbered.withColumn("row_no", F.expr("_seq + _offset")).drop("_block", "_seq", "_offset")
+
+
+def number_all_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Like `number_rows` with one group, and without a join, so the sorted blocks stay intact.
+
+    One summary row per shuffle partition is collected.
+    """
+    blocks = _sorted_blocks(rows, order)
+    summaries = sorted(blocks.groupBy("_block").agg(F.count("*"), F.max("_seq")).collect())
+    offsets, total = [0] * (summaries[-1][0] + 1 if summaries else 1), 0
+    for block, count, last_seq in summaries:
+        total += count
+        offsets[block] = total - last_seq
+    listed = ", ".join(f"{offset}L" for offset in offsets)
+    numbered = blocks.withColumn("row_no", F.expr(f"_seq + array({listed})[_block]"))
+    return numbered.drop("_block", "_seq")
+
+
+def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    sort_keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+    # The partition that a row came from breaks ties, so that a mass of equal rows spreads out too.
+    blocks = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*sort_keys, "_origin")
+        .sortWithinPartitions(*sort_keys)
+        .withColumns({"_block": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
+        .drop("_origin")
+    )
+    return materialize(blocks, "sorted")

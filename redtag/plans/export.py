@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, time
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from redtag.operators import export, withdrawal
 from redtag.plans.run import Run
 from redtag.session import in_parallel
 from redtag.sources import schemas
-from redtag.sources.feeds import feed_paths, read_feed, write_feed
+from redtag.sources.feeds import read_feed, write_feed
 from redtag.sources.scratch import materialize
 from redtag.sources.store import Draft, Version
 
@@ -61,12 +61,12 @@ def find_dead_plans(run: Run, version: Version | None = None) -> DataFrame:
     )
 
 
-def export_feed(run: Run, feed: str, counted_at: datetime | None = None) -> list[str]:
-    """Write a feed into the output folder by its layout.
+def export_feed(run: Run, feed: str, counted_at: datetime | None = None) -> str:
+    """Write a feed by its layout, into a new folder below the output folder.
 
     A plan feed first logs its control totals, and then withdraws dead plans so that their removal
-    goes out with it. Nothing is marked as sent. A repeat replaces the files and the totals.
-    Returns the paths of the files.
+    goes out with it. Nothing is marked as sent. Every finished export adds its totals to the log,
+    and its files replace the date's earlier ones as the `feed_folder`, which is returned.
     """
     layout = export.read_layout(run.inputs.setup("layout"), feed)
     step = run.step("export", feed)
@@ -78,16 +78,22 @@ def export_feed(run: Run, feed: str, counted_at: datetime | None = None) -> list
             )
             in_parallel(
                 run.spark,
-                lambda: draft.put("interface_counts", totals, step),
+                lambda: draft.put("interface_counts", totals, f"{step}/{uuid4().hex}"),
                 lambda: draft.replace("headers", headers),
             )
-        return write_feed(
-            export.extract_records(_exported_table(run, draft, feed), layout),
-            layout.heading,
-            run.outputs.root,
-            partial(layout.file_name, run.date),
-            run.config.lines_per_file,
-        )
+        records = export.extract_records(_exported_table(run, draft, feed), layout)
+        with run.outputs.publish(step) as delivery:
+            folder = delivery.new_feed_folder()
+            write_feed(records, layout.feed_format(run.date, run.config.lines_per_file), folder)
+    return folder
+
+
+def feed_folder(run: Run, feed: str) -> str:
+    """The folder with exactly the files of the feed's latest export for the run date."""
+    folder = run.outputs.current().feeds.get(run.step("export", feed))
+    if not folder:
+        raise FeedError(f"{run.outputs.root} has no export of {feed} for {run.date}")
+    return folder
 
 
 def _exported_table(run: Run, draft: Draft, feed: str) -> DataFrame:
@@ -106,10 +112,8 @@ def reconcile_member_feed(run: Run) -> DataFrame:
     control total of the state that was exported. Returns the parsed lines.
     """
     layout = export.read_layout(run.inputs.setup("layout"), MEMBER_FEED)
-    paths = feed_paths(run.spark, run.outputs.root, partial(layout.file_name, run.date))
-    if not paths:
-        raise FeedError(f"{run.outputs.root} has no {layout.file_name(run.date, 0)}")
-    lines = materialize(read_feed(run.spark, paths), "feed_lines")
+    stored = read_feed(run.spark, feed_folder(run, MEMBER_FEED))
+    paths, lines = stored.inputFiles(), materialize(stored, "feed_lines")
     headed = lines.where((F.col("line_no") == 0) & (F.col("line") == layout.heading)).count()
     if headed != len(paths):
         raise FeedError(f"{len(paths) - headed} of the files don't begin with {layout.heading!r}")

@@ -2,86 +2,119 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import count, takewhile
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import groupby
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redtag.session import in_parallel
 from redtag.sources.files import Files
 
-_NEWLINE = "\n"
+# Spark's writers can't name their files, so tasks do the writing. Their code travels with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NEWLINE = b"\n"
+
+
+@dataclass(frozen=True)
+class FeedFormat:
+    """How a feed's files are named, begin and fill."""
+
+    stem: str
+    extension: str
+    heading: str
+    lines_per_file: int
 
+    def file_name(self, file_no: int) -> str:
+        """The name of one file. The first, number 0, has no suffix."""
+        suffix = f"_{file_no}" if file_no else ""
+        return f"{self.stem}{suffix}.{self.extension}"
 
-def write_feed(
-    records: DataFrame,
-    heading: str,
-    folder: str,
-    file_name: Callable[[int], str],
-    lines_per_file: int,
-) -> list[str]:
-    """Write lines into files in the order of their gapless row_no, and return the files' paths.
 
-    Each file is written by one task, and gets its name only when all are finished. No lines give
-    one file with just the heading. If an earlier attempt needed more files, its surplus ones are
-    reduced to the heading too, so that a receiver never reads outdated lines.
+def write_feed(records: DataFrame, feed: FeedFormat, folder: str) -> None:
+    """Write lines into a new folder, in the order of their gapless row_no.
+
+    A task that holds all lines of a file writes it on the spot. Only files that straddle tasks are
+    shuffled, as a few long pieces. No lines give one file with just the heading.
     """
-    spark = records.sparkSession
-    files = Files(spark, folder)
-    opens_file = F.expr(f"(row_no - 1) % {lines_per_file} = 0")
-    text = F.when(opens_file, F.concat(F.lit(heading + _NEWLINE), "line")).otherwise(F.col("line"))
-    lines = (
-        records.withColumn("file_no", F.expr(f"(row_no - 1) div {lines_per_file}"))
-        .repartition("file_no")
-        .sortWithinPartitions("file_no", "row_no")
-        .select("file_no", text)
+    files = Files(records.sparkSession, folder)
+    if files.names(folder):
+        raise FileExistsError(f"{folder} isn't empty")
+    files.make_folder(folder)
+    uri = re.sub("^s3a:", "s3:", files.uri(folder))
+    pieces = records.select("row_no", F.col("line").cast("binary")).mapInArrow(
+        partial(_write_whole_files, feed, uri), "file_no long, row_no long, lines long, text binary"
     )
-    with files.staging_folder(folder) as staging:
-        writer = lines.write.partitionBy("file_no").option("maxRecordsPerFile", 0)
-        writer.text(f"{staging}/lines", compression="none", lineSep=_NEWLINE)
-        written = sum(name.startswith("file_no=") for name in files.names(f"{staging}/lines"))
-
-        def deliver(file_no: int) -> str:
-            if file_no < written:
-                part_folder = f"{staging}/lines/file_no={file_no}"
-                (part,) = (name for name in files.names(part_folder) if name.startswith("part-"))
-                source = f"{part_folder}/{part}"
-            else:
-                source = f"{staging}/heading-{file_no}"
-                files.create_text(source, heading + _NEWLINE)
-            target = f"{folder}/{file_name(file_no)}"
-            files.rename(source, target, replace=True)
-            return target
-
-        needed = max(written, 1)
-        present = len(feed_paths(spark, folder, file_name))
-        deliveries = (partial(deliver, file_no) for file_no in range(max(needed, present)))
-        return in_parallel(spark, *deliveries)[:needed]
-
-
-def feed_paths(spark: SparkSession, folder: str, file_name: Callable[[int], str]) -> list[str]:
-    """The paths of a feed's files, in order, up to the first number that is missing."""
-    present = set(Files(spark, folder).names(folder))
-    names = takewhile(present.__contains__, map(file_name, count()))
-    return [f"{folder}/{name}" for name in names]
-
-
-def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), lineSep=_NEWLINE).select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    finished = pieces.groupBy("file_no").applyInArrow(
+        lambda own: _write_file(feed, uri, own), "file_no long"
     )
+    finished.write.format("noop").mode("append").save()
+    if not files.exists(first := f"{folder}/{feed.file_name(0)}"):
+        files.create_text(first, feed.heading + "\n")
 
 
-def read_feed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of the files, with its file_name and line_no; the heading is line 0.
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a feed's files, with its file_name and line_no; the heading is line 0.
 
-    The window covers one file, whose length the writer limits.
+    Each file, whose length the writer limits, is read and numbered by one task.
     """
-    in_file = Window.partitionBy("file_name").orderBy("block_start", "position")
-    line_no = (F.row_number().over(in_file) - 1).cast("long")
-    return _read_text(spark, paths).select("file_name", line_no.alias("line_no"), "line")
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    unterminated = r"if(endswith(value, '\n'), left(value, length(value) - 1), value)"
+    return (
+        spark.read.text(folder, wholetext=True)
+        .selectExpr(f"{name} AS file_name", rf"split({unterminated}, '\n') AS lines")
+        .selectExpr("file_name", "posexplode_outer(lines)")
+        .selectExpr("file_name", "bigint(pos) AS line_no", "col AS line")
+    )
+
+
+def _pieces(feed: FeedFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of consecutive lines that belong to one file."""
+    for batch in filter(len, batches):
+        numbers = batch["row_no"].to_numpy()
+        file_nos = (numbers - 1) // feed.lines_per_file
+        breaks = (np.diff(numbers) != 1) | (np.diff(file_nos) != 0)
+        bounds = np.flatnonzero(np.r_[True, breaks, True])
+        runs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), batch["line"])
+        pieces = pa.record_batch(
+            {
+                "file_no": file_nos[bounds[:-1]],
+                "row_no": numbers[bounds[:-1]],
+                "lines": np.diff(bounds),
+                "text": pc.binary_join(runs, _NEWLINE),
+            }
+        )
+        yield from (pieces.slice(i, 1) for i in range(len(pieces)))
+
+
+def _write_whole_files(
+    feed: FeedFormat, uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, run in groupby(_pieces(feed, batches), lambda piece: piece["file_no"][0]):
+        pieces = pa.Table.from_batches(run)
+        if pc.sum(pieces["lines"]).as_py() == feed.lines_per_file:
+            _write_file(feed, uri, pieces)
+        else:
+            yield from pieces.to_batches()
+
+
+def _write_file(feed: FeedFormat, uri: str, pieces: pa.Table) -> pa.Table:
+    """Write one file under a hidden name and then rename it, so that a task can be repeated."""
+    system, folder = fs.FileSystem.from_uri(uri)
+    unfinished = f"{folder}/.{uuid4().hex}"
+    with system.open_output_stream(unfinished, compression=None) as file:
+        file.write(feed.heading.encode() + _NEWLINE)
+        for index in np.argsort(pieces["row_no"].to_numpy()):
+            file.write(pieces["text"][index].as_py() + _NEWLINE)
+    system.move(unfinished, f"{folder}/{feed.file_name(pieces['file_no'][0].as_py())}")
+    return pieces.select(["file_no"]).slice(0, 1)

@@ -6,10 +6,13 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from redtag.config import PlannerConfig
 from redtag.operators.rules import SETTING_FIELDS
 from redtag.plans.run import Run
 from redtag.sources.schemas import TABLES
+from redtag.sources.store import TableStore
 from tests.support import R, fiscal_weeks, write_table
 
 SEASON_VALUES = {"SL": 1, "SP": 2}
@@ -55,11 +58,11 @@ class Shop:
             ),
         }
 
-    def add_style(self, style: int, season: str) -> Shop:
+    def add_style(self, style: int, season: str, class_no: int = 1) -> Shop:
         """A style with one SKU in colour 1."""
         self.tables["item_master"] += [
-            (style, "STYLE", style, None, 1, 1, 1, 1, "N"),
-            (100 + style, "SKU", style, 1, 1, 1, 1, 1),
+            (style, "STYLE", style, None, 1, class_no, 1, 1, "N"),
+            (100 + style, "SKU", style, 1, 1, class_no, 1, 1),
         ]
         self.tables["item_udas"].append((100 + style, 10, "LOV", SEASON_VALUES[season]))
         return self
@@ -91,4 +94,7 @@ class Shop:
 
     def feed(self, file_name: str) -> list[str]:
         """The lines of a feed file, without its heading."""
-        return (self.folder / "output" / file_name).read_text(encoding="utf-8").splitlines()[1:]
+        outputs = TableStore(SparkSession.active(), self.folder / "output")
+        paths = (Path(folder, file_name) for folder in outputs.current().feeds.values())
+        (path,) = filter(Path.exists, paths)
+        return path.read_text(encoding="utf-8").splitlines()[1:]

@@ -1,12 +1,13 @@
+from datetime import datetime
 from decimal import Decimal
-from functools import partial
+from pathlib import Path
 
 import pytest
 
 from redtag.config import PlannerConfig
 from redtag.errors import FeedError
 from redtag.operators.export import Layout, extract_records, read_layout
-from redtag.plans import export
+from redtag.plans import export, upkeep
 from redtag.sources.feeds import read_feed, write_feed
 from tests.shop import Shop
 from tests.support import R, bag, frame, setup
@@ -15,8 +16,8 @@ NUMBERS = Layout(("id",), ("ID",), "my feed+", "dat", order_by=("id",))
 
 
 def export_rows(rows, layout, folder, lines_per_file):
-    records, file_name = extract_records(rows, layout), partial(layout.file_name, R)
-    return write_feed(records, layout.heading, str(folder), file_name, lines_per_file)
+    write_feed(extract_records(rows, layout), layout.feed_format(R, lines_per_file), str(folder))
+    return str(folder)
 
 
 def contents(folder):
@@ -52,21 +53,53 @@ def test_values_are_written_as_they_are_with_nulls_last(spark, tmp_path):
     )
     fields = ("text", "price", "price * 0.5")
     layout = Layout(fields, ("T", "P", "H"), "f", "txt", "NOT key <=> 1", ("key",))
-    paths = export_rows(rows, layout, tmp_path, 9)
+    folder = export_rows(rows, layout, tmp_path, 9)
     lines = ["T|P|H", "B||", "b||", "|1.5000|0.7500", ' "é|😀"\r||', "first?|0.0000|0.0000"]
     assert contents(tmp_path) == {"f_20010604.txt": "\n".join(lines) + "\n"}
-    assert bag(read_feed(spark, paths), "line_no", "line") == bag(enumerate(lines))
+    assert bag(read_feed(spark, folder), "line_no", "line") == bag(enumerate(lines))
 
 
-def test_files_fill_in_order_and_a_shorter_repeat_leaves_no_outdated_line(spark, tmp_path):
+def test_files_fill_in_order(spark, tmp_path):
     names = [f"my feed+_20010604{suffix}.dat" for suffix in ("", "_1", "_2")]
-    paths = export_rows(spark.range(6, 13, numPartitions=3), NUMBERS, tmp_path, 3)
-    assert contents(tmp_path) == dict(zip(names, ["ID\n6\n7\n8\n", "ID\n9\n10\n11\n", "ID\n12\n"]))
-    assert bag(read_feed(spark, paths[2:])) == bag([(names[2], 0, "ID"), (names[2], 1, "12")])
+    folder = tmp_path / "a földer"
+    export_rows(spark.range(6, 13, numPartitions=3), NUMBERS, folder, 3)
+    assert contents(folder) == dict(zip(names, ["ID\n6\n7\n8\n", "ID\n9\n10\n11\n", "ID\n12\n"]))
+    last = read_feed(spark, str(folder)).where(f"file_name = '{names[2]}'")
+    assert bag(last) == bag([(names[2], 0, "ID"), (names[2], 1, "12")])
+    with pytest.raises(FileExistsError):
+        export_rows(spark.range(2), NUMBERS, folder, 3)
 
-    paths = export_rows(spark.range(2), NUMBERS, tmp_path, 3)
-    assert contents(tmp_path) == dict(zip(names, ["ID\n0\n1\n", "ID\n", "ID\n"]))
-    assert bag(read_feed(spark, paths), "line") == bag([("ID",), ("0",), ("1",)])
+
+def test_files_that_straddle_tasks_are_put_together(spark, tmp_path):
+    numbers = spark.range(1, 101, numPartitions=7)
+    records = numbers.selectExpr("id AS row_no", "if(id = 9, '', string(id)) AS line")
+    feed = NUMBERS.feed_format(R, 9)
+    write_feed(records, feed, str(tmp_path))
+    lines = [(feed.file_name(n // 9), n % 9 + 1, "" if n == 8 else str(n + 1)) for n in range(100)]
+    headings = [(feed.file_name(no), 0, "ID") for no in range(12)]
+    assert bag(read_feed(spark, str(tmp_path))) == bag(lines + headings)
+
+
+def test_a_record_with_a_line_feed_counts_once_but_spans_two_lines(spark, tmp_path):
+    folder = export_rows(frame(spark, "id string", ("a\nb",), ("c",)), NUMBERS, tmp_path, 2)
+    assert bag(read_feed(spark, folder), "line_no", "line") == bag(enumerate(["ID", *"abc"]))
+
+
+def test_a_later_export_adds_its_totals_and_presents_only_its_own_files(spark, tmp_path):
+    shop = Shop(tmp_path)
+    waiting = {"status": "N", "action_cd": 1, "archived": False}
+    shop.tables["plan_headers"] = [{"mdo_plan_nm": name} | waiting for name in "ABC"]
+    run = shop.run(spark, PlannerConfig(lines_per_file=1))
+    early, late = datetime(2001, 6, 4, 1), datetime(2001, 6, 4, 9)
+    first = export.export_feed(run, export.PLAN_FEED, early)
+    upkeep.mark_sent(run)
+    export.export_feed(run, export.PLAN_FEED, late)
+
+    current = Path(export.feed_folder(run, export.PLAN_FEED))
+    assert contents(current) == {"plans_20010604.txt": "MDO_PLAN_NM|ACTION_CD\n"}
+    assert len(contents(Path(first))) == 3 and run.outputs.unused_folders() == [first]
+    logged = bag(run.state.read("interface_counts"), "interface_date", "total_count")
+    assert logged == bag([(early, 3), (early, 0), (late, 0), (late, 0)])
 
 
 def test_a_descending_order_reverses_the_nulls_too(spark):
@@ -85,7 +118,7 @@ def test_reconciliation_finds_spoilt_lines_lost_lines_and_wrong_headings(spark,
     names = ["A", "A|B", None]
     shop.tables["plan_members"] = [(name, 1, 1, 1, 1, 1, 1, "N", 1, False) for name in names]
     run = shop.run(spark, PlannerConfig(lines_per_file=2))
-    with pytest.raises(FeedError, match="has no members_20010604.txt"):
+    with pytest.raises(FeedError, match="has no export of MD_IMPORT_PLAN_MEMBER"):
         export.reconcile_member_feed(run)
 
     def verdict():
@@ -93,13 +126,13 @@ def test_reconciliation_finds_spoilt_lines_lost_lines_and_wrong_headings(spark,
         recorded = run.outputs.read("feed_reconciliation")
         return bag(recorded, "total_count", "line_total", "reconciled")
 
-    export.export_feed(run, export.MEMBER_FEED)
+    folder = export.export_feed(run, export.MEMBER_FEED)
     assert verdict() == bag([(3, 3, True)])
     spoilt = run.outputs.read("feed_quarantine")
     assert bag(spoilt) == bag([("members_20010604.txt", 2, "A|B|1|1|1")])
 
     # A made-up third file, as a faulty transfer might leave it.
-    stray = tmp_path / "output" / "members_20010604_2.txt"
+    stray = Path(folder, "members_20010604_2.txt")
     stray.write_text("MDO_PLAN_NM|GEO_ID|PROD_ID|ACTION_CD\nA|1|1|1\n")
     assert verdict() == bag([(3, 4, False)])
     stray.write_text("A|1|1|1\n")
