@@ -20,6 +20,7 @@ from redtag.plans import audit, export, ingest, planning, upkeep, weekly
 from redtag.plans.run import Run
 from redtag.queries.catalog import all_queries
 from redtag.session import build_session
+from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
 from redtag.sources.store import TableStore
 from redtag.streaming import price_changes, snapshots
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         """A command that calls ``function(run, ...)`` with one keyword argument per option."""
 
         def handle(spark: SparkSession, args: argparse.Namespace) -> None:
-            run = Run(spark, *_folders(args), args.run_date, _config(spark, args))
+            run = Run(spark, *_folders(args), args.run_date, **_installation(spark, args))
             run.inputs.check()
             function(run, **{keyword: getattr(args, keyword) for keyword in options})
 
@@ -81,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     job("classify", planning.classify_items)
     job("find-eligible", planning.find_eligible)
     job("create", planning.create_plans, only=("--only", one_slice))
+    job("create-slices", planning.create_slices, at_once=("--at-once", {"type": int, "default": 4}))
     job("move", upkeep.move_plans)
     job("refresh-periods", upkeep.refresh_periods, business_date=("--business-date", day))
     job("audit-parameters", audit.audit_missing_parameters)
@@ -92,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         upkeep.mark_sent,
         tables=("--tables", {"nargs": "+", "choices": sendable, "default": sendable}),
     )
+    job("repair", upkeep.repair_plan_state)
     job("archive", upkeep.archive_plans)
     job("withdraw-excluded", upkeep.withdraw_excluded_members)
     job("log-counts", export.log_interface_counts, counted_at=counted_at)
@@ -127,6 +130,7 @@ def _with_run_options(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     sub.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     sub.add_argument("--config", help="TOML file with the fields of PlannerConfig")
     sub.add_argument("--special-chain", metavar="NAME", help="find the special chain by its name")
+    sub.add_argument("--calendars", metavar="FOLDER", help="your own outdates and period strings")
     return sub
 
 
@@ -134,22 +138,25 @@ def _folders(args: argparse.Namespace) -> tuple[str, str, str]:
     return args.input, args.state, args.output
 
 
-def _config(spark: SparkSession, args: argparse.Namespace) -> PlannerConfig:
+def _installation(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """The configuration and calendars, as keyword arguments of a run."""
     config = read_config(args.config) if args.config else PlannerConfig()
     if args.special_chain:
         chain_id = chain_id_by_name(Inputs(spark, args.input).classes, args.special_chain)
         config = replace(config, special_chain_id=chain_id)
-    return config
+    if args.calendars:
+        return {"config": config, "calendars": SuppliedCalendars.read(spark, args.calendars)}
+    return {"config": config}
 
 
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole weekly cycle, or what is left of it after a stop."""
     first_date = args.since or args.run_date
-    weekly.catch_up(spark, *_folders(args), first_date, args.run_date, _config(spark, args))
+    weekly.catch_up(spark, *_folders(args), first_date, args.run_date, **_installation(spark, args))
 
 
 def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
-    weekly.rehearse_recovery(spark, *_folders(args), args.run_date, _config(spark, args))
+    weekly.rehearse_recovery(spark, *_folders(args), args.run_date, **_installation(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,7 +192,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the Parquet folders that make up each current table of a state or output folder."""
+    """List the folders of each current table and feed in a state or output folder."""
     store = TableStore(spark, args.folder)
     if args.show:
         store.read(args.show).show(truncate=False)
@@ -196,3 +203,5 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
         for table in version.tables:
             for part, folder in version.parts(table).items():
                 print(table, part, folder, sep="\t")
+        for step, folder in version.feeds.items():
+            print("feed", step, folder, sep="\t")

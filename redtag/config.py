@@ -59,8 +59,6 @@ class PlannerConfig:
         lines_per_file: The most data lines in one feed file.
         extra_feeds: Feeds that the weekly cycle exports besides those of plans and members.
         split: The plan size limits.
-        setting_defaults: Stand-ins for settings that have no row in the setup table. Without
-            them such a setting stops the run. A repeated or empty setting always does.
     """
 
     special_chain_id: int = 6
@@ -72,7 +70,6 @@ class PlannerConfig:
     lines_per_file: int = 500_000
     extra_feeds: Sequence[str] = ()
     split: SplitLimits = SplitLimits()
-    setting_defaults: RunSettings | None = None
 
     def __post_init__(self) -> None:
         if self.prefer_variant not in ("fewest", "most"):
@@ -82,13 +79,12 @@ class PlannerConfig:
 
 
 def read_config(path: str) -> PlannerConfig:
-    """A configuration from a TOML file, with ``split`` and ``setting_defaults`` as sections."""
+    """A configuration from a TOML file, with ``split`` as a section."""
     try:
         with open(path, "rb") as file:
             values = tomllib.load(file)
-        for section, kind in (("split", SplitLimits), ("setting_defaults", RunSettings)):
-            if section in values:
-                values[section] = kind(**values[section])
+        if "split" in values:
+            values["split"] = SplitLimits(**values["split"])
         return PlannerConfig(**values)
     except (OSError, TypeError, ValueError) as error:
         raise SettingsError(f"can't use the configuration {path}: {error}") from error

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.keys import OVERRIDE_KEYS
@@ -41,17 +41,21 @@ def missing_override_alerts(gaps: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def rule_usage(candidates: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rule_usage(
+    candidates: DataFrame, rules: DataFrame, keys: Sequence[str], can_win: Column
+) -> DataFrame:
     """Per rule, how many candidates it matches, wins and shares, and a verdict.
 
-    Candidates with the same keys fare alike, so they are counted first and matched once.
+    Of the matching rules that ``can_win``, those with the lowest rank do, and a null rank is the
+    worst. Candidates with the same keys fare alike, so they are counted first and matched once.
     """
     kinds = candidates.groupBy(*keys).agg(F.count("*").alias("candidate_cnt"))
-    rules = rules.select("setup_id", "rank", *keys)
+    rules = rules.select("setup_id", "rank", *keys, can_win.alias("competes"))
     kind = Window.partitionBy(*keys)
+    place = F.rank().over(kind.orderBy(F.desc("competes"), F.asc_nulls_last("rank")))
     contests = (
         match_rules(kinds, rules, keys)
-        .withColumn("won", F.col("rank") == F.min("rank").over(kind))
+        .withColumn("won", F.col("competes") & (place == 1))
         .withColumn("tied", F.col("won") & (F.count_if("won").over(kind) > 1))
         .select("setup_id", "rank", "candidate_cnt", "won", "tied")
     )

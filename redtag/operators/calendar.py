@@ -148,8 +148,9 @@ def with_periods(
     )
     if fixed is not None:
         keys = ("group_no", "start_dt", "end_dt", "force_markdn_week")
-        plans = lookup(plans, fixed.selectExpr(*keys, "periods AS _fixed"), keys, nulls_alike=True)
-        periods = F.coalesce("_fixed", periods)
+        entries = fixed.select(*keys, F.struct("periods").alias("_fixed"))
+        plans = lookup(plans, entries, keys, nulls_alike=True)
+        periods = F.when(F.isnull("_fixed"), periods).otherwise(F.col("_fixed.periods"))
     return (
         plans.join(broadcast_if_small(group_weeks), "group_no", "left")
         .withColumn("_approved", approved)

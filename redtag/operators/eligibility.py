@@ -1,14 +1,15 @@
 """Which products, in which stores, may enter a plan this week.
 
-The snapshot is by far the largest input, so it is read once. `summarize_pairs` reduces it to one
-row per pair, and prices, receipt dates and the eligible pairs all come from that summary.
+The snapshot is by far the largest input, so its rows are shuffled only twice. `summarize_pairs`
+reduces them to one row per pair. These are dealt out by product, and in that one partitioning they
+get their store's prices, their product's terms and their kill price.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import ADD, IS_OPEN, ON_SALE, WAITING
@@ -49,7 +50,7 @@ def plannable_rows(snapshot: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def plannable_pairs(pairs: DataFrame, styles: DataFrame) -> DataFrame:
-    """The summarized pairs of the given styles. Copies of a row never reach this join."""
+    """The pairs or products of the given styles."""
     return lookup(pairs, styles, ["style"], "left_semi")
 
 
@@ -82,19 +83,19 @@ def summarize_pairs(
             F.expr("bool_or(introduced) AS introduced"),
             F.expr("count(is_member) > 0 AS is_member"),
             F.expr("count(is_held) > 0 AS is_held"),
-            *_price_and_receipt_extremes(),
+            *(extreme.alias(name) for name, extreme in _price_and_receipt_extremes().items()),
         )
         .where("on_sale IS NOT NULL")
     )
 
 
-def _price_and_receipt_extremes() -> list[Column]:
-    return [
-        F.expr("max(unit_retail) AS unit_retail"),
-        F.expr("max(original_retail) AS original_retail"),
-        F.expr("min(first_received) AS first_received"),
-        F.expr("max(last_received) AS last_received"),
-    ]
+def _price_and_receipt_extremes() -> dict[str, Column]:
+    return {
+        "unit_retail": F.max("unit_retail"),
+        "original_retail": F.max("original_retail"),
+        "first_received": F.min("first_received"),
+        "last_received": F.max("last_received"),
+    }
 
 
 def new_geo_prods(pairs: DataFrame) -> DataFrame:
@@ -103,17 +104,39 @@ def new_geo_prods(pairs: DataFrame) -> DataFrame:
 
 
 def store_price_rollup(pairs: DataFrame) -> DataFrame:
-    """One row per product and store that has new pairs, with their number as pair_cnt.
+    """The new pairs, with the prices and receipt days of all pairs of their product and store.
 
-    Prices and receipt days cover all pairs of the product in the store, new or not.
+    pair_cnt counts the new pairs there, and leads_store is true for one of them. The result is
+    partitioned by product, whose pairs the number of stores bounds.
     """
+    in_store = Window.partitionBy(*PRODUCT_IN_STORE).orderBy(F.desc("is_new"))
+    whole_store = in_store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"pair_cnt": F.count_if("is_new"), **_price_and_receipt_extremes()}
     return (
-        pairs.groupBy(*PRODUCT_IN_STORE)
-        .agg(F.expr(f"count_if({_IS_NEW}) AS pair_cnt"), *_price_and_receipt_extremes())
-        .where("pair_cnt > 0")
+        pairs.withColumn("is_new", F.expr(_IS_NEW))
+        .repartition(*PRODUCT)
+        .select(
+            *PAIR,
+            "is_new",
+            (F.row_number().over(in_store) == 1).alias("leads_store"),
+            *(total.over(whole_store).alias(name) for name, total in totals.items()),
+        )
+        .where("is_new")
+        .drop("is_new")
     )
 
 
+def stock_by_store(priced_pairs: DataFrame) -> DataFrame:
+    """One row per product and store that has new pairs."""
+    return priced_pairs.where("leads_store").drop("leads_store", *GEO_PROD)
+
+
+def product_terms(snapshot: DataFrame, styles: DataFrame, discounts: DataFrame) -> DataFrame:
+    """One row, marked plannable, per stocked product of the given styles, with its discounts."""
+    products = plannable_pairs(snapshot.select(*PRODUCT).distinct(), styles)
+    return products.withColumn("plannable", F.lit(True)).join(discounts, list(PRODUCT), "left")
+
+
 def final_discounts(products: DataFrame, classes: DataFrame, overrides: DataFrame) -> DataFrame:
     """One row per product, with the extremes of its best override rules' final discounts.
 
@@ -165,9 +188,9 @@ def kill_price_items(priced_stock: DataFrame) -> DataFrame:
     )
 
 
-def drop_kill_price(pairs: DataFrame, killed: DataFrame) -> DataFrame:
+def drop_kill_price(priced_pairs: DataFrame) -> DataFrame:
     """The pairs whose product isn't at its kill price in their store."""
-    return lookup(pairs, killed.select(*PRODUCT_IN_STORE), PRODUCT_IN_STORE, "left_anti")
+    return priced_pairs.where("NOT at_kill_price").select(*PAIR)
 
 
 def receipt_dates(

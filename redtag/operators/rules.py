@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.config import RunSettings
@@ -49,26 +49,33 @@ def run_settings(settings: DataFrame) -> DataFrame:
     )
 
 
-def read_settings(settings: DataFrame, defaults: RunSettings | None = None) -> RunSettings:
-    """The required settings as values. Raises `SettingsError`, naming every invalid one.
+def read_settings(settings: DataFrame) -> RunSettings:
+    """The required settings as values. Raises `SettingsError`, naming every invalid one."""
+    values, problems = _stored_settings(settings)
+    if problems:
+        raise SettingsError("invalid settings: " + "; ".join(problems))
+    return RunSettings(**values)
 
-    ``defaults`` stands in for settings that have no record at all.
-    """
+
+def settings_or_customary(settings: DataFrame) -> RunSettings:
+    """The stored settings, with the customary value for each invalid one. For reports only."""
+    values, problems = _stored_settings(settings)
+    if problems:
+        log.warning("assuming the customary values, as %s", "; ".join(problems))
+    return RunSettings(**values)
+
+
+def _stored_settings(settings: DataFrame) -> tuple[dict[str, int], list[str]]:
     values, problems = {}, []
     for setting in sorted(run_settings(settings).collect()):
-        name, field = setting.variable_name, SETTING_FIELDS[setting.variable_name]
+        name = setting.variable_name
         if setting.is_valid:
-            values[field] = setting.numeric_value
-        elif setting.row_cnt == 0 and defaults:
-            values[field] = getattr(defaults, field)
-            log.warning("setting %s has no record; using %s", name, values[field])
+            values[SETTING_FIELDS[name]] = setting.numeric_value
         elif setting.row_cnt == 1:
             problems.append(f"{name} has no value")
         else:
             problems.append(f"{name} has {setting.row_cnt} records")
-    if problems:
-        raise SettingsError("invalid settings: " + "; ".join(problems))
-    return RunSettings(**values)
+    return values, problems
 
 
 def chain_id_by_name(classes: DataFrame, chain_name: str) -> int:
@@ -91,6 +98,16 @@ def is_unexpired(run_date: date) -> Column:
     return season.isNotNull() & ((season == SEASONLESS) | (F.col("outdate") > run_date))
 
 
+def _next_outdate(run_date: date) -> Column:
+    same_rank = Window.partitionBy(*PARAMETER_KEYS, "rank")
+    return F.min(F.when(F.col("outdate") > run_date, F.col("outdate"))).over(same_rank)
+
+
+def is_in_force(run_date: date) -> Column:
+    """True for dated timing rules that are seasonless, or expire next of their keys and rank."""
+    return (F.col("season_code") == SEASONLESS) | (F.col("outdate") == _next_outdate(run_date))
+
+
 def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
     """The timing rules in force on the run date.
 
@@ -101,8 +118,7 @@ def active_parameters(dated_rules: DataFrame, run_date: date) -> DataFrame:
     same_keys = Window.partitionBy(
         "season_code", *(F.expr(f"coalesce({key}, 0)") for key in PARAMETER_KEYS[1:])
     )
-    same_rank = Window.partitionBy(*PARAMETER_KEYS, "rank")
-    next_outdate = F.min(F.when(F.col("outdate") > run_date, F.col("outdate"))).over(same_rank)
+    next_outdate = _next_outdate(run_date)
     seasonless = F.col("season_code") == SEASONLESS
     own = F.struct(*durations)
     return (

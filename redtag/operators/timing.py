@@ -107,6 +107,11 @@ def in_slices(slices: Collection[Slice]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
+def moving_products(kept: DataFrame) -> DataFrame:
+    """The rows of the move queue that this week's kept products give."""
+    return kept.where("move_to_fab = 'Y'").select(*PRODUCT, *SLICE).distinct()
+
+
 def refresh_move_queue(
     queue: DataFrame, kept: DataFrame, slices: Collection[Slice] | None = None
 ) -> DataFrame:
@@ -114,7 +119,7 @@ def refresh_move_queue(
 
     A processed slice without moving products ends up empty.
     """
-    moving = kept.where("move_to_fab = 'Y'").select(*PRODUCT, *SLICE).distinct()
+    moving = moving_products(kept)
     if slices is None:
         return moving
     processed = in_slices(slices)

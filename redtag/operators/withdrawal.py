@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_OPEN, NOT_COMPLETE, NOT_WITHDRAWN
 from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
-from redtag.operators.joins import flag_found, found_in, lookup
+from redtag.operators.joins import flag_found, found_in, lookup, sieve
 from redtag.operators.updates import withdraw_where
 from redtag.sources.scratch import materialize
 
@@ -17,25 +17,22 @@ def standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
     return found_in(members.where(NOT_WITHDRAWN), headers.where(NOT_COMPLETE), PLAN)
 
 
-def _planned_exclusions(members: DataFrame, excluded: DataFrame, snapshot: DataFrame) -> DataFrame:
+def _planned_exclusions(
+    members: DataFrame, excluded: DataFrame, snapshot: DataFrame, all_members: DataFrame
+) -> DataFrame:
     """The plan, style and action of members with an excluded style, each with has_other_style.
 
     That flag tells whether stores still carry another style of the plan. The least and greatest
     carried style answer this without pairing up members. Few plans are in question, so their
-    members are written out and used to filter the snapshot.
+    members are written out and used to filter the snapshot before it is shuffled.
     """
     planned = members.select(*PLAN, "style", "action_cd").distinct()
     listed = materialize(lookup(planned, excluded, ["style"], "left_semi"), "planned_exclusions")
-    asked = found_in(members, listed, PLAN).select(*PLAN, *GEO_PROD, "style")
-    asked = materialize(asked, "members_in_question")
-    stocked = (
-        snapshot.where("status <> 'INACTIVE'")
-        .select(*GEO_PROD)
-        .distinct()
-        .join(asked.select(*GEO_PROD).distinct(), list(GEO_PROD), "left_semi")
-    )
+    asked = found_in(sieve(all_members, listed.select(*PLAN))[0], listed, PLAN)
+    asked = materialize(asked.select(*PLAN, *GEO_PROD, "style"), "members_in_question")
+    stocked, _ = sieve(snapshot.where("status <> 'INACTIVE'"), asked.select(*GEO_PROD))
     carried = (
-        lookup(asked, stocked, GEO_PROD, "left_semi")
+        found_in(asked, stocked, GEO_PROD)
         .groupBy(*PLAN)
         .agg(F.min("style").alias("least"), F.max("style").alias("greatest"))
     )
@@ -60,13 +57,19 @@ def withdraw_held_members(members: DataFrame, headers: DataFrame, holds: DataFra
 
 
 def withdraw_excluded_members(
-    members: DataFrame, headers: DataFrame, excluded: DataFrame, snapshot: DataFrame
+    members: DataFrame,
+    headers: DataFrame,
+    excluded: DataFrame,
+    snapshot: DataFrame,
+    all_members: DataFrame | None = None,
 ) -> DataFrame:
     """Withdraw the members of excluded styles from plans that have another style to price.
 
-    A plan without one is left for `dead_plans`, which withdraws it as a whole.
+    A plan without one is left for `dead_plans`, which withdraws it as a whole. ``members`` may be
+    a selection with those of the excluded styles; other styles are then sought in ``all_members``.
     """
-    listed = _planned_exclusions(members, excluded, snapshot)
+    all_members = members if all_members is None else all_members
+    listed = _planned_exclusions(members, excluded, snapshot, all_members)
     triggers = standing_members(listed, headers)
     leaving = found_in(listed.where("has_other_style"), triggers, ["style"])
     flagged = flag_found(members, leaving, (*PLAN, "style"), "_leaving")
@@ -87,7 +90,7 @@ def dead_plans(
     all_withdrawn: a member is held, and none is left standing. only_excluded: the plan has an
     excluded style, and stores carry no other style of it.
     """
-    alone = _planned_exclusions(members, excluded, snapshot).selectExpr(
+    alone = _planned_exclusions(members, excluded, snapshot, members).selectExpr(
         *PLAN, "NOT has_other_style AS alone"
     )
     return (

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection
+from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from redtag.config import RunSettings
 from redtag.errors import StateError
+from redtag.keys import SLICE
 from redtag.operators import classification, timing
 from redtag.plans.run import Run, is_within
 from redtag.plans.week import PlanningWeek
 from redtag.session import in_parallel
 from redtag.sources.schemas import CANDIDATE_LOG
-from redtag.sources.store import Draft, Version
+from redtag.sources.scratch import materialize
+from redtag.sources.store import PART, Draft, Version
 
 CLASSIFY, FIND, CREATE = "classify_items", "find_eligible", "create_plans"
 
 # The tables in which plan creation keeps one part per call, for this week only.
 _CREATION_LOGS = ("candidate_log", "passing_matches", "kept_products")
 
+_SAME_FOR_ALL_SLICES = ("marked_down", "style_supply")
+_SLICE_PART = "slice_"
+_MAX_SLICES = 10_000
+
 
 def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> PlanningWeek:
     """The week's dataflow over the stored state, continuing from what the ``after`` jobs wrote.
@@ -26,7 +37,7 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
     Rows that this date's planning has appended are left out, so that a repeated job sees what its
     first attempt saw.
     """
-    week = PlanningWeek(run.inputs, run.date, run.config)
+    week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
     for table in filter(version.has, ("headers", "members", "holds")):
         earlier = [
             part
@@ -38,7 +49,8 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
         classes = classification.product_classes(
             run.work_table("classified_skus", CLASSIFY, version)
         )
-        week.products = classification.with_style_hierarchy(classes, run.inputs.styles)
+        products = classification.with_style_hierarchy(classes, run.inputs.styles)
+        week.continue_from("products", products)
         week.active_parameters = run.work_table("active_parameters", CLASSIFY, version)
     if FIND in after:
         week.eligible_pairs = run.work_table("eligible_pairs", FIND, version)
@@ -56,7 +68,7 @@ def classify_items(run: Run) -> None:
     """Store the timing rules in force and the classified SKUs, and empty the candidate log."""
     step = run.step(CLASSIFY)
     with run.state.publish(step) as draft:
-        week = PlanningWeek(run.inputs, run.date, run.config)
+        week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
         week.active_parameters = draft.replace("active_parameters", week.active_parameters, step)
         draft.replace("classified_skus", week.classified_skus, step)
         draft.clear("candidate_log", CANDIDATE_LOG)
@@ -69,7 +81,7 @@ def find_eligible(run: Run) -> None:
     """
     step = run.step(FIND)
     with run.state.publish(step) as draft:
-        week = stored_week(run, draft, after=[CLASSIFY]).keep("priced_stock")
+        week = stored_week(run, draft, after=[CLASSIFY]).keep("priced_pairs")
         killed, eligible = week.kill_price_items, week.eligible_pairs
         week.eligible_pairs, *_ = in_parallel(
             run.spark,
@@ -84,37 +96,110 @@ def find_eligible(run: Run) -> None:
         )
 
 
-def create_plans(run: Run, only: timing.Slice | None = None) -> None:
+def create_plans(
+    run: Run, only: timing.Slice | None = None, shared: PlanningWeek | None = None
+) -> None:
     """Create this week's plans: all of them, or ``only`` those of one type and season.
 
     Headers, members, move queue and logs become current together. Repeating a call replaces what
-    it added, and a stopped call leaves nothing visible.
+    it added, and a stopped call leaves nothing visible. Calls for different slices may overlap;
+    ``shared`` is a week from which they take the tables that are the same for all.
     """
     settings = run.checked_settings()
     step = run.step(CREATE, *(only or ()))
-    slices = [only] if only else None
+    if only:
+        _make_room_for_slices(run)
     with run.state.publish(step) as draft:
         _discard_earlier_attempts(run, draft, step)
         week = stored_week(run, draft, after=[CLASSIFY, FIND])
         week.settings = settings
-        if slices:
-            week.products = week.products.where(timing.in_slices(slices))
+        for table in _SAME_FOR_ALL_SLICES if shared else ():
+            week.continue_from(table, getattr(shared, table))
+        if only:
+            week.products = week.products.where(timing.in_slices([only]))
         week.passing_matches = week.passing_matches.distinct()
         for table in ("passing_matches", "kept_products"):
             week.continue_from(table, draft.put(table, getattr(week, table), step))
-        queue = timing.refresh_move_queue(
-            run.plan_table("move_queue", draft), week.kept_products, slices
-        )
+        store_queue = partial(draft.put, part=_queue_part(only)) if only else draft.replace
         in_parallel(
             run.spark,
             lambda: week.keep("plans", "policies"),
             lambda: draft.put("candidate_log", week.candidate_log, step),
-            lambda: draft.replace("move_queue", queue),
+            lambda: store_queue("move_queue", timing.moving_products(week.kept_products)),
         )
         run.append(draft, "headers", week.new_headers, step)
         run.append(draft, "members", week.new_members, step)
 
 
+def create_slices(run: Run, at_once: int = 4) -> DataFrame:
+    """Create this week's plans slice by slice, several slices at once.
+
+    The slices are the types and seasons of the candidates and of the move queue. Returns for each
+    how many headers, members, queued products and logged kinds it has in the written state.
+    """
+    settings, state = run.checked_settings(), run.state.current()
+    week = stored_week(run, state, after=[CLASSIFY, FIND])
+    week.settings = settings
+    queued = run.plan_table("move_queue", state).select(*SLICE)
+    found = week.unaligned_candidates.select(*SLICE).union(queued).dropna().distinct()
+    found, *_ = in_parallel(
+        run.spark,
+        partial(materialize, found, "slices"),
+        partial(_make_room_for_slices, run),
+        *(partial(week.keep, table) for table in _SAME_FOR_ALL_SLICES),
+    )
+    slices = sorted(map(tuple, found.take(_MAX_SLICES + 1)))
+    if len(slices) > _MAX_SLICES:
+        raise StateError(f"there are over {_MAX_SLICES} slices; create all plans in one call")
+    calls = (partial(create_plans, run, only, week) for only in slices)
+    in_parallel(run.spark, *calls, at_once=at_once)
+    return _count_by_slice(run, found, slices)
+
+
+def _count_by_slice(run: Run, found: DataFrame, slices: Collection[timing.Slice]) -> DataFrame:
+    state = run.state.current()
+    counted = {
+        "headers": "header_cnt",
+        "members": "member_cnt",
+        "move_queue": "queue_cnt",
+        "candidate_log": "log_cnt",
+    }
+
+    def rows_of(table: str, only: timing.Slice) -> DataFrame:
+        part = _queue_part(only) if table == "move_queue" else run.step(CREATE, *only)
+        return state.read(table, [part]).select(*map(F.lit, (*only, table)))
+
+    rows = (rows_of(table, only) for table in counted for only in slices)
+    counts = (F.count_if(F.col("source") == table).alias(name) for table, name in counted.items())
+    labelled = reduce(DataFrame.union, rows, found.withColumn("source", F.lit("")))
+    return labelled.groupBy(*SLICE).agg(*counts)
+
+
+def _queue_part(only: timing.Slice) -> str:
+    return _SLICE_PART + "_".join(hashlib.sha1(value.encode()).hexdigest() for value in only)
+
+
+def _make_room_for_slices(run: Run) -> None:
+    """Take over the input's headers, and store the move queue in one part per slice.
+
+    After that, calls for different slices write no part in common. If several try this at once, one
+    succeeds, and the others find it done.
+    """
+
+    def is_split(state: Version) -> bool:
+        parts = state.parts("move_queue")
+        return state.has("move_queue") and all(part.startswith(_SLICE_PART) for part in parts)
+
+    part = F.concat(F.lit(_SLICE_PART), F.concat_ws("_", *map(F.sha1, SLICE)))
+    while not (is_split(state := run.state.current()) and state.has("headers")):
+        with suppress(StateError), run.state.publish(run.step("make_room_for_slices")) as draft:
+            if not draft.has("headers"):
+                draft.put("headers", run.inputs.headers, "opening")
+            if not is_split(draft):
+                queue = run.plan_table("move_queue", draft)
+                draft.replace_parts("move_queue", queue.withColumn(PART, part))
+
+
 def _discard_earlier_attempts(run: Run, draft: Draft, step: str) -> None:
     """Drop what earlier calls added for the same slices.
 
@@ -145,9 +230,11 @@ def plan_week(run: Run, only: timing.Slice | None = None) -> tuple[DataFrame, Da
     return state.read("headers", created), state.read("members", created)
 
 
-def refresh_move_queue(run: Run, slices: Collection[timing.Slice]) -> None:
+def refresh_move_queue(
+    run: Run, slices: Collection[timing.Slice], settings: RunSettings | None = None
+) -> None:
     """Replace some slices of the move queue by this week's moving products, creating no plans."""
-    settings = run.checked_settings()
+    settings = settings or run.checked_settings()
     with run.state.publish(run.step("refresh_move_queue")) as draft:
         week = latest_week(run, draft)
         week.settings = settings

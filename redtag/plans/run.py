@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from redtag.config import PlannerConfig, RunSettings
 from redtag.errors import StateError
 from redtag.operators.rules import read_settings
+from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
 from redtag.sources.store import Draft, TableStore, Version, WriteListener
 
@@ -37,6 +38,7 @@ class Run:
         run_date: date,
         config: PlannerConfig = PlannerConfig(),
         on_write: WriteListener | None = None,
+        calendars: SuppliedCalendars = SuppliedCalendars(),
     ):
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
@@ -44,18 +46,18 @@ class Run:
         self.outputs = TableStore(spark, output_dir, on_write)
         self.date = run_date
         self.config = config
+        self.calendars = calendars
         self._settings: RunSettings | None = None
 
     def checked_settings(self) -> RunSettings:
         """The settings of the setup table, read once. Raises `SettingsError` if one is invalid."""
         if self._settings is None:
-            records = self.inputs.setup("setting")
-            self._settings = read_settings(records, self.config.setting_defaults)
+            self._settings = read_settings(self.inputs.setup("setting"))
         return self._settings
 
     def step(self, job: str, *details: str) -> str:
         """The name under which a job's work for this date is recorded."""
-        return "/".join((str(self.date), job, *details))
+        return "/".join((str(self.date), job, *(each.replace("/", "%2F") for each in details)))
 
     def plan_table(self, table: str, version: Version | None = None) -> DataFrame:
         """One of the `PLAN_TABLES`, in the given version of the state or the current one."""

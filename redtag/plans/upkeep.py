@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_WAITING
-from redtag.operators import holds, locations, moves, retention, updates, withdrawal
+from redtag.keys import PLAN, PRODUCT_IN_STORE
+from redtag.operators import holds, locations, moves, repair, retention, updates, withdrawal
+from redtag.operators.joins import sieve
 from redtag.operators.retention import ARCHIVED, LIVE, rows_in
 from redtag.plans.run import Run
 from redtag.session import in_parallel
@@ -24,51 +27,57 @@ from redtag.sources.scratch import materialize
 from redtag.sources.store import PART, Draft, Version
 
 SENDABLE_TABLES = ("headers", "members")
+QUARANTINES = {"headers": "header_quarantine", "members": "member_quarantine"}
 
-# mark_sent stores the rows that it changed apart from the others.
-_JUST_SENT, _UNCHANGED = "just_sent", "unchanged"
+# Rows that wait to be sent are stored apart from the settled ones, so that mark_sent rewrites only
+# them. It in turn stores them apart as just sent.
+_WAITING, _SETTLED, _JUST_SENT = "waiting", "settled", "just_sent"
 
 
-def _replace_all(draft: Draft, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    writes = (partial(draft.replace, table, rows) for table, rows in tables.items())
+def _rewrite(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+    if table != "members":
+        return draft.replace(table, rows)
+    part = F.when(F.expr(IS_WAITING), _WAITING).otherwise(_SETTLED)
+    draft.replace_parts(table, rows.withColumn(PART, part))
+    return draft.read(table)
+
+
+def _rewrite_all(draft: Draft, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    writes = (partial(_rewrite, draft, table, rows) for table, rows in tables.items())
     return in_parallel(draft.spark, *writes)
 
 
-def place_plan_rows(run: Run, version: Version | None = None) -> tuple[DataFrame, DataFrame]:
-    """All headers and all members, completed where due, each with the place where it ends up."""
-    stored = partial(run.plan_table, version=version)
-    headers = retention.complete_plans(stored("headers"), run.date)
-    fates = retention.plan_fates(
-        headers,
-        stored("header_archive"),
+def _plan_fates(run: Run, version: Version | None) -> DataFrame:
+    return retention.plan_fates(
+        retention.complete_plans(run.plan_table("headers", version), run.date),
+        run.plan_table("header_archive", version),
         run.date,
         run.config.archive_after_days,
         run.config.erase_after_days,
     )
-    return (
-        retention.place_headers(headers, stored("header_archive"), fates),
-        retention.place_members(stored("members"), stored("member_archive"), fates),
-    )
 
 
-def _retire(run: Run, draft: Draft) -> tuple[DataFrame, DataFrame]:
-    """Write the live headers and both archives; return all placed headers and members."""
-    headers, members = in_parallel(
-        run.spark, *(partial(materialize, rows, "placed") for rows in place_plan_rows(run, draft))
-    )
-    tables = {
-        "headers": rows_in(headers, LIVE, HEADER_COLUMNS),
+def _place_headers(run: Run, version: Version | None, fates: DataFrame) -> DataFrame:
+    headers = retention.complete_plans(run.plan_table("headers", version), run.date)
+    return retention.place_headers(headers, run.plan_table("header_archive", version), fates)
+
+
+def place_plan_rows(run: Run, version: Version | None = None) -> tuple[DataFrame, DataFrame]:
+    """All headers and all members, completed where due, each with the place where it ends up."""
+    stored, fates = partial(run.plan_table, version=version), _plan_fates(run, version)
+    members = retention.place_members(stored("members"), stored("member_archive"), fates)
+    return _place_headers(run, version, fates), members
+
+
+def _archives(headers: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
+    """Both archives, from placed rows."""
+    return {
         "header_archive": rows_in(headers, ARCHIVED, HEADER_ARCHIVE_COLUMNS),
         "member_archive": rows_in(members, ARCHIVED, MEMBER_ARCHIVE_COLUMNS),
     }
-    _replace_all(draft, tables)
-    return headers, members
 
 
-def _without_excluded(run: Run, members: DataFrame, headers: DataFrame) -> DataFrame:
-    excluded = withdrawal.excluded_styles(run.inputs.styles)
-    snapshot = run.inputs.snapshot(run.date)
-    members = withdrawal.withdraw_excluded_members(members, headers, excluded, snapshot)
+def _without_clearance_stores(run: Run, members: DataFrame) -> DataFrame:
     stores = locations.clearance_stores(run.inputs.stores)
     return withdrawal.withdraw_clearance_members(members, stores)
 
@@ -79,8 +88,13 @@ def archive_plans(run: Run) -> DataFrame:
     Returns how many rows of each plan went where.
     """
     with run.state.publish(run.step("archive_plans")) as draft:
-        headers, members = _retire(run, draft)
-        draft.replace("members", rows_in(members, LIVE, MEMBER_COLUMNS))
+        placing = (partial(materialize, rows, "placed") for rows in place_plan_rows(run, draft))
+        headers, members = in_parallel(run.spark, *placing)
+        live = {
+            "headers": rows_in(headers, LIVE, HEADER_COLUMNS),
+            "members": rows_in(members, LIVE, MEMBER_COLUMNS),
+        }
+        _rewrite_all(draft, live | _archives(headers, members))
     return retention.count_places(headers, members)
 
 
@@ -88,31 +102,79 @@ def withdraw_excluded_members(run: Run) -> None:
     """Withdraw the members whose style was excluded or whose store became a clearance store."""
     with run.state.publish(run.step("withdraw_excluded_members")) as draft:
         members, headers = run.plan_table("members", draft), run.plan_table("headers", draft)
-        draft.replace("members", _without_excluded(run, members, headers))
+        excluded = withdrawal.excluded_styles(run.inputs.styles)
+        snapshot = run.inputs.snapshot(run.date)
+        members = withdrawal.withdraw_excluded_members(members, headers, excluded, snapshot)
+        _rewrite(draft, "members", _without_clearance_stores(run, members))
 
 
 def maintain_plans(run: Run) -> None:
     """The weekly upkeep: retire old plans, update the holds, and withdraw members.
 
-    All five tables become current together, so a repeat after a stop archives nothing twice.
+    Few members are archived, held or excluded. They are sifted out and go through those steps, and
+    the others join them in the one write of the member table. All five tables become current
+    together, so a repeat after a stop archives nothing twice.
     """
     with run.state.publish(run.step("maintain_plans")) as draft:
-        regressions, (_, placed_members) = in_parallel(
+        stored = partial(run.plan_table, version=draft)
+        all_members, archive, old_holds = map(stored, ("members", "member_archive", "holds"))
+        excluded = withdrawal.excluded_styles(run.inputs.styles)
+        regressions, fates = in_parallel(
             run.spark,
             lambda: materialize(holds.status_regressions(run.inputs.snapshots, run.date), "drops"),
-            lambda: _retire(run, draft),
+            lambda: materialize(_plan_fates(run, draft), "fates"),
+        )
+        affected, others = sieve(
+            all_members,
+            fates.where("archive").select(*PLAN),
+            old_holds.select(*PRODUCT_IN_STORE).union(regressions.select(*PRODUCT_IN_STORE)),
+            excluded,
         )
-        headers, members = draft.read("headers"), rows_in(placed_members, LIVE, MEMBER_COLUMNS)
+        placed_headers = _place_headers(run, draft, fates)
+        placed, headers = in_parallel(
+            run.spark,
+            lambda: materialize(retention.place_members(affected, archive, fates), "affected"),
+            lambda: draft.replace("headers", rows_in(placed_headers, LIVE, HEADER_COLUMNS)),
+        )
+        members = rows_in(placed, LIVE, MEMBER_COLUMNS)
 
-        retired_members = placed_members.where(F.col("place") != LIVE)
-        remaining = holds.release_holds(run.plan_table("holds", draft), retired_members)
+        remaining = holds.release_holds(old_holds, placed.where(F.col("place") != LIVE))
         recorded = holds.record_holds(remaining, regressions, members, headers, run.date)
-        all_holds = draft.replace("holds", remaining.unionByName(recorded))
+        all_holds, *_ = _rewrite_all(
+            draft, {"holds": remaining.unionByName(recorded)} | _archives(placed_headers, placed)
+        )
+
+        members = withdrawal.withdraw_held_members(members, headers, all_holds)
+        members = withdrawal.withdraw_excluded_members(
+            members, headers, excluded, run.inputs.snapshot(run.date), all_members
+        )
+        others = retention.place_members(others, archive.limit(0), fates).select(*MEMBER_COLUMNS)
+        _rewrite(draft, "members", _without_clearance_stores(run, members.unionByName(others)))
+
 
-        members = materialize(
-            withdrawal.withdraw_held_members(members, headers, all_holds), "members"
+def repair_plan_state(run: Run) -> DataFrame:
+    """Relink members to headers whose names were cut, and set orphans and repeats aside.
+
+    Both tables and their quarantines become current together. A second run finds nothing to set
+    aside, so it neither loses nor doubles a row. Returns the counts per table and plan name.
+    """
+    step = run.step("repair_plan_state")
+    with run.state.publish(step) as draft:
+        headers, members = run.plan_table("headers", draft), run.plan_table("members", draft)
+
+        def mend(table: str, tallies: DataFrame) -> DataFrame:
+            tallies = materialize(tallies, "tallies")
+            _rewrite(draft, table, repair.kept_rows(tallies))
+            draft.put(QUARANTINES[table], repair.rows_set_aside(tallies), f"{step}/{uuid4().hex}")
+            name = F.lit(f"plan_{table}").alias("table_name")
+            return repair.count_repairs(tallies).select(name, "*")
+
+        counts = in_parallel(
+            run.spark,
+            partial(mend, "headers", repair.tally_headers(headers)),
+            partial(mend, "members", repair.tally_members(members, headers)),
         )
-        draft.replace("members", _without_excluded(run, members, headers))
+    return DataFrame.unionByName(*counts)
 
 
 def move_plans(run: Run) -> None:
@@ -120,7 +182,7 @@ def move_plans(run: Run) -> None:
     with run.state.publish(run.step("move_plans")) as draft:
         members, queue = run.plan_table("members", draft), run.plan_table("move_queue", draft)
         moving = materialize(moves.members_to_move(members, queue), "moving")
-        members = draft.replace("members", moves.repoint_members(members, moving))
+        members = _rewrite(draft, "members", moves.repoint_members(members, moving))
         headers = moves.clone_plans_as_fab(run.plan_table("headers", draft), moving)
         draft.replace("headers", moves.drop_emptied_plans(headers, moving, members))
 
@@ -133,16 +195,16 @@ def refresh_periods(run: Run, business_date: date | None = None) -> DataFrame:
     """
     with run.state.publish(run.step("refresh_periods")) as draft:
         headers, members = run.plan_table("headers", draft), run.plan_table("members", draft)
-        changed = materialize(
-            updates.changed_periods(headers, run.inputs.calendar, business_date or run.date),
-            "changed_periods",
+        changed = updates.changed_periods(
+            headers, run.inputs.calendar, business_date or run.date, run.calendars.fixed_periods()
         )
+        changed = materialize(changed, "changed_periods")
         if not changed.isEmpty():
             tables = {
                 "headers": updates.resend_headers(headers, changed),
                 "members": updates.resend_members(members, changed),
             }
-            _replace_all(draft, tables)
+            _rewrite_all(draft, tables)
     return changed
 
 
@@ -154,10 +216,11 @@ def mark_sent(run: Run, tables: Sequence[str] = SENDABLE_TABLES) -> None:
     with run.state.publish(run.step("mark_sent", *details)) as draft:
 
         def mark(table: str) -> None:
-            part = F.when(F.expr(IS_WAITING), _JUST_SENT).otherwise(_UNCHANGED)
-            rows = updates.mark_sent(run.plan_table(table, draft).withColumn(PART, part))
-            draft.forget(table, draft.parts(table))
-            draft.put_parts(table, rows)
+            settled = {part for part in draft.parts(table) if part.startswith(_SETTLED)}
+            unsettled = draft.parts(table).keys() - settled
+            rows = draft.read(table, unsettled) if settled else run.plan_table(table, draft)
+            part = F.when(F.expr(IS_WAITING), _JUST_SENT).otherwise(f"{_SETTLED}_{uuid4().hex}")
+            draft.replace_parts(table, updates.mark_sent(rows.withColumn(PART, part)), settled)
 
         in_parallel(run.spark, *(partial(mark, table) for table in set(tables)))
 

@@ -21,6 +21,7 @@ from redtag.operators import (
     timing,
 )
 from redtag.session import in_parallel
+from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
 from redtag.sources.scratch import materialize
 
@@ -41,12 +42,12 @@ class PlanningWeek:
         inputs: Inputs,
         run_date: date,
         config: PlannerConfig = PlannerConfig(),
-        settings: RunSettings = RunSettings(),
+        calendars: SuppliedCalendars = SuppliedCalendars(),
     ):
         self.inputs = inputs
         self.run_date = run_date
         self.config = config
-        self.settings = settings
+        self.calendars = calendars
         self._kept: set[str] = set()
 
     def keep(self, *tables: str) -> PlanningWeek:
@@ -70,6 +71,11 @@ class PlanningWeek:
 
     # Stored state and rules
 
+    @cached_property
+    def settings(self) -> RunSettings:
+        """The stored settings. Jobs assign them checked; else an invalid one is as is customary."""
+        return rules.settings_or_customary(self.inputs.setup("setting"))
+
     @cached_property
     def headers(self) -> DataFrame:
         """The live headers before this week's planning."""
@@ -93,7 +99,8 @@ class PlanningWeek:
     @cached_property
     def outdates(self) -> DataFrame:
         """The outdate that each fiscal_month_outdate and fiscal_week_outdate stands for."""
-        return calendar.next_outdates(self.inputs.calendar, self.run_date)
+        derived = calendar.next_outdates(self.inputs.calendar, self.run_date)
+        return self.calendars.overrule_outdates(derived, self.run_date)
 
     @cached_property
     def dated_parameters(self) -> DataFrame:
@@ -179,29 +186,41 @@ class PlanningWeek:
         """The stores that may be planned at all."""
         return locations.regular_stores(self.inputs.stores)
 
+    @cached_property
+    def stock_rows(self) -> DataFrame:
+        """This week's snapshot of those stores."""
+        return eligibility.plannable_rows(self.inputs.snapshot(self.run_date), self.regular_stores)
+
     @cached_property
     def pairs(self) -> DataFrame:
-        """This week's snapshot of those styles and stores, reduced to one row per pair."""
-        rows = eligibility.plannable_rows(self.inputs.snapshot(self.run_date), self.regular_stores)
-        pairs = eligibility.summarize_pairs(rows, self.members, self.holds, self.run_date)
-        return eligibility.plannable_pairs(pairs, self.plannable_styles)
+        """The same, reduced to one row per pair."""
+        return eligibility.summarize_pairs(self.stock_rows, self.members, self.holds, self.run_date)
 
     @cached_property
     def new_pairs(self) -> DataFrame:
-        """The pairs on sale that are neither in a plan nor on hold."""
-        return eligibility.new_geo_prods(self.pairs)
+        """The plannable pairs on sale that are neither in a plan nor on hold."""
+        new = eligibility.new_geo_prods(self.pairs)
+        return eligibility.plannable_pairs(new, self.plannable_styles)
 
     @cached_property
     def final_discounts(self) -> DataFrame:
         """The discounts that give each product's kill price."""
         return eligibility.final_discounts(self.products, self.inputs.classes, self.overrides)
 
+    @cached_property
+    def priced_pairs(self) -> DataFrame:
+        """The new pairs, with their product's prices, kill price and receipt days in the store."""
+        self.keep("products")
+        terms = eligibility.product_terms(
+            self.stock_rows, self.plannable_styles, self.final_discounts
+        )
+        priced = eligibility.with_kill_price(eligibility.store_price_rollup(self.pairs), terms)
+        return priced.where("plannable").drop("plannable")
+
     @cached_property
     def priced_stock(self) -> DataFrame:
-        """The new pairs' products in their stores, with prices, kill price and receipt days."""
-        self._keep_side_by_side("pairs", "products")
-        stock = eligibility.store_price_rollup(self.pairs)
-        return eligibility.with_kill_price(stock, self.final_discounts)
+        """The same, once per product and store."""
+        return eligibility.stock_by_store(self.priced_pairs)
 
     @cached_property
     def kill_price_items(self) -> DataFrame:
@@ -211,8 +230,7 @@ class PlanningWeek:
     @cached_property
     def eligible_pairs(self) -> DataFrame:
         """The pairs that may become members this week."""
-        self.keep("priced_stock")
-        return eligibility.drop_kill_price(self.new_pairs, self.kill_price_items)
+        return eligibility.drop_kill_price(self.priced_pairs)
 
     @cached_property
     def new_stores(self) -> DataFrame:
@@ -370,9 +388,9 @@ class PlanningWeek:
     @cached_property
     def periods(self) -> DataFrame:
         """The period strings of the forced and the just marked down plans."""
-        return assembly.plan_periods(
-            self.plans, self.policies, self.inputs.calendar, self.settings.delay_weeks
-        )
+        delay = self.settings.delay_weeks
+        fixed = self.calendars.fixed_periods(delay)
+        return assembly.plan_periods(self.plans, self.policies, self.inputs.calendar, delay, fixed)
 
     @cached_property
     def new_headers(self) -> DataFrame:

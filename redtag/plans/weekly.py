@@ -17,6 +17,7 @@ from redtag.operators.joins import lookup
 from redtag.plans import audit, export, planning, upkeep
 from redtag.plans.run import Run
 from redtag.session import in_parallel
+from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.store import Version, WriteListener
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,7 @@ def weekly_run(
     run_date: date,
     config: PlannerConfig = PlannerConfig(),
     on_write: WriteListener | None = None,
+    calendars: SuppliedCalendars = SuppliedCalendars(),
 ) -> Run:
     """Run those jobs of the cycle that haven't finished for the run date, and return the run.
 
@@ -77,7 +79,7 @@ def weekly_run(
     or none, so after a failure, reported as `StepFailed`, the same call carries on from the failed
     job. Once the week is finished, the call changes nothing.
     """
-    run = Run(spark, input_dir, state_dir, output_dir, run_date, config, on_write)
+    run = Run(spark, input_dir, state_dir, output_dir, run_date, config, on_write, calendars)
     state = run.state.current()
     if _version_of(run, state, _LAST_JOB) > _version_of(run, state, planning.CREATE) > 0:
         log.info("the week of %s is already finished", run_date)
@@ -128,6 +130,7 @@ def catch_up(
     last_date: date,
     config: PlannerConfig = PlannerConfig(),
     on_write: WriteListener | None = None,
+    calendars: SuppliedCalendars = SuppliedCalendars(),
 ) -> list[Run]:
     """Run the cycle for every week from the first to the last date, each on the state before it.
 
@@ -138,7 +141,7 @@ def catch_up(
         raise ValueError(f"{last_date} isn't a whole number of weeks after {first_date}")
     run_dates = (first_date + timedelta(weeks=week) for week in range(weeks + 1))
     return [
-        weekly_run(spark, input_dir, state_dir, output_dir, run_date, config, on_write)
+        weekly_run(spark, input_dir, state_dir, output_dir, run_date, config, on_write, calendars)
         for run_date in run_dates
     ]
 
@@ -150,13 +153,15 @@ def rehearse_recovery(
     output_dir: str,
     run_date: date,
     config: PlannerConfig = PlannerConfig(),
+    calendars: SuppliedCalendars = SuppliedCalendars(),
 ) -> Run:
     """Run a week the hard way, to prove that recovery works on a cluster and its file system.
 
     The cycle is stopped after the new headers are written and before their members are. It is then
     resumed from the folders alone, and started a third time, which must change nothing.
     """
-    start = partial(weekly_run, spark, input_dir, state_dir, output_dir, run_date, config)
+    folders = (input_dir, state_dir, output_dir)
+    start = partial(weekly_run, spark, *folders, run_date, config, calendars=calendars)
 
     def stop_between_headers_and_members(step: str, table: str) -> None:
         if step.endswith(f"/{planning.CREATE}") and table == "headers":

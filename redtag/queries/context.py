@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from redtag.config import PlannerConfig, RunSettings
+from redtag.config import PlannerConfig
 from redtag.plans.run import Run
 from redtag.plans.week import PlanningWeek
 from redtag.sources.inputs import Inputs
@@ -14,13 +14,12 @@ from redtag.sources.scratch import scratch_folder
 
 DEFAULT_RUN_DATE = date(2001, 6, 4)
 
-# A dry run publishes nothing, so it may assume the customary value of a setting without a record.
-DRY_RUN_CONFIG = PlannerConfig(setting_defaults=RunSettings())
 
-
-def planning_week(spark: SparkSession, input_dir: str, run_date: date) -> PlanningWeek:
-    """The week's dataflow over the state in the input folder, under the customary settings."""
-    return PlanningWeek(Inputs(spark, input_dir), run_date)
+def planning_week(
+    spark: SparkSession, input_dir: str, run_date: date, config: PlannerConfig = PlannerConfig()
+) -> PlanningWeek:
+    """The week's dataflow over the state and settings in the input folder."""
+    return PlanningWeek(Inputs(spark, input_dir), run_date, config)
 
 
 def dry_run_folders(spark: SparkSession) -> tuple[str, str]:
@@ -31,4 +30,4 @@ def dry_run_folders(spark: SparkSession) -> tuple[str, str]:
 
 def dry_run(spark: SparkSession, input_dir: str, run_date: date) -> Run:
     """A run that starts from the state in the input folder and writes to fresh folders."""
-    return Run(spark, input_dir, *dry_run_folders(spark), run_date, DRY_RUN_CONFIG)
+    return Run(spark, input_dir, *dry_run_folders(spark), run_date)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from redtag.config import SplitLimits
+from redtag.config import PlannerConfig, SplitLimits
 from redtag.keys import CANDIDATE, PAIR, PLAN, PRODUCT_IN_GROUP
 from redtag.operators import assembly, calendar, explanations
 from redtag.operators.joins import count_found
@@ -46,7 +46,7 @@ def split_plan_members(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Each planned product in each of its eligible stores, with its plan's name once split."""
-    week = planning_week(spark, input_dir, run_date).keep("priced_stock")
+    week = planning_week(spark, input_dir, run_date).keep("priced_pairs")
     rows = assembly.expand_to_stores(week.plan_products, week.eligible_pairs, week.store_groups)
     return rows.select("base_name", "row_no", *PAIR, "cluster_group_id", "store_cnt", *PLAN)
 
@@ -71,7 +71,7 @@ def publish_members(
     """The members of the new plans that found a policy, as appended to the member table."""
     run = dry_run(spark, input_dir, run_date)
     with run.state.publish(run.step("publish_members")) as draft:
-        week = planning.stored_week(run, draft).keep("priced_stock")
+        week = planning.stored_week(run, draft).keep("priced_pairs")
         return run.append(draft, "members", week.new_members, run.step("publish_members"))
 
 
@@ -94,11 +94,25 @@ def create_plans_for_slice(
     return members
 
 
+def create_slices_side_by_side(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE, at_once: int = 8
+) -> DataFrame:
+    """What each type and season adds to the state when their plans are created side by side."""
+    run = dry_run(spark, input_dir, run_date)
+    run.checked_settings()
+    planning.classify_items(run)
+    planning.find_eligible(run)
+    return planning.create_slices(run, at_once)
+
+
 def candidate_outcomes(
-    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    config: PlannerConfig = PlannerConfig(),
 ) -> DataFrame:
     """For each candidate product and cluster group: planned, or the step at which it fell out."""
-    week = planning_week(spark, input_dir, run_date).keep("gated_matches", "due_products")
+    week = planning_week(spark, input_dir, run_date, config).keep("gated_matches", "due_products")
     survivors = {
         "no_parameter": week.gated_matches,
         "supply": week.passing_matches,

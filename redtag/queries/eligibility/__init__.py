@@ -55,7 +55,7 @@ def eligibility_funnel(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Per department, why pairs are or aren't available for a new plan."""
-    week = planning_week(spark, input_dir, run_date).keep("priced_stock")
+    week = planning_week(spark, input_dir, run_date).keep("priced_pairs")
     snapshot = week.inputs.snapshot(run_date)
     return explanations.eligibility_funnel(
         eligibility.summarize_pairs(snapshot, week.members, week.holds, run_date),
@@ -71,4 +71,4 @@ def late_join_members(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The member rows by which newly eligible stores join plans that already run."""
-    return planning_week(spark, input_dir, run_date).keep("priced_stock").late_members
+    return planning_week(spark, input_dir, run_date).keep("priced_pairs").late_members

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from redtag.keys import OVERRIDE_KEYS, PARAMETER_KEYS
 from redtag.operators import audits, rules
@@ -86,13 +87,19 @@ def override_usage(
 ) -> DataFrame:
     """Which pricing rules are unused, always outranked, or tied with another."""
     week = planning_week(spark, input_dir, run_date)
-    return audits.rule_usage(week.unaligned_candidates, week.overrides, OVERRIDE_KEYS)
+    ranked = F.col("rank").isNotNull()
+    return audits.rule_usage(week.unaligned_candidates, week.overrides, OVERRIDE_KEYS, ranked)
 
 
 def parameter_usage(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Which unexpired timing rules are unused, always outranked, or tied, leaving supply aside."""
+    """Which unexpired timing rules are unused, always outranked, or tied, leaving supply aside.
+
+    As in planning, a rule without a rank wins where no ranked one matches, and of rules with equal
+    keys and rank, only those with the next outdate count.
+    """
     week = planning_week(spark, input_dir, run_date)
     unexpired = week.dated_parameters.where(rules.is_unexpired(run_date))
-    return audits.rule_usage(week.unaligned_candidates, unexpired, PARAMETER_KEYS)
+    in_force = rules.is_in_force(run_date)
+    return audits.rule_usage(week.unaligned_candidates, unexpired, PARAMETER_KEYS, in_force)

@@ -1,13 +1,19 @@
--- uses: parameter_outdates, plan_candidates
+-- uses: active_parameters, parameter_outdates, plan_candidates
 WITH unexpired AS (
-    SELECT setup_id, parameter_rule.*
-    FROM plan_setup
-    WHERE setup_id IN (SELECT d.setup_id FROM parameter_outdates d
-                       WHERE d.season_code = 'SL'
-                          OR d.season_code <> 'SL' AND d.outdate > $run_date)
+    SELECT r.*, EXISTS (
+        SELECT * FROM active_parameters a
+        WHERE (a.season_code, a.chain_id, a.group_no, a.cluster_group_id, a.dept, a.class,
+               a.mdo_uda, a.mdo_value, a.rank, a.outdate) IS NOT DISTINCT FROM
+              (r.season_code, r.chain_id, r.group_no, r.cluster_group_id, r.dept, r.class,
+               r.mdo_uda, r.mdo_value, r.rank, d.outdate)) AS in_force
+    FROM (SELECT setup_id, parameter_rule.* FROM plan_setup) r
+    JOIN parameter_outdates d ON d.setup_id = r.setup_id
+    WHERE d.season_code = 'SL' OR d.season_code <> 'SL' AND d.outdate > $run_date
 ), contested AS (
-    SELECT r.setup_id, r.rank = min(r.rank) OVER candidate AS won,
-           count(*) OVER (candidate ORDER BY r.rank NULLS LAST) AS at_least_as_good
+    SELECT r.setup_id,
+           r.in_force AND r.rank IS NOT DISTINCT FROM
+               min(r.rank) FILTER (r.in_force) OVER candidate AS won,
+           count_if(r.in_force) OVER (candidate ORDER BY r.rank NULLS LAST) AS at_least_as_good
     FROM plan_candidates c
     JOIN unexpired r
       ON c.season_code = coalesce(r.season_code, c.season_code)

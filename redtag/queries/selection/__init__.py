@@ -86,7 +86,7 @@ def refresh_move_queue(
 ) -> DataFrame:
     """The move queue after some of its slices have been replaced by this week's products."""
     run = dry_run(spark, input_dir, run_date)
-    planning.refresh_move_queue(run, slices)
+    planning.refresh_move_queue(run, slices, planning_week(spark, input_dir, run_date).settings)
     return run.state.read("move_queue")
 
 
@@ -94,7 +94,7 @@ def upcoming_markdowns(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """How much comes due in each future run if receipts, supply and rules stay as they are."""
-    week = planning_week(spark, input_dir, run_date).keep("priced_stock")
+    week = planning_week(spark, input_dir, run_date).keep("priced_pairs")
     stock = week.priced_stock
     return explanations.upcoming_markdowns(week.dated_products, stock, week.store_groups)
 

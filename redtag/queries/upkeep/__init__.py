@@ -104,6 +104,11 @@ def maintain_plans(
     return run.state.read("members")
 
 
+def repair_plan_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per table and plan, the rows that a repair keeps, relinks or sets aside."""
+    return upkeep.repair_plan_state(dry_run(spark, input_dir, DEFAULT_RUN_DATE))
+
+
 def move_members(spark: SparkSession, input_dir: str) -> DataFrame:
     """All live members, with their plan's name before and after queued products move to FAB."""
     inputs = Inputs(spark, input_dir)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redtag.plans import weekly
-from redtag.queries.context import DEFAULT_RUN_DATE, DRY_RUN_CONFIG, dry_run_folders
+from redtag.queries.context import DEFAULT_RUN_DATE, dry_run_folders
 
 
 def weekly_run(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every live plan after one full cycle, with what was exported for it."""
-    run = weekly.weekly_run(spark, input_dir, *dry_run_folders(spark), run_date, DRY_RUN_CONFIG)
+    run = weekly.weekly_run(spark, input_dir, *dry_run_folders(spark), run_date)
     return weekly.summarize_week(run)
 
 
@@ -23,7 +23,7 @@ def weekly_run_restart(
 ) -> DataFrame:
     """Every live member after a cycle that was stopped at its worst moment, and resumed."""
     folders = dry_run_folders(spark)
-    run = weekly.rehearse_recovery(spark, input_dir, *folders, run_date, DRY_RUN_CONFIG)
+    run = weekly.rehearse_recovery(spark, input_dir, *folders, run_date)
     return weekly.final_table(run, "members")
 
 
@@ -35,6 +35,6 @@ def weekly_catch_up(
     folders = dry_run_folders(spark)
     summaries = (
         weekly.summarize_week(run).select(F.lit(run.date).alias("run_date"), "*")
-        for run in weekly.catch_up(spark, input_dir, *folders, first_date, run_date, DRY_RUN_CONFIG)
+        for run in weekly.catch_up(spark, input_dir, *folders, first_date, run_date)
     )
     return reduce(DataFrame.unionByName, summaries)

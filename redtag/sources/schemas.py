@@ -93,6 +93,16 @@ STATUS_REGRESSIONS = _struct(
 # The fields of the member feed, as its receiver expects them.
 MEMBER_FEED = _struct(("mdo_plan_nm", _TEXT), ("geo_id prod_id", _ID), ("action_cd", _CODE))
 
+# The lookup tables in which an installation can supply its own outdates and period strings.
+_PERIODS = (("group_no", _CODE), ("start_dt end_dt", _DAY), ("periods", _TEXT))
+SUPPLIED_CALENDARS = {
+    "outdates": _struct(
+        ("fiscal_month_outdate fiscal_week_outdate", _CODE), ("run_date outdate", _DAY)
+    ),
+    "forced_periods": _struct(*_PERIODS, ("force_markdn_week", _CODE)),
+    "delayed_periods": _struct(*_PERIODS, ("delay_weeks", _CODE)),
+}
+
 _SETUP_RECORDS = {
     "parameter_rule": _struct(
         ("season_code", _TEXT),

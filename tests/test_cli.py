@@ -1,7 +1,7 @@
 import pytest
 
 from redtag.cli import main
-from redtag.config import PlannerConfig, RunSettings, SplitLimits, read_config
+from redtag.config import PlannerConfig, SplitLimits, read_config
 from redtag.errors import SettingsError
 from redtag.sources.store import TableStore
 from redtag.streaming.price_changes import latest_markdowns
@@ -11,10 +11,8 @@ from tests.support import R, bag, write_table
 
 def test_a_configuration_file_sets_only_what_it_names(tmp_path):
     path = tmp_path / "planner.toml"
-    path.write_text("max_plan_days = 70\n[split]\nbucket_size = 5\n[setting_defaults]\n")
-    assert read_config(path) == PlannerConfig(
-        max_plan_days=70, split=SplitLimits(bucket_size=5), setting_defaults=RunSettings()
-    )
+    path.write_text("max_plan_days = 70\n[split]\nbucket_size = 5\n")
+    assert read_config(path) == PlannerConfig(max_plan_days=70, split=SplitLimits(bucket_size=5))
 
 
 @pytest.mark.parametrize("text", ["max_days = 1", "lines_per_file = 0", "prefer_variant = 1", "="])

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from redtag.operators import joins, snapshots
+from redtag.operators import eligibility, joins, snapshots
 from redtag.operators.families import find_families
 from redtag.operators.numbering import number_rows
 from redtag.sources.scratch import materialize
@@ -54,6 +54,39 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, skewed):
     assert max(per_task.values()) < ROWS / 4
 
 
+def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
+    rows, table = (
+        spark.range(size).selectExpr(f"id AS {name}", "if(id > 9, 0, nullif(id, 5)) AS key")
+        for name, size in (("line", 609), ("colour", 109))
+    )
+    joined = joins.fan_out(rows, table, ["key"], pairs_per_task=1_000)
+    assert bag(joined.toArrow()) == bag(rows.join(table, "key").toArrow())
+    assert largest_share(joined, F.spark_partition_id()) < 0.3
+
+
+def test_a_sieve_misses_no_row_and_lets_few_others_pass(spark, skewed):
+    ids, keys = frame(spark, "id int", (1,), (None,)), frame(spark, "key long", (3,), (6,), (6,))
+    possible, others = joins.sieve(skewed, ids, keys)
+    passed = {row.id for row in possible.collect()}
+    assert {1, 3, 6} <= passed and len(passed) < 10 and others.count() == ROWS - len(passed)
+
+
+def test_a_hot_style_is_priced_by_many_tasks(spark):
+    stock = spark.range(20_000).selectExpr(
+        *(f"id % 100 AS {name}" for name in ("geo_id", "store")),
+        *(f"id div 100 AS {name}" for name in ("prod_id", "colour")),
+        *(f"1BD AS {name}" for name in ("unit_retail", "original_retail")),
+        *(f"DATE '2001' AS {name}" for name in ("first_received", "last_received", "insert_dt")),
+        "1L AS style",
+        "'ACTIVE' AS status",
+    )
+    nothing = stock.limit(0).withColumnRenamed("insert_dt", "end_dt")
+    with as_if_large(spark):
+        pairs = eligibility.summarize_pairs(stock, nothing, nothing, R)
+        priced = eligibility.store_price_rollup(pairs)
+        assert largest_share(priced, F.spark_partition_id()) < 0.25
+
+
 def test_null_keys_match_only_when_asked_to(spark):
     rows, other = frame(spark, "key int", (0,), (None,)), frame(spark, "key int, n int", (None, 1))
     assert by_key(joins.lookup(rows, other, ["key"]), "key", "n") == {0: None, None: None}

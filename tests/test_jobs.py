@@ -1,5 +1,7 @@
 """What the jobs write, and how they behave when they are repeated, stopped or misused."""
 
+from threading import Barrier
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +10,12 @@ from redtag.config import PlannerConfig, SplitLimits
 from redtag.errors import SchemaError, SettingsError, StateError, StepFailed
 from redtag.plans import audit, export, ingest, planning, upkeep, weekly
 from redtag.plans.run import PLAN_TABLES, Run
+from redtag.queries import context
+from redtag.queries.catalog import all_queries
+from redtag.sources.calendars import SuppliedCalendars
+from redtag.sources.schemas import SUPPLIED_CALENDARS
 from tests.shop import FAB_PLAN, SEA_PLAN, Shop
-from tests.support import R, bag, day, values
+from tests.support import R, bag, day, frame, values
 
 
 @pytest.fixture
@@ -122,6 +128,85 @@ def test_slices_can_be_stopped_and_repeated_and_add_up_to_the_whole(spark, shop)
         planning.create_plans(run)
 
 
+def test_slices_that_overlap_in_time_both_publish(spark, shop):
+    shop.add_style(2, "SP").add_stock(2, (1,), [R])
+    queued = [(7, 1, "SEA", "SP"), (8, 1, "SEA", "a/b"), (9, 1, "SEA", None)]
+    shop.tables["plan_marks"] = [
+        dict(zip(("style", "colour", "merch_type", "season_code"), row), kind="MOVE")
+        for row in queued
+    ]
+    all_have_written = Barrier(3, timeout=300)
+
+    def hold_back(step, table):
+        if planning.CREATE in step and table == "members":
+            all_have_written.wait()
+
+    run = shop.run(spark, on_write=hold_back)
+    planning.classify_items(run)
+    planning.find_eligible(run)
+    assert bag(planning.create_slices(run, at_once=3)) == bag(
+        [("FAB", "SL", 1, 2, 0, 1), ("SEA", "SP", 1, 1, 1, 1), ("SEA", "a/b", 0, 0, 0, 0)]
+    )
+    assert values(run.state.read("headers"), "mdo_plan_nm") == [FAB_PLAN, SEA_PLAN]
+    assert values(run.state.read("members"), "mdo_plan_nm") == [FAB_PLAN, FAB_PLAN, SEA_PLAN]
+    assert bag(run.state.read("move_queue")) == bag([(2, 1, "SEA", "SP"), queued[2]])
+
+
+def test_supplied_calendars_replace_the_derived_values(spark, shop):
+    shop.add_style(2, "SP").add_stock(2, (1,), [R])
+    shop.tables["price_changes"].append((1, "D", R, 1, 1, 1, "K"))
+    shop.setup["override_rule"].append({"season_code": "SP", "rank": 1, "force_markdn_week": 1})
+    span = {"group_no": 2, "start_dt": day(-7), "end_dt": day(19), "force_markdn_week": 2}
+    sent = {"status": "S", "action_cd": 1, "archived": False, "allowed_markdn_periods": "0201"}
+    shop.tables["plan_headers"].append({"mdo_plan_nm": "stored"} | span | sent)
+    entries = {
+        "outdates": [(9, 1, R, day(5)), (9, 1, day(7), day(99))],
+        "forced_periods": [(2, R, day(5), "new", 1), *[(2, day(-7), day(19), "refreshed", 2)] * 2],
+        "delayed_periods": [(2, R, day(19), "delayed", 2), (2, R, day(19), "unused", 3)],
+    }
+    calendars = SuppliedCalendars(
+        **{name: frame(spark, SUPPLIED_CALENDARS[name], *rows) for name, rows in entries.items()}
+    )
+    run = weekly.weekly_run(spark, *shop.folders(), R, calendars=calendars)
+
+    # With so early an outdate, the seasonal plan ends by it instead of moving to FAB timing.
+    assert bag(weekly.summarize_week(run), "merch_type", "end_dt", "allowed_markdn_periods") == bag(
+        [("FAB", day(19), "delayed"), ("SEA", day(5), "new"), (None, day(19), "refreshed")]
+    )
+
+
+def test_mistyped_or_contradictory_calendars_are_refused(spark):
+    with pytest.raises(SchemaError, match="outdates.run_date is missing"):
+        SuppliedCalendars(outdates=spark.range(0))
+    rows = [(1, R, R, periods, 1) for periods in ("1", None)]
+    entries = frame(spark, SUPPLIED_CALENDARS["forced_periods"], *rows)
+    with pytest.raises(Exception, match="supplied periods differ"):
+        SuppliedCalendars(forced_periods=entries).fixed_periods().collect()
+
+
+def test_a_repair_relinks_cut_names_and_sets_the_rest_aside_once(spark, shop):
+    cut = "N" * 100
+    shop.tables["plan_headers"] = [
+        {"mdo_plan_nm": name, "status": status, "archived": name == "old"}
+        for name, status in [(cut, "S"), (cut, "S"), (cut, "N"), ("old", "C")]
+    ]
+    names = [cut, cut + "a", cut + "b", "old", "old", None]
+    shop.tables["plan_members"] = [(name, 1, 1, 1, 1, 1, 1, "S", 1, False) for name in names]
+    run = shop.run(spark)
+    assert bag(upkeep.repair_plan_state(run)) == bag(
+        [
+            ("plan_headers", cut, 2, 0, 1, 0),
+            ("plan_members", cut, 1, 0, 2, 2),
+            ("plan_members", "old", 0, 2, 0, 0),
+            ("plan_members", None, 0, 1, 0, 0),
+        ]
+    )
+    assert bag(upkeep.repair_plan_state(run), "kept_cnt", "repeat_cnt") == bag([(2, 0), (1, 0)])
+    assert values(run.state.read("members"), "mdo_plan_nm") == [cut]
+    assert bag(run.state.read("header_quarantine"), "status", "reason") == bag([("S", "repeat")])
+    assert values(run.state.read("member_quarantine"), "reason") == ["orphan"] * 3 + ["repeat"] * 2
+
+
 def test_missing_rules_are_reported_and_raise_an_alert(spark, shop):
     shop.setup["parameter_rule"].pop(0)
     shop.setup["override_rule"] = [{"dept": 2}]
@@ -141,6 +226,19 @@ def test_an_invalid_setting_stops_the_jobs_before_any_write(spark, shop):
     assert [path.name for path in shop.folder.iterdir()] == ["input"]
 
 
+@pytest.mark.parametrize(
+    "name",
+    "create_plans create_plans_for_slice create_slices_side_by_side weekly_run weekly_run_restart "
+    "weekly_catch_up".split(),
+)
+def test_a_missing_setting_stops_a_dry_run_too(spark, shop, name, monkeypatch):
+    shop.setup["setting"].pop()
+    monkeypatch.setattr(context, "scratch_folder", lambda *_: str(shop.folder / "dry run"))
+    with pytest.raises(SettingsError, match="has 0 records"):
+        all_queries()[name](spark, shop.folders()[0])
+    assert [path.name for path in shop.folder.iterdir()] == ["input"]
+
+
 def test_missing_and_mistyped_columns_stop_the_run_before_any_write(spark, shop):
     folders = shop.folders()
     path = f"{folders[0]}/store_master.parquet"

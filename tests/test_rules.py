@@ -12,25 +12,25 @@ SETTINGS = list(zip(rules.SETTING_FIELDS, (5, 3, 100, 1)))
 
 def test_settings_are_read_from_the_setup_table(spark):
     settings = setup(spark, "setting", *SETTINGS, ("UNRELATED", None))
-    assert rules.read_settings(settings, RunSettings()) == RunSettings(5, 3, 100, 1)
+    assert rules.read_settings(settings) == RunSettings(5, 3, 100, 1)
 
 
 @pytest.mark.parametrize(
-    ("records", "defaults", "complaint"),
+    ("records", "complaint"),
     [
-        (SETTINGS[1:], None, "has 0 records"),
-        ([SETTINGS[0], *SETTINGS], RunSettings(), "has 2 records"),
-        ([(SETTINGS[0][0], None), *SETTINGS[1:]], RunSettings(), "has no value"),
+        (SETTINGS[1:], "has 0 records"),
+        ([SETTINGS[0], *SETTINGS], "has 2 records"),
+        ([(SETTINGS[0][0], None), *SETTINGS[1:]], "has no value"),
     ],
 )
-def test_an_invalid_setting_is_refused(spark, records, defaults, complaint):
+def test_an_invalid_setting_is_refused(spark, records, complaint):
     with pytest.raises(SettingsError, match=f"MDO_PLAN_ON_ORDER_WEEKS {complaint}"):
-        rules.read_settings(setup(spark, "setting", *records), defaults)
+        rules.read_settings(setup(spark, "setting", *records))
 
 
-def test_a_default_stands_in_only_for_an_absent_setting(spark):
+def test_reports_assume_the_customary_value_only_of_an_invalid_setting(spark):
     settings = setup(spark, "setting", *SETTINGS[1:])
-    assert rules.read_settings(settings, RunSettings(order_weeks=9)) == RunSettings(9, 3, 100, 1)
+    assert rules.settings_or_customary(settings) == RunSettings(4, 3, 100, 1)
 
 
 def test_a_chain_name_must_be_unambiguous(spark):
