@@ -69,8 +69,11 @@ def classify_items(run: Run) -> None:
     step = run.step(CLASSIFY)
     with run.state.publish(step) as draft:
         week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
-        week.active_parameters = draft.replace("active_parameters", week.active_parameters, step)
-        draft.replace("classified_skus", week.classified_skus, step)
+        in_parallel(
+            run.spark,
+            partial(draft.replace, "active_parameters", week.active_parameters, step),
+            lambda: draft.replace("classified_skus", week.classified_skus, step),
+        )
         draft.clear("candidate_log", CANDIDATE_LOG)
 
 
@@ -81,7 +84,10 @@ def find_eligible(run: Run) -> None:
     """
     step = run.step(FIND)
     with run.state.publish(step) as draft:
-        week = stored_week(run, draft, after=[CLASSIFY]).keep("priced_pairs")
+        week = stored_week(run, draft, after=[CLASSIFY])
+        in_parallel(
+            run.spark, lambda: week.keep("priced_pairs"), lambda: run.take_over(draft, "members")
+        )
         killed, eligible = week.kill_price_items, week.eligible_pairs
         week.eligible_pairs, *_ = in_parallel(
             run.spark,
@@ -124,6 +130,7 @@ def create_plans(
         in_parallel(
             run.spark,
             lambda: week.keep("plans", "policies"),
+            lambda: run.take_over(draft, "headers"),
             lambda: draft.put("candidate_log", week.candidate_log, step),
             lambda: store_queue("move_queue", timing.moving_products(week.kept_products)),
         )
@@ -193,8 +200,7 @@ def _make_room_for_slices(run: Run) -> None:
     part = F.concat(F.lit(_SLICE_PART), F.concat_ws("_", *map(F.sha1, SLICE)))
     while not (is_split(state := run.state.current()) and state.has("headers")):
         with suppress(StateError), run.state.publish(run.step("make_room_for_slices")) as draft:
-            if not draft.has("headers"):
-                draft.put("headers", run.inputs.headers, "opening")
+            run.take_over(draft, "headers")
             if not is_split(draft):
                 queue = run.plan_table("move_queue", draft)
                 draft.replace_parts("move_queue", queue.withColumn(PART, part))
@@ -222,10 +228,15 @@ def _discard_earlier_attempts(run: Run, draft: Draft, step: str) -> None:
 
 def plan_week(run: Run, only: timing.Slice | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the three jobs in turn, and return the headers and members of the plans they created."""
-    run.checked_settings()
-    classify_items(run)
-    find_eligible(run)
-    create_plans(run, only)
+    shared = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
+    shared.settings = run.checked_settings()
+
+    def prepare_stock() -> None:
+        classify_items(run)
+        find_eligible(run)
+
+    in_parallel(run.spark, prepare_stock, lambda: shared.keep(*_SAME_FOR_ALL_SLICES))
+    create_plans(run, only, shared)
     state, created = run.state.current(), [run.step(CREATE, *(only or ()))]
     return state.read("headers", created), state.read("members", created)
 

@@ -72,8 +72,12 @@ class Run:
             raise StateError(f"there is no {table} table for {self.date}; run {job} first")
         return version.read(table, [self.step(job)])
 
-    def append(self, draft: Draft, table: str, rows: DataFrame, step: str) -> DataFrame:
-        """Add a step's rows to a plan table, in place of those from its earlier attempts."""
+    def take_over(self, draft: Draft, table: str) -> None:
+        """Copy a plan table from the input folder, unless the state has it already."""
         if not draft.has(table):
             draft.put(table, self.plan_table(table, draft), "opening")
+
+    def append(self, draft: Draft, table: str, rows: DataFrame, step: str) -> DataFrame:
+        """Add a step's rows to a plan table, in place of those from its earlier attempts."""
+        self.take_over(draft, table)
         return draft.put(table, rows, step)

@@ -184,6 +184,18 @@ def test_mistyped_or_contradictory_calendars_are_refused(spark):
         SuppliedCalendars(forced_periods=entries).fixed_periods().collect()
 
 
+def test_marking_as_sent_rewrites_no_settled_member(spark, shop):
+    shop.tables["plan_members"] = [("A", 1, 1, 1, 1, 1, 1, status, 1, False) for status in "NSC"]
+    run = shop.run(spark)
+    upkeep.move_plans(run)
+    settled = run.state.current().parts("members")["settled"]
+    for exported in (True, False):
+        upkeep.mark_sent(run)
+        assert settled in run.state.current().parts("members").values()
+        marked = bag(upkeep.read_marked(run.state.current(), "members"), "status", "exported")
+        assert marked == bag([("S", exported), ("S", False), ("C", False)])
+
+
 def test_a_repair_relinks_cut_names_and_sets_the_rest_aside_once(spark, shop):
     cut = "N" * 100
     shop.tables["plan_headers"] = [

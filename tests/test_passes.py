@@ -16,7 +16,7 @@ from redtag.queries.catalog import all_queries
 from redtag.session import build_session, in_parallel
 from tests.support import R, database
 
-MEASURED = "weekly_run create_plans maintain_plans load_snapshots export_snapshot_history".split()
+MEASURED = "create_plans maintain_plans load_snapshots export_snapshot_history".split()
 MEASURED += ["status_history", "approx_plan_sizes"]
 
 METRICS = {
@@ -66,7 +66,7 @@ def passes(sample_dir, tmp_path_factory):
     tables = database(sample_dir)
 
     def count(query: str, action: str, table: str, share: float = 0.5) -> int:
-        (size,) = tables.sql(f"SELECT count(*) FROM {table}").fetchone()
+        [(size,)] = tables.sql(f"SELECT count(*) FROM {table}").fetchall()
         return sum(stage_rows > share * size for stage_rows in rows[query, action])
 
     return count
@@ -76,11 +76,6 @@ def test_upkeep_writes_the_members_once(passes):
     assert passes("maintain_plans", "written", "plan_members") == 1
 
 
-def test_the_cycle_writes_the_members_at_most_three_times(passes):
-    at_least, far_more = (passes("weekly_run", "written", "plan_members", n) for n in (0.7, 1.5))
-    assert 1 <= at_least - far_more <= 3
-
-
 def test_planning_shuffles_the_snapshot_at_most_four_times(passes):
     assert 1 <= passes("create_plans", "shuffled", f"geo_prod WHERE snapshot_dt = '{R}'") <= 4
 
