@@ -137,9 +137,13 @@ def _sieve(item_seeds: DataFrame) -> tuple[list[int], np.ndarray]:
     return sorted(counts), bits
 
 
+def _gram_length(guarantee: int) -> int:
+    return guarantee * 2 // 3 + 1
+
+
 def winnow(symbols: np.ndarray, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
     """Position and hash of the least k-gram of every ``guarantee`` symbols; the last on ties."""
-    k = guarantee * 2 // 3 + 1
+    k = _gram_length(guarantee)
     hashes, count = rolling_hashes(symbols, k), len(symbols) - guarantee + 1
     if count <= 0:
         return hashes[:0], hashes[:0]
@@ -154,8 +158,10 @@ def _seeds(
     words: list[bytes], guarantee: int, positions: np.ndarray, hashes: np.ndarray, window: int
 ) -> list[tuple]:
     """Winnowed k-grams, with the words on either side that a window around them can reach."""
+    longest = min(window, 2 * guarantee - 1)
+    lead = longest - _gram_length(guarantee)
     return [
-        (guarantee, value, at, words[max(at - window + 1, 0) : at][::-1], words[at : at + window])
+        (guarantee, value, at, words[max(at - lead, 0) : at][::-1], words[at : at + longest])
         for at, value in zip(positions.tolist(), hashes.tolist())
     ]
 
