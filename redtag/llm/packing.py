@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redtag.llm.tokens import ID_BYTES, token_pieces
+from redtag.llm.tokens import token_pieces, widened
 from redtag.sources.scratch import materialize
 
 _MAX_BROADCAST_PLACEMENTS = 1 << 19
@@ -65,20 +65,22 @@ def pack_documents(
         _rank_within_length(pieces, histogram, capacity)
         .join(slots, "length")
         .where("rank >= first_rank AND rank < first_rank + copies")
+        .withColumn("width", F.expr("length(ids) div length"))
         .selectExpr(
             "doc_id",
             "start + skipped AS start",
             "taken AS length",
             "doc_tokens",
-            f"substring(ids, int(skipped) * {ID_BYTES} + 1, int(taken) * {ID_BYTES}) AS ids",
+            "substring(ids, int(skipped * width) + 1, int(taken * width)) AS ids",
             "first_sequence + rank - first_rank AS sequence_id",
             "offset",
         )
+        .withColumn("ids", widened(F.col("ids"), F.col("length")))
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_documents`: its unpadded ``ids``, and where its pieces start."""
+    """One row per sequence of `pack_documents`: its unpadded ``ids``, and where pieces start."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

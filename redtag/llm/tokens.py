@@ -12,14 +12,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from redtag.llm.columns import utf8
-from redtag.llm.tasks import offsets_of, share, slices
-
-ID_BYTES = 4
+from redtag.llm.tasks import offsets_of, per_value, share, slices
 
 _SLICE_BYTES = 16 << 20
 _WORDS_PER_CALL = 512
@@ -36,8 +34,8 @@ def token_pieces(
     """Each document's token ids and then ``end_id``, cut after every ``max_length`` ids.
 
     Returns per piece ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are
-    little-endian unsigned 32-bit numbers. Other input columns are ignored. A null or empty text
-    gives only the end id. Every row is a document, whether its id is null or repeated.
+    little-endian and as narrow as the vocabulary allows. Other input columns are ignored. A null or
+    empty text gives only the end id. Every row is a document, whether its id is null or repeated.
 
     The tokenizer file is read where the application starts, and sent to the executors.
     """
@@ -47,7 +45,17 @@ def token_pieces(
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), utf8(F.make_valid_utf8("text")).alias("text")
     )
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return texts.mapInArrow(cut, schema)
+
+
+def widened(ids: Column, length: Column) -> Column:
+    """``length`` little-endian ids of any width, as unsigned 32-bit ones."""
+
+    def widen(data: bytes, count: int) -> bytes:
+        return np.frombuffer(data, f"<u{len(data) // count}").astype("<u4").tobytes()
+
+    return per_value(widen, "binary", ids, length)
 
 
 def _require_byte_level(definition: dict) -> None:
@@ -73,11 +81,12 @@ def _starts_word(data: np.ndarray) -> np.ndarray:
 class _WordEncoder:
     """Encodes many texts at once, passing each distinct word through the tokenizer only once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
+        self._id_type = "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
@@ -101,7 +110,7 @@ class _WordEncoder:
         breaks[::_WORDS_PER_CALL] = True
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         runs = (encode([data[a:b].decode()])[0].ids for a, b in pairwise(bounds[breaks].tolist()))
-        ids = np.fromiter(chain.from_iterable(runs), "<u4")
+        ids = np.fromiter(chain.from_iterable(runs), self._id_type)
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), ids)
 
@@ -115,7 +124,7 @@ def _cut_pieces(
     definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = _WordEncoder(definition.value)
+    encoder = _WordEncoder(definition.value, end_id)
     for part in slices(batches, _SLICE_BYTES):
         ids, bounds = encoder.encode(part["text"].to_pylist())
         ids = np.insert(ids, bounds[1:], end_id)
@@ -130,6 +139,6 @@ def _cut_pieces(
                 "start": start,
                 "length": length,
                 "doc_tokens": doc_tokens[row],
-                "ids": _binary_array(ids, offsets_of(length) * ID_BYTES),
+                "ids": _binary_array(ids, offsets_of(length) * ids.itemsize),
             }
         )
