@@ -286,6 +286,8 @@ class TableStore:
         number = self._seen_number
         if number is None:
             names = self._files.names(self._versions)
+            if any(name.endswith(".json") for name in names):
+                raise StateError(f"move each N.json in {self._versions} to N/{_MANIFEST} first")
             number = max(map(int, filter(str.isdigit, names)), default=0)
         while self._files.exists(self._manifest_path(number + 1)):
             number += 1
@@ -310,4 +312,4 @@ class TableStore:
 
     def _load(self, number: int) -> Version:
         manifest = json.loads(self._files.read_text(self._manifest_path(number)))
-        return Version(self.spark, self.root, manifest)
+        return Version(self.spark, self.root, {"feeds": {}} | manifest)

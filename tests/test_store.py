@@ -87,6 +87,13 @@ def test_a_version_number_taken_at_the_last_moment_loses_no_commit(spark, store,
     assert store.current().steps == {"first": 1, "rival": 2, "second": 3}
 
 
+def test_versions_kept_as_plain_files_are_not_taken_for_an_empty_store(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    (tmp_path / "_versions" / "00000001.json").write_text("{}")
+    with pytest.raises(StateError, match="N/version.json"):
+        TableStore(spark, tmp_path).current()
+
+
 def test_unknown_tables_and_steps_are_errors(store):
     with pytest.raises(StateError):
         store.read("others")
