@@ -174,7 +174,8 @@ KINDS = (
     ),
     Kind(
         "number",
-        rf"(?=[0-9+(])(?<![\w.])(?:{_PERSONAL_NUMBER}|[0-9](?:[./-]?[0-9]){{6,}}+)(?!\w)",
+        r"(?=[0-9+(])(?<![\w.])(?<![0-9][/-])"
+        rf"(?:{_PERSONAL_NUMBER}|[0-9](?:[./-]?[0-9]){{6,}}+)(?!\w)",
         typical=rf"^{_PERSONAL_NUMBER}\z",
         harmless=rf"^(?:[0-9]+\.[0-9]+|{_DATE})\z",
         listed=_CARD_ISSUERS,

@@ -83,7 +83,7 @@ def test_labelers_add_spans_and_leave_harmless_text_alone(spark):
 
 
 def test_long_runs_and_floods_of_spans(spark):
-    runs = ["1" * 300_000, "a" * 300_000 + " @ 1", "1 " * 100_000, "+1" + "(" * 200_000]
+    runs = ["1" * 300_000, "a" * 300_000 + " @ 1", "1-" * 100_000 + "1x", "+1" + "(" * 200_000]
     cases = {text: text for text in runs} | {"é a@b.c " * 20_000: "é [EMAIL] " * 20_000}
     cases["x@" + "y." * 100_000] = "[EMAIL]."
     untrained = train_span_classifier(documents(spark, []))
