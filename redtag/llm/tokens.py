@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +19,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from redtag.llm.columns import utf8
-from redtag.llm.tasks import offsets_of, per_value, share, slices
+from redtag.llm.tasks import offsets_of, share, slices
 
-_SLICE_BYTES = 16 << 20
-_WORDS_PER_CALL = 512
+_SLICE_BYTES = 8 << 20
+_KNOWN_WORDS, _KNOWN_WORD_BYTES = 690_000, 32
+
+# Latin letters after at most one space are never split up, and can go straight to the BPE model.
+_ONE_PIECE = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7]|[\xc4\xc5].)++")
+
+# A byte-level vocabulary spells the bytes that Latin-1 doesn't print as characters from U+0100 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE = "".join(chr(0x100 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256))
 
 
 def default_tokenizer_file() -> str:
@@ -41,7 +50,8 @@ def token_pieces(
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     _require_byte_level(json.loads(definition))
-    cut = partial(_cut_pieces, share(docs.sparkSession, definition), max_length, end_id)
+    encoder = share(docs.sparkSession, _WordEncoder(definition, end_id))
+    cut = partial(_cut_pieces, encoder, max_length, end_id)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), utf8(F.make_valid_utf8("text")).alias("text")
     )
@@ -50,12 +60,15 @@ def token_pieces(
 
 
 def widened(ids: Column, length: Column) -> Column:
-    """``length`` little-endian ids of any width, as unsigned 32-bit ones."""
+    """``length`` little-endian ids, of the same width in all rows, as unsigned 32-bit ones."""
 
-    def widen(data: bytes, count: int) -> bytes:
-        return np.frombuffer(data, f"<u{len(data) // count}").astype("<u4").tobytes()
+    def widen(narrow: pa.Array, counts: pa.Array) -> pa.Array:
+        bounds = offsets_of(counts.to_numpy())
+        data = b"".join(narrow.to_numpy(zero_copy_only=False))
+        wide = np.frombuffer(data, f"<u{len(data) // bounds[-1]}").astype("<u4")
+        return _binary_array(wide, bounds * wide.itemsize)
 
-    return per_value(widen, "binary", ids, length)
+    return F.arrow_udf(widen, "binary")(ids, length)
 
 
 def _require_byte_level(definition: dict) -> None:
@@ -63,56 +76,66 @@ def _require_byte_level(definition: dict) -> None:
     plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
     if splitter.get("type") != "ByteLevel" or not plain or definition["normalizer"]:
         raise ValueError("the tokenizer must be byte-level, with no normalizer or prefix space")
+    for token in definition["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<[\w|/]+>", token["content"]):
+            raise ValueError(f"the added token {token['content']!r} could span or be a word")
 
 
-def _starts_word(data: np.ndarray) -> np.ndarray:
-    """For each byte, whether it is a space after something other than white space.
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places that no token spans, and where neither side changes how the other is split.
 
-    No token spans such a place, and neither side changes how the other is split.
+    These are a space after anything but white space, a full stop or comma after a letter, and a
+    letter that opens the line after a full stop.
     """
-    starts = data == 0x20
-    starts[1:] &= data[:-1] > 0x20
-    after_wide = np.flatnonzero(starts[2:] & (data[1:-1] >= 0x80))
+    lowered = data | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > 0x20)
+    after_wide = np.flatnonzero(starts[2:-1] & (data[1:-1] >= 0x80))
     # The last byte but one of every white space character beyond ASCII is among these.
-    starts[2:][after_wide] = ~np.isin(data[after_wide], [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+    starts[after_wide + 2] = ~np.isin(data[after_wide], [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+    starts[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter[:-1]
+    starts[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & is_letter[2:]
     return starts
 
 
 class _WordEncoder:
-    """Encodes many texts at once, passing each distinct word through the tokenizer only once."""
+    """Encodes many texts at once, word by word, and remembers the first words that it has met."""
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._id_type = "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
+        greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self._id_code = "H" if greatest_id < 1 << 16 else "I"
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids start."""
         data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-        is_cut = np.append(_starts_word(np.frombuffer(data, np.uint8)), True)
+        is_cut = _word_starts(np.frombuffer(data, np.uint8))
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        cuts = np.flatnonzero(is_cut)
         words = _binary_array(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-
-    def _encode_distinct(self, words: pa.BinaryArray) -> pa.ListArray:
-        """Encode words as long strings, and find each word's ids by the bytes that they cover."""
-        bounds = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
-        data = words.buffers()[2].to_pybytes()[: bounds[-1]]
-        breaks = ~np.append(_starts_word(np.frombuffer(data, np.uint8)), False)[bounds]
-        breaks[::_WORDS_PER_CALL] = True
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        runs = (encode([data[a:b].decode()])[0].ids for a, b in pairwise(bounds[breaks].tolist()))
-        ids = np.fromiter(chain.from_iterable(runs), self._id_type)
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
-        return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), ids)
+        encoded = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False))
+        _, offsets, ids = pa.array(encoded, pa.binary()).take(words.indices).buffers()
+        id_type = np.dtype(f"<{self._id_code}")
+        firsts = np.frombuffer(offsets, np.int32)[np.searchsorted(cuts, bounds)] // id_type.itemsize
+        return np.frombuffer(ids, id_type, firsts[-1]), firsts
+
+    def _encode_distinct(self, words: np.ndarray) -> list[bytes]:
+        encoded = list(map(self._known.get, words))
+        tokenize, id_code = self._tokenizer.model.tokenize, self._id_code
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            word = words[index]
+            if _ONE_PIECE.fullmatch(word):
+                ids = [token.id for token in tokenize(charmap_decode(word, None, _VISIBLE)[0])]
+            else:
+                ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            encoded[index] = struct.pack(f"<{len(ids)}{id_code}", *ids)
+            if len(self._known) < _KNOWN_WORDS and len(word) <= _KNOWN_WORD_BYTES:
+                self._known[word] = encoded[index]
+        return encoded
 
 
 def _binary_array(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
@@ -121,12 +144,10 @@ def _binary_array(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
 
 
 def _cut_pieces(
-    definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = _WordEncoder(definition.value, end_id)
     for part in slices(batches, _SLICE_BYTES):
-        ids, bounds = encoder.encode(part["text"].to_pylist())
+        ids, bounds = encoder.value.encode(part["text"].to_pylist())
         ids = np.insert(ids, bounds[1:], end_id)
         doc_tokens = np.diff(bounds).astype(np.int64) + 1
         pieces = -(-doc_tokens // max_length)

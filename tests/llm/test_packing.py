@@ -69,7 +69,7 @@ def test_a_plan_places_every_token_once(histogram, max_padding):
 
 def test_ids_equal_the_tokenizers_own(spark, ids_of):
     chance = random.Random(4)
-    signs = [*"  \n\t'aAs1.é€😀\xa0\x85 　  ᠎\x1f", "'ll", "<|endoftext|>"]
+    signs = [*"  \n\t'aAs1.,Жé€😀\xa0\x85 　  ᠎\x1f", "'ll", ".\n", "<|endoftext|>"]
     texts = ["".join(chance.choices(signs, k=chance.randint(1, 25))) for _ in range(3000)]
     rows = [*enumerate([*texts, *ODD_TEXTS, prose(1, 40_000)]), (None, "no id"), (None, "no id")]
     pieces = token_pieces(documents(spark, rows), max_length=1 << 20)
