@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from redtag.llm.columns import utf8
-from redtag.llm.tasks import per_value
+from redtag.llm.tasks import limit_batches, per_value
 
 _LANE = np.dtype("<i2")
 _PARAGRAPHS_AT_ONCE = 4096
@@ -86,4 +86,5 @@ def fingerprint_documents(docs: DataFrame, scheme: MultisetHash = MultisetHash()
 
     Other input columns are ignored, and no rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", scheme.of("text").alias("fingerprint"))

@@ -19,6 +19,8 @@ from pyspark.sql.types import DataType
 
 MAX_SHARED_BYTES = 256 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _Pickled:
     """Unpickles to the value that it was made of, with that value's classes included."""
@@ -38,6 +40,12 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(pickled)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen otherwise."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def per_value(function: Callable[..., Any], returns: str, *columns: Column) -> Column:
     """``function`` of each row's values, as a column of type ``returns``, sent through Arrow."""
     spark_type = DataType.fromDDL(returns)
