@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from redtag.llm.columns import utf8
 from redtag.llm.ppm import BOUNDARY, MAX_ORDER, ContextTrie, byte_grams
+from redtag.llm.repeats import once_per_distinct_row
 from redtag.llm.tasks import count_blocks, offsets_of, slices
 from redtag.operators.joins import lookup
 from redtag.session import in_parallel, prepare
@@ -80,6 +81,13 @@ def score_documents(
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
+    score = partial(_score_texts, model, smoothing, block_bytes)
+    return once_per_distinct_row(texts, "doc_id", score)
+
+
+def _score_texts(
+    model: LanguageModel, smoothing: float, block_bytes: int, texts: DataFrame
+) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_blocks(texts, block_bytes)))
     blocks = texts.withColumn("block", block).groupBy("block")
     grams_of = partial(_grams, model.trie.order)
@@ -98,7 +106,7 @@ def score_documents(
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda rows, found: _score_block(rows, found, grams_of, smoothing, log_total),
         "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-        "bits_per_byte double",
+        "bits_per_byte double, copies long",
     )
 
 
@@ -160,6 +168,7 @@ def _score_block(
                 "base_score": np.add.reduceat(log_shares, token_bounds[:-1]),
                 "score": log_p,
                 "bits_per_byte": -log_p * math.log2(10) / np.diff(gram_bounds),
+                "copies": part["copies"],
             }
         )
 
