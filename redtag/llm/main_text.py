@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.llm.columns import or_empty
 from redtag.llm.dom import parse_page
+from redtag.llm.repeats import once_per_distinct_row
 from redtag.llm.wrapper import main_texts
 from redtag.operators.joins import broadcast_if_small
 from redtag.session import prepare
@@ -41,13 +44,17 @@ def extract_main_text(
         F.make_valid_utf8(or_empty("html")).alias("html"),
         F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host"),
     )
+    return once_per_distinct_row(hosted, "page_id", partial(_extract, pages_per_lot, bytes_per_lot))
+
+
+def _extract(pages_per_lot: int, bytes_per_lot: int, hosted: DataFrame) -> DataFrame:
     lots = F.greatest(F.count("*") / pages_per_lot, F.sum(F.octet_length("html")) / bytes_per_lot)
     large_hosts = hosted.groupBy("host").agg(F.ceil(lots).alias("lots")).where("lots > 1")
     return (
         hosted.join(broadcast_if_small(materialize(large_hosts, "large-hosts")), "host", "left")
-        .withColumn("lot", F.expr("pmod(xxhash64(page_id, url), coalesce(lots, 1))"))
+        .withColumn("lot", F.expr("pmod(xxhash64(page_id, url, html), coalesce(lots, 1))"))
         .groupBy("host", "lot")
-        .applyInArrow(_extract_lot, "page_id long, url string, text string")
+        .applyInArrow(_extract_lot, "page_id long, url string, copies long, text string")
     )
 
 
@@ -56,4 +63,4 @@ def _extract_lot(lot: pa.Table) -> pa.Table:
     distinct = sorted(set(sources))
     texts = dict(zip(distinct, main_texts([parse_page(html) for html in distinct])))
     found = pa.array([texts[html] for html in sources], pa.string())
-    return lot.select(["page_id", "url"]).append_column("text", found)
+    return lot.select(["page_id", "url", "copies"]).append_column("text", found)
