@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from redtag.llm.columns import utf8
 from redtag.llm.hashing import OTHER_BASE, rolling_hashes, word_hashes
+from redtag.llm.repeats import once_per_distinct_row
 from redtag.llm.tasks import count_blocks, offsets_of, slices
 
 _SLICE_BYTES = 2 << 20
 _CUT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, "
-    "removed array<struct<start: long, end: long>>, kept_text binary"
+    "removed array<struct<start: long, end: long>>, kept_text binary, copies long"
 )
 
 
@@ -35,13 +36,21 @@ def remove_repeated_passages(
     loses nor removes anything. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
+    return once_per_distinct_row(texts, "doc_id", partial(_remove_from, window, bucket_bytes))
+
+
+def _remove_from(window: int, bucket_bytes: int, texts: DataFrame) -> DataFrame:
+    identified = F.col("doc_id").isNotNull()
     repeats = (
-        repeated_windows(texts.where("doc_id IS NOT NULL"), window, bucket_bytes)
-        .groupBy("doc_id")
+        repeated_windows(texts.where(identified), window, bucket_bytes)
+        .groupBy(F.col("doc_id").alias("owner"))
         .agg(F.collect_list("hash").alias("hashes"))
     )
+    # Rows without an id would all meet in one task, so they are dealt by their text.
+    place = F.coalesce("doc_id", F.xxhash64("text"))
     return (
-        texts.join(repeats, "doc_id", "left")
+        texts.join(repeats, place == F.col("owner"), "left")
+        .select("doc_id", "text", "copies", F.when(identified, F.col("hashes")).alias("hashes"))
         .mapInArrow(partial(_cut_texts, window), _CUT_SCHEMA)
         .withColumn("kept_text", F.col("kept_text").cast("string"))
     )
@@ -134,5 +143,6 @@ def _cut_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 "n_removed": pa.array(n_removed, pa.int64()),
                 "removed": pa.array(removed, pa.list_(interval)),
                 "kept_text": pa.array(kept_text, pa.binary()),
+                "copies": part["copies"],
             }
         )
