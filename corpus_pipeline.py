@@ -43,15 +43,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each SimHash group: that with the least id, once even if it is repeated.
 
     Null and empty texts form one group. A row without an id stays only if its group has no other.
+    Of rows that tie in id and text, the one whose other columns sort first as JSON stays.
     """
-    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+    key, rest, copy = (unused_name(docs, name) for name in ("row_key", "rest", "copy"))
     kept = near_duplicate_groups(docs).where("keep").select(F.col("row_key").alias(key))
+    # A stored key's fields are nullable. If the join had to cast, it would shuffle the texts again.
+    own_key = row_key().cast(kept.schema[key].dataType)
     return (
-        docs.withColumn(key, row_key())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        docs.withColumns({key: own_key, rest: F.to_json(F.struct("*").dropFields("text"))})
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
         .where(F.col(copy) == 1)
         .join(kept.distinct(), key, "left_semi")
-        .drop(key, copy)
+        .drop(key, rest, copy)
     )
 
 

@@ -1,5 +1,6 @@
 """The address in these documents is made up for the tests."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -22,6 +23,13 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, folder, monkeypatch):
     clean = [(n, prose(n, 80), "ba", "web", 7) for n in range(10)]
     clean += [(n, prose(n, 80, "жа жи да ди ну ро"), "zh", None, None) for n in range(10, 20)]
@@ -56,6 +64,21 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, folde
     assert texts == {row[0]: row[1] for row in final}
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_near_duplicates_go_in_one_shuffle_of_the_texts_and_ties_are_settled(spark, folder, capsys):
+    schema = "doc_id long, text string, rest string, row_key string, copy array<int>"
+    tied = [(1, prose(1, 60), rest, "own", [1]) for rest in "cbad"]
+    other = (3, prose(3, 60), None, None, None)
+    docs = materialize(frame(spark, schema, *tied, (2, prose(1, 60)), other), "documents")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+
+    kept.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [tied[2], other]
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark, folder):
     docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
     assert values(corpus_pipeline.keep_identified_languages(spark, docs, folder), "doc_id") == [1]
