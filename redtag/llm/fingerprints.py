@@ -4,14 +4,16 @@ Every paragraph hashes to a wide vector, and a fingerprint is the sum of those v
 (Bellare and Micciancio, "A New Paradigm for Collision-free Hashing", 1997). So the order of
 paragraphs doesn't matter, and one can be inserted or deleted without reading the others.
 
-The last lanes of a paragraph's vector keep only a hashed sign, times the root of its length. The
-inner product of two fingerprints in those lanes estimates how much text they share.
+The first lanes of a paragraph's vector are a digest of all of it, and decide equality. In the other
+lanes, each run of 16 bytes in the paragraph adds a hashed sign to a hashed lane. There, the inner
+product of two fingerprints estimates how much text they share, even within edited paragraphs.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -19,10 +21,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from redtag.llm.columns import utf8
+from redtag.llm.hashing import BASE, OTHER_BASE
 from redtag.llm.tasks import limit_batches, per_value
 
 _LANE = np.dtype("<i2")
-_PARAGRAPHS_AT_ONCE = 4096
+_RUN_BYTES = 16
+_PARAGRAPHS_AT_ONCE, _RUNS_AT_ONCE = 4096, 1 << 14
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class MultisetHash:
     """Column functions over fingerprints of one width. A null fingerprint stands for no text.
 
     The default ``check_lanes`` rule out accidental collisions. Take 1024 against crafted ones.
-    Likeness is off by about the inverse root of ``sketch_lanes``, a multiple of 16.
+    Likeness is off by about the inverse root of ``sketch_lanes``.
     """
 
     check_lanes: int = 64
@@ -52,7 +56,7 @@ class MultisetHash:
         return per_value(update, "binary", fingerprint, utf8(inserted), utf8(deleted))
 
     def likeness(self, first: Column, second: Column) -> Column:
-        """From 0 to 1, about the share of text in common paragraphs; 1 for equal fingerprints."""
+        """From 0 to 1, about the share of text in common; 1 only for equal fingerprints."""
         return per_value(self._cosine, "double", first, second)
 
     def _lanes(self, stored: bytes | None) -> np.ndarray:
@@ -61,18 +65,24 @@ class MultisetHash:
         return np.frombuffer(stored, _LANE)
 
     def _vector(self, text: bytes) -> np.ndarray:
-        total, split = self._lanes(None), self.check_lanes * _LANE.itemsize
-        width = split + self.sketch_lanes // 8
-        for some in batched(Counter(filter(None, text.splitlines())).items(), _PARAGRAPHS_AT_ONCE):
-            paragraphs, times = zip(*some)
-            digests = b"".join(hashlib.shake_128(each).digest(width) for each in paragraphs)
-            hashed = np.frombuffer(digests, np.uint8).reshape(-1, width)
-            signs = np.unpackbits(hashed[:, split:], axis=1).view(np.int8) * 2 - 1
-            roots = np.sqrt([len(each) for each in paragraphs]).astype(np.int64)
-            checks = np.array(times) @ hashed[:, :split].view(_LANE)
-            total += np.concatenate([checks, (roots * times) @ signs]).astype(_LANE)
+        total = self._lanes(None)
+        for some in batched(filter(None, text.splitlines()), _PARAGRAPHS_AT_ONCE):
+            total += np.concatenate([self._checks(some), self._sketch(some)]).astype(_LANE)
         return total
 
+    def _checks(self, paragraphs: Sequence[bytes]) -> np.ndarray:
+        times, width = Counter(paragraphs), self.check_lanes * _LANE.itemsize
+        digests = b"".join(hashlib.shake_128(each).digest(width) for each in times)
+        return list(times.values()) @ np.frombuffer(digests, _LANE).reshape(len(times), -1)
+
+    def _sketch(self, paragraphs: Sequence[bytes]) -> np.ndarray:
+        signed_lanes = 2 * self.sketch_lanes
+        counts = sum(
+            np.bincount(hashes * signed_lanes >> 32, minlength=signed_lanes)
+            for hashes in _run_hashes(paragraphs)
+        )
+        return counts[1::2] - counts[::2]
+
     def _cosine(self, first: bytes | None, second: bytes | None) -> float:
         a, b = self._lanes(first), self._lanes(second)
         if np.array_equal(a, b):
@@ -81,6 +91,20 @@ class MultisetHash:
         return min(max(a @ b / (np.sqrt((a @ a) * (b @ b)) or 1), 0.0), np.nextafter(1.0, 0))
 
 
+def _run_hashes(paragraphs: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """A 32-bit hash of every run within a paragraph. A short paragraph is padded to one run."""
+    padded = [each.ljust(_RUN_BYTES, b"\n") for each in paragraphs]
+    data = b"".join(padded)
+    halves = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    inside = np.ones(len(data), bool)
+    inside[np.cumsum([len(each) for each in padded])[:, None] - np.arange(1, _RUN_BYTES)] = False
+    for first in range(0, len(halves) - 8, _RUNS_AT_ONCE):
+        some = slice(first, min(first + _RUNS_AT_ONCE, len(halves) - 8))
+        mixed = halves[some] * BASE
+        hashes = ((mixed ^ mixed >> 32) + halves[8:][some]) * OTHER_BASE >> 32
+        yield hashes[inside[some]].view(np.int64)
+
+
 def fingerprint_documents(docs: DataFrame, scheme: MultisetHash = MultisetHash()) -> DataFrame:
     """``doc_id`` and the ``fingerprint`` of the whole text of every row, repeated or without an id.
 

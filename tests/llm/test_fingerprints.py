@@ -1,10 +1,11 @@
 import hashlib
-import math
+import struct
 
 import pytest
 from pyspark.sql import functions as F
 
 from redtag.llm.fingerprints import MultisetHash, fingerprint_documents
+from redtag.llm.hashing import BASE, OTHER_BASE
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, by_key, frame
 
@@ -18,10 +19,14 @@ def paragraphs(seeds):
 def plain_fingerprint(text):
     lanes = [0] * 256
     for paragraph in filter(None, (text or "").encode().splitlines()):
-        digest = hashlib.shake_128(paragraph).digest(152)
-        signs = [1 if bit == "1" else -1 for bit in f"{int.from_bytes(digest[128:]):0192b}"]
-        vector = [int.from_bytes(digest[i : i + 2], "little") for i in range(0, 128, 2)]
-        vector += [sign * math.isqrt(len(paragraph)) for sign in signs]
+        digest, padded = hashlib.shake_128(paragraph).digest(128), paragraph.ljust(16, b"\n")
+        vector = [*struct.unpack("<64H", digest), *[0] * 192]
+        for start in range(len(padded) - 15):
+            first, second = struct.unpack_from("<QQ", padded, start)
+            mixed = first * BASE % 2**64
+            hashed = ((mixed ^ mixed >> 32) + second) * OTHER_BASE % 2**64 >> 32
+            lane, positive = divmod(hashed * 384 >> 32, 2)
+            vector[64 + lane] += 1 if positive else -1
         lanes = [(lane + value) % 2**16 for lane, value in zip(lanes, vector)]
     return b"".join(lane.to_bytes(2, "little") for lane in lanes)
 
@@ -56,3 +61,14 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     likeness = by_key(found, "share", "likeness")
     assert (likeness[0], likeness[1]) == (0, 1)
     assert all(value == pytest.approx(share, abs=0.15) for share, value in likeness.items())
+
+
+@pytest.mark.parametrize("words", [60, 100_000])
+def test_likeness_follows_the_share_kept_of_a_single_paragraph(spark, words):
+    text, other = prose(1, words), prose(2, words, "de su pa vi no ge ul or")
+    cuts = {share: int(share * len(text)) for share in (0.0, 0.25, 0.75, 0.99)}
+    rows = [(share, text, text[:cut] + other[cut : len(text)]) for share, cut in cuts.items()]
+    pairs = frame(spark, "share double, a string, b string", *rows)
+    found = pairs.withColumn("likeness", SCHEME.likeness(SCHEME.of("a"), SCHEME.of("b")))
+    for share, value in by_key(found, "share", "likeness").items():
+        assert value == pytest.approx(share, abs=0.15) and value < 1
