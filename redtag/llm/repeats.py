@@ -12,17 +12,22 @@ from redtag.sources.scratch import materialize
 
 
 def once_per_distinct_row(
-    rows: DataFrame, key: str, operator: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, key: str, operator: Callable[[DataFrame], DataFrame], salted: bool = False
 ) -> DataFrame:
     """Apply ``operator`` to the distinct rows, and repeat each result as often as its row came.
 
     The operator gets the rows with one more column, ``copies``, and must pass that and ``key`` on.
     Repeats are sought by counting the keys, null included, and are collapsed before they cross a
     shuffle. So where all keys are unique, this costs one pass over that column and nothing else.
+
+    If ``salted``, the operator also gets ``salt``, by which to spread the different rows of one
+    key. It is a hash of the row, but 0 under a unique key, so that it compresses to nothing there.
     """
     shared_keys = rows.groupBy(key).count().where("count > 1").select(key)
     shared_keys = broadcast_if_small(materialize(shared_keys, "shared-keys"))
     counted = rows.withColumn("copies", F.lit(1).cast("long"))
+    if salted:
+        counted = counted.withColumn("salt", F.lit(0))
     if shared_keys.isEmpty():
         return operator(counted).drop("copies")
 
@@ -32,6 +37,8 @@ def once_per_distinct_row(
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
     )
+    if salted:
+        collapsed = collapsed.withColumn("salt", F.hash(*rows.columns))
     distinct = unique.unionByName(materialize(collapsed, "collapsed"))
     results = materialize(operator(distinct), "distinct-results")
     repeated = _spread_copies(results.where("copies > 1"), key)

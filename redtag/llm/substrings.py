@@ -36,28 +36,25 @@ def remove_repeated_passages(
     loses nor removes anything. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
-    return once_per_distinct_row(texts, "doc_id", partial(_remove_from, window, bucket_bytes))
+    remove = partial(_remove_from, window, bucket_bytes)
+    return once_per_distinct_row(texts, "doc_id", remove, salted=True)
 
 
 def _remove_from(window: int, bucket_bytes: int, texts: DataFrame) -> DataFrame:
-    identified = F.col("doc_id").isNotNull()
     repeats = (
-        repeated_windows(texts.where(identified), window, bucket_bytes)
-        .groupBy(F.col("doc_id").alias("owner"))
+        _repeated_windows(texts.where("doc_id IS NOT NULL"), window, bucket_bytes)
+        .groupBy("doc_id", "salt")
         .agg(F.collect_list("hash").alias("hashes"))
     )
-    # Rows without an id would all meet in one task, so they are dealt by their text.
-    place = F.coalesce("doc_id", F.xxhash64("text"))
     return (
-        texts.join(repeats, place == F.col("owner"), "left")
-        .select("doc_id", "text", "copies", F.when(identified, F.col("hashes")).alias("hashes"))
+        texts.join(repeats, ["doc_id", "salt"], "left")
         .mapInArrow(partial(_cut_texts, window), _CUT_SCHEMA)
         .withColumn("kept_text", F.col("kept_text").cast("string"))
     )
 
 
-def repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """The (``doc_id``, ``hash``) of the windows that also start in a document with a smaller id.
+def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """``doc_id``, ``salt`` and ``hash`` of the windows that a document with a smaller id has too.
 
     Windows cross the shuffle as arrays, one row per bucket and slice of text, and each bucket takes
     the windows of about ``bucket_bytes`` of text. A second hash picks the bucket, so two different
@@ -66,14 +63,14 @@ def repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
     buckets = count_blocks(texts, bucket_bytes)
     packed = texts.mapInArrow(
         partial(_pack_windows, window, buckets),
-        "bucket int, repeated boolean, hash array<long>, doc_id array<long>",
+        "bucket int, hash array<long>, doc_id array<long>, salt array<int>",
     )
     return (
         packed.repartitionById(buckets, "bucket")
-        .select("bucket", "repeated", F.inline(F.arrays_zip("hash", "doc_id")))
+        .select("bucket", F.inline(F.arrays_zip("hash", "doc_id", "salt")))
         .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("hash", "bucket")))
-        .where("repeated OR doc_id > first_id")
-        .select("doc_id", "hash")
+        .where("bucket < 0 OR doc_id > first_id")
+        .select("doc_id", "salt", "hash")
     )
 
 
@@ -83,7 +80,8 @@ def _pack_windows(
     """Deal each slice's windows to buckets, settling the repeats within the slice on the spot.
 
     Only a window's first document in the slice goes to the window's bucket. The others are known to
-    be repeats and are dealt by document, so a passage that is everywhere overloads no bucket.
+    be repeats. They are dealt by document, so a passage that is everywhere overloads no bucket, and
+    are marked by a negative number for that bucket, counted from the last.
     """
     for part in slices(batches, _SLICE_BYTES):
         part = part.sort_by("doc_id")
@@ -96,20 +94,23 @@ def _pack_windows(
             continue
         starts = starts[np.argsort(hashes[starts], kind="stable")]
         hashes, ids = hashes[starts], part["doc_id"].to_numpy()[row[starts]]
-        repeated = np.r_[False, hashes[1:] == hashes[:-1]]
+        salts = part["salt"].to_numpy()[row[starts]]
+        first = np.r_[True, hashes[1:] != hashes[:-1]]
+        repeated = ids > ids[first][first.cumsum() - 1]
         home = rolling_hashes(symbols, window, OTHER_BASE)[starts] >> 24
-        slot = np.where(repeated, ids * 0x2545F4914F6CDD1D >> 24, home) % buckets * 2 + repeated
+        by_document = (ids + salts) * 0x2545F4914F6CDD1D >> 24
+        slot = np.where(repeated, by_document % buckets - buckets, home % buckets)
 
-        sent = np.flatnonzero(~repeated | np.r_[True, ids[1:] != ids[:-1]])
+        sent = np.flatnonzero(first | (np.diff(row[starts], prepend=-1) != 0))
         sent = sent[np.argsort(slot[sent] * len(symbols) + starts[sent])]
         slots, counts = np.unique(slot[sent], return_counts=True)
         offsets = pa.array(offsets_of(counts), pa.int32())
         yield pa.record_batch(
             {
-                "bucket": pa.array(slots // 2, pa.int32()),
-                "repeated": slots % 2 == 1,
+                "bucket": pa.array(slots, pa.int32()),
                 "hash": pa.ListArray.from_arrays(offsets, hashes[sent]),
                 "doc_id": pa.ListArray.from_arrays(offsets, ids[sent]),
+                "salt": pa.ListArray.from_arrays(offsets, salts[sent]),
             }
         )
 

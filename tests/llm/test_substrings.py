@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from redtag.llm import plain_sql, queries
 from redtag.llm.hashing import BASE, rolling_hashes
@@ -66,3 +68,16 @@ def test_the_report_equals_plain_sql(spark, sample_dir):
     expected = corpus_database(sample_dir).sql(plain_sql.REPEATED_PASSAGES).fetchall()
     assert any(0 < removed < words for _, words, removed, _ in expected)
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
+
+
+def test_different_texts_under_one_id_are_cut_in_many_tasks(spark):
+    earlier, shared = prose(1, 20), prose(2, 20)
+    rows = [(7, f"{earlier} {prose(seed, 15)} {shared}") for seed in range(3, 803)]
+    rows += [(1, earlier), (9, shared), (9, rows[0][1])]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cut = remove_repeated_passages(documents(session, rows)).drop("removed")
+    found = cut.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], list(brute_force(rows, 13)))
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 4
