@@ -40,7 +40,7 @@ _MAX_DEPTH = 160
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
-    r"|<!(?=--).*?(?:-->|\Z)|<[!?/][^>]*+>?",
+    r"|<!(?=--).*?(?:--!?>|\Z)|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -48,6 +48,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\W+true")
 
+# Python refuses numbers of thousands of digits. Eight significant ones are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -83,7 +86,7 @@ def parse_page(html: str) -> Node:
             builder.end_run()
         elif closing:
             builder.end(tag)
-        elif tag not in _BLOCKS and attributes.endswith("/") and tag != "a":
+        elif tag not in _BLOCKS and tag != "a" and _closes_itself(attributes):
             continue
         elif tag in _RAW_ENDS:
             position = _RAW_ENDS[tag].search(html, position).end()
@@ -93,6 +96,11 @@ def parse_page(html: str) -> Node:
     return builder.finish()
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value, such as an address."""
+    return attributes.endswith("/") and _ATTRIBUTE_VALUE.sub(" ", attributes).endswith("/")
+
+
 def _is_hidden(attributes: str) -> bool:
     lowered = attributes.lower()
     if "hidden" not in lowered and "none" not in lowered:
@@ -120,7 +128,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].muted:
-            self._run.append(unescape(text))
+            self._run.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._linked_chars += len(self._run[-1].strip()) * self._open[-1].in_link
 
     def end_run(self) -> None:

@@ -100,8 +100,11 @@ def test_copies_and_versions_of_an_article_are_not_its_template():
         ("<div>" * 3000 + "deep<p>down" + "</div>" * 3000, "deep\ndown"),
         ("<h2>a</h2><p>b</p>" * 3000, "\n".join("ab" * 3000)),
         ("<nav>only a menu</nav>", ""),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
+        ("<p>a<script src=//cdn.example/>no()</script><script src='x'/>b", "ab"),
+        ("<p>a<!-- no --!>b<p>c", "ab\nc"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_of_a_single_page(source, text):
     assert extract([source]) == [text]
