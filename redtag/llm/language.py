@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,12 @@ from redtag.sources.scratch import materialize
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 1000
+_CHARS_AT_ONCE = 1 << 18
 _MIXER = np.uint32(0x9E3779B1)
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
+GramCounts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -129,20 +133,37 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     return docs.select("doc_id", prediction.alias("found")).select("doc_id", "found.*")
 
 
-def _gram_counts(text: str, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed character n-grams of a text, and how often each occurs."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    grams = [points * _MIXER]
-    for length in range(1, settings.longest_gram):
-        shorter = grams[-1][:-1]
-        grams.append(((shorter ^ shorter >> 15) + points[length:]) * _MIXER)
-    return np.unique(np.concatenate(grams) >> 32 - settings.feature_bits, return_counts=True)
+def gram_counts(
+    text: str, settings: LanguageSettings, chars_at_once: int = _CHARS_AT_ONCE
+) -> GramCounts:
+    """The distinct hashed character n-grams of a whole text, and how often each occurs.
+
+    They are counted stretch by stretch, as all at once would take forty times the text's memory.
+    """
+    padded, reach = f" {text.lower()} ", chars_at_once + settings.longest_gram - 1
+
+    def starting_from(first: int) -> GramCounts:
+        points = np.frombuffer(padded[first : first + reach].encode("utf-32-le"), "<u4")
+        grams = [points * _MIXER]
+        for length in range(1, settings.longest_gram):
+            shorter = grams[-1][:-1]
+            grams.append(((shorter ^ shorter >> 15) + points[length:]) * _MIXER)
+        hashes = np.concatenate([each[:chars_at_once] for each in grams])
+        return np.unique(hashes >> 32 - settings.feature_bits, return_counts=True)
+
+    return reduce(_add_counts, map(starting_from, range(0, len(padded), chars_at_once)))
+
+
+def _add_counts(first: GramCounts, second: GramCounts) -> GramCounts:
+    features, counts = map(np.concatenate, zip(first, second))
+    distinct, places = np.unique(features, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
 def _tf_idf(
     text: str, idf: np.ndarray, settings: LanguageSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    features, counts = _gram_counts(text, settings)
+    features, counts = gram_counts(text, settings)
     values = (1 + np.log(counts)) * idf.take(features)
     return features, values / np.sqrt(values @ values)
 
@@ -157,7 +178,7 @@ def _inverse_frequencies(texts: DataFrame, total: int, settings: LanguageSetting
         seen_in = np.zeros(1 << settings.feature_bits, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen_in[_gram_counts(text.as_py(), settings)[0]] += 1
+                seen_in[gram_counts(text.as_py(), settings)[0]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(seen_in), "texts": seen_in[seen_in > 0]})
 
     partials = texts.select("text").mapInArrow(count, "feature long, texts long")

@@ -1,10 +1,18 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from redtag.llm import queries
-from redtag.llm.language import LanguageSettings, identify_languages, train_language_classifier
+from redtag.llm.language import (
+    LanguageSettings,
+    gram_counts,
+    identify_languages,
+    train_language_classifier,
+)
 from tests.llm.corpus import corpus_database, documents, prose
 from tests.support import assert_same_rows
 
@@ -35,8 +43,8 @@ def test_scores_are_calibrated_on_unseen_texts(model):
 
 
 def test_the_l1_penalty_makes_the_model_sparse(spark, model):
-    settings = LanguageSettings(**vars(SMALL) | {"l1": 2.0})
-    sparse = train_language_classifier(documents(spark, labelled(range(700))), settings)
+    harsh = LanguageSettings(**vars(SMALL) | {"l1": 2.0})
+    sparse = train_language_classifier(documents(spark, labelled(range(700))), harsh)
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
     assert sparse.classify("kaku kiki")[0] == "ka"
 
@@ -63,3 +71,13 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     assert len(found) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
+
+
+@settings(deadline=None)
+@given(st.text("abİΣж😀 ", max_size=40), st.integers(1, 9))
+def test_every_gram_counts_once_wherever_the_stretches_end(text, chars_at_once):
+    wide, padded = LanguageSettings(feature_bits=32), f" {text.lower()} "
+    grams = Counter(padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+    features, counts = gram_counts(text, wide, chars_at_once)
+    assert sorted(counts) == sorted(grams.values())
+    assert np.array_equal((features, counts), gram_counts(text, wide))
