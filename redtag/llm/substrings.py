@@ -41,13 +41,16 @@ def remove_repeated_passages(
 
 
 def _remove_from(window: int, bucket_bytes: int, texts: DataFrame) -> DataFrame:
+    # Spark would drop a constant salt from two join keys, and then shuffle the repeats again.
+    owner = F.struct("doc_id", "salt")
     repeats = (
         _repeated_windows(texts.where("doc_id IS NOT NULL"), window, bucket_bytes)
-        .groupBy("doc_id", "salt")
+        .groupBy(owner.alias("owner"))
         .agg(F.collect_list("hash").alias("hashes"))
     )
     return (
-        texts.join(repeats, ["doc_id", "salt"], "left")
+        texts.join(repeats, owner == F.col("owner"), "left")
+        .select("doc_id", "text", "copies", "hashes")
         .mapInArrow(partial(_cut_texts, window), _CUT_SCHEMA)
         .withColumn("kept_text", F.col("kept_text").cast("string"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from redtag.llm import plain_sql, queries
 from redtag.llm.hashing import BASE, rolling_hashes
 from redtag.llm.substrings import remove_repeated_passages
+from redtag.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, corpus_database, documents, prose, words_of
 from tests.support import assert_same_rows, by_key
 
@@ -81,3 +82,11 @@ def test_different_texts_under_one_id_are_cut_in_many_tasks(spark):
     found = cut.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in found], list(brute_force(rows, 13)))
     assert max(Counter(row.task for row in found).values()) < len(rows) / 4
+
+
+def test_windows_repeats_and_texts_are_shuffled_once_each(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    remove_repeated_passages(materialize(docs, "documents")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
