@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections import defaultdict
+from collections.abc import Generator, Hashable, Iterator, Sequence
 from itertools import groupby
+from typing import Any
 
-from redtag.llm.dom import Node
+import numpy as np
 
-# Templates surround content. Of a very long list of differing siblings, this many at either end are
-# matched by position; those between are aligned by their label alone.
-_MATCHED_AT_EACH_END = 32
+from redtag.llm.dom import Node
 
 _MIN_SIMILARITY = 0.5
 
+# Bounds memory only: a match that was forgotten is worked out again.
+_REMEMBERED_MATCHES = 1 << 18
+
+# A computation that yields pairs of shapes, and is sent how many of their nodes match.
+_Matching = Generator[tuple[int, int], int, Any]
+_Runs = tuple[int, ...]
+
 
 class Alignment:
     """Gives every node of some pages a ``slot``, which aligned nodes have in common.
 
-    Each page is matched with the most similar model page, or becomes the model of a new layout. A
-    run of siblings with the same shape, such as paragraphs or menu items, counts as one node.
+    Largest first, each page is matched with the most similar model page, or becomes the model of a
+    new layout. A run of siblings with the same shape, such as paragraphs, counts as one node.
     """
 
     def __init__(self, pages: Sequence[Node]):
@@ -27,13 +34,14 @@ class Alignment:
         self._shape_numbers: dict[Hashable, int] = {}
         self._shape: dict[Node, int] = {}
         self._labels: list[Hashable] = []
-        self._children: list[tuple[int, ...]] = []
+        self._children: list[_Runs] = []
         self._sizes: list[int] = []
-        self._matches: dict[tuple[int, int], tuple[int, dict[int, int]]] = {}
+        self._matches: dict[tuple[int, int], int] = {}
+        self._pairings: dict[tuple[int, int], dict[int, int]] = {}
 
         models: list[int] = []
-        for page in pages:
-            shape = self._intern(page)
+        for page in sorted(pages, key=lambda page: -self._sizes[self._intern(page)]):
+            shape = self._shape[page]
             similarity, model = max(
                 ((self._similarity(shape, model), model) for model in models), default=(0, shape)
             )
@@ -51,44 +59,88 @@ class Alignment:
             self._sizes.append(1 + sum(self._sizes[run] for run in runs))
         return shape
 
-    def _similarity(self, a: int, b: int) -> float:
-        return self._match(a, b)[0] / min(self._sizes[a], 2 * self._sizes[b] + 1)
-
-    def _match(self, a: int, b: int) -> tuple[int, dict[int, int]]:
-        """The most nodes that pair up top-down and in order, and how the children pair for that."""
-        if self._labels[a] != self._labels[b]:
-            return 0, {}
-        if (a, b) not in self._matches:
-            ours, theirs = self._outer_children(a), self._outer_children(b)
-            best = [[0] * (len(theirs) + 1)]
-            for _, mine in ours:
-                above, row = best[-1], [0]
-                for j, (_, other) in enumerate(theirs):
-                    row.append(max(row[j], above[j + 1], above[j] + self._match(mine, other)[0]))
-                best.append(row)
-            pairs, i, j = {}, len(ours), len(theirs)
-            while best[i][j]:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs[ours[i][0]] = theirs[j][0]
-            self._matches[a, b] = best[-1][-1] + 1, pairs
-        return self._matches[a, b]
-
-    def _outer_children(self, shape: int) -> list[tuple[int, int]]:
-        children = list(enumerate(self._children[shape]))
-        del children[_MATCHED_AT_EACH_END:-_MATCHED_AT_EACH_END]
-        return children
-
     def _assign(self, node: Node, model: int | None, place: Hashable) -> None:
         slot = self.slot[node] = self._slot_numbers.setdefault(place, len(self._slot_numbers))
         if not node.children:
             return
-        pairs = {} if model is None else self._match(self._shape[node], model)[1]
+        pairs = {} if model is None else self._pairs(self._shape[node], model)
         for i, (shape, run) in enumerate(groupby(node.children, self._shape.get)):
             partner = self._children[model][pairs[i]] if i in pairs else None
             for child in run:
                 self._assign(child, partner, (slot, pairs.get(i, self._labels[shape])))
+
+    def _similarity(self, a: int, b: int) -> float:
+        return self._solve(self._match(a, b)) / min(self._sizes[a], 2 * self._sizes[b] + 1)
+
+    def _solve(self, matching: _Matching) -> Any:
+        """The result of a computation, after those of all the matches that it asks for."""
+        pending, answer = [matching], None
+        while pending:
+            try:
+                pending.append(self._match(*pending[-1].send(answer)))
+                answer = None
+            except StopIteration as done:
+                pending.pop()
+                answer = done.value
+        return answer
+
+    def _match(self, a: int, b: int) -> _Matching:
+        """The most nodes that pair up top-down and in order, in two shapes of the same label."""
+        if (count := self._matches.get((a, b))) is None:
+            _, ours, theirs = _without_common_ends(self._children[a], self._children[b])
+            count = self._sizes[a] - sum(self._sizes[run] for run in ours)
+            if ours and theirs:
+                count += int((yield from self._match_prefixes(ours, theirs))[-1])
+            if len(self._matches) >= _REMEMBERED_MATCHES:
+                self._matches.clear()
+            self._matches[a, b] = count
+        return count
+
+    def _match_prefixes(self, ours: _Runs, theirs: _Runs) -> _Matching:
+        """How many nodes of ``ours`` pair up with each prefix of ``theirs``, in linear space."""
+        kinds: dict[int, int] = {}
+        kind_at = np.array([kinds.setdefault(other, len(kinds)) for other in theirs])
+        labelled = defaultdict(list)
+        for other in kinds:
+            labelled[self._labels[other]].append(other)
+        best = np.zeros(len(theirs) + 1, np.int64)
+        for mine in ours:
+            if others := labelled.get(self._labels[mine]):
+                gains = np.zeros(len(kinds), np.int64)
+                for other in others:
+                    gains[kinds[other]] = self._matches.get((mine, other)) or (yield mine, other)
+                best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains[kind_at]))
+        return best
+
+    def _pairs(self, a: int, b: int) -> dict[int, int]:
+        """Which child of ``b`` each child of ``a`` pairs up with, if with any."""
+        if (a, b) not in self._pairings:
+            all_ours, all_theirs = self._children[a], self._children[b]
+            start, ours, theirs = _without_common_ends(all_ours, all_theirs)
+            pairs = self._pairings[a, b] = {i: i for i in range(start)}
+            pairs.update(self._pair_up(ours, theirs, start, start))
+            shift = len(theirs) - len(ours)
+            pairs.update((i, i + shift) for i in range(start + len(ours), len(all_ours)))
+        return self._pairings[a, b]
+
+    def _pair_up(self, ours: _Runs, theirs: _Runs, i: int, j: int) -> Iterator[tuple[int, int]]:
+        """The best pairs of runs, counted from ``i`` and ``j``, by halving (Hirschberg, 1975)."""
+        if len(ours) == 1 and theirs:
+            best = self._solve(self._match_prefixes(ours, theirs))
+            if best[-1]:
+                yield i, j + int(best.argmax()) - 1
+        elif ours and theirs:
+            half = len(ours) // 2
+            before = self._solve(self._match_prefixes(ours[:half], theirs))
+            after = self._solve(self._match_prefixes(ours[half:][::-1], theirs[::-1]))
+            cut = int((before + after[::-1]).argmax())
+            yield from self._pair_up(ours[:half], theirs[:cut], i, j)
+            yield from self._pair_up(ours[half:], theirs[cut:], i + half, j + cut)
+
+
+def _without_common_ends(ours: _Runs, theirs: _Runs) -> tuple[int, _Runs, _Runs]:
+    """Where two lists begin to differ, and their middles. Equal ends pair up in a best match."""
+    shorter = min(len(ours), len(theirs))
+    start = next((i for i in range(shorter) if ours[i] != theirs[i]), shorter)
+    end = next((i for i in range(shorter - start) if ours[~i] != theirs[~i]), shorter - start)
+    return start, ours[start : len(ours) - end], theirs[start : len(theirs) - end]

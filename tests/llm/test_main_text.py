@@ -81,6 +81,30 @@ def test_nodes_stay_aligned_when_a_sibling_is_missing():
     assert slot["a"] == slot["c"] != slot["b"] == slot["d"]
 
 
+@pytest.mark.parametrize("lengths", [range(100, 106), (70, 150, 320, 700)])
+def test_long_sectioned_articles_lose_their_template(lengths):
+    sources, expected = [], []
+    for n in lengths:
+        sections = [(f"Part {i} of {n}", prose(1000 * n + i, 8)) for i in range(n)]
+        body = "".join(f"<h2>{heading}</h2><p>{line}</p>" for heading, line in sections)
+        sources.append(LAYOUTS["flat"].format(title=f"Title {n}", body=body, other=n))
+        expected.append("\n".join([f"Title {n}", *map("\n".join, sections)]))
+    assert extract(sources) == expected
+
+
+@settings(deadline=None, max_examples=30)
+@given(st.permutations(range(90)))
+def test_as_many_siblings_align_as_keep_their_order(order):
+    sources = ("".join(f"<p class={'x' * (n + 1)}>{n}" for n in ns) for ns in (range(90), order))
+    pages = [parse_page(f"{source}{'<h2>a</h2><p>b</p>' * 50}") for source in sources]
+    slots = Alignment(pages).slot
+    ours, theirs = ({slots[node] for node in each.children[:90]} for each in pages)
+    rising = {}
+    for n in order:
+        rising[n] = 1 + max((length for last, length in rising.items() if last < n), default=0)
+    assert len(ours & theirs) == max(rising.values())
+
+
 def test_copies_and_versions_of_an_article_are_not_its_template():
     lines = article(3)
     source = page("<nav>menu</nav><div><h1>{title}</h1>{body}", 3)
