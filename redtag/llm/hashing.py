@@ -12,6 +12,11 @@ BASE = 0x9E3779B97F4A7C15
 OTHER_BASE = 0xBB67AE8584CAA73B
 
 
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash that is the same in every process."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - (1 << 63)
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

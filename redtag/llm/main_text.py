@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.llm.columns import or_empty
 from redtag.llm.dom import parse_page
 from redtag.llm.repeats import once_per_distinct_row
-from redtag.llm.wrapper import main_texts
+from redtag.llm.tasks import limit_batches, per_value
+from redtag.llm.tree_matching import Layouts, choose_models
+from redtag.llm.wrapper import NEARLY_ALL, SURE_PAGES, Choice, WeighedPage, outline, text_at
 from redtag.operators.joins import broadcast_if_small
 from redtag.session import prepare
 from redtag.sources.scratch import materialize
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
+_OUTLINE = (
+    "shape string, places array<int>, texts array<long>, chars array<int>, unlinked array<int>, "
+    "article long, version long"
+)
+_CHOICE = "candidates array<int>, content array<int>, lead long"
+
 
 def extract_main_text(
     pages: DataFrame, pages_per_lot: int = 64, bytes_per_lot: int = 8 << 20
 ) -> DataFrame:
     """The article of every page, without its host's template, furniture and readers' comments.
 
-    A host's pages are dealt by hash into lots of about ``pages_per_lot`` pages or ``bytes_per_lot``
-    bytes, so a large host spreads over the cluster. Within a lot all pages are aligned with each
-    other; constant nodes are template, and the slot with the varying text is content. Boxes that
-    vary but are marked up as menus, adverts or comments are left out as well. That markup is all
-    there is to go by for a page without peers.
+    All pages of a host are aligned with the models of its layouts, and their texts are counted over
+    the whole host. Constant nodes are template, and the slot with the varying text is content.
+    Boxes that vary but are marked up as menus, adverts or comments are left out as well. That
+    markup is all there is to go by for a page without peers.
+
+    Pages of one shape are aligned once. A host's shapes are dealt into lots of about
+    ``pages_per_lot`` shapes or ``bytes_per_lot`` bytes, which spread that work over the cluster and
+    have no effect on the result.
 
     Returns one row per input row: ``page_id``, ``url`` and ``text``, one block per line, with
     character references decoded and white space collapsed. Other input columns are ignored.
@@ -37,7 +47,7 @@ def extract_main_text(
     url count as one host. Copies of a page are one witness of the template; ids may be null or
     repeat. No rows give no rows.
     """
-    prepare(pages.sparkSession)
+    limit_batches(prepare(pages.sparkSession))
     hosted = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
@@ -48,19 +58,175 @@ def extract_main_text(
 
 
 def _extract(pages_per_lot: int, bytes_per_lot: int, hosted: DataFrame) -> DataFrame:
-    lots = F.greatest(F.count("*") / pages_per_lot, F.sum(F.octet_length("html")) / bytes_per_lot)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(lots).alias("lots")).where("lots > 1")
+    """Choose each page's runs from outlines, and parse it again for their text."""
+    identity = F.struct("page_id", F.md5("url").alias("url"), F.md5("html").alias("html"))
+    hosted = hosted.withColumn("page", _digest(F.to_json(identity)))
+    outlined = per_value(lambda html: outline(parse_page(html)), _OUTLINE, F.col("html"))
+    outlines = hosted.withColumn("outline", outlined).select("page", "host", "outline.*")
+    outlines = materialize(outlines, "outlines").withColumn("shape_id", _digest(F.col("shape")))
+
+    aligned = _table(_align(outlines, pages_per_lot, bytes_per_lot), "aligned-shapes")
+    placed = outlines.join(aligned, ["host", "shape_id"]).withColumns(
+        {
+            "layout": F.expr("shape_slots[0]"),
+            "slots": F.expr("transform(places, place -> shape_slots[place])"),
+        }
+    )
+    placed = placed.join(_table(_templates(placed), "templates"), "page", "left")
+    kept = _table(_kept_runs(_choices(placed, aligned)), "kept-runs")
+    text = per_value(_text, "string", F.col("html"), F.col("kept"))
+    return hosted.join(kept, "page", "left").select("page_id", "url", "copies", text.alias("text"))
+
+
+def _align(outlines: DataFrame, shapes_per_lot: int, bytes_per_lot: int) -> DataFrame:
+    """For each host and shape, ``shape_slots``: the slot of each of the shape's places."""
+    shapes = materialize(outlines.select("host", "shape").distinct(), "shapes")
+    lots = F.greatest(F.count("*") / shapes_per_lot, F.sum(F.length("shape")) / bytes_per_lot)
+    shapes = shapes.join(shapes.groupBy("host").agg(F.ceil(lots).alias("lots")), "host").select(
+        "host", F.expr("pmod(xxhash64(shape), lots) AS lot"), "shape"
+    )
+    slots = per_value(_slots, "array<array<long>>", F.col("models"), F.col("shapes"))
+    return (
+        _in_lots(shapes, _models(shapes, shapes_per_lot))
+        .withColumn("shape_slots", slots)
+        .select("host", F.inline(F.arrays_zip("shapes", "shape_slots")))
+        .select("host", _digest(F.col("shapes")).alias("shape_id"), "shape_slots")
+    )
+
+
+def _models(shapes: DataFrame, at_once: int) -> DataFrame:
+    """Each host's ``models``, as `choose_models` would find them among all of its shapes.
+
+    A host's largest shapes are tried in one task, and the models among them strike out similar
+    shapes across the cluster. That is repeated until no shape is left.
+    """
+    largest_first = Window.partitionBy("host").orderBy(F.json_array_length("shape").desc(), "shape")
+    chosen = per_value(choose_models, "array<string>", F.col("shapes"))
+    uncovered = per_value(_uncovered, "array<string>", F.col("models"), F.col("shapes"))
+    found = []
+    while True:
+        largest = (
+            shapes.withColumn("rank", F.row_number().over(largest_first))
+            .where(F.col("rank") <= at_once)
+            .groupBy("host")
+            .agg(F.collect_list("shape").alias("shapes"))
+        )
+        found.append(materialize(largest.select("host", chosen.alias("models")), "models"))
+        left = _in_lots(shapes, found[-1]).select("host", "lot", uncovered.alias("shapes"))
+        shapes = materialize(left, "shapes").selectExpr("host", "lot", "explode(shapes) AS shape")
+        if shapes.isEmpty():
+            models = reduce(DataFrame.union, found)
+            return models.groupBy("host").agg(F.flatten(F.collect_list("models")).alias("models"))
+        at_once += found[-1].agg(F.max(F.size("models"))).first()[0]
+
+
+def _in_lots(shapes: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per lot, with its ``shapes`` and its host's ``models``."""
+    tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = shapes.repartition(tasks, "host", "lot").groupBy("host", "lot")
+    return lots.agg(F.collect_list("shape").alias("shapes")).join(models, "host", "left")
+
+
+def _templates(placed: DataFrame) -> DataFrame:
+    """Per page, ``template``: its unmarked constant runs by position, with their page counts."""
+    runs = placed.select("page", "host", F.posexplode(_nodes("unlinked")).alias("position", "run"))
     return (
-        hosted.join(broadcast_if_small(materialize(large_hosts, "large-hosts")), "host", "left")
-        .withColumn("lot", F.expr("pmod(xxhash64(page_id, url, html), coalesce(lots, 1))"))
-        .groupBy("host", "lot")
-        .applyInArrow(_extract_lot, "page_id long, url string, copies long, text string")
+        runs.select("page", "host", "position", "run.*")
+        .where("unlinked IS NOT NULL")
+        .join(_table(_constants(placed), "constants"), ["host", "slot", "text", "chars"])
+        .groupBy("page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "pages"))).alias("template"))
+    )
+
+
+def _constants(placed: DataFrame) -> DataFrame:
+    """The template's texts by host and slot, with the number of ``pages`` that have them.
+
+    Those are the repeated texts of a regular slot that holds little else, such as one of
+    rotating adverts, and any text that nearly all pages of a layout have in the same slot.
+    """
+    own = F.array_distinct(F.filter(_nodes(), lambda node: node["text"].isNotNull()))
+    witnesses = materialize(_witnesses(placed.withColumn("runs", own), "runs"), "witnesses")
+    runs = witnesses.select("host", F.inline("runs"))
+    counted = runs.groupBy("host", "slot", "text", "chars").agg(F.count("*").alias("pages"))
+    repeated = materialize(counted.where("pages > 1"), "repeated-texts")
+
+    slot = ["host", "slot"]
+    peers = witnesses.groupBy("host", "layout").agg(F.count("*").alias("peers"))
+    slots = (
+        witnesses.select("host", "layout", F.explode(F.array_distinct("runs.slot")).alias("slot"))
+        .groupBy("host", "layout", "slot")
+        .agg(F.count("*").alias("slot_pages"))
+        .join(peers, ["host", "layout"])
+        .join(runs.groupBy(slot).agg(F.sum("chars").alias("slot_chars")), slot)
+        .join(repeated.groupBy(slot).agg(F.expr("sum(pages * chars) AS repeated_chars")), slot)
+    )
+    regular = 4 * F.col("slot_pages") >= F.col("peers")
+    fixed = regular & (F.col("repeated_chars") >= NEARLY_ALL * F.col("slot_chars"))
+    enough = F.when(fixed, 2).otherwise(F.greatest(F.lit(SURE_PAGES), NEARLY_ALL * F.col("peers")))
+    return repeated.join(slots, slot).where(F.col("pages") >= enough).select(*repeated.columns)
+
+
+def _choices(placed: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Each page's `Choice`, given what its slots weigh on average over the whole host."""
+    page = [F.col(name) for name in ("shape", "places", "unlinked", "template")]
+    weights = per_value(lambda *page: WeighedPage(*page).weights(), "array<long>", *page)
+    by_slot = (
+        placed.withColumn("weights", weights)
+        .select("host", F.inline(F.arrays_zip("slots", "weights")))
+        .groupBy("host", F.col("slots").alias("slot"))
+        .agg((F.sum("weights") / F.count("*")).alias("weight"))
+    )
+    by_shape = (
+        aligned.select("host", "shape_id", F.posexplode("shape_slots").alias("place", "slot"))
+        .join(by_slot, ["host", "slot"])
+        .groupBy("host", "shape_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, weight))).weight AS usual"))
     )
+    choice = per_value(_choose, _CHOICE, F.col("usual"), F.col("chars"), *page)
+    choices = placed.join(_table(by_shape, "usual-weights"), ["host", "shape_id"])
+    keys = ["page", "host", "layout", "article", "version"]
+    return materialize(choices.withColumn("choice", choice).select(*keys, "choice.*"), "choices")
+
+
+def _kept_runs(choices: DataFrame) -> DataFrame:
+    """Per page, ``kept``: the positions of the runs that make up its article."""
+    leads = _witnesses(choices, "lead").groupBy("host", "layout").agg(F.sum("lead").alias("leads"))
+    return choices.join(_table(leads, "leads"), ["host", "layout"]).selectExpr(
+        "page", "if(leads < 0, candidates, content) AS kept"
+    )
+
+
+def _witnesses(pages: DataFrame, column: str) -> DataFrame:
+    """The layout and one more column of the page that stands for all copies of its article."""
+    witness = F.max_by(F.struct("layout", column), "version").alias("witness")
+    return pages.groupBy("host", "article").agg(witness).select("host", "witness.*")
+
+
+def _nodes(*more: str) -> Column:
+    return F.arrays_zip(F.col("slots").alias("slot"), F.col("texts").alias("text"), "chars", *more)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _table(rows: DataFrame, purpose: str) -> DataFrame:
+    return broadcast_if_small(materialize(rows, purpose))
+
+
+def _uncovered(models: list[str], shapes: list[str]) -> list[str]:
+    layouts = Layouts(models)
+    return [shape for shape in shapes if not layouts.covers(shape)]
+
+
+def _slots(models: list[str], shapes: list[str]) -> list[list[int]]:
+    return list(map(Layouts(models).slots, shapes))
+
+
+def _choose(usual: list[float], chars: list[int], shape: str, places: list[int], *runs) -> Choice:
+    return WeighedPage(shape, places, *runs).choose([usual[place] for place in places], chars)
 
 
-def _extract_lot(lot: pa.Table) -> pa.Table:
-    sources = lot["html"].to_pylist()
-    distinct = sorted(set(sources))
-    texts = dict(zip(distinct, main_texts([parse_page(html) for html in distinct])))
-    found = pa.array([texts[html] for html in sources], pa.string())
-    return lot.select(["page_id", "url", "copies"]).append_column("text", found)
+def _text(html: str, kept: list[int]) -> str:
+    return text_at(parse_page(html), kept)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Generator, Hashable, Iterator, Sequence
+from collections.abc import Generator, Hashable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import Any
 
 import numpy as np
 
 from redtag.llm.dom import Node
+from redtag.llm.hashing import text_hash
 
 _MIN_SIMILARITY = 0.5
 
@@ -21,53 +23,137 @@ _Matching = Generator[tuple[int, int], int, Any]
 _Runs = tuple[int, ...]
 
 
-class Alignment:
-    """Gives every node of some pages a ``slot``, which aligned nodes have in common.
+def shape_of(page: Node) -> tuple[str, list[int]]:
+    """A page's structure, and the place in it of each of the page's nodes, in page order.
 
-    Largest first, each page is matched with the most similar model page, or becomes the model of a
-    new layout. A run of siblings with the same shape, such as paragraphs, counts as one node.
+    The shape is a JSON list with the parent, tag and names of each place. A run of siblings with
+    the same structure, such as paragraphs or menu items, takes one place.
     """
+    nodes = list(page.walk())
+    kinds, kind, sizes = {}, {}, []
+    for node in reversed(nodes):
+        runs = tuple(run for run, _ in groupby(node.children, kind.get)) if node.children else ()
+        kind[node] = kinds.setdefault((node.tag, node.names, runs), len(sizes))
+        if kind[node] == len(sizes):
+            sizes.append(1 + sum(sizes[run] for run in runs))
+    places, entries = {page: 0}, [(None, page.tag, sorted(page.names))] * sizes[kind[page]]
+    for node in nodes:
+        place = places[node] + 1
+        for run, children in groupby(node.children, kind.get):
+            for child in children:
+                places[child] = place
+            entries[place] = (places[node], child.tag, sorted(child.names))
+            place += sizes[run]
+    return json.dumps(entries), [places[node] for node in nodes]
+
+
+def skeleton(shape: str, places: Sequence[int]) -> list[Node]:
+    """The nodes that `shape_of` described, in page order and without their text."""
+    entries = [(parent, tag, frozenset(names)) for parent, tag, names in json.loads(shape)]
+    nodes, latest = [], {}
+    for place in places:
+        parent, tag, names = entries[place]
+        node = latest[place] = Node(tag, names)
+        nodes.append(node)
+        if place:
+            latest[parent].children.append(node)
+    return nodes
+
+
+def choose_models(shapes: Iterable[str]) -> list[str]:
+    """Largest first, each shape that is similar to no earlier model becomes one."""
+    layouts = Layouts()
+    for shape in sorted(set(shapes), key=lambda shape: (-len(json.loads(shape)), shape)):
+        if not layouts.covers(shape):
+            layouts.add(shape)
+    return list(layouts.models)
+
+
+class Alignment:
+    """Gives every node of some pages a ``slot``, which aligned nodes have in common."""
 
     def __init__(self, pages: Sequence[Node]):
-        self.slot: dict[Node, int] = {}
-        self._slot_numbers: dict[Hashable, int] = {}
+        described = [shape_of(page) for page in pages]
+        shapes = {shape for shape, _ in described}
+        layouts = Layouts(choose_models(shapes))
+        slots = {shape: layouts.slots(shape) for shape in shapes}
+        self.slot: dict[Node, int] = {
+            node: slots[shape][place]
+            for page, (shape, places) in zip(pages, described)
+            for node, place in zip(page.walk(), places)
+        }
+
+
+class Layouts:
+    """A site's layouts, each known by a model shape with which similar shapes are aligned."""
+
+    def __init__(self, models: Iterable[str] = ()):
+        self.models: dict[str, int] = {}
+        self._models_with: defaultdict[int, set[str]] = defaultdict(set)
+        self._path_numbers: dict[Hashable, int] = {}
         self._shape_numbers: dict[Hashable, int] = {}
-        self._shape: dict[Node, int] = {}
         self._labels: list[Hashable] = []
         self._children: list[_Runs] = []
         self._sizes: list[int] = []
         self._matches: dict[tuple[int, int], int] = {}
         self._pairings: dict[tuple[int, int], dict[int, int]] = {}
-
-        models: list[int] = []
-        for page in sorted(pages, key=lambda page: -self._sizes[self._intern(page)]):
-            shape = self._shape[page]
-            similarity, model = max(
-                ((self._similarity(shape, model), model) for model in models), default=(0, shape)
-            )
-            if similarity < _MIN_SIMILARITY:
-                models.append(model := shape)
-            self._assign(page, model, ("layout", model))
-
-    def _intern(self, node: Node) -> int:
-        runs = tuple(shape for shape, _ in groupby([self._intern(each) for each in node.children]))
-        label = (node.tag, node.names)
-        shape = self._shape[node] = self._shape_numbers.setdefault((label, runs), len(self._labels))
-        if shape == len(self._labels):
-            self._labels.append(label)
-            self._children.append(runs)
-            self._sizes.append(1 + sum(self._sizes[run] for run in runs))
-        return shape
-
-    def _assign(self, node: Node, model: int | None, place: Hashable) -> None:
-        slot = self.slot[node] = self._slot_numbers.setdefault(place, len(self._slot_numbers))
-        if not node.children:
-            return
-        pairs = {} if model is None else self._pairs(self._shape[node], model)
-        for i, (shape, run) in enumerate(groupby(node.children, self._shape.get)):
-            partner = self._children[model][pairs[i]] if i in pairs else None
-            for child in run:
-                self._assign(child, partner, (slot, pairs.get(i, self._labels[shape])))
+        for model in models:
+            self.add(model)
+
+    def add(self, model: str) -> None:
+        """Make a shape the model of a new layout."""
+        self.models[model], paths = self._intern(model)
+        for path in paths:
+            self._models_with[path].add(model)
+
+    def covers(self, shape: str) -> bool:
+        """Whether a shape is similar to one of the models."""
+        return any(self._similar_models(*self._intern(shape)))
+
+    def slots(self, shape: str) -> list[int]:
+        """The slot of each place of a covered shape, aligned with the most similar model.
+
+        A slot is a hash of the model and the way down from its root, so it is the same wherever
+        it is worked out. The first one stands for the layout.
+        """
+        root, paths = self._intern(shape)
+        _, nearest = max(self._similar_models(root, paths))
+        slots, pending = [], [(root, self.models[nearest], text_hash(nearest))]
+        while pending:
+            ours, model, slot = pending.pop()
+            slots.append(slot)
+            pairs = {} if model is None else self._pairs(ours, model)
+            for i, child in reversed(list(enumerate(self._children[ours]))):
+                partner = self._children[model][pairs[i]] if i in pairs else None
+                step = pairs.get(i, self._labels[child])
+                pending.append((child, partner, text_hash(f"{slot} {step}")))
+        return slots
+
+    def _intern(self, shape: str) -> tuple[int, list[int]]:
+        """A shape's number, and for each place the number of the labels on the way down to it."""
+        entries = [(parent, (tag, *names)) for parent, tag, names in json.loads(shape)]
+        paths = []
+        for parent, label in entries:
+            path = (None if parent is None else paths[parent], label)
+            paths.append(self._path_numbers.setdefault(path, len(self._path_numbers)))
+        below = defaultdict(list)
+        for place, (parent, label) in reversed(list(enumerate(entries))):
+            runs = tuple(reversed(below.pop(place, ())))
+            number = self._shape_numbers.setdefault((label, runs), len(self._labels))
+            if number == len(self._labels):
+                self._labels.append(label)
+                self._children.append(runs)
+                self._sizes.append(1 + sum(self._sizes[run] for run in runs))
+            below[parent].append(number)
+        return number, paths
+
+    def _similar_models(self, root: int, paths: list[int]) -> Iterator[tuple[float, str]]:
+        """All similar models. One that lacks the rarer half of the paths can't be among them."""
+        paths = sorted(paths, key=lambda path: len(self._models_with[path]))
+        rarer = set(paths[: int((1 - _MIN_SIMILARITY) * len(paths)) + 1])
+        for model in set().union(*(self._models_with[path] for path in rarer)):
+            if (similarity := self._similarity(root, self.models[model])) >= _MIN_SIMILARITY:
+                yield similarity, model
 
     def _similarity(self, a: int, b: int) -> float:
         return self._solve(self._match(a, b)) / min(self._sizes[a], 2 * self._sizes[b] + 1)

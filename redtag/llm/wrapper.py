@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import sqrt
 from statistics import fmean
+from typing import NamedTuple
 
 from redtag.llm.dom import PROSE, TEXT, Node
-from redtag.llm.tree_matching import Alignment
+from redtag.llm.hashing import text_hash
+from redtag.llm.tree_matching import Alignment, shape_of, skeleton
 
 _MAIN_TAGS = frozenset({"article", "main"})
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
@@ -31,15 +33,88 @@ _FURNITURE_HEADING = re.compile(
     re.IGNORECASE,
 )
 
-_NEARLY_ALL = 0.9
-_SURE_PAGES = 4
-_CONSTANT_WEIGHT = 0.05
+NEARLY_ALL = 0.9
+SURE_PAGES = 4
+
+# How many template characters a varying one outweighs. Whole numbers add up alike in any order.
+_VARYING_WEIGHT = 20
+
+
+class Outline(NamedTuple):
+    """What wrapper induction needs of a page. The lists have an entry per node, in page order.
+
+    ``texts`` are hashes of the runs of text. ``unlinked`` counts the characters outside links, of
+    the runs that no markup rules out. Copies have the same ``article``; their highest ``version``
+    is their one witness, or the article would look like template.
+    """
+
+    shape: str
+    places: list[int]
+    texts: list[int | None]
+    chars: list[int]
+    unlinked: list[int | None]
+    article: int
+    version: int
+
+
+class Choice(NamedTuple):
+    """The positions of the runs in a page's content slot, and of those that aren't template.
+
+    If ``lead`` sums to less than 0 over a layout, under a fifth of that slot varies. The pages are
+    then versions of one article rather than articles in one template, and keep all ``candidates``.
+    """
+
+    candidates: list[int]
+    content: list[int]
+    lead: int
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The article of each of a site's pages, one block per line."""
-    wrapper = _Wrapper(pages)
-    return ["\n".join(run.text for run in wrapper.content(page)) for page in pages]
+    """The article of each page of a site that fits in memory, one block per line."""
+    slot = Alignment(pages).slot
+    slots = {page: [slot[node] for node in page.walk()] for page in pages}
+    outlines = {page: outline(page) for page in pages}
+    by_version = sorted(pages, key=lambda page: outlines[page].version)
+    witnesses = {outlines[page].article: page for page in by_version}.values()
+    constants = _find_constants(witnesses, slot)
+
+    weighed, by_slot = {}, defaultdict(list)
+    for page, own in outlines.items():
+        template = enumerate(constants.get((slot[node], node.text), 0) for node in page.walk())
+        weighed[page] = WeighedPage(own.shape, own.places, own.unlinked, template)
+        for place, weight in zip(slots[page], weighed[page].weights()):
+            by_slot[place].append(weight)
+    usual = {place: fmean(weights) for place, weights in by_slot.items()}
+    choices = {
+        page: weighed[page].choose([usual[place] for place in slots[page]], outlines[page].chars)
+        for page in pages
+    }
+    leads = Counter()
+    for page in witnesses:
+        leads[slot[page]] += choices[page].lead
+    return [
+        text_at(page, choices[page].candidates if leads[slot[page]] < 0 else choices[page].content)
+        for page in pages
+    ]
+
+
+def outline(page: Node) -> Outline:
+    """A page without its text."""
+    nodes = list(page.walk())
+    chars = [len(node.text) for node in nodes]
+    unmarked = {
+        run: len(run.text) - run.linked_chars for run in _unmarked_runs(page, False, sum(chars))
+    }
+    texts = [text_hash(node.text) if node.tag == TEXT else None for node in nodes]
+    described = (*shape_of(page), texts, chars, [unmarked.get(node) for node in nodes])
+    article = text_hash("\n".join(run.text for run in unmarked))
+    return Outline(*described, article, text_hash(repr(described)))
+
+
+def text_at(page: Node, positions: Sequence[int]) -> str:
+    """The runs at some positions of the page's nodes, one per line."""
+    nodes = list(page.walk())
+    return "\n".join(nodes[position].text for position in positions)
 
 
 def _runs(node: Node) -> list[Node]:
@@ -87,91 +162,86 @@ def _unmarked_runs(node: Node, in_main: bool, page_chars: int) -> Iterator[Node]
             yield from _unmarked_runs(child, in_main or child.tag in _MAIN_TAGS, page_chars)
 
 
-class _Wrapper:
-    def __init__(self, pages: Sequence[Node]):
-        self._slot = Alignment(pages).slot
-        runs = {page: _runs(page) for page in pages}
-        unmarked = {page: list(_unmarked_runs(page, False, _chars(runs[page]))) for page in pages}
-        self._unmarked = {run for page in pages for run in unmarked[page]}
-
-        # Copies of one article are one witness, or the article would look like template.
-        witnesses = {tuple(run.text for run in unmarked[page]): page for page in pages}.values()
-        self._constants = self._find_constants({page: runs[page] for page in witnesses})
-
-        self._weight: dict[Node, float] = {}
-        for page in pages:
-            self._weigh(page)
-        by_slot = defaultdict(list)
-        for node, weight in self._weight.items():
-            by_slot[self._slot[node]].append(weight)
-        self._usual_weight = {slot: fmean(weights) for slot, weights in by_slot.items()}
-
-        self._region = {page: self._find_region(page) for page in pages}
-        self._candidates = {page: self._candidates_in(page) for page in pages}
-        self._varying_lead: Counter[int] = Counter()
-        for page in witnesses:
-            for run in self._candidates[page]:
-                gain = -1 if self._pages_with(run) else 4
-                self._varying_lead[self._slot[page]] += gain * len(run.text)
-
-    def content(self, page: Node) -> list[Node]:
-        """The runs of the page's content slot that aren't template.
-
-        If under a fifth of that slot varies over a layout's pages, they are versions of one article
-        rather than articles in one template. What a page itself marks as its article is overruled
-        only by several witnesses.
-        """
-        if self._varying_lead[self._slot[page]] < 0:
-            return self._candidates[page]
-        enough = _SURE_PAGES if self._region[page].tag in _MAIN_TAGS else 2
-        return [run for run in self._candidates[page] if self._pages_with(run) < enough]
-
-    def _find_constants(self, runs: dict[Node, list[Node]]) -> dict[tuple[int, str], int]:
-        """The template's texts by slot, with the number of pages that have them.
-
-        Those are the repeated texts of a regular slot that holds little else, such as one of
-        rotating adverts, and any text that nearly all pages of a layout have in the same slot.
+def _find_constants(pages: Iterable[Node], slot_of: dict[Node, int]) -> dict[tuple[int, str], int]:
+    """The template's texts by slot, with the number of pages that have them.
+
+    Those are the repeated texts of a regular slot that holds little else, such as one of
+    rotating adverts, and any text that nearly all pages of a layout have in the same slot.
+    """
+    layout_pages, text_pages, slot_pages, layout = Counter(), Counter(), Counter(), {}
+    for page in pages:
+        placed = {(slot_of[run], run.text) for run in _runs(page)}
+        slots = {slot for slot, _ in placed}
+        layout_pages[slot_of[page]] += 1
+        text_pages.update(placed)
+        slot_pages.update(slots)
+        layout.update(dict.fromkeys(slots, slot_of[page]))
+    peers = {slot: layout_pages[layout[slot]] for slot in layout}
+    chars, repeated_chars = Counter(), Counter()
+    for (slot, text), count in text_pages.items():
+        chars[slot] += count * len(text)
+        repeated_chars[slot] += count * len(text) * (count > 1)
+    fixed = {
+        slot
+        for slot, count in slot_pages.items()
+        if 4 * count >= peers[slot] and repeated_chars[slot] >= NEARLY_ALL * chars[slot]
+    }
+    return {
+        (slot, text): count
+        for (slot, text), count in text_pages.items()
+        if count >= (2 if slot in fixed else max(SURE_PAGES, NEARLY_ALL * peers[slot]))
+    }
+
+
+class WeighedPage:
+    """An outlined page, whose nodes weigh as much as they hold varying text outside links.
+
+    ``template`` has the positions of the template's runs, each with its number of pages.
+    """
+
+    def __init__(
+        self,
+        shape: str,
+        places: Sequence[int],
+        unlinked: Sequence[int | None],
+        template: Iterable[tuple[int, int]] | None,
+    ):
+        self._nodes = nodes = skeleton(shape, places)
+        self._unmarked = {node: count for node, count in zip(nodes, unlinked) if count is not None}
+        self._template = {nodes[position]: pages for position, pages in template or ()}
+        self._usual_weight: dict[Node, float] = {}
+        self._weight: dict[Node, int] = {}
+        for node in reversed(nodes):
+            if node in self._unmarked:
+                share = 1 if self._pages_with(node) else _VARYING_WEIGHT
+                self._weight[node] = share * self._unmarked[node]
+            else:
+                self._weight[node] = sum(map(self._weight.get, node.children))
+
+    def weights(self) -> list[int]:
+        """The weight of each node."""
+        return [self._weight[node] for node in self._nodes]
+
+    def choose(self, usual_weights: Sequence[float], chars: Sequence[int]) -> Choice:
+        """The page's article, given for each node the mean weight of its slot, and its length.
+
+        What a page itself marks as its article is overruled only by several witnesses.
         """
-        layout_pages = Counter(self._slot[page] for page in runs)
-        text_pages, slot_pages, peers = Counter(), Counter(), {}
-        for page, own in runs.items():
-            placed = {(self._slot[run], run.text) for run in own}
-            slots = {slot for slot, _ in placed}
-            text_pages.update(placed)
-            slot_pages.update(slots)
-            peers.update(dict.fromkeys(slots, layout_pages[self._slot[page]]))
-        chars, repeated_chars = Counter(), Counter()
-        for (slot, text), count in text_pages.items():
-            chars[slot] += count * len(text)
-            repeated_chars[slot] += count * len(text) * (count > 1)
-        fixed = {
-            slot
-            for slot, count in slot_pages.items()
-            if 4 * count >= peers[slot] and repeated_chars[slot] >= _NEARLY_ALL * chars[slot]
-        }
-        return {
-            (slot, text): count
-            for (slot, text), count in text_pages.items()
-            if count >= (2 if slot in fixed else max(_SURE_PAGES, _NEARLY_ALL * peers[slot]))
-        }
+        self._usual_weight = dict(zip(self._nodes, usual_weights))
+        region = self._find_region(self._nodes[0])
+        wanted = self._candidates_in(region)
+        pages = {i: self._pages_with(node) for i, node in enumerate(self._nodes) if node in wanted}
+        enough = SURE_PAGES if region.tag in _MAIN_TAGS else 2
+        lead = sum((-1 if count else 4) * chars[i] for i, count in pages.items())
+        return Choice(list(pages), [i for i, count in pages.items() if count < enough], lead)
 
     def _pages_with(self, run: Node) -> int:
         """On how many pages a run is part of the template; 0 if it varies."""
-        return self._constants.get((self._slot[run], run.text), 0)
-
-    def _weigh(self, node: Node) -> float:
-        """How much a node holds of what could be an article: varying text outside links."""
-        if node in self._unmarked:
-            share = _CONSTANT_WEIGHT if self._pages_with(node) else 1
-            weight = share * (len(node.text) - node.linked_chars)
-        else:
-            weight = sum(map(self._weigh, node.children))
-        self._weight[node] = weight
-        return weight
+        return self._template.get(run, 0)
 
     def _score(self, node: Node) -> float:
         """A node's weight on its own page, tempered by that of its slot on all pages."""
-        return sqrt(self._weight[node] * self._usual_weight[self._slot[node]])
+        return sqrt(self._weight[node] * self._usual_weight[node])
 
     def _find_region(self, node: Node) -> Node:
         """Descend for as long as one box clearly holds the article."""
@@ -214,11 +284,7 @@ class _Wrapper:
         headings = (run for each in node.walk() if each.tag == "h1" for run in _runs(each))
         return [run for run in headings if run in self._unmarked and not self._pages_with(run)]
 
-    def _candidates_in(self, page: Node) -> list[Node]:
-        """The unmarked runs of the page's region, after its title if that stands outside."""
-        region = self._region[page]
-        inside = [run for run in _runs(region) if run in self._unmarked]
-        if _has(region, {"h1"}):
-            return inside
-        wanted = {*inside, *self._titles(page)[:1]}
-        return [run for run in _runs(page) if run in wanted]
+    def _candidates_in(self, region: Node) -> set[Node]:
+        """The unmarked runs of the page's region, and its title if that stands outside."""
+        inside = {run for run in region.walk() if run in self._unmarked}
+        return inside if _has(region, {"h1"}) else {*inside, *self._titles(self._nodes[0])[:1]}

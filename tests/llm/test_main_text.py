@@ -155,6 +155,30 @@ def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def host(spark, sources):
+    rows = [(n, f"https://big.example/{n}", source) for n, source in enumerate(sources)]
+    return spark.createDataFrame(rows, "page_id long, url string, html string")
+
+
+def texts(articles):
+    return [row.text for row in sorted(articles.collect())]
+
+
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark):
+    sources = [page(LAYOUTS["flat" if n < 12 else "table"], n) for n in range(2000)]
+    found = texts(extract_main_text(host(spark, sources)))
+    assert found == ["\n".join(article(n)) for n in range(2000)]
+
+
+@pytest.mark.parametrize("lots", [{"pages_per_lot": 2}, {"bytes_per_lot": 500}])
+def test_the_size_of_lots_does_not_change_the_articles(spark, lots):
+    layouts = list(LAYOUTS.values())
+    sources = [page(layouts[n // 12], n) for n in range(12 * len(layouts))]
+    story = page("<blockquote><h1>{title}</h1>{body}", 99)
+    sources += [*(f"{story}<p>update {n}" for n in range(5)), *sources[:20], ""]
+    assert texts(extract_main_text(host(spark, sources), **lots)) == extract(sources)
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     def plain_text(source):
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1].replace("<b>", "")
