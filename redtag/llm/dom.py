@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -36,7 +36,6 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-_MAX_DEPTH = 160
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -74,7 +73,7 @@ class Node:
 def parse_page(html: str) -> Node:
     """The blocks that have visible text, with references decoded and white space collapsed.
 
-    As in a browser, end tags may be missing or stray, and nesting beyond some depth is flattened.
+    As in a browser, end tags may be missing or stray. Nesting may be of any depth.
     """
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
@@ -122,7 +121,7 @@ class _Open:
 class _TreeBuilder:
     def __init__(self) -> None:
         self._open = [_Open("", Node("body"))]
-        self._too_deep: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._run: list[str] = []
         self._linked_chars = 0
 
@@ -148,20 +147,15 @@ class _TreeBuilder:
         outer = self._open[-1]
         muted = outer.muted or tag in _NO_PROSE or _is_hidden(attributes)
         is_link = tag == "a" and "href" in attributes.lower()
-        if len(self._open) > _MAX_DEPTH:
-            self._too_deep[tag] += 1
-        elif tag in _BLOCKS and not outer.muted:
+        if tag in _BLOCKS and not outer.muted:
             words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if attributes else ()
             block = Node(tag, frozenset(map(str.lower, words)))
-            self._open.append(_Open(tag, block, outer.in_link, muted))
+            self._push(_Open(tag, block, outer.in_link, muted))
         elif muted or is_link:
-            self._open.append(_Open(tag, outer.block, outer.in_link or is_link, muted))
+            self._push(_Open(tag, outer.block, outer.in_link or is_link, muted))
 
     def end(self, tag: str) -> None:
-        if self._too_deep.get(tag):
-            self._too_deep[tag] -= 1
-        else:
-            self._close_nearest({tag}, ())
+        self._close_nearest({tag}, ())
         if tag in _BLOCKS:
             self.end_run()
 
@@ -170,13 +164,21 @@ class _TreeBuilder:
         self.end_run()
         return self._open[0].block
 
+    def _push(self, element: _Open) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        innermost = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                innermost = max(innermost, depths[-1])
+        return innermost
+
     def _close_nearest(self, tags: set[str], shields: set[str] | tuple) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                self._close_to(depth)
-                return
-            if self._open[depth].tag in shields:
-                return
+        if (depth := self._innermost(tags)) and depth >= self._innermost(shields):
+            self._close_to(depth)
 
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -185,4 +187,4 @@ class _TreeBuilder:
                 self.end_run()
                 if block.children:
                     outer.children.append(block)
-            self._open.pop()
+            self._depths[self._open.pop().tag].pop()

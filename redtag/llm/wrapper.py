@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import sqrt
 from statistics import fmean
 from typing import NamedTuple
@@ -102,9 +102,7 @@ def outline(page: Node) -> Outline:
     """A page without its text."""
     nodes = list(page.walk())
     chars = [len(node.text) for node in nodes]
-    unmarked = {
-        run: len(run.text) - run.linked_chars for run in _unmarked_runs(page, False, sum(chars))
-    }
+    unmarked = {run: len(run.text) - run.linked_chars for run in _unmarked_runs(page, sum(chars))}
     texts = [text_hash(node.text) if node.tag == TEXT else None for node in nodes]
     described = (*shape_of(page), texts, chars, [unmarked.get(node) for node in nodes])
     article = text_hash("\n".join(run.text for run in unmarked))
@@ -121,12 +119,34 @@ def _runs(node: Node) -> list[Node]:
     return [each for each in node.walk() if each.tag == TEXT]
 
 
-def _chars(runs: Sequence[Node]) -> int:
-    return sum(len(run.text) for run in runs)
+class _Totals(dict):
+    """The sum of a measure over a node and all below it. Each node is measured at most once."""
+
+    def __init__(self, measure: Callable[[Node], int]):
+        self._measure = measure
+
+    def __missing__(self, node: Node) -> int:
+        unknown = [node]
+        for each in unknown:
+            unknown += [child for child in each.children if child not in self]
+        for each in reversed(unknown):
+            self[each] = self._measure(each) + sum(map(self.get, each.children))
+        return self[node]
+
+
+class _Contents:
+    """What the nodes of a page hold, found in linear time however deeply they are nested."""
 
+    def __init__(self) -> None:
+        self.runs = _Totals(lambda node: node.tag == TEXT)
+        self.chars = _Totals(lambda node: len(node.text))
+        self.linked_chars = _Totals(lambda node: node.linked_chars)
+        self._tagged: dict[frozenset[str], _Totals] = {}
 
-def _has(node: Node, tags: frozenset[str] | set[str]) -> bool:
-    return any(each.tag in tags for each in node.walk())
+    def has(self, node: Node, tags: frozenset[str] | set[str]) -> bool:
+        if (tags := frozenset(tags)) not in self._tagged:
+            self._tagged[tags] = _Totals(lambda each: each.tag in tags)
+        return node.tag in tags or self._tagged[tags][node] > 0
 
 
 def _opens_as_furniture(node: Node) -> bool:
@@ -135,7 +155,7 @@ def _opens_as_furniture(node: Node) -> bool:
     return is_heading and bool(_FURNITURE_HEADING.fullmatch(first.children[0].text))
 
 
-def _is_furniture(node: Node, in_main: bool, page_chars: int) -> bool:
+def _is_furniture(node: Node, in_main: bool, page_chars: int, contents: _Contents) -> bool:
     """Whether a node's own markup rules it out, which matters where it varies between pages."""
     if node.tag in _FURNITURE_TAGS:
         return True
@@ -145,21 +165,24 @@ def _is_furniture(node: Node, in_main: bool, page_chars: int) -> bool:
         telling = _COMMENT_NAMES if node.tag in _MAIN_TAGS else _FURNITURE_NAMES
         suspect = node.tag == "form" or node.names & telling or _opens_as_furniture(node)
     if suspect:
-        wraps_page = node.tag != "header" and 2 * _chars(_runs(node)) > page_chars
-        return not (wraps_page and _has(node, {"h1", "main"}) and _has(node, {"p"}))
+        wraps_page = node.tag != "header" and 2 * contents.chars[node] > page_chars
+        return not (wraps_page and contents.has(node, {"h1", "main"}) and contents.has(node, {"p"}))
     if node.tag in ("div", "ol", "section", "ul"):
-        runs = _runs(node)
-        mostly_links = sum(run.linked_chars for run in runs) > 0.7 * _chars(runs)
-        return mostly_links and not _has(node, _MAIN_TAGS | {"h1", "p"})
+        mostly_links = contents.linked_chars[node] > 0.7 * contents.chars[node]
+        return mostly_links and not contents.has(node, _MAIN_TAGS | {"h1", "p"})
     return False
 
 
-def _unmarked_runs(node: Node, in_main: bool, page_chars: int) -> Iterator[Node]:
-    for child in node.children:
-        if child.tag == TEXT:
-            yield child
-        elif not _is_furniture(child, in_main, page_chars):
-            yield from _unmarked_runs(child, in_main or child.tag in _MAIN_TAGS, page_chars)
+def _unmarked_runs(page: Node, page_chars: int) -> Iterator[Node]:
+    contents = _Contents()
+    pending = [(child, False) for child in reversed(page.children)]
+    while pending:
+        node, in_main = pending.pop()
+        if node.tag == TEXT:
+            yield node
+        elif not _is_furniture(node, in_main, page_chars, contents):
+            in_main = in_main or node.tag in _MAIN_TAGS
+            pending += [(child, in_main) for child in reversed(node.children)]
 
 
 def _find_constants(pages: Iterable[Node], slot_of: dict[Node, int]) -> dict[tuple[int, str], int]:
@@ -209,6 +232,9 @@ class WeighedPage:
         self._nodes = nodes = skeleton(shape, places)
         self._unmarked = {node: count for node, count in zip(nodes, unlinked) if count is not None}
         self._template = {nodes[position]: pages for position, pages in template or ()}
+        self._contents = _Contents()
+        varying = {run for run in self._unmarked if not self._pages_with(run)}
+        self._varying_runs = _Totals(lambda node: node in varying)
         self._usual_weight: dict[Node, float] = {}
         self._weight: dict[Node, int] = {}
         for node in reversed(nodes):
@@ -245,46 +271,40 @@ class WeighedPage:
 
     def _find_region(self, node: Node) -> Node:
         """Descend for as long as one box clearly holds the article."""
+        contents, titles = self._contents, _Totals(self._is_title)
+        prose = _Totals(lambda run: 0 if self._pages_with(run) else self._unmarked.get(run, 0))
         while node.tag != "article":
             parts = sorted(filter(self._weight.get, node.children), key=self._score, reverse=True)
             total = sum(map(self._score, parts))
             boxes = [part for part in parts if part.tag not in PROSE]
-            marked = [box for box in boxes if _has(box, _MAIN_TAGS)]
-            headed = [box for box in marked if _has(box, {"h1", "main"})]
+            marked = [box for box in boxes if contents.has(box, _MAIN_TAGS)]
+            headed = [box for box in marked if contents.has(box, {"h1", "main"})]
             large = [box for box in boxes if 5 * self._score(box) >= total]
-            titled = [box for box in large if self._titles(box) and len(_runs(box)) > 1]
-            loose_prose = any(
-                not self._pages_with(run) and self._weight[run]
-                for part in parts
-                if part.tag in (TEXT, "p")
-                for run in _runs(part)
-            )
+            titled = [box for box in large if titles[box] and contents.runs[box] > 1]
+            loose_prose = any(prose[part] for part in parts if part.tag in (TEXT, "p"))
             choice = headed or [box for box in marked if box in large]
-            if not choice and not loose_prose and not self._are_sections(boxes):
+            if not choice and not loose_prose and not self._are_sections(boxes, prose):
                 dominant = [box for box in large if 3 * self._score(box) > 2 * total]
-                choice = [box for box in titled if _has(box, {"p"})] or dominant
+                choice = [box for box in titled if contents.has(box, {"p"})] or dominant
             if len(choice) != 1:
                 break
             node = choice[0]
         return node
 
-    def _are_sections(self, boxes: Sequence[Node]) -> bool:
+    def _are_sections(self, boxes: Sequence[Node], prose: _Totals) -> bool:
         """Whether the heaviest box is one of a series, such as chapters or table rows."""
         if not boxes or not (boxes[0].names or boxes[0].tag in ("section", "tr")):
             return False
         label = (boxes[0].tag, boxes[0].names)
-        return any(
-            self._weight[run] and not self._pages_with(run)
-            for box in boxes[1:]
-            if (box.tag, box.names) == label
-            for run in _runs(box)
-        )
+        return any(prose[box] for box in boxes[1:] if (box.tag, box.names) == label)
 
-    def _titles(self, node: Node) -> list[Node]:
-        headings = (run for each in node.walk() if each.tag == "h1" for run in _runs(each))
-        return [run for run in headings if run in self._unmarked and not self._pages_with(run)]
+    def _is_title(self, node: Node) -> bool:
+        return node.tag == "h1" and self._varying_runs[node] > 0
 
     def _candidates_in(self, region: Node) -> set[Node]:
         """The unmarked runs of the page's region, and its title if that stands outside."""
-        inside = {run for run in region.walk() if run in self._unmarked}
-        return inside if _has(region, {"h1"}) else {*inside, *self._titles(self._nodes[0])[:1]}
+        wanted = {run for run in region.walk() if run in self._unmarked}
+        if not any(node.tag == "h1" for node in region.walk()):
+            if title := next(filter(self._is_title, self._nodes), None):
+                wanted.add(next(run for run in _runs(title) if self._varying_runs[run]))
+        return wanted

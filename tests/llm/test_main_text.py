@@ -134,6 +134,17 @@ def test_markup_of_a_single_page(source, text):
     assert extract([source]) == [text]
 
 
+@pytest.mark.parametrize("depth", [200, 20_000])
+def test_markup_counts_however_many_boxes_are_left_open(depth):
+    layout = "<div>" * depth + (
+        "<nav>{other}</nav><h1>{title}</h1>{body}<p hidden>{other}</p><button>{other}</button>"
+        "<div class=comments><p>{other}</div><form>{other}</form><footer>{other}</footer>{optional}"
+        "<p class=b>Imprint"
+    )
+    found = extract(page(layout, n) for n in range(4))
+    assert found == ["\n".join(article(n)) for n in range(4)]
+
+
 _TAGS = "p div li td tr table article main h1 a span svg script nav".split()
 _SOUP = [*"<>\"=&x ", "<!--", " hidden", *(f"<{s}{tag}>" for tag in _TAGS for s in ("", "/"))]
 
