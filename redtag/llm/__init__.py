@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library imports this package. Its task code travels with the tasks, so executors
-need numpy, pyarrow, xxhash and tokenizers, but no installed copy of the library.
+need numpy, pyarrow, xxhash, tokenizers and sentencepiece, but no installed copy of the library.
 """
 
 import sys

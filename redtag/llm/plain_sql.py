@@ -63,3 +63,64 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM split LEFT JOIN totals USING (id)
 WHERE NOT is_item
 """
+
+TOP_COLLOCATIONS = r"""
+WITH stretches AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS stretch
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(stretch, '[^\x20\x09]+') AS words FROM stretches
+), placed AS (
+    SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z FROM split
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([x, x || ' ' || y, x || ' ' || y || ' ' || z]) AS phrase FROM placed)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 10
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+           array_to_string(words[k + 1:], ' ') AS tail
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts)
+), scored AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r,
+           (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = c.head
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = c.tail
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, unnest([head, tail]) AS phrase, a AS longer FROM cuts
+), totals AS (
+    SELECT lang, count(*) AS n FROM placed GROUP BY lang
+)
+SELECT s.lang,
+       row_number() OVER (PARTITION BY s.lang ORDER BY score DESC, a DESC, s.phrase) AS rank,
+       s.phrase, a, l, r, n, score
+FROM scored s JOIN totals USING (lang)
+ANTI JOIN inside i ON i.lang = s.lang AND i.phrase = s.phrase AND 100 * longer >= 50 * a
+QUALIFY rank <= 2000
+"""
+
+TRAINING_TRIPLES = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same_label,
+           list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id
+    WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scores WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+           AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same_label AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redtag.llm.collocations import mine_collocations
 from redtag.llm.columns import in_fold
 from redtag.llm.decontamination import find_contamination
+from redtag.llm.hard_negatives import mine_hard_negatives
 from redtag.llm.language import identify_languages, train_language_classifier
 from redtag.llm.main_text import extract_main_text
 from redtag.llm.packing import pack_documents
 from redtag.llm.personal_data import find_personal_data
 from redtag.llm.personal_kinds import KINDS
+from redtag.llm.pieces import PieceCodec, sha256_of_ints
 from redtag.llm.scoring import score_documents, train_language_model
 from redtag.llm.simhash import near_duplicate_groups
 from redtag.llm.substrings import remove_repeated_passages
@@ -112,3 +115,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document repeats from earlier ones, and a digest of the others."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"))
     return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two or three words."""
+    return mine_collocations(read_table(spark, folder, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, of their decoding, and of their places."""
+    codec = PieceCodec(spark)
+    return codec.encode(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256_of_ints("ids").alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        sha256_of_ints("offsets").alias("offsets_sha256"),
+    )
+
+
+def training_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth embedding."""
+    return mine_hard_negatives(read_table(spark, folder, "embeddings"))

@@ -23,13 +23,28 @@ def once_per_distinct_row(
     If ``salted``, the operator also gets ``salt``, by which to spread the different rows of one
     key. It is a hash of the row, but 0 under a unique key, so that it compresses to nothing there.
     """
+    distinct, has_repeats = _collapse(rows, key, salted)
+    if not has_repeats:
+        return operator(distinct).drop("copies")
+    results = materialize(operator(distinct), "distinct-results")
+    repeated = _spread_copies(results.where("copies > 1"), key)
+    return results.where("copies = 1").unionByName(repeated).drop("copies")
+
+
+def with_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows with their numbers of ``copies``, found as by `once_per_distinct_row`."""
+    return _collapse(rows, key, salted=False)[0]
+
+
+def _collapse(rows: DataFrame, key: str, salted: bool) -> tuple[DataFrame, bool]:
+    """The distinct rows with ``copies``, and whether any key occurs twice."""
     shared_keys = rows.groupBy(key).count().where("count > 1").select(key)
     shared_keys = broadcast_if_small(materialize(shared_keys, "shared-keys"))
     counted = rows.withColumn("copies", F.lit(1).cast("long"))
     if salted:
         counted = counted.withColumn("salt", F.lit(0))
     if shared_keys.isEmpty():
-        return operator(counted).drop("copies")
+        return counted, False
 
     unique = lookup(counted, shared_keys, [key], "left_anti", nulls_alike=True)
     collapsed = (
@@ -39,10 +54,7 @@ def once_per_distinct_row(
     )
     if salted:
         collapsed = collapsed.withColumn("salt", F.hash(*rows.columns))
-    distinct = unique.unionByName(materialize(collapsed, "collapsed"))
-    results = materialize(operator(distinct), "distinct-results")
-    repeated = _spread_copies(results.where("copies > 1"), key)
-    return results.where("copies = 1").unionByName(repeated).drop("copies")
+    return unique.unionByName(materialize(collapsed, "collapsed")), True
 
 
 def _spread_copies(rows: DataFrame, key: str) -> DataFrame:

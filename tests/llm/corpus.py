@@ -27,14 +27,15 @@ ODD_TEXTS = [
 # Names that the operators give to columns of their own.
 _WORKING_NAMES = (
     "block bucket copy count fingerprint found hash host ids key label length lot masked part rank "
-    "row_key s score spans start state"
+    "copies low offsets phrase row_key s score shard spans start state subtree vector"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(_WORKING_NAMES, F.lit("extra")))
+    extra = [name for name in _WORKING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def documents(spark, rows) -> DataFrame:
@@ -58,6 +59,6 @@ def prose(seed: int, length: int, syllables: str = "ba ko mi ru te lo an is") ->
 
 def corpus_database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "pages", "conversations"):
+    for name in ("documents", "benchmark", "pages", "conversations", "embeddings"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
