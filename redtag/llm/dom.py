@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
 TEXT = "#text"
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Blocks that make up running text, as opposed to the boxes in which a page is laid out.
-PROSE = frozenset(
-    f"{TEXT} blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
+PROSE = HEADINGS | {TEXT, *"blockquote caption dd dl dt figcaption figure li ol p pre ul".split()}
 _BLOCKS = PROSE | set(
     "address article aside center details dialog div fieldset footer form header hgroup main menu "
     "nav section summary table tbody td tfoot th thead tr".split()
@@ -42,8 +42,9 @@ _MARKUP = re.compile(
     r"|<!(?=--).*?(?:--!?>|\Z)|<[!?/][^>]*+>?",
     re.DOTALL,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I | re.ASCII)
+_NAME_MARKS = {"class": ".", "id": "#", "role": "@"}
+_NO_DIGITS = dict.fromkeys(map(ord, "0123456789"))
 _ATTRIBUTE_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\W+true")
 
@@ -53,7 +54,7 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element, with the words of its class, id and role as ``names``; or a run of text."""
+    """A run of text, or a block element with ``names`` of the forms .class, #id and @role."""
 
     tag: str
     names: frozenset[str] = frozenset()
@@ -61,6 +62,13 @@ class Node:
     text: str = ""
     linked_chars: int = 0
 
+    @property
+    def kind(self) -> tuple[str, frozenset[str]]:
+        """What the members of a series share: the tag, and names without numbers and anchors."""
+        anchored = self.tag in PROSE or self.tag == "section"
+        names = (name for name in self.names if not (anchored and name.startswith("#")))
+        return self.tag, self.names and frozenset(name.translate(_NO_DIGITS) for name in names)
+
     def walk(self) -> Iterator[Node]:
         """This node and all below it, in page order."""
         pending = [self]
@@ -70,6 +78,36 @@ class Node:
             pending += reversed(node.children)
 
 
+class Totals(dict):
+    """The sum of a measure over a node and all below it. Each node is measured at most once."""
+
+    def __init__(self, measure: Callable[[Node], int]):
+        self._measure = measure
+
+    def __missing__(self, node: Node) -> int:
+        unknown = [node]
+        for each in unknown:
+            unknown += [child for child in each.children if child not in self]
+        for each in reversed(unknown):
+            self[each] = self._measure(each) + sum(map(self.get, each.children))
+        return self[node]
+
+
+class Contents:
+    """What the nodes of a page hold, found in linear time however deeply they are nested."""
+
+    def __init__(self) -> None:
+        self.runs = Totals(lambda node: node.tag == TEXT)
+        self.chars = Totals(lambda node: len(node.text))
+        self._tagged: dict[frozenset[str], Totals] = {}
+
+    def has(self, node: Node, tags: Iterable[str]) -> bool:
+        """Whether the node or one below it has one of the tags."""
+        if (tags := frozenset(tags)) not in self._tagged:
+            self._tagged[tags] = Totals(lambda each: each.tag in tags)
+        return node.tag in tags or self._tagged[tags][node] > 0
+
+
 def parse_page(html: str) -> Node:
     """The blocks that have visible text, with references decoded and white space collapsed.
 
@@ -100,6 +138,14 @@ def _closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and _ATTRIBUTE_VALUE.sub(" ", attributes).endswith("/")
 
 
+def _names(attributes: str) -> frozenset[str]:
+    return frozenset(
+        _NAME_MARKS[attribute.lower()] + token
+        for attribute, value in _NAMING.findall(attributes)
+        for token in value.strip("\"'").split()
+    )
+
+
 def _is_hidden(attributes: str) -> bool:
     lowered = attributes.lower()
     if "hidden" not in lowered and "none" not in lowered:
@@ -148,9 +194,7 @@ class _TreeBuilder:
         muted = outer.muted or tag in _NO_PROSE or _is_hidden(attributes)
         is_link = tag == "a" and "href" in attributes.lower()
         if tag in _BLOCKS and not outer.muted:
-            words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if attributes else ()
-            block = Node(tag, frozenset(map(str.lower, words)))
-            self._push(_Open(tag, block, outer.in_link, muted))
+            self._push(_Open(tag, Node(tag, _names(attributes)), outer.in_link, muted))
         elif muted or is_link:
             self._push(_Open(tag, outer.block, outer.in_link or is_link, muted))
 

@@ -11,9 +11,9 @@ from redtag.llm.columns import or_empty
 from redtag.llm.dom import parse_page
 from redtag.llm.repeats import once_per_distinct_row
 from redtag.llm.tasks import limit_batches, per_value
-from redtag.llm.tree_matching import Layouts, choose_models
+from redtag.llm.tree_matching import MIN_SIMILARITY, Layouts, choose_models, generalise
 from redtag.llm.wrapper import NEARLY_ALL, SURE_PAGES, Choice, WeighedPage, outline, text_at
-from redtag.operators.joins import broadcast_if_small
+from redtag.operators.joins import broadcast_if_small, lookup
 from redtag.session import prepare
 from redtag.sources.scratch import materialize
 
@@ -25,6 +25,9 @@ _OUTLINE = (
 )
 _CHOICE = "candidates array<int>, content array<int>, lead long"
 
+# How many of a host's shapes one task tries as models: in the first pass, and at most.
+_FIRST_TRIAL, _LARGEST_TRIAL = 64, 1000
+
 
 def extract_main_text(
     pages: DataFrame, pages_per_lot: int = 64, bytes_per_lot: int = 8 << 20
@@ -33,8 +36,9 @@ def extract_main_text(
 
     All pages of a host are aligned with the models of its layouts, and their texts are counted over
     the whole host. Constant nodes are template, and the slot with the varying text is content.
-    Boxes that vary but are marked up as menus, adverts or comments are left out as well. That
-    markup is all there is to go by for a page without peers.
+    Within it, only what `furniture` rules out and what repeats like a template is left out. Markup
+    is all there is to go by for a page without peers. A page that is equally like two models takes
+    the one whose shape sorts last, and boxes with an equal claim to be the article are all kept.
 
     Pages of one shape are aligned once. A host's shapes are dealt into lots of about
     ``pages_per_lot`` shapes or ``bytes_per_lot`` bytes, which spread that work over the cluster and
@@ -65,7 +69,7 @@ def _extract(pages_per_lot: int, bytes_per_lot: int, hosted: DataFrame) -> DataF
     outlines = hosted.withColumn("outline", outlined).select("page", "host", "outline.*")
     outlines = materialize(outlines, "outlines").withColumn("shape_id", _digest(F.col("shape")))
 
-    aligned = _table(_align(outlines, pages_per_lot, bytes_per_lot), "aligned-shapes")
+    aligned = _table(_align(_shapes(outlines), pages_per_lot, bytes_per_lot), "aligned-shapes")
     placed = outlines.join(aligned, ["host", "shape_id"]).withColumns(
         {
             "layout": F.expr("shape_slots[0]"),
@@ -78,64 +82,116 @@ def _extract(pages_per_lot: int, bytes_per_lot: int, hosted: DataFrame) -> DataF
     return hosted.join(kept, "page", "left").select("page_id", "url", "copies", text.alias("text"))
 
 
-def _align(outlines: DataFrame, shapes_per_lot: int, bytes_per_lot: int) -> DataFrame:
-    """For each host and shape, ``shape_slots``: the slot of each of the shape's places."""
-    shapes = materialize(outlines.select("host", "shape").distinct(), "shapes")
-    lots = F.greatest(F.count("*") / shapes_per_lot, F.sum(F.length("shape")) / bytes_per_lot)
-    shapes = shapes.join(shapes.groupBy("host").agg(F.ceil(lots).alias("lots")), "host").select(
-        "host", F.expr("pmod(xxhash64(shape), lots) AS lot"), "shape"
+def _shapes(outlines: DataFrame) -> DataFrame:
+    """Per host and shape_id, the ``shape`` with only the names that recur there, and its ``paths``.
+
+    A class or id that spells out one page's title or number would keep it from matching any other.
+    """
+    shapes = outlines.groupBy("host", "shape_id", "shape").agg(
+        F.expr("count(DISTINCT article) AS articles")
+    )
+    shapes = materialize(shapes, "named-shapes")
+    places = F.from_json("shape", "array<array<string>>")
+    own_names = F.flatten(F.transform(places, lambda place: F.from_json(place[2], "array<string>")))
+    uses = shapes.withColumn("name", F.explode(F.array_distinct(own_names)))
+    recurring = uses.groupBy("host", "name").agg(F.sum("articles").alias("users"))
+    kept = (
+        lookup(uses, recurring.where(F.col("users") >= SURE_PAGES), ["host", "name"], "left_semi")
+        .groupBy("host", "shape_id")
+        .agg(F.collect_list("name").alias("names"))
+    )
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    general = per_value(generalise, "shape string, paths array<long>", F.col("shape"), names)
+    shapes = shapes.join(kept, ["host", "shape_id"], "left").withColumn("general", general)
+    return materialize(shapes.select("host", "shape_id", "general.*"), "shapes")
+
+
+def _align(shapes: DataFrame, shapes_per_lot: int, bytes_per_lot: int) -> DataFrame:
+    """For each host and shape_id, ``shape_slots``: the slot of each of the shape's places.
+
+    A host's largest shapes are tried as models in one task, and all similar shapes are aligned with
+    those across the cluster. That is repeated until no shape is left.
+    """
+    shapes = shapes.withColumn("form", _digest(F.col("shape")))
+    waiting, passes = shapes.drop("shape_id").dropDuplicates(["host", "form"]), []
+    while not passes or not waiting.isEmpty():
+        models = _models(waiting, min(_FIRST_TRIAL << len(passes), _LARGEST_TRIAL))
+        tried = _align_in_lots(_with_lots(waiting, shapes_per_lot, bytes_per_lot), models)
+        passes.append(materialize(tried, "tried-shapes"))
+        waiting = passes[-1].where("shape_slots IS NULL").drop("shape_slots")
+    aligned = reduce(DataFrame.union, passes).where("shape_slots IS NOT NULL")
+    return shapes.join(aligned, ["host", "form"]).select("host", "shape_id", "shape_slots")
+
+
+def _models(shapes: DataFrame, trials: int) -> DataFrame:
+    """One row per model among each host's largest shapes, with its ``paths``."""
+    largest_first = Window.partitionBy("host").orderBy(F.size("paths").desc(), "shape")
+    models = (
+        shapes.withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") <= trials)
+        .groupBy("host")
+        .agg(F.map_from_entries(F.collect_list(F.struct("shape", "paths"))).alias("tried"))
+        .withColumn("models", per_value(choose_models, "array<string>", F.map_keys("tried")))
+        .withColumn("model", F.explode_outer("models"))
+        .selectExpr("host", "model", "tried[model] AS paths")
     )
-    slots = per_value(_slots, "array<array<long>>", F.col("models"), F.col("shapes"))
+    return materialize(models.withColumn("model_id", _digest(F.col("model"))), "models")
+
+
+def _with_lots(shapes: DataFrame, shapes_per_lot: int, bytes_per_lot: int) -> DataFrame:
+    lots = F.greatest(F.count("*") / shapes_per_lot, F.sum(F.length("shape")) / bytes_per_lot)
+    counted = lookup(shapes, shapes.groupBy("host").agg(F.ceil(lots).alias("lots")), ["host"])
+    return counted.withColumn("lot", F.expr("pmod(xxhash64(form), lots)")).drop("lots")
+
+
+def _align_in_lots(shapes: DataFrame, models: DataFrame) -> DataFrame:
+    """The shapes with their ``shape_slots``, which are null if no model is similar."""
+    tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = per_value(_slots, "array<array<long>>", F.col("models"), F.col("own.shape"))
     return (
-        _in_lots(shapes, _models(shapes, shapes_per_lot))
+        shapes.repartition(tasks, "host", "lot")
+        .groupBy("host", "lot")
+        .agg(F.collect_list(F.struct("form", "shape", "paths")).alias("own"))
+        .join(_candidate_models(shapes, models), ["host", "lot"], "left")
         .withColumn("shape_slots", slots)
-        .select("host", F.inline(F.arrays_zip("shapes", "shape_slots")))
-        .select("host", _digest(F.col("shapes")).alias("shape_id"), "shape_slots")
+        .select("host", F.inline(F.arrays_zip("own", "shape_slots")))
+        .select("host", "own.*", "shape_slots")
     )
 
 
-def _models(shapes: DataFrame, at_once: int) -> DataFrame:
-    """Each host's ``models``, as `choose_models` would find them among all of its shapes.
+def _candidate_models(shapes: DataFrame, models: DataFrame) -> DataFrame:
+    """Per lot, the ``models`` that may be similar to one of its shapes.
 
-    A host's largest shapes are tried in one task, and the models among them strike out similar
-    shapes across the cluster. That is repeated until no shape is left.
+    A similar model has most of a shape's paths, and so one of those that the fewest models have.
     """
-    largest_first = Window.partitionBy("host").orderBy(F.json_array_length("shape").desc(), "shape")
-    chosen = per_value(choose_models, "array<string>", F.col("shapes"))
-    uncovered = per_value(_uncovered, "array<string>", F.col("models"), F.col("shapes"))
-    found = []
-    while True:
-        largest = (
-            shapes.withColumn("rank", F.row_number().over(largest_first))
-            .where(F.col("rank") <= at_once)
-            .groupBy("host")
-            .agg(F.collect_list("shape").alias("shapes"))
-        )
-        found.append(materialize(largest.select("host", chosen.alias("models")), "models"))
-        left = _in_lots(shapes, found[-1]).select("host", "lot", uncovered.alias("shapes"))
-        shapes = materialize(left, "shapes").selectExpr("host", "lot", "explode(shapes) AS shape")
-        if shapes.isEmpty():
-            models = reduce(DataFrame.union, found)
-            return models.groupBy("host").agg(F.flatten(F.collect_list("models")).alias("models"))
-        at_once += found[-1].agg(F.max(F.size("models"))).first()[0]
-
-
-def _in_lots(shapes: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per lot, with its ``shapes`` and its host's ``models``."""
-    tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lots = shapes.repartition(tasks, "host", "lot").groupBy("host", "lot")
-    return lots.agg(F.collect_list("shape").alias("shapes")).join(models, "host", "left")
+    offered = models.selectExpr("host", "model_id", "explode(array_distinct(paths)) AS path")
+    rarest_first = Window.partitionBy("host", "form").orderBy("count", "path")
+    return (
+        shapes.selectExpr("host", "lot", "form", "size(paths) AS size", "explode(paths) AS path")
+        .transform(lookup, offered.groupBy("host", "path").count(), ["host", "path"])
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(F.col("rank") <= (1 - MIN_SIMILARITY) * F.col("size") + 1)
+        .select("host", "lot", "path")
+        .distinct()
+        .join(offered, ["host", "path"])
+        .select("host", "lot", "model_id")
+        .distinct()
+        .join(models, ["host", "model_id"])
+        .groupBy("host", "lot")
+        .agg(F.collect_list("model").alias("models"))
+    )
 
 
 def _templates(placed: DataFrame) -> DataFrame:
-    """Per page, ``template``: its unmarked constant runs by position, with their page counts."""
+    """Per page, ``template``: its unmarked constant runs by position, with their spread."""
+    entry = F.struct("position", F.struct("pages", "everywhere"))
     runs = placed.select("page", "host", F.posexplode(_nodes("unlinked")).alias("position", "run"))
     return (
         runs.select("page", "host", "position", "run.*")
         .where("unlinked IS NOT NULL")
         .join(_table(_constants(placed), "constants"), ["host", "slot", "text", "chars"])
         .groupBy("page")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "pages"))).alias("template"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("template"))
     )
 
 
@@ -143,7 +199,8 @@ def _constants(placed: DataFrame) -> DataFrame:
     """The template's texts by host and slot, with the number of ``pages`` that have them.
 
     Those are the repeated texts of a regular slot that holds little else, such as one of
-    rotating adverts, and any text that nearly all pages of a layout have in the same slot.
+    rotating adverts, and any text that nearly all pages of a layout have in the same slot. A text
+    is ``everywhere`` if nearly all pages that have its slot have it there.
     """
     own = F.array_distinct(F.filter(_nodes(), lambda node: node["text"].isNotNull()))
     witnesses = materialize(_witnesses(placed.withColumn("runs", own), "runs"), "witnesses")
@@ -164,7 +221,9 @@ def _constants(placed: DataFrame) -> DataFrame:
     regular = 4 * F.col("slot_pages") >= F.col("peers")
     fixed = regular & (F.col("repeated_chars") >= NEARLY_ALL * F.col("slot_chars"))
     enough = F.when(fixed, 2).otherwise(F.greatest(F.lit(SURE_PAGES), NEARLY_ALL * F.col("peers")))
-    return repeated.join(slots, slot).where(F.col("pages") >= enough).select(*repeated.columns)
+    everywhere = (F.col("pages") >= NEARLY_ALL * F.col("slot_pages")).alias("everywhere")
+    constants = repeated.join(slots, slot).where(F.col("pages") >= enough)
+    return constants.select(*repeated.columns, everywhere)
 
 
 def _choices(placed: DataFrame, aligned: DataFrame) -> DataFrame:
@@ -215,13 +274,8 @@ def _table(rows: DataFrame, purpose: str) -> DataFrame:
     return broadcast_if_small(materialize(rows, purpose))
 
 
-def _uncovered(models: list[str], shapes: list[str]) -> list[str]:
-    layouts = Layouts(models)
-    return [shape for shape in shapes if not layouts.covers(shape)]
-
-
-def _slots(models: list[str], shapes: list[str]) -> list[list[int]]:
-    return list(map(Layouts(models).slots, shapes))
+def _slots(models: list[str] | None, shapes: list[str]) -> list[list[int] | None]:
+    return list(map(Layouts(models or ()).slots, shapes))
 
 
 def _choose(usual: list[float], chars: list[int], shape: str, places: list[int], *runs) -> Choice:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Generator, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Collection, Generator, Hashable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import Any
 
@@ -13,7 +13,7 @@ import numpy as np
 from redtag.llm.dom import Node
 from redtag.llm.hashing import text_hash
 
-_MIN_SIMILARITY = 0.5
+MIN_SIMILARITY = 0.5
 
 # Bounds memory only: a match that was forgotten is worked out again.
 _REMEMBERED_MATCHES = 1 << 18
@@ -33,7 +33,7 @@ def shape_of(page: Node) -> tuple[str, list[int]]:
     kinds, kind, sizes = {}, {}, []
     for node in reversed(nodes):
         runs = tuple(run for run, _ in groupby(node.children, kind.get)) if node.children else ()
-        kind[node] = kinds.setdefault((node.tag, node.names, runs), len(sizes))
+        kind[node] = kinds.setdefault((node.kind, runs), len(sizes))
         if kind[node] == len(sizes):
             sizes.append(1 + sum(sizes[run] for run in runs))
     places, entries = {page: 0}, [(None, page.tag, sorted(page.names))] * sizes[kind[page]]
@@ -60,6 +60,15 @@ def skeleton(shape: str, places: Sequence[int]) -> list[Node]:
     return nodes
 
 
+def generalise(shape: str, names: Collection[str]) -> tuple[str, list[int]]:
+    """A shape with only the given names, and for each place a hash of the labels down to it."""
+    names, entries, paths = set(names), [], []
+    for parent, tag, own in json.loads(shape):
+        entries.append((parent, tag, [name for name in own if name in names]))
+        paths.append(text_hash(f"{parent is not None and paths[parent]} {entries[-1][1:]}"))
+    return json.dumps(entries), paths
+
+
 def choose_models(shapes: Iterable[str]) -> list[str]:
     """Largest first, each shape that is similar to no earlier model becomes one."""
     layouts = Layouts()
@@ -69,21 +78,6 @@ def choose_models(shapes: Iterable[str]) -> list[str]:
     return list(layouts.models)
 
 
-class Alignment:
-    """Gives every node of some pages a ``slot``, which aligned nodes have in common."""
-
-    def __init__(self, pages: Sequence[Node]):
-        described = [shape_of(page) for page in pages]
-        shapes = {shape for shape, _ in described}
-        layouts = Layouts(choose_models(shapes))
-        slots = {shape: layouts.slots(shape) for shape in shapes}
-        self.slot: dict[Node, int] = {
-            node: slots[shape][place]
-            for page, (shape, places) in zip(pages, described)
-            for node, place in zip(page.walk(), places)
-        }
-
-
 class Layouts:
     """A site's layouts, each known by a model shape with which similar shapes are aligned."""
 
@@ -110,14 +104,17 @@ class Layouts:
         """Whether a shape is similar to one of the models."""
         return any(self._similar_models(*self._intern(shape)))
 
-    def slots(self, shape: str) -> list[int]:
-        """The slot of each place of a covered shape, aligned with the most similar model.
+    def slots(self, shape: str) -> list[int] | None:
+        """The slot of each place of a shape, aligned with the most similar model, if it is covered.
 
         A slot is a hash of the model and the way down from its root, so it is the same wherever
-        it is worked out. The first one stands for the layout.
+        it is worked out. The first one stands for the layout. Of equally similar models, the one
+        whose shape sorts last counts.
         """
         root, paths = self._intern(shape)
-        _, nearest = max(self._similar_models(root, paths))
+        _, nearest = max(self._similar_models(root, paths), default=(0, None))
+        if nearest is None:
+            return None
         slots, pending = [], [(root, self.models[nearest], text_hash(nearest))]
         while pending:
             ours, model, slot = pending.pop()
@@ -150,9 +147,9 @@ class Layouts:
     def _similar_models(self, root: int, paths: list[int]) -> Iterator[tuple[float, str]]:
         """All similar models. One that lacks the rarer half of the paths can't be among them."""
         paths = sorted(paths, key=lambda path: len(self._models_with[path]))
-        rarer = set(paths[: int((1 - _MIN_SIMILARITY) * len(paths)) + 1])
+        rarer = set(paths[: int((1 - MIN_SIMILARITY) * len(paths)) + 1])
         for model in set().union(*(self._models_with[path] for path in rarer)):
-            if (similarity := self._similarity(root, self.models[model])) >= _MIN_SIMILARITY:
+            if (similarity := self._similarity(root, self.models[model])) >= MIN_SIMILARITY:
                 yield similarity, model
 
     def _similarity(self, a: int, b: int) -> float:

@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import dropwhile
 from math import sqrt
-from statistics import fmean
 from typing import NamedTuple
 
-from redtag.llm.dom import PROSE, TEXT, Node
+from redtag.llm.dom import HEADINGS, PROSE, TEXT, Contents, Node, Totals
+from redtag.llm.furniture import MAIN_TAGS, unmarked_runs
 from redtag.llm.hashing import text_hash
-from redtag.llm.tree_matching import Alignment, shape_of, skeleton
-
-_MAIN_TAGS = frozenset({"article", "main"})
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-
-# Words in a class, id or role that announce readers' comments, and other things around an article.
-_COMMENT_NAMES = frozenset("comment commentlist comments discussion replies reply respond".split())
-_FURNITURE_NAMES = _COMMENT_NAMES | set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-
-# Headings that announce the same for the box that they open.
-_FURNITURE_HEADING = re.compile(
-    r"(?:\d+ )?(?:reader\S* |user )?(?:comments?|replies|responses)\W*\d*\W*"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement|share this.*",
-    re.IGNORECASE,
-)
+from redtag.llm.tree_matching import shape_of, skeleton
+
+_WORDED = HEADINGS | {"p"}
+
+# The parts of tables, lists and figures, which mean nothing without each other.
+_CELLS = frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
 
 NEARLY_ALL = 0.9
 SURE_PAGES = 4
@@ -69,43 +53,14 @@ class Choice(NamedTuple):
     lead: int
 
 
-def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The article of each page of a site that fits in memory, one block per line."""
-    slot = Alignment(pages).slot
-    slots = {page: [slot[node] for node in page.walk()] for page in pages}
-    outlines = {page: outline(page) for page in pages}
-    by_version = sorted(pages, key=lambda page: outlines[page].version)
-    witnesses = {outlines[page].article: page for page in by_version}.values()
-    constants = _find_constants(witnesses, slot)
-
-    weighed, by_slot = {}, defaultdict(list)
-    for page, own in outlines.items():
-        template = enumerate(constants.get((slot[node], node.text), 0) for node in page.walk())
-        weighed[page] = WeighedPage(own.shape, own.places, own.unlinked, template)
-        for place, weight in zip(slots[page], weighed[page].weights()):
-            by_slot[place].append(weight)
-    usual = {place: fmean(weights) for place, weights in by_slot.items()}
-    choices = {
-        page: weighed[page].choose([usual[place] for place in slots[page]], outlines[page].chars)
-        for page in pages
-    }
-    leads = Counter()
-    for page in witnesses:
-        leads[slot[page]] += choices[page].lead
-    return [
-        text_at(page, choices[page].candidates if leads[slot[page]] < 0 else choices[page].content)
-        for page in pages
-    ]
-
-
 def outline(page: Node) -> Outline:
     """A page without its text."""
     nodes = list(page.walk())
     chars = [len(node.text) for node in nodes]
-    unmarked = {run: len(run.text) - run.linked_chars for run in _unmarked_runs(page, sum(chars))}
+    unmarked = {run: len(run.text) - run.linked_chars for run in unmarked_runs(page)}
     texts = [text_hash(node.text) if node.tag == TEXT else None for node in nodes]
     described = (*shape_of(page), texts, chars, [unmarked.get(node) for node in nodes])
-    article = text_hash("\n".join(run.text for run in unmarked))
+    article = text_hash("\n".join(run.text for run, unlinked in unmarked.items() if unlinked))
     return Outline(*described, article, text_hash(repr(described)))
 
 
@@ -115,111 +70,11 @@ def text_at(page: Node, positions: Sequence[int]) -> str:
     return "\n".join(nodes[position].text for position in positions)
 
 
-def _runs(node: Node) -> list[Node]:
-    return [each for each in node.walk() if each.tag == TEXT]
-
-
-class _Totals(dict):
-    """The sum of a measure over a node and all below it. Each node is measured at most once."""
-
-    def __init__(self, measure: Callable[[Node], int]):
-        self._measure = measure
-
-    def __missing__(self, node: Node) -> int:
-        unknown = [node]
-        for each in unknown:
-            unknown += [child for child in each.children if child not in self]
-        for each in reversed(unknown):
-            self[each] = self._measure(each) + sum(map(self.get, each.children))
-        return self[node]
-
-
-class _Contents:
-    """What the nodes of a page hold, found in linear time however deeply they are nested."""
-
-    def __init__(self) -> None:
-        self.runs = _Totals(lambda node: node.tag == TEXT)
-        self.chars = _Totals(lambda node: len(node.text))
-        self.linked_chars = _Totals(lambda node: node.linked_chars)
-        self._tagged: dict[frozenset[str], _Totals] = {}
-
-    def has(self, node: Node, tags: frozenset[str] | set[str]) -> bool:
-        if (tags := frozenset(tags)) not in self._tagged:
-            self._tagged[tags] = _Totals(lambda each: each.tag in tags)
-        return node.tag in tags or self._tagged[tags][node] > 0
-
-
-def _opens_as_furniture(node: Node) -> bool:
-    first = node.children[0]
-    is_heading = first.tag in ("h2", "h3", "h4", "h5", "h6")
-    return is_heading and bool(_FURNITURE_HEADING.fullmatch(first.children[0].text))
-
-
-def _is_furniture(node: Node, in_main: bool, page_chars: int, contents: _Contents) -> bool:
-    """Whether a node's own markup rules it out, which matters where it varies between pages."""
-    if node.tag in _FURNITURE_TAGS:
-        return True
-    if node.tag == "header" or "header" in node.names:
-        suspect = not (in_main or node.names & _ARTICLE_NAMES)
-    else:
-        telling = _COMMENT_NAMES if node.tag in _MAIN_TAGS else _FURNITURE_NAMES
-        suspect = node.tag == "form" or node.names & telling or _opens_as_furniture(node)
-    if suspect:
-        wraps_page = node.tag != "header" and 2 * contents.chars[node] > page_chars
-        return not (wraps_page and contents.has(node, {"h1", "main"}) and contents.has(node, {"p"}))
-    if node.tag in ("div", "ol", "section", "ul"):
-        mostly_links = contents.linked_chars[node] > 0.7 * contents.chars[node]
-        return mostly_links and not contents.has(node, _MAIN_TAGS | {"h1", "p"})
-    return False
-
-
-def _unmarked_runs(page: Node, page_chars: int) -> Iterator[Node]:
-    contents = _Contents()
-    pending = [(child, False) for child in reversed(page.children)]
-    while pending:
-        node, in_main = pending.pop()
-        if node.tag == TEXT:
-            yield node
-        elif not _is_furniture(node, in_main, page_chars, contents):
-            in_main = in_main or node.tag in _MAIN_TAGS
-            pending += [(child, in_main) for child in reversed(node.children)]
-
-
-def _find_constants(pages: Iterable[Node], slot_of: dict[Node, int]) -> dict[tuple[int, str], int]:
-    """The template's texts by slot, with the number of pages that have them.
-
-    Those are the repeated texts of a regular slot that holds little else, such as one of
-    rotating adverts, and any text that nearly all pages of a layout have in the same slot.
-    """
-    layout_pages, text_pages, slot_pages, layout = Counter(), Counter(), Counter(), {}
-    for page in pages:
-        placed = {(slot_of[run], run.text) for run in _runs(page)}
-        slots = {slot for slot, _ in placed}
-        layout_pages[slot_of[page]] += 1
-        text_pages.update(placed)
-        slot_pages.update(slots)
-        layout.update(dict.fromkeys(slots, slot_of[page]))
-    peers = {slot: layout_pages[layout[slot]] for slot in layout}
-    chars, repeated_chars = Counter(), Counter()
-    for (slot, text), count in text_pages.items():
-        chars[slot] += count * len(text)
-        repeated_chars[slot] += count * len(text) * (count > 1)
-    fixed = {
-        slot
-        for slot, count in slot_pages.items()
-        if 4 * count >= peers[slot] and repeated_chars[slot] >= NEARLY_ALL * chars[slot]
-    }
-    return {
-        (slot, text): count
-        for (slot, text), count in text_pages.items()
-        if count >= (2 if slot in fixed else max(SURE_PAGES, NEARLY_ALL * peers[slot]))
-    }
-
-
 class WeighedPage:
     """An outlined page, whose nodes weigh as much as they hold varying text outside links.
 
-    ``template`` has the positions of the template's runs, each with its number of pages.
+    ``template`` has the positions of the runs that other pages repeat, each with the number of
+    those ``pages``, and whether the run is ``everywhere``: on nearly all that have its slot.
     """
 
     def __init__(
@@ -227,14 +82,14 @@ class WeighedPage:
         shape: str,
         places: Sequence[int],
         unlinked: Sequence[int | None],
-        template: Iterable[tuple[int, int]] | None,
+        template: Iterable[tuple[int, dict]] | None,
     ):
         self._nodes = nodes = skeleton(shape, places)
         self._unmarked = {node: count for node, count in zip(nodes, unlinked) if count is not None}
-        self._template = {nodes[position]: pages for position, pages in template or ()}
-        self._contents = _Contents()
+        self._template = {nodes[position]: spread for position, spread in template or ()}
+        self._contents = Contents()
         varying = {run for run in self._unmarked if not self._pages_with(run)}
-        self._varying_runs = _Totals(lambda node: node in varying)
+        self._varying_runs = Totals(lambda node: node in varying)
         self._usual_weight: dict[Node, float] = {}
         self._weight: dict[Node, int] = {}
         for node in reversed(nodes):
@@ -255,29 +110,83 @@ class WeighedPage:
         """
         self._usual_weight = dict(zip(self._nodes, usual_weights))
         region = self._find_region(self._nodes[0])
-        wanted = self._candidates_in(region)
-        pages = {i: self._pages_with(node) for i, node in enumerate(self._nodes) if node in wanted}
-        enough = SURE_PAGES if region.tag in _MAIN_TAGS else 2
-        lead = sum((-1 if count else 4) * chars[i] for i, count in pages.items())
-        return Choice(list(pages), [i for i, count in pages.items() if count < enough], lead)
+        position = {node: i for i, node in enumerate(self._nodes)}
+        length = dict(zip(self._nodes, chars))
+        enough = SURE_PAGES if region.tag in MAIN_TAGS else 2
+
+        def repeats(run: Node) -> bool:
+            return self._pages_with(run) >= enough
+
+        runs, template = self._unmarked_in(region), self._template_in(region, repeats)
+        worded = {run for node in region.walk() if node.tag in _WORDED for run in node.children}
+        links = {run for run in set(runs) - worded if 3 * self._unmarked[run] < length[run]}
+        title, content = self._title_outside(region), [run for run in runs if run not in template]
+        candidates = title + self._trim(region, runs, links, set())
+        content = title + self._trim(region, content, links, set(filter(repeats, runs)))
+        lead = sum((-1 if self._pages_with(run) else 4) * length[run] for run in candidates)
+        return Choice(*(sorted(map(position.get, own)) for own in (candidates, content)), lead)
+
+    def _unmarked_in(self, node: Node) -> list[Node]:
+        return [run for run in node.walk() if run in self._unmarked]
+
+    def _template_in(self, region: Node, repeats: Callable[[Node], bool]) -> set[Node]:
+        """The runs of those blocks in the region that have only repeated text and are template.
+
+        A block that is the same everywhere is template. One that takes turns with others is data if
+        it is prose, a table or a list, and an advert if it is just a box. Cells belong to whatever
+        their neighbours belong to, and a heading to what it heads.
+        """
+        varying = Totals(lambda run: run in self._unmarked and not repeats(run))
+        rotating = Totals(lambda run: repeats(run) and not self._template[run]["everywhere"])
+        template, pending = set(), [region]
+        while pending:
+            heads_content = False
+            for block in reversed(pending.pop().children):
+                if varying[block]:
+                    pending.append(block)
+                    heads_content = not self._contents.has(block, {"h1"})
+                elif runs := self._unmarked_in(block):
+                    is_data = block.tag in PROSE or self._contents.has(block, _CELLS | {"section"})
+                    heads_content = (
+                        block.tag in _CELLS
+                        or (block.tag in HEADINGS and heads_content)
+                        or (is_data and rotating[block] > 0)
+                    )
+                    template.update(() if heads_content else runs)
+        return template
+
+    def _trim(
+        self, region: Node, runs: list[Node], links: set[Node], repeated: set[Node]
+    ) -> list[Node]:
+        """Cut the runs down to the article, as far as the region leaves its ends open.
+
+        Bare links before the text are a menu, unless the region is an article element. If it is the
+        whole page, links and repeated text go from both ends.
+        """
+        if region.tag == "article":
+            return runs
+        if self._contents.runs[region] < self._contents.runs[self._nodes[0]]:
+            return list(dropwhile(links.__contains__, runs))
+        is_edge = (links | repeated).__contains__
+        return list(dropwhile(is_edge, list(dropwhile(is_edge, runs[::-1]))[::-1]))
 
     def _pages_with(self, run: Node) -> int:
-        """On how many pages a run is part of the template; 0 if it varies."""
-        return self._template.get(run, 0)
+        """On how many pages a run is repeated in its slot; 0 if it varies."""
+        return self._template[run]["pages"] if run in self._template else 0
 
     def _score(self, node: Node) -> float:
         """A node's weight on its own page, tempered by that of its slot on all pages."""
         return sqrt(self._weight[node] * self._usual_weight[node])
 
     def _find_region(self, node: Node) -> Node:
-        """Descend for as long as one box clearly holds the article."""
-        contents, titles = self._contents, _Totals(self._is_title)
-        prose = _Totals(lambda run: 0 if self._pages_with(run) else self._unmarked.get(run, 0))
+        """Descend for as long as one box clearly holds the article. Boxes that tie all stay."""
+        contents, titles = self._contents, Totals(self._is_title)
+        prose = Totals(lambda run: 0 if self._pages_with(run) else self._unmarked.get(run, 0))
         while node.tag != "article":
             parts = sorted(filter(self._weight.get, node.children), key=self._score, reverse=True)
             total = sum(map(self._score, parts))
             boxes = [part for part in parts if part.tag not in PROSE]
-            marked = [box for box in boxes if contents.has(box, _MAIN_TAGS)]
+            marked = [box for box in boxes if contents.has(box, MAIN_TAGS)]
             headed = [box for box in marked if contents.has(box, {"h1", "main"})]
             large = [box for box in boxes if 5 * self._score(box) >= total]
             titled = [box for box in large if titles[box] and contents.runs[box] > 1]
@@ -291,20 +200,18 @@ class WeighedPage:
             node = choice[0]
         return node
 
-    def _are_sections(self, boxes: Sequence[Node], prose: _Totals) -> bool:
+    def _are_sections(self, boxes: Sequence[Node], prose: Totals) -> bool:
         """Whether the heaviest box is one of a series, such as chapters or table rows."""
         if not boxes or not (boxes[0].names or boxes[0].tag in ("section", "tr")):
             return False
-        label = (boxes[0].tag, boxes[0].names)
-        return any(prose[box] for box in boxes[1:] if (box.tag, box.names) == label)
+        return any(prose[box] for box in boxes[1:] if box.kind == boxes[0].kind)
 
     def _is_title(self, node: Node) -> bool:
         return node.tag == "h1" and self._varying_runs[node] > 0
 
-    def _candidates_in(self, region: Node) -> set[Node]:
-        """The unmarked runs of the page's region, and its title if that stands outside."""
-        wanted = {run for run in region.walk() if run in self._unmarked}
-        if not any(node.tag == "h1" for node in region.walk()):
-            if title := next(filter(self._is_title, self._nodes), None):
-                wanted.add(next(run for run in _runs(title) if self._varying_runs[run]))
-        return wanted
+    def _title_outside(self, region: Node) -> list[Node]:
+        """The run of the page's title, if the region has none."""
+        title = next(filter(self._is_title, self._nodes), None)
+        if not title or self._contents.has(region, {"h1"}):
+            return []
+        return [next(run for run in self._unmarked_in(title) if self._varying_runs[run])]

@@ -1,25 +1,24 @@
 """All pages here are made up for the tests, and some are broken on purpose."""
 
 import html
+import json
 import re
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from redtag.llm import queries
-from redtag.llm.dom import parse_page
+from redtag.llm import main_text, queries
+from redtag.llm.dom import Node, parse_page
 from redtag.llm.main_text import extract_main_text
-from redtag.llm.tree_matching import Alignment
-from redtag.llm.wrapper import main_texts
+from redtag.llm.tree_matching import Layouts, choose_models, generalise, shape_of
+from redtag.llm.wrapper import WeighedPage, outline, text_at
 from tests.llm.corpus import corpus_database, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
 
-def extract(sources):
-    return main_texts([parse_page(source) for source in sources])
-
-
 def article(n):
     return [f"Title {n}", *(prose(100 * n + i, 25) for i in range(1 + n % 4))]
 
@@ -35,6 +34,7 @@ def page(layout, n):
         chatter="".join(
             f"<div><div>u{n}{i}</div><p>{prose(n * 9 + i + 5000, 40)}</div>" for i in (1, 2)
         ),
+        slug="".join(chr(97 + int(digit)) for digit in str(n)),
         advert=f"Buy brand {n % 3}",
         optional="<div class=k9>We use biscuits</div>" * (n % 2),
     )
@@ -58,16 +58,137 @@ LAYOUTS = {
 }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_articles_are_found_in_a_sites_template(layout):
-    found = extract(page(LAYOUTS[layout], n) for n in range(12))
-    assert found == ["\n".join(article(n)) for n in range(12)]
+SLUGGED = f'<div class="page page-{{slug}}" id={{slug}}>{LAYOUTS["flat"]}</div>'
+
+# Articles whose own markup or repeated parts might be taken for furniture or template.
+INSIDES = {
+    "anchors": "<h1>Title {n}</h1><p>{a}</p><section id=discussion><p>{b}</p></section>"
+    "<section id=related-work><p>{c}</p></section><h2 id=binary-search>Step {n}</h2><p>{a}</p>"
+    "<div id=navigation><h2>Navigation {n}</h2><p>{b}</p></div>",
+    "compound classes": "<h2>Title {n}</h2><p>{a}</p><div class='ad-free social-media'>{b}</div>",
+    "sources": "<h1>Title {n}</h1><p>{a}</p><ul><li><a href=/>{b}</a><li><a href=/>{c}</a></ul>",
+    "data": "<h1>Title {n}</h1><h2>Ingredients</h2><ul><li>Salt<li>{a}</ul><p>{b}</p>"
+    "<table><tr><th>Vegan<td>{answer}</table>",
+}
+ARTICLE_BOXES = ['<article class="post has-comments">{}</article>', "<div class=has-ads>{}</div>"]
+
+SINGLE_PAGES = [
+    ("just  text", "just text"),
+    ("<P>a &amp;lt;&nbsp;&#x1F600;\n b<I>c</i> 1 < 2<p><b>d<br>e", "a &lt; 😀 bc 1 < 2\nd\ne"),
+    ("<p title='>'>a<!-- <p>no --><script>'</p>'</script><style>p{}</style>b</div>c", "ab\nc"),
+    ("<p>a<span hidden>no<span>no</span>no</span><button>no</button><svg/>b", "ab"),
+    ("<div style='display: none'><p>no</div><p class=not-hidden>a<p <", "a"),
+    ("<div>" * 3000 + "deep<p>down" + "</div>" * 3000, "deep\ndown"),
+    ("<h2>a</h2><p>b</p>" * 3000, "\n".join("ab" * 3000)),
+    ("<nav>only a menu</nav>", ""),
+    (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
+    ("<p>a<script src=//cdn.example/>no()</script><script src='x'/>b", "ab"),
+    ("<p>a<!-- no --!>b<p>c", "ab\nc"),
+    ("<div class=x><p>tied</div><div class=y><p>both</div>", "tied\nboth"),
+    ("<div><ul><li><a href=/>Home</a></ul><h1>a</h1><p>b</div><footer>no", "a\nb"),
+    ("<article><p>a<div class=share-buttons>no</div><div id=adSlot2>no</div>", "a"),
+    ("<article><p>a<div id=discussion>" + "<div>name<p>no</div>" * 2, "a"),
+]
+
+
+def in_layouts(layouts, each=12):
+    numbers = range(each * len(layouts))
+    return [(page(layouts[n // each], n), "\n".join(article(n))) for n in numbers]
+
+
+def with_inside(inside, box, n):
+    texts = {name: prose(7 * n + i, 12) for i, name in enumerate("abc")}
+    inner = inside.format(n=n, answer=("Yes", "No")[n % 2], **texts)
+    source = f"<div>Welcome</div>{box.format(inner)}<div><p>Imprint</div>"
+    return source, "\n".join(filter(None, re.split("<[^>]*>", inner)))
+
+
+def sectioned(n):
+    sections = [(f"Part {i} of {n}", prose(1000 * n + i, 8)) for i in range(n)]
+    body = "".join(f"<h2>{heading}</h2><p>{line}</p>" for heading, line in sections)
+    source = LAYOUTS["flat"].format(title=f"Title {n}", body=body, other=n)
+    return source, "\n".join([f"Title {n}", *map("\n".join, sections)])
+
+
+LEFT_OPEN = (
+    "<nav>{other}</nav><h1>{title}</h1>{body}<p hidden>{other}</p><button>{other}</button>"
+    "<div class=comments><p>{other}</div><form>{other}</form><footer>{other}</footer>{optional}"
+    "<p class=b>Imprint"
+)
+STORY = page("<nav>menu</nav><div><h1>{title}</h1>{body}", 3), "\n".join(article(3))
+
+# Each host's pages, with the text that they should give.
+HOSTS = {
+    **{name: in_layouts([layout]) for name, layout in LAYOUTS.items()},
+    "several layouts": in_layouts(
+        [LAYOUTS[name] for name in ("table", "flat", "template inside the article")]
+    ),
+    **{
+        f"{name} in {box[1:4]}": [with_inside(inside, box, n) for n in range(12)]
+        for name, inside in INSIDES.items()
+        for box in ARTICLE_BOXES
+    },
+    "sections": [sectioned(n) for n in range(100, 106)],
+    "sections of all lengths": [sectioned(n) for n in (70, 150, 320, 700)],
+    "copies": [STORY] * 5,
+    "versions": [(f"{STORY[0]}<p>update {n}", f"{STORY[1]}\nupdate {n}") for n in range(5)],
+    **{f"{n} open boxes": in_layouts(["<div>" * n + LEFT_OPEN], 4) for n in (200, 20_000)},
+    **{f"single page {n}": [case] for n, case in enumerate(SINGLE_PAGES)},
+    "a rare layout": in_layouts([LAYOUTS["flat"]] + [LAYOUTS["table"]] * 166),
+    "names that differ by page": in_layouts([SLUGGED], 8000),
+}
+
+
+def extract(spark, hosts, **lots):
+    rows = [
+        (100_000 * no + n, f"https://{no}.example/{name}", source)
+        for no, (name, cases) in enumerate(hosts.items())
+        for n, (source, _) in enumerate(cases)
+    ]
+    pages = frame(spark, "page_id long, url string, html string", *rows).repartition(8)
+    found = {name: [] for name in hosts}
+    for row in sorted(extract_main_text(pages, **lots).collect()):
+        found[row.url.rpartition("/")[2]].append(row.text)
+    return found
+
 
+@pytest.fixture(scope="module")
+def articles(spark):
+    return extract(spark, HOSTS)
 
-def test_a_host_may_have_several_layouts():
-    layouts = [LAYOUTS[name] for name in ("table", "flat", "template inside the article")]
-    found = extract(page(layouts[n // 12], n) for n in range(36))
-    assert found == ["\n".join(article(n)) for n in range(36)]
+
+@pytest.mark.parametrize("host", HOSTS)
+def test_articles_come_out_whole_and_clean(articles, host):
+    assert articles[host] == [text for _, text in HOSTS[host]]
+
+
+def test_the_size_of_lots_does_not_change_the_articles(spark, articles):
+    hosts = {name: HOSTS[name] for name in ("several layouts", "nameless boxes", "versions")}
+    found = extract(spark, hosts, pages_per_lot=2, bytes_per_lot=500)
+    assert found == {name: articles[name] for name in hosts}
+
+
+def test_a_lot_meets_only_the_models_that_may_fit_it(spark):
+    def shaped(n):
+        source = f"<p>shared<div class=x{n}><h1>a</h1><p>b<ul><li>c</div>"
+        return ("host", n // 4, n, *generalise(shape_of(parse_page(source))[0], [f".x{n}"]))
+
+    schema = "host string, lot int, form int, model string, paths array<long>"
+    shapes = frame(spark, schema, *map(shaped, range(400)))
+    models = shapes.selectExpr("host", "form AS model_id", "model", "paths")
+    candidates = main_text._candidate_models(shapes, models)
+    assert_same_rows(candidates.select(F.size("models")), [(4,)] * 100)
+
+
+def slots_of(pages):
+    described = [shape_of(each) for each in pages]
+    layouts = Layouts(choose_models(shape for shape, _ in described))
+    slots = cache(layouts.slots)
+    return {
+        node: slots(shape)[place]
+        for each, (shape, places) in zip(pages, described)
+        for node, place in zip(each.walk(), places)
+    }
 
 
 def test_nodes_stay_aligned_when_a_sibling_is_missing():
@@ -75,29 +196,16 @@ def test_nodes_stay_aligned_when_a_sibling_is_missing():
         "<div><h2>x</h2></div><div><p>a</div><div><ul><li>b</div>",
         "<div><p>c</div><div><ul><li>d",
     ]
-    pages = [parse_page(source) for source in sources]
-    slots = Alignment(pages).slot
-    slot = {node.text: slots[node] for each in pages for node in each.walk()}
+    slot = {node.text: slot for node, slot in slots_of([*map(parse_page, sources)]).items()}
     assert slot["a"] == slot["c"] != slot["b"] == slot["d"]
 
 
-@pytest.mark.parametrize("lengths", [range(100, 106), (70, 150, 320, 700)])
-def test_long_sectioned_articles_lose_their_template(lengths):
-    sources, expected = [], []
-    for n in lengths:
-        sections = [(f"Part {i} of {n}", prose(1000 * n + i, 8)) for i in range(n)]
-        body = "".join(f"<h2>{heading}</h2><p>{line}</p>" for heading, line in sections)
-        sources.append(LAYOUTS["flat"].format(title=f"Title {n}", body=body, other=n))
-        expected.append("\n".join([f"Title {n}", *map("\n".join, sections)]))
-    assert extract(sources) == expected
-
-
 @settings(deadline=None, max_examples=30)
 @given(st.permutations(range(90)))
 def test_as_many_siblings_align_as_keep_their_order(order):
     sources = ("".join(f"<p class={'x' * (n + 1)}>{n}" for n in ns) for ns in (range(90), order))
     pages = [parse_page(f"{source}{'<h2>a</h2><p>b</p>' * 50}") for source in sources]
-    slots = Alignment(pages).slot
+    slots = slots_of(pages)
     ours, theirs = ({slots[node] for node in each.children[:90]} for each in pages)
     rising = {}
     for n in order:
@@ -105,44 +213,44 @@ def test_as_many_siblings_align_as_keep_their_order(order):
     assert len(ours & theirs) == max(rising.values())
 
 
-def test_copies_and_versions_of_an_article_are_not_its_template():
-    lines = article(3)
-    source = page("<nav>menu</nav><div><h1>{title}</h1>{body}", 3)
-    assert extract([source] * 5) == ["\n".join(lines)] * 5
-    versions = extract(f"{source}<p>update {n}" for n in range(5))
-    assert versions == ["\n".join([*lines, f"update {n}"]) for n in range(5)]
-
-
-@pytest.mark.parametrize(
-    "source, text",
-    [
-        ("just  text", "just text"),
-        ("<P>a &amp;lt;&nbsp;&#x1F600;\n b<I>c</i> 1 < 2<p><b>d<br>e", "a &lt; 😀 bc 1 < 2\nd\ne"),
-        ("<p title='>'>a<!-- <p>no --><script>'</p>'</script><style>p{}</style>b</div>c", "ab\nc"),
-        ("<p>a<span hidden>no<span>no</span>no</span><button>no</button><svg/>b", "ab"),
-        ("<div style='display: none'><p>no</div><p class=not-hidden>a<p <", "a"),
-        ("<div>" * 3000 + "deep<p>down" + "</div>" * 3000, "deep\ndown"),
-        ("<h2>a</h2><p>b</p>" * 3000, "\n".join("ab" * 3000)),
-        ("<nav>only a menu</nav>", ""),
-        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
-        ("<p>a<script src=//cdn.example/>no()</script><script src='x'/>b", "ab"),
-        ("<p>a<!-- no --!>b<p>c", "ab\nc"),
-    ],
-    ids=range(11),
-)
-def test_markup_of_a_single_page(source, text):
-    assert extract([source]) == [text]
+def simple_tree_matching(ours, theirs, a=0, b=0):
+    if ours[a][1:] != theirs[b][1:]:
+        return 0
+    left = [place for place, entry in enumerate(ours) if entry[0] == a]
+    right = [place for place, entry in enumerate(theirs) if entry[0] == b]
 
+    @cache
+    def best(i, j):
+        if i == len(left) or j == len(right):
+            return 0
+        paired = simple_tree_matching(ours, theirs, left[i], right[j]) + best(i + 1, j + 1)
+        return max(paired, best(i + 1, j), best(i, j + 1))
+
+    return 1 + best(0, 0)
+
+
+def _nodes(children):
+    return st.lists(st.builds(Node, st.sampled_from("ab"), children=children), max_size=4)
+
+
+_TREES = st.recursive(st.just([]), _nodes).map(lambda top: shape_of(Node("body", children=top))[0])
+
+
+@settings(deadline=None, max_examples=300)
+@given(_TREES, _TREES)
+def test_nested_trees_align_as_by_plain_recursive_matching(model, shape):
+    layouts, places = Layouts([model]), json.loads(shape)
+    matched = simple_tree_matching(places, json.loads(model))
+    if 2 * matched < len(places):
+        assert layouts.slots(shape) is None
+    else:
+        assert len(set(layouts.slots(shape)) & set(layouts.slots(model))) == matched
 
-@pytest.mark.parametrize("depth", [200, 20_000])
-def test_markup_counts_however_many_boxes_are_left_open(depth):
-    layout = "<div>" * depth + (
-        "<nav>{other}</nav><h1>{title}</h1>{body}<p hidden>{other}</p><button>{other}</button>"
-        "<div class=comments><p>{other}</div><form>{other}</form><footer>{other}</footer>{optional}"
-        "<p class=b>Imprint"
-    )
-    found = extract(page(layout, n) for n in range(4))
-    assert found == ["\n".join(article(n)) for n in range(4)]
+
+def test_of_equally_similar_models_the_last_counts():
+    first, last, shape = (shape_of(parse_page(f"<p>a<h{n}>b"))[0] for n in (1, 2, 3))
+    for models in ([first, last], [last, first]):
+        assert Layouts(models).slots(shape)[0] == Layouts([last]).slots(last)[0]
 
 
 _TAGS = "p div li td tr table article main h1 a span svg script nav".split()
@@ -150,10 +258,15 @@ _SOUP = [*"<>\"=&x ", "<!--", " hidden", *(f"<{s}{tag}>" for tag in _TAGS for s
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(_SOUP), max_size=40).map("".join), min_size=1, max_size=4))
-def test_any_tag_soup_gives_trimmed_lines(sources):
-    for text in filter(None, extract(sources)):
-        assert all(line == " ".join(line.split()) != "" for line in text.split("\n"))
+@given(st.lists(st.sampled_from(_SOUP), max_size=40).map("".join), st.sets(st.integers(0, 40)))
+def test_any_tag_soup_gives_trimmed_lines(source, repeated):
+    own = outline(parsed := parse_page(source))
+    runs = [i for i, count in enumerate(own.unlinked) if count is not None and i in repeated]
+    template = [(i, {"pages": 2 + i % 3, "everywhere": i % 2}) for i in runs]
+    weighed = WeighedPage(own.shape, own.places, own.unlinked, template)
+    for positions in filter(None, weighed.choose(weighed.weights(), own.chars)[:2]):
+        lines = text_at(parsed, positions).split("\n")
+        assert all(line == " ".join(line.split()) != "" for line in lines)
 
 
 def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
@@ -166,30 +279,6 @@ def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def host(spark, sources):
-    rows = [(n, f"https://big.example/{n}", source) for n, source in enumerate(sources)]
-    return spark.createDataFrame(rows, "page_id long, url string, html string")
-
-
-def texts(articles):
-    return [row.text for row in sorted(articles.collect())]
-
-
-def test_a_rare_layout_of_a_large_host_loses_its_template(spark):
-    sources = [page(LAYOUTS["flat" if n < 12 else "table"], n) for n in range(2000)]
-    found = texts(extract_main_text(host(spark, sources)))
-    assert found == ["\n".join(article(n)) for n in range(2000)]
-
-
-@pytest.mark.parametrize("lots", [{"pages_per_lot": 2}, {"bytes_per_lot": 500}])
-def test_the_size_of_lots_does_not_change_the_articles(spark, lots):
-    layouts = list(LAYOUTS.values())
-    sources = [page(layouts[n // 12], n) for n in range(12 * len(layouts))]
-    story = page("<blockquote><h1>{title}</h1>{body}", 99)
-    sources += [*(f"{story}<p>update {n}" for n in range(5)), *sources[:20], ""]
-    assert texts(extract_main_text(host(spark, sources), **lots)) == extract(sources)
-
-
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     def plain_text(source):
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1].replace("<b>", "")
