@@ -2,7 +2,11 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least k-gram hash of every window. Two
 texts that share a window keep the same k-gram of it, so joining the kept hashes finds every shared
-window. Each hit is then extended word by word, which makes the result exact.
+window. Each hit is then extended to the windows around it, and these are compared word for word,
+which makes the result exact.
+
+Many items may share a passage, such as their instructions. So documents meet only the distinct
+seeds and windows of the benchmark, and item ids are listed once per distinct combination of them.
 """
 
 from __future__ import annotations
@@ -11,14 +15,14 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.llm.columns import row_key, utf8
 from redtag.llm.hashing import rolling_hashes, word_hashes
 from redtag.llm.tasks import per_value, share
 from redtag.operators.joins import lookup
-from redtag.session import prepare
+from redtag.session import in_parallel, prepare
 from redtag.sources.scratch import materialize
 
 _MAX_FILTER_BITS = 1 << 28
@@ -28,21 +32,27 @@ _FILTER_BITS_PER_SEED = 1024
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 _SEEDS = (
-    "struct<n_words: long, seeds: array<struct<guarantee: int, hash: long, position: long, "
-    "before: array<binary>, onward: array<binary>>>>"
+    "struct<n_words: long, seeds: array<struct<guarantee: int, gram_length: int, hash: long, "
+    "position: long, before: array<binary>, onward: array<binary>>>>"
 )
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    words_per_hit: int = 20,
+    name_items: bool = True,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. An
     item shorter than ``window`` is one window. Returns one row per input row: ``doc_id``,
-    ``row_key``, ``n_words``, ``n_hit``, ``spans`` (maximal word intervals, end exclusive),
-    ``item_ids`` (as sorted strings) and ``contaminated``: whether at least one word in
-    ``words_per_hit`` is hit. Other input columns are ignored.
+    ``row_key``, ``n_words``, ``n_hit``, ``spans`` (maximal word intervals, end exclusive) and
+    ``contaminated``: whether at least one word in ``words_per_hit`` is hit. With ``name_items``
+    there follow ``item_ids`` (as sorted strings), ``n_items`` and ``items_sha256``, the digest of
+    the comma-joined ids. The last two are cheap however long the list is. Other input columns are
+    ignored.
 
     Null and empty texts have no words, on either side; long ones are read whole. Repeated documents
     get the same result, and repeated items count once. A null document id changes nothing; an item
@@ -54,70 +64,96 @@ def find_contamination(
     item_id = F.col("item_id").cast("string").alias("item_id")
     items = benchmark.select(item_id, item_seeds.alias("s"))
     items = items.selectExpr(
-        "item_id", f"least(s.n_words, {window}) AS needed", "inline_outer(s.seeds)"
+        "item_id", f"int(least(s.n_words, {window})) AS needed", "inline_outer(s.seeds)"
     )
-    items = materialize(items.where("hash IS NOT NULL").drop("position").distinct(), "item-seeds")
+    items = materialize(items.where("hash IS NOT NULL"), "item-seeds")
+    owners = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    windows = _windows_around(items).groupBy("words").agg(owners)
+    windows = windows.withColumn("owners", _digest("item_ids"))
 
     doc_seeds = per_value(partial(_doc_seeds, window, share(spark, _sieve(items))), _SEEDS, utf8())
     seeded = docs.select(row_key().alias("row_key"), doc_seeds.alias("s")).select("row_key", "s.*")
-    seeded = materialize(seeded, "document-seeds")
-
-    hits = _extend_hits(seeded.select("row_key", F.inline("seeds")), items)
-    return (
-        lookup(seeded, _merge_hits(hits), ["row_key"])
-        .selectExpr(
-            "row_key.doc_id AS doc_id",
-            "row_key",
-            "n_words",
-            "coalesce(n_hit, 0) AS n_hit",
-            "coalesce(spans, array()) AS spans",
-            "coalesce(item_ids, array()) AS item_ids",
-        )
-        .withColumn("contaminated", F.expr(f"n_hit > 0 AND {words_per_hit} * n_hit >= n_words"))
+    seeded, windows = in_parallel(
+        spark,
+        partial(materialize, seeded, "document-seeds"),
+        partial(materialize, windows, "item-windows"),
     )
 
+    fingerprints = items.select("guarantee", "hash", "needed").distinct()
+    seeds = seeded.select("row_key", F.inline("seeds"))
+    extended = _windows_around(lookup(seeds, fingerprints, ["guarantee", "hash"], "inner"))
+    found = _merge_hits(extended.join(windows.select("words", "owners"), "words"))
+    if name_items:
+        found = _with_items(materialize(found, "hit-documents"), windows)
+    named = [
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(n_items, 0) AS n_items",
+        "coalesce(items_sha256, sha2('', 256)) AS items_sha256",
+    ]
+    return lookup(seeded, found, ["row_key"]).selectExpr(
+        "row_key.doc_id AS doc_id",
+        "row_key",
+        "n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(spans, array()) AS spans",
+        f"({words_per_hit} * n_hit >= n_words) IS TRUE AS contaminated",
+        *(named if name_items else ()),
+    )
 
-def _extend_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """The shared runs of words around equal seeds, if they are as long as the item's window."""
-
-    def agreeing(side: str) -> str:
-        same = f"zip_with({side}, item_{side}, (ours, theirs) -> coalesce(ours = theirs, false))"
-        return f"(array_position(array_append({same}, false), false) - 1)"
 
-    items = item_seeds.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+def _windows_around(seeds: DataFrame) -> DataFrame:
+    """Each seed once per run of ``needed`` ``words`` that holds its whole k-gram."""
+    words = "concat(reverse(slice(before, 1, back)), slice(onward, 1, needed - back))"
     return (
-        lookup(doc_seeds, items, ["guarantee", "hash"], "inner")
-        .selectExpr(
-            "row_key",
-            "item_id",
-            "needed",
-            f"position - {agreeing('before')} AS start",
-            f"position + {agreeing('onward')} AS end",
-        )
-        .where("end - start >= needed")
+        seeds.withColumn("back", F.expr("explode(sequence(0, size(before)))"))
+        .where("needed - back BETWEEN gram_length AND size(onward)")
+        .selectExpr("*", f"{words} AS words", "position - back AS start")
+        .withColumn("end", F.col("start") + F.col("needed"))
     )
 
 
 def _merge_hits(hits: DataFrame) -> DataFrame:
-    """Per document, its hits merged into maximal ``spans``, their length and their items."""
-    runs = hits.groupBy("row_key", "start", "end").agg(F.collect_set("item_id").alias("item_ids"))
+    """Per document, its hits merged into maximal ``spans``, their length and their ``owners``."""
+    runs = hits.select("row_key", "start", "end", "owners").distinct()
     in_order = Window.partitionBy("row_key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
     return (
         runs.withColumn("after_gap", F.col("start") > reach)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("row_key", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), items)
+        .agg(*map(F.expr, ("min(start) start", "max(end) end", "collect_set(owners) owners")))
         .groupBy("row_key")
         .agg(
             F.expr("sum(end - start)").alias("n_hit"),
             F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            items,
+            _union_of("owners"),
         )
     )
 
 
+def _with_items(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add the items of each document's owners, worked out once for all that have the same."""
+    found = found.withColumn("combination", _digest("owners"))
+    items = (
+        found.select("combination", F.explode("owners").alias("owners"))
+        .distinct()
+        .transform(lookup, windows.select("owners", "item_ids").distinct(), ["owners"], "inner")
+        .groupBy("combination")
+        .agg(_union_of("item_ids"))
+        .withColumn("n_items", F.size("item_ids").cast("long"))
+        .withColumn("items_sha256", F.sha2(F.array_join("item_ids", ","), 256))
+    )
+    return lookup(found, items, ["combination"], "inner")
+
+
+def _union_of(arrays: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays)))).alias(arrays)
+
+
+def _digest(array: str) -> Column:
+    return F.md5(F.to_json(array))
+
+
 def _sieve(item_seeds: DataFrame) -> tuple[list[int], np.ndarray]:
     """The guarantees in use, and a bit set of bounded size with a bit for every item seed.
 
@@ -158,10 +194,10 @@ def _seeds(
     words: list[bytes], guarantee: int, positions: np.ndarray, hashes: np.ndarray, window: int
 ) -> list[tuple]:
     """Winnowed k-grams, with the words on either side that a window around them can reach."""
-    longest = min(window, 2 * guarantee - 1)
-    lead = longest - _gram_length(guarantee)
+    longest, k = min(window, 2 * guarantee - 1), _gram_length(guarantee)
+    lead = longest - k
     return [
-        (guarantee, value, at, words[max(at - lead, 0) : at][::-1], words[at : at + longest])
+        (guarantee, k, value, at, words[max(at - lead, 0) : at][::-1], words[at : at + longest])
         for at, value in zip(positions.tolist(), hashes.tolist())
     ]
 

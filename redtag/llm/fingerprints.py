@@ -1,12 +1,13 @@
 """Homomorphic fingerprints of texts as multisets of paragraphs.
 
-Every paragraph hashes to a wide vector, and a fingerprint is the sum of those vectors modulo 2**16
+Every paragraph hashes to a wide vector, and a fingerprint is the sum of those vectors modulo 2**32
 (Bellare and Micciancio, "A New Paradigm for Collision-free Hashing", 1997). So the order of
 paragraphs doesn't matter, and one can be inserted or deleted without reading the others.
 
 The first lanes of a paragraph's vector are a digest of all of it, and decide equality. In the other
 lanes, each run of 16 bytes in the paragraph adds a hashed sign to a hashed lane. There, the inner
-product of two fingerprints estimates how much text they share, even within edited paragraphs.
+product of two fingerprints estimates how much text they share, even within edited paragraphs. No
+text that fits a row has enough runs to make such a lane wrap around.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from redtag.llm.columns import utf8
 from redtag.llm.hashing import BASE, OTHER_BASE
+from redtag.llm.successors import with_successors
 from redtag.llm.tasks import limit_batches, per_value
 
-_LANE = np.dtype("<i2")
+_LANE = np.dtype("<i4")
 _RUN_BYTES = 16
 _PARAGRAPHS_AT_ONCE, _RUNS_AT_ONCE = 4096, 1 << 14
 
@@ -37,7 +40,7 @@ class MultisetHash:
     Likeness is off by about the inverse root of ``sketch_lanes``.
     """
 
-    check_lanes: int = 64
+    check_lanes: int = 32
     sketch_lanes: int = 192
 
     def of(self, text: Column | str = "text") -> Column:
@@ -59,6 +62,15 @@ class MultisetHash:
         """From 0 to 1, about the share of text in common; 1 only for equal fingerprints."""
         return per_value(self._cosine, "double", first, second)
 
+    def of_revision(self, text: Column | str, earlier: Column) -> Column:
+        """A struct of a text's ``fingerprint``, and of its ``likeness`` to an earlier one."""
+
+        def compare(data: bytes, stored: bytes | None) -> tuple[bytes, float]:
+            own = self._vector(data).tobytes()
+            return own, self._cosine(own, stored)
+
+        return per_value(compare, "fingerprint binary, likeness double", utf8(text), earlier)
+
     def _lanes(self, stored: bytes | None) -> np.ndarray:
         if stored is None:
             return np.zeros(self.check_lanes + self.sketch_lanes, _LANE)
@@ -112,3 +124,14 @@ def fingerprint_documents(docs: DataFrame, scheme: MultisetHash = MultisetHash()
     """
     limit_batches(docs.sparkSession)
     return docs.select("doc_id", scheme.of("text").alias("fingerprint"))
+
+
+def compare_with_next(docs: DataFrame, scheme: MultisetHash = MultisetHash()) -> DataFrame:
+    """``doc_id``, ``text`` and ``fingerprint``, with the ``next_text`` and its likeness near_next.
+
+    `with_successors` says which document is the next, and what becomes of odd rows.
+    """
+    limit_batches(docs.sparkSession)
+    near = scheme.likeness(F.col("fingerprint"), F.col("next.fingerprint"))
+    paired = with_successors(docs, {"fingerprint": scheme.of("text")})
+    return paired.withColumns({"next_text": F.col("next.text"), "near_next": near}).drop("next")

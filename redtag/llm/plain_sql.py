@@ -124,3 +124,23 @@ FROM positives p JOIN scores n USING (anchor_id)
 WHERE NOT n.same_label AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
 QUALIFY rank <= 3
 """
+
+FORMATTED_CONVERSATIONS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained,
+           sum(length('<|im_start|>' || role || text || '<|im_end|>') + 2
+               + len(regexp_extract_all(text, '<\\*\|'))) AS formatted_chars,
+           string_agg(if(role IN ('system', 'user', 'assistant', 'tool'), role[1], '?'), ''
+                      ORDER BY turn, role, text) AS initials
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars,
+       sha256(trained) AS loss_sha256, formatted_chars::BIGINT AS formatted_chars,
+       regexp_full_match(initials, 's?(u(a(u|t+))*a?)?') AS valid,
+       regexp_full_match(initials, 's?u(a(u|t+))*a') AS complete
+FROM joined
+"""

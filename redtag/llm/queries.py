@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redtag.llm.chat import ChatTemplate, format_conversations, parse_turns, whole_conversations
 from redtag.llm.collocations import mine_collocations
 from redtag.llm.columns import in_fold
 from redtag.llm.decontamination import find_contamination
@@ -95,13 +96,38 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        "bigint(size(item_ids)) AS n_items",
-        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
-        "contaminated",
+    found = find_contamination(docs, benchmark)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The `chat_digests` of all conversations."""
+    return chat_digests(read_table(spark, folder, "conversations"))
+
+
+def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that can be read back.
+
+    ``valid`` and ``complete`` are the state machine's verdict on the order of the turns.
+    """
+    under_mask = F.filter("segments", lambda segment: segment["loss"])
+    trained = F.transform(under_mask, lambda segment: template.unescape(segment["text"]))
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return (
+        whole_conversations(format_conversations(turns, template))
+        .withColumn("formatted", F.array_join("segments.text", ""))
+        .withColumn("trained", F.array_join(trained, ""))
+        .withColumn("turns", parse_turns(F.col("formatted"), template))
+        .selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            f"sha2({said}, 256) AS turns_sha256",
+            "bigint(length(trained)) AS loss_chars",
+            "sha2(trained, 256) AS loss_sha256",
+            "bigint(length(formatted)) AS formatted_chars",
+            "valid",
+            "complete",
+        )
     )
 
 

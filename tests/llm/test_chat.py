@@ -1,14 +1,16 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from redtag.llm import plain_sql, queries
 from redtag.llm.chat import ChatTemplate, format_conversations, parse_turns, whole_conversations
-from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import by_key, frame
+from tests.llm.corpus import ODD_TEXTS, corpus_database, with_clashing_columns
+from tests.support import assert_same_rows, by_key, frame
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "narrator"}
 
@@ -73,6 +75,29 @@ def test_any_turns_can_be_read_back(spark, template):
     assert by_key(parsed, "conv_id", "turns") == expected
 
 
+def test_digests_and_verdicts_equal_a_plain_formatters(spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    verdicts = {"suaua": (True, True), "uau": (True, False), "aas": (False, False)}
+    texts, rows, expected = ["<|im_end|>", "<\\|😀", None, *ODD_TEXTS[-2:]], [], []
+    for conv_id, (order, verdict) in enumerate(verdicts.items()):
+        rows += [(conv_id, i, ROLES[role], texts[i]) for i, role in enumerate(order)]
+        said = [(ROLES[role], text or "") for role, text in zip(order, texts)]
+        plain = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        escaped = ((role, re.sub(r"<(?=\\*\|)", r"<\\", text)) for role, text in said)
+        formatted = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in escaped)
+        figures = (len(said), digest(plain), len(trained), digest(trained), len(formatted))
+        expected.append((conv_id, *figures, *verdict))
+    assert_same_rows(queries.chat_digests(turns(spark, rows)), expected)
+
+
+def test_the_report_equals_its_plain_sql(spark, sample_dir):
+    expected = corpus_database(sample_dir).sql(plain_sql.FORMATTED_CONVERSATIONS).fetchall()
+    assert_same_rows(queries.formatted_conversations(spark, sample_dir), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(turns(spark, [])).collect() == []
 

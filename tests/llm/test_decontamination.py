@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -6,12 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from redtag.llm import plain_sql, queries
+from redtag.llm import decontamination, plain_sql, queries
 from redtag.llm.decontamination import find_contamination, winnow
 from tests.llm.corpus import ODD_TEXTS, corpus_database, documents, lower, prose
 from tests.support import assert_same_rows, by_key, frame
 
 ITEMS = "item_id long, text string"
+COMPARED = ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"]
 
 symbols = st.lists(st.integers(0, 3), max_size=20)
 
@@ -54,7 +56,7 @@ def test_hits_equal_brute_force(spark):
         texts.append(f"{prose(len(texts), chance.randint(0, 300))} {', '.join(excerpt)}")
     rows = [*enumerate(texts), (20, texts[20]), (20, texts[19]), (None, texts[20])]
     found = find_contamination(documents(spark, rows), frame(spark, ITEMS, *items))
-    assert_same_rows(found.drop("row_key", "spans"), list(brute_force(rows, items)))
+    assert_same_rows(found.select(COMPARED), list(brute_force(rows, items)))
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):
@@ -67,10 +69,28 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     }
 
 
+def test_a_passage_that_all_share_gives_hits_in_proportion_to_the_documents(spark, monkeypatch):
+    merge, hit_counts = decontamination._merge_hits, []
+
+    def count_and_merge(hits):
+        hit_counts.append(hits.count())
+        return merge(hits)
+
+    monkeypatch.setattr(decontamination, "_merge_hits", count_and_merge)
+    docs, items = (
+        [(n, f"{side}{n} {prose(1, 40)} {side}{n}") for n in range(5000)] for side in "di"
+    )
+    found = find_contamination(documents(spark, docs), frame(spark, ITEMS, *items))
+    digest = hashlib.sha256(",".join(sorted(map(str, range(5000)))).encode()).hexdigest()
+    assert_same_rows(found.select("n_hit", "n_items", "items_sha256"), [(40, 5000, digest)] * 5000)
+    # The passage has 28 windows, of at most five seeds each.
+    assert hit_counts[0] <= 5000 * 28 * 5
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a")]), ([(1, "a")], [])])
 def test_either_table_may_be_empty(spark, rows, items):
     found = find_contamination(documents(spark, rows), frame(spark, ITEMS, *items))
-    assert_same_rows(found.drop("row_key", "spans"), list(brute_force(rows, items)))
+    assert_same_rows(found.select(COMPARED), list(brute_force(rows, items)))
 
 
 def test_the_report_equals_plain_sql(spark, sample_dir):

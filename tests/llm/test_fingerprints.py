@@ -1,11 +1,13 @@
 import hashlib
 import struct
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from redtag.llm.fingerprints import MultisetHash, fingerprint_documents
+from redtag.llm.fingerprints import MultisetHash, compare_with_next, fingerprint_documents
 from redtag.llm.hashing import BASE, OTHER_BASE
+from redtag.llm.successors import with_successors
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, by_key, frame
 
@@ -17,18 +19,18 @@ def paragraphs(seeds):
 
 
 def plain_fingerprint(text):
-    lanes = [0] * 256
+    lanes = [0] * 224
     for paragraph in filter(None, (text or "").encode().splitlines()):
         digest, padded = hashlib.shake_128(paragraph).digest(128), paragraph.ljust(16, b"\n")
-        vector = [*struct.unpack("<64H", digest), *[0] * 192]
+        vector = [*struct.unpack("<32I", digest), *[0] * 192]
         for start in range(len(padded) - 15):
             first, second = struct.unpack_from("<QQ", padded, start)
             mixed = first * BASE % 2**64
             hashed = ((mixed ^ mixed >> 32) + second) * OTHER_BASE % 2**64 >> 32
             lane, positive = divmod(hashed * 384 >> 32, 2)
-            vector[64 + lane] += 1 if positive else -1
-        lanes = [(lane + value) % 2**16 for lane, value in zip(lanes, vector)]
-    return b"".join(lane.to_bytes(2, "little") for lane in lanes)
+            vector[32 + lane] += 1 if positive else -1
+        lanes = [(lane + value) % 2**32 for lane, value in zip(lanes, vector)]
+    return b"".join(lane.to_bytes(4, "little") for lane in lanes)
 
 
 def test_a_fingerprint_is_the_sum_of_its_paragraphs_vectors(spark):
@@ -72,3 +74,30 @@ def test_likeness_follows_the_share_kept_of_a_single_paragraph(spark, words):
     found = pairs.withColumn("likeness", SCHEME.likeness(SCHEME.of("a"), SCHEME.of("b")))
     for share, value in by_key(found, "share", "likeness").items():
         assert value == pytest.approx(share, abs=0.15) and value < 1
+
+
+def test_likeness_holds_however_often_a_line_is_repeated(spark):
+    line, other = "the same line, over and over again\n", paragraphs(range(3000))
+    rows = [(n, other, 1) if n % 2 else (n, line, n) for n in (40_000, 40_001, 70_000, 70_001)]
+    rows += [(10**6, line, 10**6), (10**6 + 1, other, 1)]
+    docs = frame(spark, "doc_id long, line string, n int", *rows).repartition(3)
+    compared = compare_with_next(docs.selectExpr("doc_id", "repeat(line, n) AS text"))
+    edited = F.expr("left(text, int(length(text) * 0.75)) || next_text")
+    near_edited = SCHEME.of_revision(edited, F.col("fingerprint"))["likeness"]
+    found = compared.select("doc_id", near_edited, "near_next").collect()
+    assert all(near > 0.9 and far < 0.3 for doc_id, near, far in found if doc_id % 2 == 0)
+
+
+def test_successors_form_one_cycle_whatever_the_ids(spark):
+    rows = [*((n - 300, f"own {n}") for n in range(600)), *enumerate(ODD_TEXTS[2:], 2**62)]
+    rows += [*((None, f"no id {n}") for n in range(400)), (7, "tied"), (500, None)]
+    rows += [rows[0]] * 300
+    found = with_successors(documents(spark, rows), {"task": F.spark_partition_id()}).collect()
+    assert_same_rows([row[:2] for row in found], [(doc_id, text or "") for doc_id, text in rows])
+
+    following = {(row.text, row.next.text) for row in found}
+    place = {row.text: (row.doc_id is not None, row.doc_id) for row in found}
+    assert len(following) == len({after for _, after in following}) == len(place)
+    assert sum(place[text] != place[after] < place[text] for text, after in following) == 1
+    assert max(Counter(row.task for row in found if row.doc_id is None).values()) < 200
+    assert compare_with_next(documents(spark, [])).collect() == []
