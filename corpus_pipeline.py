@@ -64,7 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay. Each row is judged by its own text, whatever its id.
     """
     key = unused_name(docs, "row_key")
-    verdicts = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    verdicts = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), name_items=False)
     spoilt = verdicts.where("contaminated").select(F.col("row_key").alias(key)).distinct()
     spoilt = broadcast_if_small(materialize(spoilt, "contaminated"))
     return docs.join(spoilt, row_key() == F.col(key), "left_anti")
