@@ -16,7 +16,7 @@ from redtag.config import PlannerConfig, read_config
 from redtag.errors import PlannerError
 from redtag.operators.locations import store_groups
 from redtag.operators.rules import chain_id_by_name
-from redtag.plans import audit, export, ingest, planning, upkeep, weekly
+from redtag.plans import audit, export, ingest, planning, preview, upkeep, weekly
 from redtag.plans.run import Run
 from redtag.queries.catalog import all_queries
 from redtag.session import build_session
@@ -85,9 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     job("create-slices", planning.create_slices, at_once=("--at-once", {"type": int, "default": 4}))
     job("move", upkeep.move_plans)
     job("refresh-periods", upkeep.refresh_periods, business_date=("--business-date", day))
+    job("log-changes", upkeep.log_member_changes)
+    job("preview", _preview, proposal=("--proposal", {"required": True, "metavar": "PARQUET"}))
     job("audit-parameters", audit.audit_missing_parameters)
     job("audit-overrides", audit.audit_missing_overrides)
     job("export", export.export_feed, feed=("--feed", {"required": True}), counted_at=counted_at)
+    destination = ("--to", {"required": True, "metavar": "URI"})
+    job("deliver", export.deliver_feeds, destination=destination, counted_at=counted_at)
     job("reconcile", export.reconcile_member_feed)
     job(
         "mark-sent",
@@ -159,6 +163,13 @@ def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
     weekly.rehearse_recovery(spark, *_folders(args), args.run_date, **_installation(spark, args))
 
 
+def _preview(run: Run, proposal: str) -> None:
+    """Write the table rule_change_preview: what a proposed plan_setup would change this week."""
+    effects = preview.preview_rule_change(run, run.spark.read.parquet(proposal))
+    with run.outputs.publish_slice(run.step("preview_rule_change")) as draft:
+        draft.put("rule_change_preview", effects, "all")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table in the output folder current as input files arrive."""
     arrivals = read_arrivals(spark, _STREAM_SOURCES[args.table], args.arrivals)

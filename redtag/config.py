@@ -58,6 +58,10 @@ class PlannerConfig:
         erase_after_days: Days after its end at which an archived plan is erased.
         lines_per_file: The most data lines in one feed file.
         extra_feeds: Feeds that the weekly cycle exports besides those of plans and members.
+        member_buckets: Hash buckets of the product in which sent members are stored. A job
+            rewrites only those in which it changes a row. The number may change between runs.
+        log_member_changes: Whether upkeep, moves and period changes leave the member table as it
+            is, and write their changes to a log that readers apply.
         split: The plan size limits.
     """
 
@@ -69,13 +73,16 @@ class PlannerConfig:
     erase_after_days: int = 45
     lines_per_file: int = 500_000
     extra_feeds: Sequence[str] = ()
+    member_buckets: int = 16
+    log_member_changes: bool = False
     split: SplitLimits = SplitLimits()
 
     def __post_init__(self) -> None:
         if self.prefer_variant not in ("fewest", "most"):
             raise ValueError(f"prefer_variant must be 'fewest' or 'most': {self.prefer_variant!r}")
-        if self.lines_per_file < 1:
-            raise ValueError(f"lines_per_file must be positive: {self.lines_per_file}")
+        for name in ("lines_per_file", "member_buckets"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be positive: {getattr(self, name)}")
 
 
 def read_config(path: str) -> PlannerConfig:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.config import SplitLimits
@@ -24,7 +24,8 @@ from redtag.keys import (
     SLICE,
 )
 from redtag.operators.calendar import with_periods
-from redtag.operators.joins import found_in, lookup
+from redtag.operators.joins import lookup
+from redtag.operators.layout import ProductLayout
 from redtag.operators.numbering import number_rows
 from redtag.operators.rules import best_ranked, match_rules
 from redtag.sources.schemas import HEADER_COLUMNS, POLICY_COLUMNS
@@ -68,6 +69,21 @@ def plan_names(
     )
 
 
+def unsplit_plans(named: DataFrame) -> DataFrame:
+    """What the products under each base_name have in common, with their style_cnt and store_cnt."""
+    name = Window.partitionBy("base_name")
+    return (
+        named.groupBy("base_name", *PLAN_GROUP, *_PLAN_FACTS)
+        .agg(F.count("*").alias("style_cnt"), F.sum("pair_cnt").alias("store_cnt"))
+        .withColumns({size: F.sum(size).over(name) for size in ("style_cnt", "store_cnt")})
+    )
+
+
+def fits(limits: SplitLimits) -> Column:
+    """Whether a plan's style_cnt and store_cnt let it stay whole."""
+    return F.expr(f"style_cnt < {limits.product_limit} AND store_cnt < {limits.member_limit}")
+
+
 def number_plan_products(named: DataFrame) -> DataFrame:
     """Add each product's row_no in its plan, and the plan's size.
 
@@ -88,9 +104,8 @@ def split_name(limits: SplitLimits) -> Column:
     A plan within the limits keeps its name, and a larger one gets a two-character suffix per
     bucket. A plan that has too many members but fits one bucket can't be split, and gets null.
     """
-    fits = F.expr(f"style_cnt < {limits.product_limit} AND store_cnt < {limits.member_limit}")
     suffix = F.lpad(bucket(limits).cast("string"), 2, " ")
-    return F.when(fits, F.col("base_name")).when(
+    return F.when(fits(limits), F.col("base_name")).when(
         F.col("style_cnt") > limits.bucket_size, F.concat("base_name", F.lit("_"), suffix)
     )
 
@@ -101,16 +116,16 @@ def split_oversize_plans(numbered: DataFrame, limits: SplitLimits) -> DataFrame:
 
 
 def expand_to_stores(
-    plan_products: DataFrame, eligible: DataFrame, store_groups: DataFrame
+    plan_products: DataFrame, eligible: DataFrame, store_groups: DataFrame, layout: ProductLayout
 ) -> DataFrame:
     """One row per planned product and eligible pair in a store of its cluster group."""
-    return lookup(eligible.join(store_groups, "store"), plan_products, PRODUCT_IN_GROUP, "inner")
+    return layout.join_in_groups(eligible, plan_products, store_groups)
 
 
 def plan_facts(plan_products: DataFrame) -> DataFrame:
-    """What the products of each plan have in common; nearly always one row per name."""
+    """Of rows that have a plan, the columns that a plan's products nearly always share."""
     named = plan_products.where("mdo_plan_nm IS NOT NULL")
-    return named.selectExpr(*PLAN, *PLAN_GROUP, *_PLAN_FACTS).distinct()
+    return named.selectExpr(*PLAN, *PLAN_GROUP, *_PLAN_FACTS)
 
 
 def best_override(plans: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -171,7 +186,7 @@ def new_headers(
 def products_with_override(plan_products: DataFrame, policies: DataFrame) -> DataFrame:
     """The products of the plans that have a policy, once per plan name as cut for the header."""
     return (
-        found_in(plan_products, policies, PLAN)
+        plan_products.join(policies, list(PLAN), "left_semi")
         .select(cut_to_fit("mdo_plan_nm").alias("mdo_plan_nm"), *PRODUCT_IN_GROUP)
         .distinct()
     )

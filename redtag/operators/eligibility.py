@@ -1,8 +1,8 @@
 """Which products, in which stores, may enter a plan this week.
 
-The snapshot is by far the largest input, so its rows are shuffled only twice. `summarize_pairs`
-reduces them to one row per pair. These are dealt out by product, and in that one partitioning they
-get their store's prices, their product's terms and their kill price.
+The snapshot is by far the largest input, so its rows are shuffled only once, into a
+`ProductLayout`. There they are reduced to pairs, which get their store's prices, their product's
+terms and their kill price. Receipt dates, late joins and new members reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redtag.functions.conditions import ADD, IS_OPEN, ON_SALE, WAITING
+from redtag.functions.conditions import ADD, IS_OPEN, ON_SALE, WAITING, all_present
 from redtag.keys import (
     GEO_PROD,
     PAIR,
@@ -22,7 +22,8 @@ from redtag.keys import (
     PRODUCT_IN_GROUP,
     PRODUCT_IN_STORE,
 )
-from redtag.operators.joins import broadcast_if_small, found_in, lookup
+from redtag.operators.joins import broadcast_if_small, lookup
+from redtag.operators.layout import SHARD, ProductLayout, placement
 from redtag.operators.rules import best_ranked, match_rules
 
 _IS_NEW = "(introduced AND NOT is_member AND NOT is_held)"
@@ -45,8 +46,8 @@ def plannable_styles(items: DataFrame) -> DataFrame:
 
 
 def plannable_rows(snapshot: DataFrame, stores: DataFrame) -> DataFrame:
-    """The snapshot rows of any status that have a colour and one of the stores."""
-    return snapshot.where("colour IS NOT NULL").join(stores, "store", "left_semi")
+    """The snapshot rows of any status that have a product and one of the stores."""
+    return snapshot.where(all_present(PRODUCT)).join(stores, "store", "left_semi")
 
 
 def plannable_pairs(pairs: DataFrame, styles: DataFrame) -> DataFrame:
@@ -55,7 +56,11 @@ def plannable_pairs(pairs: DataFrame, styles: DataFrame) -> DataFrame:
 
 
 def summarize_pairs(
-    snapshot: DataFrame, members: DataFrame, holds: DataFrame, run_date: date
+    snapshot: DataFrame,
+    members: DataFrame,
+    holds: DataFrame,
+    run_date: date,
+    layout: ProductLayout = ProductLayout(),
 ) -> DataFrame:
     """One row per pair of the snapshot, with its prices, receipt days and four flags.
 
@@ -74,18 +79,18 @@ def summarize_pairs(
     )
     planned = members.selectExpr(*PAIR, "true AS is_member")
     held = holds.where(F.col("end_dt") >= run_date).selectExpr(*PAIR, "true AS is_held")
-    return (
-        stock.unionByName(planned, allowMissingColumns=True)
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.expr("bool_or(on_sale) AS on_sale"),
-            F.expr("bool_or(introduced) AS introduced"),
-            F.expr("count(is_member) > 0 AS is_member"),
-            F.expr("count(is_held) > 0 AS is_held"),
-            *(extreme.alias(name) for name, extreme in _price_and_receipt_extremes().items()),
-        )
-        .where("on_sale IS NOT NULL")
+    facts = stock.unionByName(planned, allowMissingColumns=True)
+    facts = facts.unionByName(held, allowMissingColumns=True)
+    return _per_pair(layout.deal(facts, _per_pair)).where("on_sale IS NOT NULL")
+
+
+def _per_pair(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(*PAIR, *placement(facts)).agg(
+        F.expr("bool_or(on_sale) AS on_sale"),
+        F.expr("bool_or(introduced) AS introduced"),
+        F.expr("bool_or(is_member) IS TRUE AS is_member"),
+        F.expr("bool_or(is_held) IS TRUE AS is_held"),
+        *(extreme.alias(name) for name, extreme in _price_and_receipt_extremes().items()),
     )
 
 
@@ -106,17 +111,16 @@ def new_geo_prods(pairs: DataFrame) -> DataFrame:
 def store_price_rollup(pairs: DataFrame) -> DataFrame:
     """The new pairs, with the prices and receipt days of all pairs of their product and store.
 
-    pair_cnt counts the new pairs there, and leads_store is true for one of them. The result is
-    partitioned by product, whose pairs the number of stores bounds.
+    pair_cnt counts the new pairs there, and leads_store is true for one of them.
     """
-    in_store = Window.partitionBy(*PRODUCT_IN_STORE).orderBy(F.desc("is_new"))
+    in_store = Window.partitionBy(*PRODUCT, *placement(pairs), "store").orderBy(F.desc("is_new"))
     whole_store = in_store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {"pair_cnt": F.count_if("is_new"), **_price_and_receipt_extremes()}
     return (
         pairs.withColumn("is_new", F.expr(_IS_NEW))
-        .repartition(*PRODUCT)
         .select(
             *PAIR,
+            *placement(pairs),
             "is_new",
             (F.row_number().over(in_store) == 1).alias("leads_store"),
             *(total.over(whole_store).alias(name) for name, total in totals.items()),
@@ -140,7 +144,8 @@ def product_terms(snapshot: DataFrame, styles: DataFrame, discounts: DataFrame)
 def final_discounts(products: DataFrame, classes: DataFrame, overrides: DataFrame) -> DataFrame:
     """One row per product, with the extremes of its best override rules' final discounts.
 
-    Only rules that name the product's chain, group and department count here.
+    Only rules that name the product's chain, group and department count here. A product without
+    any gets nulls.
     """
     dept_groups = broadcast_if_small(classes.select("dept", "group_no").distinct())
     exact, wildcard = ("chain_id", "group_no", "dept"), ("class", "season_code", *PLAN_GROUP)
@@ -151,10 +156,10 @@ def final_discounts(products: DataFrame, classes: DataFrame, overrides: DataFram
         "if(final_disc_value_type = 1, final_disc_value, NULL) AS percent_off",
         "if(final_disc_value_type = 1, NULL, final_disc_value) AS fixed_price",
     )
-    matches = match_rules(products.join(dept_groups, "dept"), rules, wildcard, exact)
+    grouped = products.join(dept_groups, "dept", "left")
     return (
-        best_ranked(matches, PRODUCT)
-        .groupBy(*PRODUCT)
+        best_ranked(match_rules(grouped, rules, wildcard, exact, "left"), PRODUCT)
+        .groupBy(*PRODUCT, *placement(products))
         .agg(
             F.expr("min(percent_off) AS least_percent_off"),
             F.expr("max(percent_off) AS most_percent_off"),
@@ -163,10 +168,12 @@ def final_discounts(products: DataFrame, classes: DataFrame, overrides: DataFram
     )
 
 
-def with_kill_price(stock: DataFrame, discounts: DataFrame) -> DataFrame:
+def with_kill_price(
+    stock: DataFrame, discounts: DataFrame, layout: ProductLayout = ProductLayout()
+) -> DataFrame:
     """Add the kill_price, the highest that the product's rules give, and at_kill_price.
 
-    The comparison is in exact decimals. A product has one row per store, so no key is hot.
+    The comparison is in exact decimals.
     """
     kill_price = F.expr(
         """greatest((1 - least_percent_off * 0.01) * original_retail,
@@ -174,23 +181,24 @@ def with_kill_price(stock: DataFrame, discounts: DataFrame) -> DataFrame:
                     fixed_price)"""
     )
     return (
-        stock.join(discounts, list(PRODUCT), "left")
+        layout.join(stock, discounts, "left")
         .withColumn("kill_price", kill_price)
         .withColumn("at_kill_price", F.expr("(unit_retail <= kill_price) IS TRUE"))
+        .withColumn("kill_price", F.col("kill_price").cast("double"))
         .drop("least_percent_off", "most_percent_off", "fixed_price")
     )
 
 
 def kill_price_items(priced_stock: DataFrame) -> DataFrame:
     """The stock that already sells at or below its kill price, and so needs no plan."""
-    return priced_stock.where("at_kill_price").selectExpr(
-        *PRODUCT_IN_STORE, "unit_retail", "original_retail", "double(kill_price) AS kill_price"
+    return priced_stock.where("at_kill_price").select(
+        *PRODUCT_IN_STORE, "unit_retail", "original_retail", "kill_price"
     )
 
 
 def drop_kill_price(priced_pairs: DataFrame) -> DataFrame:
     """The pairs whose product isn't at its kill price in their store."""
-    return priced_pairs.where("NOT at_kill_price").select(*PAIR)
+    return priced_pairs.where("NOT at_kill_price").select(*PAIR, *placement(priced_pairs))
 
 
 def receipt_dates(
@@ -204,31 +212,43 @@ def receipt_dates(
     planned tells whether the product already has members in the group.
     """
     opening = broadcast_if_small(new_stores.selectExpr("store", "true AS opening"))
+    sliced = [name for name in placement(priced_stock) if name != SHARD]
     stock = (
         priced_stock.where("NOT at_kill_price")
         .join(store_groups, "store")
         .join(opening, "store", "left")
         .selectExpr(
             *PRODUCT_IN_GROUP,
+            *sliced,
             "pair_cnt",
             "opening IS NULL AS established",
             "if(opening, NULL, first_received) AS first_received",
             "if(opening, NULL, last_received) AS last_received",
         )
     )
-    planned = members.selectExpr(*PRODUCT_IN_GROUP, "true AS planned")
+    planned = (
+        members.join(store_groups, "cluster_group_id", "left_semi")
+        .groupBy(*PRODUCT)
+        .agg(F.collect_set("cluster_group_id").alias("planned_groups"))
+    )
     return (
-        stock.unionByName(planned, allowMissingColumns=True)
-        .groupBy(*PRODUCT_IN_GROUP)
+        stock.groupBy(*PRODUCT_IN_GROUP, *sliced)
         .agg(
             F.expr("min(first_received) AS first_received"),
             F.expr("max(last_received) AS last_received"),
-            F.expr("count(planned) > 0 AS planned"),
             F.expr("sum(pair_cnt) AS pair_cnt"),
             F.expr("bool_or(established) AS established"),
         )
         .where("established")
-        .drop("established")
+        .join(planned, list(PRODUCT), "left")
+        .selectExpr(
+            *PRODUCT_IN_GROUP,
+            "first_received",
+            "last_received",
+            "array_contains(planned_groups, cluster_group_id) IS TRUE AS planned",
+            "pair_cnt",
+            *sliced,
+        )
     )
 
 
@@ -238,16 +258,17 @@ def late_join_offers(
     members: DataFrame,
     headers: DataFrame,
     store_groups: DataFrame,
+    layout: ProductLayout = ProductLayout(),
 ) -> DataFrame:
     """For each eligible pair, the open plans that have its product in one of its store's groups.
 
     Only a group's greatest plan name can win, so members are reduced to it before they meet the
     pairs.
     """
-    open_members = found_in(members, headers.where(IS_OPEN), PLAN)
+    open_members = members.join(headers.where(IS_OPEN), list(PLAN), "left_semi")
     offers = open_members.groupBy(*PRODUCT_IN_GROUP).agg(F.max("mdo_plan_nm").alias("mdo_plan_nm"))
-    offers = found_in(offers, receipts.where("planned"), PRODUCT)
-    return lookup(eligible.join(store_groups, "store"), offers, PRODUCT_IN_GROUP, "inner")
+    offers = offers.join(receipts.where("planned"), list(PRODUCT), "left_semi")
+    return layout.join_in_groups(eligible, offers, store_groups)
 
 
 def late_members(offers: DataFrame) -> DataFrame:

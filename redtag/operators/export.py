@@ -15,8 +15,8 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from redtag.errors import FeedError
 from redtag.functions.conditions import IS_WAITING
 from redtag.functions.text import joined
-from redtag.operators.numbering import number_all_rows
-from redtag.sources.feeds import FeedFormat
+from redtag.operators.numbering import number_all_rows, number_few_rows
+from redtag.sources.feeds import FeedFormat, write_feed
 
 SEPARATOR = "|"
 
@@ -77,10 +77,11 @@ def _printable(field: StructField) -> Column:
     return column.cast(DecimalType(38, _DECIMAL_PLACES)) if rescale else column
 
 
-def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
+def extract_records(rows: DataFrame, layout: Layout, in_one_task: bool = False) -> DataFrame:
     """The feed's lines, each with its row_no in the layout's order.
 
-    Nothing is quoted, escaped or trimmed. Nulls are empty, and decimals have four places.
+    Nothing is quoted, escaped or trimmed. Nulls are empty, and decimals have four places. Lines
+    that are known to fit one file can be sorted ``in_one_task``.
     """
     fields = {f"field_{index}": sql for index, sql in enumerate(layout.fields)}
     sort_keys, order = {}, []
@@ -93,7 +94,14 @@ def extract_records(rows: DataFrame, layout: Layout) -> DataFrame:
     )
     texts = map(_printable, values.schema[: len(fields)])
     lines = values.select(*sort_keys, joined(SEPARATOR, *texts).alias("line"))
-    return number_all_rows(lines, (*order, "line")).select("row_no", "line")
+    number = number_few_rows if in_one_task else number_all_rows
+    return number(lines, (*order, "line")).select("row_no", "line")
+
+
+def write_by_layout(rows: DataFrame, layout: Layout, feed: FeedFormat, folder: str) -> None:
+    """Write the feed of some rows into a new folder."""
+    count = rows.where(layout.where or "true").count()
+    write_feed(extract_records(rows, layout, count <= feed.lines_per_file), feed, folder, count)
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -8,7 +8,6 @@ reduced to one row per key and joined with `lookup`.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,6 @@ from redtag.sources.files import SMALL_TABLE_BYTES, Files
 from redtag.sources.scratch import materialize
 
 _SMALL_TABLE_FILES = 64
-_SIEVE_CELLS = 1 << 20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -87,30 +85,19 @@ def count_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], count: s
     return lookup(rows, counts, keys).withColumn(count, F.expr(f"coalesce({count}, 0)"))
 
 
-def sieve(rows: DataFrame, *key_tables: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without shuffling them, into those that may occur in a key table and the rest.
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The few rows of a large stored table whose key is a row of the stored table ``wanted``.
 
-    Each table's columns are a key of the rows. Keys set bits in at most a million cells, so the
-    broadcast has a fixed bound. With very many keys, more rows pass as possible; none is missed.
+    Where the keys are too many to broadcast, Spark makes a Bloom filter of them and drops nearly
+    all other rows in the scan, before the shuffle. It does so per join key, hence the single
+    struct, and only for keys that are read through a comparison, hence the one that always holds.
+
+    Null keys match nothing.
     """
-    keys = [table.columns for table in key_tables]
-    hashes = (
-        table.select(F.xxhash64(*(F.col(k).cast(rows.schema[k].dataType) for k in key)).alias("h"))
-        for table, key in zip(key_tables, keys)
-    )
-    cells = (
-        reduce(DataFrame.union, hashes)
-        .groupBy(F.expr(f"pmod(shiftright(h, 6), {_SIEVE_CELLS}) AS _cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(h & 63))) AS _bits"))
-    )
-    rows = rows.withColumn("_possible", F.lit(False))
-    for key in keys:
-        hashed = f"xxhash64({', '.join(key)})"
-        own_cell = F.expr(f"pmod(shiftright({hashed}, 6), {_SIEVE_CELLS}) = _cell")
-        possible = F.expr(f"_possible OR getbit(_bits, int({hashed} & 63)) <=> 1")
-        rows = rows.join(F.broadcast(cells), own_cell, "left").withColumn("_possible", possible)
-        rows = rows.drop("_cell", "_bits")
-    return rows.where("_possible").drop("_possible"), rows.where("NOT _possible").drop("_possible")
+    keys = wanted.columns
+    key = F.struct(*keys)
+    wanted = wanted.where(f"{all_present(keys)} AND hash({keys[0]}) >= {-1 << 31}")
+    return rows.join(wanted.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
 
 
 def fan_out(

@@ -59,8 +59,18 @@ def number_all_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame
     return numbered.drop("_block", "_seq")
 
 
+def number_few_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Like `number_all_rows`, for rows that have been counted and found to fit one task."""
+    ordered = rows.repartition(1).sortWithinPartitions(*_sort_keys(order))
+    return ordered.withColumn("row_no", F.monotonically_increasing_id() + 1)
+
+
+def _sort_keys(order: Sequence[str | Column]) -> list[Column]:
+    return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+
+
 def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    sort_keys = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
+    sort_keys = _sort_keys(order)
     # The partition that a row came from breaks ties, so that a mass of equal rows spreads out too.
     blocks = (
         rows.withColumn("_origin", F.spark_partition_id())

@@ -53,10 +53,11 @@ def plan_fates(
     )
 
 
-def _place_rows(live: DataFrame, archive: DataFrame, fates: DataFrame) -> DataFrame:
-    rows = live.withColumn("was_live", F.lit(True)).unionByName(
-        archive.withColumn("was_live", F.lit(False)), allowMissingColumns=True
-    )
+def _place_rows(live: DataFrame, archive: DataFrame | None, fates: DataFrame) -> DataFrame:
+    rows = live.withColumn("was_live", F.lit(True))
+    if archive is not None:
+        archived = archive.withColumn("was_live", F.lit(False))
+        rows = rows.unionByName(archived, allowMissingColumns=True)
     place = F.expr(f"if(archive OR NOT was_live, if(erase, '{ERASED}', '{ARCHIVED}'), '{LIVE}')")
     return lookup(rows, fates, PLAN).withColumn("place", place).drop("archive", "erase")
 
@@ -66,12 +67,12 @@ def place_headers(headers: DataFrame, header_archive: DataFrame, fates: DataFram
     return _place_rows(headers, header_archive, fates).drop("was_live", "complete")
 
 
-def place_members(members: DataFrame, member_archive: DataFrame, fates: DataFrame) -> DataFrame:
+def place_members(members: DataFrame, archive: DataFrame | None, fates: DataFrame) -> DataFrame:
     """Every live and archived member, with the place where it ends up.
 
     Live members of a complete plan are completed on the way, and marked as just_completed.
     """
-    placed = _place_rows(members, member_archive, fates).withColumn(
+    placed = _place_rows(members, archive, fates).withColumn(
         "just_completed", F.expr(f"(was_live AND complete AND {NOT_COMPLETE}) IS TRUE")
     )
     completed = update_where(placed, F.col("just_completed"), status=COMPLETE)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.keys import PARAMETER_KEYS, PRODUCT, PRODUCT_IN_GROUP, SLICE
+from redtag.operators.layout import by_product
 from redtag.operators.rules import best_ranked, match_rules
 
 Slice = tuple[str, str]
@@ -38,12 +39,12 @@ def match_parameters(candidates: DataFrame, parameters: DataFrame) -> DataFrame:
         "7 * plan_duration_week AS dur_days",
         "outdate",
     )
-    return match_rules(candidates.repartition(*PRODUCT), rules, PARAMETER_KEYS)
+    return match_rules(by_product(candidates), rules, PARAMETER_KEYS)
 
 
 def best_parameter(passing: DataFrame) -> DataFrame:
     """The best-ranked of the matches that passed the supply gate, per product and cluster group."""
-    return best_ranked(passing.repartition(*PRODUCT), PRODUCT_IN_GROUP)
+    return best_ranked(by_product(passing), PRODUCT_IN_GROUP)
 
 
 def plan_start_dates(timed: DataFrame, run_date: date) -> DataFrame:
@@ -110,17 +111,3 @@ def in_slices(slices: Collection[Slice]) -> Column:
 def moving_products(kept: DataFrame) -> DataFrame:
     """The rows of the move queue that this week's kept products give."""
     return kept.where("move_to_fab = 'Y'").select(*PRODUCT, *SLICE).distinct()
-
-
-def refresh_move_queue(
-    queue: DataFrame, kept: DataFrame, slices: Collection[Slice] | None = None
-) -> DataFrame:
-    """Replace the given slices of the move queue, or all of it, by this week's moving products.
-
-    A processed slice without moving products ends up empty.
-    """
-    moving = moving_products(kept)
-    if slices is None:
-        return moving
-    processed = in_slices(slices)
-    return queue.where(~processed).unionByName(moving.where(processed))

@@ -7,30 +7,28 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_OPEN, NOT_COMPLETE, NOT_WITHDRAWN
 from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
-from redtag.operators.joins import flag_found, found_in, lookup, sieve
+from redtag.operators.joins import among, flag_found, found_in, lookup
 from redtag.operators.updates import withdraw_where
 from redtag.sources.scratch import materialize
 
 
 def standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
     """Members not yet withdrawn, in plans not yet complete. Only they trigger a withdrawal."""
-    return found_in(members.where(NOT_WITHDRAWN), headers.where(NOT_COMPLETE), PLAN)
+    return members.where(NOT_WITHDRAWN).join(headers.where(NOT_COMPLETE), list(PLAN), "left_semi")
 
 
-def _planned_exclusions(
-    members: DataFrame, excluded: DataFrame, snapshot: DataFrame, all_members: DataFrame
-) -> DataFrame:
-    """The plan, style and action of members with an excluded style, each with has_other_style.
+def planned_exclusions(members: DataFrame, excluded: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """One row per plan and excluded style among its members, with has_other_style.
 
     That flag tells whether stores still carry another style of the plan. The least and greatest
     carried style answer this without pairing up members. Few plans are in question, so their
     members are written out and used to filter the snapshot before it is shuffled.
     """
-    planned = members.select(*PLAN, "style", "action_cd").distinct()
-    listed = materialize(lookup(planned, excluded, ["style"], "left_semi"), "planned_exclusions")
-    asked = found_in(sieve(all_members, listed.select(*PLAN))[0], listed, PLAN)
-    asked = materialize(asked.select(*PLAN, *GEO_PROD, "style"), "members_in_question")
-    stocked, _ = sieve(snapshot.where("status <> 'INACTIVE'"), asked.select(*GEO_PROD))
+    listed = among(members, excluded).select(*PLAN, "style").distinct()
+    listed = materialize(listed, "planned_exclusions")
+    asked = among(members, listed.select(*PLAN)).select(*PLAN, *GEO_PROD, "style")
+    asked = materialize(asked, "members_in_question")
+    stocked = among(snapshot.where("status <> 'INACTIVE'"), asked.select(*GEO_PROD))
     carried = (
         found_in(asked, stocked, GEO_PROD)
         .groupBy(*PLAN)
@@ -51,27 +49,25 @@ def withdraw_held_members(members: DataFrame, headers: DataFrame, holds: DataFra
 
     Once all are withdrawn nothing triggers, so the same removal isn't sent every week.
     """
-    triggers = standing_members(found_in(members, holds, PRODUCT_IN_STORE), headers)
+    triggers = standing_members(among(members, holds.select(*PRODUCT_IN_STORE)), headers)
     flagged = flag_found(members, triggers, PRODUCT_IN_STORE, "_held")
     return withdraw_where(flagged, F.col("_held")).drop("_held")
 
 
 def withdraw_excluded_members(
-    members: DataFrame,
-    headers: DataFrame,
-    excluded: DataFrame,
-    snapshot: DataFrame,
-    all_members: DataFrame | None = None,
+    members: DataFrame, headers: DataFrame, excluded: DataFrame, snapshot: DataFrame
 ) -> DataFrame:
     """Withdraw the members of excluded styles from plans that have another style to price.
 
-    A plan without one is left for `dead_plans`, which withdraws it as a whole. ``members`` may be
-    a selection with those of the excluded styles; other styles are then sought in ``all_members``.
+    A plan without one is left for `dead_plans`, which withdraws it as a whole.
     """
-    all_members = members if all_members is None else all_members
-    listed = _planned_exclusions(members, excluded, snapshot, all_members)
-    triggers = standing_members(listed, headers)
-    leaving = found_in(listed.where("has_other_style"), triggers, ["style"])
+    return withdraw_exclusions(members, headers, planned_exclusions(members, excluded, snapshot))
+
+
+def withdraw_exclusions(members: DataFrame, headers: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The same, given the `planned_exclusions`, for members that include all of those styles."""
+    triggers = standing_members(members.join(exclusions, "style", "left_semi"), headers)
+    leaving = found_in(exclusions.where("has_other_style"), triggers, ["style"])
     flagged = flag_found(members, leaving, (*PLAN, "style"), "_leaving")
     return withdraw_where(flagged, F.col("_leaving")).drop("_leaving")
 
@@ -90,7 +86,7 @@ def dead_plans(
     all_withdrawn: a member is held, and none is left standing. only_excluded: the plan has an
     excluded style, and stores carry no other style of it.
     """
-    alone = _planned_exclusions(members, excluded, snapshot, members).selectExpr(
+    alone = planned_exclusions(members, excluded, snapshot).selectExpr(
         *PLAN, "NOT has_other_style AS alone"
     )
     return (

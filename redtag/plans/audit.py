@@ -26,10 +26,10 @@ def audit_missing_parameters(run: Run) -> DataFrame:
     Replaces the tables missing_parameters and missing_parameter_report, and returns the first.
     """
     week = _audited_week(run)
-    with run.outputs.publish(run.step("audit_missing_parameters")) as draft:
+    with run.outputs.publish_slice(run.step("audit_missing_parameters")) as draft:
         gaps = audits.rule_gaps(week.candidate_log, week.active_parameters)
-        gaps = draft.replace("missing_parameters", gaps)
-        draft.replace("missing_parameter_report", audits.missing_parameter_report(gaps))
+        gaps = draft.put("missing_parameters", gaps, "all")
+        draft.put("missing_parameter_report", audits.missing_parameter_report(gaps), "all")
     return gaps
 
 
@@ -39,8 +39,8 @@ def audit_missing_overrides(run: Run) -> DataFrame:
     Replaces the tables missing_overrides and alerts, and returns the first.
     """
     week = _audited_week(run)
-    with run.outputs.publish(run.step("audit_missing_overrides")) as draft:
+    with run.outputs.publish_slice(run.step("audit_missing_overrides")) as draft:
         gaps = audits.rule_gaps(week.candidate_log, week.overrides)
-        gaps = draft.replace("missing_overrides", gaps)
-        draft.replace("alerts", audits.missing_override_alerts(gaps))
+        gaps = draft.put("missing_overrides", gaps, "all")
+        draft.put("alerts", audits.missing_override_alerts(gaps), "all")
     return gaps

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, time
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,16 @@ from redtag.operators import export, withdrawal
 from redtag.plans.run import Run
 from redtag.session import in_parallel
 from redtag.sources import schemas
-from redtag.sources.feeds import read_feed, write_feed
+from redtag.sources.feeds import FeedFormat, describe_feed, read_feed
 from redtag.sources.scratch import materialize
-from redtag.sources.store import Draft, Version
+from redtag.sources.store import Draft, TableStore, Version
 
 PLAN_FEED = "MD_IMPORT_PLAN"
 WIDE_PLAN_FEED = "MD_IMPORT_PLAN_52"
 MEMBER_FEED = "MD_IMPORT_PLAN_MEMBER"
 
+_DELIVERY = "deliver_feeds"
+
 # The plan table behind each feed. Any other feed exports the input table of its name.
 _FEED_TABLES = {PLAN_FEED: "headers", WIDE_PLAN_FEED: "headers", MEMBER_FEED: "members"}
 
@@ -72,22 +75,74 @@ def export_feed(run: Run, feed: str, counted_at: datetime | None = None) -> str:
     step = run.step("export", feed)
     with run.state.publish(step) as draft:
         if feed in _COUNTED_WITH:
-            totals = _control_totals(run, draft, _COUNTED_WITH[feed], counted_at)
-            headers = withdrawal.withdraw_plans(
-                run.plan_table("headers", draft), find_dead_plans(run, draft)
-            )
-            in_parallel(
-                run.spark,
-                lambda: draft.put("interface_counts", totals, f"{step}/{uuid4().hex}"),
-                lambda: draft.replace("headers", headers),
-            )
-        records = export.extract_records(_exported_table(run, draft, feed), layout)
-        with run.outputs.publish(step) as delivery:
+            _count_and_withdraw(run, draft, _COUNTED_WITH[feed], counted_at)
+        rows = _exported_table(run, draft, feed)
+        with run.outputs.publish_slice(step) as delivery:
             folder = delivery.new_feed_folder()
-            write_feed(records, layout.feed_format(run.date, run.config.lines_per_file), folder)
+            export.write_by_layout(rows, layout, _feed_format(run, layout), folder)
+    return folder
+
+
+def deliver_feeds(run: Run, destination: str, counted_at: datetime | None = None) -> DataFrame:
+    """Deliver both plan feeds and the member feed, with a manifest, to a folder on any storage.
+
+    Control totals are logged and dead plans withdrawn once, as for `export_feed`. Each feed gets a
+    folder of its name, in a new folder below the destination. The manifest is taken from the stored
+    files and written beside them, as a feed itself. Only then does the delivery replace the date's
+    earlier one as the `delivery_folder`.
+
+    Returns the manifest: per file its feed, number, name, lines, bytes and SHA-256, and the feed's
+    control total.
+    """
+    layouts = {feed: export.read_layout(run.inputs.setup("layout"), feed) for feed in _FEED_TABLES}
+    step, target = run.step(_DELIVERY), TableStore(run.spark, destination, run.outputs.on_write)
+    with run.state.publish(step) as draft, target.publish_slice(step) as delivery:
+        totals = _count_and_withdraw(run, draft, list(layouts), counted_at)
+        folder = delivery.new_feed_folder()
+
+        def deliver(feed: str, layout: export.Layout) -> DataFrame:
+            own, feed_format = f"{folder}/{feed}", _feed_format(run, layout)
+            export.write_by_layout(_exported_table(run, draft, feed), layout, feed_format, own)
+            total = totals.where(F.col("interface_type") == _INTERFACE_TYPES[feed])
+            control = total.agg(F.max("total_count")).scalar().alias("control_cnt")
+            files = describe_feed(run.spark, feed_format, own)
+            return files.select(F.lit(feed).alias("tab_name"), "*", control)
+
+        files = in_parallel(run.spark, *(partial(deliver, *each) for each in layouts.items()))
+        manifest = delivery.put("manifest", reduce(DataFrame.unionByName, files), step)
+        columns = tuple(manifest.columns)
+        listing = export.Layout(columns, columns, "manifest", "txt", order_by=columns[:2])
+        in_one_file = listing.feed_format(run.date, manifest.count())
+        export.write_by_layout(manifest, listing, in_one_file, f"{folder}/manifest")
+    return manifest
+
+
+def delivery_folder(run: Run, destination: str) -> str:
+    """The folder of the latest complete delivery for the run date."""
+    folder = TableStore(run.spark, destination).current().feeds.get(run.step(_DELIVERY))
+    if not folder:
+        raise FeedError(f"{destination} has no delivery for {run.date}")
     return folder
 
 
+def _count_and_withdraw(
+    run: Run, draft: Draft, feeds: Sequence[str], counted_at: datetime | None
+) -> DataFrame:
+    """Log the feeds' control totals, which are returned, and withdraw the dead plans."""
+    totals = _control_totals(run, draft, feeds, counted_at)
+
+    def withdraw() -> None:
+        headers, dead = run.plan_table("headers", draft), find_dead_plans(run, draft)
+        draft.replace("headers", withdrawal.withdraw_plans(headers, dead))
+
+    log_totals = partial(draft.put, "interface_counts", totals, f"{draft.step}/{uuid4().hex}")
+    return in_parallel(run.spark, log_totals, withdraw)[0]
+
+
+def _feed_format(run: Run, layout: export.Layout) -> FeedFormat:
+    return layout.feed_format(run.date, run.config.lines_per_file)
+
+
 def feed_folder(run: Run, feed: str) -> str:
     """The folder with exactly the files of the feed's latest export for the run date."""
     folder = run.outputs.current().feeds.get(run.step("export", feed))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection
 from contextlib import suppress
 from functools import partial, reduce
@@ -12,24 +11,21 @@ from pyspark.sql import functions as F
 
 from redtag.config import RunSettings
 from redtag.errors import StateError
-from redtag.keys import SLICE
+from redtag.keys import PAIR, PRODUCT, SLICE
 from redtag.operators import classification, timing
+from redtag.operators.layout import ProductLayout, by_product, part_of_slice, slice_part
 from redtag.plans.run import Run, is_within
 from redtag.plans.week import PlanningWeek
 from redtag.session import in_parallel
+from redtag.sources.bucketing import Bucketing, bucket_count
 from redtag.sources.schemas import CANDIDATE_LOG
-from redtag.sources.scratch import materialize
-from redtag.sources.store import PART, Draft, Version
+from redtag.sources.store import PART, Draft, SliceDraft, Version
 
 CLASSIFY, FIND, CREATE = "classify_items", "find_eligible", "create_plans"
 
 # The tables in which plan creation keeps one part per call, for this week only.
 _CREATION_LOGS = ("candidate_log", "passing_matches", "kept_products")
 
-_SAME_FOR_ALL_SLICES = ("marked_down", "style_supply")
-_SLICE_PART = "slice_"
-_MAX_SLICES = 10_000
-
 
 def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> PlanningWeek:
     """The week's dataflow over the stored state, continuing from what the ``after`` jobs wrote.
@@ -38,13 +34,13 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
     first attempt saw.
     """
     week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
-    for table in filter(version.has, ("headers", "members", "holds")):
+    for table in ("headers", "members", "holds"):
         earlier = [
             part
             for part in version.parts(table)
             if not any(is_within(part, run.step(job)) for job in (FIND, CREATE))
         ]
-        setattr(week, table, version.read(table, earlier))
+        setattr(week, table, run.plan_table(table, version, earlier))
     if CLASSIFY in after:
         classes = classification.product_classes(
             run.work_table("classified_skus", CLASSIFY, version)
@@ -53,8 +49,10 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
         week.continue_from("products", products)
         week.active_parameters = run.work_table("active_parameters", CLASSIFY, version)
     if FIND in after:
-        week.eligible_pairs = run.work_table("eligible_pairs", FIND, version)
-        week.unplanned_receipts = run.work_table("unplanned_receipts", FIND, version)
+        for table in ("priced_pairs", "receipts"):
+            week.continue_from(table, run.work_table(table, FIND, version))
+        crowded = version.read("crowded_products") if version.parts("crowded_products") else None
+        week.layout = ProductLayout(crowded=crowded)
     return week
 
 
@@ -64,8 +62,16 @@ def latest_week(run: Run, version: Version) -> PlanningWeek:
     return stored_week(run, version, after=finished)
 
 
+def prepare_creation(run: Run, tables: Collection[str] = ("style_supply",)) -> None:
+    """Compute tables that depend on the inputs alone, for this run's `create_plans` calls."""
+    week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
+    week.settings = run.checked_settings()
+    week.keep_side_by_side(*tables)
+    run.prepared.update((table, getattr(week, table)) for table in tables)
+
+
 def classify_items(run: Run) -> None:
-    """Store the timing rules in force and the classified SKUs, and empty the candidate log."""
+    """Store the timing rules in force and the classified SKUs, and empty the creation logs."""
     step = run.step(CLASSIFY)
     with run.state.publish(step) as draft:
         week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
@@ -74,68 +80,133 @@ def classify_items(run: Run) -> None:
             partial(draft.replace, "active_parameters", week.active_parameters, step),
             lambda: draft.replace("classified_skus", week.classified_skus, step),
         )
+        for table in _CREATION_LOGS:
+            draft.forget(table, draft.parts(table))
         draft.clear("candidate_log", CANDIDATE_LOG)
 
 
 def find_eligible(run: Run) -> None:
     """Store the eligible pairs and their receipt dates, and add late stores to running plans.
 
-    A repeat replaces these tables and the late members, so none is appended twice.
+    Both are stored in buckets of the product, within a folder for each type and season. A repeat
+    replaces these tables and the late members, so none is appended twice.
     """
     step = run.step(FIND)
     with run.state.publish(step) as draft:
         week = stored_week(run, draft, after=[CLASSIFY])
-        in_parallel(
-            run.spark, lambda: week.keep("priced_pairs"), lambda: run.take_over(draft, "members")
-        )
-        killed, eligible = week.kill_price_items, week.eligible_pairs
-        week.eligible_pairs, *_ = in_parallel(
-            run.spark,
-            lambda: draft.replace("eligible_pairs", eligible, step),
-            lambda: draft.replace("kill_price_items", killed, step),
-            lambda: week.keep("receipts"),
-        )
-        in_parallel(
-            run.spark,
-            lambda: draft.replace("unplanned_receipts", week.unplanned_receipts, step),
-            lambda: run.append(draft, "members", week.late_members, step),
-        )
-
-
-def create_plans(
-    run: Run, only: timing.Slice | None = None, shared: PlanningWeek | None = None
-) -> None:
+        taking_over = (partial(run.take_over, draft, table) for table in ("headers", "members"))
+        in_parallel(run.spark, partial(_store_pairs, week, draft), *taking_over)
+        receipts = by_product(_in_one_part_if("planned", week.receipts))
+        bucketing = Bucketing(PRODUCT, week.layout.buckets, ("planned", PART))
+        week.receipts = draft.replace("receipts", receipts, step, bucketing)
+        unplanned = receipts.drop("planned", PART)
+        _name_folder(draft, "unplanned_receipts", unplanned, "receipts", "planned=false")
+        run.append(draft, "members", week.late_members, step)
+
+
+def _store_pairs(week: PlanningWeek, draft: Draft) -> None:
+    """One write, whose two folders are the eligible pairs and the stock at its kill price."""
+    pairs = _in_one_part_if("at_kill_price", week.priced_pairs)
+    pairs = pairs.where("leads_store OR NOT at_kill_price")
+    bucketing = week.layout.bucketing("at_kill_price", PART)
+    week.priced_pairs = draft.replace("priced_pairs", pairs, draft.step, bucketing)
+    for table, rows, folder in [
+        ("eligible_pairs", pairs.select(*PAIR), "at_kill_price=false"),
+        ("kill_price_items", week.kill_price_items, "at_kill_price=true"),
+    ]:
+        _name_folder(draft, table, rows, "priced_pairs", folder)
+    draft.forget("crowded_products", draft.parts("crowded_products"))
+    if week.layout.crowded is not None:
+        draft.put("crowded_products", week.layout.crowded, draft.step)
+
+
+def _in_one_part_if(condition: str, rows: DataFrame) -> DataFrame:
+    """Rows that no slice will read need no folder per slice."""
+    return rows.withColumn(PART, F.expr(f"if({condition} OR {PART} IS NULL, 'other', {PART})"))
+
+
+def _name_folder(draft: Draft, table: str, like: DataFrame, source: str, folder: str) -> None:
+    """Offer one folder of what this step wrote to ``source`` as a table of its own."""
+    draft.forget(table, draft.parts(table))
+    draft.adopt_parts(table, like.schema, f"{draft.parts(source)[draft.step]}/{folder}")
+
+
+def create_plans(run: Run, only: timing.Slice | None = None) -> None:
     """Create this week's plans: all of them, or ``only`` those of one type and season.
 
     Headers, members, move queue and logs become current together. Repeating a call replaces what
-    it added, and a stopped call leaves nothing visible. Calls for different slices may overlap;
-    ``shared`` is a week from which they take the tables that are the same for all.
+    it added, and a stopped call leaves nothing visible. A slice reads only its own folders of the
+    pairs and receipts and has its own marker, so calls for different slices may overlap.
     """
-    settings = run.checked_settings()
-    step = run.step(CREATE, *(only or ()))
+    run.checked_settings()
     if only:
-        _make_room_for_slices(run)
-    with run.state.publish(step) as draft:
-        _discard_earlier_attempts(run, draft, step)
-        week = stored_week(run, draft, after=[CLASSIFY, FIND])
-        week.settings = settings
-        for table in _SAME_FOR_ALL_SLICES if shared else ():
-            week.continue_from(table, getattr(shared, table))
-        if only:
-            week.products = week.products.where(timing.in_slices([only]))
-        week.passing_matches = week.passing_matches.distinct()
-        for table in ("passing_matches", "kept_products"):
-            week.continue_from(table, draft.put(table, getattr(week, table), step))
-        store_queue = partial(draft.put, part=_queue_part(only)) if only else draft.replace
-        in_parallel(
-            run.spark,
-            lambda: week.keep("plans", "policies"),
-            lambda: run.take_over(draft, "headers"),
-            lambda: draft.put("candidate_log", week.candidate_log, step),
-            lambda: store_queue("move_queue", timing.moving_products(week.kept_products)),
-        )
-        run.append(draft, "headers", week.new_headers, step)
-        run.append(draft, "members", week.new_members, step)
+        _open_for_slices(run)
+        with run.state.publish_slice(run.step(CREATE, *only)) as draft:
+            _earlier_attempts(draft)
+            _create(run, draft, only, partial(draft.put, part=part_of_slice(only)))
+        return
+    with run.state.publish(run.step(CREATE)) as draft:
+        for attempt in _earlier_attempts(draft):
+            del draft.steps[attempt]
+            for table in ("headers", "members", *_CREATION_LOGS):
+                draft.forget(table, [attempt])
+
+        def replace_by_slice(table: str, rows: DataFrame) -> None:
+            draft.replace_parts(table, rows.withColumn(PART, slice_part()))
+
+        _create(run, draft, None, replace_by_slice)
+
+
+def _create(run: Run, draft: SliceDraft, only: timing.Slice | None, store_queue) -> None:
+    week, step = stored_week(run, draft, after=[CLASSIFY, FIND]), draft.step
+    week.settings = run.checked_settings()
+    for table, rows in run.prepared.items():
+        week.continue_from(table, rows)
+    if only:
+        week.narrow_to([only])
+    bucketing = Bucketing(PRODUCT, bucket_count(run.spark))
+    week.passing_matches = week.passing_matches.distinct()
+    for table in ("passing_matches", "kept_products"):
+        week.continue_from(table, draft.put(table, getattr(week, table), step, bucketing))
+
+    def add_plans() -> None:
+        week.keep("policies")
+        draft.put("headers", week.new_headers, step)
+        draft.put("members", week.new_members, step)
+
+    in_parallel(
+        run.spark,
+        add_plans,
+        lambda: draft.put("candidate_log", week.candidate_log, step),
+        lambda: store_queue("move_queue", timing.moving_products(week.kept_products)),
+    )
+
+
+def _open_for_slices(run: Run) -> None:
+    """Take over the input's move queue, of which each slice will replace one part.
+
+    If several calls try this at once, one succeeds, and the others find it done.
+    """
+    state = run.state.current()
+    if not state.has("move_queue") and run.step(FIND) in state.steps:
+        with suppress(StateError), run.state.publish(run.step("open_for_slices"), state) as draft:
+            run.take_over(draft, "move_queue")
+        if not run.state.current().has("move_queue"):
+            raise StateError("another job published before the slices could begin; run them again")
+
+
+def _earlier_attempts(draft: SliceDraft) -> list[str]:
+    """The finished calls whose plans this one replaces.
+
+    Raises `StateError` if their rows can't be told apart any more, because they were created
+    together with all other slices or a later job has rewritten the tables.
+    """
+    repeated = [done for done in draft.steps if is_within(done, draft.step)]
+    separable = draft.parts("headers").keys() & draft.parts("members").keys() & set(repeated)
+    for done in draft.steps:
+        if (done in repeated or is_within(draft.step, done)) and done not in separable:
+            raise StateError(f"{draft.step} would repeat the plans of {done}")
+    return repeated
 
 
 def create_slices(run: Run, at_once: int = 4) -> DataFrame:
@@ -144,26 +215,22 @@ def create_slices(run: Run, at_once: int = 4) -> DataFrame:
     The slices are the types and seasons of the candidates and of the move queue. Returns for each
     how many headers, members, queued products and logged kinds it has in the written state.
     """
-    settings, state = run.checked_settings(), run.state.current()
-    week = stored_week(run, state, after=[CLASSIFY, FIND])
-    week.settings = settings
-    queued = run.plan_table("move_queue", state).select(*SLICE)
-    found = week.unaligned_candidates.select(*SLICE).union(queued).dropna().distinct()
-    found, *_ = in_parallel(
+    run.checked_settings()
+    state = run.state.current()
+    candidates = stored_week(run, state, after=[CLASSIFY, FIND]).unaligned_candidates
+    found = candidates.select(*SLICE).union(run.plan_table("move_queue", state).select(*SLICE))
+    slices, *_ = in_parallel(
         run.spark,
-        partial(materialize, found, "slices"),
-        partial(_make_room_for_slices, run),
-        *(partial(week.keep, table) for table in _SAME_FOR_ALL_SLICES),
+        lambda: sorted(map(tuple, found.dropna().distinct().collect())),
+        partial(_open_for_slices, run),
+        partial(prepare_creation, run, ("marked_down", "style_supply")),
     )
-    slices = sorted(map(tuple, found.take(_MAX_SLICES + 1)))
-    if len(slices) > _MAX_SLICES:
-        raise StateError(f"there are over {_MAX_SLICES} slices; create all plans in one call")
-    calls = (partial(create_plans, run, only, week) for only in slices)
-    in_parallel(run.spark, *calls, at_once=at_once)
-    return _count_by_slice(run, found, slices)
+    in_parallel(run.spark, *(partial(create_plans, run, only) for only in slices), at_once=at_once)
+    return _count_by_slice(run, slices)
 
 
-def _count_by_slice(run: Run, found: DataFrame, slices: Collection[timing.Slice]) -> DataFrame:
+def _count_by_slice(run: Run, slices: Collection[timing.Slice]) -> DataFrame:
+    """One scan per table, in which a row's folder tells its slice."""
     state = run.state.current()
     counted = {
         "headers": "header_cnt",
@@ -171,72 +238,33 @@ def _count_by_slice(run: Run, found: DataFrame, slices: Collection[timing.Slice]
         "move_queue": "queue_cnt",
         "candidate_log": "log_cnt",
     }
-
-    def rows_of(table: str, only: timing.Slice) -> DataFrame:
-        part = _queue_part(only) if table == "move_queue" else run.step(CREATE, *only)
-        return state.read(table, [part]).select(*map(F.lit, (*only, table)))
-
-    rows = (rows_of(table, only) for table in counted for only in slices)
-    counts = (F.count_if(F.col("source") == table).alias(name) for table, name in counted.items())
-    labelled = reduce(DataFrame.union, rows, found.withColumn("source", F.lit("")))
-    return labelled.groupBy(*SLICE).agg(*counts)
-
-
-def _queue_part(only: timing.Slice) -> str:
-    return _SLICE_PART + "_".join(hashlib.sha1(value.encode()).hexdigest() for value in only)
-
-
-def _make_room_for_slices(run: Run) -> None:
-    """Take over the input's headers, and store the move queue in one part per slice.
-
-    After that, calls for different slices write no part in common. If several try this at once, one
-    succeeds, and the others find it done.
-    """
-
-    def is_split(state: Version) -> bool:
-        parts = state.parts("move_queue")
-        return state.has("move_queue") and all(part.startswith(_SLICE_PART) for part in parts)
-
-    part = F.concat(F.lit(_SLICE_PART), F.concat_ws("_", *map(F.sha1, SLICE)))
-    while not (is_split(state := run.state.current()) and state.has("headers")):
-        with suppress(StateError), run.state.publish(run.step("make_room_for_slices")) as draft:
-            run.take_over(draft, "headers")
-            if not is_split(draft):
-                queue = run.plan_table("move_queue", draft)
-                draft.replace_parts("move_queue", queue.withColumn(PART, part))
-
-
-def _discard_earlier_attempts(run: Run, draft: Draft, step: str) -> None:
-    """Drop what earlier calls added for the same slices.
-
-    That is refused if their rows can't be told apart any more, because they were created together
-    with all other slices or a later job has rewritten the tables.
-    """
-    repeated = [done for done in draft.steps if is_within(done, step)]
-    separable = draft.parts("headers").keys() & draft.parts("members").keys() & set(repeated)
-    for done in draft.steps:
-        if (done in repeated or is_within(step, done)) and done not in separable:
-            raise StateError(f"{step} would repeat the plans of {done}")
-    for table in ("headers", "members"):
-        draft.forget(table, repeated)
-    for table in _CREATION_LOGS:
-        outdated = [part for part in draft.parts(table) if not is_within(part, run.step(CREATE))]
-        draft.forget(table, repeated + outdated)
-    for done in set(repeated) - {step}:
-        del draft.steps[done]
+    folder = "split_part(_metadata.file_path, '/', -2)" if slices else "''"
+    owners, scans = [], []
+    for table in counted:
+        parts = {
+            part_of_slice(only) if table == "move_queue" else run.step(CREATE, *only): only
+            for only in slices
+        }
+        stored = state.parts(table)
+        owners += [(*only, table, stored[part].rpartition("/")[2]) for part, only in parts.items()]
+        scans.append(state.read(table, parts).selectExpr(f"{folder} AS folder"))
+    sizes = reduce(DataFrame.union, scans).groupBy("folder").count()
+    totals = (f"sum(if(source = '{table}', nvl(count, 0), 0)) {n}" for table, n in counted.items())
+    schema = ", ".join(f"{name} string" for name in (*SLICE, "source", "folder"))
+    owned = run.spark.createDataFrame(owners, schema).join(sizes, "folder", "left")
+    return owned.groupBy(*SLICE).agg(*map(F.expr, totals))
 
 
 def plan_week(run: Run, only: timing.Slice | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the three jobs in turn, and return the headers and members of the plans they created."""
-    shared = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
-    shared.settings = run.checked_settings()
+    run.checked_settings()
 
     def prepare_stock() -> None:
         classify_items(run)
         find_eligible(run)
 
-    in_parallel(run.spark, prepare_stock, lambda: shared.keep(*_SAME_FOR_ALL_SLICES))
-    create_plans(run, only, shared)
+    in_parallel(run.spark, prepare_stock, partial(prepare_creation, run))
+    create_plans(run, only)
     state, created = run.state.current(), [run.step(CREATE, *(only or ()))]
     return state.read("headers", created), state.read("members", created)
 
@@ -244,11 +272,17 @@ def plan_week(run: Run, only: timing.Slice | None = None) -> tuple[DataFrame, Da
 def refresh_move_queue(
     run: Run, slices: Collection[timing.Slice], settings: RunSettings | None = None
 ) -> None:
-    """Replace some slices of the move queue by this week's moving products, creating no plans."""
+    """Replace some slices of the move queue by this week's moving products, creating no plans.
+
+    The queue has one part per slice, and the other slices' parts aren't rewritten. A processed
+    slice without moving products ends up empty.
+    """
     settings = settings or run.checked_settings()
     with run.state.publish(run.step("refresh_move_queue")) as draft:
         week = latest_week(run, draft)
         week.settings = settings
-        week.unaligned_candidates = week.unaligned_candidates.where(timing.in_slices(slices))
-        queue = run.plan_table("move_queue", draft)
-        draft.replace("move_queue", timing.refresh_move_queue(queue, week.kept_products, slices))
+        week.narrow_to(slices)
+        run.take_over(draft, "move_queue")
+        draft.forget("move_queue", map(part_of_slice, slices))
+        moving = timing.moving_products(week.kept_products)
+        draft.put_parts("move_queue", moving.withColumn(PART, slice_part()))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.config import PlannerConfig, RunSettings
 from redtag.errors import StateError
+from redtag.operators.changes import replay
+from redtag.operators.layout import slice_part
 from redtag.operators.rules import read_settings
 from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
-from redtag.sources.store import Draft, TableStore, Version, WriteListener
+from redtag.sources.store import PART, Draft, TableStore, Version, WriteListener
 
 PLAN_TABLES = ("headers", "members", "header_archive", "member_archive", "holds", "move_queue")
 
+# The deltas that jobs have logged since the member table was last written.
+MEMBER_LOG = "member_changes"
+
 
 def is_within(step: str, outer: str) -> bool:
     """Whether a step is ``outer`` itself or a share of it, such as one slice."""
@@ -26,7 +32,8 @@ class Run:
 
     The state folder holds the `PLAN_TABLES` and the work tables that jobs hand to each other. It
     may start empty: until a job has written a plan table, the input folder's copy counts. Feeds,
-    audits and other results go to the output folder.
+    audits and other results go to the output folder. ``prepared`` has tables of the week that were
+    computed from the inputs ahead of the jobs that need them.
     """
 
     def __init__(
@@ -47,6 +54,7 @@ class Run:
         self.date = run_date
         self.config = config
         self.calendars = calendars
+        self.prepared: dict[str, DataFrame] = {}
         self._settings: RunSettings | None = None
 
     def checked_settings(self) -> RunSettings:
@@ -59,12 +67,17 @@ class Run:
         """The name under which a job's work for this date is recorded."""
         return "/".join((str(self.date), job, *(each.replace("/", "%2F") for each in details)))
 
-    def plan_table(self, table: str, version: Version | None = None) -> DataFrame:
+    def plan_table(
+        self, table: str, version: Version | None = None, parts: Iterable[str] | None = None
+    ) -> DataFrame:
         """One of the `PLAN_TABLES`, in the given version of the state or the current one."""
         if table not in PLAN_TABLES:
             raise ValueError(f"{table!r} is not one of {PLAN_TABLES}")
         version = version or self.state.current()
-        return version.read(table) if version.has(table) else getattr(self.inputs, table)
+        rows = version.read(table, parts) if version.has(table) else getattr(self.inputs, table)
+        if table == "members" and version.parts(MEMBER_LOG):
+            return replay(rows, version.read(MEMBER_LOG))
+        return rows
 
     def work_table(self, table: str, job: str, version: Version) -> DataFrame:
         """What an earlier job stored for this date. Raises `StateError` if it hasn't run."""
@@ -74,8 +87,13 @@ class Run:
 
     def take_over(self, draft: Draft, table: str) -> None:
         """Copy a plan table from the input folder, unless the state has it already."""
-        if not draft.has(table):
-            draft.put(table, self.plan_table(table, draft), "opening")
+        if draft.has(table):
+            return
+        rows = getattr(self.inputs, table)
+        if table == "move_queue":
+            draft.put_parts(table, rows.withColumn(PART, slice_part()))
+        else:
+            draft.put(table, rows, "opening")
 
     def append(self, draft: Draft, table: str, rows: DataFrame, step: str) -> DataFrame:
         """Add a step's rows to a plan table, in place of those from its earlier attempts."""

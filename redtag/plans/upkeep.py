@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from copy import copy
+from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_WAITING
-from redtag.keys import PLAN, PRODUCT_IN_STORE
+from redtag.functions.text import fab_name
+from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
 from redtag.operators import holds, locations, moves, repair, retention, updates, withdrawal
-from redtag.operators.joins import sieve
+from redtag.operators.changes import as_changes, concerned
+from redtag.operators.joins import among
 from redtag.operators.retention import ARCHIVED, LIVE, rows_in
-from redtag.plans.run import Run
+from redtag.plans.members import SETTLED, is_logged, logged_changes, rewrite, store_changes
+from redtag.plans.run import MEMBER_LOG, Run
 from redtag.session import in_parallel
 from redtag.sources.schemas import (
     HEADER_ARCHIVE_COLUMNS,
@@ -29,22 +34,15 @@ from redtag.sources.store import PART, Draft, Version
 SENDABLE_TABLES = ("headers", "members")
 QUARANTINES = {"headers": "header_quarantine", "members": "member_quarantine"}
 
-# Rows that wait to be sent are stored apart from the settled ones, so that mark_sent rewrites only
-# them. It in turn stores them apart as just sent.
-_WAITING, _SETTLED, _JUST_SENT = "waiting", "settled", "just_sent"
+# The part in which mark_sent stores the rows that had been waiting.
+_JUST_SENT = "just_sent"
 
 
-def _rewrite(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    if table != "members":
-        return draft.replace(table, rows)
-    part = F.when(F.expr(IS_WAITING), _WAITING).otherwise(_SETTLED)
-    draft.replace_parts(table, rows.withColumn(PART, part))
-    return draft.read(table)
-
-
-def _rewrite_all(draft: Draft, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    writes = (partial(_rewrite, draft, table, rows) for table, rows in tables.items())
-    return in_parallel(draft.spark, *writes)
+def _rewrite(run: Run, draft: Draft, table: str, rows: DataFrame) -> None:
+    if table == "members":
+        rewrite(run, draft, rows)
+    else:
+        draft.replace(table, rows)
 
 
 def _plan_fates(run: Run, version: Version | None) -> DataFrame:
@@ -94,7 +92,8 @@ def archive_plans(run: Run) -> DataFrame:
             "headers": rows_in(headers, LIVE, HEADER_COLUMNS),
             "members": rows_in(members, LIVE, MEMBER_COLUMNS),
         }
-        _rewrite_all(draft, live | _archives(headers, members))
+        tables = (live | _archives(headers, members)).items()
+        in_parallel(run.spark, *(partial(_rewrite, run, draft, *table) for table in tables))
     return retention.count_places(headers, members)
 
 
@@ -105,51 +104,69 @@ def withdraw_excluded_members(run: Run) -> None:
         excluded = withdrawal.excluded_styles(run.inputs.styles)
         snapshot = run.inputs.snapshot(run.date)
         members = withdrawal.withdraw_excluded_members(members, headers, excluded, snapshot)
-        _rewrite(draft, "members", _without_clearance_stores(run, members))
+        rewrite(run, draft, _without_clearance_stores(run, members))
 
 
 def maintain_plans(run: Run) -> None:
     """The weekly upkeep: retire old plans, update the holds, and withdraw members.
 
-    Few members are archived, held or excluded. They are sifted out and go through those steps, and
-    the others join them in the one write of the member table. All five tables become current
-    together, so a repeat after a stop archives nothing twice.
+    Few members are retired, held, excluded or in a clearance store. They are picked out of the
+    table and go through those steps, and only their changes are stored. All five tables become
+    current together, so a repeat after a stop archives nothing twice.
     """
     with run.state.publish(run.step("maintain_plans")) as draft:
         stored = partial(run.plan_table, version=draft)
-        all_members, archive, old_holds = map(stored, ("members", "member_archive", "holds"))
+        all_members, old_holds = stored("members"), stored("holds")
         excluded = withdrawal.excluded_styles(run.inputs.styles)
-        regressions, fates = in_parallel(
-            run.spark,
-            lambda: materialize(holds.status_regressions(run.inputs.snapshots, run.date), "drops"),
-            lambda: materialize(_plan_fates(run, draft), "fates"),
-        )
-        affected, others = sieve(
-            all_members,
-            fates.where("archive").select(*PLAN),
-            old_holds.select(*PRODUCT_IN_STORE).union(regressions.select(*PRODUCT_IN_STORE)),
-            excluded,
-        )
-        placed_headers = _place_headers(run, draft, fates)
-        placed, headers = in_parallel(
-            run.spark,
-            lambda: materialize(retention.place_members(affected, archive, fates), "affected"),
-            lambda: draft.replace("headers", rows_in(placed_headers, LIVE, HEADER_COLUMNS)),
-        )
-        members = rows_in(placed, LIVE, MEMBER_COLUMNS)
 
-        remaining = holds.release_holds(old_holds, placed.where(F.col("place") != LIVE))
-        recorded = holds.record_holds(remaining, regressions, members, headers, run.date)
-        all_holds, *_ = _rewrite_all(
-            draft, {"holds": remaining.unionByName(recorded)} | _archives(placed_headers, placed)
-        )
-
-        members = withdrawal.withdraw_held_members(members, headers, all_holds)
-        members = withdrawal.withdraw_excluded_members(
-            members, headers, excluded, run.inputs.snapshot(run.date), all_members
-        )
-        others = retention.place_members(others, archive.limit(0), fates).select(*MEMBER_COLUMNS)
-        _rewrite(draft, "members", _without_clearance_stores(run, members.unionByName(others)))
+        def retire_and_hold() -> tuple[DataFrame, DataFrame]:
+            regressions = holds.status_regressions(run.inputs.snapshots, run.date)
+            regressions, fates = in_parallel(
+                run.spark,
+                partial(materialize, regressions.select(*PRODUCT_IN_STORE), "regressions"),
+                lambda: materialize(_plan_fates(run, draft), "fates"),
+            )
+            key_tables = (
+                fates.where("complete").select(*PLAN),
+                regressions,
+                old_holds.select(*PRODUCT_IN_STORE),
+                excluded,
+                locations.clearance_stores(run.inputs.stores),
+            )
+
+            def pick_members() -> DataFrame:
+                picked = concerned(all_members, *key_tables)
+                return materialize(retention.place_members(picked, None, fates), "concerned")
+
+            placed, (headers, remaining) = in_parallel(
+                run.spark, pick_members, partial(_retire_plans, run, draft, fates)
+            )
+            live = placed.where(F.col("place") == LIVE)
+            recorded = holds.record_holds(remaining, regressions, live, headers, run.date)
+            all_holds = draft.replace("holds", remaining.unionByName(recorded))
+            return withdrawal.withdraw_held_members(placed, headers, all_holds), headers
+
+        def find_exclusions() -> DataFrame:
+            snapshot = run.inputs.snapshot(run.date)
+            found = withdrawal.planned_exclusions(all_members, excluded, snapshot)
+            return materialize(found, "exclusions")
+
+        # A retired member has no live header, so it triggers neither withdrawal.
+        (members, headers), exclusions = in_parallel(run.spark, retire_and_hold, find_exclusions)
+        members = withdrawal.withdraw_exclusions(members, headers, exclusions)
+        changes = as_changes(_without_clearance_stores(run, members), stays=f"place = '{LIVE}'")
+        store_changes(run, draft, changes)
+
+
+def _retire_plans(run: Run, draft: Draft, fates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the headers and both archives. Returns the live headers and the holds that remain."""
+    stored = partial(run.plan_table, version=draft)
+    headers = _place_headers(run, draft, fates)
+    retiring = among(stored("members"), fates.where("archive").select(*PLAN))
+    retired = retention.place_members(retiring, stored("member_archive"), fates)
+    tables = {"headers": rows_in(headers, LIVE, HEADER_COLUMNS)} | _archives(headers, retired)
+    live, *_ = in_parallel(run.spark, *(partial(draft.replace, *each) for each in tables.items()))
+    return live, holds.release_holds(stored("holds"), retired)
 
 
 def repair_plan_state(run: Run) -> DataFrame:
@@ -164,7 +181,7 @@ def repair_plan_state(run: Run) -> DataFrame:
 
         def mend(table: str, tallies: DataFrame) -> DataFrame:
             tallies = materialize(tallies, "tallies")
-            _rewrite(draft, table, repair.kept_rows(tallies))
+            _rewrite(run, draft, table, repair.kept_rows(tallies))
             draft.put(QUARANTINES[table], repair.rows_set_aside(tallies), f"{step}/{uuid4().hex}")
             name = F.lit(f"plan_{table}").alias("table_name")
             return repair.count_repairs(tallies).select(name, "*")
@@ -178,13 +195,27 @@ def repair_plan_state(run: Run) -> DataFrame:
 
 
 def move_plans(run: Run) -> None:
-    """Move the queued products into FAB copies of their plans, and delete the emptied plans."""
+    """Move the queued products into FAB copies of their plans, and delete the emptied plans.
+
+    Only the buckets of renamed members are rewritten. If no member is queued, no table is.
+    """
     with run.state.publish(run.step("move_plans")) as draft:
         members, queue = run.plan_table("members", draft), run.plan_table("move_queue", draft)
         moving = materialize(moves.members_to_move(members, queue), "moving")
-        members = _rewrite(draft, "members", moves.repoint_members(members, moving))
-        headers = moves.clone_plans_as_fab(run.plan_table("headers", draft), moving)
-        draft.replace("headers", moves.drop_emptied_plans(headers, moving, members))
+        if all(map(draft.has, SENDABLE_TABLES)) and moving.isEmpty():
+            return
+
+        def move_members() -> None:
+            picked = concerned(members, moving.select(*GEO_PROD))
+            renamed = picked.withColumn("mdo_plan_nm", fab_name("mdo_plan_nm"))
+            store_changes(run, draft, as_changes(renamed))
+
+        def move_headers() -> None:
+            headers = moves.clone_plans_as_fab(run.plan_table("headers", draft), moving)
+            moved = moves.repoint_members(among(members, moving.select(*PLAN)), moving)
+            draft.replace("headers", moves.drop_emptied_plans(headers, moving, moved))
+
+        in_parallel(run.spark, move_members, move_headers)
 
 
 def refresh_periods(run: Run, business_date: date | None = None) -> DataFrame:
@@ -200,14 +231,32 @@ def refresh_periods(run: Run, business_date: date | None = None) -> DataFrame:
         )
         changed = materialize(changed, "changed_periods")
         if not changed.isEmpty():
-            tables = {
-                "headers": updates.resend_headers(headers, changed),
-                "members": updates.resend_members(members, changed),
-            }
-            _rewrite_all(draft, tables)
+            resent = updates.resend_members(concerned(members, changed.select(*PLAN)), changed)
+            in_parallel(
+                run.spark,
+                lambda: store_changes(run, draft, as_changes(resent)),
+                lambda: draft.replace("headers", updates.resend_headers(headers, changed)),
+            )
     return changed
 
 
+def log_member_changes(run: Run) -> DataFrame:
+    """Do the upkeep, the moves and the period changes, writing only a log of the changed members.
+
+    Headers, archives and holds are written as usual. A job that has logged its changes for the run
+    date isn't repeated. Returns the log: per job and distinct member row, by how many copies it
+    changed. `members.members_before` and `members.members_after` read the table around any job.
+    """
+    logging = copy(run)
+    logging.config = replace(run.config, log_member_changes=True)
+    jobs = {job.__name__: job for job in (maintain_plans, move_plans, refresh_periods)}
+    for name, job in jobs.items():
+        if not is_logged(run, name):
+            job(logging)
+    logs = (logged_changes(run, name).select(F.lit(name).alias("job"), "*") for name in jobs)
+    return reduce(DataFrame.unionByName, logs)
+
+
 def mark_sent(run: Run, tables: Sequence[str] = SENDABLE_TABLES) -> None:
     """Mark the waiting headers, members or both as sent, once the feeds have been taken."""
     if not set(tables) <= set(SENDABLE_TABLES):
@@ -216,11 +265,13 @@ def mark_sent(run: Run, tables: Sequence[str] = SENDABLE_TABLES) -> None:
     with run.state.publish(run.step("mark_sent", *details)) as draft:
 
         def mark(table: str) -> None:
-            settled = {part for part in draft.parts(table) if part.startswith(_SETTLED)}
+            logged = draft.parts(MEMBER_LOG) if table == "members" else {}
+            settled = {p for p in draft.parts(table) if p.startswith(SETTLED) and not logged}
             unsettled = draft.parts(table).keys() - settled
             rows = draft.read(table, unsettled) if settled else run.plan_table(table, draft)
-            part = F.when(F.expr(IS_WAITING), _JUST_SENT).otherwise(f"{_SETTLED}_{uuid4().hex}")
+            part = F.when(F.expr(IS_WAITING), _JUST_SENT).otherwise(f"{SETTLED}_{uuid4().hex}")
             draft.replace_parts(table, updates.mark_sent(rows.withColumn(PART, part)), settled)
+            draft.forget(MEMBER_LOG, logged)
 
         in_parallel(run.spark, *(partial(mark, table) for table in set(tables)))
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from redtag.config import PlannerConfig, RunSettings
 from redtag.operators import (
@@ -20,10 +22,16 @@ from redtag.operators import (
     supply,
     timing,
 )
+from redtag.operators.joins import found_in, missing_from
+from redtag.operators.layout import ProductLayout, part_of_slice, slice_part
 from redtag.session import in_parallel
 from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
 from redtag.sources.scratch import materialize
+from redtag.sources.store import PART
+
+# The tables that lie in the week's layout, and are kept in it.
+_DEALT_TABLES = ("store_pairs", "priced_pairs")
 
 
 class PlanningWeek:
@@ -58,7 +66,9 @@ class PlanningWeek:
         """
         for table in tables:
             if table not in self._kept:
-                self.continue_from(table, materialize(getattr(self, table), table))
+                rows = getattr(self, table)
+                bucketing = self.layout.bucketing() if table in _DEALT_TABLES else None
+                self.continue_from(table, materialize(rows, table, bucketing))
         return self
 
     def continue_from(self, table: str, written: DataFrame) -> None:
@@ -66,7 +76,15 @@ class PlanningWeek:
         setattr(self, table, written)
         self._kept.add(table)
 
-    def _keep_side_by_side(self, *independent_tables: str) -> None:
+    def narrow_to(self, slices: Collection[timing.Slice]) -> None:
+        """Plan only some types and seasons. Of stored pairs and receipts, only theirs are read."""
+        own = F.col(PART).isin([part_of_slice(only) for only in slices])
+        self.priced_pairs = self.priced_pairs.where(own)
+        self.receipts = self.receipts.where(own)
+        self.products = self.products.where(timing.in_slices(slices))
+
+    def keep_side_by_side(self, *independent_tables: str) -> None:
+        """Like `keep`, for tables of which none needs another."""
         in_parallel(self.inputs.spark, *(partial(self.keep, name) for name in independent_tables))
 
     # Stored state and rules
@@ -204,17 +222,33 @@ class PlanningWeek:
 
     @cached_property
     def final_discounts(self) -> DataFrame:
-        """The discounts that give each product's kill price."""
-        return eligibility.final_discounts(self.products, self.inputs.classes, self.overrides)
+        """The discounts that give each product's kill price, and the part of its slice."""
+        products = self.products.withColumn(PART, slice_part())
+        return eligibility.final_discounts(products, self.inputs.classes, self.overrides)
+
+    @cached_property
+    def layout(self) -> ProductLayout:
+        """The partitioning of the pairs."""
+        snapshot = self.inputs.snapshot(self.run_date)
+        return ProductLayout.fitted_to(snapshot, self.members, self.holds)
+
+    @cached_property
+    def store_pairs(self) -> DataFrame:
+        """The new pairs of any style, with their product's prices and receipt days in the store."""
+        facts = (self.stock_rows, self.members, self.holds)
+        pairs = eligibility.summarize_pairs(*facts, self.run_date, self.layout)
+        return eligibility.store_price_rollup(pairs)
 
     @cached_property
     def priced_pairs(self) -> DataFrame:
-        """The new pairs, with their product's prices, kill price and receipt days in the store."""
-        self.keep("products")
+        """Those of plannable styles, with their kill price."""
+        in_parallel(
+            self.inputs.spark, lambda: self.keep("products").final_discounts, lambda: self.layout
+        )
         terms = eligibility.product_terms(
             self.stock_rows, self.plannable_styles, self.final_discounts
         )
-        priced = eligibility.with_kill_price(eligibility.store_price_rollup(self.pairs), terms)
+        priced = eligibility.with_kill_price(self.store_pairs, terms, self.layout)
         return priced.where("plannable").drop("plannable")
 
     @cached_property
@@ -254,8 +288,9 @@ class PlanningWeek:
     @cached_property
     def late_members(self) -> DataFrame:
         """The eligible pairs that join a plan which already runs for their product."""
+        stored = (self.members, self.headers)
         offers = eligibility.late_join_offers(
-            self.eligible_pairs, self.receipts, self.members, self.headers, self.store_groups
+            self.eligible_pairs, self.receipts, *stored, self.store_groups, self.layout
         )
         return eligibility.late_members(offers)
 
@@ -321,7 +356,7 @@ class PlanningWeek:
 
         Supply is joined before the rules multiply the candidates.
         """
-        self._keep_side_by_side("unaligned_candidates", "marked_down", "style_supply")
+        self.keep_side_by_side("unaligned_candidates", "style_supply")
         supplied = supply.with_supply(self.flagged_candidates, self.style_supply)
         matches = timing.match_parameters(supplied, self.active_parameters)
         return supply.supply_gate(matches, self.settings, self.config.special_chain_id)
@@ -375,10 +410,36 @@ class PlanningWeek:
         """The numbered products, with the name of their plan after splitting."""
         return assembly.split_oversize_plans(self.numbered_products, self.config.split)
 
+    @cached_property
+    def unsplit_plans(self) -> DataFrame:
+        """The new plans with their sizes, before any is split."""
+        self.keep("kept_products")
+        return assembly.unsplit_plans(self.named_products)
+
+    @cached_property
+    def oversize_plans(self) -> DataFrame:
+        """Those of them that can't stay whole."""
+        return self.keep("unsplit_plans").unsplit_plans.where(~assembly.fits(self.config.split))
+
+    @cached_property
+    def split_products(self) -> DataFrame | None:
+        """The `plan_products` of the oversize plans, if any. Only these need to be numbered."""
+        if self.oversize_plans.isEmpty():
+            return None
+        named = found_in(self.named_products, self.oversize_plans, ["base_name"])
+        numbered = assembly.number_plan_products(named)
+        return materialize(assembly.split_oversize_plans(numbered, self.config.split), "split")
+
+    def _with_split_products(self, whole: DataFrame) -> DataFrame:
+        whole, split = whole.withColumn("mdo_plan_nm", F.col("base_name")), self.split_products
+        return whole if split is None else whole.unionByName(split.select(*whole.columns))
+
     @cached_property
     def plans(self) -> DataFrame:
         """The new plans, before they have a policy."""
-        return assembly.plan_facts(self.plan_products)
+        whole = self.keep("unsplit_plans").unsplit_plans.where(assembly.fits(self.config.split))
+        plans = assembly.plan_facts(self._with_split_products(whole))
+        return plans if self.split_products is None else materialize(plans.distinct(), "plans")
 
     @cached_property
     def policies(self) -> DataFrame:
@@ -400,12 +461,15 @@ class PlanningWeek:
     @cached_property
     def published_products(self) -> DataFrame:
         """The products of the plans that got a header."""
-        return assembly.products_with_override(self.plan_products, self.policies)
+        policies, whole = self.policies, self.named_products
+        if self.split_products is not None:
+            whole = missing_from(whole, self.oversize_plans, ["base_name"])
+        return assembly.products_with_override(self._with_split_products(whole), policies)
 
     @cached_property
     def new_members(self) -> DataFrame:
         """The rows to append to the member table."""
         rows = assembly.expand_to_stores(
-            self.published_products, self.eligible_pairs, self.store_groups
+            self.published_products, self.eligible_pairs, self.store_groups, self.layout
         )
         return eligibility.as_new_members(rows)

@@ -33,7 +33,7 @@ Job = Callable[[Run], object]
 def _stages(config: PlannerConfig) -> list[dict[str, Job]]:
     """The jobs in order, under the names by which they record their work.
 
-    Within a stage no job reads what another writes, so they run side by side.
+    Within a stage no job reads what another writes, so they run side by side, under one marker.
     """
 
     def exports(*feeds: str) -> dict[str, Job]:
@@ -41,7 +41,7 @@ def _stages(config: PlannerConfig) -> list[dict[str, Job]]:
 
     return [
         {_FIRST_JOB: upkeep.maintain_plans, planning.CLASSIFY: planning.classify_items},
-        {planning.FIND: planning.find_eligible},
+        {planning.FIND: planning.find_eligible, "prepare_creation": _prepare_creation},
         {planning.CREATE: planning.create_plans},
         {
             "move_plans": upkeep.move_plans,
@@ -55,6 +55,11 @@ def _stages(config: PlannerConfig) -> list[dict[str, Job]]:
     ]
 
 
+def _prepare_creation(run: Run) -> None:
+    if run.step(planning.CREATE) not in run.state.current().steps:
+        planning.prepare_creation(run)
+
+
 def _run_job(run: Run, name: str, job: Job) -> None:
     try:
         job(run)
@@ -75,9 +80,9 @@ def weekly_run(
 ) -> Run:
     """Run those jobs of the cycle that haven't finished for the run date, and return the run.
 
-    Schemas and settings are checked before anything is written. Each job publishes all its tables
-    or none, so after a failure, reported as `StepFailed`, the same call carries on from the failed
-    job. Once the week is finished, the call changes nothing.
+    Schemas and settings are checked before anything is written. Each stage publishes all its
+    tables or none, so after a failure, reported as `StepFailed`, the same call carries on from the
+    failed stage. Once the week is finished, the call changes nothing.
     """
     run = Run(spark, input_dir, state_dir, output_dir, run_date, config, on_write, calendars)
     state = run.state.current()
@@ -93,7 +98,8 @@ def weekly_run(
     for stage in _stages(config):
         state = run.state.current()
         pending = [name for name in stage if not _is_done(run, state, name, earlier)]
-        in_parallel(spark, *(partial(_run_job, run, name, stage[name]) for name in pending))
+        with run.state.together():
+            in_parallel(spark, *(partial(_run_job, run, name, stage[name]) for name in pending))
         earlier += stage
     return run
 

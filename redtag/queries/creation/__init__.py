@@ -47,7 +47,9 @@ def split_plan_members(
 ) -> DataFrame:
     """Each planned product in each of its eligible stores, with its plan's name once split."""
     week = planning_week(spark, input_dir, run_date).keep("priced_pairs")
-    rows = assembly.expand_to_stores(week.plan_products, week.eligible_pairs, week.store_groups)
+    rows = assembly.expand_to_stores(
+        week.plan_products, week.eligible_pairs, week.store_groups, week.layout
+    )
     return rows.select("base_name", "row_no", *PAIR, "cluster_group_id", "store_cnt", *PLAN)
 
 
@@ -62,7 +64,7 @@ def plan_periods(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The weeks in which forced or just marked down plans may or must mark down."""
-    return planning_week(spark, input_dir, run_date).keep("plans").periods
+    return planning_week(spark, input_dir, run_date).periods
 
 
 def publish_members(

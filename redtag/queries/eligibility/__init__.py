@@ -11,6 +11,7 @@ from redtag.operators import eligibility, explanations
 from redtag.operators.joins import lookup
 from redtag.plans import planning
 from redtag.queries.context import DEFAULT_RUN_DATE, dry_run, planning_week
+from redtag.sources.store import PART
 
 
 def new_geo_prods(
@@ -36,7 +37,7 @@ def receipt_dates(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """First and last receipt day per eligible product and cluster group, planned or not."""
-    return planning_week(spark, input_dir, run_date).receipts.drop("pair_cnt")
+    return planning_week(spark, input_dir, run_date).receipts.drop("pair_cnt", PART)
 
 
 def find_eligible(

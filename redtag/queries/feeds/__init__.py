@@ -51,6 +51,14 @@ def export_snapshot_history(
     return read_feed(spark, paths)
 
 
+def deliver_feeds(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The manifest of a delivery of both plan feeds and the member feed: one row per file."""
+    run = dry_run(spark, input_dir, run_date)
+    return export.deliver_feeds(run, f"{run.outputs.root}/optimizer")
+
+
 def export_reconciliation(
     spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -148,6 +148,13 @@ def refresh_periods(
     )
 
 
+def member_change_log(
+    spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The member rows that upkeep, moves and period changes take and add, as they log them."""
+    return upkeep.log_member_changes(dry_run(spark, input_dir, run_date))
+
+
 def mark_sent(spark: SparkSession, input_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Both plan tables by plan, action and status, after all waiting rows are marked as sent."""
     run = dry_run(spark, input_dir, run_date)

@@ -11,7 +11,18 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+
+_JOIN_OPTIONS = {
+    # One plan, style or store can own a third of a table. Splitting its join partition is worth an
+    # extra shuffle, which Spark will not add unless told so.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default Spark builds Bloom filters only from tables that it could as well broadcast. These
+    # allow far larger ones, in a filter of 32 MB.
+    f"{_BLOOM_FILTER}.creationSideThreshold": "512m",
+    **{f"{_BLOOM_FILTER}.{items}": str(1 << 25) for items in ("expectedNumItems", "maxNumItems")},
+    **{f"{_BLOOM_FILTER}.{bits}": str(1 << 28) for bits in ("numBits", "maxNumBits")},
+}
 
 _STARTUP_OPTIONS = {
     # A weekly run has several hundred stages, many of them alike. Compile each only once.
@@ -35,13 +46,10 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Let Spark split every skewed join, unless the session has chosen otherwise.
-
-    One plan, style or store can own a third of a table. Splitting its join partition is worth an
-    extra shuffle, which Spark will not add unless told so.
-    """
-    if spark.conf.get(_FORCE_SKEW_SPLITS, None) is None:
-        spark.conf.set(_FORCE_SKEW_SPLITS, "true")
+    """Let Spark split skewed joins and filter large ones, unless the session says otherwise."""
+    for option, value in _JOIN_OPTIONS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
     return spark
 
 

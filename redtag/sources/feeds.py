@@ -2,28 +2,14 @@
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from uuid import uuid4
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redtag.sources.files import Files
 
-# Spark's writers can't name their files, so tasks do the writing. Their code travels with them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_NEWLINE = b"\n"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 @dataclass(frozen=True)
@@ -35,32 +21,51 @@ class FeedFormat:
     heading: str
     lines_per_file: int
 
-    def file_name(self, file_no: int) -> str:
+    def file_name(self, file_no: int | str) -> str:
         """The name of one file. The first, number 0, has no suffix."""
         suffix = f"_{file_no}" if file_no else ""
         return f"{self.stem}{suffix}.{self.extension}"
 
 
-def write_feed(records: DataFrame, feed: FeedFormat, folder: str) -> None:
-    """Write lines into a new folder, in the order of their gapless row_no.
+def write_feed(
+    records: DataFrame, feed: FeedFormat, folder: str, record_count: int | None = None
+) -> None:
+    """Write lines into a new folder, in the order of their gapless row_no, one task to a file.
 
-    A task that holds all lines of a file writes it on the spot. Only files that straddle tasks are
-    shuffled, as a few long pieces. No lines give one file with just the heading.
+    The folder may be on any storage that the session can write to. No lines give one file with
+    just the heading. ``record_count`` saves counting the records.
     """
     files = Files(records.sparkSession, folder)
-    if files.names(folder):
-        raise FileExistsError(f"{folder} isn't empty")
-    files.make_folder(folder)
-    uri = re.sub("^s3a:", "s3:", files.uri(folder))
-    pieces = records.select("row_no", F.col("line").cast("binary")).mapInArrow(
-        partial(_write_whole_files, feed, uri), "file_no long, row_no long, lines long, text binary"
-    )
-    finished = pieces.groupBy("file_no").applyInArrow(
-        lambda own: _write_file(feed, uri, own), "file_no long"
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    first_file, size = f"{folder}/{feed.file_name(0)}", feed.lines_per_file
+    file_count = -(-(records.count() if record_count is None else record_count) // size)
+    if not file_count:
+        files.create_text(first_file, feed.heading + "\n")
+        return
+    file_no = F.expr(f"int((row_no - 1) div {size})")
+    dealt = records.repartitionById(file_count, file_no) if file_count > 1 else records.coalesce(1)
+    heading = F.when((F.col("row_no") - 1) % size == 0, feed.heading)
+    lines = dealt.sortWithinPartitions("row_no").select(F.concat_ws("\n", heading, "line"))
+    files.save_partitions(lines, folder, feed.file_name)
+    files.rename(f"{folder}/{feed.file_name('0')}", first_file)
+
+
+def describe_feed(spark: SparkSession, feed: FeedFormat, folder: str) -> DataFrame:
+    """What a receiver can check of each file: its lines below the heading, size and digest."""
+    suffix = f"substring(file_name, {len(feed.stem) + 1})"
+    without_breaks = r"replace(string(content), '\n', '')"
+    return (
+        spark.read.load(folder, "binaryFile")
+        .selectExpr(f"{_FILE_NAME} AS file_name", "length", "content")
+        .selectExpr(
+            f"int('0' || regexp_extract({suffix}, '^_([0-9]+)')) AS file_no",
+            "file_name",
+            f"length - octet_length({without_breaks}) - 1 AS line_cnt",
+            "length AS byte_cnt",
+            "sha2(content, 256) AS sha256",
+        )
     )
-    finished.write.format("noop").mode("append").save()
-    if not files.exists(first := f"{folder}/{feed.file_name(0)}"):
-        files.create_text(first, feed.heading + "\n")
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,53 +73,10 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
     Each file, whose length the writer limits, is read and numbered by one task.
     """
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     unterminated = r"if(endswith(value, '\n'), left(value, length(value) - 1), value)"
     return (
         spark.read.text(folder, wholetext=True)
-        .selectExpr(f"{name} AS file_name", rf"split({unterminated}, '\n') AS lines")
+        .selectExpr(f"{_FILE_NAME} AS file_name", rf"split({unterminated}, '\n') AS lines")
         .selectExpr("file_name", "posexplode_outer(lines)")
         .selectExpr("file_name", "bigint(pos) AS line_no", "col AS line")
     )
-
-
-def _pieces(feed: FeedFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of consecutive lines that belong to one file."""
-    for batch in filter(len, batches):
-        numbers = batch["row_no"].to_numpy()
-        file_nos = (numbers - 1) // feed.lines_per_file
-        breaks = (np.diff(numbers) != 1) | (np.diff(file_nos) != 0)
-        bounds = np.flatnonzero(np.r_[True, breaks, True])
-        runs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), batch["line"])
-        pieces = pa.record_batch(
-            {
-                "file_no": file_nos[bounds[:-1]],
-                "row_no": numbers[bounds[:-1]],
-                "lines": np.diff(bounds),
-                "text": pc.binary_join(runs, _NEWLINE),
-            }
-        )
-        yield from (pieces.slice(i, 1) for i in range(len(pieces)))
-
-
-def _write_whole_files(
-    feed: FeedFormat, uri: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for _, run in groupby(_pieces(feed, batches), lambda piece: piece["file_no"][0]):
-        pieces = pa.Table.from_batches(run)
-        if pc.sum(pieces["lines"]).as_py() == feed.lines_per_file:
-            _write_file(feed, uri, pieces)
-        else:
-            yield from pieces.to_batches()
-
-
-def _write_file(feed: FeedFormat, uri: str, pieces: pa.Table) -> pa.Table:
-    """Write one file under a hidden name and then rename it, so that a task can be repeated."""
-    system, folder = fs.FileSystem.from_uri(uri)
-    unfinished = f"{folder}/.{uuid4().hex}"
-    with system.open_output_stream(unfinished, compression=None) as file:
-        file.write(feed.heading.encode() + _NEWLINE)
-        for index in np.argsort(pieces["row_no"].to_numpy()):
-            file.write(pieces["text"][index].as_py() + _NEWLINE)
-    system.move(unfinished, f"{folder}/{feed.file_name(pieces['file_no'][0].as_py())}")
-    return pieces.select(["file_no"]).slice(0, 1)

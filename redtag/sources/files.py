@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Up to this size on disk, a lookup table is handled by one task and broadcast to the others.
 SMALL_TABLE_BYTES = 4 << 20
@@ -12,9 +14,8 @@ class Files:
     """The Hadoop file system that holds ``location``, under the session's configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        context = spark.sparkContext
-        self._gateway = context._gateway
-        self._conf = context._jsc.hadoopConfiguration()
+        self._jvm = spark._jvm
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(self._conf)
 
@@ -22,9 +23,9 @@ class Files:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._path(path))
 
-    def uri(self, path: str) -> str:
-        """The full address of a path, for use outside Hadoop."""
-        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
@@ -73,5 +74,28 @@ class Files:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
 
+    def save_partitions(self, lines: DataFrame, folder: str, name: Callable[[str], str]) -> None:
+        """Write each partition of a text column as one UTF-8 file, in a folder that must be new.
+
+        A file gets the ``name`` of its partition's number; an empty partition gives none. Spark's
+        own writers can't name files, so this takes Hadoop's text format, which calls a file after
+        a setting that each task expands for itself. No row leaves the executors' JVMs, and a
+        repeated task does no harm, since files are committed as in any other write.
+        """
+        job = self._java_class("org.apache.hadoop.mapred.JobConf")(self._conf)
+        job.set("mapreduce.map.input.file", "/" + name("${mapreduce.task.partition}"))
+        job.set("mapred.outputformat.numOfTrailingLegs", "1")
+        job.set("mapreduce.output.fileoutputformat.compress", "false")
+        job.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        encoders = self._java_class("org.apache.spark.sql.Encoders")
+        keys_alone = getattr(lines.selectExpr("*", "string(NULL)")._jdf, "as")
+        pairs = keys_alone(encoders.tuple(encoders.STRING(), encoders.STRING())).javaRDD()
+        text, output_format = (
+            self._java_class(f"org.apache.hadoop.{kind}")._java_lang_class
+            for kind in ("io.Text", "mapred.lib.MultipleTextOutputFormat")
+        )
+        pairs = self._java_class("org.apache.spark.api.java.JavaPairRDD").fromJavaRDD(pairs)
+        pairs.saveAsHadoopFile(folder, text, text, output_format, job)
+
     def _java_class(self, name: str):
-        return getattr(self._gateway.jvm, name)
+        return getattr(self._jvm, name)

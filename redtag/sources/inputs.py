@@ -37,6 +37,15 @@ class Inputs:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> Inputs:
+        """The same inputs with other rows for one table. Raises `SchemaError` as `check` does."""
+        declared = schemas.TABLES[name]
+        if problems := list(schemas.mismatches(declared, rows.schema, name)):
+            raise SchemaError("; ".join(problems))
+        changed = Inputs(self.spark, self.folder)
+        changed._opened = self._opened | {name: rows.select(*declared.names)}
+        return changed
+
     def check(self, names: Iterable[str] = schemas.TABLES) -> None:
         """Raise `SchemaError` if a table lacks a declared column or stores it under another type.
 

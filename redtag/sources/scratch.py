@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import SettingsError
+from redtag.sources.bucketing import Bucketing
 from redtag.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/redtag-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, bucketing: Bucketing | None = None) -> DataFrame:
     """Write rows that several steps will read, and return the written table.
 
     Unlike a cache, the table survives the loss of executors and cuts the query plan short. Its
@@ -32,6 +33,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     Files(spark, folder).make_temporary_folder(folder)
+    if bucketing:
+        bucketing.write(rows, folder)
+        return bucketing.read(spark, folder, rows.schema)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,15 +1,16 @@
 """Parquet tables that are published together or not at all.
 
 Parquet can't be updated in place, and a plan's header must never be visible without its members.
-So every write goes to a new folder, and a small numbered JSON file then names the folders that
-are current::
+So Spark writes to new folders, and one small marker then names them::
 
-    <root>/_versions/00000007/version.json
     <root>/members/<unique id>/*.parquet
     <root>/feeds/<unique id>/*.txt
+    <root>/_versions/00000007/version.json           a step, with all folders that are current
+    <root>/_versions/00000007.slices/<order>.json    a slice on top of it, with its own folders
 
-A table consists of named parts, such as one snapshot date or one week's new plans, so that a job
-can add or redo its own share without rewriting the rest. Nothing here deletes data.
+A table consists of named parts, such as one snapshot date or one slice's new plans. Steps follow
+each other, and one that was overtaken is refused. Slices only add parts under names of their own,
+so any number may run between two steps. Nothing here deletes data.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ import copy
 import json
 import logging
 import threading
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
+from dataclasses import asdict
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redtag.errors import StateError
+from redtag.sources.bucketing import Bucketing
 from redtag.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -36,20 +39,24 @@ WriteListener = Callable[[str, str], None]
 
 PART = "part"
 
-_MANIFEST = "version.json"
-_NO_TABLE = {"parts": {}}
+_MARKER = "version.json"
 
 _publishing = threading.Lock()
 
 
 class Version:
-    """The tables as one step left them."""
+    """The tables as one step, and the slices on top of it, left them."""
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict):
         self.spark = spark
         self.root = root
         self.manifest = manifest
 
+    @property
+    def number(self) -> int:
+        """How many steps have been published."""
+        return self.manifest["number"]
+
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
@@ -57,7 +64,7 @@ class Version:
 
     @property
     def steps(self) -> dict[str, int]:
-        """The finished steps, each with the number of the last version that it published."""
+        """The finished steps and slices, each with the number of the last version it is part of."""
         return self.manifest["steps"]
 
     @property
@@ -80,85 +87,84 @@ class Version:
         return {part: f"{self.root}/{folder}" for part, folder in parts.items()}
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """A table, or those of the given parts that it has."""
+        """A table, or those of the given parts that it has. A single part keeps its buckets."""
         if not self.has(table):
             raise StateError(f"{self.root} has no table {table}")
-        schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
-        stored = self.parts(table)
-        wanted = stored.keys() if parts is None else stored.keys() & set(parts)
+        entry, stored = self.manifest["tables"][table], self.parts(table)
+        schema = StructType.fromJson(entry["schema"])
+        wanted = sorted(stored.keys() if parts is None else stored.keys() & set(parts))
         if not wanted:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*(stored[part] for part in sorted(wanted)))
+        if len(wanted) == 1 and (bucketing := entry.get("bucketing", {}).get(wanted[0])):
+            return Bucketing(**bucketing).read(self.spark, stored[wanted[0]], schema)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*map(stored.get, wanted), recursiveFileLookup=True)
 
 
-class Draft(Version):
-    """The next version while it is being written. Only its writer can see it."""
+class SliceDraft(Version):
+    """A version to which one writer is adding parts. Nobody else can see them yet."""
 
-    def __init__(self, base: Version, step: str, files: Files, on_write: WriteListener | None):
-        super().__init__(base.spark, base.root, copy.deepcopy(base.manifest))
-        self.base = base
-        self._step = step
-        self._files = files
-        self._on_write = on_write
-        self._used_parts: defaultdict[str, set[str]] = defaultdict(set)
-        self._used_whole: set[str] = set()
-
-    def has(self, table: str) -> bool:
-        if not super().has(table):
-            self._used_whole.add(table)
-        return super().has(table)
+    def __init__(self, store: TableStore, manifest: dict, step: str):
+        super().__init__(store.spark, store.root, manifest)
+        self.step = step
+        self.additions: list[dict] = []
+        self._store = store
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
-        if parts is None:
-            self._used_whole.add(table)
+    def put(
+        self, table: str, rows: DataFrame, part: str, bucketing: Bucketing | None = None
+    ) -> DataFrame:
+        """Add one part, or replace it if it exists, and return its rows as written."""
+        folder = self.new_folder(table)
+        if bucketing:
+            bucketing.write(rows, folder)
         else:
-            self._used_parts[table].update(parts := list(parts))
-        return super().read(table, parts)
+            rows.write.parquet(folder)
+        self._record(table, rows.schema, {part: folder}, bucketing)
+        return self.read(table, [part])
 
-    def applied_to(self, latest: Version) -> dict:
-        """The manifest that follows ``latest``, with this draft's changes.
+    def new_folder(self, purpose: str) -> str:
+        """An unused path in the store."""
+        return f"{self.root}/{purpose}/{uuid4().hex}"
 
-        Raises `StateError` if a table or part that the draft used has changed since it began.
-        """
-        before, merged = self.base.manifest, copy.deepcopy(latest.manifest)
-        for table in sorted(self._used_whole | self._used_parts.keys()):
-            old, theirs, ours = (
-                manifest["tables"].get(table, _NO_TABLE)
-                for manifest in (before, merged, self.manifest)
-            )
-            clashes = old.get("edition") != theirs.get("edition") or any(
-                theirs["parts"].get(part) not in (old["parts"].get(part), ours["parts"].get(part))
-                for part in self._used_parts[table]
-            )
-            if clashes or (table in self._used_whole and theirs != old):
-                raise StateError(f"another job changed {table} during {self._step}; run it again")
-            if ours != old:
-                parts = _with_changes(theirs["parts"], old["parts"], ours["parts"])
-                merged["tables"][table] = ours | {"parts": parts}
-        for section in ("steps", "batches", "feeds"):
-            old, ours = before[section], self.manifest[section]
-            merged[section] = _with_changes(merged[section], old, ours)
-        merged["steps"][self._step] = merged["number"] = latest.manifest["number"] + 1
-        return merged
-
-    def replace(self, table: str, rows: DataFrame, part: str = "all") -> DataFrame:
+    def new_feed_folder(self) -> str:
+        """An unused path for this step's feed files, which supersede those of earlier attempts."""
+        self._add({"feeds": {self.step: f"feeds/{uuid4().hex}"}})
+        return f"{self.root}/{self.manifest['feeds'][self.step]}"
+
+    def _record(
+        self, table: str, schema: StructType, parts: dict, bucketing: Bucketing | None = None
+    ) -> None:
+        entry = {
+            "schema": schema.toNullable().jsonValue(),
+            "parts": {part: path.removeprefix(f"{self.root}/") for part, path in parts.items()},
+            "bucketing": dict.fromkeys(parts, asdict(bucketing)) if bucketing else {},
+        }
+        self._add({"tables": {table: entry}})
+        log.info("%s wrote %s", self.step, table)
+        if self._store.on_write:
+            self._store.on_write(self.step, table)
+
+    def _add(self, addition: dict) -> None:
+        self.additions.append(addition)
+        _extend(self.manifest, addition)
+
+
+class Draft(SliceDraft):
+    """The next version while it is being written. It may also replace or leave out what was."""
+
+    def replace(
+        self, table: str, rows: DataFrame, part: str = "all", bucketing: Bucketing | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self._begin_edition(table)
-        return self.put(table, rows, part)
+        self.forget(table, self.parts(table))
+        return self.put(table, rows, part, bucketing)
 
     def replace_parts(self, table: str, rows: DataFrame, keep: Iterable[str] = ()) -> None:
         """Make the table consist of the parts to ``keep`` and of ``rows``, as in `put_parts`."""
-        self._begin_edition(table, keep)
+        self.forget(table, self.parts(table).keys() - set(keep))
         self.put_parts(table, rows)
 
-    def put(self, table: str, rows: DataFrame, part: str) -> DataFrame:
-        """Add one part, or replace it if it exists, and return its rows as written."""
-        folder = self.new_folder(table)
-        rows.write.parquet(folder)
-        self._record(table, rows.schema, {part: folder})
-        return self.read(table, [part])
-
     def put_parts(self, table: str, rows: DataFrame) -> list[str]:
         """Add or replace one part per value of the column `PART`, and return their names.
 
@@ -168,61 +174,38 @@ class Draft(Version):
         rows.write.partitionBy(PART).parquet(folder)
         return self.adopt_parts(table, rows.drop(PART).schema, folder)
 
-    def new_folder(self, purpose: str) -> str:
-        """An unused path in the store."""
-        return f"{self.root}/{purpose}/{uuid4().hex}"
-
     def adopt_parts(self, table: str, schema: StructType, folder: str) -> list[str]:
         """Like `put_parts`, for rows that were written by `PART` at or below a `new_folder`."""
         prefix = f"{PART}="
         written = {
             name.removeprefix(prefix): f"{folder}/{name}"
-            for name in self._files.names(folder)
+            for name in self._store.files.names(folder)
             if name.startswith(prefix)
         }
         self._record(table, schema, written)
         return list(written)
 
-    def new_feed_folder(self) -> str:
-        """An unused path for this step's feed files, which supersede those of earlier attempts."""
-        self.manifest["feeds"][self._step] = f"feeds/{uuid4().hex}"
-        return self.feeds[self._step]
-
     def clear(self, table: str, schema: StructType) -> None:
         """Make a table empty, creating it if need be."""
-        self._begin_edition(table)
+        self.forget(table, self.parts(table))
         self._record(table, schema, {})
 
     def forget(self, table: str, parts: Iterable[str]) -> None:
         """Leave parts out of this version. Their files stay for the versions before it."""
         for part in self.parts(table).keys() & set(parts):
-            self._used_parts[table].add(part)
             del self.manifest["tables"][table]["parts"][part]
 
-    def _begin_edition(self, table: str, keep: Iterable[str] = ()) -> None:
-        """Start the table afresh, which no job that is using any part of it may overlook."""
-        self._used_whole.add(table)
-        self.forget(table, self.parts(table).keys() - set(keep))
-        self.manifest["tables"].setdefault(table, {"parts": {}})["edition"] = uuid4().hex
-
-    def _record(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
-        self._used_parts[table].update(parts)
-        entry = self.manifest["tables"].setdefault(table, {"parts": {}})
-        entry["schema"] = schema.toNullable().jsonValue()
-        entry["parts"] |= {part: path.removeprefix(f"{self.root}/") for part, path in parts.items()}
-        log.info("%s wrote %s", self._step, table)
-        if self._on_write:
-            self._on_write(self._step, table)
 
-
-def _with_changes(target: dict, old: dict, new: dict) -> dict:
-    """``target`` with whatever was added, changed or removed on the way from ``old`` to ``new``."""
-    kept = {key: value for key, value in target.items() if key in new or key not in old}
-    return kept | {key: value for key, value in new.items() if value != old.get(key)}
+def _extend(manifest: dict, addition: dict) -> None:
+    for table, entry in addition.get("tables", {}).items():
+        parts = manifest["tables"].get(table, {}).get("parts", {}) | entry["parts"]
+        manifest["tables"][table] = entry | {"parts": parts}
+    for section in ("steps", "feeds"):
+        manifest[section] |= addition.get(section, {})
 
 
 class TableStore:
-    """A folder of versioned tables. Jobs that touch different parts can run side by side.
+    """A folder of tables, and of the markers that say which of them are current.
 
     ``on_write(step, table)`` is called after each write, before the step is published.
     """
@@ -230,45 +213,77 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, on_write: WriteListener | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._on_write = on_write
-        self._files = Files(spark, self.root)
+        self.on_write = on_write
+        self.files = Files(spark, self.root)
         self._versions = f"{self.root}/_versions"
+        self._read_marker = lru_cache(maxsize=1024)(self.files.read_text)
         self._seen_number: int | None = None
+        self._joint_manifest: dict | None = None
 
     def current(self) -> Version:
         """The latest published version."""
-        number = self._latest_number()
-        if number:
-            return self._load(number)
-        empty = {"number": 0, "steps": {}, "batches": {}, "feeds": {}, "tables": {}}
-        return Version(self.spark, self.root, empty)
+        return self._load(self._latest_number())
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         return self.current().read(table)
 
     def after(self, step: str) -> Version:
-        """The version that a step published, whatever has happened since."""
+        """The version that a step published, whatever later steps have done."""
         steps = self.current().steps
         if step not in steps:
             raise StateError(f"{step} has not finished in {self.root}")
         return self._load(steps[step])
 
     @contextmanager
-    def publish(self, step: str) -> Iterator[Draft]:
-        """Make the block's writes current when it ends. If it fails, none of them count."""
-        draft = Draft(self.current(), step, self._files, self._on_write)
+    def publish(self, step: str, base: Version | None = None) -> Iterator[Draft]:
+        """Make the block's writes current when it ends. If it fails, none of them count.
+
+        Raises `StateError` if anything was published since the block began, or after ``base``.
+        """
+        joint = self._joint_manifest
+        with nullcontext(joint) if joint else self._next_version(base) as manifest:
+            yield Draft(self, manifest, step)
+            manifest["steps"][step] = manifest["number"]
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish the steps of the block under one marker, so that they can run side by side.
+
+        None of them may use a table that another writes.
+        """
+        with self._next_version(None) as self._joint_manifest:
+            try:
+                yield
+            finally:
+                self._joint_manifest = None
+
+    @contextmanager
+    def publish_slice(self, step: str) -> Iterator[SliceDraft]:
+        """Add the block's parts under a marker of their own, whichever slices come first.
+
+        Raises `StateError` if a step was published meanwhile.
+        """
+        draft = SliceDraft(self, self.current().manifest, step)
         yield draft
+        number, unique = draft.number, uuid4().hex
+        marker = json.dumps([*draft.additions, {"steps": {step: number}}])
+        pending = f"{self._path(number)}.slices/{unique}.pending"
+        self.files.create_text(pending, marker)
         with _publishing:
-            while not self._claim(draft.applied_to(self.current())):
-                log.info("another application published before %s; trying again", step)
+            name = f"{len(self._slices(number)):08d}-{unique}.json"
+            if self._latest_number() == number:
+                self.files.rename(pending, f"{self._path(number)}.slices/{name}")
+            # Another application's step may have come just now.
+            if self._latest_number() != number:
+                raise StateError(f"another job published during {step}; run it again")
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the latest versions needs, for a housekeeping job.
 
         Only meaningful while no job is writing, since its drafts look unused too.
         """
-        numbers = range(1, self._latest_number() + 1)[-max(keep_versions, 1) :]
+        numbers = range(self._latest_number() + 1)[-max(keep_versions, 1) :]
         used = set()
         for version in map(self._load, numbers):
             for named in (version.feeds, *map(version.parts, version.tables)):
@@ -277,39 +292,55 @@ class TableStore:
         return [
             f"{self.root}/{purpose}/{name}"
             for purpose in sorted({*self.current().tables, *(purpose for purpose, _ in used)})
-            for name in self._files.names(f"{self.root}/{purpose}")
+            for name in self.files.names(f"{self.root}/{purpose}")
             if (purpose, name) not in used
         ]
 
+    @contextmanager
+    def _next_version(self, base: Version | None) -> Iterator[dict]:
+        """The marker is a folder, since renaming one never replaces another that has content."""
+        base, claim = base or self.current(), uuid4().hex
+        read_from = [base.number, *base.manifest["slices"]]
+        stamp = {"number": base.number + 1, "read_from": read_from, "slices": [], "claim": claim}
+        manifest = copy.deepcopy(base.manifest) | stamp
+        yield manifest
+        if manifest["steps"] == base.steps:
+            return
+        pending = f"{self._versions}/{claim}.pending"
+        self.files.create_text(f"{pending}/{_MARKER}", json.dumps(manifest))
+        with _publishing, suppress(FileExistsError):
+            if self._slices(base.number) == base.manifest["slices"]:
+                self.files.rename(pending, self._path(base.number + 1))
+                if self._load(base.number + 1).manifest["claim"] == claim:
+                    return
+        raise StateError(f"another job published in {self.root} meanwhile; run this one again")
+
     def _latest_number(self) -> int:
         """Lists the folder once; later calls only look for versions beyond the last one seen."""
         number = self._seen_number
         if number is None:
-            names = self._files.names(self._versions)
+            names = self.files.names(self._versions)
             if any(name.endswith(".json") for name in names):
-                raise StateError(f"move each N.json in {self._versions} to N/{_MANIFEST} first")
+                raise StateError(f"move each N.json in {self._versions} to N/{_MARKER} first")
             number = max(map(int, filter(str.isdigit, names)), default=0)
-        while self._files.exists(self._manifest_path(number + 1)):
+        while self.files.exists(f"{self._path(number + 1)}/{_MARKER}"):
             number += 1
         self._seen_number = number
         return number
 
-    def _claim(self, manifest: dict) -> bool:
-        """Try to make a manifest the next version; false if another application was faster.
-
-        Renaming a file would silently replace the other's on some file systems. Renaming a folder
-        never replaces one that has content.
-        """
-        number, claim = manifest["number"], uuid4().hex
-        pending = f"{self._versions}/{claim}.pending"
-        self._files.create_text(f"{pending}/{_MANIFEST}", json.dumps(manifest | {"claim": claim}))
-        with suppress(FileExistsError):
-            self._files.rename(pending, f"{self._versions}/{number:08d}")
-        return self._load(number).manifest["claim"] == claim
+    def _path(self, number: int) -> str:
+        return f"{self._versions}/{number:08d}"
 
-    def _manifest_path(self, number: int) -> str:
-        return f"{self._versions}/{number:08d}/{_MANIFEST}"
+    def _slices(self, number: int) -> list[str]:
+        names = self.files.names(f"{self._path(number)}.slices")
+        return [name for name in names if name.endswith(".json")]
 
     def _load(self, number: int) -> Version:
-        manifest = json.loads(self._files.read_text(self._manifest_path(number)))
-        return Version(self.spark, self.root, {"feeds": {}} | manifest)
+        manifest = {"number": 0, "steps": {}, "batches": {}, "feeds": {}, "tables": {}}
+        if number:
+            manifest |= json.loads(self._read_marker(f"{self._path(number)}/{_MARKER}"))
+        manifest["slices"] = self._slices(number)
+        for name in manifest["slices"]:
+            for addition in json.loads(self._read_marker(f"{self._path(number)}.slices/{name}")):
+                _extend(manifest, addition)
+        return Version(self.spark, self.root, manifest)

@@ -49,20 +49,16 @@ class WeeklyTable:
 
     name: str
     column: str
-    max_parts_per_week: int = 64
 
     def append(self, draft: Draft, rows: DataFrame) -> set[int]:
-        """Add rows, and return the weeks that got some. A week with too many parts is rewritten."""
-        touched = self._write(draft, rows)
-        crowded = [w for w in touched if len(self._parts_of(draft, [w])) > self.max_parts_per_week]
-        if crowded:
-            self.replace_weeks(draft, crowded, self.read(draft, crowded))
-        return touched
+        """Add rows, as one new part per week, and return the weeks that got some."""
+        part = F.concat_ws("_", F.unix_date(self.column), F.lit(uuid4().hex))
+        return set(map(_week_of, draft.put_parts(self.name, rows.withColumn(PART, part))))
 
     def replace_weeks(self, draft: Draft, weeks: Collection[int], rows: DataFrame) -> None:
         """Replace these weeks by the rows. A week without rows ends up empty."""
         draft.forget(self.name, self._parts_of(draft, weeks))
-        self._write(draft, rows)
+        self.append(draft, rows)
 
     def weeks(self, version: Version) -> set[int]:
         """The weeks that have rows."""
@@ -72,10 +68,6 @@ class WeeklyTable:
         """The rows of some weeks, or of all."""
         return version.read(self.name, None if weeks is None else self._parts_of(version, weeks))
 
-    def _write(self, draft: Draft, rows: DataFrame) -> set[int]:
-        part = F.concat_ws("_", F.unix_date(self.column), F.lit(uuid4().hex))
-        return set(map(_week_of, draft.put_parts(self.name, rows.withColumn(PART, part))))
-
     def _parts_of(self, version: Version, weeks: Collection[int]) -> list[str]:
         return [part for part in version.parts(self.name) if _week_of(part) in weeks]
 

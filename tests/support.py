@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, timedelta
 from itertools import product
 from pathlib import Path
@@ -112,6 +113,34 @@ def assert_same_rows(actual, expected) -> None:
     assert not surplus and not lacking, f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan; after an action on these very rows, as it finally ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def with_options(spark, options: dict[str, str]):
+    """Set session options that were unset, for the length of a block."""
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in options:
+            spark.conf.unset(key)
+
+
+def as_if_large(spark):
+    """Scale Spark's thresholds down, so that it treats a megabyte as it would a terabyte."""
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    return with_options(spark, options)
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a copy of the input tables."""
     connection = duckdb.connect()

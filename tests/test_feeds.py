@@ -1,3 +1,4 @@
+import hashlib
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,7 @@ from redtag.operators.export import Layout, extract_records, read_layout
 from redtag.plans import export, upkeep
 from redtag.sources.feeds import read_feed, write_feed
 from tests.shop import Shop
-from tests.support import R, bag, frame, setup
+from tests.support import R, bag, frame, setup, values, with_options
 
 NUMBERS = Layout(("id",), ("ID",), "my feed+", "dat", order_by=("id",))
 
@@ -20,6 +21,12 @@ def export_rows(rows, layout, folder, lines_per_file):
     return str(folder)
 
 
+@pytest.fixture
+def tmp_path(tmp_path):
+    """A folder that doesn't exist yet."""
+    return tmp_path / "new"
+
+
 def contents(folder):
     visible = (path for path in folder.iterdir() if not path.name.startswith("."))
     return {path.name: path.read_bytes().decode("utf-8") for path in visible}
@@ -138,3 +145,50 @@ def test_reconciliation_finds_spoilt_lines_lost_lines_and_wrong_headings(spark,
     stray.write_text("A|1|1|1\n")
     with pytest.raises(FeedError, match="1 of the files"):
         export.reconcile_member_feed(run)
+
+
+def test_a_delivery_reaches_storage_that_only_the_session_knows(spark, tmp_path):
+    shop = Shop(tmp_path)
+    wide = {"tab_name": export.WIDE_PLAN_FEED, "file_name": "wide_1"}
+    shop.setup["layout"] += [f | wide for f in shop.setup["layout"] if f["file_name"] == "plans"]
+    shop.tables["plan_headers"] = [
+        {"mdo_plan_nm": "dead", "status": "S", "action_cd": 1, "archived": False}
+    ]
+    names = ["dead", "é\n😀", "twice", "twice", None]
+    shop.tables["plan_members"] = [(name, 1, 1, 1, 1, 1, 4, "N", 1, False) for name in names]
+    shop.tables["plan_marks"] = [("HOLD", 1, 1, 1, 1, 1)]
+    config, store = PlannerConfig(lines_per_file=2), tmp_path / "optimizer"
+    store.mkdir(parents=True)
+    mount, destination = "fs.viewfs.mounttable.remote.link./in", "viewfs://remote/in"
+
+    def stop(step, table):
+        if table == "manifest":
+            raise ConnectionError
+
+    with with_options(spark, {mount: store.as_uri()}):
+        with pytest.raises(ConnectionError):
+            export.deliver_feeds(shop.run(spark, config, stop), destination)
+        run = shop.run(spark, config)
+        with pytest.raises(FeedError, match="no delivery"):
+            export.delivery_folder(run, destination)
+        manifest = sorted(export.deliver_feeds(run, destination).collect())
+        folder = Path(export.delivery_folder(run, destination).replace(destination, str(store)))
+
+        assert values(run.state.read("interface_counts"), "total_count") == [0, 0, 5]
+        assert bag(run.state.read("headers"), "status", "action_cd") == bag([("N", 4)])
+        upkeep.mark_sent(run)
+        assert values(export.deliver_feeds(run, destination), "line_cnt") == [0, 0, 0]
+        assert not export.delivery_folder(run, destination).endswith(folder.name)
+
+    assert [(*row[1:4], row.control_cnt) for row in manifest] == [
+        (0, "plans_20010604.txt", 1, 0),
+        (0, "wide_1_20010604.txt", 1, 0),
+        (0, "members_20010604.txt", 2, 5),
+        (1, "members_20010604_1.txt", 3, 5),
+        (2, "members_20010604_2.txt", 1, 5),
+    ]
+    for row in manifest:
+        data = (folder / row.tab_name / row.file_name).read_bytes()
+        assert (row.byte_cnt, row.sha256) == (len(data), hashlib.sha256(data).hexdigest())
+    listed = contents(folder / "manifest")["manifest_20010604.txt"].splitlines()
+    assert listed == ["|".join(map(str, row)) for row in (manifest[0].asDict(), *manifest)]

@@ -1,7 +1,6 @@
 """The building blocks must stay exact, and spread their work, when one key owns most rows."""
 
 import random
-from contextlib import contextmanager
 
 import pytest
 from hypothesis import given, settings
@@ -10,31 +9,14 @@ from pyspark.sql import functions as F
 
 from redtag.operators import eligibility, joins, snapshots
 from redtag.operators.families import find_families
+from redtag.operators.layout import ProductLayout
 from redtag.operators.numbering import number_rows
 from redtag.sources.scratch import materialize
-from tests.support import R, bag, by_key, frame
+from tests.support import R, as_if_large, bag, by_key, executed_plan, frame, values, with_options
 
 ROWS = 60_000
 
 
-@contextmanager
-def as_if_large(spark):
-    """Scale Spark's thresholds down, so that it treats a megabyte as it would a terabyte."""
-    options = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    }
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in options:
-            spark.conf.unset(key)
-
-
 def largest_share(rows, task):
     counts = [row["count"] for row in rows.select(task.alias("t")).groupBy("t").count().collect()]
     return max(counts) / sum(counts)
@@ -64,27 +46,48 @@ def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
     assert largest_share(joined, F.spark_partition_id()) < 0.3
 
 
-def test_a_sieve_misses_no_row_and_lets_few_others_pass(spark, skewed):
-    ids, keys = frame(spark, "id int", (1,), (None,)), frame(spark, "key long", (3,), (6,), (6,))
-    possible, others = joins.sieve(skewed, ids, keys)
-    passed = {row.id for row in possible.collect()}
-    assert {1, 3, 6} <= passed and len(passed) < 10 and others.count() == ROWS - len(passed)
+def test_rows_are_picked_through_a_bloom_filter_before_they_are_shuffled(spark, skewed):
+    keys = frame(spark, "id long, key long", (1, 0), (1, 0), (3, 3), (6, 0), (None, 0))
+    rows, keys = materialize(skewed.union(keys), "rows"), materialize(keys, "keys")
+    any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    with as_if_large(spark), with_options(spark, any_size):
+        picked = joins.among(rows, keys)
+        assert bag(picked) == {(1, 0): 3, (3, 3): 2, (6, 0): 1}
+    assert executed_plan(picked).count("might_contain") == 1
 
 
-def test_a_hot_style_is_priced_by_many_tasks(spark):
-    stock = spark.range(20_000).selectExpr(
+def stock_of(spark, colour):
+    return spark.range(30_000).selectExpr(
         *(f"id % 100 AS {name}" for name in ("geo_id", "store")),
-        *(f"id div 100 AS {name}" for name in ("prod_id", "colour")),
-        *(f"1BD AS {name}" for name in ("unit_retail", "original_retail")),
+        "id div 100 AS prod_id",
+        f"{colour} AS colour",
+        *(f"decimal(id % 7) AS {name}" for name in ("unit_retail", "original_retail")),
         *(f"DATE '2001' AS {name}" for name in ("first_received", "last_received", "insert_dt")),
-        "1L AS style",
+        "if(id = 0, NULL, 1L) AS style",
         "'ACTIVE' AS status",
     )
+
+
+@pytest.mark.parametrize(
+    "colour, crowded", [("id div 100", []), ("if(id < 10000, 0, id div 100)", [0])]
+)
+def test_a_hot_style_or_product_is_priced_stored_and_joined_by_many_tasks(spark, colour, crowded):
+    stock = stock_of(spark, colour)
     nothing = stock.limit(0).withColumnRenamed("insert_dt", "end_dt")
+
+    def priced(layout):
+        pairs = eligibility.summarize_pairs(stock, nothing, nothing, R, layout)
+        return eligibility.store_price_rollup(pairs).drop("leads_store")
+
     with as_if_large(spark):
-        pairs = eligibility.summarize_pairs(stock, nothing, nothing, R)
-        priced = eligibility.store_price_rollup(pairs)
-        assert largest_share(priced, F.spark_partition_id()) < 0.25
+        layout = ProductLayout.fitted_to(stock)
+        stored = materialize(priced(layout), "pairs", layout.bucketing())
+        joined = layout.join(stored, stock.select("style", "colour").distinct())
+        for rows in (priced(layout), joined):
+            assert largest_share(rows, F.spark_partition_id()) < 0.25
+    assert (values(layout.crowded, "colour") if layout.crowded else []) == crowded
+    expected = priced(ProductLayout()).where("style IS NOT NULL")
+    assert bag(joined.select(expected.columns).toArrow()) == bag(expected.toArrow())
 
 
 def test_null_keys_match_only_when_asked_to(spark):

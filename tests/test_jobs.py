@@ -1,5 +1,7 @@
 """What the jobs write, and how they behave when they are repeated, stopped or misused."""
 
+import re
+from decimal import Decimal
 from threading import Barrier
 
 import pyarrow as pa
@@ -8,14 +10,15 @@ import pytest
 
 from redtag.config import PlannerConfig, SplitLimits
 from redtag.errors import SchemaError, SettingsError, StateError, StepFailed
-from redtag.plans import audit, export, ingest, planning, upkeep, weekly
+from redtag.operators import assembly
+from redtag.plans import audit, export, ingest, planning, preview, upkeep, weekly
 from redtag.plans.run import PLAN_TABLES, Run
 from redtag.queries import context
 from redtag.queries.catalog import all_queries
 from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.schemas import SUPPLIED_CALENDARS
 from tests.shop import FAB_PLAN, SEA_PLAN, Shop
-from tests.support import R, bag, day, frame, values
+from tests.support import R, as_if_large, bag, day, executed_plan, frame, values, with_options
 
 
 @pytest.fixture
@@ -152,6 +155,73 @@ def test_slices_that_overlap_in_time_both_publish(spark, shop):
     assert bag(run.state.read("move_queue")) == bag([(2, 1, "SEA", "SP"), queued[2]])
 
 
+def test_a_slice_reads_only_its_own_pairs_and_shuffles_none(spark, shop):
+    shop.add_style(2, "SP").add_stock(2, (1,), [R]).add_style(3, "SP", 2).add_stock(3, (1, 1), [R])
+    placed = {"chain_id": 1, "group_no": 2, "dept": 1, "class": 2}
+    shop.setup["override_rule"].append(placed | {"final_disc_value": Decimal(40)})
+    run = shop.run(spark)
+    planning.classify_items(run)
+    planning.find_eligible(run)
+    state = run.state.current()
+    assert bag(state.read("kill_price_items")) == bag([(3, 1, 1, 40, 40, 40.0)])
+    assert values(state.read("eligible_pairs"), "style") == [1, 1, 2]
+    (written,) = state.parts("priced_pairs").values()
+    outputs = state.parts("eligible_pairs") | state.parts("kill_price_items")
+    assert len(outputs) == 3 and all(folder.startswith(written) for folder in outputs.values())
+
+    week = planning.latest_week(run, state)
+    week.narrow_to([("FAB", "SL")])
+    products = frame(spark, "style long, colour long, cluster_group_id int", (1, 1, 1), (2, 1, 1))
+    rows = assembly.expand_to_stores(products, week.eligible_pairs, week.store_groups, week.layout)
+    with as_if_large(spark), with_options(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        plan = executed_plan(rows)
+        assert bag(rows, "style", "store") == bag([(1, 1), (1, 2)])
+    above_scan, scan = plan.split("FileScan")[:2]
+    assert "SortMergeJoin" in above_scan and "Exchange" not in above_scan
+    assert re.search(r"Bucketed: true.*PartitionFilters: \[[^]]*part#\d+ = FAB_SL", scan)
+
+
+def test_refreshing_a_slice_of_the_queue_rewrites_no_other(spark, shop):
+    shop.add_style(2, "SP").add_stock(2, (1,), [R])
+    queued = [(n, 1, "SEA", season) for n, season in enumerate(["SP", "SU", "sp", "", None], 5)]
+    names = ("style", "colour", "merch_type", "season_code")
+    shop.tables["plan_marks"] = [dict(zip(names, row), kind="MOVE") for row in queued * 2]
+    run = shop.run(spark)
+    with run.state.publish("opening") as draft:
+        run.take_over(draft, "move_queue")
+    planning.refresh_move_queue(run, [("SEA", "SP"), ("SEA", "")])
+    kept = [queued[1], queued[2], queued[4]]
+    assert bag(run.state.read("move_queue")) == bag([(2, 1, "SEA", "SP"), *kept, *kept])
+    before, after = draft.parts("move_queue"), run.state.current().parts("move_queue")
+    assert len(before.items() & after.items()) == len(kept)
+
+
+def test_a_preview_shows_what_proposed_rules_would_add_drop_and_change(spark, shop, tmp_path):
+    for style in (2, 3, 4):
+        shop.tables["merch_classes"].append((1, style, *shop.tables["merch_classes"][0][2:]))
+        shop.add_style(style, "SL", style).add_stock(style, (1,), [R])
+    usual = shop.setup["parameter_rule"][0] | {"rank": 1}
+    shop.setup["parameter_rule"].append(usual | {"class": 2, "min_selling_week": 9})
+    proposal = Shop(tmp_path / "proposal")
+    proposal.setup["parameter_rule"].append(usual | {"class": 3, "plan_duration_week": 6})
+    placed = {"chain_id": 1, "group_no": 2, "dept": 1, "class": 4}
+    proposal.setup["override_rule"].append(placed | {"final_disc_value": Decimal(40)})
+    run = shop.run(spark)
+
+    effects = preview.preview_rule_change(run, proposal.run(spark).inputs.table("plan_setup"))
+    plan = {n: FAB_PLAN.replace("-1-CL", f"-{n}-CL") for n in (2, 3, 4)}
+    assert bag(effects) == bag(
+        [
+            (2, 1, 1, "added", [], [plan[2]]),
+            (3, 1, 1, "changed", [plan[3]], [plan[3].replace("01064", "01071")]),
+            (4, 1, 1, "dropped", [plan[4]], []),
+        ]
+    )
+    assert not (tmp_path / "state").exists()
+    with pytest.raises(SchemaError, match="plan_setup.setup_id is missing"):
+        preview.preview_rule_change(run, spark.range(1))
+
+
 def test_supplied_calendars_replace_the_derived_values(spark, shop):
     shop.add_style(2, "SP").add_stock(2, (1,), [R])
     shop.tables["price_changes"].append((1, "D", R, 1, 1, 1, "K"))
@@ -188,7 +258,8 @@ def test_marking_as_sent_rewrites_no_settled_member(spark, shop):
     shop.tables["plan_members"] = [("A", 1, 1, 1, 1, 1, 1, status, 1, False) for status in "NSC"]
     run = shop.run(spark)
     upkeep.move_plans(run)
-    settled = run.state.current().parts("members")["settled"]
+    parts = run.state.current().parts("members")
+    (settled,) = (folder for part, folder in parts.items() if part.startswith("settled"))
     for exported in (True, False):
         upkeep.mark_sent(run)
         assert settled in run.state.current().parts("members").values()

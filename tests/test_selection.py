@@ -182,9 +182,7 @@ def test_the_products_best_rank_settles_conflicts_between_overlapping_groups(spa
     assert values(judged.where("NOT in_conflict"), "style") == [3, 4, 4]
 
 
-def test_only_processed_slices_of_the_queue_are_replaced(spark):
-    untouched = [(3, 1, "SEA", "WI"), (3, 1, "SEA", "WI"), (4, 1, None, "SU")]
-    queue = frame(spark, QUEUE, (1, 1, "SEA", "SU"), (2, 1, "SEA", "FA"), *untouched)
+def test_moving_products_are_queued_once(spark):
     kept = frame(
         spark,
         f"{QUEUE}, move_to_fab string",
@@ -192,6 +190,4 @@ def test_only_processed_slices_of_the_queue_are_replaced(spark):
         (6, 1, "SEA", "FA", "N"),
         (7, 1, "SEA", "WI", "Y"),
     )
-    refreshed = timing.refresh_move_queue(queue, kept, [("SEA", "SU"), ("SEA", "FA")])
-    assert bag(refreshed) == bag([*untouched, (5, 1, "SEA", "SU")])
-    assert values(timing.refresh_move_queue(queue, kept), "style") == [5, 7]
+    assert values(timing.moving_products(kept), "style") == [5, 7]

@@ -1,11 +1,14 @@
+import json
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from redtag.errors import SettingsError, StateError
+from redtag.sources.bucketing import Bucketing
 from redtag.sources.scratch import materialize, scratch_folder
-from redtag.sources.store import Draft, TableStore
-from tests.support import values
+from redtag.sources.store import TableStore
+from tests.support import executed_plan, values
 
 
 @pytest.fixture
@@ -42,49 +45,80 @@ def test_a_writer_that_was_overtaken_is_refused(spark, store):
     assert values(store.read("numbers"), "id") == []
 
 
-def test_writers_of_different_tables_both_publish_unless_one_read_the_others(spark, store):
-    with store.publish("slow") as slow:
+def test_a_step_is_refused_if_another_application_changed_what_it_read(spark, store):
+    rival = TableStore(spark, store.root)
+    for publish in (rival.publish, rival.publish_slice):
+        with pytest.raises(StateError, match="another job"), store.publish("slow") as slow:
+            slow.replace("others", slow.read("numbers"))
+            with publish("fast") as fast:
+                fast.put("numbers", spark.range(4), "low")
+    assert store.current().tables == ["numbers"] and "slow" not in store.current().steps
+
+
+def test_steps_published_together_count_together_or_not_at_all(spark, store):
+    with pytest.raises(ZeroDivisionError), store.together():
+        with store.publish("fast") as fast:
+            fast.replace("numbers", spark.range(3))
+        raise ZeroDivisionError
+    with store.together():
+        assert store.current().steps == {"first": 1}
+    with store.together(), store.publish("slow") as slow:
         slow.replace("others", spark.range(1))
         with store.publish("fast") as fast:
             fast.replace("numbers", spark.range(3))
     assert (store.read("numbers").count(), store.read("others").count()) == (3, 1)
-    assert store.current().steps == {"first": 1, "fast": 2, "slow": 3}
-
-    with pytest.raises(StateError, match="changed numbers"), store.publish("slow") as slow:
-        slow.replace("others", slow.read("numbers"))
-        with TableStore(spark, store.root).publish("fast") as fast:
-            fast.replace("numbers", spark.range(4))
+    assert store.current().steps == {"first": 1, "fast": 2, "slow": 2}
 
 
-def test_writers_of_different_parts_both_publish_unless_the_table_was_replaced(spark, store):
-    with store.publish("slow") as slow:
+def test_overlapping_slices_each_add_one_marker_and_the_next_step_keeps_them(spark, store):
+    with store.publish_slice("slow") as slow:
         slow.put("numbers", slow.read("numbers", ["low"]), "copy")
-        with store.publish("fast") as fast:
-            fast.put("numbers", spark.range(7, 8), "high")
+        for start in (6, 7):
+            with TableStore(spark, store.root).publish_slice("fast") as fast:
+                fast.put("numbers", spark.range(start, start + 1), "high")
+    markers = list(Path(store.root).glob("_versions/00000001.slices/*.json"))
+    assert len(markers) == 3 and not any('"low"' in marker.read_text() for marker in markers)
     assert values(store.read("numbers"), "id") == [0, 0, 1, 1, 7]
+    with store.publish("second") as draft:
+        draft.forget("numbers", ["low"])
+    assert values(store.read("numbers"), "id") == [0, 1, 7]
+    assert store.current().steps == {"first": 1, "fast": 1, "slow": 1, "second": 2}
 
-    for overtake in (Draft.put, Draft.replace):
-        with pytest.raises(StateError, match="changed numbers"), store.publish("slow") as slow:
-            slow.put("numbers", spark.range(1), "high" if overtake is Draft.put else "new")
-            with store.publish("fast") as fast:
-                overtake(fast, "numbers", spark.range(2), "high")
+
+def test_a_slice_that_a_step_overtook_is_refused(spark, store):
+    with pytest.raises(StateError, match="another job"), store.publish_slice("slow") as slow:
+        slow.put("numbers", spark.range(7, 8), "high")
+        with store.publish("fast") as fast:
+            fast.replace("numbers", spark.range(1))
+    assert values(store.read("numbers"), "id") == [0]
+    assert values(store.after("first").read("numbers"), "id") == [0, 1]
 
 
 def test_a_version_number_taken_at_the_last_moment_loses_no_commit(spark, store, monkeypatch):
-    rival = TableStore(spark, store.root)
-    rivals_manifest = rival.current().manifest | {"number": 2, "steps": {"first": 1, "rival": 2}}
-    exists = store._files.exists
+    rival, exists = TableStore(spark, store.root), store.files.exists
 
     def overtaken_after_looking(path):
         found = exists(path)
         if path.endswith("00000002"):
-            assert rival._claim(rivals_manifest)
+            marker = rival.current().manifest | {"number": 2, "steps": {"first": 1, "rival": 2}}
+            rival.files.create_text(f"{path}/version.json", json.dumps(marker))
         return found
 
-    monkeypatch.setattr(store._files, "exists", overtaken_after_looking)
-    with store.publish("second") as draft:
+    monkeypatch.setattr(store.files, "exists", overtaken_after_looking)
+    with pytest.raises(StateError, match="another job"), store.publish("second") as draft:
         draft.forget("numbers", ["low"])
-    assert store.current().steps == {"first": 1, "rival": 2, "second": 3}
+    assert store.current().steps == {"first": 1, "rival": 2}
+
+
+def test_another_application_finds_the_buckets_of_a_table(spark, store):
+    rows = spark.range(20).selectExpr("id % 5 AS key", "id > 9 AS high").repartition(3, "key")
+    with store.publish("second") as draft:
+        draft.replace("keyed", rows, bucketing=Bucketing(["key"], 3, ["high"]))
+    for entry in spark.sql("SHOW TABLE EXTENDED LIKE '*'").collect():
+        if "/keyed/" in entry.information:
+            spark.sql(f"DROP TABLE {entry.tableName}")
+    counts = TableStore(spark, store.root).read("keyed").where("high").groupBy("key").count()
+    assert values(counts, "count") == [2] * 5 and "Exchange" not in executed_plan(counts)
 
 
 def test_versions_kept_as_plain_files_are_not_taken_for_an_empty_store(spark, tmp_path):

@@ -119,13 +119,13 @@ def test_placeholder_dates_of_the_year_one_are_counted(store, deliver):
     assert bag(counts.selectExpr("string(bow_date)", "line_cnt")) == bag([("0000-12-31", 1)])
 
 
-def test_only_a_crowded_week_is_rewritten(spark, store):
-    weekly, epoch = WeeklyTable("numbers", "week", max_parts_per_week=2), date(1970, 1, 1)
+def test_a_batch_adds_to_its_weeks_and_rewrites_none(spark, store):
+    weekly, epoch = WeeklyTable("numbers", "week"), date(1970, 1, 1)
     with store.publish("batches") as draft:
         for n, week in enumerate([day(-7), day(-7), R, R, R]):
             rows = frame(spark, "week date, n int", (week, n))
             assert weekly.append(draft, rows) == {(week - epoch).days}
-    assert len(store.current().parts("numbers")) == 3
+    assert len(store.current().parts("numbers")) == 5
     assert bag(weekly.read(store.current(), [(R - epoch).days]), "n") == bag([(2,), (3,), (4,)])
 
 
