@@ -59,7 +59,8 @@ class PlannerConfig:
         lines_per_file: The most data lines in one feed file.
         extra_feeds: Feeds that the weekly cycle exports besides those of plans and members.
         member_buckets: Hash buckets of the product in which sent members are stored. A job
-            rewrites only those in which it changes a row. The number may change between runs.
+            rewrites only those in which it changes a row. Take about one per gigabyte of members;
+            the number may change between runs.
         log_member_changes: Whether upkeep, moves and period changes leave the member table as it
             is, and write their changes to a log that readers apply.
         split: The plan size limits.
@@ -73,7 +74,7 @@ class PlannerConfig:
     erase_after_days: int = 45
     lines_per_file: int = 500_000
     extra_feeds: Sequence[str] = ()
-    member_buckets: int = 16
+    member_buckets: int = 4
     log_member_changes: bool = False
     split: SplitLimits = SplitLimits()
 

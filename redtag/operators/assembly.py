@@ -24,7 +24,6 @@ from redtag.keys import (
     SLICE,
 )
 from redtag.operators.calendar import with_periods
-from redtag.operators.joins import lookup
 from redtag.operators.layout import ProductLayout
 from redtag.operators.numbering import number_rows
 from redtag.operators.rules import best_ranked, match_rules
@@ -34,6 +33,7 @@ from redtag.sources.schemas import HEADER_COLUMNS, POLICY_COLUMNS
 SOURCE = "RMS"
 
 _GROUP_LABEL_LENGTH = 55
+_HAS_OWN_PERIODS = "force_markdn_week IS NOT NULL OR pcms_mkdn = 'Y'"
 _PLAN_FACTS = (*SLICE, *HIERARCHY, "mdo_plan_desc", "pcms_mkdn", "start_dt", "end_dt")
 
 
@@ -69,21 +69,6 @@ def plan_names(
     )
 
 
-def unsplit_plans(named: DataFrame) -> DataFrame:
-    """What the products under each base_name have in common, with their style_cnt and store_cnt."""
-    name = Window.partitionBy("base_name")
-    return (
-        named.groupBy("base_name", *PLAN_GROUP, *_PLAN_FACTS)
-        .agg(F.count("*").alias("style_cnt"), F.sum("pair_cnt").alias("store_cnt"))
-        .withColumns({size: F.sum(size).over(name) for size in ("style_cnt", "store_cnt")})
-    )
-
-
-def fits(limits: SplitLimits) -> Column:
-    """Whether a plan's style_cnt and store_cnt let it stay whole."""
-    return F.expr(f"style_cnt < {limits.product_limit} AND store_cnt < {limits.member_limit}")
-
-
 def number_plan_products(named: DataFrame) -> DataFrame:
     """Add each product's row_no in its plan, and the plan's size.
 
@@ -104,8 +89,9 @@ def split_name(limits: SplitLimits) -> Column:
     A plan within the limits keeps its name, and a larger one gets a two-character suffix per
     bucket. A plan that has too many members but fits one bucket can't be split, and gets null.
     """
+    fits = F.expr(f"style_cnt < {limits.product_limit} AND store_cnt < {limits.member_limit}")
     suffix = F.lpad(bucket(limits).cast("string"), 2, " ")
-    return F.when(fits(limits), F.col("base_name")).when(
+    return F.when(fits, F.col("base_name")).when(
         F.col("style_cnt") > limits.bucket_size, F.concat("base_name", F.lit("_"), suffix)
     )
 
@@ -123,9 +109,9 @@ def expand_to_stores(
 
 
 def plan_facts(plan_products: DataFrame) -> DataFrame:
-    """Of rows that have a plan, the columns that a plan's products nearly always share."""
+    """What the products of each plan have in common; nearly always one row per name."""
     named = plan_products.where("mdo_plan_nm IS NOT NULL")
-    return named.selectExpr(*PLAN, *PLAN_GROUP, *_PLAN_FACTS)
+    return named.selectExpr(*PLAN, *PLAN_GROUP, *_PLAN_FACTS).distinct()
 
 
 def best_override(plans: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -148,30 +134,37 @@ def plan_periods(
     fixed: DataFrame | None = None,
 ) -> DataFrame:
     """The period string of each plan that has a forced week or was just marked down."""
-    special = plans.join(policies.select(*PLAN, "force_markdn_week"), list(PLAN)).where(
-        "force_markdn_week IS NOT NULL OR pcms_mkdn = 'Y'"
-    )
+    timed = plans.join(policies.select(*PLAN, "force_markdn_week"), list(PLAN))
     return (
-        with_periods(special, calendar, delay_weeks, fixed)
+        with_periods(timed.where(_HAS_OWN_PERIODS), calendar, delay_weeks, fixed)
         .selectExpr(*PLAN, "pcms_mkdn", "force_markdn_week", "new_periods allowed_markdn_periods")
         .distinct()
     )
 
 
 def new_headers(
-    plans: DataFrame, policies: DataFrame, periods: DataFrame, run_date: date
+    plans: DataFrame,
+    policies: DataFrame,
+    calendar: DataFrame,
+    delay_weeks: int,
+    fixed: DataFrame | None,
+    run_date: date,
 ) -> DataFrame:
-    """Rows of the header table that ask the price optimizer to add the plans that have a policy."""
-    period_key = (*PLAN, "force_markdn_week")
-    computed = periods.selectExpr(*period_key, "allowed_markdn_periods AS _periods", "true AS _own")
-    policies = lookup(policies, computed, period_key, nulls_alike=True)
+    """Rows of the header table that ask the price optimizer to add the plans that have a policy.
+
+    A header takes the `plan_periods` of its name and forced week, if there are any.
+    """
+    rows = with_periods(plans.join(policies, list(PLAN)), calendar, delay_weeks, fixed)
+    own = F.collect_set(F.when(F.expr(_HAS_OWN_PERIODS), F.struct("new_periods")))
+    periods = "if(_own IS NULL, allowed_markdn_periods, _own.new_periods)"
     return (
-        plans.join(policies, list(PLAN))
+        rows.withColumn("_own", own.over(Window.partitionBy(*PLAN, "force_markdn_week")))
+        .withColumn("_own", F.explode_outer("_own"))
         .withColumns(
             {
                 "mdo_plan_nm": cut_to_fit("mdo_plan_nm"),
                 "mdo_plan_desc": cut_to_fit("mdo_plan_desc"),
-                "allowed_markdn_periods": F.expr("if(_own, _periods, allowed_markdn_periods)"),
+                "allowed_markdn_periods": F.expr(periods),
                 "action_cd": F.lit(ADD),
                 "status": F.lit(WAITING),
                 "source": F.lit(SOURCE),

@@ -8,13 +8,12 @@ reduced to one row per key and joined with `lookup`.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
-from redtag.sources.files import SMALL_TABLE_BYTES, Files
+from redtag.sources.files import SMALL_TABLE_BYTES, stored_bytes
 from redtag.sources.scratch import materialize
 
 _SMALL_TABLE_FILES = 64
@@ -26,11 +25,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark sizes a join as the product of its sides, so it takes a table made from two tiny ones
     for huge, and would shuffle the facts before finding out.
     """
-    paths = [unquote(path) for path in table.inputFiles()]
-    if not 0 < len(paths) <= _SMALL_TABLE_FILES:
-        return table
-    size = sum(Files(table.sparkSession, path).size(path) for path in paths)
-    return F.broadcast(table) if size <= SMALL_TABLE_BYTES else table
+    is_small = stored_bytes(table, _SMALL_TABLE_FILES) <= SMALL_TABLE_BYTES
+    return F.broadcast(table) if is_small else table
 
 
 def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

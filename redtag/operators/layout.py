@@ -116,6 +116,11 @@ def by_product(rows: DataFrame) -> DataFrame:
     return rows.repartition(bucket_count(rows.sparkSession), *PRODUCT)
 
 
+def by_slice(rows: DataFrame) -> DataFrame:
+    """Rows with their slice's `PART`, gathered so that each part gets few files of a good size."""
+    return rows.withColumn(PART, slice_part()).hint("rebalance", PART)
+
+
 def slice_part() -> Column:
     """A name, fit for a folder, that tells a row's type and season from all others."""
     plain = rf"r'\A{_PLAIN_NAME}\z'"

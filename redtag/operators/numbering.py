@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.operators.joins import lookup
-from redtag.sources.scratch import materialize
+from redtag.sources.scratch import work_table
 
 
 def number_rows(
@@ -79,4 +79,4 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         .withColumns({"_block": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
         .drop("_origin")
     )
-    return materialize(blocks, "sorted")
+    return work_table(blocks, "sorted")

@@ -9,7 +9,7 @@ from redtag.functions.conditions import IS_OPEN, NOT_COMPLETE, NOT_WITHDRAWN
 from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
 from redtag.operators.joins import among, flag_found, found_in, lookup
 from redtag.operators.updates import withdraw_where
-from redtag.sources.scratch import materialize
+from redtag.sources.scratch import work_table
 
 
 def standing_members(members: DataFrame, headers: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def planned_exclusions(members: DataFrame, excluded: DataFrame, snapshot: DataFr
     members are written out and used to filter the snapshot before it is shuffled.
     """
     listed = among(members, excluded).select(*PLAN, "style").distinct()
-    listed = materialize(listed, "planned_exclusions")
+    listed = work_table(listed, "planned_exclusions")
     asked = among(members, listed.select(*PLAN)).select(*PLAN, *GEO_PROD, "style")
-    asked = materialize(asked, "members_in_question")
+    asked = work_table(asked, "members_in_question")
     stocked = among(snapshot.where("status <> 'INACTIVE'"), asked.select(*GEO_PROD))
     carried = (
         found_in(asked, stocked, GEO_PROD)

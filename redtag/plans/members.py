@@ -20,7 +20,7 @@ from redtag.functions.conditions import IS_WAITING
 from redtag.keys import PRODUCT
 from redtag.operators.changes import apply_changes, as_deltas, undo
 from redtag.plans.run import MEMBER_LOG, Run, is_within
-from redtag.sources.scratch import materialize
+from redtag.sources.scratch import work_table
 from redtag.sources.store import PART, Draft, Version
 
 _WAITING, SETTLED = "waiting", "settled"
@@ -33,7 +33,7 @@ def store_changes(run: Run, draft: Draft, changes: DataFrame) -> None:
     elif draft.parts(MEMBER_LOG) or not draft.has("members"):
         rewrite(run, draft, apply_changes(run.plan_table("members", draft), changes))
     else:
-        changes = materialize(changes, "member_changes")
+        changes = work_table(changes, "member_changes")
         homes = changes.select("before.*").select(_home(run)).distinct().collect()
         if homes:
             parts = draft.parts("members").keys()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from redtag.config import RunSettings
 from redtag.errors import StateError
 from redtag.keys import PAIR, PRODUCT, SLICE
 from redtag.operators import classification, timing
-from redtag.operators.layout import ProductLayout, by_product, part_of_slice, slice_part
+from redtag.operators.layout import ProductLayout, by_product, by_slice, part_of_slice, slice_part
 from redtag.plans.run import Run, is_within
 from redtag.plans.week import PlanningWeek
 from redtag.session import in_parallel
 from redtag.sources.bucketing import Bucketing, bucket_count
 from redtag.sources.schemas import CANDIDATE_LOG
+from redtag.sources.scratch import work_table
 from redtag.sources.store import PART, Draft, SliceDraft, Version
 
 CLASSIFY, FIND, CREATE = "classify_items", "find_eligible", "create_plans"
@@ -43,14 +45,14 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
         setattr(week, table, run.plan_table(table, version, earlier))
     if CLASSIFY in after:
         classes = classification.product_classes(
-            run.work_table("classified_skus", CLASSIFY, version)
+            run.handed_over("classified_skus", CLASSIFY, version)
         )
         products = classification.with_style_hierarchy(classes, run.inputs.styles)
         week.continue_from("products", products)
-        week.active_parameters = run.work_table("active_parameters", CLASSIFY, version)
+        week.active_parameters = run.handed_over("active_parameters", CLASSIFY, version)
     if FIND in after:
         for table in ("priced_pairs", "receipts"):
-            week.continue_from(table, run.work_table(table, FIND, version))
+            week.continue_from(table, run.handed_over(table, FIND, version))
         crowded = version.read("crowded_products") if version.parts("crowded_products") else None
         week.layout = ProductLayout(crowded=crowded)
     return week
@@ -62,12 +64,11 @@ def latest_week(run: Run, version: Version) -> PlanningWeek:
     return stored_week(run, version, after=finished)
 
 
-def prepare_creation(run: Run, tables: Collection[str] = ("style_supply",)) -> None:
-    """Compute tables that depend on the inputs alone, for this run's `create_plans` calls."""
+def prepare_creation(run: Run) -> None:
+    """Work out the supply, which depends on no other job, ahead of this run's `create_plans`."""
     week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
     week.settings = run.checked_settings()
-    week.keep_side_by_side(*tables)
-    run.prepared.update((table, getattr(week, table)) for table in tables)
+    run.prepared["style_supply"] = week.keep("style_supply").style_supply
 
 
 def classify_items(run: Run) -> None:
@@ -88,62 +89,50 @@ def classify_items(run: Run) -> None:
 def find_eligible(run: Run) -> None:
     """Store the eligible pairs and their receipt dates, and add late stores to running plans.
 
-    Both are stored in buckets of the product, within a folder for each type and season. A repeat
-    replaces these tables and the late members, so none is appended twice.
+    Both are stored in buckets of the product: the pairs in a folder for each type and season, and
+    the receipts sorted by those. A repeat replaces these tables and the late members, so none is
+    appended twice.
     """
     step = run.step(FIND)
     with run.state.publish(step) as draft:
         week = stored_week(run, draft, after=[CLASSIFY])
         taking_over = (partial(run.take_over, draft, table) for table in ("headers", "members"))
         in_parallel(run.spark, partial(_store_pairs, week, draft), *taking_over)
-        receipts = by_product(_in_one_part_if("planned", week.receipts))
-        bucketing = Bucketing(PRODUCT, week.layout.buckets, ("planned", PART))
+        receipts = by_product(week.receipts)
+        bucketing = Bucketing(PRODUCT, week.layout.buckets, partitions=["planned"], order=[PART])
         week.receipts = draft.replace("receipts", receipts, step, bucketing)
-        unplanned = receipts.drop("planned", PART)
-        _name_folder(draft, "unplanned_receipts", unplanned, "receipts", "planned=false")
+        unplanned = receipts.drop("planned", PART).schema
+        draft.name_folder("unplanned_receipts", unplanned, "receipts", "planned=false")
         run.append(draft, "members", week.late_members, step)
 
 
 def _store_pairs(week: PlanningWeek, draft: Draft) -> None:
     """One write, whose two folders are the eligible pairs and the stock at its kill price."""
-    pairs = _in_one_part_if("at_kill_price", week.priced_pairs)
-    pairs = pairs.where("leads_store OR NOT at_kill_price")
+    part = F.expr(f"if(at_kill_price OR {PART} IS NULL, 'none', {PART})")
+    pairs = week.priced_pairs.where("leads_store OR NOT at_kill_price").withColumn(PART, part)
     bucketing = week.layout.bucketing("at_kill_price", PART)
     week.priced_pairs = draft.replace("priced_pairs", pairs, draft.step, bucketing)
     for table, rows, folder in [
         ("eligible_pairs", pairs.select(*PAIR), "at_kill_price=false"),
         ("kill_price_items", week.kill_price_items, "at_kill_price=true"),
     ]:
-        _name_folder(draft, table, rows, "priced_pairs", folder)
+        draft.name_folder(table, rows.schema, "priced_pairs", folder)
     draft.forget("crowded_products", draft.parts("crowded_products"))
     if week.layout.crowded is not None:
         draft.put("crowded_products", week.layout.crowded, draft.step)
 
 
-def _in_one_part_if(condition: str, rows: DataFrame) -> DataFrame:
-    """Rows that no slice will read need no folder per slice."""
-    return rows.withColumn(PART, F.expr(f"if({condition} OR {PART} IS NULL, 'other', {PART})"))
-
-
-def _name_folder(draft: Draft, table: str, like: DataFrame, source: str, folder: str) -> None:
-    """Offer one folder of what this step wrote to ``source`` as a table of its own."""
-    draft.forget(table, draft.parts(table))
-    draft.adopt_parts(table, like.schema, f"{draft.parts(source)[draft.step]}/{folder}")
-
-
 def create_plans(run: Run, only: timing.Slice | None = None) -> None:
     """Create this week's plans: all of them, or ``only`` those of one type and season.
 
     Headers, members, move queue and logs become current together. Repeating a call replaces what
-    it added, and a stopped call leaves nothing visible. A slice reads only its own folders of the
-    pairs and receipts and has its own marker, so calls for different slices may overlap.
+    it added, and a stopped call leaves nothing visible. A slice reads only its own pairs and
+    receipts and has its own marker, so calls for different slices may overlap.
     """
     run.checked_settings()
     if only:
         _open_for_slices(run)
-        with run.state.publish_slice(run.step(CREATE, *only)) as draft:
-            _earlier_attempts(draft)
-            _create(run, draft, only, partial(draft.put, part=part_of_slice(only)))
+        _create_slice(run, only, run.prepared)
         return
     with run.state.publish(run.step(CREATE)) as draft:
         for attempt in _earlier_attempts(draft):
@@ -151,34 +140,48 @@ def create_plans(run: Run, only: timing.Slice | None = None) -> None:
             for table in ("headers", "members", *_CREATION_LOGS):
                 draft.forget(table, [attempt])
 
-        def replace_by_slice(table: str, rows: DataFrame) -> None:
-            draft.replace_parts(table, rows.withColumn(PART, slice_part()))
+        def store_queue(rows: DataFrame) -> None:
+            draft.replace_parts("move_queue", by_slice(rows))
 
-        _create(run, draft, None, replace_by_slice)
+        _create(_creation_week(run, draft, run.prepared), draft, store_queue)
 
 
-def _create(run: Run, draft: SliceDraft, only: timing.Slice | None, store_queue) -> None:
-    week, step = stored_week(run, draft, after=[CLASSIFY, FIND]), draft.step
+def _create_slice(run: Run, only: timing.Slice, prepared: Mapping[str, DataFrame]) -> None:
+    with run.state.publish_slice(run.step(CREATE, *only)) as draft:
+        _earlier_attempts(draft)
+        week = _creation_week(run, draft, prepared)
+        week.narrow_to([only])
+        _create(week, draft, lambda rows: draft.put("move_queue", rows, part_of_slice(only)))
+
+
+def _creation_week(run: Run, version: Version, prepared: Mapping[str, DataFrame]) -> PlanningWeek:
+    week = stored_week(run, version, after=[CLASSIFY, FIND])
     week.settings = run.checked_settings()
-    for table, rows in run.prepared.items():
+    for table, rows in prepared.items():
         week.continue_from(table, rows)
-    if only:
-        week.narrow_to([only])
-    bucketing = Bucketing(PRODUCT, bucket_count(run.spark))
-    week.passing_matches = week.passing_matches.distinct()
+    return week
+
+
+def _create(week: PlanningWeek, draft: SliceDraft, store_queue: Callable[[DataFrame], Any]) -> None:
+    step, bucketing = draft.step, Bucketing(PRODUCT, bucket_count(draft.spark))
+    week.passing_matches = week.passing_matches.drop(PART).distinct()
     for table in ("passing_matches", "kept_products"):
         week.continue_from(table, draft.put(table, getattr(week, table), step, bucketing))
 
     def add_plans() -> None:
-        week.keep("policies")
-        draft.put("headers", week.new_headers, step)
-        draft.put("members", week.new_members, step)
+        week.keep("plans", "policies")
+        _, members = in_parallel(
+            draft.spark,
+            lambda: draft.put("headers", week.new_headers, step),
+            lambda: week.new_members,
+        )
+        draft.put("members", members, step)
 
     in_parallel(
-        run.spark,
+        draft.spark,
         add_plans,
         lambda: draft.put("candidate_log", week.candidate_log, step),
-        lambda: store_queue("move_queue", timing.moving_products(week.kept_products)),
+        lambda: store_queue(timing.moving_products(week.kept_products)),
     )
 
 
@@ -212,20 +215,24 @@ def _earlier_attempts(draft: SliceDraft) -> list[str]:
 def create_slices(run: Run, at_once: int = 4) -> DataFrame:
     """Create this week's plans slice by slice, several slices at once.
 
-    The slices are the types and seasons of the candidates and of the move queue. Returns for each
-    how many headers, members, queued products and logged kinds it has in the written state.
+    The slices are the types and seasons of the candidates and of the move queue. Candidates are
+    matched to their rules once, and stored by slice, so that no call scans a table of all slices.
+    Returns for each how many headers, members, queued products and logged kinds it has in the
+    written state.
     """
     run.checked_settings()
-    state = run.state.current()
-    candidates = stored_week(run, state, after=[CLASSIFY, FIND]).unaligned_candidates
-    found = candidates.select(*SLICE).union(run.plan_table("move_queue", state).select(*SLICE))
-    slices, *_ = in_parallel(
-        run.spark,
-        lambda: sorted(map(tuple, found.dropna().distinct().collect())),
-        partial(_open_for_slices, run),
-        partial(prepare_creation, run, ("marked_down", "style_supply")),
-    )
-    in_parallel(run.spark, *(partial(create_plans, run, only) for only in slices), at_once=at_once)
+    _open_for_slices(run)
+    week = _creation_week(run, run.state.current(), run.prepared)
+    matches = week.passing_matches.withColumn(PART, slice_part())
+    bucketing = Bucketing(PRODUCT, bucket_count(run.spark), partitions=[PART])
+    prepared = {
+        "passing_matches": work_table(matches, "matches", bucketing),
+        "candidate_log": week.keep("candidate_log").candidate_log,
+    }
+    found = week.candidate_log.select(*SLICE).union(run.plan_table("move_queue").select(*SLICE))
+    slices = sorted(map(tuple, found.dropna().distinct().collect()))
+    calls = (partial(_create_slice, run, only, prepared) for only in slices)
+    in_parallel(run.spark, *calls, at_once=at_once)
     return _count_by_slice(run, slices)
 
 
@@ -284,5 +291,4 @@ def refresh_move_queue(
         week.narrow_to(slices)
         run.take_over(draft, "move_queue")
         draft.forget("move_queue", map(part_of_slice, slices))
-        moving = timing.moving_products(week.kept_products)
-        draft.put_parts("move_queue", moving.withColumn(PART, slice_part()))
+        draft.put_parts("move_queue", by_slice(timing.moving_products(week.kept_products)))

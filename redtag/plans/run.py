@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from redtag.config import PlannerConfig, RunSettings
 from redtag.errors import StateError
 from redtag.operators.changes import replay
-from redtag.operators.layout import slice_part
+from redtag.operators.layout import by_slice
 from redtag.operators.rules import read_settings
 from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
-from redtag.sources.store import PART, Draft, TableStore, Version, WriteListener
+from redtag.sources.store import Draft, TableStore, Version, WriteListener
 
 PLAN_TABLES = ("headers", "members", "header_archive", "member_archive", "holds", "move_queue")
 
@@ -79,7 +79,7 @@ class Run:
             return replay(rows, version.read(MEMBER_LOG))
         return rows
 
-    def work_table(self, table: str, job: str, version: Version) -> DataFrame:
+    def handed_over(self, table: str, job: str, version: Version) -> DataFrame:
         """What an earlier job stored for this date. Raises `StateError` if it hasn't run."""
         if self.step(job) not in version.parts(table):
             raise StateError(f"there is no {table} table for {self.date}; run {job} first")
@@ -91,7 +91,7 @@ class Run:
             return
         rows = getattr(self.inputs, table)
         if table == "move_queue":
-            draft.put_parts(table, rows.withColumn(PART, slice_part()))
+            draft.put_parts(table, by_slice(rows))
         else:
             draft.put(table, rows, "opening")
 

@@ -28,7 +28,7 @@ from redtag.sources.schemas import (
     MEMBER_ARCHIVE_COLUMNS,
     MEMBER_COLUMNS,
 )
-from redtag.sources.scratch import materialize
+from redtag.sources.scratch import work_table
 from redtag.sources.store import PART, Draft, Version
 
 SENDABLE_TABLES = ("headers", "members")
@@ -86,7 +86,7 @@ def archive_plans(run: Run) -> DataFrame:
     Returns how many rows of each plan went where.
     """
     with run.state.publish(run.step("archive_plans")) as draft:
-        placing = (partial(materialize, rows, "placed") for rows in place_plan_rows(run, draft))
+        placing = (partial(work_table, rows, "placed") for rows in place_plan_rows(run, draft))
         headers, members = in_parallel(run.spark, *placing)
         live = {
             "headers": rows_in(headers, LIVE, HEADER_COLUMNS),
@@ -116,15 +116,15 @@ def maintain_plans(run: Run) -> None:
     """
     with run.state.publish(run.step("maintain_plans")) as draft:
         stored = partial(run.plan_table, version=draft)
-        all_members, old_holds = stored("members"), stored("holds")
+        all_members, old_archive, old_holds = map(stored, ("members", "member_archive", "holds"))
         excluded = withdrawal.excluded_styles(run.inputs.styles)
 
         def retire_and_hold() -> tuple[DataFrame, DataFrame]:
             regressions = holds.status_regressions(run.inputs.snapshots, run.date)
             regressions, fates = in_parallel(
                 run.spark,
-                partial(materialize, regressions.select(*PRODUCT_IN_STORE), "regressions"),
-                lambda: materialize(_plan_fates(run, draft), "fates"),
+                partial(work_table, regressions.select(*PRODUCT_IN_STORE), "regressions"),
+                lambda: work_table(_plan_fates(run, draft), "fates"),
             )
             key_tables = (
                 fates.where("complete").select(*PLAN),
@@ -136,12 +136,13 @@ def maintain_plans(run: Run) -> None:
 
             def pick_members() -> DataFrame:
                 picked = concerned(all_members, *key_tables)
-                return materialize(retention.place_members(picked, None, fates), "concerned")
+                return work_table(retention.place_members(picked, None, fates), "concerned")
 
-            placed, (headers, remaining) = in_parallel(
-                run.spark, pick_members, partial(_retire_plans, run, draft, fates)
-            )
+            retire = partial(_retire_plans, run, draft, fates)
+            placed, headers = in_parallel(run.spark, pick_members, retire)
             live = placed.where(F.col("place") == LIVE)
+            retired = placed.where(F.col("place") != LIVE).select(*MEMBER_ARCHIVE_COLUMNS)
+            remaining = holds.release_holds(old_holds, old_archive.unionByName(retired))
             recorded = holds.record_holds(remaining, regressions, live, headers, run.date)
             all_holds = draft.replace("holds", remaining.unionByName(recorded))
             return withdrawal.withdraw_held_members(placed, headers, all_holds), headers
@@ -149,7 +150,7 @@ def maintain_plans(run: Run) -> None:
         def find_exclusions() -> DataFrame:
             snapshot = run.inputs.snapshot(run.date)
             found = withdrawal.planned_exclusions(all_members, excluded, snapshot)
-            return materialize(found, "exclusions")
+            return work_table(found, "exclusions")
 
         # A retired member has no live header, so it triggers neither withdrawal.
         (members, headers), exclusions = in_parallel(run.spark, retire_and_hold, find_exclusions)
@@ -158,15 +159,14 @@ def maintain_plans(run: Run) -> None:
         store_changes(run, draft, changes)
 
 
-def _retire_plans(run: Run, draft: Draft, fates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the headers and both archives. Returns the live headers and the holds that remain."""
+def _retire_plans(run: Run, draft: Draft, fates: DataFrame) -> DataFrame:
+    """Write both archives and the live headers, and return those."""
     stored = partial(run.plan_table, version=draft)
     headers = _place_headers(run, draft, fates)
     retiring = among(stored("members"), fates.where("archive").select(*PLAN))
     retired = retention.place_members(retiring, stored("member_archive"), fates)
     tables = {"headers": rows_in(headers, LIVE, HEADER_COLUMNS)} | _archives(headers, retired)
-    live, *_ = in_parallel(run.spark, *(partial(draft.replace, *each) for each in tables.items()))
-    return live, holds.release_holds(stored("holds"), retired)
+    return in_parallel(run.spark, *(partial(draft.replace, *each) for each in tables.items()))[0]
 
 
 def repair_plan_state(run: Run) -> DataFrame:
@@ -180,7 +180,7 @@ def repair_plan_state(run: Run) -> DataFrame:
         headers, members = run.plan_table("headers", draft), run.plan_table("members", draft)
 
         def mend(table: str, tallies: DataFrame) -> DataFrame:
-            tallies = materialize(tallies, "tallies")
+            tallies = work_table(tallies, "tallies")
             _rewrite(run, draft, table, repair.kept_rows(tallies))
             draft.put(QUARANTINES[table], repair.rows_set_aside(tallies), f"{step}/{uuid4().hex}")
             name = F.lit(f"plan_{table}").alias("table_name")
@@ -201,7 +201,7 @@ def move_plans(run: Run) -> None:
     """
     with run.state.publish(run.step("move_plans")) as draft:
         members, queue = run.plan_table("members", draft), run.plan_table("move_queue", draft)
-        moving = materialize(moves.members_to_move(members, queue), "moving")
+        moving = work_table(moves.members_to_move(members, queue), "moving")
         if all(map(draft.has, SENDABLE_TABLES)) and moving.isEmpty():
             return
 
@@ -229,7 +229,7 @@ def refresh_periods(run: Run, business_date: date | None = None) -> DataFrame:
         changed = updates.changed_periods(
             headers, run.inputs.calendar, business_date or run.date, run.calendars.fixed_periods()
         )
-        changed = materialize(changed, "changed_periods")
+        changed = work_table(changed, "changed_periods")
         if not changed.isEmpty():
             resent = updates.resend_members(concerned(members, changed.select(*PLAN)), changed)
             in_parallel(

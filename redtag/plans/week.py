@@ -22,12 +22,11 @@ from redtag.operators import (
     supply,
     timing,
 )
-from redtag.operators.joins import found_in, missing_from
 from redtag.operators.layout import ProductLayout, part_of_slice, slice_part
 from redtag.session import in_parallel
 from redtag.sources.calendars import SuppliedCalendars
 from redtag.sources.inputs import Inputs
-from redtag.sources.scratch import materialize
+from redtag.sources.scratch import work_table
 from redtag.sources.store import PART
 
 # The tables that lie in the week's layout, and are kept in it.
@@ -68,7 +67,7 @@ class PlanningWeek:
             if table not in self._kept:
                 rows = getattr(self, table)
                 bucketing = self.layout.bucketing() if table in _DEALT_TABLES else None
-                self.continue_from(table, materialize(rows, table, bucketing))
+                self.continue_from(table, work_table(rows, table, bucketing))
         return self
 
     def continue_from(self, table: str, written: DataFrame) -> None:
@@ -77,11 +76,13 @@ class PlanningWeek:
         self._kept.add(table)
 
     def narrow_to(self, slices: Collection[timing.Slice]) -> None:
-        """Plan only some types and seasons. Of stored pairs and receipts, only theirs are read."""
-        own = F.col(PART).isin([part_of_slice(only) for only in slices])
-        self.priced_pairs = self.priced_pairs.where(own)
-        self.receipts = self.receipts.where(own)
-        self.products = self.products.where(timing.in_slices(slices))
+        """Plan only some types and seasons. Of tables stored by slice, only theirs are read."""
+        parts = [part_of_slice(only) for only in slices]
+        prepared = self._kept & {"passing_matches", "candidate_log"}
+        for table in ("priced_pairs", "receipts", "products", *prepared):
+            rows = getattr(self, table)
+            own = F.col(PART).isin(parts) if PART in rows.columns else timing.in_slices(slices)
+            setattr(self, table, rows.where(own))
 
     def keep_side_by_side(self, *independent_tables: str) -> None:
         """Like `keep`, for tables of which none needs another."""
@@ -410,36 +411,10 @@ class PlanningWeek:
         """The numbered products, with the name of their plan after splitting."""
         return assembly.split_oversize_plans(self.numbered_products, self.config.split)
 
-    @cached_property
-    def unsplit_plans(self) -> DataFrame:
-        """The new plans with their sizes, before any is split."""
-        self.keep("kept_products")
-        return assembly.unsplit_plans(self.named_products)
-
-    @cached_property
-    def oversize_plans(self) -> DataFrame:
-        """Those of them that can't stay whole."""
-        return self.keep("unsplit_plans").unsplit_plans.where(~assembly.fits(self.config.split))
-
-    @cached_property
-    def split_products(self) -> DataFrame | None:
-        """The `plan_products` of the oversize plans, if any. Only these need to be numbered."""
-        if self.oversize_plans.isEmpty():
-            return None
-        named = found_in(self.named_products, self.oversize_plans, ["base_name"])
-        numbered = assembly.number_plan_products(named)
-        return materialize(assembly.split_oversize_plans(numbered, self.config.split), "split")
-
-    def _with_split_products(self, whole: DataFrame) -> DataFrame:
-        whole, split = whole.withColumn("mdo_plan_nm", F.col("base_name")), self.split_products
-        return whole if split is None else whole.unionByName(split.select(*whole.columns))
-
     @cached_property
     def plans(self) -> DataFrame:
         """The new plans, before they have a policy."""
-        whole = self.keep("unsplit_plans").unsplit_plans.where(assembly.fits(self.config.split))
-        plans = assembly.plan_facts(self._with_split_products(whole))
-        return plans if self.split_products is None else materialize(plans.distinct(), "plans")
+        return assembly.plan_facts(self.plan_products)
 
     @cached_property
     def policies(self) -> DataFrame:
@@ -456,15 +431,14 @@ class PlanningWeek:
     @cached_property
     def new_headers(self) -> DataFrame:
         """The rows to append to the header table."""
-        return assembly.new_headers(self.plans, self.policies, self.periods, self.run_date)
+        delay = self.settings.delay_weeks
+        periods = (self.inputs.calendar, delay, self.calendars.fixed_periods(delay))
+        return assembly.new_headers(self.plans, self.policies, *periods, self.run_date)
 
     @cached_property
     def published_products(self) -> DataFrame:
         """The products of the plans that got a header."""
-        policies, whole = self.policies, self.named_products
-        if self.split_products is not None:
-            whole = missing_from(whole, self.oversize_plans, ["base_name"])
-        return assembly.products_with_override(self._with_split_products(whole), policies)
+        return assembly.products_with_override(self.plan_products, self.policies)
 
     @cached_property
     def new_members(self) -> DataFrame:

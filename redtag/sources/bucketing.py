@@ -1,8 +1,8 @@
 """Parquet folders whose partitioning survives the write, so that readers needn't shuffle them.
 
 Spark knows a folder's buckets only through its catalog. Each such folder is therefore declared as
-an external table, in every application that reads it. The entry is dropped, and the folder kept,
-when the application ends.
+an external table, in every application that reads it. Spark's default catalog ends with the
+application. From a lasting one the entries are dropped at exit, if the session is still running.
 """
 
 from __future__ import annotations
@@ -29,19 +29,25 @@ def bucket_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Hash buckets of the ``keys``, within a folder for each value of the ``partitions``."""
+    """Hash buckets of the ``keys``, within a folder for each value of the ``partitions``.
+
+    Files are sorted by ``order``, so that a filter on those columns skips most of each file.
+    """
 
     keys: Sequence[str]
     buckets: int
     partitions: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows to an empty folder. They should already be partitioned like the buckets."""
         location = Files(rows.sparkSession, folder).qualified(folder)
-        writer = rows.write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+        writer = rows.write.bucketBy(self.buckets, *self.keys)
+        if self.order:
+            writer = writer.sortBy(*self.order)
         name, partitions = _table_name(rows.sparkSession, location), list(self.partitions) or None
         writer.saveAsTable(name, "parquet", partitionBy=partitions, path=location)
-        atexit.register(_undeclare, name)
+        _undeclare_at_exit(rows.sparkSession, name)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The rows of a folder that this or another application has written."""
@@ -56,7 +62,7 @@ class Bucketing:
                         CLUSTERED BY ({", ".join(self.keys)}) INTO {self.buckets} BUCKETS
                         LOCATION '{quoted}'"""
                 )
-                atexit.register(_undeclare, name)
+                _undeclare_at_exit(spark, name)
                 if self.partitions:
                     spark.catalog.recoverPartitions(name)
         return spark.table(name)
@@ -68,6 +74,10 @@ def _table_name(spark: SparkSession, location: str) -> str:
     return f"redtag_{hashlib.sha1(owned.encode()).hexdigest()}"
 
 
-def _undeclare(name: str) -> None:
-    if spark := SparkSession.getActiveSession():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _undeclare_at_exit(spark: SparkSession, name: str) -> None:
+    def drop() -> None:
+        if SparkSession.getActiveSession():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(drop)

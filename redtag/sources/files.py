@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from itertools import groupby
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Up to this size on disk, a lookup table is handled by one task and broadcast to the others.
 SMALL_TABLE_BYTES = 4 << 20
 
+# Spark gives a shuffle of up to this size to one task in any case.
+_ONE_TASK_BYTES = 1 << 20
+
+
+def stored_bytes(table: DataFrame, max_files: int) -> float:
+    """The size of the files behind a table; infinite if it has none, or too many to look at."""
+    paths = [unquote(path) for path in table.inputFiles()]
+    if not 0 < len(paths) <= max_files:
+        return math.inf
+    by_system = groupby(sorted(paths), lambda path: urlsplit(path)[:2])
+    groups = (list(own) for _, own in by_system)
+    return sum(sum(map(Files(table.sparkSession, own[0]).size, own)) for own in groups)
+
+
+def unsplit_if_tiny(scan: DataFrame) -> DataFrame:
+    """Read a tiny stored table as one partition, which Spark can group without a shuffle."""
+    return scan.coalesce(1) if stored_bytes(scan, max_files=8) <= _ONE_TASK_BYTES else scan
+
 
 class Files:
     """The Hadoop file system that holds ``location``, under the session's configuration."""

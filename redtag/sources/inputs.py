@@ -14,7 +14,7 @@ from redtag.errors import SchemaError
 from redtag.keys import PRODUCT, SLICE
 from redtag.session import in_parallel, prepare
 from redtag.sources import schemas
-from redtag.sources.files import SMALL_TABLE_BYTES, Files
+from redtag.sources.files import SMALL_TABLE_BYTES, Files, unsplit_if_tiny
 
 # The tables that don't grow with the assortment.
 _LOOKUP_TABLES = ("store_master", "merch_classes", "fiscal_weeks", "plan_setup")
@@ -69,7 +69,7 @@ class Inputs:
         if name in _LOOKUP_TABLES and Files(self.spark, path).size(path) <= SMALL_TABLE_BYTES:
             # Known to be one partition, a table can be grouped and joined without any shuffle.
             return rows.coalesce(1)
-        return rows
+        return rows if name == "geo_prod" else unsplit_if_tiny(rows)
 
     def setup(self, record: str) -> DataFrame:
         """The setup records of one kind, such as ``"parameter_rule"``, with their setup_id."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redtag.errors import SettingsError
 from redtag.sources.bucketing import Bucketing
-from redtag.sources.files import Files
+from redtag.sources.files import Files, unsplit_if_tiny
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -40,6 +40,12 @@ def materialize(rows: DataFrame, purpose: str, bucketing: Bucketing | None = Non
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def work_table(rows: DataFrame, purpose: str, bucketing: Bucketing | None = None) -> DataFrame:
+    """Like `materialize`, for rows that cost little each: a tiny table is left to one task."""
+    written = materialize(rows, purpose, bucketing)
+    return written if bucketing else unsplit_if_tiny(written)
+
+
 def _shared_root(spark: SparkSession) -> str:
     with _choosing_root:
         root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

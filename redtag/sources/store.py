@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from redtag.errors import StateError
 from redtag.sources.bucketing import Bucketing
-from redtag.sources.files import Files
+from redtag.sources.files import Files, unsplit_if_tiny
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,7 @@ class Version:
         if len(wanted) == 1 and (bucketing := entry.get("bucketing", {}).get(wanted[0])):
             return Bucketing(**bucketing).read(self.spark, stored[wanted[0]], schema)
         reader = self.spark.read.schema(schema)
-        return reader.parquet(*map(stored.get, wanted), recursiveFileLookup=True)
+        return unsplit_if_tiny(reader.parquet(*map(stored.get, wanted), recursiveFileLookup=True))
 
 
 class SliceDraft(Version):
@@ -185,6 +185,12 @@ class Draft(SliceDraft):
         self._record(table, schema, written)
         return list(written)
 
+    def name_folder(self, table: str, schema: StructType, source: str, partition: str) -> None:
+        """Make one partition of what this step wrote to ``source`` a table of its own."""
+        folder = f"{self.parts(source)[self.step]}/{partition}"
+        self.forget(table, self.parts(table))
+        self._record(table, schema, {self.step: folder} if self._store.files.exists(folder) else {})
+
     def clear(self, table: str, schema: StructType) -> None:
         """Make a table empty, creating it if need be."""
         self.forget(table, self.parts(table))

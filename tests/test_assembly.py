@@ -83,8 +83,7 @@ def test_headers_take_the_best_policy_and_its_periods(spark):
     )
     policies = assembly.best_override(plans, overrides)
     weeks = table(spark, "fiscal_weeks", *fiscal_weeks())
-    periods = assembly.plan_periods(plans, policies, weeks, delay_weeks=2)
-    headers = assembly.new_headers(plans, policies, periods, R)
+    headers = assembly.new_headers(plans, policies, weeks, delay_weeks=2, fixed=None, run_date=R)
     assert bag(headers, "mdo_plan_nm", "sell_through_type", "allowed_markdn_periods") == bag(
         [("plain", 0, "111"), ("delayed", 1, "00101"), ("tied", 1, "12101"), ("tied", 1, "10101")]
     )

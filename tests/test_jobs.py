@@ -166,8 +166,8 @@ def test_a_slice_reads_only_its_own_pairs_and_shuffles_none(spark, shop):
     assert bag(state.read("kill_price_items")) == bag([(3, 1, 1, 40, 40, 40.0)])
     assert values(state.read("eligible_pairs"), "style") == [1, 1, 2]
     (written,) = state.parts("priced_pairs").values()
-    outputs = state.parts("eligible_pairs") | state.parts("kill_price_items")
-    assert len(outputs) == 3 and all(folder.startswith(written) for folder in outputs.values())
+    outputs = [*state.parts("eligible_pairs").values(), *state.parts("kill_price_items").values()]
+    assert outputs == [f"{written}/at_kill_price={flag}" for flag in ("false", "true")]
 
     week = planning.latest_week(run, state)
     week.narrow_to([("FAB", "SL")])

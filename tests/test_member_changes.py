@@ -38,7 +38,7 @@ def shop(tmp_path):
 def test_moving_one_product_rewrites_one_bucket_and_an_empty_queue_nothing(spark, shop):
     shop.tables["plan_members"] = [(*member("A-SEA", n, "SN"[n > 90]), False) for n in range(99)]
     shop.tables["plan_marks"] = []
-    run = shop.run(spark)
+    run = shop.run(spark, PlannerConfig(member_buckets=16))
 
     def folders_after_moving(run, *styles):
         with run.state.publish("queue") as draft:

@@ -33,6 +33,7 @@ def run_with_event_log(tables: str, folder: str) -> None:
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.checkpoint.dir": f"{folder}/checkpoints",
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": folder,
         "spark.eventLog.compress": "false",
@@ -76,8 +77,9 @@ def test_upkeep_writes_the_members_once(passes):
     assert passes("maintain_plans", "written", "plan_members") == 1
 
 
-def test_planning_shuffles_the_snapshot_at_most_four_times(passes):
-    assert 1 <= passes("create_plans", "shuffled", f"geo_prod WHERE snapshot_dt = '{R}'") <= 4
+def test_planning_shuffles_the_snapshot_once_and_writes_its_pairs_once(passes):
+    for action in ("shuffled", "written"):
+        assert passes("create_plans", action, f"geo_prod WHERE snapshot_dt = '{R}'") == 1
 
 
 def test_loading_shuffles_the_keys_once_and_the_rows_once(passes):
