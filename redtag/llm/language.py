@@ -21,7 +21,6 @@ from redtag.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-_MAX_LANGUAGES = 1000
 _CHARS_AT_ONCE = 1 << 18
 _MIXER = np.uint32(0x9E3779B1)
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
@@ -35,7 +34,8 @@ class LanguageSettings:
 
     Document frequencies come from all labelled rows. The classifier sees at most
     ``examples_per_language`` distinct whole texts of each language, of which one in
-    ``calibration_every`` is set aside to fit the temperature.
+    ``calibration_every`` is set aside to fit the temperature. Every task holds the weights of all
+    languages, so more than ``max_languages`` of them are refused as a mistake in the labels.
     """
 
     longest_gram: int = 3
@@ -48,6 +48,7 @@ class LanguageSettings:
     rate_smoothing: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
+    max_languages: int = 1000
 
 
 @dataclass(frozen=True)
@@ -80,14 +81,15 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter; nothing else is read.
 
-    Copies of a text are one example. Without such rows the model knows no language.
+    Copies of a text are one example. Without such rows the model knows no language. Raises
+    `ValueError` if there are more languages than the settings allow.
     """
     labelled = docs.select(F.make_valid_utf8("text").alias("text"), F.col("lang").alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
-    sizes = sizes.orderBy("lang").take(_MAX_LANGUAGES + 1)
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    sizes = sizes.orderBy("lang").take(settings.max_languages + 1)
+    if len(sizes) > settings.max_languages:
+        raise ValueError(f"lang has more than max_languages = {settings.max_languages} values")
     languages = tuple(language for language, _, _ in sizes)
     idf = _inverse_frequencies(labelled, sum(rows for _, rows, _ in sizes), settings)
     rows = np.zeros(len(idf), np.int32)

@@ -1,8 +1,12 @@
+import math
+import struct
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,6 +53,72 @@ def test_the_l1_penalty_makes_the_model_sparse(spark, model):
     assert sparse.classify("kaku kiki")[0] == "ka"
 
 
+def plain_training(rows, config):
+    """Inverse frequencies, weights and temperature, by dictionaries and one example at a time."""
+    languages = sorted({lang for *_, lang in rows})
+    counts = {text: dict(zip(*gram_counts(text, config))) for _, text, _ in rows}
+    seen_in = Counter(feature for _, text, _ in rows for feature in counts[text])
+    idf = {feature: 1 + math.log((1 + len(rows)) / (1 + n)) for feature, n in seen_in.items()}
+
+    def hashed(data, seed=42):
+        return xxhash.xxh64_intdigest(data, seed)
+
+    learning, calibrating = [], []
+    for label, language in enumerate(languages):
+        texts = {text for _, text, lang in rows if lang == language}
+        for draw, text in enumerate(sorted(texts, key=lambda text: hashed(text.encode())), 1):
+            values = {f: (1 + math.log(n)) * idf[f] for f, n in counts[text].items()}
+            values = {f: value / math.hypot(*values.values()) for f, value in values.items()}
+            turn = hashed(struct.pack("<i", draw), hashed(struct.pack("<i", label))) ^ 1 << 63
+            (learning if draw % 5 else calibrating).append((turn, label, values))
+
+    z, n = Counter(), Counter()
+
+    def weight(key):
+        damping = (config.rate_smoothing + math.sqrt(n[key])) / config.learning_rate + config.l2
+        return -math.copysign(max(abs(z[key]) - config.l1, 0), z[key]) / damping
+
+    def chances(values, temperature=1):
+        sums = (sum(x * weight((f, k)) for f, x in values.items()) for k in range(len(languages)))
+        powers = [math.exp(total / temperature) for total in sums]
+        return [power / sum(powers) for power in powers]
+
+    for _, label, values in sorted(learning) * config.epochs:
+        for k, chance in enumerate(chances(values)):
+            for feature, value in values.items():
+                key, gradient = (feature, k), (chance - (k == label)) * value
+                sigma = (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / config.learning_rate
+                z[key] += gradient - sigma * weight(key)
+                n[key] += gradient**2
+
+    def loss(temperature):
+        doubt = 1 / (len(calibrating) + 2)
+        surprises = ((-np.log(chances(x, temperature)), label) for _, label, x in calibrating)
+        return sum((1 - doubt) * each[label] + doubt * each.mean() for each, label in surprises)
+
+    return idf, {key: weight(key) for key in z}, min(np.geomspace(0.05, 20, 121), key=loss)
+
+
+def test_training_equals_a_plain_ftrl(spark):
+    rows = labelled(range(40))
+    model = train_language_classifier(documents(spark, rows), SMALL)
+    idf, weights, temperature = plain_training(rows, SMALL)
+    assert {feature: model.idf[feature] for feature in idf} == pytest.approx(idf)
+    learned = {(f, label): model.weights[model.rows[f], label] for f, label in weights}
+    assert learned == pytest.approx(weights, abs=1e-4)
+    assert model.temperature == pytest.approx(temperature)
+
+
+def test_of_tied_languages_the_first_wins(model):
+    undecided = replace(model, weights=model.weights[:, [0, 2, 2]])
+    assert undecided.classify("жади дижа") == ("ta", pytest.approx(0.5, abs=0.05))
+
+
+def test_more_languages_than_allowed_are_refused(spark):
+    with pytest.raises(ValueError, match="max_languages = 2"):
+        train_language_classifier(documents(spark, labelled([1])), replace(SMALL, max_languages=2))
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     mostly_zh = "kaki " * 2000 + prose(1, 50_000, SYLLABLES["zh"])
     rows = [(1, None), (2, ""), (3, "12 ?! 😀"), (None, "ЖАДИ"), (4, mostly_zh, "ka"), (2, "")]

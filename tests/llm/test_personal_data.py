@@ -6,9 +6,11 @@ import re
 
 import numpy as np
 import pytest
+import regex
 
 from redtag.llm import queries
 from redtag.llm.personal_data import find_personal_data, train_span_classifier
+from redtag.llm.personal_kinds import IMPERSONAL_CUES, KINDS, UNITS
 from redtag.llm.weak_supervision import estimate_accuracies, fit_to_beliefs, logistic
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import assert_same_rows, by_key
@@ -76,6 +78,53 @@ def test_definite_spans_equal_the_plain_rules(spark, tmp_path):
     assert not re.search("Python|Pandas|Arrow", report._jdf.queryExecution().toString())
 
 
+def plain_spans(text, model):
+    """All spans of a text, voted on and judged one candidate at a time."""
+    checksums = {kind: check for kind, (_, check) in PLAIN_RULES.items() if kind != "email"}
+    checksums["number"] = lambda value: is_card(value) or None
+    checksums["iban"] = lambda value: (
+        int("".join(str(int(sign, 36)) for sign in value[4:] + value[:4] if sign != " ")) % 97 == 1
+    )
+
+    def vote(subject, yes, no):
+        found = [regex.search(pattern.replace(r"\z", r"\Z"), subject) for pattern in (yes, no)]
+        return -1 if found[1] else bool(found[0])
+
+    accepted = []
+    for order, kind in enumerate(KINDS):
+        gaps = regex.split(kind.pattern, text)
+        for i, match in enumerate(regex.finditer(kind.pattern, text)):
+            value, before, after = match[0], gaps[i][-40:], gaps[i + 1][:40]
+            verified = checksums.get(kind.name, lambda _: None)(value)
+            votes = [
+                vote(value, kind.typical, kind.harmless),
+                {True: 1, False: -1, None: 0}[verified],
+                vote(value, kind.listed, kind.ruled_out),
+                vote(before, kind.cue, rf"(?i)\b{IMPERSONAL_CUES}\W{{1,4}}\z"),
+                vote(after, kind.sequel, rf"(?i)^ ?{UNITS}\b"),
+            ]
+            assigned = bool(re.search(r"[:=]\W{0,3}\Z", before))
+            signals = [*votes, len(value) >= 12, not value.isalnum(), assigned]
+            score = model.biases[kind.name] + np.dot(signals, list(model.weights.values()))
+            if verified is not False if kind.definite else 1 in votes and score > 0:
+                accepted.append((match.start(), order, match.end(), kind))
+    reach = 0
+    for start, _, end, kind in sorted(accepted):
+        if kind.definite or end > reach:
+            yield f"{kind.name}:{start}:{end}"
+        reach = max(reach, end)
+
+
+def test_all_spans_equal_plain_votes(spark, tmp_path):
+    chance = random.Random(8)
+    texts = [" ; ".join(chance.sample([*MASKED, *HARMLESS], 3)) for _ in range(200)]
+    docs = documents(spark, list(enumerate(texts)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    model = train_span_classifier(docs)
+    found = by_key(queries.personal_data_report(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == {n: ",".join(plain_spans(text, model)) for n, text in enumerate(texts)}
+
+
 def test_labelers_add_spans_and_leave_harmless_text_alone(spark):
     cases = MASKED | {text: text for text in HARMLESS + ODD_TEXTS}
     found = find_personal_data(documents(spark, list(enumerate(cases))))
