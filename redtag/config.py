@@ -59,8 +59,8 @@ class PlannerConfig:
         lines_per_file: The most data lines in one feed file.
         extra_feeds: Feeds that the weekly cycle exports besides those of plans and members.
         member_buckets: Hash buckets of the product in which sent members are stored. A job
-            rewrites only those in which it changes a row. Take about one per gigabyte of members;
-            the number may change between runs.
+            rewrites only those in which it changes a row. By default a table keeps its number,
+            and a new one gets a bucket per 16 shuffle partitions.
         log_member_changes: Whether upkeep, moves and period changes leave the member table as it
             is, and write their changes to a log that readers apply.
         split: The plan size limits.
@@ -74,7 +74,7 @@ class PlannerConfig:
     erase_after_days: int = 45
     lines_per_file: int = 500_000
     extra_feeds: Sequence[str] = ()
-    member_buckets: int = 4
+    member_buckets: int | None = None
     log_member_changes: bool = False
     split: SplitLimits = SplitLimits()
 
@@ -82,8 +82,8 @@ class PlannerConfig:
         if self.prefer_variant not in ("fewest", "most"):
             raise ValueError(f"prefer_variant must be 'fewest' or 'most': {self.prefer_variant!r}")
         for name in ("lines_per_file", "member_buckets"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be positive: {getattr(self, name)}")
+            if (value := getattr(self, name)) is not None and value < 1:
+                raise ValueError(f"{name} must be positive: {value}")
 
 
 def read_config(path: str) -> PlannerConfig:

@@ -176,10 +176,13 @@ def new_headers(
     )
 
 
-def products_with_override(plan_products: DataFrame, policies: DataFrame) -> DataFrame:
+def products_with_override(
+    plan_products: DataFrame, policies: DataFrame, layout: ProductLayout = ProductLayout()
+) -> DataFrame:
     """The products of the plans that have a policy, once per plan name as cut for the header."""
     return (
         plan_products.join(policies, list(PLAN), "left_semi")
         .select(cut_to_fit("mdo_plan_nm").alias("mdo_plan_nm"), *PRODUCT_IN_GROUP)
+        .transform(layout.by_product)
         .distinct()
     )

@@ -11,6 +11,7 @@ from redtag.operators.joins import broadcast_if_small, lookup
 from redtag.sources.schemas import CANDIDATE_LOG
 
 _RECEIPTS = ("first_received", "last_received")
+_STARTING_TOGETHER = ("style", "cluster_group_id", *SLICE, *PLAN_GROUP)
 
 
 def plan_description() -> Column:
@@ -51,14 +52,18 @@ def candidate_hierarchy(
     )
 
 
-def align_style_receipts(candidates: DataFrame) -> DataFrame:
-    """Give a style's colours its earliest first and latest last receipt, so they start together."""
-    keys = ("style", "cluster_group_id", *SLICE, *PLAN_GROUP)
-    style_dates = candidates.groupBy(*keys).agg(
+def style_receipts(candidates: DataFrame) -> DataFrame:
+    """The earliest first and latest last receipt of the colours of a style that start together."""
+    return candidates.groupBy(*_STARTING_TOGETHER).agg(
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
     )
-    return lookup(candidates.drop(*_RECEIPTS), style_dates, keys, nulls_alike=True)
+
+
+def align_style_receipts(candidates: DataFrame, styles: DataFrame | None = None) -> DataFrame:
+    """Give the candidates their `style_receipts`, which as ``styles`` may carry further columns."""
+    styles = style_receipts(candidates) if styles is None else styles
+    return lookup(candidates.drop(*_RECEIPTS), styles, _STARTING_TOGETHER, nulls_alike=True)
 
 
 def align_group_receipts(candidates: DataFrame) -> DataFrame:

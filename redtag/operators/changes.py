@@ -1,6 +1,6 @@
 """Changes to the member table, worked out on the few rows that they concern.
 
-A job picks out those rows with `concerned`, updates them like any members, and passes them to
+A job gathers those rows with `concerned`, updates them like any members, and passes them to
 `as_changes`. The result maps each old row to its new one. It can be applied to stored rows, or be
 turned into deltas for a log. Rows are alike if all their columns are, nulls included.
 """
@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.operators.copies import restore_copies
-from redtag.operators.joins import among, lookup
+from redtag.operators.joins import lookup
 from redtag.sources.schemas import MEMBER_COLUMNS
 
 _MEMBER = f"struct({', '.join(MEMBER_COLUMNS)})"
 
 
-def concerned(members: DataFrame, *key_tables: DataFrame) -> DataFrame:
-    """The distinct members that have a key in any of some stored tables, as `among` finds them.
+def concerned(*selections: DataFrame) -> DataFrame:
+    """The distinct members in any of some selections, which have all copies of a row or none.
 
     Each has its number of ``copies``, and remembers its values as ``before``.
     """
-    found = (among(members, keys).withColumn("why", F.lit(i)) for i, keys in enumerate(key_tables))
-    counts = ", ".join(f"count_if(why = {i})" for i in range(len(key_tables)))
+    found = (rows.withColumn("why", F.lit(i)) for i, rows in enumerate(selections))
+    counts = ", ".join(f"count_if(why = {i})" for i in range(len(selections)))
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy(*MEMBER_COLUMNS)

@@ -49,6 +49,12 @@ def status_regressions(snapshots: DataFrame, run_date: date) -> DataFrame:
     return score_drops(scores, run_date).drop("snapshot_dt")
 
 
+def held_or_regressed(holds: DataFrame, regressions: DataFrame) -> DataFrame:
+    """The products in stores that have or may get a hold, the latter marked as regressed."""
+    held = holds.selectExpr(*PRODUCT_IN_STORE, "false AS regressed")
+    return held.unionByName(regressions.selectExpr(*PRODUCT_IN_STORE, "true AS regressed"))
+
+
 def release_holds(holds: DataFrame, member_archive: DataFrame) -> DataFrame:
     """The holds that remain once those of archived, complete members are lifted."""
     return missing_from(holds, member_archive.where(IS_COMPLETE), GEO_PROD)

@@ -81,19 +81,20 @@ def count_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], count: s
     return lookup(rows, counts, keys).withColumn(count, F.expr(f"coalesce({count}, 0)"))
 
 
-def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The few rows of a large stored table whose key is a row of the stored table ``wanted``.
+def among(rows: DataFrame, wanted: DataFrame, condition: str = "true") -> DataFrame:
+    """The few rows of a large stored table whose key occurs in the stored table ``wanted``.
+
+    The key is the columns that both have, and a null in it matches nothing. A match must also meet
+    the ``condition``, which may name the other columns of both.
 
     Where the keys are too many to broadcast, Spark makes a Bloom filter of them and drops nearly
     all other rows in the scan, before the shuffle. It does so per join key, hence the single
     struct, and only for keys that are read through a comparison, hence the one that always holds.
-
-    Null keys match nothing.
     """
-    keys = wanted.columns
-    key = F.struct(*keys)
+    keys = [name for name in wanted.columns if name in rows.columns]
     wanted = wanted.where(f"{all_present(keys)} AND hash({keys[0]}) >= {-1 << 31}")
-    return rows.join(wanted.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi")
+    wanted = wanted.withColumn("_wanted", F.struct(*keys)).drop(*keys)
+    return rows.join(wanted, (F.struct(*keys) == F.col("_wanted")) & F.expr(condition), "left_semi")
 
 
 def fan_out(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
 from redtag.keys import PRODUCT, SLICE
-from redtag.sources.bucketing import Bucketing, bucket_count
+from redtag.sources.bucketing import Bucketing
 from redtag.sources.store import PART
 
 SHARD = "shard"
 
-_ROWS_PER_SHARD = 1024
-_MIN_SHARDS = 4
+_ROWS_PER_BUCKET, _MIN_BUCKETS = 250_000, 8
+_ROWS_PER_SHARD, _MIN_SHARDS = 512, 8
 
 # Types and seasons of this form name their folder. Any other is replaced by its digest.
 _PLAIN_NAME = "[A-Z0-9]{1,16}"
@@ -42,26 +42,31 @@ class ProductLayout:
 
     @classmethod
     def fitted_to(cls, *tables: DataFrame) -> ProductLayout:
-        """The layout for the rows of some tables.
+        """The layout for the rows of some tables, with no more buckets than shuffle partitions.
 
-        At most one product per bucket is collected. Any beyond those has fewer rows than an average
-        bucket, and needs no shards.
+        At most one product per partition is collected. Any beyond those has fewer rows than an
+        average bucket, and needs no shards.
         """
         spark = tables[0].sparkSession
-        buckets = bucket_count(spark)
-        shards = f"int(least(ceil(count / {_ROWS_PER_SHARD}), {_MIN_SHARDS * buckets})) AS shards"
+        limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        most = min(int(spark.conf.get(limit)) for limit in limits)
         largest = (
             reduce(DataFrame.union, (table.select(*PRODUCT) for table in tables))
             .where(all_present(PRODUCT))
-            .groupBy(*PRODUCT)
+            .groupingSets([list(PRODUCT), []], *PRODUCT)
             .count()
             .where(F.col("count") > _MIN_SHARDS * _ROWS_PER_SHARD)
-            .orderBy(F.desc("count"))
-            .limit(buckets)
-            .selectExpr(*PRODUCT, shards)
+            .orderBy(F.desc("count"), "style")
+            .take(1 + most)
         )
-        crowded = largest.collect()
-        return cls(buckets, spark.createDataFrame(crowded, largest.schema) if crowded else None)
+        total = largest[0]["count"] if largest else 0
+        buckets = min(max(total // _ROWS_PER_BUCKET, _MIN_BUCKETS) if total else 1, most)
+        crowded = [
+            (*product, min(rows // _ROWS_PER_SHARD, _MIN_SHARDS * buckets))
+            for *product, rows in largest[1:]
+        ]
+        schema = "style long, colour long, shards int"
+        return cls(buckets, spark.createDataFrame(crowded, schema) if crowded else None)
 
     @property
     def keys(self) -> list[str]:
@@ -72,6 +77,14 @@ class ProductLayout:
         """How to store dealt pairs so that they stay dealt."""
         return Bucketing(self.keys, self.buckets, partitions)
 
+    def product_bucketing(self, **folders_and_order: Sequence[str]) -> Bucketing:
+        """How to store rows that lie `by_product`."""
+        return Bucketing(PRODUCT, self.buckets, **folders_and_order)
+
+    def by_product(self, rows: DataFrame) -> DataFrame:
+        """Rows of which a product has few, in its bucket. Spark skips this if they lie there."""
+        return rows.repartition(self.buckets, *PRODUCT) if self.buckets else rows
+
     def deal(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Shuffle rows into the buckets. Those without a product leave first.
 
@@ -111,11 +124,6 @@ def placement(rows: DataFrame) -> list[str]:
     return [name for name in (SHARD, PART) if name in rows.columns]
 
 
-def by_product(rows: DataFrame) -> DataFrame:
-    """Rows of which a product has few, in its bucket. Spark skips this if they lie there."""
-    return rows.repartition(bucket_count(rows.sparkSession), *PRODUCT)
-
-
 def by_slice(rows: DataFrame) -> DataFrame:
     """Rows with their slice's `PART`, gathered so that each part gets few files of a good size."""
     return rows.withColumn(PART, slice_part()).hint("rebalance", PART)

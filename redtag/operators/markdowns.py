@@ -47,14 +47,16 @@ def recent_markdowns(recent_lines: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def marked_down_products(recent_lines: DataFrame, skus: DataFrame) -> DataFrame:
-    """One row per product and cluster group among the recent lines."""
-    return with_products(recent_lines.drop("price_change").distinct(), skus).distinct()
+    """The products and cluster groups among the recent lines, once per id that names them."""
+    return with_products(recent_lines.drop("price_change").distinct(), skus)
 
 
 def flag_recent_markdown(candidates: DataFrame, marked_down: DataFrame) -> DataFrame:
     """Add pcms_mkdn: 'Y' if the product was just marked down in the cluster group, else 'N'."""
-    marks = marked_down.withColumn("pcms_mkdn", F.lit("Y"))
-    return candidates.join(marks, list(PRODUCT_IN_GROUP), "left").fillna("N", ["pcms_mkdn"])
+    marks = marked_down.groupBy(*PRODUCT).agg(F.collect_set("cluster_group_id").alias("_marked"))
+    flag = F.expr("if(array_contains(_marked, cluster_group_id), 'Y', 'N')")
+    marked = candidates.join(marks, list(PRODUCT), "left")
+    return marked.withColumn("pcms_mkdn", flag).drop("_marked")
 
 
 def _change_counts(price_changes: DataFrame, skus: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,8 @@
 """When each candidate's plan starts and ends.
 
 A product has at most one row per cluster group, plan group and rule. None of these grows with the
-assortment, so the windows over a product's rows here are small, and they share one shuffle.
+assortment, so the windows over a product's rows here are small, and need no shuffle of rows that
+lie by product.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redtag.keys import PARAMETER_KEYS, PRODUCT, PRODUCT_IN_GROUP, SLICE
-from redtag.operators.layout import by_product
 from redtag.operators.rules import best_ranked, match_rules
 
 Slice = tuple[str, str]
@@ -28,10 +28,7 @@ _RECEIVED_BY_PIVOT = f"({_PIVOT} > first_received AND {_PIVOT} >= last_received)
 
 
 def match_parameters(candidates: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per candidate and matching timing rule, with rank, sell_days, dur_days, outdate.
-
-    The shuffle by product that the next steps need is done here, before the rows multiply.
-    """
+    """One row per candidate and matching timing rule, with rank, sell_days, dur_days, outdate."""
     rules = parameters.selectExpr(
         *PARAMETER_KEYS,
         "rank",
@@ -39,12 +36,12 @@ def match_parameters(candidates: DataFrame, parameters: DataFrame) -> DataFrame:
         "7 * plan_duration_week AS dur_days",
         "outdate",
     )
-    return match_rules(by_product(candidates), rules, PARAMETER_KEYS)
+    return match_rules(candidates, rules, PARAMETER_KEYS)
 
 
 def best_parameter(passing: DataFrame) -> DataFrame:
     """The best-ranked of the matches that passed the supply gate, per product and cluster group."""
-    return best_ranked(by_product(passing), PRODUCT_IN_GROUP)
+    return best_ranked(passing, PRODUCT_IN_GROUP)
 
 
 def plan_start_dates(timed: DataFrame, run_date: date) -> DataFrame:

@@ -34,17 +34,17 @@ def store_changes(run: Run, draft: Draft, changes: DataFrame) -> None:
         rewrite(run, draft, apply_changes(run.plan_table("members", draft), changes))
     else:
         changes = work_table(changes, "member_changes")
-        homes = changes.select("before.*").select(_home(run)).distinct().collect()
-        if homes:
-            parts = draft.parts("members").keys()
-            touched = {part for part in parts if _may_hold(run, part, {h for (h,) in homes})}
+        buckets, parts = _bucket_count(run, draft), draft.parts("members").keys()
+        homes = changes.select("before.*").select(_home(buckets)).distinct()
+        if homes := {home for (home,) in homes.collect()}:
+            touched = {part for part in parts if _may_hold(part, homes, buckets)}
             rows = apply_changes(draft.read("members", touched), changes)
-            draft.replace_parts("members", _placed(run, rows), keep=parts - touched)
+            draft.replace_parts("members", _placed(rows, buckets), keep=parts - touched)
 
 
 def rewrite(run: Run, draft: Draft, members: DataFrame) -> None:
     """Make these the members, which must include the logged changes."""
-    draft.replace_parts("members", _placed(run, members))
+    draft.replace_parts("members", _placed(members, _bucket_count(run, draft)))
     draft.forget(MEMBER_LOG, draft.parts(MEMBER_LOG))
 
 
@@ -74,19 +74,28 @@ def _log_parts(version: Version, step: str) -> list[str]:
     return [part for part in version.parts(MEMBER_LOG) if is_within(part, step)]
 
 
-def _home(run: Run) -> Column:
-    buckets = run.config.member_buckets
+def _bucket_count(run: Run, version: Version) -> int:
+    """As configured, or else as stored, or else in proportion to the session's shuffle width."""
+    stored = map(int, re.findall(r"_of_(\d+)-", " ".join(version.parts("members"))))
+    width = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
+    return run.config.member_buckets or max(stored, default=max(width // 16, 4))
+
+
+def _home(buckets: int) -> Column:
     bucket = f"pmod(hash({', '.join(PRODUCT)}), {buckets})"
     return F.expr(f"if({IS_WAITING}, '{_WAITING}', '{SETTLED}_' || {bucket} || '_of_{buckets}')")
 
 
-def _placed(run: Run, members: DataFrame) -> DataFrame:
-    """Every write has parts of its own, so a row can move to a home that isn't being rewritten."""
-    return members.withColumn(PART, F.concat(_home(run), F.lit(f"-{uuid4().hex}")))
+def _placed(members: DataFrame, buckets: int) -> DataFrame:
+    """Every write has parts of its own, so a row can move to a home that isn't being rewritten.
+
+    Rows are gathered by part first, or each task would write a small file to each bucket.
+    """
+    part = F.concat(_home(buckets), F.lit(f"-{uuid4().hex}"))
+    return members.withColumn(PART, part).hint("rebalance", PART)
 
 
-def _may_hold(run: Run, part: str, homes: set[str]) -> bool:
+def _may_hold(part: str, homes: set[str], buckets: int) -> bool:
     """Parts that planning appended are named after its steps, and have only waiting rows."""
     home = _WAITING if "/" in part else part.partition("-")[0]
-    is_known = re.fullmatch(rf"{_WAITING}|{SETTLED}_\d+_of_{run.config.member_buckets}", home)
-    return home in homes or not is_known
+    return home in homes or not re.fullmatch(rf"{_WAITING}|{SETTLED}_\d+_of_{buckets}", home)

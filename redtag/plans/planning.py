@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from redtag.config import RunSettings
 from redtag.errors import StateError
-from redtag.keys import PAIR, PRODUCT, SLICE
+from redtag.keys import PAIR, SLICE
 from redtag.operators import classification, timing
-from redtag.operators.layout import ProductLayout, by_product, by_slice, part_of_slice, slice_part
+from redtag.operators.layout import ProductLayout, by_slice, part_of_slice, slice_part
 from redtag.plans.run import Run, is_within
 from redtag.plans.week import PlanningWeek
 from redtag.session import in_parallel
-from redtag.sources.bucketing import Bucketing, bucket_count
 from redtag.sources.schemas import CANDIDATE_LOG
 from redtag.sources.scratch import work_table
 from redtag.sources.store import PART, Draft, SliceDraft, Version
@@ -54,7 +53,7 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
         for table in ("priced_pairs", "receipts"):
             week.continue_from(table, run.handed_over(table, FIND, version))
         crowded = version.read("crowded_products") if version.parts("crowded_products") else None
-        week.layout = ProductLayout(crowded=crowded)
+        week.layout = ProductLayout(version.bucketing("receipts", run.step(FIND)).buckets, crowded)
     return week
 
 
@@ -98,8 +97,8 @@ def find_eligible(run: Run) -> None:
         week = stored_week(run, draft, after=[CLASSIFY])
         taking_over = (partial(run.take_over, draft, table) for table in ("headers", "members"))
         in_parallel(run.spark, partial(_store_pairs, week, draft), *taking_over)
-        receipts = by_product(week.receipts)
-        bucketing = Bucketing(PRODUCT, week.layout.buckets, partitions=["planned"], order=[PART])
+        receipts = week.layout.by_product(week.receipts)
+        bucketing = week.layout.product_bucketing(partitions=["planned"], order=[PART])
         week.receipts = draft.replace("receipts", receipts, step, bucketing)
         unplanned = receipts.drop("planned", PART).schema
         draft.name_folder("unplanned_receipts", unplanned, "receipts", "planned=false")
@@ -163,7 +162,7 @@ def _creation_week(run: Run, version: Version, prepared: Mapping[str, DataFrame]
 
 
 def _create(week: PlanningWeek, draft: SliceDraft, store_queue: Callable[[DataFrame], Any]) -> None:
-    step, bucketing = draft.step, Bucketing(PRODUCT, bucket_count(draft.spark))
+    step, bucketing = draft.step, week.layout.product_bucketing()
     week.passing_matches = week.passing_matches.drop(PART).distinct()
     for table in ("passing_matches", "kept_products"):
         week.continue_from(table, draft.put(table, getattr(week, table), step, bucketing))
@@ -224,7 +223,7 @@ def create_slices(run: Run, at_once: int = 4) -> DataFrame:
     _open_for_slices(run)
     week = _creation_week(run, run.state.current(), run.prepared)
     matches = week.passing_matches.withColumn(PART, slice_part())
-    bucketing = Bucketing(PRODUCT, bucket_count(run.spark), partitions=[PART])
+    bucketing = week.layout.product_bucketing(partitions=[PART])
     prepared = {
         "passing_matches": work_table(matches, "matches", bucketing),
         "candidate_log": week.keep("candidate_log").candidate_log,

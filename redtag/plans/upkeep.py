@@ -12,12 +12,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redtag.functions.conditions import IS_WAITING
+from redtag.functions.conditions import IS_OPEN, IS_WAITING, NOT_COMPLETE
 from redtag.functions.text import fab_name
-from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
+from redtag.keys import GEO_PROD, PLAN
 from redtag.operators import holds, locations, moves, repair, retention, updates, withdrawal
 from redtag.operators.changes import as_changes, concerned
-from redtag.operators.joins import among
+from redtag.operators.copies import restore_copies
+from redtag.operators.joins import among, missing_from
 from redtag.operators.retention import ARCHIVED, LIVE, rows_in
 from redtag.plans.members import SETTLED, is_logged, logged_changes, rewrite, store_changes
 from redtag.plans.run import MEMBER_LOG, Run
@@ -115,58 +116,71 @@ def maintain_plans(run: Run) -> None:
     current together, so a repeat after a stop archives nothing twice.
     """
     with run.state.publish(run.step("maintain_plans")) as draft:
-        stored = partial(run.plan_table, version=draft)
-        all_members, old_archive, old_holds = map(stored, ("members", "member_archive", "holds"))
+        all_members = run.plan_table("members", draft)
         excluded = withdrawal.excluded_styles(run.inputs.styles)
 
-        def retire_and_hold() -> tuple[DataFrame, DataFrame]:
-            regressions = holds.status_regressions(run.inputs.snapshots, run.date)
-            regressions, fates = in_parallel(
-                run.spark,
-                partial(work_table, regressions.select(*PRODUCT_IN_STORE), "regressions"),
-                lambda: work_table(_plan_fates(run, draft), "fates"),
-            )
-            key_tables = (
-                fates.where("complete").select(*PLAN),
-                regressions,
-                old_holds.select(*PRODUCT_IN_STORE),
-                excluded,
-                locations.clearance_stores(run.inputs.stores),
-            )
-
-            def pick_members() -> DataFrame:
-                picked = concerned(all_members, *key_tables)
-                return work_table(retention.place_members(picked, None, fates), "concerned")
-
-            retire = partial(_retire_plans, run, draft, fates)
-            placed, headers = in_parallel(run.spark, pick_members, retire)
-            live = placed.where(F.col("place") == LIVE)
-            retired = placed.where(F.col("place") != LIVE).select(*MEMBER_ARCHIVE_COLUMNS)
-            remaining = holds.release_holds(old_holds, old_archive.unionByName(retired))
-            recorded = holds.record_holds(remaining, regressions, live, headers, run.date)
-            all_holds = draft.replace("holds", remaining.unionByName(recorded))
-            return withdrawal.withdraw_held_members(placed, headers, all_holds), headers
-
         def find_exclusions() -> DataFrame:
             snapshot = run.inputs.snapshot(run.date)
             found = withdrawal.planned_exclusions(all_members, excluded, snapshot)
             return work_table(found, "exclusions")
 
-        # A retired member has no live header, so it triggers neither withdrawal.
-        (members, headers), exclusions = in_parallel(run.spark, retire_and_hold, find_exclusions)
-        members = withdrawal.withdraw_exclusions(members, headers, exclusions)
-        changes = as_changes(_without_clearance_stores(run, members), stays=f"place = '{LIVE}'")
-        store_changes(run, draft, changes)
+        retire_and_hold = partial(_retire_and_hold, run, draft, all_members, excluded)
+        (placed, fates), exclusions = in_parallel(run.spark, retire_and_hold, find_exclusions)
+
+        def withdraw() -> None:
+            # A retired member has no live header, so it triggers neither withdrawal.
+            headers = draft.read("headers")
+            members = withdrawal.withdraw_held_members(placed, headers, draft.read("holds"))
+            members = withdrawal.withdraw_exclusions(members, headers, exclusions)
+            members = _without_clearance_stores(run, members)
+            store_changes(run, draft, as_changes(members, stays=f"place = '{LIVE}'"))
+
+        def archive() -> None:
+            earlier = run.plan_table("member_archive", draft)
+            earlier = missing_from(earlier, fates.where("erase"), PLAN)
+            retired = rows_in(placed, ARCHIVED, (*MEMBER_ARCHIVE_COLUMNS, "copies"))
+            draft.replace("member_archive", earlier.unionByName(restore_copies(retired)))
 
+        in_parallel(run.spark, withdraw, archive)
 
-def _retire_plans(run: Run, draft: Draft, fates: DataFrame) -> DataFrame:
-    """Write both archives and the live headers, and return those."""
-    stored = partial(run.plan_table, version=draft)
-    headers = _place_headers(run, draft, fates)
-    retiring = among(stored("members"), fates.where("archive").select(*PLAN))
-    retired = retention.place_members(retiring, stored("member_archive"), fates)
-    tables = {"headers": rows_in(headers, LIVE, HEADER_COLUMNS)} | _archives(headers, retired)
-    return in_parallel(run.spark, *(partial(draft.replace, *each) for each in tables.items()))[0]
+
+def _retire_and_hold(
+    run: Run, draft: Draft, members: DataFrame, excluded: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Write the headers, their archive and the holds.
+
+    Returns the members that the upkeep may change, each with its place, and the plans' fates.
+    """
+    old_holds = run.plan_table("holds", draft)
+    regressions = holds.status_regressions(run.inputs.snapshots, run.date)
+    watched, fates = in_parallel(
+        run.spark,
+        partial(work_table, holds.held_or_regressed(old_holds, regressions), "watched_stock"),
+        lambda: work_table(_plan_fates(run, draft), "fates"),
+    )
+
+    def pick_members() -> DataFrame:
+        picked = concerned(
+            among(members, fates.where("complete"), f"archive OR {NOT_COMPLETE}"),
+            among(members, watched),
+            among(members, excluded),
+            among(members.where(IS_OPEN), locations.clearance_stores(run.inputs.stores)),
+        )
+        return work_table(retention.place_members(picked, None, fates), "concerned")
+
+    plans = _place_headers(run, draft, fates)
+    placed, headers, _ = in_parallel(
+        run.spark,
+        pick_members,
+        partial(draft.replace, "headers", rows_in(plans, LIVE, HEADER_COLUMNS)),
+        partial(draft.replace, "header_archive", rows_in(plans, ARCHIVED, HEADER_ARCHIVE_COLUMNS)),
+    )
+    is_live, old_archive = F.col("place") == LIVE, run.plan_table("member_archive", draft)
+    retired = old_archive.unionByName(placed.where(~is_live).select(*MEMBER_ARCHIVE_COLUMNS))
+    remaining, regressed = holds.release_holds(old_holds, retired), watched.where("regressed")
+    recorded = holds.record_holds(remaining, regressed, placed.where(is_live), headers, run.date)
+    draft.replace("holds", remaining.unionByName(recorded))
+    return placed, fates
 
 
 def repair_plan_state(run: Run) -> DataFrame:
@@ -206,7 +220,7 @@ def move_plans(run: Run) -> None:
             return
 
         def move_members() -> None:
-            picked = concerned(members, moving.select(*GEO_PROD))
+            picked = concerned(among(members, moving.select(*GEO_PROD)))
             renamed = picked.withColumn("mdo_plan_nm", fab_name("mdo_plan_nm"))
             store_changes(run, draft, as_changes(renamed))
 
@@ -231,7 +245,7 @@ def refresh_periods(run: Run, business_date: date | None = None) -> DataFrame:
         )
         changed = work_table(changed, "changed_periods")
         if not changed.isEmpty():
-            resent = updates.resend_members(concerned(members, changed.select(*PLAN)), changed)
+            resent = updates.resend_members(concerned(among(members, changed)), changed)
             in_parallel(
                 run.spark,
                 lambda: store_changes(run, draft, as_changes(resent)),

@@ -29,8 +29,9 @@ from redtag.sources.inputs import Inputs
 from redtag.sources.scratch import work_table
 from redtag.sources.store import PART
 
-# The tables that lie in the week's layout, and are kept in it.
-_DEALT_TABLES = ("store_pairs", "priced_pairs")
+# The tables that are kept in the layout of the pairs, and in plain buckets of the product.
+_PAIR_TABLES = ("store_pairs", "priced_pairs")
+_PRODUCT_TABLES = ("unaligned_candidates", "gated_matches", "kept_products")
 
 
 class PlanningWeek:
@@ -65,8 +66,11 @@ class PlanningWeek:
         """
         for table in tables:
             if table not in self._kept:
-                rows = getattr(self, table)
-                bucketing = self.layout.bucketing() if table in _DEALT_TABLES else None
+                rows, bucketing = getattr(self, table), None
+                if table in _PAIR_TABLES:
+                    bucketing = self.layout.bucketing()
+                elif table in _PRODUCT_TABLES:
+                    rows, bucketing = self.layout.by_product(rows), self.layout.product_bucketing()
                 self.continue_from(table, work_table(rows, table, bucketing))
         return self
 
@@ -355,10 +359,14 @@ class PlanningWeek:
     def gated_matches(self) -> DataFrame:
         """One row per candidate and matching timing rule, with the supply gate's verdict.
 
-        Supply is joined before the rules multiply the candidates.
+        Markdowns come to the candidates' buckets, and supply is joined to the styles' receipts. So
+        the candidates leave their buckets only once, and are back before the rules multiply them.
         """
         self.keep_side_by_side("unaligned_candidates", "style_supply")
-        supplied = supply.with_supply(self.flagged_candidates, self.style_supply)
+        own = self.unaligned_candidates
+        styles = supply.with_supply(candidates.style_receipts(own), self.style_supply)
+        flagged = markdowns.flag_recent_markdown(own, self.marked_down)
+        supplied = self.layout.by_product(candidates.align_style_receipts(flagged, styles))
         matches = timing.match_parameters(supplied, self.active_parameters)
         return supply.supply_gate(matches, self.settings, self.config.special_chain_id)
 
@@ -438,7 +446,7 @@ class PlanningWeek:
     @cached_property
     def published_products(self) -> DataFrame:
         """The products of the plans that got a header."""
-        return assembly.products_with_override(self.plan_products, self.policies)
+        return assembly.products_with_override(self.plan_products, self.policies, self.layout)
 
     @cached_property
     def new_members(self) -> DataFrame:

@@ -21,12 +21,6 @@ from redtag.sources.files import Files
 _declaring = threading.Lock()
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """As many buckets as the session has shuffle partitions, so that the two line up in a join."""
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    return min(int(spark.conf.get(setting)) for setting in settings)
-
-
 @dataclass(frozen=True)
 class Bucketing:
     """Hash buckets of the ``keys``, within a folder for each value of the ``partitions``.

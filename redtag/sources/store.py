@@ -86,18 +86,23 @@ class Version:
         parts = self.manifest["tables"].get(table, {}).get("parts", {})
         return {part: f"{self.root}/{folder}" for part, folder in parts.items()}
 
+    def bucketing(self, table: str, part: str) -> Bucketing | None:
+        """The buckets of a part, if it has any and is the one that was written last."""
+        stored = self.manifest["tables"][table].get("bucketing", {}).get(part)
+        return Bucketing(**stored) if stored else None
+
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or those of the given parts that it has. A single part keeps its buckets."""
         if not self.has(table):
             raise StateError(f"{self.root} has no table {table}")
-        entry, stored = self.manifest["tables"][table], self.parts(table)
-        schema = StructType.fromJson(entry["schema"])
+        schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
+        stored = self.parts(table)
         wanted = sorted(stored.keys() if parts is None else stored.keys() & set(parts))
         if not wanted:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        if len(wanted) == 1 and (bucketing := entry.get("bucketing", {}).get(wanted[0])):
-            return Bucketing(**bucketing).read(self.spark, stored[wanted[0]], schema)
+        if len(wanted) == 1 and (bucketing := self.bucketing(table, wanted[0])):
+            return bucketing.read(self.spark, stored[wanted[0]], schema)
         reader = self.spark.read.schema(schema)
         return unsplit_if_tiny(reader.parquet(*map(stored.get, wanted), recursiveFileLookup=True))
 

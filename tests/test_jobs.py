@@ -181,6 +181,18 @@ def test_a_slice_reads_only_its_own_pairs_and_shuffles_none(spark, shop):
     assert re.search(r"Bucketed: true.*PartitionFilters: \[[^]]*part#\d+ = FAB_SL", scan)
 
 
+def test_a_crowded_product_is_planned_from_its_shards(spark, shop):
+    shop.add_style(2, "SP").add_stock(2, (1, 2, 3), [R])
+    stock = shop.tables["geo_prod"]
+    stock += [(row[0], -n, *row[2:]) for row in stock[-3:] for n in range(1500)] + stock[-1:] * 900
+    run = shop.run(spark)
+    _, members = planning.plan_week(run)
+    crowded = {(2, store): 1501 for store in (1, 2, 3)}
+    assert bag(members, "style", "store") == {(1, 1): 1, (1, 2): 1} | crowded
+    assert values(run.state.read("crowded_products"), "style") == [2]
+    assert len(bag(run.state.read("priced_pairs"), "shard")) > 1
+
+
 def test_refreshing_a_slice_of_the_queue_rewrites_no_other(spark, shop):
     shop.add_style(2, "SP").add_stock(2, (1,), [R])
     queued = [(n, 1, "SEA", season) for n, season in enumerate(["SP", "SU", "sp", "", None], 5)]
