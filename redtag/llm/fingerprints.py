@@ -20,7 +20,6 @@ from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from redtag.llm.columns import utf8
 from redtag.llm.hashing import BASE, OTHER_BASE
@@ -132,6 +131,14 @@ def compare_with_next(docs: DataFrame, scheme: MultisetHash = MultisetHash()) ->
     `with_successors` says which document is the next, and what becomes of odd rows.
     """
     limit_batches(docs.sparkSession)
-    near = scheme.likeness(F.col("fingerprint"), F.col("next.fingerprint"))
-    paired = with_successors(docs, {"fingerprint": scheme.of("text")})
-    return paired.withColumns({"next_text": F.col("next.text"), "near_next": near}).drop("next")
+    latest: dict[bytes, bytes] = {}
+
+    def compare(text: bytes, next_text: bytes) -> tuple[bytes, float]:
+        """Rows mostly come in order, so a text was usually just hashed as the next one."""
+        own = latest.pop(text, None) or scheme._vector(text).tobytes()
+        latest.clear()
+        latest[next_text] = scheme._vector(next_text).tobytes()
+        return own, scheme._cosine(own, latest[next_text])
+
+    found = per_value(compare, "fingerprint binary, near_next double", utf8(), utf8("next_text"))
+    return with_successors(docs).withColumn("found", found).select("*", "found.*").drop("found")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,21 +13,20 @@ from redtag.llm.repeats import once_per_distinct_row
 _RANGES_PER_TASK = 16
 
 
-def with_successors(docs: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
-    """``doc_id``, ``text`` and the ``derived`` columns, with the next document's as ``next``.
+def with_successors(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``next_text`` of every row.
 
-    Documents follow each other by id, nulls first, and the first follows the last. The derived
-    columns are computed once per document, after the shuffle.
+    Documents follow each other by id, nulls first, and the first follows the last.
 
     A null text is empty. Repeated rows are one document and get the same result. Different texts
     under one id follow each other in the order of a hash. Other columns are ignored, and no rows
     give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty().alias("text"))
-    return once_per_distinct_row(texts, "doc_id", partial(_pair_up, derived), salted=True)
+    return once_per_distinct_row(texts, "doc_id", _pair_up, salted=True)
 
 
-def _pair_up(derived: Mapping[str, Column], texts: DataFrame) -> DataFrame:
+def _pair_up(texts: DataFrame) -> DataFrame:
     """The order is cut into ranges, and each range's first document also visits the one before."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = texts.withColumn("place", F.array("doc_id", "salt"))
@@ -46,11 +43,10 @@ def _pair_up(derived: Mapping[str, Column], texts: DataFrame) -> DataFrame:
         placed.withColumn("home", F.aggregate(halving_steps, F.lit(0), advance))
         .withColumn("visiting", F.explode(F.when(is_first, F.lit([0, 1])).otherwise(F.lit([0]))))
         .withColumn("range", F.expr(f"pmod(home - visiting, {max(len(starts), 1)})"))
-        .repartitionById(tasks, "range")
-        .withColumns(dict(derived))
-        .withColumn("next", F.lead(F.struct("text", *derived)).over(in_range))
+        .repartition(tasks, "range")
+        .withColumn("next_text", F.lead("text").over(in_range))
         .where("visiting = 0")
-        .select("doc_id", "text", *derived, "next", "copies")
+        .select("doc_id", "text", "next_text", "copies")
     )
 
 

@@ -1,6 +1,5 @@
 import hashlib
 import struct
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from redtag.llm.fingerprints import MultisetHash, compare_with_next, fingerprint
 from redtag.llm.hashing import BASE, OTHER_BASE
 from redtag.llm.successors import with_successors
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, by_key, frame
+from tests.support import assert_same_rows, bag, by_key, frame
 
 SCHEME = MultisetHash()
 
@@ -92,12 +91,14 @@ def test_successors_form_one_cycle_whatever_the_ids(spark):
     rows = [*((n - 300, f"own {n}") for n in range(600)), *enumerate(ODD_TEXTS[2:], 2**62)]
     rows += [*((None, f"no id {n}") for n in range(400)), (7, "tied"), (500, None)]
     rows += [rows[0]] * 300
-    found = with_successors(documents(spark, rows), {"task": F.spark_partition_id()}).collect()
+    paired = with_successors(documents(spark, rows))
+    found = paired.collect()
     assert_same_rows([row[:2] for row in found], [(doc_id, text or "") for doc_id, text in rows])
 
-    following = {(row.text, row.next.text) for row in found}
+    following = {(row.text, row.next_text) for row in found}
     place = {row.text: (row.doc_id is not None, row.doc_id) for row in found}
     assert len(following) == len({after for _, after in following}) == len(place)
     assert sum(place[text] != place[after] < place[text] for text, after in following) == 1
-    assert max(Counter(row.task for row in found if row.doc_id is None).values()) < 200
+    without_id = spark.read.parquet(*paired.inputFiles()).where("doc_id IS NULL")
+    assert max(bag(without_id, F.input_file_name()).values()) < 200
     assert compare_with_next(documents(spark, [])).collect() == []
