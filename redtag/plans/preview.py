@@ -12,6 +12,7 @@ from redtag.plans.planning import stored_week
 from redtag.plans.run import Run
 from redtag.plans.week import PlanningWeek
 from redtag.session import in_parallel
+from redtag.sources.scratch import work_table
 
 
 def preview_rule_change(run: Run, proposed_setup: DataFrame) -> DataFrame:
@@ -21,11 +22,12 @@ def preview_rule_change(run: Run, proposed_setup: DataFrame) -> DataFrame:
     has only proposed ones, 'dropped' if only current ones, else 'changed'. Another policy under the
     same name and late joins to running plans aren't reported. Nothing is written to the state.
 
-    No rule affects the snapshot's pairs and prices, so both weeks start from one copy of them.
+    No rule affects the snapshot's pairs and prices, so both weeks start from one copy of them. The
+    proposal is written out too, since every step would otherwise repeat how it was derived.
     """
     state = run.state.current()
     current, proposed = stored_week(run, state), stored_week(run, state)
-    proposed.inputs = run.inputs.with_table("plan_setup", proposed_setup)
+    proposed.inputs = run.inputs.with_table("plan_setup", work_table(proposed_setup, "proposal"))
     proposed.continue_from("store_pairs", current.keep("store_pairs").store_pairs)
     proposed.layout = current.layout
 
