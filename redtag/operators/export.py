@@ -95,7 +95,7 @@ def extract_records(rows: DataFrame, layout: Layout, in_one_task: bool = False)
     texts = map(_printable, values.schema[: len(fields)])
     lines = values.select(*sort_keys, joined(SEPARATOR, *texts).alias("line"))
     number = number_few_rows if in_one_task else number_all_rows
-    return number(lines, (*order, "line")).select("row_no", "line")
+    return number(lines, (*order, "line"), keep="line").select("row_no", "line")
 
 
 def write_by_layout(rows: DataFrame, layout: Layout, feed: FeedFormat, folder: str) -> None:

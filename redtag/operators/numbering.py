@@ -26,7 +26,7 @@ def number_rows(
     ``totals`` names further columns, each the sum of an expression over the row's whole group.
     """
     totals = totals or {}
-    blocks = _sorted_blocks(rows, (*within, *order))
+    blocks = _sorted_blocks(rows, (*within, *order), rows.columns)
     group = Window.partitionBy(*within)
     summaries = blocks.groupBy(*within, "_block").agg(
         F.count("*").alias("_rows"),
@@ -43,12 +43,12 @@ def number_rows(
     return numbered.withColumn("row_no", F.expr("_seq + _offset")).drop("_block", "_seq", "_offset")
 
 
-def number_all_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def number_all_rows(rows: DataFrame, order: Sequence[str | Column], keep: str) -> DataFrame:
     """Like `number_rows` with one group, and without a join, so the sorted blocks stay intact.
 
-    One summary row per shuffle partition is collected.
+    Only the column to ``keep`` is stored and returned. One row per shuffle partition is collected.
     """
-    blocks = _sorted_blocks(rows, order)
+    blocks = _sorted_blocks(rows, order, [keep])
     summaries = sorted(blocks.groupBy("_block").agg(F.count("*"), F.max("_seq")).collect())
     offsets, total = [0] * (summaries[-1][0] + 1 if summaries else 1), 0
     for block, count, last_seq in summaries:
@@ -59,17 +59,17 @@ def number_all_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame
     return numbered.drop("_block", "_seq")
 
 
-def number_few_rows(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def number_few_rows(rows: DataFrame, order: Sequence[str | Column], keep: str) -> DataFrame:
     """Like `number_all_rows`, for rows that have been counted and found to fit one task."""
     ordered = rows.repartition(1).sortWithinPartitions(*_sort_keys(order))
-    return ordered.withColumn("row_no", F.monotonically_increasing_id() + 1)
+    return ordered.select(keep).withColumn("row_no", F.monotonically_increasing_id() + 1)
 
 
 def _sort_keys(order: Sequence[str | Column]) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order]
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column], keep: list[str]) -> DataFrame:
     sort_keys = _sort_keys(order)
     # The partition that a row came from breaks ties, so that a mass of equal rows spreads out too.
     blocks = (
@@ -77,6 +77,6 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
         .repartitionByRange(*sort_keys, "_origin")
         .sortWithinPartitions(*sort_keys)
         .withColumns({"_block": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()})
-        .drop("_origin")
+        .select(*keep, "_block", "_seq")
     )
     return work_table(blocks, "sorted")

@@ -11,6 +11,9 @@ from redtag.sources.files import Files
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+# Hadoop works out a file's name anew for every record, so it gets many lines as one.
+_LINES_PER_PIECE = 256
+
 
 @dataclass(frozen=True)
 class FeedFormat:
@@ -43,11 +46,21 @@ def write_feed(
     if not file_count:
         files.create_text(first_file, feed.heading + "\n")
         return
-    file_no = F.expr(f"int((row_no - 1) div {size})")
-    dealt = records.repartitionById(file_count, file_no) if file_count > 1 else records.coalesce(1)
     heading = F.when((F.col("row_no") - 1) % size == 0, feed.heading)
-    lines = dealt.sortWithinPartitions("row_no").select(F.concat_ws("\n", heading, "line"))
-    files.save_partitions(lines, folder, feed.file_name)
+    lines = records.select(
+        "row_no",
+        F.expr(f"int((row_no - 1) div {size}) AS file_no"),
+        F.concat_ws("\n", heading, "line").alias("line"),
+    )
+    lines = lines.repartitionById(file_count, "file_no") if file_count > 1 else lines.coalesce(1)
+    pieces = (
+        lines.groupBy("file_no", F.expr(f"row_no div {_LINES_PER_PIECE} AS piece_no"))
+        .agg(F.expr("sort_array(collect_list(struct(row_no, line))).line AS lines"))
+        .sortWithinPartitions("piece_no")
+    )
+    text = F.when(F.spark_partition_id() == F.col("file_no"), F.array_join("lines", "\n"))
+    checked = text.otherwise(F.raise_error("lines were moved out of their file's partition"))
+    files.save_partitions(pieces.select(checked), folder, feed.file_name)
     files.rename(f"{folder}/{feed.file_name('0')}", first_file)
 
 

@@ -87,6 +87,16 @@ def test_files_that_straddle_tasks_are_put_together(spark, tmp_path):
     assert bag(read_feed(spark, str(tmp_path))) == bag(lines + headings)
 
 
+def test_long_files_keep_their_order(spark, tmp_path):
+    shuffled = spark.range(70_000, numPartitions=5).selectExpr("id * 7919 % 70000 AS id")
+    export_rows(shuffled, NUMBERS, tmp_path, 40_000)
+    spans = {"": range(40_000), "_1": range(40_000, 70_000)}
+    assert contents(tmp_path) == {
+        f"my feed+_20010604{suffix}.dat": "".join(f"{line}\n" for line in ("ID", *span))
+        for suffix, span in spans.items()
+    }
+
+
 def test_a_record_with_a_line_feed_counts_once_but_spans_two_lines(spark, tmp_path):
     folder = export_rows(frame(spark, "id string", ("a\nb",), ("c",)), NUMBERS, tmp_path, 2)
     assert bag(read_feed(spark, folder), "line_no", "line") == bag(enumerate(["ID", *"abc"]))
