@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_TABLE_BYTES = 4 << 20
 
 # Spark gives a shuffle of up to this size to one task in any case.
-_ONE_TASK_BYTES = 1 << 20
+ONE_TASK_BYTES = 1 << 20
 
 
 def stored_bytes(table: DataFrame, max_files: int) -> float:
@@ -28,7 +28,7 @@ def stored_bytes(table: DataFrame, max_files: int) -> float:
 
 def unsplit_if_tiny(scan: DataFrame) -> DataFrame:
     """Read a tiny stored table as one partition, which Spark can group without a shuffle."""
-    return scan.coalesce(1) if stored_bytes(scan, max_files=8) <= _ONE_TASK_BYTES else scan
+    return scan.coalesce(1) if stored_bytes(scan, max_files=8) <= ONE_TASK_BYTES else scan
 
 
 class Files:

@@ -1,4 +1,4 @@
-"""How often the jobs pass over the largest tables when no growing table can be broadcast.
+"""How often the jobs pass over the largest tables when no growing table counts as small.
 
 The counts come from the event log of a separate application, as the shared session keeps none.
 """
@@ -10,15 +10,25 @@ from collections import defaultdict
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from redtag.queries.catalog import all_queries
+from redtag.queries.plain_sql import plain_sql
 from redtag.session import build_session, in_parallel
-from tests.support import R, database
+from redtag.sources import files
+from tests.plain_cycle import PlainCycle
+from tests.support import R, assert_same_rows, database
 
 MEASURED = "create_plans maintain_plans load_snapshots export_snapshot_history".split()
 MEASURED += ["status_history", "approx_plan_sizes"]
 
+BLOOM_FILTERS_AT_ANY_SIZE = {
+    "applicationSideScanSizeThreshold": 0,
+    "expectedNumItems": 10_000,
+    "numBits": 100_000,
+}
+
 METRICS = {
     "internal.metrics.input.recordsRead": "read",
     "internal.metrics.shuffle.write.recordsWritten": "shuffled",
@@ -40,21 +50,32 @@ def run_with_event_log(tables: str, folder: str) -> None:
         "spark.eventLog.rolling.enabled": "false",
     }
     spark = build_session("local[4]", options)
+    files.ONE_TASK_BYTES = 0
+    filtering = spark.newSession()
+    for option, value in BLOOM_FILTERS_AT_ANY_SIZE.items():
+        filtering.conf.set(f"spark.sql.optimizer.runtime.bloomFilter.{option}", value)
 
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty("measured", name)
-        all_queries()[name](spark, tables).write.format("noop").mode("append").save()
+        result = all_queries()[name](filtering if name == "maintain_plans" else spark, tables)
+        pq.write_table(result.toArrow(), f"{folder}/{name}.parquet")
 
     in_parallel(spark, *(partial(run, name) for name in MEASURED))
     spark.stop()
 
 
 @pytest.fixture(scope="module")
-def passes(sample_dir, tmp_path_factory):
-    """How many stages of a query read, shuffled or wrote over a share of some table's rows."""
+def folder(sample_dir, tmp_path_factory):
+    """The event log, and the result of each query."""
     folder = tmp_path_factory.mktemp("events")
     command = [sys.executable, "-m", __name__, sample_dir, str(folder)]
     subprocess.run(command, cwd=Path(__file__).parent.parent, check=True, timeout=900)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def passes(sample_dir, folder):
+    """How many stages of a query read, shuffled or wrote over a share of some table's rows."""
     query_of, rows = {}, defaultdict(list)
     for event in map(json.loads, next(folder.glob("local-*")).open(encoding="utf-8")):
         if event["Event"] == "SparkListenerStageSubmitted":
@@ -73,6 +94,14 @@ def passes(sample_dir, tmp_path_factory):
     return count
 
 
+def test_the_plans_for_large_tables_give_the_same_rows(sample_dir, folder):
+    cycle = PlainCycle(sample_dir, R)
+    created, maintained = (pq.read_table(folder / f"{name}.parquet") for name in MEASURED[:2])
+    assert_same_rows(created, cycle.rows(plain_sql("create_plans")))
+    cycle.maintain()
+    assert_same_rows(maintained, cycle.rows(plain_sql("live_members")))
+
+
 def test_upkeep_writes_the_members_once(passes):
     assert passes("maintain_plans", "written", "plan_members") == 1
 
