@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.llm.tasks import offsets_of
@@ -20,6 +20,9 @@ from redtag.sources.scratch import materialize
 MAX_ORDER = 6
 ALPHABET = 256
 
+# The two shortest context lengths have the hottest nodes, and at most this many, of 3 KB each.
+_BROADCAST_NODES = ALPHABET
+
 # UTF-8 never uses this byte, so it can fill the context before a text and mark its end.
 BOUNDARY = b"\xff"
 
@@ -67,41 +70,49 @@ class ContextTrie:
         return cls(order, materialize(nodes, "trie"))
 
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """Each distinct ``gram`` with ``log_p``, the log10 probability of its last byte.
+        """Each row with ``log_p``, the log10 probability of the last byte of its ``gram``.
 
         From the longest context down, a context that never saw the symbol escapes, with the number
         of its distinct symbols as weight. Those symbols then no longer count in shorter contexts.
         Below the empty context, all symbols not yet excluded are equally likely.
+
+        A gram of the training texts never escapes, so only the others walk down the trie.
         """
-        nodes = self.nodes.join(self._exclusions(), ["depth", "context"], "left").withColumns(
-            {
-                "total": F.expr("aggregate(map_values(counts), 0L, (total, n) -> total + n)"),
-                "kinds": F.size("counts"),
-            }
+        trained = (
+            self._nodes_at(self.order)
+            .selectExpr("context", "weight", "explode(counts) AS (symbol, seen)")
+            .selectExpr("shiftleft(context, 8) | symbol AS gram", "log10(seen / weight) AS log_p")
         )
-        steps = lookup(_at_every_depth(grams, self.order), nodes, ["depth", "context"]).selectExpr(
-            "gram", "depth", "total", "kinds", "excludes", "try_element_at(counts, symbol) AS seen"
+        novel = lookup(grams, trained, ["gram"], "left_anti").withColumns(
+            {"log_p": F.lit(0.0), "excluded": F.array().cast("array<int>")}
         )
-        downwards = Window.partitionBy("gram").orderBy(F.desc("depth"))
-        in_context = "log10(coalesce(seen, kinds) / (total - coalesce(excluded, 0) + kinds))"
-        novel = f"if(depth = 0 AND seen IS NULL, -log10({ALPHABET} - coalesce(kinds, 0)), 0)"
+        for depth in range(self.order, -1, -1):
+            novel = self._code_at(depth, novel)
+        uniform = F.expr(f"if(excluded IS NULL, 0, log10({ALPHABET} - size(excluded)))")
+        novel = novel.withColumn("log_p", F.col("log_p") - uniform).drop("excluded")
+        return lookup(grams, trained, ["gram"], "inner").unionByName(novel)
+
+    def _nodes_at(self, depth: int) -> DataFrame:
+        """The contexts of one length, with the ``weight`` of their symbols and escape together."""
+        weight = F.expr("aggregate(map_values(counts), bigint(size(counts)), (sum, n) -> sum + n)")
+        return self.nodes.where(F.col("depth") == depth).drop("depth").withColumn("weight", weight)
+
+    def _code_at(self, depth: int, grams: DataFrame) -> DataFrame:
+        """Add to ``log_p`` each gram's symbol or escape in its context of ``depth`` bytes.
+
+        ``excluded`` has the symbols of the last context that escaped, which include those of all
+        longer ones. It is null once a gram is coded; the gram then takes a key that no node has.
+        """
+        nodes = self._nodes_at(depth)
+        if ALPHABET**depth <= _BROADCAST_NODES:
+            nodes = F.broadcast(nodes)
+        context = F.expr(f"if(excluded IS NULL, ~gram, (gram >> 8) & {ALPHABET**depth - 1}L)")
+        seen = "try_element_at(counts, int(gram & 255))"
+        remaining = "aggregate(excluded, weight, (rest, symbol) -> rest - counts[symbol])"
+        step = f"if(counts IS NULL, 0, log10(coalesce({seen}, size(counts)) / {remaining}))"
+        excluded = f"if({seen} IS NULL, coalesce(map_keys(counts), excluded), NULL)"
         return (
-            steps.withColumn("excluded", F.lag("excludes").over(downwards))
-            .withColumn("coded", F.lag("seen").over(downwards).isNotNull())
-            .where("NOT coded")
-            .groupBy("gram")
-            .agg(F.expr(f"sum(coalesce({in_context}, 0) + {novel})").alias("log_p"))
-        )
-
-    def _exclusions(self) -> DataFrame:
-        """For each context, the count that its symbols have in the next shorter one."""
-        longer = self.nodes.where("depth > 0").selectExpr(
-            "depth",
-            "context",
-            "context & (shiftleft(1L, 8 * (depth - 1)) - 1) AS suffix",
-            "map_keys(counts) AS symbols",
-        )
-        shorter = self.nodes.selectExpr("depth + 1 AS depth", "context AS suffix", "counts")
-        return longer.join(shorter, ["depth", "suffix"]).selectExpr(
-            "depth", "context", "aggregate(symbols, 0L, (sum, s) -> sum + counts[s]) AS excludes"
+            lookup(grams.withColumn("context", context), nodes, ["context"])
+            .withColumns({"log_p": F.expr(f"log_p + {step}"), "excluded": F.expr(excluded)})
+            .select(*grams.columns)
         )

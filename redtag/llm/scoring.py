@@ -1,7 +1,7 @@
 """Scoring documents with a byte-level PPM model, beside a word unigram baseline.
 
-Both models count the whole training corpus, and stay tables: nothing is pruned or broadcast. To
-score, documents are dealt into blocks of bounded size. Each block asks for its distinct words and
+Both models count the whole training corpus, and stay tables: nothing is pruned. To score, documents
+are dealt into blocks of bounded size, one to a task. Each block asks for its distinct words and
 grams, joins fetch their values, and the block is scored against only those.
 """
 
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from redtag.llm.columns import utf8
@@ -88,12 +88,18 @@ def score_documents(
 def _score_texts(
     model: LanguageModel, smoothing: float, block_bytes: int, texts: DataFrame
 ) -> DataFrame:
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count_blocks(texts, block_bytes)))
-    blocks = texts.withColumn("block", block).groupBy("block")
+    # Every block asks for the common words and grams again, so tiny blocks multiply the shuffle.
+    n_blocks = count_blocks(texts, block_bytes, min_bytes=block_bytes // 16)
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_blocks, "block").groupBy("block")
+
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = by_block(texts.withColumn("block", block))
     grams_of = partial(_grams, model.trie.order)
 
     def wanted(keys_of: KeysOf, key_type: str) -> DataFrame:
-        schema = f"block long, key {key_type}"
+        schema = f"block int, key {key_type}"
         return blocks.applyInArrow(lambda rows: _distinct_keys(keys_of, rows), schema)
 
     tokens = lookup(wanted(_tokens, "binary"), model.token_counts, ["key"], "inner")
@@ -103,7 +109,7 @@ def _score_texts(
         lookup(grams, log_probabilities, ["gram"]), allowMissingColumns=True
     )
     log_total = math.log10(model.total_tokens + smoothing * (model.distinct_tokens + 1))
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.cogroup(by_block(answers)).applyInArrow(
         lambda rows, found: _score_block(rows, found, grams_of, smoothing, log_total),
         "doc_id long, n_tokens long, n_known long, base_score double, score double, "
         "bits_per_byte double, copies long",

@@ -72,8 +72,13 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def count_blocks(texts: DataFrame, block_bytes: int) -> int:
-    """How many blocks keep the cluster busy and hold at most about ``block_bytes`` of text each."""
+def count_blocks(texts: DataFrame, block_bytes: int, min_bytes: int = 0) -> int:
+    """How many blocks keep the cluster busy and hold at most about ``block_bytes`` of text each.
+
+    Rather than hold under about ``min_bytes``, they are fewer than the shuffle partitions.
+    """
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(total / block_bytes))
+    busy = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if min_bytes:
+        busy = min(busy, total // min_bytes + 1)
+    return max(busy, math.ceil(total / block_bytes))

@@ -3,11 +3,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from redtag.llm import queries
 from redtag.llm.scoring import score_documents, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, lower, prose, words_of
-from tests.support import frame
+from tests.support import as_if_large, frame
 
 END = 255
 
@@ -77,6 +78,20 @@ def test_the_probabilities_in_a_context_add_up_to_one(spark):
     assert sums == pytest.approx(dict.fromkeys(contexts, 1.0))
 
 
+@pytest.mark.parametrize("order", [0, 1, 6])
+def test_every_order_equals_brute_force_with_one_block_to_a_task(spark, order):
+    training = [prose(seed, 30) for seed in range(20)]
+    texts = [*training, *(prose(seed, 30, "ba zo mi ür x") for seed in range(180))]
+    block_bytes = sum(len(text.encode()) + 1 for text in texts) // 12 + 1
+    with as_if_large(spark):
+        model = train_language_model(documents(spark, list(enumerate(training))), order)
+        scored = score_documents(documents(spark, list(enumerate(texts))), model, 0.1, block_bytes)
+        rows = sorted(scored.withColumn("task", F.spark_partition_id()).collect())
+    expected = list(map(plain_ppm(training, order), texts))
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-9)
+    assert {row.task for row in rows} == set(range(12))
+
+
 def test_a_model_of_nothing_is_uniform_and_no_rows_give_no_rows(spark):
     model = train_language_model(documents(spark, []))
     (row,) = score_documents(documents(spark, [(1, "two words")]), model).collect()
