@@ -85,17 +85,21 @@ def dead_plans(
 
     all_withdrawn: a member is held, and none is left standing. only_excluded: the plan has an
     excluded style, and stores carry no other style of it.
+
+    The few held members are picked out, and the standing ones are counted per plan in the scan. So
+    the member table isn't shuffled, however many holds there are.
     """
     alone = planned_exclusions(members, excluded, snapshot).selectExpr(
         *PLAN, "NOT has_other_style AS alone"
     )
+    held = among(members, holds.select(*PRODUCT_IN_STORE)).selectExpr(*PLAN, "true AS held")
     return (
-        flag_found(members, holds, PRODUCT_IN_STORE, "held")
-        .select(*PLAN, "held", "action_cd")
+        members.select(*PLAN, "action_cd")
+        .unionByName(held, allowMissingColumns=True)
         .unionByName(alone, allowMissingColumns=True)
         .groupBy(*PLAN)
         .agg(
-            F.expr(f"bool_or(held) AND count_if({NOT_WITHDRAWN}) = 0 AS all_withdrawn"),
+            F.expr(f"count_if(held) > 0 AND count_if({NOT_WITHDRAWN}) = 0 AS all_withdrawn"),
             F.expr("count_if(alone) > 0 AS only_excluded"),
         )
         .where("all_withdrawn OR only_excluded")
