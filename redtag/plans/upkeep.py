@@ -81,6 +81,17 @@ def _without_clearance_stores(run: Run, members: DataFrame) -> DataFrame:
     return withdrawal.withdraw_clearance_members(members, stores)
 
 
+def _barred_members(run: Run, members: DataFrame, excluded: DataFrame) -> list[DataFrame]:
+    """The members of excluded styles, and the open ones in clearance stores."""
+    stores = locations.clearance_stores(run.inputs.stores)
+    return [among(members, excluded), among(members.where(IS_OPEN), stores)]
+
+
+def _find_exclusions(run: Run, members: DataFrame, excluded: DataFrame) -> DataFrame:
+    found = withdrawal.planned_exclusions(members, excluded, run.inputs.snapshot(run.date))
+    return work_table(found, "exclusions")
+
+
 def archive_plans(run: Run) -> DataFrame:
     """Complete, archive and erase old plans.
 
@@ -99,13 +110,20 @@ def archive_plans(run: Run) -> DataFrame:
 
 
 def withdraw_excluded_members(run: Run) -> None:
-    """Withdraw the members whose style was excluded or whose store became a clearance store."""
+    """Withdraw the members whose style was excluded or whose store became a clearance store.
+
+    Only those are picked out of the table, and only their changes are stored.
+    """
     with run.state.publish(run.step("withdraw_excluded_members")) as draft:
         members, headers = run.plan_table("members", draft), run.plan_table("headers", draft)
         excluded = withdrawal.excluded_styles(run.inputs.styles)
-        snapshot = run.inputs.snapshot(run.date)
-        members = withdrawal.withdraw_excluded_members(members, headers, excluded, snapshot)
-        rewrite(run, draft, _without_clearance_stores(run, members))
+        picked, exclusions = in_parallel(
+            run.spark,
+            lambda: work_table(concerned(*_barred_members(run, members, excluded)), "concerned"),
+            partial(_find_exclusions, run, members, excluded),
+        )
+        picked = withdrawal.withdraw_exclusions(picked, headers, exclusions)
+        store_changes(run, draft, as_changes(_without_clearance_stores(run, picked)))
 
 
 def maintain_plans(run: Run) -> None:
@@ -118,12 +136,7 @@ def maintain_plans(run: Run) -> None:
     with run.state.publish(run.step("maintain_plans")) as draft:
         all_members = run.plan_table("members", draft)
         excluded = withdrawal.excluded_styles(run.inputs.styles)
-
-        def find_exclusions() -> DataFrame:
-            snapshot = run.inputs.snapshot(run.date)
-            found = withdrawal.planned_exclusions(all_members, excluded, snapshot)
-            return work_table(found, "exclusions")
-
+        find_exclusions = partial(_find_exclusions, run, all_members, excluded)
         retire_and_hold = partial(_retire_and_hold, run, draft, all_members, excluded)
         (placed, fates), exclusions = in_parallel(run.spark, retire_and_hold, find_exclusions)
 
@@ -163,8 +176,7 @@ def _retire_and_hold(
         picked = concerned(
             among(members, fates.where("complete"), f"archive OR {NOT_COMPLETE}"),
             among(members, watched),
-            among(members, excluded),
-            among(members.where(IS_OPEN), locations.clearance_stores(run.inputs.stores)),
+            *_barred_members(run, members, excluded),
         )
         return work_table(retention.place_members(picked, None, fates), "concerned")
 

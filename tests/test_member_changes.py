@@ -57,6 +57,24 @@ def test_moving_one_product_rewrites_one_bucket_and_an_empty_queue_nothing(spark
     assert len(run.state.current().parts("members")) == 3
 
 
+def test_excluding_one_style_rewrites_one_bucket_and_a_repeat_nothing(spark, shop):
+    shop.tables["plan_members"] = [(*member("quiet", n), False) for n in (7, *range(40))]
+    shop.add_stock(1, [1], [R])
+
+    def folders_after_withdrawing():
+        run = shop.run(spark, PlannerConfig(member_buckets=4))
+        upkeep.withdraw_excluded_members(run)
+        return set(run.state.current().parts("members").values())
+
+    dealt = folders_after_withdrawing()
+    shop.tables["item_master"] = [(7, "STYLE", 7, None, 1, 1, 1, 1, "N", "Y")]
+    withdrawn = folders_after_withdrawing()
+    assert len(dealt) == 4 and len(dealt - withdrawn) == 1
+    assert folders_after_withdrawing() == withdrawn
+    expected = [member("quiet", n) for n in range(40) if n != 7] + [member("quiet", 7, "N", 4)] * 2
+    assert bag(shop.run(spark).state.read("members")) == bag(expected)
+
+
 def test_the_log_holds_only_changed_rows_and_leads_to_the_members_around_any_job(spark, shop):
     run = shop.run(spark)
     expected = bag(
