@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redtag.operators.copies import restore_copies
-from redtag.operators.joins import lookup
+from redtag.operators.joins import key_hash, lookup
 from redtag.sources.schemas import MEMBER_COLUMNS
 
 _MEMBER = f"struct({', '.join(MEMBER_COLUMNS)})"
@@ -43,10 +43,16 @@ def as_changes(updated: DataFrame, stays: str = "true") -> DataFrame:
 
 
 def apply_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
-    """Any share of the members, after the changes. The join's key is the whole row."""
+    """Any share of the members, after the changes.
+
+    The join's key is the whole row, led by its hash. A sort then tells nearly all rows apart by
+    that one number, instead of comparing the long names that the members of a plan share.
+    """
     marked = changes.selectExpr("before.*", "after", "true AS changed")
+    row_hash = key_hash(members, MEMBER_COLUMNS)
+    members, marked = (side.withColumn("_hash", row_hash) for side in (members, marked))
     return (
-        lookup(members, marked, MEMBER_COLUMNS, nulls_alike=True)
+        lookup(members, marked, ("_hash", *MEMBER_COLUMNS), nulls_alike=True)
         .where("changed IS NULL OR after IS NOT NULL")
         .selectExpr(*(f"if(changed, after.{name}, {name}) AS {name}" for name in MEMBER_COLUMNS))
     )

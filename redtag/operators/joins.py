@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redtag.functions.conditions import all_present
@@ -81,6 +81,12 @@ def count_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], count: s
     return lookup(rows, counts, keys).withColumn(count, F.expr(f"coalesce({count}, 0)"))
 
 
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys, in the types that ``rows`` gives them, for both sides of a join."""
+    types = rows.schema
+    return F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in keys))
+
+
 def among(rows: DataFrame, wanted: DataFrame, condition: str = "true") -> DataFrame:
     """The few rows of a large stored table whose key occurs in the stored table ``wanted``.
 
@@ -89,12 +95,17 @@ def among(rows: DataFrame, wanted: DataFrame, condition: str = "true") -> DataFr
 
     Where the keys are too many to broadcast, Spark makes a Bloom filter of them and drops nearly
     all other rows in the scan, before the shuffle. It does so per join key, hence the single
-    struct, and only for keys that are read through a comparison, hence the one that always holds.
+    hash, and only for keys that are read through a comparison, hence the one that always holds.
+    A single number also sorts fastest. The keys themselves are then compared exactly, as a range,
+    since an equality would become a join key too.
     """
     keys = [name for name in wanted.columns if name in rows.columns]
     wanted = wanted.where(f"{all_present(keys)} AND hash({keys[0]}) >= {-1 << 31}")
-    wanted = wanted.withColumn("_wanted", F.struct(*keys)).drop(*keys)
-    return rows.join(wanted, (F.struct(*keys) == F.col("_wanted")) & F.expr(condition), "left_semi")
+    hashed, aliases = key_hash(rows, keys), {key: f"_wanted_{key}" for key in keys}
+    wanted = wanted.withColumn("_wanted", hashed).withColumnsRenamed(aliases)
+    same_key = " AND ".join(f"{key} >= {own} AND {key} <= {own}" for key, own in aliases.items())
+    matches = (hashed == F.col("_wanted")) & F.expr(same_key) & F.expr(condition)
+    return rows.join(wanted, matches, "left_semi")
 
 
 def fan_out(
