@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from redtag.functions.conditions import IS_COMPLETE, IS_SENT, ON_SALE
 from redtag.keys import GEO_PROD, PAIR, PLAN, PRODUCT_IN_STORE
 from redtag.operators.joins import lookup, missing_from
+from redtag.operators.layout import spread
 
 WEEK = timedelta(days=7)
 
@@ -46,7 +47,7 @@ def status_regressions(snapshots: DataFrame, run_date: date) -> DataFrame:
         .where(ON_SALE)
         .withColumn("score", status_score())
     )
-    return score_drops(scores, run_date).drop("snapshot_dt")
+    return score_drops(spread(scores, PAIR), run_date).drop("snapshot_dt")
 
 
 def held_or_regressed(holds: DataFrame, regressions: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from redtag.functions.conditions import all_present
 from redtag.keys import PRODUCT, SLICE
 from redtag.sources.bucketing import Bucketing
+from redtag.sources.files import estimated_bytes
 from redtag.sources.store import PART
 
 SHARD = "shard"
@@ -26,6 +27,9 @@ SHARD = "shard"
 _ROWS_PER_BUCKET, _MIN_BUCKETS = 250_000, 8
 _ROWS_PER_SHARD, _MIN_SHARDS = 512, 8
 
+# A snapshot row takes about ten bytes in a file, and over ten times as many in a hash table.
+_STORED_BYTES_PER_TASK, _MAX_TASKS = 8 << 20, 4096
+
 # Types and seasons of this form name their folder. Any other is replaced by its digest.
 _PLAIN_NAME = "[A-Z0-9]{1,16}"
 
@@ -119,6 +123,20 @@ class ProductLayout:
         return self.join(pairs, per_group).join(store_groups, store_groups.columns, "left_semi")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows, dealt to tasks of a fixed size for grouping by keys that seldom repeat.
+
+    Spark would first group each file split on its own, which holds all its keys in memory and
+    saves hardly a row. Beyond `_MAX_TASKS`, the session's shuffle width limits the tasks.
+    """
+    spark, needed = rows.sparkSession, -(-estimated_bytes(rows) // _STORED_BYTES_PER_TASK)
+    if needed <= 1:
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    return rows.repartition(min(-(-needed // cores) * cores, most), *keys)
+
+
 def placement(rows: DataFrame) -> list[str]:
     """The columns of the rows that tell their shard and their slice's part, as far as they do."""
     return [name for name in (SHARD, PART) if name in rows.columns]

@@ -15,15 +15,26 @@ SMALL_TABLE_BYTES = 4 << 20
 # Spark gives a shuffle of up to this size to one task in any case.
 ONE_TASK_BYTES = 1 << 20
 
+_MEASURED_FILES = 64
+
 
 def stored_bytes(table: DataFrame, max_files: int) -> float:
     """The size of the files behind a table; infinite if it has none, or too many to look at."""
-    paths = [unquote(path) for path in table.inputFiles()]
-    if not 0 < len(paths) <= max_files:
-        return math.inf
-    by_system = groupby(sorted(paths), lambda path: urlsplit(path)[:2])
+    paths = table.inputFiles()
+    return _total_size(table.sparkSession, paths) if 0 < len(paths) <= max_files else math.inf
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, judged by some of them if they are many; 0 if none."""
+    paths = sorted(table.inputFiles())
+    measured = paths[:: len(paths) // _MEASURED_FILES + 1]
+    return _total_size(table.sparkSession, measured) * len(paths) // max(len(measured), 1)
+
+
+def _total_size(spark: SparkSession, paths: list[str]) -> int:
+    by_system = groupby(sorted(map(unquote, paths)), lambda path: urlsplit(path)[:2])
     groups = (list(own) for _, own in by_system)
-    return sum(sum(map(Files(table.sparkSession, own[0]).size, own)) for own in groups)
+    return sum(sum(map(Files(spark, own[0]).size, own)) for own in groups)
 
 
 def unsplit_if_tiny(scan: DataFrame) -> DataFrame:

@@ -2,10 +2,24 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from redtag.operators import changes, joins
-from tests.support import as_if_large, bag, executed_plan, frame, table
+from redtag.operators import changes, holds, joins, layout
+from redtag.sources.scratch import materialize
+from tests.shop import Shop
+from tests.support import R, as_if_large, bag, day, executed_plan, frame, table
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    monkeypatch.setattr(layout, "_STORED_BYTES_PER_TASK", 1_000)
+
+
+def groups_before_shuffling(rows, key: str) -> bool:
+    """Whether the tasks that scan the rows already group them by the key."""
+    step = rf"(Aggregate\(keys?=\[|Exchange hashpartitioning\()(?:{key})"
+    return re.findall(step, executed_plan(rows))[-1].startswith("Aggregate")
 
 
 def merge_join_keys(rows) -> str:
@@ -32,3 +46,16 @@ def test_rows_are_picked_by_one_number_and_exactly_even_if_hashes_collide(spark,
         assert bag(picked) == {(1, "a"): 1}
     monkeypatch.setattr(joins, "key_hash", lambda *_: F.col("id") % 2)
     assert bag(joins.among(rows, wanted)) == {(1, "a"): 1}
+
+
+def test_more_stored_rows_are_spread_over_more_tasks(spark, tiny_tasks):
+    small, large = (materialize(spark.range(0, size, 1, 2), "ids") for size in (10_000, 100_000))
+    few, many = (layout.spread(rows, ["id"]).rdd.getNumPartitions() for rows in (small, large))
+    assert many > 5 * few
+
+
+def test_two_snapshots_are_compared_only_after_the_shuffle(spark, tmp_path, tiny_tasks):
+    shop = Shop(tmp_path).add_stock(1, [1, 2, None], [day(-7)]).add_stock(1, [1], [R])
+    found = holds.status_regressions(shop.run(spark).inputs.snapshots, R)
+    assert not groups_before_shuffling(found, "geo_id")
+    assert bag(found, "store", "old_status", "new_status") == bag([(2, 1, 0), (None, 1, 0)])
