@@ -64,7 +64,8 @@ def pivot_item_attributes(seasons: DataFrame, groups: DataFrame, marks: DataFram
     """One row per item that has a season, with its plan group and exclusion mark.
 
     Distinct entries are added up, so an item with two seasons gets attribute id 20. No lookup
-    knows such an id, which keeps ambiguous items out of planning.
+    knows such an id, which keeps ambiguous items out of planning. Marks are counted, because
+    aggregating their text would make Spark sort all entries twice.
     """
     entries = (
         seasons.unionByName(groups, allowMissingColumns=True)
@@ -76,7 +77,7 @@ def pivot_item_attributes(seasons: DataFrame, groups: DataFrame, marks: DataFram
         entries.groupBy("item")
         .agg(
             *(F.expr(f"try_cast(sum({name}) AS int) AS {name}") for name in sums),
-            F.max("exclude_uda").alias("exclude_uda"),
+            F.expr("if(count(exclude_uda) > 0, 'X', NULL) AS exclude_uda"),
         )
         .where("season_uda IS NOT NULL")
     )

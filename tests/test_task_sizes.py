@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from redtag.operators import changes, holds, joins, layout
+from redtag.operators import changes, classification, holds, joins, layout
 from redtag.sources.scratch import materialize
 from tests.shop import Shop
 from tests.support import R, as_if_large, bag, day, executed_plan, frame, table
@@ -59,3 +59,13 @@ def test_two_snapshots_are_compared_only_after_the_shuffle(spark, tmp_path, tiny
     found = holds.status_regressions(shop.run(spark).inputs.snapshots, R)
     assert not groups_before_shuffling(found, "geo_id")
     assert bag(found, "store", "old_status", "new_status") == bag([(2, 1, 0), (None, 1, 0)])
+
+
+def test_attributes_are_folded_without_a_sort(spark):
+    pivoted = classification.pivot_item_attributes(
+        frame(spark, "item long, season_uda int, season_value int", (1, 10, 2), (2, 10, 3)),
+        frame(spark, "item long, mdo_uda int, mdo_value int", (1, 25, 7)),
+        frame(spark, "item long, exclude_uda string", (2, "X"), (2, "X")),
+    )
+    assert bag(pivoted) == bag([(1, 10, 2, 25, 7, None), (2, 10, 3, None, None, "X")])
+    assert "Sort" not in executed_plan(pivoted)
