@@ -216,8 +216,9 @@ class PlanningWeek:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """The same, reduced to one row per pair."""
-        return eligibility.summarize_pairs(self.stock_rows, self.members, self.holds, self.run_date)
+        """The same, dealt into the layout and there reduced to one row per pair."""
+        facts = (self.stock_rows, self.members, self.holds)
+        return eligibility.summarize_pairs(*facts, self.run_date, self.layout)
 
     @cached_property
     def new_pairs(self) -> DataFrame:
@@ -240,9 +241,7 @@ class PlanningWeek:
     @cached_property
     def store_pairs(self) -> DataFrame:
         """The new pairs of any style, with their product's prices and receipt days in the store."""
-        facts = (self.stock_rows, self.members, self.holds)
-        pairs = eligibility.summarize_pairs(*facts, self.run_date, self.layout)
-        return eligibility.store_price_rollup(pairs)
+        return eligibility.store_price_rollup(self.pairs)
 
     @cached_property
     def priced_pairs(self) -> DataFrame:

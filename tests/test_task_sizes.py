@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from redtag.operators import changes, classification, holds, joins, layout
+from redtag.plans.week import PlanningWeek
 from redtag.sources.scratch import materialize
 from tests.shop import Shop
 from tests.support import R, as_if_large, bag, day, executed_plan, frame, table
@@ -69,3 +70,11 @@ def test_attributes_are_folded_without_a_sort(spark):
     )
     assert bag(pivoted) == bag([(1, 10, 2, 25, 7, None), (2, 10, 3, None, None, "X")])
     assert "Sort" not in executed_plan(pivoted)
+
+
+def test_new_pairs_are_grouped_in_the_buckets_of_their_product(spark, tmp_path):
+    shop = Shop(tmp_path).add_style(1, "SL").add_stock(1, [1, 1, 2], [R]).add_stock(2, [1], [R])
+    week = PlanningWeek(shop.run(spark).inputs, R)
+    week.layout = layout.ProductLayout(buckets=3)
+    assert not groups_before_shuffling(week.pairs, "geo_id|style")
+    assert bag(week.new_pairs) == bag([(1, 1, 1, 1, 1), (2, 1, 1, 1, 2)])
