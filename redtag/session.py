@@ -24,6 +24,12 @@ _JOIN_OPTIONS = {
     **{f"{_BLOOM_FILTER}.{bits}": str(1 << 28) for bits in ("numBits", "maxNumBits")},
 }
 
+_WRITE_OPTIONS = {
+    # A task that fills several folders keeps a file open in each. Spark would otherwise sort all
+    # its rows by folder first, uncompressed and in memory.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
 _STARTUP_OPTIONS = {
     # A weekly run has several hundred stages, many of them alike. Compile each only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -46,8 +52,11 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Let Spark split skewed joins and filter large ones, unless the session says otherwise."""
-    for option, value in _JOIN_OPTIONS.items():
+    """Let Spark split skewed joins, filter large ones and write folders without a sort.
+
+    Options that the session has set are left alone.
+    """
+    for option, value in (_JOIN_OPTIONS | _WRITE_OPTIONS).items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
     return spark

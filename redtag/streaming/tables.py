@@ -14,6 +14,8 @@ from redtag.sources.store import PART, Draft, Version
 
 DEFAULT_BUCKETS = 16
 
+_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -29,14 +31,23 @@ class UpsertTable:
     buckets: int = DEFAULT_BUCKETS
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Merge rows, which are read twice, into the table."""
+        """Merge rows, which are read twice, into the table.
+
+        Many rows are first dealt to tasks of a fixed size. Their number is a multiple of the
+        buckets, which have the same hash, so each task writes to one bucket.
+        """
         suffix = f"_of_{self.buckets}"
         if not all(part.endswith(suffix) for part in draft.parts(self.name)):
             raise StateError(f"{self.name} isn't stored in {self.buckets} buckets")
         bucket = F.concat(F.pmod(F.hash(*self.keys), F.lit(self.buckets)), F.lit(suffix))
+        touched = dict(rows.groupBy(bucket).count().collect())
+        size = sum(touched.values())
         if draft.has(self.name):
-            touched = [part for (part,) in rows.select(bucket).distinct().collect()]
-            rows = draft.read(self.name, touched).unionByName(rows)
+            stored = draft.read(self.name, touched)
+            rows, size = stored.unionByName(rows), size + stored.count()
+        if size > _ROWS_PER_TASK:
+            shares = -(-size // (len(touched) * _ROWS_PER_TASK))
+            rows = rows.repartition(shares * self.buckets, *self.keys)
         draft.put_parts(self.name, self.merge(rows).withColumn(PART, bucket))
 
 

@@ -1,13 +1,17 @@
 """What a task has to sort or hold in memory once the tables are large."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from redtag.operators import changes, classification, holds, joins, layout
 from redtag.plans.week import PlanningWeek
 from redtag.sources.scratch import materialize
+from redtag.sources.store import TableStore
+from redtag.streaming import tables
 from tests.shop import Shop
 from tests.support import R, as_if_large, bag, day, executed_plan, frame, table
 
@@ -78,3 +82,24 @@ def test_new_pairs_are_grouped_in_the_buckets_of_their_product(spark, tmp_path):
     week.layout = layout.ProductLayout(buckets=3)
     assert not groups_before_shuffling(week.pairs, "geo_id|style")
     assert bag(week.new_pairs) == bag([(1, 1, 1, 1, 1), (2, 1, 1, 1, 2)])
+
+
+def test_rows_are_written_to_their_folders_without_a_sort(spark, tmp_path):
+    stored = f"USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}'"
+    spark.sql(f"CREATE TABLE by_folder (id long, part long) {stored}")
+    (plan,) = spark.sql("EXPLAIN INSERT INTO by_folder SELECT id, id % 3 FROM range(9)").first()
+    spark.sql("DROP TABLE by_folder")
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_bucket_that_outgrows_a_task_is_merged_by_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_ROWS_PER_TASK", 1_000)
+    store = TableStore(spark, str(tmp_path))
+    ids = tables.UpsertTable("ids", ["id"], lambda rows: rows.distinct(), buckets=2)
+    for batch in (spark.range(10_000), spark.range(9_990, 10_010), spark.range(0)):
+        with store.publish("ids") as draft:
+            ids.upsert(draft, batch)
+        folders = map(Path, store.current().parts("ids").values())
+        files = [file for folder in folders for file in folder.glob("*.parquet")]
+        assert max(pq.read_metadata(file).num_rows for file in files) < 1_100
+    assert bag(store.read("ids")) == bag(spark.range(10_010))
