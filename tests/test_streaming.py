@@ -141,3 +141,14 @@ def test_batches_are_merged_with_adaptive_execution_so_hot_keys_get_split(delive
 
     deliver(start, "geo_prod", snapshot_row(1, R, "ACTIVE"))
     assert plans == ["AdaptiveSparkPlan"]
+
+
+def test_many_late_rows_are_judged_without_joining_the_weeks_to_them(store, deliver, monkeypatch):
+    monkeypatch.setattr(snapshots, "_FEW_LATE_ROWS", 1)
+    monkeypatch.delattr(snapshots, "lookup")
+    start = snapshots.track_status_regressions
+    earlier = (snapshot_row(prod_id, day(-7), "ACTIVE") for prod_id in (1, 2, 3, 4))
+    deliver(start, "geo_prod", *earlier, snapshot_row(1, R, "ACTIVE"))
+    deliver(start, "geo_prod", snapshot_row(2, R, "ACTIVE"), snapshot_row(3, R, "CLEARANCE"))
+    findings = snapshots.status_regression_findings(store)
+    assert bag(findings, "snapshot_dt", "prod_id") == bag([(R, 4)])
