@@ -9,6 +9,7 @@ from redtag.functions.conditions import all_present
 from redtag.keys import GEO_PROD, PRODUCT
 from redtag.operators.copies import COPIES_PER_CHUNK, restore_copies
 from redtag.operators.joins import flag_found, lookup
+from redtag.operators.layout import spread
 
 ACCEPTED = "accepted"
 
@@ -31,7 +32,8 @@ def usable_rows(snapshots: DataFrame) -> DataFrame:
 
 def shared_keys(usable: DataFrame) -> DataFrame:
     """The keys that have several rows in one snapshot. Only their rows need a closer look."""
-    return usable.groupBy(*_SNAPSHOT_KEY).count().where("count > 1").drop("count")
+    keys = spread(usable.select(*_SNAPSHOT_KEY), _SNAPSHOT_KEY)
+    return keys.groupBy(*_SNAPSHOT_KEY).count().where("count > 1").drop("count")
 
 
 def first_verdicts(snapshots: DataFrame, shared: DataFrame) -> DataFrame:

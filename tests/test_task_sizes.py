@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from redtag.operators import changes, classification, holds, joins, layout
+from redtag.operators import changes, classification, holds, joins, layout, snapshots
 from redtag.plans.week import PlanningWeek
 from redtag.sources.scratch import materialize
 from redtag.sources.store import TableStore
@@ -103,3 +103,10 @@ def test_a_bucket_that_outgrows_a_task_is_merged_by_several(spark, tmp_path, mon
         files = [file for folder in folders for file in folder.glob("*.parquet")]
         assert max(pq.read_metadata(file).num_rows for file in files) < 1_100
     assert bag(store.read("ids")) == bag(spark.range(10_010))
+
+
+def test_snapshot_keys_are_counted_only_after_the_shuffle(spark, tmp_path, tiny_tasks):
+    shop = Shop(tmp_path).add_stock(1, [1, 2, 2], [R]).add_stock(1, [1], [day(-7)])
+    shared = snapshots.shared_keys(shop.run(spark).inputs.table("geo_prod"))
+    assert not groups_before_shuffling(shared, "snapshot_dt")
+    assert bag(shared) == bag([(R, 2, 1)])
