@@ -249,9 +249,9 @@ class PlanningWeek:
         in_parallel(
             self.inputs.spark, lambda: self.keep("products").final_discounts, lambda: self.layout
         )
-        terms = eligibility.product_terms(
-            self.stock_rows, self.plannable_styles, self.final_discounts
-        )
+        # Stored pairs already lie by product, which saves a scan and a shuffle of the snapshot.
+        stocked = self.store_pairs if "store_pairs" in self._kept else self.stock_rows
+        terms = eligibility.product_terms(stocked, self.plannable_styles, self.final_discounts)
         priced = eligibility.with_kill_price(self.store_pairs, terms, self.layout)
         return priced.where("plannable").drop("plannable")
 

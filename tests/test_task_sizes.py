@@ -110,3 +110,10 @@ def test_snapshot_keys_are_counted_only_after_the_shuffle(spark, tmp_path, tiny_
     shared = snapshots.shared_keys(shop.run(spark).inputs.table("geo_prod"))
     assert not groups_before_shuffling(shared, "snapshot_dt")
     assert bag(shared) == bag([(R, 2, 1)])
+
+
+def test_stored_pairs_are_priced_without_reading_the_snapshot_again(spark, tmp_path):
+    shop = Shop(tmp_path).add_style(1, "SL").add_stock(1, [1, 2], [R]).add_stock(2, [1], [R])
+    priced = PlanningWeek(shop.run(spark).inputs, R).keep("store_pairs").priced_pairs
+    assert not any("geo_prod.parquet" in path for path in priced.inputFiles())
+    assert bag(priced, "style", "store", "at_kill_price") == bag([(1, 1, False), (1, 2, False)])
