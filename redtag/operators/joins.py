@@ -2,12 +2,14 @@
 
 Two kinds of table get joined to the facts. Rules, calendars, stores and classes don't grow with
 the assortment, and are broadcast after a size check. Styles, products and plans do grow; they are
-reduced to one row per key and joined with `lookup`.
+reduced to one row per key and joined with `lookup`. Only a list of their keys is broadcast, if it
+has been measured and found short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from redtag.sources.scratch import materialize
 
 _SMALL_TABLE_FILES = 64
 
+# The most memory that a broadcast list of keys may take, and what an entry needs beside its values.
+_SHORT_LIST_BYTES, _ENTRY_BYTES = 128 << 20, 48
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Ask for a broadcast if the files behind the table are small; else let Spark choose.
@@ -29,6 +34,43 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def is_short(keys: DataFrame) -> bool:
+    """Whether a list of ids or names may be broadcast. None may if the session forbids broadcasts.
+
+    Spark judges a list by the files of the whole table that it comes from, and learns better only
+    after shuffling the other side. So unless those files are small, the list is measured first.
+    """
+    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    if stored_bytes(keys, _SMALL_TABLE_FILES) <= SMALL_TABLE_BYTES:
+        return True
+    texts = (f"nvl(octet_length({name}), 0)" for name, kind in keys.dtypes if kind == "string")
+    entry = " + ".join((str(_ENTRY_BYTES + 8 * len(keys.columns)), *texts))
+    return keys.selectExpr(f"nvl(sum({entry}), 0)").first()[0] <= _SHORT_LIST_BYTES
+
+
+def key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of some stored rows, for `among`. A short list spares the other side its shuffle."""
+    distinct = rows.select(*keys).distinct()
+    return F.broadcast(distinct) if is_short(distinct) else rows.select(*keys)
+
+
+def set_apart(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without a shuffle, into those that a join with ``wanted`` needs and the rest.
+
+    The first share has every row whose keys occur in ``wanted``, nulls being alike, and may have
+    more: all rows, unless the list of those keys is short. They can be coarser than the join's own.
+    """
+    hashed = key_hash(rows, keys)
+    listed = wanted.select(hashed.alias("_listed")).distinct()
+    if not is_short(listed):
+        return rows, rows.limit(0)
+    join = partial(rows.join, F.broadcast(listed), hashed == F.col("_listed"))
+    return join("left_semi"), join("left_anti")
+
+
 def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join two lookup tables. Unlike a broadcast, merging single partitions takes no extra job."""
     return left.join(right.hint("merge"), on, how)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redtag.functions.text import fab_name
 from redtag.keys import GEO_PROD, PLAN, PRODUCT
-from redtag.operators.joins import among, flag_found, missing_from
+from redtag.operators.joins import among, flag_found, key_list, missing_from
 from redtag.operators.updates import update_where
 
 # The policy columns that a FAB copy doesn't inherit.
@@ -16,7 +16,7 @@ _NOT_COPIED = ("inv_pool_geo_lvl", "max_disc_pct_for_next_markdn")
 
 def members_to_move(members: DataFrame, queue: DataFrame) -> DataFrame:
     """The plan name and ids of each member, of any status, whose product is in the queue."""
-    return among(members, queue.select(*PRODUCT)).select(*PLAN, *GEO_PROD)
+    return among(members, key_list(queue, PRODUCT)).select(*PLAN, *GEO_PROD)
 
 
 def repoint_members(members: DataFrame, moving: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def repoint_members(members: DataFrame, moving: DataFrame) -> DataFrame:
 def clone_plans_as_fab(headers: DataFrame, moving: DataFrame) -> DataFrame:
     """The headers, plus a FAB copy of each one with moving members, unless that plan exists."""
     types = dict(headers.dtypes)
-    copies = among(headers, moving.select(*PLAN)).withColumns(
+    copies = among(headers, key_list(moving, PLAN)).withColumns(
         {
             "mdo_plan_nm": fab_name("mdo_plan_nm"),
             "merch_type": F.lit("FAB"),

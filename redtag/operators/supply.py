@@ -83,10 +83,10 @@ def _order_blocked(settings: RunSettings, special_chain_id: int) -> Column:
         f"if(chain_id = {special_chain_id}, "
         f"{settings.special_chain_order_weeks}, {settings.order_weeks})"
     )
+    last_awaited = f"date_add({ready}, 7 * {weeks})"
     return F.expr(
         f"""CASE merch_type
-                WHEN 'FAB' THEN {weeks} >= 0
-                    AND arrays_overlap(due_weeks, sequence({ready}, date_add({ready}, 7 * {weeks})))
+                WHEN 'FAB' THEN exists(due_weeks, due -> due >= {ready} AND due <= {last_awaited})
                 WHEN 'SEA' THEN array_max(due_weeks) > {ready}
             END IS TRUE"""
     )

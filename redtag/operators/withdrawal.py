@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redtag.functions.conditions import IS_OPEN, NOT_COMPLETE, NOT_WITHDRAWN
 from redtag.keys import GEO_PROD, PLAN, PRODUCT_IN_STORE
-from redtag.operators.joins import among, flag_found, found_in, lookup
+from redtag.operators.joins import among, flag_found, found_in, key_list, lookup, set_apart
 from redtag.operators.updates import withdraw_where
 from redtag.sources.scratch import work_table
 
@@ -24,13 +24,14 @@ def planned_exclusions(members: DataFrame, excluded: DataFrame, snapshot: DataFr
     carried style answer this without pairing up members. Few plans are in question, so their
     members are written out and used to filter the snapshot before it is shuffled.
     """
-    listed = among(members, excluded).select(*PLAN, "style").distinct()
+    listed = among(members, key_list(excluded, ["style"])).select(*PLAN, "style").distinct()
     listed = work_table(listed, "planned_exclusions")
-    asked = among(members, listed.select(*PLAN)).select(*PLAN, *GEO_PROD, "style")
+    asked = among(members, key_list(listed, PLAN)).select(*PLAN, *GEO_PROD, "style")
     asked = work_table(asked, "members_in_question")
-    stocked = among(snapshot.where("status <> 'INACTIVE'"), asked.select(*GEO_PROD))
+    stocked, _ = set_apart(snapshot.where("status <> 'INACTIVE'"), asked, ["prod_id"])
+    stocked = among(stocked, asked.select(*GEO_PROD))
     carried = (
-        found_in(asked, stocked, GEO_PROD)
+        among(asked, stocked.select(*GEO_PROD).distinct())
         .groupBy(*PLAN)
         .agg(F.min("style").alias("least"), F.max("style").alias("greatest"))
     )

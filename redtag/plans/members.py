@@ -2,7 +2,8 @@
 
 Settled members lie in hash buckets of their product, and those that wait to be sent lie apart. A
 job rewrites the buckets in which it changes a row. Rows that were just sent or taken over from the
-input have no bucket yet, and get one with the next change.
+input have no bucket yet, and get one with the next change. Once they all have one, the members of
+unchanged products go from file to file without a shuffle.
 
 With ``log_member_changes``, a job rewrites nothing and adds its deltas to a log instead. Readers
 apply that log, until a job that does write the table, such as `mark_sent`, folds it in.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from redtag.functions.conditions import IS_WAITING
 from redtag.keys import PRODUCT
 from redtag.operators.changes import apply_changes, as_deltas, undo
+from redtag.operators.joins import set_apart
 from redtag.plans.run import MEMBER_LOG, Run, is_within
 from redtag.sources.scratch import work_table
 from redtag.sources.store import PART, Draft, Version
@@ -35,11 +37,16 @@ def store_changes(run: Run, draft: Draft, changes: DataFrame) -> None:
     else:
         changes = work_table(changes, "member_changes")
         buckets, parts = _bucket_count(run, draft), draft.parts("members").keys()
-        homes = changes.select("before.*").select(_home(buckets)).distinct()
-        if homes := {home for (home,) in homes.collect()}:
-            touched = {part for part in parts if _may_hold(part, homes, buckets)}
-            rows = apply_changes(draft.read("members", touched), changes)
-            draft.replace_parts("members", _placed(rows, buckets), keep=parts - touched)
+        old_rows = changes.select("before.*")
+        if homes := {home for (home,) in old_rows.select(_home(buckets)).distinct().collect()}:
+            touched = {part for part in parts if _home_of(part, buckets) in {*homes, None}}
+            rows, unchanged = set_apart(draft.read("members", touched), old_rows, PRODUCT)
+            rows = apply_changes(rows, changes)
+            if all(_home_of(part, buckets) for part in touched):
+                placed = _placed(rows, buckets, at_home=unchanged)
+            else:
+                placed = _placed(rows.unionByName(unchanged), buckets)
+            draft.replace_parts("members", placed, keep=parts - touched)
 
 
 def rewrite(run: Run, draft: Draft, members: DataFrame) -> None:
@@ -86,16 +93,21 @@ def _home(buckets: int) -> Column:
     return F.expr(f"if({IS_WAITING}, '{_WAITING}', '{SETTLED}_' || {bucket} || '_of_{buckets}')")
 
 
-def _placed(members: DataFrame, buckets: int) -> DataFrame:
+def _placed(members: DataFrame, buckets: int, at_home: DataFrame | None = None) -> DataFrame:
     """Every write has parts of its own, so a row can move to a home that isn't being rewritten.
 
-    Rows are gathered by part first, or each task would write a small file to each bucket.
+    Rows are gathered by part first, or each task would write a small file to each bucket. Further
+    rows that are read from their own buckets, ``at_home``, need no gathering.
     """
     part = F.concat(_home(buckets), F.lit(f"-{uuid4().hex}"))
-    return members.withColumn(PART, part).hint("rebalance", PART)
+    gathered = members.withColumn(PART, part).hint("rebalance", PART)
+    return gathered if at_home is None else gathered.unionByName(at_home.withColumn(PART, part))
 
 
-def _may_hold(part: str, homes: set[str], buckets: int) -> bool:
-    """Parts that planning appended are named after its steps, and have only waiting rows."""
+def _home_of(part: str, buckets: int) -> str | None:
+    """The home that all rows of a part share, if its name tells one.
+
+    Parts that planning appended are named after its steps, and have only waiting rows.
+    """
     home = _WAITING if "/" in part else part.partition("-")[0]
-    return home in homes or not re.fullmatch(rf"{_WAITING}|{SETTLED}_\d+_of_{buckets}", home)
+    return home if re.fullmatch(rf"{_WAITING}|{SETTLED}_\d+_of_{buckets}", home) else None

@@ -52,6 +52,8 @@ def stored_week(run: Run, version: Version, after: Collection[str] = ()) -> Plan
     if FIND in after:
         for table in ("priced_pairs", "receipts"):
             week.continue_from(table, run.handed_over(table, FIND, version))
+        if run.step(FIND) in version.parts("products"):
+            week.continue_from("products", run.handed_over("products", FIND, version))
         crowded = version.read("crowded_products") if version.parts("crowded_products") else None
         week.layout = ProductLayout(version.bucketing("receipts", run.step(FIND)).buckets, crowded)
     return week
@@ -71,7 +73,10 @@ def prepare_creation(run: Run) -> None:
 
 
 def classify_items(run: Run) -> None:
-    """Store the timing rules in force and the classified SKUs, and empty the creation logs."""
+    """Store the timing rules in force and the classified SKUs, and empty the creation logs.
+
+    Products that `find_eligible` stored under an earlier classification cease to count.
+    """
     step = run.step(CLASSIFY)
     with run.state.publish(step) as draft:
         week = PlanningWeek(run.inputs, run.date, run.config, run.calendars)
@@ -80,7 +85,7 @@ def classify_items(run: Run) -> None:
             partial(draft.replace, "active_parameters", week.active_parameters, step),
             lambda: draft.replace("classified_skus", week.classified_skus, step),
         )
-        for table in _CREATION_LOGS:
+        for table in ("products", *_CREATION_LOGS):
             draft.forget(table, draft.parts(table))
         draft.clear("candidate_log", CANDIDATE_LOG)
 
@@ -89,8 +94,9 @@ def find_eligible(run: Run) -> None:
     """Store the eligible pairs and their receipt dates, and add late stores to running plans.
 
     Both are stored in buckets of the product: the pairs in a folder for each type and season, and
-    the receipts sorted by those. A repeat replaces these tables and the late members, so none is
-    appended twice.
+    the receipts sorted by those. The classified products are stored in the same buckets, so no
+    attempt at creating the plans derives them again. A repeat replaces these tables and the late
+    members, so none is appended twice.
     """
     step = run.step(FIND)
     with run.state.publish(step) as draft:
@@ -106,7 +112,9 @@ def find_eligible(run: Run) -> None:
 
 
 def _store_pairs(week: PlanningWeek, draft: Draft) -> None:
-    """One write, whose two folders are the eligible pairs and the stock at its kill price."""
+    """The products, then one write with two folders: eligible pairs and stock at its kill price."""
+    products, by_product = week.layout.by_product(week.products), week.layout.product_bucketing()
+    week.continue_from("products", draft.replace("products", products, draft.step, by_product))
     part = F.expr(f"if(at_kill_price OR {PART} IS NULL, 'none', {PART})")
     pairs = week.priced_pairs.where("leads_store OR NOT at_kill_price").withColumn(PART, part)
     bucketing = week.layout.bucketing("at_kill_price", PART)

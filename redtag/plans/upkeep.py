@@ -18,7 +18,7 @@ from redtag.keys import GEO_PROD, PLAN
 from redtag.operators import holds, locations, moves, repair, retention, updates, withdrawal
 from redtag.operators.changes import as_changes, concerned
 from redtag.operators.copies import restore_copies
-from redtag.operators.joins import among, missing_from
+from redtag.operators.joins import among, key_list, missing_from, set_apart
 from redtag.operators.retention import ARCHIVED, LIVE, rows_in
 from redtag.plans.members import SETTLED, is_logged, logged_changes, rewrite, store_changes
 from redtag.plans.run import MEMBER_LOG, Run
@@ -84,7 +84,7 @@ def _without_clearance_stores(run: Run, members: DataFrame) -> DataFrame:
 def _barred_members(run: Run, members: DataFrame, excluded: DataFrame) -> list[DataFrame]:
     """The members of excluded styles, and the open ones in clearance stores."""
     stores = locations.clearance_stores(run.inputs.stores)
-    return [among(members, excluded), among(members.where(IS_OPEN), stores)]
+    return [among(members, key_list(excluded, ["style"])), among(members.where(IS_OPEN), stores)]
 
 
 def _find_exclusions(run: Run, members: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -232,13 +232,14 @@ def move_plans(run: Run) -> None:
             return
 
         def move_members() -> None:
-            picked = concerned(among(members, moving.select(*GEO_PROD)))
+            of_products, _ = set_apart(members, moving, ["prod_id"])
+            picked = concerned(among(of_products, moving.select(*GEO_PROD)))
             renamed = picked.withColumn("mdo_plan_nm", fab_name("mdo_plan_nm"))
             store_changes(run, draft, as_changes(renamed))
 
         def move_headers() -> None:
             headers = moves.clone_plans_as_fab(run.plan_table("headers", draft), moving)
-            moved = moves.repoint_members(among(members, moving.select(*PLAN)), moving)
+            moved = moves.repoint_members(among(members, key_list(moving, PLAN)), moving)
             draft.replace("headers", moves.drop_emptied_plans(headers, moving, moved))
 
         in_parallel(run.spark, move_members, move_headers)
