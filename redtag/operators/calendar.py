@@ -130,7 +130,7 @@ def with_periods(
     string is null if the calendar has no decision for any of the weeks.
 
     ``fixed`` overrules the calendar. It has one row of ``periods`` per group_no, start_dt, end_dt
-    and force_markdn_week.
+    and force_markdn_week. A plan that has such a row is spared the search through the weeks.
     """
     group_weeks = (
         approval_weeks(calendar)
@@ -149,7 +149,8 @@ def with_periods(
     if fixed is not None:
         keys = ("group_no", "start_dt", "end_dt", "force_markdn_week")
         entries = fixed.select(*keys, F.struct("periods").alias("_fixed"))
-        plans = lookup(plans, entries, keys, nulls_alike=True)
+        plans = lookup(plans, broadcast_if_small(entries), keys, nulls_alike=True)
+        approved = F.when(F.isnull("_fixed"), approved)
         periods = F.when(F.isnull("_fixed"), periods).otherwise(F.col("_fixed.periods"))
     return (
         plans.join(broadcast_if_small(group_weeks), "group_no", "left")

@@ -18,7 +18,7 @@ from redtag.keys import GEO_PROD, PLAN
 from redtag.operators import holds, locations, moves, repair, retention, updates, withdrawal
 from redtag.operators.changes import as_changes, concerned
 from redtag.operators.copies import restore_copies
-from redtag.operators.joins import among, key_list, missing_from, set_apart
+from redtag.operators.joins import among, is_short, key_list, missing_from, set_apart
 from redtag.operators.retention import ARCHIVED, LIVE, rows_in
 from redtag.plans.members import SETTLED, is_logged, logged_changes, rewrite, store_changes
 from redtag.plans.run import MEMBER_LOG, Run
@@ -135,7 +135,7 @@ def maintain_plans(run: Run) -> None:
     """
     with run.state.publish(run.step("maintain_plans")) as draft:
         all_members = run.plan_table("members", draft)
-        excluded = withdrawal.excluded_styles(run.inputs.styles)
+        excluded = work_table(withdrawal.excluded_styles(run.inputs.styles), "excluded_styles")
         find_exclusions = partial(_find_exclusions, run, all_members, excluded)
         retire_and_hold = partial(_retire_and_hold, run, draft, all_members, excluded)
         (placed, fates), exclusions = in_parallel(run.spark, retire_and_hold, find_exclusions)
@@ -258,11 +258,12 @@ def refresh_periods(run: Run, business_date: date | None = None) -> DataFrame:
         )
         changed = work_table(changed, "changed_periods")
         if not changed.isEmpty():
-            resent = updates.resend_members(concerned(among(members, changed)), changed)
+            listed = F.broadcast(changed) if is_short(changed) else changed
+            resent = updates.resend_members(concerned(among(members, listed)), listed)
             in_parallel(
                 run.spark,
                 lambda: store_changes(run, draft, as_changes(resent)),
-                lambda: draft.replace("headers", updates.resend_headers(headers, changed)),
+                lambda: draft.replace("headers", updates.resend_headers(headers, listed)),
             )
     return changed
 

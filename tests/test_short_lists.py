@@ -7,11 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from redtag.config import PlannerConfig, RunSettings
-from redtag.operators import changes, joins, supply
-from redtag.plans import members, planning
+from redtag.operators import calendar, changes, joins, supply
+from redtag.plans import members, planning, upkeep
 from redtag.sources.scratch import materialize
 from tests.shop import Shop
-from tests.support import R, as_if_large, bag, by_key, day, executed_plan, frame, with_options
+from tests.support import (
+    R,
+    as_if_large,
+    bag,
+    by_key,
+    day,
+    executed_plan,
+    fiscal_weeks,
+    frame,
+    table,
+    with_options,
+)
 
 KEYS = "style long, name string"
 
@@ -92,3 +103,27 @@ def test_orders_are_awaited_without_listing_the_days(spark):
     gated = supply.supply_gate(materialize(matches, "matches"), RunSettings(), 6)
     assert by_key(gated, "style", "passes") == {1: True, 2: False, 3: False, 4: True, 5: True}
     assert "sequence(" not in executed_plan(gated)
+
+
+def test_supplied_periods_come_to_the_plans_without_a_shuffle(spark):
+    span = "group_no int, start_dt date, end_dt date, force_markdn_week int"
+    plans = frame(spark, f"id int, {span}", *((n, 1, R, day(17 + n)) for n in (1, 2, 3)))
+    own = frame(spark, f"periods string, {span}", ("own", 1, R, day(18)), (None, 1, R, day(19)))
+    weeks = materialize(table(spark, "fiscal_weeks", *fiscal_weeks()), "weeks")
+    with as_if_large(spark):
+        timed = calendar.with_periods(plans, weeks, 1, materialize(own, "periods"))
+        assert "SortMergeJoin" not in executed_plan(timed)
+        assert by_key(timed, "id", "new_periods") == {1: "own", 2: None, 3: "0101"}
+
+
+def test_plans_with_new_periods_come_to_their_members(spark, tmp_path, measured, monkeypatch):
+    shop, found = Shop(tmp_path), []
+    forced = {"group_no": 2, "start_dt": R, "end_dt": day(19), "force_markdn_week": 2}
+    outdated = {"allowed_markdn_periods": "9", "status": "S", "action_cd": 1, "archived": False}
+    shop.tables["plan_headers"] = [{"mdo_plan_nm": "A"} | forced | outdated]
+    shop.tables["plan_members"] = [(name, 1, 1, 1, 1, 1, 1, "S", 1, False) for name in "AAB"]
+    monkeypatch.setattr(upkeep, "store_changes", lambda run, draft, rows: found.append(rows))
+    upkeep.refresh_periods(shop.run(spark))
+    (resent,) = found
+    assert "SortMergeJoin" not in executed_plan(resent)
+    assert bag(resent, "after.mdo_plan_nm", "after.status", "copies") == {("A", "N", 2): 1}
